@@ -1,0 +1,80 @@
+"""Starting points for theme discovery, from a bounded draw of each survey's texts."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from monthwise.functions.text import distinct_words
+from monthwise.operators.ordering import first_rows
+
+SEED_TEXTS = 2_000
+_SEED_WORDS = 600
+_RESTARTS = 10
+_STEPS = 20
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1; rows of zeros stay as they are."""
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+
+
+def _embed(texts: pd.Series, dimensions: int) -> np.ndarray:
+    """Latent semantic analysis: texts whose words tend to occur together come to lie close."""
+    frequencies = Counter(word for words in texts for word in words)
+    columns = {word: n for n, (word, _) in enumerate(frequencies.most_common(_SEED_WORDS))}
+    present = np.zeros((len(texts), len(columns)))
+    for row, words in enumerate(texts):
+        present[row, [columns[word] for word in words if word in columns]] = 1
+    standard = (present - present.mean(axis=0)) / np.sqrt(present.sum(axis=0) + 10)
+    _, directions = np.linalg.eigh(standard.T @ standard)
+    return unit_rows(standard @ directions[:, -dimensions:])
+
+
+def _similarities(points: np.ndarray, themes: int, random: np.random.Generator) -> np.ndarray:
+    """Each point's similarity to the centres found by one run of spherical k-means."""
+    centres = points[[random.integers(len(points))]]
+    while len(centres) < themes:
+        distance = np.maximum(1 - (points @ centres.T).max(axis=1), 1e-9) ** 2
+        centres = np.vstack([centres, points[random.choice(len(points), p=distance / distance.sum())]])
+    for _ in range(_STEPS):
+        nearest = (points @ centres.T).argmax(axis=1)
+        centres = unit_rows(np.eye(themes)[nearest].T @ points)
+    return points @ centres.T
+
+
+def _seed_survey(texts: pd.DataFrame, themes: int, seed: int) -> pd.DataFrame:
+    texts = texts.sort_values("text", ignore_index=True)
+    themes = min(themes, len(texts))
+    points, random = _embed(texts["words"], themes), np.random.default_rng(seed)
+    runs = (_similarities(points, themes, random) for _ in range(_RESTARTS))
+    similarity = max(runs, key=lambda run: run.max(axis=1).sum())
+
+    theme, is_anchor = similarity.argmax(axis=1), np.zeros(len(texts), bool)
+    for number in range(themes):
+        anchor = np.where(is_anchor, -np.inf, similarity[:, number]).argmax()
+        theme[anchor], is_anchor[anchor] = number, True
+    return texts[["survey", "text"]].assign(theme=theme.astype("int32"), is_anchor=is_anchor)
+
+
+def seed_themes(folded: DataFrame, themes: int, seed: int) -> DataFrame:
+    """A first ``theme`` for some of each survey's different texts, drawn by how often they occur.
+
+    The most typical text of each theme is marked ``is_anchor``.
+    """
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) + 1) / 2**53
+    draw = -F.log(uniform) / F.col("count")
+    texts = folded.groupBy("survey", "text").count()
+    return (
+        first_rows(texts, ["survey"], [draw, "text"], SEED_TEXTS, F.col("text"))
+        .select("survey", "text", distinct_words("text").alias("words"))
+        .groupBy("survey")
+        .applyInPandas(
+            lambda drawn: _seed_survey(drawn, themes, seed),
+            "survey string, text string, theme int, is_anchor boolean",
+        )
+    )

@@ -1,0 +1,27 @@
+"""The size check behind every broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SMALL_BYTES = 8 << 20
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything the frame reads, from metadata alone.
+
+    Spark reports an input of unknown size as huge, so the answer errs on the safe side.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a frame that only filters or summarises its inputs surely fits in one task."""
+    return input_bytes(rows) <= SMALL_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a dimension for broadcast if it is small; otherwise Spark plans a shuffle join."""
+    return F.broadcast(table) if is_small(table) else table

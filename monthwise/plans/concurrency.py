@@ -1,0 +1,34 @@
+"""Independent Spark actions side by side, so that small ones don't leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from monthwise.sources.stored import store
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_ACTIONS = 8
+
+
+def for_each(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """The action's results in order. The jobs it starts stay in the caller's job group."""
+    with ThreadPoolExecutor(MAX_ACTIONS) as pool:
+        # Wrapping once per item gives every thread its own copy of the caller's job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]
+
+
+def store_all(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Store each table under its name in ``output``, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    stored = for_each(spark, lambda name: store(tables[name], f"{output}/{name}"), tables)
+    return dict(zip(tables, stored))

@@ -1,0 +1,205 @@
+"""Jobs that take in survey files and service documents, setting aside what cannot be read."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from monthwise.functions.dates import parse_timestamp
+from monthwise.functions.scores import CLASSIFIED_COUNTS, EFFORT_SCALE
+from monthwise.functions.text import translate_codes
+from monthwise.metrics.categorizer import (
+    Categorizer,
+    ask_categorizer,
+    mention_batches,
+    parse_replies,
+)
+from monthwise.metrics.discovery import discover_surveys
+from monthwise.metrics.responses import (
+    FINISHED_FLAGS,
+    response_outcomes,
+    started_within,
+    typed_responses,
+)
+from monthwise.metrics.surveys import survey_figures
+from monthwise.operators.ordering import latest_rows
+from monthwise.period import DateRange, Period
+from monthwise.plans.concurrency import for_each, store_all
+from monthwise.plans.publishing import Reports
+from monthwise.sources import service
+from monthwise.sources.exports import (
+    ARCHIVE,
+    CELL_COLUMNS,
+    HEADERS,
+    SHEET,
+    export_outlines,
+    export_responses,
+    parse_exports,
+    unreadable_exports,
+)
+from monthwise.sources.folders import materialize
+from monthwise.sources.stored import StoredTable, store
+
+RESPONSE_KEY = ("survey", "response_id")
+
+# Which version of a response is current: the last one in the latest export.
+RESPONSE_PRECEDENCE = ("exported_at", "file_id", "row_no")
+
+_SURVEY_SHARDS = 256
+
+
+def ingest_sheets(files: DataFrame, output: str) -> DataFrame:
+    """Store the CSV tabs' ``responses`` as one all-text table, and list the ``unreadable`` files."""
+    responses = export_responses(parse_exports(files, SHEET))
+    return store_all(
+        output,
+        responses=responses.select("file_id", "row_no", "survey", *CELL_COLUMNS),
+        unreadable=unreadable_exports(parse_exports(files, SHEET, columns=())),
+    )["responses"]
+
+
+def ingest_archives(files: DataFrame, output: str) -> DataFrame:
+    """Store the archives' ``responses`` as one typed table, and list the ``unreadable`` files."""
+    return store_all(
+        output,
+        responses=typed_responses(export_responses(parse_exports(files, ARCHIVE))),
+        unreadable=unreadable_exports(parse_exports(files, ARCHIVE, columns=())),
+    )["responses"]
+
+
+def export_slice(
+    files: DataFrame,
+    survey: str,
+    days: DateRange,
+    questions: Sequence[str],
+    labels: Mapping[str, Mapping[str, str]],
+    output: str,
+) -> DataFrame:
+    """Write one survey's archived answers to some questions as gzipped CSV, in a new folder.
+
+    There is a row per response and question, with the answer's code and its label in ``labels``.
+    """
+    columns = {header: column for column, header in HEADERS.items() if header in questions}
+    if not questions or set(questions) - set(columns):
+        raise ValueError(f"questions must be among the export headers, not {list(questions)}")
+    wanted = list(dict.fromkeys(["response_id", "start_date", *columns.values()]))
+    parsed = parse_exports(files.where(F.col("survey") == survey), ARCHIVE, wanted)
+    answers = [
+        F.struct(
+            F.lit(question).alias("question"),
+            F.col(column).alias("code"),
+            translate_codes(column, labels.get(question, {})).alias("label"),
+        )
+        for question, column in columns.items()
+    ]
+    rows = materialize(
+        export_responses(parsed)
+        .replace("", None, wanted)
+        .withColumn("started_at", parse_timestamp("start_date"))
+        .where(started_within(days))
+        .select("file_id", "row_no", "response_id", "started_at", F.inline(F.array(*answers)))
+    )
+    rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
+        output,
+        header=True,
+        escape='"',
+        compression="gzip",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+    return rows
+
+
+class ResponseStore:
+    """The latest version of every response, kept up to date from overlapping exports."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        by_survey = F.pmod(F.xxhash64("survey"), F.lit(_SURVEY_SHARDS))
+        self.responses = StoredTable(spark, f"{path}/responses", shard_by=by_survey)
+        self.without_id = StoredTable(spark, f"{path}/without_id")
+
+    def merge(self, files: DataFrame) -> None:
+        """Merge in a load of CSV tabs. Loads may come in any order, and more than once."""
+        others = [name for name in CELL_COLUMNS if name not in RESPONSE_KEY]
+        parsed = export_responses(parse_exports(files, SHEET))
+        load = materialize(parsed.select(*RESPONSE_KEY, *RESPONSE_PRECEDENCE, *others))
+        has_id = F.coalesce(F.col("response_id") != "", F.lit(False))
+
+        def latest(rows: DataFrame) -> DataFrame:
+            return latest_rows(rows, RESPONSE_KEY, RESPONSE_PRECEDENCE)
+
+        merges = [
+            lambda: self.responses.merge(load.where(has_id), latest),
+            lambda: self.without_id.merge(load.where(~has_id), lambda rows: rows.distinct()),
+        ]
+        for_each(files.sparkSession, lambda merge: merge(), merges)
+
+
+def report_from_files(
+    files: DataFrame, specs: DataFrame, period: Period, reports: Reports
+) -> DataFrame:
+    """Publish each survey's monthly figures straight from CSV tabs, with the files left out."""
+    # Only a file without a Finished column has null flags, and such a file skips that test.
+    responses = export_responses(parse_exports(files, SHEET)).fillna({"finished": FINISHED_FLAGS[0]})
+    undated = F.when(~F.array_contains("headers", HEADERS["start_date"]), "no_start_date")
+    skipped = (
+        export_outlines(parse_exports(files, SHEET, columns=()))
+        .select("file_id", "survey", F.coalesce("problem", undated).alias("problem"))
+        .where(F.col("problem").isNotNull())
+    )
+    figures = survey_figures(responses, specs, period)
+    reports.publish(period, {"survey_figures": figures, "skipped_files": skipped})
+    return reports.read(period, "survey_figures")
+
+
+def account_for_rejects(responses: DataFrame, specs: DataFrame, output: str) -> DataFrame:
+    """Store the responses that the metrics drop, and count all responses by survey and outcome."""
+    outcomes = response_outcomes(responses, specs)
+    store(outcomes.where(F.col("outcome") != "valid"), f"{output}/rejected")
+    return outcomes.groupBy("survey", "outcome").agg(
+        F.count("*").alias("responses"), F.min("row_seq").alias("first_row_seq")
+    )
+
+
+def ingest_catalog(pages: DataFrame, output: str) -> DataFrame:
+    """Store the service's listing as one ``catalog``, and list the ``unreadable`` pages."""
+    catalog, unreadable = service.survey_catalog(pages), service.unreadable_pages(pages)
+    return store_all(output, catalog=catalog, unreadable=unreadable)["catalog"]
+
+
+def ingest_questions(definitions: DataFrame, output: str) -> DataFrame:
+    """Store the definitions' ``questions``, and list the ``unreadable`` definitions."""
+    return store_all(
+        output,
+        questions=service.survey_questions(definitions),
+        unreadable=service.unreadable_definitions(definitions),
+    )["questions"]
+
+
+def configure_surveys(
+    specs: DataFrame, pages: DataFrame, definitions: DataFrame, awareness_survey: str, output: str
+) -> DataFrame:
+    """Store each configured survey's id and question roles, together with the effort scale."""
+    scale = F.struct(
+        *[F.lit(list(EFFORT_SCALE[kind])).alias(name) for name, kind in CLASSIFIED_COUNTS.items()]
+    )
+    found = discover_surveys(specs, pages, definitions, awareness_survey)
+    return store(found.withColumn("effort_scale", scale), output)
+
+
+def categorize_mentions(mentions: DataFrame, categorizer: Categorizer, output: str) -> DataFrame:
+    """Ask a categorizer about each survey's first mentions, and return its themes.
+
+    The ``replies`` are stored before they are read, so using the result causes no further calls.
+    A survey whose call failed, or whose reply is empty or unreadable, has one row with that
+    ``status`` and is also listed under ``problems``.
+    """
+    replies = store(ask_categorizer(mention_batches(mentions), categorizer), f"{output}/replies")
+    themes = parse_replies(replies, "survey", "error").withColumn(
+        "status", F.when(F.col("error").isNotNull(), "failed").otherwise(F.col("status"))
+    )
+    problems = themes.where(F.col("status") != "ok").select("survey", "status", "error")
+    store(problems, f"{output}/problems")
+    return themes.drop("error")

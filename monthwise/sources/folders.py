@@ -1,0 +1,92 @@
+"""Folders on any file system that Spark can reach, and scratch space shared by the cluster."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from datetime import datetime, timezone
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+class Location:
+    """A file or folder on HDFS, an object store or the local disk."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @cached_property
+    def _handle(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._handle)
+
+    def folders(self) -> list[str]:
+        """The sorted names of the folders directly inside; none if this one does not exist."""
+        if not self.exists():
+            return []
+        entries = self._file_system.listStatus(self._handle)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def modified_at(self) -> datetime:
+        millis = self._file_system.getFileStatus(self._handle).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, timezone.utc)
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._handle)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Write a new small file. It appears whole or not at all, and never replaces another."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        stream = self._file_system.create(draft._handle, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._file_system.rename(draft._handle, self._handle):
+            raise FileExistsError(f"{self.path} was written by another job")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """A folder that nothing has used yet, inside the cluster's shared checkpoint folder."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="monthwise-"))
+        root = context.getCheckpointDir()
+    return Location(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, store them in shared scratch space, and read them back.
+
+    The copy survives the loss of any executor. Unlike ``checkpoint()`` it keeps column pruning and
+    tells the planner its true size. The folder made here goes away when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(folder.path)
+    folder._file_system.deleteOnExit(folder._handle)
+    return spark.read.schema(rows.schema).parquet(folder.path)
