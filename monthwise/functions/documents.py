@@ -19,17 +19,17 @@ def parse_document(text: Column | str, data_type: str) -> Column:
     """The text as ``data_type`` if it is exactly one JSON value of that shape, otherwise null.
 
     On its own, ``from_json`` ignores whatever follows the first value and keeps the readable part
-    of a damaged one. Here the text goes into an envelope whose last member is reached only if
-    everything before it is well formed.
+    of a damaged one. Here the text goes into an envelope, which keeps its own shape only if the
+    text is a single well-formed value.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}')),
+        F.concat(F.lit('{"content":['), text, F.lit(',null],"closed":true}')),
         f"content array<{data_type}>, closed boolean, damage string",
         _STRICT,
     )
 
     def content(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["content"]) == 1)
+        whole = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["content"]) == 2)
         return F.when(whole, F.get(parsed["content"], 0))
 
     # The one-element array gives the envelope a name, so that it is parsed only once.
@@ -51,4 +51,9 @@ def json_scalar(text: Column | str, member: str) -> Column:
     # Quoting keeps the spelling of a number, which parsing would normalise.
     quoted = F.regexp_replace(text, rf'("{member}"\s*:\s*)({_NUMBER_OR_BOOLEAN})', '$1"$2"')
     value = parse_document(quoted, f"struct<`{member}`: variant>")[member]
-    return F.get(F.transform(F.array(value), string_value), 0)
+
+    def scalar(found: Column) -> Column:
+        is_container = F.substring_index(F.schema_of_variant(found), "<", 1).isin("OBJECT", "ARRAY")
+        return F.when(~is_container, found.cast("string"))
+
+    return F.get(F.transform(F.array(value), scalar), 0)

@@ -7,12 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.queries.settings import output_folder
-from monthwise.sources.exports import unreadable_exports
-from monthwise.sources.stored import store
 from monthwise.sources.tables import read_table
 from monthwise.streaming import jobs
 from monthwise.streaming.replay import replay
-from monthwise.streaming.sinks import LiveTable, Sink
+from monthwise.streaming.sinks import Sink
 
 
 def _new_sink(spark: SparkSession, purpose: str) -> Sink:
@@ -66,12 +64,5 @@ def stream_visit_sessions(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_survey_files(spark: SparkSession, source: str) -> DataFrame:
     """Take in each export file once as it lands, with running totals per survey."""
-    sink = _new_sink(spark, "survey-files")
-
-    def job(files: DataFrame) -> LiveTable:
-        records = jobs.keep_export_records(files, sink / "records").result()
-        store(unreadable_exports(records), (sink / "unreadable").path)
-        new_records = spark.readStream.schema(records.schema).parquet((sink / "records").table_path)
-        return jobs.keep_export_totals(new_records, sink / "totals")
-
+    job = partial(jobs.keep_survey_files, sink=_new_sink(spark, "survey-files"))
     return replay(spark, source, ["survey_export_files"], job)

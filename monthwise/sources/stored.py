@@ -106,6 +106,8 @@ class StoredTable:
         version = current_version(self.root)
         notes = version.notes if version else {}
         if batch_id is not None and batch_id == notes.get("batch_id"):
+            # The stream's own state advances only if the batch is computed.
+            load.write.format("noop").mode("append").save()
             return
         rows, kept_parts = combine(load), {}
         if notes.get("parts"):

@@ -106,20 +106,11 @@ def keep_visit_sessions(tracks: DataFrame, sink: Sink, gap: timedelta = SESSION_
     )
 
 
-def keep_export_records(files: DataFrame, sink: Sink) -> LiveTable:
-    """The responses and the outline of every export file, each file parsed exactly once.
-
-    ``export_responses`` and ``unreadable_exports`` pick the two kinds of row from the table.
-    """
-    return sink.keep_appended(parse_exports(files))
-
-
-def keep_export_totals(parsed: DataFrame, sink: Sink) -> LiveTable:
-    """Per survey, its files, records and different responses, from a stream of export records."""
+def _export_totals(parsed: DataFrame) -> DataFrame:
     files = export_outlines(parsed).select("survey", "data_rows", "problem")
     identified = export_responses(parsed).where(F.col("response_id") != "")
     responses = first_arrivals(identified.select("survey", "response_id"))
-    return sink.keep_totals(
+    return (
         files.unionByName(responses, allowMissingColumns=True)
         .groupBy("survey")
         .agg(
@@ -129,3 +120,19 @@ def keep_export_totals(parsed: DataFrame, sink: Sink) -> LiveTable:
             F.count("response_id").alias("distinct_responses"),
         )
     )
+
+
+def keep_survey_files(files: DataFrame, sink: Sink) -> LiveTable:
+    """Per survey, its export files, records and different responses.
+
+    A first query parses each file exactly once and appends it to the sink's ``records`` table:
+    its responses, and an outline that gives the reason if it is unreadable. ``export_responses``
+    and ``unreadable_exports`` pick those from the table. A second query follows it with the totals.
+    """
+    parsed, records = parse_exports(files), sink / "records"
+    intake = records.keep_appended(parsed)
+    if not sink.every:
+        intake.wait()
+    stored = files.sparkSession.readStream.schema(parsed.schema).parquet(records.table_path)
+    totals = (sink / "totals").keep_totals(_export_totals(stored))
+    return LiveTable(intake.queries + totals.queries, totals.read)

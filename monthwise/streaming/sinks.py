@@ -22,14 +22,26 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A running streaming query, and the way to read the table that it maintains."""
+    """A job's running queries, and the way to read the table that they maintain."""
 
-    query: StreamingQuery
+    queries: tuple[StreamingQuery, ...]
     read: Callable[[], DataFrame]
 
+    def wait(self) -> None:
+        """Block until the job has ended. If one query fails, stop the others and raise."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
     def result(self) -> DataFrame:
-        """The table, once the query has ended."""
-        self.query.awaitTermination()
+        """The table, once the job has ended."""
+        self.wait()
         return self.read()
 
 
@@ -57,7 +69,7 @@ class Sink:
         table.create_if_absent(totals.schema)
         writer = totals.writeStream.outputMode("complete")
         writer = writer.foreachBatch(lambda rows, _: table.replace(rows))
-        return LiveTable(self._start(table.spark, writer), table.read)
+        return self._start(table.spark, writer, table.read)
 
     def keep_merged(
         self,
@@ -72,18 +84,18 @@ class Sink:
         writer = rows.writeStream.foreachBatch(
             lambda batch, number: table.merge(batch, combine, affects=affects, batch_id=number)
         )
-        return LiveTable(self._start(table.spark, writer), table.read)
+        return self._start(table.spark, writer, table.read)
 
     def keep_appended(self, rows: DataFrame) -> LiveTable:
         """Append each batch. The file sink's own log hides the files of a failed attempt."""
         spark = rows.sparkSession
         writer = rows.writeStream.format("parquet").option("path", self.table_path)
-        return LiveTable(
-            self._start(spark, writer),
-            lambda: spark.read.schema(rows.schema).parquet(self.table_path),
-        )
+        reader = spark.read.schema(rows.schema)
+        return self._start(spark, writer, lambda: reader.parquet(self.table_path))
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(
+        self, spark: SparkSession, writer: DataStreamWriter, read: Callable[[], DataFrame]
+    ) -> LiveTable:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger)
         # A query copies the session's settings as it starts. Those the caller chose are respected.
@@ -91,7 +103,7 @@ class Sink:
         for name in unset:
             spark.conf.set(name, _STATE_SETTINGS[name])
         try:
-            return writer.start()
+            return LiveTable((writer.start(),), read)
         finally:
             for name in unset:
                 spark.conf.unset(name)
