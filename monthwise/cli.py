@@ -29,7 +29,11 @@ STREAMS = {
     "nps": (jobs.keep_nps, ["nps_responses"], []),
     "effort_counts": (jobs.keep_effort_counts, ["survey_responses"], ["survey_specs"]),
     "campaign_stages": (jobs.keep_campaign_stages, ["message_events"], ["campaigns"]),
-    "conversions": (jobs.keep_same_day_conversions, ["message_events", "page_tracks"], ["campaigns"]),
+    "conversions": (
+        jobs.keep_same_day_conversions,
+        ["message_events", "page_tracks"],
+        ["campaigns"],
+    ),
     "tickets": (jobs.keep_current_tickets, ["support_tickets"], []),
     "sessions": (jobs.keep_visit_sessions, ["page_tracks"], []),
     "survey_files": (jobs.keep_survey_files, ["survey_export_files"], []),

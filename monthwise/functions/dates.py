@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from monthwise.functions.columns import as_column
+from monthwise.period import DateRange, Period
 
 # Spanish month names, as the report prints them.
 MONTH_NAMES = (
@@ -72,7 +73,15 @@ def parse_timestamp(text: Column | str) -> Column:
     return year_first.try_cast("timestamp_ntz")
 
 
-def time_slot(moment: Column | str, width: timedelta) -> Column:
-    """The number of the fixed-width stretch of time that holds a zoneless timestamp."""
-    elapsed = as_column(moment) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+def written_in_months(text: Column | str, days: DateRange) -> Column:
+    """A cheap test that every text passes which :func:`parse_timestamp` puts on one of the days."""
+    months = Period.of(days.start).through(Period.of(days.end))
+    year_first = F.substring(text, 1, 7).isin([month.key for month in months])
+    day_first = F.substring(text, 4, 7).isin([f"{m.month:02d}/{m.year:04d}" for m in months])
+    return year_first | day_first
+
+
+def time_slot(moment: Column | str, width: timedelta, since: date = date.min) -> Column:
+    """How many whole widths of time lie between the start of a day and a zoneless timestamp."""
+    elapsed = as_column(moment) - F.lit(since.isoformat()).cast("timestamp_ntz")
     return F.call_function("div", elapsed, F.lit(width))

@@ -56,6 +56,11 @@ def percent(
     return ratio(part, whole, scale, factor=100, half_even=half_even)
 
 
+def wide(count: Column | str) -> Column:
+    """A 64-bit integer as a decimal, so that its product with another cannot overflow."""
+    return as_column(count).cast("decimal(19,0)")
+
+
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite."""
     return F.when(F.abs(value) < float("inf"), as_column(value))

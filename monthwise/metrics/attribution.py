@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import month_key, month_of, previous_month_value
-from monthwise.functions.numbers import bit, percent
+from monthwise.functions.numbers import bit, percent, wide
 from monthwise.metrics.campaigns import (
     GROUP,
     STAGES,
+    CampaignGroups,
     Stages,
     open_rate,
     reached,
@@ -30,10 +31,6 @@ from monthwise.period import DateRange, Period
 ATTRIBUTION_DAYS = 7
 
 
-def _day_bit(day: str) -> Column:
-    return bit(F.dayofmonth(day))
-
-
 def _share_a_day(days: str, other_days: str) -> Column:
     return F.coalesce(F.col(days).bitwiseAND(F.col(other_days)) != 0, F.lit(False))
 
@@ -46,11 +43,15 @@ def _with_visit_days(
     targets: Sequence[Target],
 ) -> DataFrame:
     """Per user, month and group: the flags, ``open_days``, and ``<target>_days`` with a visit."""
-    users = events.groupBy("user_id", month_of("event_date").alias("month"), *GROUP).agg(
-        *reached(flags), F.bit_or(F.when(F.col("opened"), _day_bit("event_date"))).alias("open_days")
+
+    def days_with(happened: Column, day: str) -> Column:
+        return F.bit_or(F.when(happened, bit(F.dayofmonth(day))))
+
+    users = events.groupBy("user_id", month_of("event_date").alias("month"), "group_no").agg(
+        *reached(flags), days_with(F.col("opened"), "event_date").alias("open_days")
     )
     visit_days = [
-        F.bit_or(F.when(F.col("target") == target.name, _day_bit("day"))).alias(f"{target.name}_days")
+        days_with(F.col("target") == target.name, "day").alias(f"{target.name}_days")
         for target in targets
     ]
     views = target_views(tracks, days, targets)
@@ -71,15 +72,17 @@ def monthly_funnel(
     The conversion rate adds the targets up, so a user who visits two counts twice. Each input is
     scanned once.
     """
-    staged = stage_events(events, campaigns, days, stages)
+    groups = CampaignGroups(campaigns)
+    staged = stage_events(events, groups.members, days, stages)
     conversions = {
         f"conv_{target.name}": F.count_if(_share_a_day("open_days", f"{target.name}_days"))
         for target in targets
     }
     return (
         _with_visit_days(staged, list(stages), tracks, days, targets)
-        .groupBy("month", *GROUP)
+        .groupBy("month", "group_no")
         .agg(*stage_counts(stages), *[count.alias(name) for name, count in conversions.items()])
+        .transform(groups.named)
         .select(
             "month",
             *GROUP,
@@ -129,9 +132,10 @@ def same_day_attribution(
     targets: Sequence[Target] = TARGETS,
 ) -> DataFrame:
     """For each group, user and day with an open: whether the user visited each target that day."""
-    opens = stage_events(events, campaigns, period.days, stages, only=["opened"])
+    groups = CampaignGroups(campaigns)
+    opens = stage_events(events, groups.members, period.days, stages, only=["opened"])
     return (
-        _with_visit_days(opens, [], tracks, period.days, targets)
+        groups.named(_with_visit_days(opens, [], tracks, period.days, targets))
         .withColumn("day_no", F.explode(F.sequence(F.lit(1), F.lit(period.end.day))))
         .withColumn("this_day", bit(F.col("day_no")))
         .where(_share_a_day("this_day", "open_days"))
@@ -261,7 +265,7 @@ def opener_visit_lift(
     views = target_views(tracks, period.days, targets)
     visitors = views.select("user_id").distinct().withColumn("visited", F.lit(True))
     opened, visited = F.col("opened"), F.col("visited")
-    openers, others = (F.col(name).cast("decimal(19,0)") for name in ("openers", "non_openers"))
+    openers, others = wide("openers"), wide("non_openers")
     lead = F.col("opener_visitors") * others - F.col("non_opener_visitors") * openers
     return (
         recipients.join(visitors, "user_id", "left")

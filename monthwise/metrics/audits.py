@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import month_key, month_of
-from monthwise.functions.numbers import percent
-from monthwise.metrics.responses import ROLES, role_column
+from monthwise.functions.numbers import bit, percent
+from monthwise.metrics.responses import ROLES, role_column, valid_responses
 from monthwise.operators.presentation import stack
 from monthwise.operators.sizing import broadcast_if_small
 from monthwise.sources.exports import HEADERS
@@ -23,17 +23,30 @@ AUDITED_COLUMNS = {
     "nps_responses": ("nps_id", "response_date", "user_id"),
 }
 
+# How many days after a month's end a report might be run.
+WAITING_DAYS = (0, 1, 2, 3, 5, 7, 14, 30, 45)
+
 
 def _audit_table(name: str, rows: DataFrame) -> DataFrame:
     row_id, moment, user = AUDITED_COLUMNS[name]
+    # Ids are counted as bits in words of 64, so a run of ids shuffles as a few rows.
+    word, id_bit = F.shiftright(row_id, 6), bit(F.col(row_id).bitwiseAND(63).cast("int"))
     return (
         rows.withColumn("month", month_of(moment))
-        .groupBy("month")
+        .groupBy("month", word)
         .agg(
             F.count("*").alias("row_count"),
-            (F.count("*") - F.count_distinct(row_id)).alias("repeated_ids"),
+            F.bit_or(id_bit).alias("ids"),
             F.count_if(F.col(user).isNull()).alias("null_users"),
             F.count_if(F.to_date("loaded_at") > F.last_day("month")).alias("late_rows"),
+            F.max("loaded_at").alias("loaded_at"),
+        )
+        .groupBy("month")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum(F.col("row_count") - F.bit_count("ids")).alias("repeated_ids"),
+            F.sum("null_users").alias("null_users"),
+            F.sum("late_rows").alias("late_rows"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
         .withColumn("month", month_key("month"))
@@ -46,6 +59,51 @@ def source_quality(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack([_audit_table(name, rows) for name, rows in tables.items()])
 
 
+def load_completeness(
+    tables: Mapping[str, DataFrame], waiting_days: Sequence[int] = WAITING_DAYS
+) -> DataFrame:
+    """Per table and month, the share of today's rows that a run so many days after it had."""
+
+    def waits(name: str, rows: DataFrame) -> DataFrame:
+        moment = AUDITED_COLUMNS[name][1]
+        return rows.where(F.col(moment).isNotNull()).select(
+            F.lit(name).alias("source"),
+            month_of(moment).alias("month"),
+            F.datediff("loaded_at", F.last_day(moment)).alias("wait"),
+        )
+
+    runs = [
+        F.struct(
+            F.lit(days).alias("days_waited"), F.count_if(F.col("wait") <= days).alias("loaded")
+        )
+        for days in waiting_days
+    ]
+    return (
+        stack([waits(name, rows) for name, rows in tables.items()])
+        .groupBy("source", "month")
+        .agg(F.count("*").alias("row_count"), F.array(*runs).alias("runs"))
+        .select("source", month_key("month").alias("month"), F.inline("runs"), "row_count")
+        .withColumn("pct_loaded", percent("loaded", "row_count", 2))
+    )
+
+
+def repeated_responses(responses: DataFrame, specs: DataFrame) -> DataFrame:
+    """Per survey and month, how many valid responses only repeat the id of another."""
+    response_id = F.nullif(F.col("response_id"), F.lit(""))
+    return (
+        valid_responses(responses, specs)
+        .withColumn("response_id", response_id)
+        .groupBy("survey", month_of("started_at").alias("month"))
+        .agg(
+            F.count("*").alias("responses"),
+            (F.count("*") - F.count("response_id")).alias("without_id"),
+            (F.count("response_id") - F.count_distinct("response_id")).alias("repeats"),
+        )
+        .withColumn("month", month_key("month"))
+        .withColumn("pct_repeats", percent("repeats", "responses"))
+    )
+
+
 def user_key_match(events: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per month, how many users of the message log also occur in the clickstream."""
 

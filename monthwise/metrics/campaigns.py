@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.dates import month_key, month_of
 from monthwise.functions.numbers import bit, percent
-from monthwise.metrics.clickstream import SKETCH_PRECISION
 from monthwise.operators.ordering import ranked
 from monthwise.operators.overlap import intersection_sizes
-from monthwise.operators.sizing import broadcast_if_small
+from monthwise.operators.sizing import broadcast_if_small, reusable
+from monthwise.operators.sketches import distinct_sketches, estimated_union
 from monthwise.period import TREND_MONTHS, DateRange, Period, dated_within
 
 Stages = Mapping[str, Sequence[str]]
@@ -34,6 +34,20 @@ STAGES: Stages = {
 GROUP = ("country", "channel", "flow")
 
 
+class CampaignGroups:
+    """Campaign groups as numbers, which are far cheaper to hash and shuffle than their names."""
+
+    def __init__(self, campaigns: DataFrame, columns: Sequence[str] = GROUP) -> None:
+        group_no = F.min("campaign_id")
+        in_group = Window.partitionBy(*columns)
+        self.members = campaigns.select("campaign_id", group_no.over(in_group).alias("group_no"))
+        self._names = campaigns.select(F.col("campaign_id").alias("group_no"), *columns)
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """The rows with their group's columns in place of ``group_no``."""
+        return rows.join(broadcast_if_small(self._names), "group_no").drop("group_no")
+
+
 def stage_events(
     events: DataFrame,
     campaigns: DataFrame,
@@ -77,22 +91,22 @@ def campaign_trend(
     events: DataFrame, campaigns: DataFrame, days: DateRange, stages: Stages = STAGES
 ) -> DataFrame:
     """Users per stage and the open rate, by month, country and channel. Gaps are not filled."""
-    keys = ("month", "country", "channel")
+    series = CampaignGroups(campaigns, ["country", "channel"])
     return (
-        stage_events(events, campaigns, days, stages)
-        .withColumn("month", month_of("event_date"))
-        .groupBy("user_id", *keys)
+        stage_events(events, series.members, days, stages)
+        .groupBy("user_id", month_of("event_date").alias("month"), "group_no")
         .agg(*reached(stages))
-        .groupBy(*keys)
+        .groupBy("month", "group_no")
         .agg(*stage_counts(stages))
-        .select(month_key("month").alias("month"), *keys[1:], *stages, open_rate())
-        .orderBy(*keys)
+        .transform(series.named)
+        .select(month_key("month").alias("month"), "country", "channel", *stages, open_rate())
+        .orderBy("month", "country", "channel")
     )
 
 
 def series_matrix(trend: DataFrame, value: str = "open_rate") -> DataFrame:
     """The trend as a full grid of its months by its series, with null in the gaps."""
-    series = F.struct("country", "channel")
+    trend, series = reusable(trend), F.struct("country", "channel")
     # A series has at most one cell per calendar month, which bounds both collections.
     months = trend.agg(F.sort_array(F.collect_set("month"))).scalar()
     cells = F.map_from_entries(F.collect_list(F.struct("month", F.col(value).cast("double"))))
@@ -143,12 +157,15 @@ def campaign_stage_patterns(
     events: DataFrame, campaigns: DataFrame, period: Period, stages: Stages = STAGES
 ) -> DataFrame:
     """Each group's users, split by exactly which stages they reached."""
+    groups = CampaignGroups(campaigns)
     return (
-        stage_events(events, campaigns, period.days, stages)
-        .groupBy("user_id", *GROUP)
+        stage_events(events, groups.members, period.days, stages)
+        .groupBy("user_id", "group_no")
         .agg(*reached(stages))
-        .groupBy(*GROUP, *[F.col(stage).alias(f"was_{stage}") for stage in stages])
+        .groupBy("group_no", *stages)
         .agg(F.count("*").alias("users"))
+        .transform(groups.named)
+        .select(*GROUP, *[F.col(stage).alias(f"was_{stage}") for stage in stages], "users")
     )
 
 
@@ -230,17 +247,13 @@ def campaign_audience_overlap(
 def daily_reach_sketches(
     events: DataFrame, campaigns: DataFrame, stages: Stages = STAGES
 ) -> DataFrame:
-    """One fixed-size sketch of the ``users`` of each day, country, channel and stage."""
-    return (
-        stage_events(events, campaigns, stages=stages)
-        .groupBy(F.col("event_date").alias("day"), "country", "channel", stage_name(stages))
-        # Sketches skip empty strings, so they are given the key's hash.
-        .agg(F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION).alias("users"))
-    )
+    """One fixed-size ``sketch`` of the users of each day, country, channel and stage."""
+    keys = [F.col("event_date").alias("day"), "country", "channel", stage_name(stages)]
+    return distinct_sketches(stage_events(events, campaigns, stages=stages), keys, "user_id")
 
 
 def _approx_users() -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
+    return estimated_union().alias("approx_users")
 
 
 def approx_reach(sketches: DataFrame, days: DateRange) -> DataFrame:

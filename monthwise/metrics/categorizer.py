@@ -16,6 +16,7 @@ from monthwise.functions.documents import parse_document
 from monthwise.functions.text import fold_batch
 from monthwise.metrics.doubts import BATCH_SIZE, OTHER_THEME, Themes, mention_order, nearby_rows
 from monthwise.operators.ordering import first_rows
+from monthwise.operators.sizing import reusable
 
 # Takes a survey's key and its mentions, and replies with text that holds a JSON array of themes.
 Categorizer = Callable[[str, list[str]], str]
@@ -24,6 +25,7 @@ Categorizer = Callable[[str, list[str]], str]
 NAME, COUNT, SHARE = "categoria", "cantidad", "porcentaje"
 FEWEST_THEMES, MOST_THEMES = 5, 8
 
+_REPLY = f"array<struct<{NAME}: variant, {COUNT}: variant, {SHARE}: variant>>"
 _BULLET = "- "
 _PROMPT = """\
 Below are {size} comments from the survey "{survey}". Sort them into {fewest} to {most} themes.
@@ -45,6 +47,7 @@ def mention_batches(mentions: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 
 def prompt_batches(mentions: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Each survey's batch as a bulleted list, with how many mentions there are in all."""
+    mentions = reusable(mentions)
     totals = mentions.groupBy("survey").agg(F.count("*").alias("total_mentions"))
     return totals.join(mention_batches(mentions, size), "survey").select(
         "survey",
@@ -117,7 +120,7 @@ def ask_categorizer(batches: DataFrame, categorizer: Categorizer) -> DataFrame:
 def _with_themes(replies: DataFrame) -> DataFrame:
     """Add ``themes``: the array between a reply's outermost brackets, or null if unreadable."""
     span = F.regexp_extract("reply_text", r"(?s)\A[^\[]*+(\[.*\])", 1)
-    elements = parse_document(span, f"array<struct<{NAME}:variant,{COUNT}:variant,{SHARE}:variant>>")
+    elements = parse_document(span, _REPLY)
 
     def is_theme(element: Column) -> Column:
         def holds(member: str, kinds: str) -> Column:

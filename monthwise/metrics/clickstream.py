@@ -16,15 +16,13 @@ from monthwise.functions.numbers import percent
 from monthwise.operators.components import connected_components
 from monthwise.operators.joins import lookup
 from monthwise.operators.sessions import as_spans, merge_spans, with_next
+from monthwise.operators.sketches import distinct_sketches, estimated_union
 from monthwise.operators.walks import reach_probabilities
 from monthwise.period import DateRange, Period
 from monthwise.sources.folders import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
-# Sketches of 2**14 registers, about 8 KB each, count users with a standard error of 0.8%.
-SKETCH_PRECISION = 14
-
 
 @dataclass(frozen=True)
 class Target:
@@ -39,7 +37,10 @@ class Target:
         on_path = F.col("path") == self.path
         if self.member is None:
             return on_path
-        return on_path & (json_scalar("event_data", self.member) == self.value)
+        # Only a payload that holds the value, perhaps escaped, is worth parsing.
+        payload = F.col("event_data")
+        may_match = payload.contains(self.value) | payload.contains("\\")
+        return on_path & may_match & (json_scalar(payload, self.member) == self.value)
 
 
 COSTS = Target("costs", "/costs")
@@ -70,7 +71,9 @@ def target_views(
     )
 
 
-def page_visits(tracks: DataFrame, period: Period, targets: Sequence[Target] = TARGETS) -> DataFrame:
+def page_visits(
+    tracks: DataFrame, period: Period, targets: Sequence[Target] = TARGETS
+) -> DataFrame:
     """The users and days on which each target was visited."""
     views = target_views(tracks, period.days, targets)
     return views.withColumnRenamed("day", "visit_date").distinct()
@@ -146,17 +149,13 @@ def approx_rolling_visitors(
     tracks: DataFrame, window_days: int = 30, targets: Sequence[Target] = TARGETS
 ) -> DataFrame:
     """For each target and day with a visit, about how many users visited in the last days."""
-    daily = (
-        target_views(tracks, targets=targets)
-        .groupBy("target", "day")
-        .agg(F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION).alias("users"))
-    )
+    daily = distinct_sketches(target_views(tracks, targets=targets), ["target", "day"], "user_id")
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
         .groupBy("target", F.date_add("day", "age").alias("day"))
-        .agg(F.hll_union_agg("users").alias("users"), F.min("age").alias("freshest"))
+        .agg(estimated_union().alias("approx_visitors"), F.min("age").alias("freshest"))
         .where(F.col("freshest") == 0)
-        .select("target", "day", F.hll_sketch_estimate("users").alias("approx_visitors"))
+        .drop("freshest")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.text import first_match
-from monthwise.operators.sizing import broadcast_if_small
+from monthwise.operators.sizing import broadcast_if_small, reusable
 from monthwise.sources.folders import materialize
 from monthwise.sources.service import LISTING_ORDER, definition_questions, listing_entries
 
@@ -45,12 +45,11 @@ def infer_question_roles(definitions: DataFrame) -> DataFrame:
     )
 
 
-def resolve_surveys(specs: DataFrame, pages: DataFrame) -> DataFrame:
+def resolve_surveys(specs: DataFrame, entries: DataFrame) -> DataFrame:
     """Each configured survey with the id of the first listed one of exactly its name, or null."""
     wanted = specs.select("survey", "survey_name")
     first_listed = (
-        listing_entries(pages)
-        .withColumnRenamed("name", "survey_name")
+        entries.withColumnRenamed("name", "survey_name")
         .join(broadcast_if_small(wanted), "survey_name", "left_semi")
         .groupBy("survey_name")
         .agg(F.min_by("survey_id", F.struct(*LISTING_ORDER)).alias("survey_id"))
@@ -62,7 +61,7 @@ def discover_surveys(
     specs: DataFrame, pages: DataFrame, definitions: DataFrame, awareness_survey: str
 ) -> DataFrame:
     """Each configured survey's id and question roles at the service, or why it has none."""
-    resolved = materialize(resolve_surveys(specs, pages))
+    resolved = materialize(resolve_surveys(specs, listing_entries(pages)))
     wanted = definitions.join(broadcast_if_small(resolved), "survey_id", "left_semi")
     status = (
         F.when(F.col("survey_id").isNull(), "not_found")
@@ -85,15 +84,15 @@ def suggest_surveys(
     specs: DataFrame, pages: DataFrame, keywords: Sequence[str], count: int = SUGGESTIONS
 ) -> DataFrame:
     """For each configured survey that is not listed, the first listed names with a keyword."""
+    entries = reusable(listing_entries(pages))
     shortlist = (
-        listing_entries(pages)
-        .where(first_match("name", {"similar": keywords}).isNotNull())
+        entries.where(first_match("name", {"similar": keywords}).isNotNull())
         .orderBy(*LISTING_ORDER)
         .limit(count)
         .agg(F.sort_array(F.collect_list(F.struct(*LISTING_ORDER, "survey_id", "name"))))
     )
     return (
-        resolve_surveys(specs, pages)
+        resolve_surveys(specs, entries)
         .where(F.col("survey_id").isNull())
         .withColumn("shortlist", shortlist.scalar())
         .select("survey", "survey_name", F.posexplode("shortlist").alias("place", "entry"))

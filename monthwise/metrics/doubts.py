@@ -92,7 +92,8 @@ def mention_sample(
     """A uniform sample of each survey's mentions, the same for the same rows and seed."""
     draw = F.xxhash64(F.lit(seed), "survey", "mention_no")
     everything = numbered_mentions(responses, specs, period)
-    return first_rows(everything, ["survey"], [draw, "mention_no"], size, nearby_rows()).drop("row_no")
+    sample = first_rows(everything, ["survey"], [draw, "mention_no"], size, nearby_rows())
+    return sample.drop("row_no")
 
 
 def theme_of(mention: Column | str, themes: Themes) -> Column:

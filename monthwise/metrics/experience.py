@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, time, timedelta
+from datetime import timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import month_key, month_of, previous_month_value
-from monthwise.functions.numbers import finite, percent, ratio
+from monthwise.functions.dates import month_key, month_of, previous_month_value, time_slot
+from monthwise.functions.numbers import finite, percent, ratio, wide
 from monthwise.functions.scores import DETRACTOR, PASSIVE, PROMOTER, nps_class
 from monthwise.metrics.business import monthly_totals
+from monthwise.operators.histograms import describe_histogram
 from monthwise.operators.joins import lookup
 from monthwise.operators.ordering import latest_rows, ranked
 from monthwise.operators.presentation import stack
@@ -61,6 +62,32 @@ def current_tickets(tickets: DataFrame) -> DataFrame:
     return latest_rows(tickets, ["ticket_id"], TICKET_PRECEDENCE)
 
 
+def ticket_resolution_times(tickets: DataFrame, period: Period) -> DataFrame:
+    """Per reason: the month's tickets, those still open, and the median minutes to resolve one.
+
+    Unlike the ticket card, this counts a ticket once, in its current version, and its median is not
+    dragged up by a few very slow cases. Negative times are errors and are left out of the median.
+    """
+    hours = F.col("resolution_time_hours")
+    minutes = F.when(hours >= 0, F.rint(hours * 60).try_cast("int")).alias("minutes")
+    histogram = (
+        current_tickets(tickets)
+        .where(period.days.contains("created_at"))
+        .select("reason", hours, minutes)
+        .groupBy("reason", "minutes")
+        .agg(
+            F.count("minutes").alias("timed"),
+            F.count("*").alias("tickets"),
+            F.count_if(hours.isNull()).alias("still_open"),
+        )
+    )
+    counts = [F.sum(name).alias(name) for name in ("tickets", "still_open")]
+    median = F.col("lower_middle") / 2 + F.col("upper_middle") / 2
+    return describe_histogram(histogram, ["reason"], "minutes", "timed", *counts).select(
+        "reason", "tickets", "still_open", median.alias("median_minutes")
+    )
+
+
 def _class_counts(copies: Column | int = 1) -> list[Column]:
     """Aggregates for ``responses`` and its three classes, each row counting ``copies`` times."""
     kind = nps_class("score")
@@ -114,7 +141,8 @@ def monthly_nps(responses: DataFrame, periods: Sequence[Period]) -> DataFrame:
 
 def nps_history(responses: DataFrame) -> DataFrame:
     """Class counts and score for every month with responses. Works on streams as well."""
-    return _monthly_class_counts(responses).withColumn("month", month_key("month")).select("*", _nps())
+    counts = _monthly_class_counts(responses)
+    return counts.withColumn("month", month_key("month")).select("*", _nps())
 
 
 def nps_mom(responses: DataFrame, period: Period) -> DataFrame:
@@ -126,7 +154,7 @@ def nps_mom(responses: DataFrame, period: Period) -> DataFrame:
     def of(month: Period, value: Column) -> Column:
         return F.coalesce(F.sum(F.when(F.col("month") == month.start, value)), F.lit(0))
 
-    size, prev_size = (F.col(name).cast("decimal(19,0)") for name in ("responses", "prev_responses"))
+    size, prev_size = wide("responses"), wide("prev_responses")
     change = percent(F.col("net") * prev_size - F.col("prev_net") * size, size * prev_size)
     return counts.agg(
         of(period, _net_promoters()).alias("net"),
@@ -153,17 +181,15 @@ def nps_by_ticket_reason(
     """
     look_back = timedelta(days=recent_days)
     days = period.days.widened(before=recent_days)
-    origin = datetime.combine(days.start, time())
     blocks = range((days.end - days.start) // look_back + 1)
-    created = F.col("created_at")
-    elapsed = created - F.lit(origin.isoformat()).cast("timestamp_ntz")
-    block = F.call_function("div", elapsed, F.lit(look_back))
+    created, block = F.col("created_at"), time_slot("created_at", look_back, since=days.start)
 
     # Each ticket also counts under "any reason", which tells who had no recent ticket at all.
     contacts = (
         tickets.where(days.contains("created_at") & F.col("user_id").isNotNull())
         .withColumn("had_ticket", F.explode(F.lit([True, False])))
-        .groupBy("user_id", "had_ticket", F.when(F.col("had_ticket"), F.col("reason")).alias("reason"))
+        .withColumn("reason", F.when(F.col("had_ticket"), F.col("reason")))
+        .groupBy("user_id", "had_ticket", "reason")
         .agg(
             *[F.min(F.when(block == n, created)).alias(f"first_{n}") for n in blocks],
             *[F.max(F.when(block == n, created)).alias(f"last_{n}") for n in blocks],
@@ -218,3 +244,20 @@ def kpi_history(payments: DataFrame, tickets: DataFrame, responses: DataFrame) -
         F.col("responses").alias("nps_responses"),
         _nps(),
     )
+
+
+def redelivery_impact(payments: DataFrame, tickets: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each month's headline figures as reported, and as they are with every row counted once."""
+    figures = ("transactions", "revenue", "tickets", "nps")
+    reported = kpi_history(payments, tickets, responses).select("month", *figures)
+    once = kpi_history(
+        payments.drop("loaded_at").distinct(),
+        current_tickets(tickets),
+        responses.drop("loaded_at").distinct(),
+    ).select("month", *[F.col(name).alias(f"{name}_once") for name in figures])
+    side_by_side = [column for name in figures for column in (name, f"{name}_once")]
+    return (
+        reported.join(once, "month", "left")
+        .fillna(0, ["transactions_once", "tickets_once"])
+        .select("month", *side_by_side)
+    )

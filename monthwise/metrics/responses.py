@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.columns import once
-from monthwise.functions.dates import parse_timestamp
+from monthwise.functions.dates import parse_timestamp, written_in_months
 from monthwise.functions.numbers import parse_number
 from monthwise.operators.sizing import broadcast_if_small, is_small
 from monthwise.period import DateRange, Period
@@ -90,7 +90,10 @@ def valid_responses(
 
     Every survey metric starts here. It needs no shuffle, and works on streams as well.
     """
-    for failed in _flag_failures(responses).values():
+    failures = _flag_failures(responses).values()
+    if days is not None:
+        responses = responses.where(written_in_months("start_date", days))
+    for failed in failures:
         responses = responses.where(~failed)
     return (
         with_answers(responses, specs.where(is_configured()), roles)

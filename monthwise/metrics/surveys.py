@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.columns import once
 from monthwise.functions.dates import month_key, month_name, month_of
-from monthwise.functions.numbers import parse_number, percent, ratio
+from monthwise.functions.numbers import parse_number, percent, ratio, wide
 from monthwise.functions.scores import (
     CLASSIFIED_COUNTS,
     UNCLASSIFIED,
@@ -134,8 +134,7 @@ def _describe_durations(
 
 def _minutes(ticks: Column | str, durations: Column | int = 1) -> Column:
     """The mean, in minutes, of some durations that add up to ``ticks``."""
-    per_minute = F.lit(60 * _TICKS_PER_SECOND).cast("decimal(11,0)")
-    return ratio(ticks, per_minute * durations, half_even=True)
+    return ratio(ticks, wide(F.lit(60 * _TICKS_PER_SECOND)) * durations, half_even=True)
 
 
 def _median_minutes() -> Column:
@@ -188,7 +187,7 @@ def approx_response_time_quantiles(
             "survey",
             month_key("month").alias("month"),
             "responses",
-            *[F.get("estimates", n).alias(f"p{point}_seconds") for n, point in enumerate(percentiles)],
+            *[F.get("estimates", n).alias(f"p{p}_seconds") for n, p in enumerate(percentiles)],
         )
     )
 

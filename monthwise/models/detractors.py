@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -59,7 +58,8 @@ def exposure_counts(
             *[F.bool_or(term).alias(term) for term in TERMS],
         )
     )
-    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
 
     def was_recent(term: str) -> Column:
         last_time = F.max(F.when(F.col(term), F.col("day"))).over(earlier)
@@ -100,9 +100,6 @@ def detractor_odds(counts: DataFrame, penalty: float = 1.0) -> DataFrame:
     coefficients = _fit_logistic(design, examples, detractors, penalty)
     return literal_table(
         counts.sparkSession,
-        [
-            (term, int(exposed), float(coefficient), math.exp(coefficient))
-            for term, exposed, coefficient in zip(("intercept", *TERMS), examples @ design, coefficients)
-        ],
+        zip(("intercept", *TERMS), examples @ design, coefficients, np.exp(coefficients)),
         "term string, examples bigint, coefficient double, odds_ratio double",
     )

@@ -40,7 +40,7 @@ def _similarities(points: np.ndarray, themes: int, random: np.random.Generator)
     centres = points[[random.integers(len(points))]]
     while len(centres) < themes:
         distance = np.maximum(1 - (points @ centres.T).max(axis=1), 1e-9) ** 2
-        centres = np.vstack([centres, points[random.choice(len(points), p=distance / distance.sum())]])
+        centres = np.vstack([centres, random.choice(points, p=distance / distance.sum())])
     for _ in range(_STEPS):
         nearest = (points @ centres.T).argmax(axis=1)
         centres = unit_rows(np.eye(themes)[nearest].T @ points)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.functions.numbers import wide
 from monthwise.operators.ordering import accumulate
 
 
@@ -28,7 +29,7 @@ def describe_histogram(
         .groupBy(*keys)
         .agg(
             F.sum(count).alias("size"),
-            F.sum(F.col(value).cast("decimal(19,0)") * F.col(count)).alias("total"),
+            F.sum(wide(value) * F.col(count)).alias("total"),
             F.min(value).alias("lowest"),
             F.max(value).alias("highest"),
             F.min(F.when(reached >= size, F.col(value))).alias("lower_middle"),

@@ -1,57 +1,56 @@
 """Row numbers, ranks and running totals that never put a large group in one task.
 
 A plain window sorts each group on one core. Here a group is cut into ordered slices: each slice is
-accumulated on its own, and the totals of the slices before it are added afterwards. Group keys
-must not be null.
+accumulated on its own, and the totals of the slices before it are added afterwards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from monthwise.operators.sizing import is_small
+from monthwise.operators.sizing import is_small, reusable
 from monthwise.sources.folders import materialize
 
-# Positions are sliced by their high bits, in two levels. Whatever their distribution, a window
-# then sees at most 2**16 positions or 2**24 slice totals.
-_SLICE_SHIFTS = (40, 16)
+# Records are numbered in blocks of 2**16 positions, which bounds what one task has to sort.
+_BLOCK_BITS = 16
 
 _SHORTLISTS = 64
 
 
-def _running_totals(
+def _sums_before(group: WindowSpec, weights: Sequence[str]) -> dict[str, Column]:
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    return {f"{w}_before": F.coalesce(F.sum(w).over(earlier), F.lit(0)) for w in weights}
+
+
+def _accumulate_whole(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
+) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {f"{w}_total": F.sum(w).over(whole) for w in weights}
+    return rows.withColumns(_sums_before(group, weights) | totals)
+
+
+def _accumulate_slices(
     rows: DataFrame,
     keys: Sequence[str],
     slices: Sequence[str],
     order: Sequence[Column | str],
     weights: Sequence[str],
+    accumulate_sums: Callable[..., DataFrame],
 ) -> DataFrame:
-    """Add ``<weight>_before`` and ``<weight>_total`` within ``keys``.
-
-    ``slices`` name columns, coarsest first, that sort the same way as ``order``.
-    """
-    group = Window.partitionBy(*keys, *slices).orderBy(*order)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    before = {f"{w}_before": F.coalesce(F.sum(w).over(earlier), F.lit(0)) for w in weights}
-    if not slices:
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns(before | {f"{w}_total": F.sum(w).over(whole) for w in weights})
-
+    """Accumulate within the ``slices`` columns, which must sort the same way as the rows."""
     sums = rows.groupBy(*keys, *slices).agg(*[F.sum(w).alias(w) for w in weights])
-    offsets = _running_totals(sums, keys, slices[:-1], slices[-1:], weights).select(
-        *keys,
-        *slices,
-        *[F.col(f"{w}_before").alias(f"{w}_offset") for w in weights],
-        *[f"{w}_total" for w in weights],
-    )
+    offsets = accumulate_sums(sums, keys, slices, weights).drop(*weights)
+    offsets = offsets.withColumnsRenamed({f"{w}_before": f"{w}_offset" for w in weights})
     return (
-        rows.withColumns(before)
+        rows.withColumns(_sums_before(Window.partitionBy(*keys, *slices).orderBy(*order), weights))
         .join(offsets, [*keys, *slices], "left")
         .withColumns({f"{w}_before": F.col(f"{w}_before") + F.col(f"{w}_offset") for w in weights})
-        .drop(*[f"{w}_offset" for w in weights])
+        .drop(*slices, *[f"{w}_offset" for w in weights])
     )
 
 
@@ -64,13 +63,16 @@ def accumulate(
     which ``order`` must tell apart. They are usually few, so their size is measured first, and
     only a large summary is cut into ranges.
     """
-    if not is_small(summary):
-        summary = materialize(summary)
+    summary = reusable(summary)
     if is_small(summary):
-        return _running_totals(summary, keys, [], order, weights)
+        return _accumulate_whole(summary, keys, order, weights)
     ranges = summary.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample. Storing the rows fixes them for every reader and retry.
-    return _running_totals(materialize(ranges), keys, ["_range"], order, weights).drop("_range")
+    stored = materialize(ranges)
+    # Null keys match each other inside a struct, so their rows find their offsets too.
+    grouped = stored.withColumn("_group", F.struct(F.lit(0), *keys))
+    sliced = _accumulate_slices(grouped, ["_group"], ["_range"], order, weights, _accumulate_whole)
+    return sliced.drop("_group")
 
 
 def ranked(
@@ -98,13 +100,16 @@ def numbered(
     """Add ``row_no``, gapless from 1 within ``keys``, and the group's ``row_count``.
 
     Rows are ordered by ``section`` if given, then by the integer ``position`` of the record they
-    come from, then by their ``place`` in that record.
+    come from, then by their ``place`` in that record. None of these may be null, nor may a key.
     """
-    coarse, fine = (F.shiftright(F.col(position).cast("long"), bits) for bits in _SLICE_SHIFTS)
+    slices = {"_block": F.shiftright(position, _BLOCK_BITS)}
     if section is not None:
-        coarse += F.shiftleft(section.cast("long"), 64 - _SLICE_SHIFTS[0])
-    sliced = rows.withColumns({"_coarse": coarse, "_fine": fine, "_one": F.lit(1)})
-    return _running_totals(sliced, keys, ["_coarse", "_fine"], [position, place], ["_one"]).select(
+        slices = {"_section": section} | slices
+    sliced = reusable(rows).withColumns(slices | {"_one": F.lit(1)})
+    counted = _accumulate_slices(
+        sliced, keys, list(slices), [position, place], ["_one"], accumulate
+    )
+    return counted.select(
         *rows.columns,
         (F.col("_one_before") + 1).alias("row_no"),
         F.col("_one_total").alias("row_count"),

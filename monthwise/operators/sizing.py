@@ -1,12 +1,19 @@
-"""The size check behind every broadcast."""
+"""The size check behind every broadcast, and other choices that depend on how large data is."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.sources.folders import materialize
+
 SMALL_BYTES = 8 << 20
 
+# The least and the most stored input that is worth one task.
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 128 << 10, 64 << 20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything the frame reads, from metadata alone.
@@ -25,3 +32,34 @@ def is_small(rows: DataFrame) -> bool:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a dimension for broadcast if it is small; otherwise Spark plans a shuffle join."""
     return F.broadcast(table) if is_small(table) else table
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that several steps will read: stored once, unless their input is cheap to read again."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def useful_cores(rows: DataFrame) -> int:
+    """How many of the cluster's cores the input can keep busy."""
+    return max(1, min(_cores(rows), input_bytes(rows) // _MIN_TASK_BYTES))
+
+
+def writer_count(rows: DataFrame) -> int:
+    """How many tasks should write stored rows anew: all cores, or more to keep files modest."""
+    return max(_cores(rows), math.ceil(input_bytes(rows) / _MAX_TASK_BYTES))
+
+
+def across_cores(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Share out rows that are costly to parse, if their scan alone may leave cores idle.
+
+    Compressed documents take far longer to parse than to read, yet a file with one row group is
+    read by one task. A large input has splits enough and is not shuffled.
+    """
+    if rows.isStreaming or input_bytes(rows) > _cores(rows) * _MAX_TASK_BYTES:
+        return rows
+    tasks = useful_cores(rows)
+    return rows.repartition(tasks, unique_key) if tasks > 1 else rows

@@ -71,6 +71,11 @@ class Period:
             raise ValueError(f"a month is written as YYYY-MM, not {key!r}")
         return cls(int(match[1]), int(match[2]))
 
+    @classmethod
+    def of(cls, day: date) -> Period:
+        """The month that a day lies in."""
+        return cls(day.year, day.month)
+
     @property
     def key(self) -> str:
         return f"{self.year:04d}-{self.month:02d}"

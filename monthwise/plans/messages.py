@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.metrics.campaigns import STAGES, Stages, stage_events
+from monthwise.operators.presentation import stack
 from monthwise.sources.stored import StoredTable, store
 
 REQUIRED_COLUMNS = ("campaign_id", "user_id", "event_date", "event_type")
-
-_CAMPAIGN_SHARDS = 16
+RECIPIENT_KEY = ("campaign_id", "user_id")
 
 
 def load_message_events(events: DataFrame, output: str) -> DataFrame:
@@ -20,47 +20,49 @@ def load_message_events(events: DataFrame, output: str) -> DataFrame:
     replaced, so loading again adds nothing.
     """
     reason = F.coalesce(*[F.when(F.col(c).isNull(), f"no_{c}") for c in REQUIRED_COLUMNS])
-    store(events.withColumn("reason", reason).where(reason.isNotNull()), f"{output}/rejected")
-
     identity = [name for name in events.columns if name != "loaded_at"]
     first_deliveries = (
         events.where(reason.isNull()).groupBy(*identity).agg(F.min("loaded_at").alias("loaded_at"))
     )
     by_day = StoredTable(events.sparkSession, f"{output}/events", shard_by=F.col("event_date"))
-    stored = by_day.replace(first_deliveries)
-
-    fate = F.col("fate")
-    arrivals = events.select(
-        "event_date", F.when(reason.isNull(), "accepted").otherwise("rejected").alias("fate")
-    )
+    incomplete = events.withColumn("reason", reason).where(reason.isNotNull())
+    counted = {
+        "input_rows": events,
+        "rejected_rows": store(incomplete, f"{output}/rejected"),
+        "stored_rows": by_day.replace(first_deliveries),
+    }
+    repeated = F.col("input_rows") - F.col("rejected_rows") - F.col("stored_rows")
     return (
-        arrivals.unionByName(stored.select("event_date", F.lit("stored").alias("fate")))
+        stack([rows.select("event_date", F.lit(1).alias(name)) for name, rows in counted.items()])
         .groupBy("event_date")
-        .agg(
-            F.count_if(fate != "stored").alias("input_rows"),
-            F.count_if(fate == "rejected").alias("rejected_rows"),
-            (F.count_if(fate == "accepted") - F.count_if(fate == "stored")).alias("repeated_rows"),
-            F.count_if(fate == "stored").alias("stored_rows"),
-        )
+        .agg(*[F.count(name).alias(name) for name in counted])
+        .withColumn("repeated_rows", repeated)
+        .select("event_date", "input_rows", "rejected_rows", "repeated_rows", "stored_rows")
     )
 
 
 class RecipientStates:
-    """Each user's progress through each campaign, kept up to date from loads of events."""
+    """Each user's progress through each campaign, kept up to date from loads of events.
+
+    The table is stored by campaign, so a merge leaves campaigns without new events untouched.
+    """
 
     def __init__(self, spark: SparkSession, path: str, stages: Stages = STAGES) -> None:
-        by_campaign = F.pmod(F.xxhash64("campaign_id"), F.lit(_CAMPAIGN_SHARDS))
-        self.table = StoredTable(spark, path, shard_by=by_campaign)
+        self.table = StoredTable(spark, path, shard_by=F.col("campaign_id"))
         self._stages = stages
 
     def merge(self, events: DataFrame, campaigns: DataFrame) -> None:
-        """Merge in a load. Only earliest and latest dates are kept, so order and repeats are moot."""
+        """Merge in a load. Loads may come in any order, and more than once."""
         dates = {f"first_{stage}": (stage, F.min) for stage in self._stages}
         dates["last_opened"] = ("opened", F.max)
         load = stage_events(events, campaigns, stages=self._stages).select(
-            "campaign_id",
-            "user_id",
-            *[F.when(F.col(stage), F.col("event_date")).alias(n) for n, (stage, _) in dates.items()],
+            *RECIPIENT_KEY,
+            *[
+                F.when(F.col(stage), F.col("event_date")).alias(name)
+                for name, (stage, _) in dates.items()
+            ],
         )
         extremes = [extreme(name).alias(name) for name, (_, extreme) in dates.items()]
-        self.table.merge(load, lambda rows: rows.groupBy("campaign_id", "user_id").agg(*extremes))
+        self.table.merge(
+            load, RECIPIENT_KEY, lambda rows: rows.groupBy(*RECIPIENT_KEY).agg(*extremes)
+        )

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from monthwise.concurrency import for_each
 from monthwise.functions.dates import month_label, month_name
 from monthwise.operators.presentation import stack, write_json_lines
 from monthwise.period import MONTH_KEY, Period
-from monthwise.plans.concurrency import for_each
 from monthwise.sources.folders import Location
 from monthwise.sources.stored import Version, begin_version, current_version, finish_version, store
 from monthwise.sources.tables import literal_table
@@ -67,7 +67,9 @@ class Reports:
         """The current edition of every month that holds output, by ``YYYY-MM``, oldest first."""
         months = filter(MONTH_KEY.fullmatch, self.root.folders())
         current = {month: current_version(self.root / month) for month in months}
-        return {month: found for month, found in current.items() if found and found.notes["outputs"]}
+        return {
+            month: found for month, found in current.items() if found and found.notes["outputs"]
+        }
 
     def read(self, period: Period, name: str) -> DataFrame:
         """One output of one month."""

@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.concurrency import for_each
 from monthwise.operators.presentation import stack
 from monthwise.period import Period
-from monthwise.plans.concurrency import for_each
 from monthwise.plans.custom import Metric, run_metric
 from monthwise.plans.publishing import Draft, Reports
 from monthwise.sources.folders import materialize
@@ -88,7 +88,9 @@ def backfill(
     """
     spark, names = reports.spark, {card.name for card in cards}
     months = first.through(last)
-    done = {key for key, held in reports.editions().items() if names <= held.notes["outputs"].keys()}
+    done = {
+        key for key, held in reports.editions().items() if names <= held.notes["outputs"].keys()
+    }
     pending = [period for period in months if period.key not in done]
     if not pending:
         return []
@@ -136,7 +138,9 @@ def stored_totals(reports: Reports, totalled: Mapping[str, str]) -> DataFrame:
     ]
     keys = ["report_month", "metric"]
     totals = (
-        stack(values).groupBy(*keys).agg(F.count("*").alias("row_count"), F.sum("value").alias("total"))
+        stack(values)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("row_count"), F.sum("value").alias("total"))
     )
     figures = published.join(totals, keys, "left").fillna(0, ["row_count", "total"])
     return figures.select(*keys, "row_count", "total", "run_no")

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.concurrency import for_each
 from monthwise.functions.dates import parse_timestamp
 from monthwise.functions.scores import CLASSIFIED_COUNTS, EFFORT_SCALE
 from monthwise.functions.text import translate_codes
@@ -26,7 +27,6 @@ from monthwise.metrics.responses import (
 from monthwise.metrics.surveys import survey_figures
 from monthwise.operators.ordering import latest_rows
 from monthwise.period import DateRange, Period
-from monthwise.plans.concurrency import for_each, store_all
 from monthwise.plans.publishing import Reports
 from monthwise.sources import service
 from monthwise.sources.exports import (
@@ -36,11 +36,11 @@ from monthwise.sources.exports import (
     SHEET,
     export_outlines,
     export_responses,
+    find_unreadable,
     parse_exports,
-    unreadable_exports,
 )
 from monthwise.sources.folders import materialize
-from monthwise.sources.stored import StoredTable, store
+from monthwise.sources.stored import StoredTable, store, store_all
 
 RESPONSE_KEY = ("survey", "response_id")
 
@@ -51,12 +51,12 @@ _SURVEY_SHARDS = 256
 
 
 def ingest_sheets(files: DataFrame, output: str) -> DataFrame:
-    """Store the CSV tabs' ``responses`` as one all-text table, and list the ``unreadable`` files."""
+    """Store the tabs' ``responses`` as one all-text table, and list the ``unreadable`` files."""
     responses = export_responses(parse_exports(files, SHEET))
     return store_all(
         output,
         responses=responses.select("file_id", "row_no", "survey", *CELL_COLUMNS),
-        unreadable=unreadable_exports(parse_exports(files, SHEET, columns=())),
+        unreadable=find_unreadable(files, SHEET),
     )["responses"]
 
 
@@ -65,7 +65,7 @@ def ingest_archives(files: DataFrame, output: str) -> DataFrame:
     return store_all(
         output,
         responses=typed_responses(export_responses(parse_exports(files, ARCHIVE))),
-        unreadable=unreadable_exports(parse_exports(files, ARCHIVE, columns=())),
+        unreadable=find_unreadable(files, ARCHIVE),
     )["responses"]
 
 
@@ -130,9 +130,12 @@ class ResponseStore:
         def latest(rows: DataFrame) -> DataFrame:
             return latest_rows(rows, RESPONSE_KEY, RESPONSE_PRECEDENCE)
 
+        def distinct(rows: DataFrame) -> DataFrame:
+            return rows.distinct()
+
         merges = [
-            lambda: self.responses.merge(load.where(has_id), latest),
-            lambda: self.without_id.merge(load.where(~has_id), lambda rows: rows.distinct()),
+            lambda: self.responses.merge(load.where(has_id), RESPONSE_KEY, latest),
+            lambda: self.without_id.merge(load.where(~has_id), ["file_id", "row_no"], distinct),
         ]
         for_each(files.sparkSession, lambda merge: merge(), merges)
 
@@ -142,7 +145,7 @@ def report_from_files(
 ) -> DataFrame:
     """Publish each survey's monthly figures straight from CSV tabs, with the files left out."""
     # Only a file without a Finished column has null flags, and such a file skips that test.
-    responses = export_responses(parse_exports(files, SHEET)).fillna({"finished": FINISHED_FLAGS[0]})
+    responses = export_responses(parse_exports(files, SHEET)).fillna(FINISHED_FLAGS[0], "finished")
     undated = F.when(~F.array_contains("headers", HEADERS["start_date"]), "no_start_date")
     skipped = (
         export_outlines(parse_exports(files, SHEET, columns=()))

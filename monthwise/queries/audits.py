@@ -5,13 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.metrics import audits
-from monthwise.sources.tables import read_table, read_tables
+from monthwise.queries.surveys import survey_tables
+from monthwise.sources.tables import read_tables
+
+
+def _loaded_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    return dict(zip(audits.AUDITED_COLUMNS, read_tables(spark, source, *audits.AUDITED_COLUMNS)))
 
 
 def source_quality_audit(spark: SparkSession, source: str) -> DataFrame:
     """Repeated, userless and late rows per table and month: which months need a rerun."""
-    tables = {name: read_table(spark, source, name) for name in audits.AUDITED_COLUMNS}
-    return audits.source_quality(tables)
+    return audits.source_quality(_loaded_tables(spark, source))
+
+
+def load_completeness(spark: SparkSession, source: str) -> DataFrame:
+    """How complete each month was some days after its end, to choose when to run the report."""
+    return audits.load_completeness(_loaded_tables(spark, source))
+
+
+def survey_repeat_audit(spark: SparkSession, source: str) -> DataFrame:
+    """How many responses were pasted twice, and so weigh double on the survey cards."""
+    return audits.repeated_responses(*survey_tables(spark, source))
 
 
 def user_key_match_audit(spark: SparkSession, source: str) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from monthwise.queries.shared_sql import month, percent
+from monthwise.queries.shared_sql import VALID_RESPONSES, month, percent
 
-SOURCE_QUALITY = f"""
-WITH loaded(source, id, moment, user_id, loaded_at) AS (
+_LOADED = """loaded(source, id, moment, user_id, loaded_at) AS (
     SELECT 'message_events', event_id, event_date, user_id, loaded_at FROM message_events
     UNION ALL
     SELECT 'page_tracks', track_id, ds, usr.user_id, loaded_at FROM page_tracks
@@ -16,7 +15,10 @@ WITH loaded(source, id, moment, user_id, loaded_at) AS (
     SELECT 'support_tickets', ticket_id, created_at, user_id, loaded_at FROM support_tickets
     UNION ALL
     SELECT 'nps_responses', nps_id, response_date, user_id, loaded_at FROM nps_responses
-)
+)"""
+
+SOURCE_QUALITY = f"""
+WITH {_LOADED}
 SELECT source, {month("moment")} AS month, count(*) AS row_count,
        count(*) - count(DISTINCT id) AS repeated_ids, count(*) - count(user_id) AS null_users,
        count(*) FILTER (loaded_at >= date_trunc('month', moment) + INTERVAL 1 MONTH) AS late_rows,
@@ -37,3 +39,27 @@ FROM (SELECT month, count(in_messages) AS message_users, count(in_tracks) AS tra
              count(in_messages + in_tracks) AS shared_users
       FROM messaged FULL JOIN tracked USING (month, user_id) GROUP BY month)
 """
+
+LOAD_COMPLETENESS = f"""
+WITH {_LOADED}, runs AS (
+    SELECT *, unnest([0, 1, 2, 3, 5, 7, 14, 30, 45]) AS days_waited
+    FROM loaded WHERE moment IS NOT NULL
+)
+SELECT *, {percent("loaded", "row_count", 2)} AS pct_loaded
+FROM (SELECT source, {month("moment")} AS month, days_waited,
+             count(*) FILTER (loaded_at < last_day(moment) + 1 + days_waited) AS loaded,
+             count(*) AS row_count
+      FROM runs GROUP BY 1, 2, 3)
+"""
+
+REPEATED_RESPONSES = f"""
+WITH {VALID_RESPONSES}, copies AS (
+    SELECT survey, {month("started_at")} AS month, coalesce(response_id, '') AS id,
+           row_number() OVER (PARTITION BY survey, month, id) AS copy_no
+    FROM valid_responses
+)
+SELECT *, {percent("repeats", "responses")} AS pct_repeats
+FROM (SELECT survey, month, count(*) AS responses, count(*) FILTER (id = '') AS without_id,
+             count(*) FILTER (id <> '' AND copy_no > 1) AS repeats
+      FROM copies GROUP BY ALL)
+"""

@@ -34,6 +34,13 @@ def campaign_trend(spark: SparkSession, source: str, period: Period = REPORT_MON
     return campaigns.campaign_trend(*_messages(spark, source), days)
 
 
+def campaign_trend_whole_months(
+    spark: SparkSession, source: str, period: Period = REPORT_MONTH
+) -> DataFrame:
+    """The trend with its oldest month in full, so that all six months can be compared."""
+    return campaigns.campaign_trend(*_messages(spark, source), period.whole_months(TREND_MONTHS))
+
+
 def series_matrix(spark: SparkSession, source: str, period: Period = REPORT_MONTH) -> DataFrame:
     """The trend's open rates as a full grid of months by series, for a bar chart."""
     return campaigns.series_matrix(campaign_trend(spark, source, period))

@@ -46,14 +46,20 @@ LEFT JOIN funnels prev
  AND (prev.month || '-01')::DATE + INTERVAL 1 MONTH = (this.month || '-01')::DATE
 """
 
-CAMPAIGN_TREND = f"""
+
+def _trend(first_day: str) -> str:
+    return f"""
 WITH {LISTED_EVENTS}
 SELECT *, {OPEN_RATE}
 FROM (SELECT {month("event_date")} AS month, country, channel, {STAGE_USERS}
-      FROM listed_events WHERE event_date BETWEEN '2025-10-31' AND '2026-03-31' GROUP BY ALL)
+      FROM listed_events WHERE event_date BETWEEN '{first_day}' AND '2026-03-31' GROUP BY ALL)
 WHERE {_ANY_USERS} ORDER BY month, country, channel
 """
 
+
+CAMPAIGN_TREND = _trend("2025-10-31")
+CAMPAIGN_TREND_WHOLE_MONTHS = _trend("2025-10-01")
+
 SERIES_MATRIX = f"""
 WITH trend AS ({CAMPAIGN_TREND}), grid AS (
     SELECT country, channel, unnest((SELECT list(DISTINCT month) FROM trend)) AS month

@@ -49,6 +49,11 @@ def visitor_identity_groups(spark: SparkSession, source: str) -> DataFrame:
     return clickstream.visitor_identity_groups(read_table(spark, source, TRACKS))
 
 
+def page_moves(spark: SparkSession, source: str, period: Period = REPORT_MONTH) -> DataFrame:
+    """Where users go from each page and how often they leave there, to find the drop-offs."""
+    return clickstream.page_moves(read_table(spark, source, TRACKS), period)
+
+
 def target_reach_probability(
     spark: SparkSession, source: str, period: Period = REPORT_MONTH
 ) -> DataFrame:

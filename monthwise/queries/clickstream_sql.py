@@ -54,3 +54,16 @@ SELECT reachable.user_id, min(member) AS group_id, count(DISTINCT member) AS gro
        count(DISTINCT device_id) AS group_devices
 FROM reachable JOIN uses ON uses.user_id = member GROUP BY 1
 """
+
+PAGE_MOVES = f"""
+WITH views AS (
+    SELECT DISTINCT usr.user_id AS user_id, tracked_at, track_id, path FROM page_tracks
+    WHERE {in_march("ds")} AND usr.user_id IS NOT NULL AND tracked_at IS NOT NULL
+      AND path IS NOT NULL
+), steps AS (
+    SELECT path, CASE WHEN lead(tracked_at) OVER timeline <= tracked_at + INTERVAL 30 MINUTE
+                      THEN lead(path) OVER timeline END AS next_path
+    FROM views WINDOW timeline AS (PARTITION BY user_id ORDER BY tracked_at, track_id, path)
+)
+SELECT path, next_path, count(*) AS moves FROM steps GROUP BY ALL
+"""

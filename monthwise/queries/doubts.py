@@ -14,6 +14,7 @@ from monthwise.metrics import categorizer, doubts
 from monthwise.metrics.categorizer import Categorizer
 from monthwise.models.theme_classifier import classify_comments
 from monthwise.models.theme_discovery import discover_themes
+from monthwise.operators.sizing import across_cores
 from monthwise.period import Period
 from monthwise.plans.surveys import categorize_mentions
 from monthwise.queries.settings import MODEL_SETTING, REPORT_MONTH, THEMES, output_folder
@@ -136,12 +137,15 @@ def theme_classifier(spark: SparkSession, source: str, period: Period = REPORT_M
     return classify_comments(*survey_tables(spark, source), period)
 
 
+def _replies(spark: SparkSession, source: str) -> DataFrame:
+    return across_cores(read_table(spark, source, "theme_replies"), "reply_id")
+
+
 def parse_theme_replies(spark: SparkSession, source: str) -> DataFrame:
     """Stored model replies as theme rows, with the unreadable ones marked."""
-    replies = read_table(spark, source, "theme_replies")
-    return categorizer.parse_replies(replies, "reply_id", "survey")
+    return categorizer.parse_replies(_replies(spark, source), "reply_id", "survey")
 
 
 def theme_reply_audit(spark: SparkSession, source: str) -> DataFrame:
     """Whether each stored model reply did as it was asked."""
-    return categorizer.audit_replies(read_table(spark, source, "theme_replies"))
+    return categorizer.audit_replies(_replies(spark, source))

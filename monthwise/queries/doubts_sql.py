@@ -91,7 +91,8 @@ WITH elements AS (
     SELECT reply_id, generate_subscripts(items, 1) AS element_no, unnest(items) AS item
     FROM (SELECT reply_id, json_extract({_SPAN}, '$[*]') AS items FROM theme_replies)
 ), typed AS (
-    SELECT *, json_type(item, '$.categoria') AS name_type, json_type(item, '$.cantidad') AS count_type,
+    SELECT *, json_type(item, '$.categoria') AS name_type,
+           json_type(item, '$.cantidad') AS count_type,
            json_type(item, '$.porcentaje') AS share_type
     FROM elements
 ), readable AS (

@@ -12,7 +12,7 @@ from monthwise.queries.settings import REPORT_MONTH, output_folder
 from monthwise.sources.folders import materialize
 from monthwise.sources.tables import read_table, read_tables
 
-TICKETS, SCORES = "support_tickets", "nps_responses"
+PAYMENTS, TICKETS, SCORES = "payment_transactions", "support_tickets", "nps_responses"
 
 
 def tickets_by_reason(spark: SparkSession, source: str, period: Period = REPORT_MONTH) -> DataFrame:
@@ -20,6 +20,13 @@ def tickets_by_reason(spark: SparkSession, source: str, period: Period = REPORT_
     return experience.tickets_by_reason(read_table(spark, source, TICKETS), period)
 
 
+def ticket_resolution_times(
+    spark: SparkSession, source: str, period: Period = REPORT_MONTH
+) -> DataFrame:
+    """Per reason, the month's different tickets, those still open, and the median time taken."""
+    return experience.ticket_resolution_times(read_table(spark, source, TICKETS), period)
+
+
 def nps(spark: SparkSession, source: str, period: Period = REPORT_MONTH) -> DataFrame:
     """The month's Net Promoter Score and the shares behind it."""
     return experience.nps(read_table(spark, source, SCORES), period)
@@ -39,7 +46,12 @@ def nps_by_ticket_reason(
 
 def kpi_history(spark: SparkSession, source: str) -> DataFrame:
     """A scorecard of every month: revenue growth, tickets per thousand payments and score."""
-    return experience.kpi_history(*read_tables(spark, source, "payment_transactions", TICKETS, SCORES))
+    return experience.kpi_history(*read_tables(spark, source, PAYMENTS, TICKETS, SCORES))
+
+
+def redelivery_impact(spark: SparkSession, source: str) -> DataFrame:
+    """How far rows that were loaded twice inflate each month's revenue, tickets and score."""
+    return experience.redelivery_impact(*read_tables(spark, source, PAYMENTS, TICKETS, SCORES))
 
 
 def detractor_drivers(spark: SparkSession, source: str) -> DataFrame:

@@ -58,16 +58,19 @@ SELECT had_ticket, reason, responses, promoters, detractors, {NPS}
 FROM (SELECT had_ticket, reason, {NPS_CLASSES} FROM contacts GROUP BY ALL)
 """
 
-KPI_HISTORY = f"""
+
+def _scorecard(payments: str, tickets: str, responses: str) -> str:
+    return f"""
 WITH paid AS (
-    SELECT date_trunc('month', created_at) AS first_day, count(*) AS payments, sum(amount) AS revenue
-    FROM payment_transactions WHERE created_at IS NOT NULL GROUP BY 1
+    SELECT date_trunc('month', created_at) AS first_day, count(*) AS payments,
+           sum(amount) AS revenue
+    FROM {payments} WHERE created_at IS NOT NULL GROUP BY 1
 ), asked AS (
     SELECT date_trunc('month', created_at) AS first_day, count(*) AS cases
-    FROM support_tickets WHERE created_at IS NOT NULL GROUP BY 1
+    FROM {tickets} WHERE created_at IS NOT NULL GROUP BY 1
 ), scored AS (
     SELECT date_trunc('month', response_date) AS first_day, {NPS_CLASSES}
-    FROM nps_responses WHERE response_date IS NOT NULL GROUP BY 1
+    FROM {responses} WHERE response_date IS NOT NULL GROUP BY 1
 ), earlier AS (
     SELECT first_day + INTERVAL 1 MONTH AS first_day, revenue AS previous FROM paid
 )
@@ -80,7 +83,38 @@ FROM paid FULL JOIN asked USING (first_day) FULL JOIN scored USING (first_day)
 LEFT JOIN earlier USING (first_day)
 """
 
+
+KPI_HISTORY = _scorecard("payment_transactions", "support_tickets", "nps_responses")
+
 TICKET_RECORDS = """
 SELECT day, reason, to_json({'day': day, 'reason': reason, 'tickets': tickets})::VARCHAR AS record
 FROM (SELECT created_at::DATE AS day, reason, count(*) AS tickets FROM support_tickets GROUP BY ALL)
 """
+
+CURRENT_TICKETS = """
+SELECT * FROM support_tickets
+QUALIFY row_number() OVER (
+    PARTITION BY ticket_id
+    ORDER BY loaded_at DESC, resolution_time_hours DESC NULLS LAST, reason DESC NULLS LAST,
+             created_at DESC NULLS LAST, user_id DESC NULLS LAST
+) = 1
+"""
+
+TICKET_RESOLUTION_TIMES = f"""
+SELECT reason, count(*) AS tickets, count(*) - count(resolution_time_hours) AS still_open,
+       median(TRY_CAST(round_even(resolution_time_hours * 60, 0) AS INT))
+           FILTER (resolution_time_hours >= 0) AS median_minutes
+FROM ({CURRENT_TICKETS}) WHERE {in_march("created_at")} GROUP BY reason
+"""
+
+REDELIVERY_IMPACT = f"""
+WITH paid_once AS (SELECT DISTINCT * EXCLUDE (loaded_at) FROM payment_transactions),
+     asked_once AS ({CURRENT_TICKETS}),
+     scored_once AS (SELECT DISTINCT * EXCLUDE (loaded_at) FROM nps_responses)
+SELECT month, reported.transactions, coalesce(once.transactions, 0) AS transactions_once,
+       reported.revenue, once.revenue AS revenue_once,
+       reported.tickets, coalesce(once.tickets, 0) AS tickets_once,
+       reported.nps, once.nps AS nps_once
+FROM ({KPI_HISTORY}) reported
+LEFT JOIN ({_scorecard("paid_once", "asked_once", "scored_once")}) once USING (month)
+"""

@@ -85,8 +85,8 @@ LISTED_EVENTS = """listed_events AS (
 
 
 def answer(name: str) -> str:
-    columns = ("q1", "q2", "q2_6_text", "q3")
-    return f"CASE {name} " + " ".join(f"WHEN '{column}' THEN {column}" for column in columns) + " END"
+    cases = " ".join(f"WHEN '{column}' THEN {column}" for column in ("q1", "q2", "q2_6_text", "q3"))
+    return f"CASE {name} {cases} END"
 
 
 STARTED_AT = r"""

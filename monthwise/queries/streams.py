@@ -2,67 +2,48 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.queries.settings import output_folder
-from monthwise.sources.tables import read_table
 from monthwise.streaming import jobs
 from monthwise.streaming.replay import replay
-from monthwise.streaming.sinks import Sink
-
-
-def _new_sink(spark: SparkSession, purpose: str) -> Sink:
-    return Sink(output_folder(spark, None, purpose))
 
 
 def stream_daily_transactions(spark: SparkSession, source: str) -> DataFrame:
     """Daily transactions and amounts, corrected as late payments arrive."""
-    job = partial(jobs.keep_daily_transactions, sink=_new_sink(spark, "daily-transactions"))
-    return replay(spark, source, ["payment_transactions"], job)
+    return replay(spark, source, jobs.keep_daily_transactions, ["payment_transactions"])
 
 
 def stream_nps(spark: SparkSession, source: str) -> DataFrame:
     """Each month's Net Promoter Score as answers arrive, with redeliveries counted once."""
-    job = partial(jobs.keep_nps, sink=_new_sink(spark, "nps"))
-    return replay(spark, source, ["nps_responses"], job)
+    return replay(spark, source, jobs.keep_nps, ["nps_responses"])
 
 
 def stream_effort_counts(spark: SparkSession, source: str) -> DataFrame:
     """Daily effort counts per survey as responses arrive, so a bad release shows early."""
-    specs = read_table(spark, source, "survey_specs")
-    job = partial(jobs.keep_effort_counts, specs=specs, sink=_new_sink(spark, "effort-counts"))
-    return replay(spark, source, ["survey_responses"], job)
+    return replay(spark, source, jobs.keep_effort_counts, ["survey_responses"], ["survey_specs"])
 
 
 def stream_campaign_stages(spark: SparkSession, source: str) -> DataFrame:
     """Each month's users per stage and campaign group as message events arrive."""
-    listed = read_table(spark, source, "campaigns")
-    job = partial(jobs.keep_campaign_stages, campaigns=listed, sink=_new_sink(spark, "stages"))
-    return replay(spark, source, ["message_events"], job)
+    return replay(spark, source, jobs.keep_campaign_stages, ["message_events"], ["campaigns"])
 
 
 def stream_same_day_conversions(spark: SparkSession, source: str) -> DataFrame:
     """A conversion as soon as both an open and a same-day target visit have arrived."""
-    listed, sink = read_table(spark, source, "campaigns"), _new_sink(spark, "conversions")
-    job = partial(jobs.keep_same_day_conversions, campaigns=listed, sink=sink)
-    return replay(spark, source, ["message_events", "page_tracks"], job)
+    streamed = ["message_events", "page_tracks"]
+    return replay(spark, source, jobs.keep_same_day_conversions, streamed, ["campaigns"])
 
 
 def stream_ticket_upsert(spark: SparkSession, source: str) -> DataFrame:
     """One current row per support ticket as its versions arrive."""
-    job = partial(jobs.keep_current_tickets, sink=_new_sink(spark, "tickets"))
-    return replay(spark, source, ["support_tickets"], job)
+    return replay(spark, source, jobs.keep_current_tickets, ["support_tickets"])
 
 
 def stream_visit_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Users' browsing sessions, extended and united as late views arrive."""
-    job = partial(jobs.keep_visit_sessions, sink=_new_sink(spark, "sessions"))
-    return replay(spark, source, ["page_tracks"], job)
+    return replay(spark, source, jobs.keep_visit_sessions, ["page_tracks"])
 
 
 def stream_survey_files(spark: SparkSession, source: str) -> DataFrame:
     """Take in each export file once as it lands, with running totals per survey."""
-    job = partial(jobs.keep_survey_files, sink=_new_sink(spark, "survey-files"))
-    return replay(spark, source, ["survey_export_files"], job)
+    return replay(spark, source, jobs.keep_survey_files, ["survey_export_files"])

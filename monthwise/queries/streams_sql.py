@@ -25,7 +25,8 @@ WITH answers AS (
     SELECT DISTINCT nps_id, user_id, response_date, score
     FROM nps_responses WHERE response_date IS NOT NULL
 )
-SELECT *, {NPS} FROM (SELECT {month("response_date")} AS month, {NPS_CLASSES} FROM answers GROUP BY 1)
+SELECT *, {NPS}
+FROM (SELECT {month("response_date")} AS month, {NPS_CLASSES} FROM answers GROUP BY 1)
 """
 
 DAILY_EFFORT_COUNTS = f"""
@@ -43,15 +44,6 @@ SELECT DISTINCT country, channel, flow, user_id, event_date AS day, target
 FROM listed_events JOIN visits USING (user_id) WHERE {OPENED} AND event_date = visit_date
 """
 
-CURRENT_TICKETS = """
-SELECT * FROM support_tickets
-QUALIFY row_number() OVER (
-    PARTITION BY ticket_id
-    ORDER BY loaded_at DESC, resolution_time_hours DESC NULLS LAST, reason DESC NULLS LAST,
-             created_at DESC NULLS LAST, user_id DESC NULLS LAST
-) = 1
-"""
-
 VISIT_SESSIONS = f"""
 WITH views AS (
     SELECT DISTINCT track_id, usr.user_id AS user_id, tracked_at

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.operators.sizing import across_cores
+
 SHEET, ARCHIVE = ".csv", ".zip"
 
 # The first record names the columns; the next two describe them.
@@ -71,19 +73,23 @@ def _open_text(name: str, content: bytes) -> io.TextIOWrapper:
     return io.TextIOWrapper(stream, encoding="utf-8", newline="")
 
 
-def _checked_text(name: str, content: bytes) -> io.TextIOWrapper:
-    """The file's text, after a pass to its end has shown that all of it can be read."""
+def _checked_text(name: str, content: bytes) -> io.TextIOBase:
+    """The file's text, once it is known that all of it can be read.
+
+    A long text is read twice rather than held in memory, since an archive can expand hugely.
+    """
     try:
         with _open_text(name, content) as text:
-            has_byte_order_mark = text.read(1) == "\N{BYTE ORDER MARK}"
+            start = text.read(_CHECK_CHARACTERS)
             while text.read(_CHECK_CHARACTERS):
                 pass
     except UnicodeDecodeError as error:
         raise _Unreadable("invalid_utf8") from error
     except _ARCHIVE_ERRORS as error:
         raise _Unreadable("broken_archive") from error
-    text = _open_text(name, content)
-    if has_byte_order_mark:
+    is_whole = len(start) < _CHECK_CHARACTERS
+    text = io.StringIO(start, newline="") if is_whole else _open_text(name, content)
+    if start.startswith("\N{BYTE ORDER MARK}"):
         text.read(1)
     return text
 
@@ -150,9 +156,8 @@ def parse_exports(
             *[f"{column} string" for column in columns],
         ]
     )
-    return files.select(*FILE_COLUMNS, "file_name", "file_bytes").mapInArrow(
-        partial(_parse, columns=tuple(columns)), schema
-    )
+    contents = across_cores(files.select(*FILE_COLUMNS, "file_name", "file_bytes"), "file_id")
+    return contents.mapInArrow(partial(_parse, columns=tuple(columns)), schema)
 
 
 def export_responses(parsed: DataFrame) -> DataFrame:
@@ -173,6 +178,13 @@ def unreadable_exports(parsed: DataFrame) -> DataFrame:
     return outlines.where(F.col("problem").isNotNull()).select(*FILE_COLUMNS, "problem")
 
 
+def find_unreadable(files: DataFrame, suffix: str | None = None) -> DataFrame:
+    """:func:`unreadable_exports` straight from files. A tab in valid UTF-8 need not be parsed."""
+    is_utf8 = F.is_valid_utf8(F.col("file_bytes").cast("string"))
+    is_sound = F.col("file_name").endswith(SHEET) & is_utf8
+    return unreadable_exports(parse_exports(files.where(~is_sound), suffix, columns=()))
+
+
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Loose files laid out as ``<folder>/<survey>/<file>``, as a table of export files."""
     path = F.split("path", "/")

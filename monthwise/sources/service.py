@@ -9,13 +9,12 @@ from monthwise.functions.columns import once
 from monthwise.functions.documents import parse_document, string_value
 from monthwise.functions.text import strip_text
 from monthwise.operators.ordering import numbered
+from monthwise.operators.sizing import across_cores
 
 LISTING_ORDER = ("page_offset", "place")
 
 _PAGE = "struct<result: struct<elements: array<variant>>>"
-_DEFINITION = "struct<result: struct<questions: map<string, string>>>"
-_ANY_DEFINITION = "struct<result: struct<questions: string>>"
-_QUESTION = "questionText string, questionType struct<type: string, selector: string>"
+_QUESTION = "struct<questionText: string, questionType: struct<type: string, selector: string>>"
 
 
 def _page_elements() -> Column:
@@ -23,21 +22,30 @@ def _page_elements() -> Column:
     return parse_document("body", _PAGE)["result"]["elements"]
 
 
+def _definition(questions_type: str = "string") -> Column:
+    """The definition's result; null if it is unreadable or its questions have another shape."""
+    return parse_document("body", f"struct<result: struct<questions: {questions_type}>>")["result"]
+
+
 def _question_entries() -> Column:
     """The definition's questions in written order; null if the definition is unreadable."""
-    questions = parse_document("body", _DEFINITION)["result"]["questions"]
-    has_result = parse_document("body", _ANY_DEFINITION)["result"].isNotNull()
-    return F.coalesce(F.map_entries(questions), F.when(has_result, F.array()))
+    regular = _definition(f"map<string, {_QUESTION}>")["questions"]
+    # If a question has an odd shape, each is read on its own so that the others are kept.
+    texts = _definition("map<string, string>")["questions"]
+    one_by_one = F.transform_values(texts, lambda _, text: F.from_json(text, _QUESTION))
+    none = F.when(_definition().isNotNull(), F.array())
+    return F.coalesce(F.map_entries(F.coalesce(regular, one_by_one)), none)
 
 
 def listing_entries(pages: DataFrame) -> DataFrame:
     """``survey_id`` and ``name`` of every element that has both, with its page and place."""
 
     def member(name: str) -> Column:
-        return string_value(F.try_variant_get("element", f"$.{name}", "variant"))
+        return once(string_value(F.try_variant_get("element", f"$.{name}", "variant")))
 
     return (
-        pages.select("page_offset", F.posexplode(_page_elements()).alias("place", "element"))
+        across_cores(pages, "page_offset")
+        .select("page_offset", F.posexplode(_page_elements()).alias("place", "element"))
         .select(*LISTING_ORDER, member("id").alias("survey_id"), member("name").alias("name"))
         .dropna(subset=["survey_id", "name"])
     )
@@ -58,24 +66,21 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 def definition_questions(definitions: DataFrame) -> DataFrame:
     """One row per readable definition, with the array of its ``questions`` in written order."""
 
-    def parse(entry: Column) -> Column:
-        fields = F.from_json(entry["value"], _QUESTION)
-        return F.struct(entry["key"].alias("id"), fields.alias("fields"))
-
     def clean(question: Column) -> Column:
-        fields, blank = question["fields"], F.lit("")
+        fields, blank = question["value"], F.lit("")
         text = strip_text(F.replace(fields["questionText"], F.lit("<br>"), F.lit(" ")))
         return F.struct(
-            question["id"].alias("question_id"),
+            question["key"].alias("question_id"),
             F.coalesce(text, blank).alias("question_text"),
             F.coalesce(fields["questionType"]["type"], blank).alias("question_type"),
             F.coalesce(fields["questionType"]["selector"], blank).alias("selector"),
         )
 
     return (
-        definitions.select("survey_id", once(_question_entries()).alias("entries"))
+        across_cores(definitions, "survey_id")
+        .select("survey_id", once(_question_entries()).alias("entries"))
         .where(F.col("entries").isNotNull())
-        .select("survey_id", F.transform(F.transform("entries", parse), clean).alias("questions"))
+        .select("survey_id", F.transform("entries", clean).alias("questions"))
     )
 
 
@@ -91,4 +96,4 @@ def survey_questions(definitions: DataFrame) -> DataFrame:
 
 def unreadable_definitions(definitions: DataFrame) -> DataFrame:
     """The definitions that are missing, malformed or hold no result."""
-    return definitions.where(parse_document("body", _ANY_DEFINITION)["result"].isNull())
+    return definitions.where(_definition().isNull())

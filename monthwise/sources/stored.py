@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from monthwise.concurrency import for_each
+from monthwise.operators.sizing import is_small, writer_count
 from monthwise.sources.folders import Location, materialize
 from monthwise.sources.tables import literal_table
 
@@ -86,12 +88,13 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the rows in place of the whole table, and return them as stored."""
-        self._write(rows, kept_parts={}, batch_id=None)
+        self._write(self._gathered(rows), kept_parts={}, batch_id=None)
         return self.read()
 
     def merge(
         self,
         load: DataFrame,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         *,
         affects: Column | None = None,
@@ -99,9 +102,10 @@ class StoredTable:
     ) -> None:
         """Fold a load into the table.
 
-        ``combine`` reduces any mix of stored and new rows to the rows to keep. ``affects`` gives
-        the shards that a new row can change, if that is more than its own. A ``batch_id`` that has
-        been merged already is skipped, which makes a stream's replay harmless.
+        ``combine`` reduces any mix of stored and new rows to the rows to keep, and never mixes rows
+        that differ in ``keys``. ``affects`` gives the shards that a new row can change, if that is
+        more than its own. A ``batch_id`` that has been merged already is skipped, which makes a
+        stream's replay harmless.
         """
         version = current_version(self.root)
         notes = version.notes if version else {}
@@ -109,16 +113,21 @@ class StoredTable:
             # The stream's own state advances only if the batch is computed.
             load.write.format("noop").mode("append").save()
             return
-        rows, kept_parts = combine(load), {}
-        if notes.get("parts"):
-            touched = set(notes["parts"])
-            if self._shard_by is not None:
-                rows = materialize(rows)
-                shards = rows.select(self._shard_by if affects is None else affects).distinct()
-                touched = {shard for (shard,) in shards.collect()}
-            kept_parts = {key: part for key, part in notes["parts"].items() if key not in touched}
-            rows = combine(self._rows(version, touched).unionByName(rows))
-        self._write(rows, kept_parts, batch_id)
+        parts = notes.get("parts")
+        if not parts:
+            self._write(self._gathered(combine(load)), {}, batch_id)
+        elif self._shard_by is None:
+            self._write(combine(self._rows(version, None).unionByName(load)), {}, batch_id)
+        else:
+            changes = materialize(combine(load))
+            shards = changes.select(self._shard_by if affects is None else affects).distinct()
+            touched = {shard for (shard,) in shards.collect()}
+            both = self._rows(version, touched).unionByName(changes)
+            # Both sides are reduced already, so ranges of keys are even. The one shuffle serves
+            # ``combine`` and also leaves each task with few shards to write.
+            merged = combine(both.repartitionByRange(writer_count(both), *keys))
+            kept_parts = {shard: part for shard, part in parts.items() if shard not in touched}
+            self._write(merged, kept_parts, batch_id)
 
     def superseded(self) -> list[str]:
         """Older folders that the current version does not use, for a retention job to expire."""
@@ -140,15 +149,21 @@ class StoredTable:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged so that a shard gets few files, yet a large one has many writers."""
+        if self._shard_by is None:
+            return rows
+        if is_small(rows):
+            return rows.repartition(writer_count(rows), self._shard_by)
+        return rows.withColumn(_SHARD, self._shard_by).hint("rebalance", _SHARD).drop(_SHARD)
+
     def _write(self, rows: DataFrame, kept_parts: dict[str, str], batch_id: int | None) -> None:
         folder = begin_version(self.root)
         if self._shard_by is None:
             rows.write.parquet(folder.path)
             parts = {"all": folder.name}
         else:
-            # Rebalancing gives each shard few files, yet splits a large one over many tasks.
-            sharded = rows.withColumn(_SHARD, self._shard_by).hint("rebalance", _SHARD)
-            sharded.write.partitionBy(_SHARD).parquet(folder.path)
+            rows.withColumn(_SHARD, self._shard_by).write.partitionBy(_SHARD).parquet(folder.path)
             parts = {
                 name.removeprefix(f"{_SHARD}="): f"{folder.name}/{name}"
                 for name in folder.folders()
@@ -162,3 +177,10 @@ class StoredTable:
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with the rows, and return them as stored."""
     return StoredTable(rows.sparkSession, path).replace(rows)
+
+
+def store_all(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Store each table under its name in ``output``, side by side, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    stored = for_each(spark, lambda name: store(tables[name], f"{output}/{name}"), tables)
+    return dict(zip(tables, stored))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from monthwise.concurrency import for_each
+
 CATALOG_PREFIX = "catalog:"
 
 SCHEMAS = {
@@ -115,6 +117,11 @@ def declared_schema(table: str, columns: Iterable[str] | None = None) -> str:
     return ", ".join(f"{name} {types[name]}" for name in columns or types)
 
 
+def table_path(source: str, table: str) -> str:
+    """Where a folder source keeps a table: one file, or a folder of them."""
+    return f"{source}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """One input table with its declared columns and types.
 
@@ -124,7 +131,7 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     if source.startswith(CATALOG_PREFIX):
         stored = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
     else:
-        stored = spark.read.parquet(f"{source}/{table}.parquet")
+        stored = spark.read.parquet(table_path(source, table))
     if stored.dtypes == list(SCHEMAS[table].items()):
         return stored
 
@@ -137,19 +144,22 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:
-    """Several input tables, in the order named."""
-    return [read_table(spark, source, table) for table in tables]
+    """Several input tables, in the order named. Their files are listed side by side."""
+    return for_each(spark, lambda table: read_table(spark, source, table), tables)
 
 
 def read_stream(
-    spark: SparkSession, landing: str, table: str, files_per_batch: int = 10_000
+    spark: SparkSession, landing: str, table: str, files_per_batch: int = 10_000, names: str = "*"
 ) -> DataFrame:
-    """The Parquet files that land anywhere under a folder, as a stream of the table's rows."""
+    """The Parquet files that land in a folder, or those with matching ``names``, as a stream."""
     return (
         spark.readStream.schema(declared_schema(table))
-        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("pathGlobFilter", names)
+        # By default, Spark ignores a file that is a week older than the newest it has seen.
+        .option("maxFileAge", "36500d")
         .parquet(landing)
+        .select(*SCHEMAS[table])
     )
 
 

@@ -84,7 +84,7 @@ def keep_same_day_conversions(
 def keep_current_tickets(tickets: DataFrame, sink: Sink) -> LiveTable:
     """The current version of every ticket, in whatever order the versions arrive."""
     id_run = F.pmod(F.shiftright("ticket_id", _TICKET_RUN_BITS), F.lit(_TICKET_SHARDS))
-    return sink.keep_merged(tickets, current_tickets, shard_by=id_run)
+    return sink.keep_merged(tickets, ["ticket_id"], current_tickets, shard_by=id_run)
 
 
 def keep_visit_sessions(tracks: DataFrame, sink: Sink, gap: timedelta = SESSION_GAP) -> LiveTable:
@@ -100,6 +100,7 @@ def keep_visit_sessions(tracks: DataFrame, sink: Sink, gap: timedelta = SESSION_
     near = F.sequence(month_of(start - gap), month_of(end + gap), F.expr("INTERVAL 1 MONTH"))
     return sink.keep_merged(
         as_spans(views, ["user_id"], "tracked_at"),
+        ["user_id"],
         lambda spans: merge_spans(spans, ["user_id"], gap),
         shard_by=home.otherwise(_ACROSS_MONTHS),
         affects=F.explode(F.array_append(near.cast("array<string>"), _ACROSS_MONTHS)),

@@ -1,64 +1,68 @@
-"""Feeding stored history through a streaming job, to build its table or rehearse a restart."""
+"""Feeding stored history through a streaming job, to check it and rehearse a restart."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from datetime import timedelta
+import re
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.functions.dates import time_slot
+from monthwise.concurrency import for_each
+from monthwise.operators.sizing import is_small, useful_cores
 from monthwise.sources.folders import scratch_folder
-from monthwise.sources.tables import read_stream, read_table
-from monthwise.streaming.sinks import LiveTable
+from monthwise.sources.tables import CATALOG_PREFIX, read_stream, read_tables, table_path
+from monthwise.streaming.sinks import LiveTable, Sink
 
-# The batches of each run. The job is stopped and started again between two runs.
-RUNS = (2, 1)
+# A table is replayed in at least this many batches, and no batch takes more than so many files.
+BATCHES = 3
+MAX_FILES_PER_BATCH = 2_000
 
 
-def _arrival(rows: DataFrame) -> Column:
-    """A number that orders a table's rows as they first came in."""
-    for moment in ("loaded_at", "exported_at"):
-        if moment in rows.columns:
-            return time_slot(moment, timedelta(seconds=1))
-    return F.col("row_seq")
+def _history_files(source: str, table: str, rows: DataFrame) -> tuple[str, list[str]]:
+    """A folder from which a stream can take the table's rows in several batches, and its files.
 
+    That is the table's own folder where possible. Only a table that has too few files, other types
+    than the declared ones, or no folder of its own is copied.
+    """
+    spark = rows.sparkSession
+    if not source.startswith(CATALOG_PREFIX) and len(files := rows.inputFiles()) >= BATCHES:
+        in_files = dict(spark.read.parquet(unquote(files[0])).dtypes)
+        if all(in_files.get(name, declared) == declared for name, declared in rows.dtypes):
+            return table_path(source, table), sorted(files)
+    folder = scratch_folder(spark, "history").path
+    file_count = BATCHES * (1 if is_small(rows) else useful_cores(rows))
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / file_count)).parquet(folder)
+    return folder, sorted(spark.read.schema(rows.schema).parquet(folder).inputFiles())
 
-def _arriving(
-    spark: SparkSession, source: str, table: str, runs: Sequence[int]
-) -> Iterator[DataFrame]:
-    """Before each run, land its part of the table and yield a stream of the landing folder."""
-    rows, batches = read_table(spark, source, table), sum(runs)
-    landing = scratch_folder(spark, "landing")
-    arrival = _arrival(rows)
-    shares = [number / batches for number in range(1, batches)]
-    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    batch_no = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
 
-    first = 0
-    for run_no, size in enumerate(runs):
-        path = (landing / f"run-{run_no}").path
-        due = rows.withColumn("batch", batch_no).where(F.col("batch").between(first, first + size - 1))
-        due.write.partitionBy("batch").parquet(path)
-        files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-        stream = read_stream(spark, landing.path, table, max(1, math.ceil(files / size)))
-        yield stream.select(*rows.columns)
-        first += size
+def _streams(source: str, table: str, rows: DataFrame) -> list[DataFrame]:
+    """The table as two streams: one that ends after its first batch, and one of all of it."""
+    folder, files = _history_files(source, table, rows)
+    per_batch = min(max(1, math.ceil(len(files) / BATCHES)), MAX_FILES_PER_BATCH)
+    names = [unquote(path.rpartition("/")[2]) for path in files[:per_batch]]
+    first = "{" + ",".join(re.sub(r"[^\w.-]", "?", name) for name in names) + "}"
+    return [read_stream(rows.sparkSession, folder, table, per_batch, glob) for glob in (first, "*")]
 
 
 def replay(
     spark: SparkSession,
     source: str,
-    tables: Sequence[str],
-    start_job: Callable[..., LiveTable],
-    runs: Sequence[int] = RUNS,
+    job: Callable[..., LiveTable],
+    streamed: Sequence[str],
+    static: Sequence[str] = (),
 ) -> DataFrame:
-    """Stream the tables' rows, in the order they were loaded, into a job; return its final table.
+    """Run a job over a source's history, with one stop and restart, and return its final table.
 
-    ``start_job`` gets one stream per table, and must use the same sink each time it is called.
+    The job is given the ``streamed`` tables as streams, the ``static`` ones as they are, and a new
+    sink in shared scratch space.
     """
-    for streams in zip(*[_arriving(spark, source, table, runs) for table in tables]):
-        result = start_job(*streams).result()
-    return result
+    history = dict(zip(streamed, read_tables(spark, source, *streamed)))
+    dimensions = read_tables(spark, source, *static)
+    partitions = max(map(useful_cores, history.values()))
+    sink = Sink(scratch_folder(spark, "replay").path, partitions=partitions)
+    for streams in zip(*for_each(spark, lambda item: _streams(source, *item), history.items())):
+        live = job(*streams, *dimensions, sink)
+        live.wait()
+    return live.read()

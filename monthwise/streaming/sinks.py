@@ -9,14 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from monthwise.session import temporary_settings
 from monthwise.sources.stored import StoredTable
 
 # Rows may come any time later, so state is never expired. It has to live on disk, not in the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -50,11 +52,13 @@ class Sink:
     """A folder for one streaming job. Starting the job on the same folder resumes it.
 
     With ``every``, such as ``"1 minute"``, the job keeps running. Without it, the job works
-    through what has arrived and stops.
+    through what has arrived and stops. The job's state is split into ``partitions``, by default
+    one per core; the first start fixes that number for good.
     """
 
     path: str
     every: str | None = None
+    partitions: int | None = None
 
     def __truediv__(self, name: str) -> Sink:
         return replace(self, path=f"{self.path}/{name}")
@@ -74,6 +78,7 @@ class Sink:
     def keep_merged(
         self,
         rows: DataFrame,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         shard_by: Column,
         affects: Column | None = None,
@@ -82,7 +87,7 @@ class Sink:
         table = StoredTable(rows.sparkSession, self.table_path, shard_by)
         table.create_if_absent(rows.schema)
         writer = rows.writeStream.foreachBatch(
-            lambda batch, number: table.merge(batch, combine, affects=affects, batch_id=number)
+            lambda batch, n: table.merge(batch, keys, combine, affects=affects, batch_id=n)
         )
         return self._start(table.spark, writer, table.read)
 
@@ -98,15 +103,13 @@ class Sink:
     ) -> LiveTable:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger)
-        # A query copies the session's settings as it starts. Those the caller chose are respected.
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        try:
+        partitions = self.partitions or spark.sparkContext.defaultParallelism
+        settings = {"spark.sql.shuffle.partitions": str(partitions)}
+        if spark.conf.get(_STATE_STORE, None) in (None, _STATE_ON_DISK[_STATE_STORE]):
+            settings |= _STATE_ON_DISK
+        # A query copies the session's settings as it starts.
+        with temporary_settings(spark, settings):
             return LiveTable((writer.start(),), read)
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
 
 
 def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from monthwise.sources.tables import SCHEMAS
 from tests.support import table
 
-USERS = ["busy"] * 15 + [None, "", " u1", "U1", "ü", "😀", "￿"] + [f"u{n}" for n in range(23)]
+USERS = ["busy"] * 15 + [None, "", " u1", "U1", "ü", "😀", "\uffff"] + [f"u{n}" for n in range(23)]
 EDGES = [
     datetime(2025, 10, 1),
     datetime(2025, 10, 31),
@@ -27,7 +27,7 @@ EDGES = [
 NUDGES = [timedelta(microseconds=n) for n in (0, 1, -1)] + [
     timedelta(minutes=n) for n in (-30, -10, 30, 60, 91, 230, 250, 720)
 ]
-LABELS = [None, "", "a", "A", "a ", "é", "é", "😀", "￿", 'q"\\/', "x\ty", "b", "c", "d"]
+LABELS = [None, "", "a", "A", "a ", "é", "e\u0301", "😀", "\uffff", 'q"\\/', "x\ty", "b", "c", "d"]
 AMOUNTS = [None, "0", "0.01", "-0.01", "0.02", "10", "-10", "1234.5", "999999999999.99"]
 EVENT_TYPES = ["create", "processed", "shown", "delivered", "open", "open", "OPEN", "open ", None]
 PATHS = ["/costs"] * 3 + ["/pricing"] * 5 + [None, "", "/", "/?a", "x/y", "/Costs", "/help/1?b"]
@@ -70,15 +70,30 @@ START_DATES = [
     "",
     None,
 ]
-DURATIONS = ["19", "20", "21", "27", "99", "99.5", " 75 ", "1e2", "+60", "3600", "3601", "45d", "", None]
+DURATIONS = [
+    "19",
+    "20",
+    "21",
+    "27",
+    "99",
+    "99.5",
+    " 75 ",
+    "1e2",
+    "+60",
+    "3600",
+    "3601",
+    "45d",
+    "",
+    None,
+]
 ANSWERS = [
     "😊 Fácil",
     "DIFÍCIL",
-    "Diﬁ́cil",
+    "Diﬁ\u0301cil",
     "Nem fácil, nem difícil",
     "Ｆáｃｉｌ",
     "Taxas,Prazos, Pix,,Taxas",
-    "　o botão da tela ",
+    "\u3000o botão da tela\u00a0",
     "frete\ne juros",
     "ótimo",
     "ótimo!",
@@ -107,7 +122,15 @@ THEMES = [
     {"categoria": None, "cantidad": None, "porcentaje": None},
     {},
 ]
-BAD_THEMES = [None, 3, [], {"categoria": 1}, {"cantidad": 2.0}, {"cantidad": "2"}, {"porcentaje": True}]
+BAD_THEMES = [
+    None,
+    3,
+    [],
+    {"categoria": 1},
+    {"cantidad": 2.0},
+    {"cantidad": "2"},
+    {"porcentaje": True},
+]
 
 
 def _records(seed):
@@ -132,7 +155,7 @@ def _records(seed):
     def definition():
         def question():
             kind = {"type": pick(["MC", "TE", "te", None]), "selector": pick(["SL", "ESTB", None])}
-            text = pick([" a<br>b<BR> ", "<br> x", "", None])
+            text = pick([" a<br>b<BR> ", "<br>\u2003x", "", None])
             return pick([{"questionText": text, "questionType": kind}] * 4 + [{}, None])
 
         ids = draw.sample(["QID1", "QID2", "QID10", "QID3", "a.b"], draw.randrange(5))
@@ -144,7 +167,10 @@ def _records(seed):
         frame = pick(["{}", "{}", "Aquí:\n```\n{}\n```", "{} ver [1]", '{}, "x": []', "]{}"])
         return pick([frame.format(json.dumps(items))] * 8 + [None, "] [", json.dumps(items)[:-1]])
 
-    odd_bodies = BROKEN_BODIES + ['{"result": {}}', '{"result": {"questions": [1], "elements": {}}}']
+    odd_bodies = BROKEN_BODIES + [
+        '{"result": {}}',
+        '{"result": {"questions": [1], "elements": {}}}',
+    ]
     return {
         "campaigns": [
             {"campaign_id": n, "flow": f"f{n % 2}", "country": f"X{n % 3}", "channel": f"C{n // 6}"}
@@ -191,7 +217,9 @@ def _records(seed):
                 "user_id": pick(USERS),
                 "created_at": moment(),
                 "reason": pick(LABELS),
-                "resolution_time_hours": pick([None, 0.0, -1.1, 1.2, 48.0, 48.5, float("nan"), 1e999]),
+                "resolution_time_hours": pick(
+                    [None, 0.0, -1.1, 1.2, 48.0, 48.5, float("nan"), 1e999]
+                ),
             },
         ),
         "nps_responses": loaded(
@@ -210,7 +238,9 @@ def _records(seed):
         "survey_responses": [
             {
                 "row_seq": (n - 700) * pick([1, 1, 1, 70_001, 2**41 + 1]),
-                "survey": pick(["ticks"] * 3 + ["unknown"] + [spec["survey"] for spec in SPECS[:-1]]),
+                "survey": pick(
+                    ["ticks"] * 3 + ["unknown"] + [spec["survey"] for spec in SPECS[:-1]]
+                ),
                 "start_date": pick(START_DATES),
                 "status": pick(["Web"] * 6 + [None, "", "SURVEY PREVIEW", "Survey Preview "]),
                 "finished": pick(["True", "VERDADERO", "1"] * 4 + [None, "", " true"]),
@@ -238,7 +268,9 @@ def _records(seed):
 def write_source(spark, folder, records):
     """Write every input table to a folder, empty unless it has records, and return the source."""
     for name in SCHEMAS:
-        pq.write_table(table(spark, name, records.get(name, [])).toArrow(), folder / f"{name}.parquet")
+        pq.write_table(
+            table(spark, name, records.get(name, [])).toArrow(), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 

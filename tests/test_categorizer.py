@@ -21,11 +21,16 @@ def test_each_survey_is_asked_once_and_failures_stay_local(spark, tmp_path):
         if survey == "down":
             raise TimeoutError("no answer")
         themes = [{"categoria": f"{batch[0]}..{batch[-1]}", "cantidad": len(batch)}]
-        return {"chatty": "No puedo.", "wrong_type": themes}.get(survey, f"Ok: {json.dumps(themes)}")
+        return {
+            "chatty": "No puedo.",
+            "wrong_type": themes,
+        }.get(survey, f"Ok: {json.dumps(themes)}")
 
     data = [("big", n, 0, "choice", f"m{n}") for n in range(400, 0, -1)]
     data += [(survey, 0, 0, "other", "x") for survey in ("big", "chatty", "down", "wrong_type")]
-    themes = categorize_mentions(literal_table(spark, data, MENTIONS), categorize, f"{tmp_path}/out")
+    themes = categorize_mentions(
+        literal_table(spark, data, MENTIONS), categorize, f"{tmp_path}/out"
+    )
     for _ in range(2):
         assert rows(themes) == [
             ("big", 1, "m1..m300", 300, 0.0, "ok"),
@@ -42,7 +47,9 @@ def test_a_model_gets_each_surveys_batch_in_its_prompt(spark, sample):
     def echo(prompt):
         return json.dumps([{"categoria": prompt}])
 
-    prompts = dict(rows(doubts.doubt_themes_by_model(spark, sample, complete=echo), "survey", "theme"))
+    prompts = dict(
+        rows(doubts.doubt_themes_by_model(spark, sample, complete=echo), "survey", "theme")
+    )
     batches = dict(rows(doubts.theme_prompt_batches(spark, sample), "survey", "batch_text"))
     assert prompts.keys() == batches.keys()
     assert all(prompts[survey].endswith(batch) for survey, batch in batches.items())

@@ -56,4 +56,5 @@ def test_a_stream_works_through_a_landing_folder(spark, sample, tmp_path):
 
 def test_the_queries_are_listed_with_their_purpose(capsys):
     assert run("list") == 0
-    assert "nps                             The month's Net Promoter Score" in capsys.readouterr().out
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert purposes["nps"].startswith("The month's Net Promoter Score")

@@ -66,7 +66,9 @@ def test_rolling_visitors(spark, source):
         SELECT target, day, count(DISTINCT user_id)
         FROM (SELECT DISTINCT target, visit_date AS day FROM visits) JOIN visits USING (target)
         WHERE visit_date BETWEEN day - 29 AND day GROUP BY ALL"""
-    assert_close_counts(clickstream.approx_rolling_visitors(spark, source), exact(source, statement))
+    assert_close_counts(
+        clickstream.approx_rolling_visitors(spark, source), exact(source, statement)
+    )
 
 
 def assert_frequent_paths(spark, source):
@@ -155,4 +157,5 @@ def test_each_chance_of_reaching_is_the_mean_over_the_next_views(spark, source):
     assert {(path,) for path, _, _ in found} == successors.keys()
     for path, views, reach in found:
         expected = 1 if path == "/pricing" else statistics.fmean(map(chance.get, successors[path,]))
-        assert views == len(successors[path,]) and reach == pytest.approx(expected, rel=1e-10, abs=0)
+        assert views == len(successors[path,])
+        assert reach == pytest.approx(expected, rel=1e-10, abs=0)

@@ -37,10 +37,16 @@ def zipped(*members, method=zipfile.ZIP_DEFLATED):
 
 def export_files(spark, contents):
     records = [
-        {"file_id": n, "file_name": name, "file_bytes": body.encode() if isinstance(body, str) else body}
+        {
+            "file_id": n,
+            "file_name": name,
+            "file_bytes": body.encode() if isinstance(body, str) else body,
+        }
         for n, (name, body) in enumerate(contents.items())
     ]
-    return table(spark, "survey_export_files", records, survey="s", exported_at=datetime(2026, 3, 9))
+    return table(
+        spark, "survey_export_files", records, survey="s", exported_at=datetime(2026, 3, 9)
+    )
 
 
 def test_each_file_is_read_by_its_own_header(spark):
@@ -121,7 +127,10 @@ def test_a_slice_survives_the_trip_through_compressed_csv(spark, tmp_path):
 
 
 def test_merging_exports_ignores_order_and_repeats(spark, tmp_path):
-    contents = {"old.csv": PREAMBLE + "r1,,old\nr2,,kept\n,,lost\n", "new.csv": PREAMBLE + "r1,,x\nr1\n"}
+    contents = {
+        "old.csv": PREAMBLE + "r1,,old\nr2,,kept\n,,lost\n",
+        "new.csv": PREAMBLE + "r1,,x\nr1\n",
+    }
     files, latest = export_files(spark, contents), jobs.ResponseStore(spark, str(tmp_path))
     for file_id in (1, 0, 0):
         latest.merge(files.where(f"file_id = {file_id}"))
@@ -162,16 +171,28 @@ def split_records(text):
     return records if cells == [""] else [*records, cells]
 
 
-HEADERS = ["ResponseId", "StartDate", "Status", "Finished", "duration", "Q1", "Q2", "Q2_6_TEXT", "Q3"]
+HEADERS = [
+    "ResponseId",
+    "StartDate",
+    "Status",
+    "Finished",
+    "duration",
+    "Q1",
+    "Q2",
+    "Q2_6_TEXT",
+    "Q3",
+]
 CELLS = "response_id start_date status finished duration_seconds q1 q2 q2_6_text q3".split()
 
 
 @pytest.fixture(scope="module")
 def parsed_by_hand(large_sample):
-    """A database with the tables ``cells`` and ``outlines``, and the tabs as ``survey_responses``."""
+    """A database with ``cells`` and ``outlines``, and the tabs as ``survey_responses``."""
     connection = database(large_sample)
     cells, outlines = [], []
-    listing = connection.sql("SELECT file_id, survey, file_name, file_bytes FROM survey_export_files")
+    listing = connection.sql(
+        "SELECT file_id, survey, file_name, file_bytes FROM survey_export_files"
+    )
     for file_id, survey, name, content in listing.fetchall():
         try:
             if name.endswith(".zip"):
@@ -234,7 +255,8 @@ FIGURES = f"""
 WITH {shared_sql.MENTIONS}
 SELECT survey, responses, easy, neutral, difficult, median_min, coalesce(found, 0) AS mentions
 FROM (SELECT survey, count(row_seq) AS responses, {shared_sql.EFFORT_COUNTS}
-      FROM survey_specs LEFT JOIN (FROM valid_responses WHERE in_month) USING (survey) GROUP BY survey)
+      FROM survey_specs LEFT JOIN (FROM valid_responses WHERE in_month) USING (survey)
+      GROUP BY survey)
 JOIN (SELECT survey, median_min FROM ({surveys_sql.RESPONSE_TIME})) USING (survey)
 LEFT JOIN (SELECT survey, count(*) AS found FROM mentions GROUP BY survey) USING (survey)
 """
@@ -262,7 +284,8 @@ WITH files AS (
     SELECT file_id, survey, readable,
            (SELECT count(*) FROM cells WHERE cells.file_id = outlines.file_id) AS data_rows,
            [header FOR header IN ['StartDate', upper(coalesce(effort_column, 'q1')),
-                                  upper(doubts_column), upper(other_column), upper(awareness_column)]
+                                  upper(doubts_column), upper(other_column),
+                                  upper(awareness_column)]
             IF header <> '' AND NOT list_contains(headers, header)] AS absent
     FROM outlines JOIN survey_export_files USING (file_id) LEFT JOIN survey_specs USING (survey)
 )

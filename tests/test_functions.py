@@ -36,12 +36,18 @@ def test_percent_equals_exact_fractions(spark, half_even):
         return (round(tenths) if half_even else away) / 10
 
     frame = literal_table(spark, pairs, "part bigint, whole bigint")
-    for part, whole, found in frame.select("*", percent("part", "whole", half_even=half_even)).collect():
+    shares = frame.select("*", percent("part", "whole", half_even=half_even))
+    for part, whole, found in shares.collect():
         assert repr(found) == repr(expected(part, whole)), (part, whole)
 
 
 def test_a_quotient_is_null_without_a_divisor_and_exact_when_huge(spark):
-    cases = [(Decimal(1), 0), (Decimal(1), None), (None, 2), (Decimal("99999999999999999999.97"), 2)]
+    cases = [
+        (Decimal(1), 0),
+        (Decimal(1), None),
+        (None, 2),
+        (Decimal("99999999999999999999.97"), 2),
+    ]
     frame = literal_table(spark, cases, "amount decimal(38,2), count bigint")
     found = frame.select(exact_quotient("amount", "count", 2, half_even=True)).collect()
     assert [value for (value,) in found] == [None, None, None, Decimal("49999999999999999999.98")]
@@ -49,7 +55,21 @@ def test_a_quotient_is_null_without_a_divisor_and_exact_when_huge(spark):
 
 def test_only_decimal_numerals_are_numbers(spark):
     numerals = {"75": 75, " 7.5 ": 7.5, "-4": -4, "+.5e1": 5, "6.": 6, "1E2": 100}
-    others = ["45d", "45f", "1,5", "NaN", "Infinity", "0x10", "7\n", "\t7", "٧", "1e", ".", "", None]
+    others = [
+        "45d",
+        "45f",
+        "1,5",
+        "NaN",
+        "Infinity",
+        "0x10",
+        "7\n",
+        "\t7",
+        "٧",
+        "1e",
+        ".",
+        "",
+        None,
+    ]
     check(spark, parse_number, numerals | dict.fromkeys(others))
 
 
@@ -76,7 +96,11 @@ def test_timestamps_must_be_real_and_written_exactly(spark):
 
 def test_month_names(spark):
     check(spark, lambda key: month_name(key, short=True), {"2026-01": "ene", "2025-12": "dic"})
-    check(spark, month_label, {"2026-09": "Septiembre 2026", "2026-13": "13 2026", "2026-00": "00 2026"})
+    check(
+        spark,
+        month_label,
+        {"2026-09": "Septiembre 2026", "2026-13": "13 2026", "2026-00": "00 2026"},
+    )
 
 
 def test_lengths_count_code_points_after_stripping(spark):
@@ -85,7 +109,11 @@ def test_lengths_count_code_points_after_stripping(spark):
 
 
 def test_folding_follows_unicode_for_every_assigned_character():
-    assigned = (c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) not in ("Cn", "Cs"))
+    assigned = (
+        c
+        for c in map(chr, range(sys.maxunicode + 1))
+        if unicodedata.category(c) not in ("Cn", "Cs")
+    )
     texts = [f"{character}A{character}" for character in assigned]
     expected = [
         unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode().lower().strip()
@@ -95,7 +123,12 @@ def test_folding_follows_unicode_for_every_assigned_character():
 
 
 def test_folding_keeps_whole_texts(spark):
-    cases = {"😥 Muito DIFÍCIL…": "muito dificil...", "🙂": "", None: None, "é" * 50_000: "e" * 50_000}
+    cases = {
+        "😥 Muito DIFÍCIL…": "muito dificil...",
+        "🙂": "",
+        None: None,
+        "é" * 50_000: "e" * 50_000,
+    }
     check(spark, fold_text, cases)
 
 
@@ -115,11 +148,22 @@ def test_effort_classes_take_the_first_match(spark):
 
 def test_effort_codes_must_be_on_the_scale(spark):
     on_scale = {"1": "Dificil", "3": "Neutro", " 5\t": "Facil"}
-    check(spark, effort_class_of_code, on_scale | dict.fromkeys(["05", "4.0", "7", None], "Sin clasificar"))
+    check(
+        spark,
+        effort_class_of_code,
+        on_scale | dict.fromkeys(["05", "4.0", "7", None], "Sin clasificar"),
+    )
 
 
 def test_a_missing_score_is_a_detractor(spark):
-    cases = {99: "promoter", 9: "promoter", 8: "passive", 7: "passive", 6: "detractor", None: "detractor"}
+    cases = {
+        99: "promoter",
+        9: "promoter",
+        8: "passive",
+        7: "passive",
+        6: "detractor",
+        None: "detractor",
+    }
     check(spark, nps_class, cases, "bigint")
 
 

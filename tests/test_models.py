@@ -31,7 +31,8 @@ def test_discovered_themes_follow_the_analysts_codes(spark, large_sample, tmp_pa
     for survey, found in themes.items():
         numbers, names, sizes, shares = zip(*found)
         assert numbers == tuple(range(1, 9)) and len(set(names) - {""}) == 8
-        assert list(sizes) == sorted(sizes, reverse=True) and sum(shares) == pytest.approx(100, abs=0.5)
+        assert list(sizes) == sorted(sizes, reverse=True)
+        assert sum(shares) == pytest.approx(100, abs=0.5)
 
     coded = database(large_sample).sql(
         f"""SELECT row_seq, coded_theme
@@ -41,8 +42,10 @@ def test_discovered_themes_follow_the_analysts_codes(spark, large_sample, tmp_pa
     judged = themed.toPandas().merge(coded.df()).groupby("survey").filter(lambda s: len(s) >= 200)
     assert judged["survey"].nunique() >= 2
     for survey, mentions in judged.groupby("survey"):
-        agreeing = mentions.value_counts(["theme_no", "coded_theme"]).groupby("theme_no").max().sum()
-        assert (agreeing - mentions["coded_theme"].value_counts().max()) / len(mentions) >= 0.15, survey
+        counts = mentions.value_counts(["theme_no", "coded_theme"])
+        agreeing = counts.groupby("theme_no").max().sum()
+        commonest = counts.groupby("coded_theme").sum().max()
+        assert (agreeing - commonest) / len(mentions) >= 0.15, survey
 
 
 def test_discovery_copes_with_few_or_wordless_texts(spark, monkeypatch):
@@ -83,10 +86,14 @@ def test_the_classifier_learns_only_from_earlier_months(spark, messy):
     responses, specs = surveys.survey_tables(spark, messy)
 
     def predictions(source):
-        return rows(classify_comments(source, specs, MARCH), "row_seq", "predicted_theme", "confidence")
+        return rows(
+            classify_comments(source, specs, MARCH), "row_seq", "predicted_theme", "confidence"
+        )
 
     in_march = F.col("start_date").rlike("2026-03|03/2026")
-    recoded = responses.withColumn("coded_theme", F.when(in_march, "x").otherwise(F.col("coded_theme")))
+    recoded = responses.withColumn(
+        "coded_theme", F.when(in_march, "x").otherwise(F.col("coded_theme"))
+    )
     assert predictions(recoded.repartition(3)) == predictions(responses)
     assert {row[1:] for row in predictions(responses.where(in_march))} == {(None, None)}
 
@@ -106,11 +113,13 @@ def test_open_propensity_ignores_the_month_it_predicts(spark, messy):
     recipients = f"""
         WITH {shared_sql.LISTED_EVENTS}
         SELECT campaign_id, user_id, bool_or({shared_sql.OPENED}) AS opened FROM listed_events
-        WHERE {shared_sql.in_march("event_date")} GROUP BY ALL HAVING bool_or({shared_sql.DELIVERED})"""
+        WHERE {shared_sql.in_march("event_date")}
+        GROUP BY ALL HAVING bool_or({shared_sql.DELIVERED})"""
     assert_matches_sql(predicted.drop("open_probability"), recipients, messy)
 
     blind = events.where("event_date < '2026-03-01' OR event_type <> 'open'").repartition(3)
-    assert rows(open_propensity(blind, listed, MARCH).drop("opened")) == rows(predicted.drop("opened"))
+    without_opens = open_propensity(blind, listed, MARCH)
+    assert rows(without_opens.drop("opened")) == rows(predicted.drop("opened"))
     no_history = open_propensity(events.where("event_date >= '2026-03-01'"), listed, MARCH)
     assert set(rows(no_history, "open_probability")) == {(0.5,)}
 
@@ -119,7 +128,8 @@ def assert_optimal(result, design, examples, detractors):
     terms, exposed, coefficients, odds = map(list, zip(*result.collect()))
     assert terms == ["intercept", *TERMS] and exposed == list(examples @ design)
     assert odds == pytest.approx([math.exp(value) for value in coefficients])
-    gradient = design.T @ (examples / (1 + np.exp(-design @ coefficients)) - detractors) + coefficients
+    predicted = examples / (1 + np.exp(-design @ coefficients))
+    gradient = design.T @ (predicted - detractors) + coefficients
     assert np.abs(gradient).max() < 1e-12 * max(examples.sum(), 1000)
 
 
@@ -130,8 +140,10 @@ def test_detractor_coefficients_minimise_the_penalised_loss(spark, request, size
     tickets = f"FROM support_tickets WHERE {recent.format('created_at')}"
     examples = database(source).sql(
         f"""SELECT 1, EXISTS ({tickets}),
-                   EXISTS ({tickets} AND isfinite(resolution_time_hours) AND resolution_time_hours > 48),
-                   EXISTS (FROM message_events WHERE {recent.format("event_date")} AND event_type = 'open'),
+                   EXISTS ({tickets} AND isfinite(resolution_time_hours)
+                           AND resolution_time_hours > 48),
+                   EXISTS (FROM message_events WHERE {recent.format("event_date")}
+                           AND event_type = 'open'),
                    coalesce(score < 7, true)
             FROM nps_responses answer WHERE user_id IS NOT NULL AND response_date IS NOT NULL"""
     )

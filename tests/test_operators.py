@@ -49,26 +49,35 @@ def test_a_frame_is_small_only_if_its_inputs_are(spark):
 def test_lookup_equals_a_join(spark, any_size, draw, how):
     keys = [draw.choice([0, 0, None, draw.randrange(40)]) for _ in range(400)]
     left = literal_table(spark, list(enumerate(keys)), "id int, key bigint")
-    right = literal_table(spark, [(n % 30, n) for n in range(40)] + [(None, 0)], "key int, value int")
+    right = literal_table(
+        spark, [(n % 30, n) for n in range(40)] + [(None, 0)], "key int, value int"
+    )
     assert rows(lookup(left, right, ["key"], how)) == rows(left.join(right, "key", how))
 
 
 def test_lookup_spreads_a_hot_key(spark, as_if_large, setting):
     setting("spark.sql.adaptive.enabled", "false")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    left = spark.range(4000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    left = spark.range(4000).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    )
     joined = lookup(left, spark.range(4000).toDF("key"), ["key"])
     sizes = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
     assert sum(sizes.values()) == 4000 and max(sizes.values()) < 4000 / 6
 
 
 def test_ranked_equals_a_window(spark, any_size, draw):
-    data = [(draw.choice("aab"), f"n{n}" if n else None, draw.choice([None, 1, 1, n])) for n in range(500)]
+    data = [
+        (draw.choice(["a", "a", None]), f"n{n}" if n else None, draw.choice([None, 1, 1, n]))
+        for n in range(500)
+    ]
     frame = literal_table(spark, data, "key string, name string, size bigint")
     order = [F.desc_nulls_last("size"), "name"]
     for keys in ([], ["key"]):
         group = Window.partitionBy(*keys)
-        plain = frame.select("*", F.sum("size").over(group), F.row_number().over(group.orderBy(*order)))
+        plain = frame.select(
+            "*", F.sum("size").over(group), F.row_number().over(group.orderBy(*order))
+        )
         assert rows(ranked(frame, keys, order, totals=["size"])) == rows(plain)
 
 
@@ -95,10 +104,15 @@ def test_first_rows_are_the_first(spark):
 def test_a_histogram_gives_exact_statistics(spark, any_size, draw):
     groups = {size: [draw.randrange(12) for _ in range(size)] for size in (1, 2, 3, 4, 50, 101)}
     counted = [(key, v, n) for key, values in groups.items() for v, n in Counter(values).items()]
-    frame = literal_table(spark, counted + [(0, None, 0), (4, None, 0)], "key int, value int, n int")
+    frame = literal_table(
+        spark, counted + [(0, None, 0), (4, None, 0)], "key int, value int, n int"
+    )
     summaries = (len, sum, min, max, statistics.median_low, statistics.median_high)
-    expected = [(key, *[summary(values) for summary in summaries]) for key, values in groups.items()]
-    assert rows(describe_histogram(frame, ["key"], "value", "n")) == [(0, 0, *[None] * 5), *expected]
+    expected = [
+        (key, *[summary(values) for summary in summaries]) for key, values in groups.items()
+    ]
+    described = describe_histogram(frame, ["key"], "value", "n")
+    assert rows(described) == [(0, 0, *[None] * 5), *expected]
 
 
 @pytest.fixture
@@ -156,7 +170,12 @@ def test_intersections_span_several_words(spark, draw):
 def test_components_of_a_chain_a_hub_and_pairs(spark, setting, draw, chunk_edges):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     groups = [range(1000), range(1000, 1500), *[range(n, n + 2) for n in range(1500, 1600, 2)]]
-    edges = [*pairwise(groups[0]), *[(1250, n) for n in groups[1]], *map(tuple, groups[2:]), (-1, -1)]
+    edges = [
+        *pairwise(groups[0]),
+        *[(1250, n) for n in groups[1]],
+        *map(tuple, groups[2:]),
+        (-1, -1),
+    ]
     draw.shuffle(edges)
     found = defaultdict(list)
     frame = literal_table(spark, edges + edges[:50], "a int, b int")
@@ -197,7 +216,9 @@ def test_cells_are_formatted_for_display(spark):
         (0, Decimal("-0.004"), float("nan"), None),
         (None, None, -0.001, "é"),
     ]
-    frame = literal_table(spark, data, "count bigint, exact decimal(10,3), `a.b` double, name string")
+    frame = literal_table(
+        spark, data, "count bigint, exact decimal(10,3), `a.b` double, name string"
+    )
     assert rows(presentation.format_cells(frame)) == [
         ("-", "-", "0.00", "é"),
         ("0", "0.00", "-", "-"),
@@ -213,8 +234,12 @@ def test_json_lines_keep_nulls_and_accents(spark, tmp_path):
 
 
 def test_a_leading_null_hides_no_series(spark):
-    frame = literal_table(spark, [(1, "a", None, 2), (2, "b", 1.5, 3)], "n int, x string, y double, z int")
-    points = presentation.chart_series(frame, "bar_grouped", card=F.lit("c"), label="x", point_no="n")
+    frame = literal_table(
+        spark, [(1, "a", None, 2), (2, "b", 1.5, 3)], "n int, x string, y double, z int"
+    )
+    points = presentation.chart_series(
+        frame, "bar_grouped", card=F.lit("c"), label="x", point_no="n"
+    )
     assert rows(points, "series", "value") == [("y", None), ("y", 1.5), ("z", 2), ("z", 3)]
     with pytest.raises(ValueError, match="chart must be"):
         presentation.chart_series(frame, "pie", card=F.lit("c"), label="x", point_no="n")

@@ -24,7 +24,11 @@ def test_the_previous_month_crosses_year_ends_and_leap_days():
 
 @pytest.mark.parametrize(
     "key, start",
-    [("2026-03", date(2025, 10, 31)), ("2026-02", date(2025, 9, 28)), ("2026-07", date(2026, 2, 28))],
+    [
+        ("2026-03", date(2025, 10, 31)),
+        ("2026-02", date(2025, 9, 28)),
+        ("2026-07", date(2026, 2, 28)),
+    ],
 )
 def test_the_two_trend_windows(key, start):
     period = Period.parse(key)

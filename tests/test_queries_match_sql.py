@@ -39,14 +39,17 @@ QUERIES = {
     business.period_sql: business_sql.CATEGORY_COMPARISON,
     business.custom_metric: business_sql.OPEN_ITEMS,
     experience.tickets_by_reason: experience_sql.TICKETS_BY_REASON,
+    experience.ticket_resolution_times: experience_sql.TICKET_RESOLUTION_TIMES,
     experience.nps: experience_sql.NPS_OF_MONTH,
     experience.nps_mom: experience_sql.NPS_MOM,
     experience.nps_by_ticket_reason: experience_sql.NPS_BY_TICKET_REASON,
     experience.kpi_history: experience_sql.KPI_HISTORY,
+    experience.redelivery_impact: experience_sql.REDELIVERY_IMPACT,
     experience.json_records: experience_sql.TICKET_RECORDS,
     campaigns.campaign_funnel: campaigns_sql.CAMPAIGN_FUNNEL,
     campaigns.campaign_funnel_history: campaigns_sql.CAMPAIGN_FUNNEL_HISTORY,
     campaigns.campaign_trend: campaigns_sql.CAMPAIGN_TREND,
+    campaigns.campaign_trend_whole_months: campaigns_sql.CAMPAIGN_TREND_WHOLE_MONTHS,
     campaigns.series_matrix: campaigns_sql.SERIES_MATRIX,
     campaigns.campaign_activity: campaigns_sql.CAMPAIGN_ACTIVITY,
     campaigns.campaign_reach_rollup: campaigns_sql.CAMPAIGN_REACH_ROLLUP,
@@ -64,6 +67,7 @@ QUERIES = {
     clickstream.section_behaviour: clickstream_sql.SECTION_BEHAVIOUR,
     clickstream.visitor_retention: clickstream_sql.VISITOR_RETENTION,
     clickstream.visitor_identity_groups: clickstream_sql.VISITOR_IDENTITY_GROUPS,
+    clickstream.page_moves: clickstream_sql.PAGE_MOVES,
     surveys.survey_clean_responses: surveys_sql.CLEAN_RESPONSES,
     surveys.survey_rejects: surveys_sql.RESPONSE_OUTCOMES,
     surveys.ces_trend: surveys_sql.CES_TREND,
@@ -88,13 +92,15 @@ QUERIES = {
     service.suggest_surveys: service_sql.SUGGESTED_SURVEYS,
     service.survey_discovery: service_sql.DISCOVERED_SURVEYS,
     audits.source_quality_audit: audits_sql.SOURCE_QUALITY,
+    audits.load_completeness: audits_sql.LOAD_COMPLETENESS,
+    audits.survey_repeat_audit: audits_sql.REPEATED_RESPONSES,
     audits.user_key_match_audit: audits_sql.USER_KEY_MATCH,
     streams.stream_daily_transactions: streams_sql.DAILY_TRANSACTIONS,
     streams.stream_nps: streams_sql.MONTHLY_NPS,
     streams.stream_effort_counts: streams_sql.DAILY_EFFORT_COUNTS,
     streams.stream_campaign_stages: streams_sql.CAMPAIGN_STAGES,
     streams.stream_same_day_conversions: streams_sql.SAME_DAY_CONVERSIONS,
-    streams.stream_ticket_upsert: streams_sql.CURRENT_TICKETS,
+    streams.stream_ticket_upsert: experience_sql.CURRENT_TICKETS,
     streams.stream_visit_sessions: streams_sql.VISIT_SESSIONS,
 }
 

@@ -31,7 +31,11 @@ def test_a_report_stores_every_card_its_charts_and_the_index(spark, sample, repo
 
     (charts,) = tmp_path.glob("2026-03/*/charts")
     assert {path.name for path in charts.iterdir()} == {"awareness", "ces_trend", "response_time"}
-    lines = [line for part in charts.glob("response_time/part-*") for line in part.read_bytes().splitlines()]
+    lines = [
+        line
+        for part in charts.glob("response_time/part-*")
+        for line in part.read_bytes().splitlines()
+    ]
     stored = [row.asDict() for row in reports.read(MARCH, "response_time").collect()]
     assert sorted(map(json.loads, lines), key=str) == sorted(stored, key=str)
     assert rows(StoredTable(spark, f"{tmp_path}/index").read(), "label") == [("Marzo 2026",)]
@@ -40,7 +44,9 @@ def test_a_report_stores_every_card_its_charts_and_the_index(spark, sample, repo
 def test_a_failing_card_is_recorded_and_the_others_are_published(spark, sample, reports):
     cards = [
         Card("unplannable", "cx", sql_metric("SELECT no_such_column", [])),
-        Card("unrunnable", "cx", sql_metric("SELECT string(raise_error('boom')) FROM range(1)", [])),
+        Card(
+            "unrunnable", "cx", sql_metric("SELECT string(raise_error('boom')) FROM range(1)", [])
+        ),
         Card("blocks", "business", business.open_items),
     ]
     contents = rows(publish_report(reports, sample, MARCH, cards).drop("report_month", "section"))

@@ -67,23 +67,23 @@ def add_up(frame):
 @pytest.fixture
 def stored(spark, tmp_path):
     by_initial = StoredTable(spark, str(tmp_path), shard_by=F.substring("key", 1, 1))
-    by_initial.merge(counts(spark, ant=1, bee=2), add_up, batch_id=0)
+    by_initial.merge(counts(spark, ant=1, bee=2), ["key"], add_up, batch_id=0)
     return by_initial
 
 
 def test_a_merge_rewrites_only_the_shards_it_touches(spark, stored):
     untouched = stored.read(["b"]).inputFiles()
-    stored.merge(counts(spark, ant=10, ape=3, cat=4), add_up)
+    stored.merge(counts(spark, ant=10, ape=3, cat=4), ["key"], add_up)
     assert rows(stored.read()) == [("ant", 11), ("ape", 3), ("bee", 2), ("cat", 4)]
     assert stored.read(["b"]).inputFiles() == untouched
     assert stored.superseded() == []
-    stored.merge(counts(spark, bee=1), add_up)
+    stored.merge(counts(spark, bee=1), ["key"], add_up)
     assert [Path(path).name for path in stored.superseded()] == ["v00000001"]
 
 
 def test_a_replayed_batch_changes_nothing(spark, stored):
     for _ in range(2):
-        stored.merge(counts(spark, ant=10), add_up, batch_id=1)
+        stored.merge(counts(spark, ant=10), ["key"], add_up, batch_id=1)
     assert rows(stored.read()) == [("ant", 11), ("bee", 2)]
 
 
@@ -92,15 +92,21 @@ def test_a_failed_merge_leaves_the_previous_table(spark, stored):
         return add_up(frame).where(F.assert_true(F.col("amount") <= 10, "disk full").isNull())
 
     with pytest.raises(Exception, match="disk full"):
-        stored.merge(counts(spark, ant=10), fail_on_large_totals, batch_id=1)
+        stored.merge(counts(spark, ant=10), ["key"], fail_on_large_totals, batch_id=1)
     assert rows(stored.read()) == [("ant", 1), ("bee", 2)]
-    stored.merge(counts(spark, ant=10), add_up, batch_id=1)
+    stored.merge(counts(spark, ant=10), ["key"], add_up, batch_id=1)
     assert rows(stored.read()) == [("ant", 11), ("bee", 2)]
 
 
 def test_loading_the_message_log_twice_leaves_the_same_table(spark, tmp_path):
     day, early, late = date(2026, 3, 2), datetime(2026, 3, 3), datetime(2026, 4, 9)
-    event = {"event_id": 1, "campaign_id": 7, "user_id": "u", "event_date": day, "event_type": "open"}
+    event = {
+        "event_id": 1,
+        "campaign_id": 7,
+        "user_id": "u",
+        "event_date": day,
+        "event_type": "open",
+    }
     changes = [{"loaded_at": early}, {}, {"event_type": "OPEN"}, {"user_id": None}]
     events = table(spark, "message_events", changes, **event, loaded_at=late)
     for _ in range(2):

@@ -5,12 +5,14 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from monthwise.queries import streams_sql
 from monthwise.sources.exports import unreadable_exports
 from monthwise.sources.stored import StoredTable
-from monthwise.sources.tables import read_stream
+from monthwise.sources.tables import read_stream, read_table
 from monthwise.streaming import jobs
+from monthwise.streaming.replay import replay
 from monthwise.streaming.sinks import Sink
-from tests.support import rows, table
+from tests.support import assert_matches_sql, rows, table
 
 DAY = date(2026, 3, 2)
 MIDNIGHT = datetime(2026, 3, 1)
@@ -106,7 +108,9 @@ def test_a_running_job_takes_in_files_as_they_land(spark, tmp_path):
     try:
         assert rows(live.read()) == []
         # The last file is deliberately not UTF-8; all are made up for the test.
-        for file_id, body in enumerate([b"ResponseId\n\n\na\nb\n", b"ResponseId\n\n\nb\n", b"\xff"]):
+        for file_id, body in enumerate(
+            [b"ResponseId\n\n\na\nb\n", b"ResponseId\n\n\nb\n", b"\xff"]
+        ):
             feed.deliver({"file_id": file_id, "file_bytes": body}, survey="s", file_name="x.csv")
             for query in live.queries:
                 query.processAllAvailable()
@@ -115,3 +119,21 @@ def test_a_running_job_takes_in_files_as_they_land(spark, tmp_path):
     assert rows(live.read()) == [("s", 3, 1, 3, 2)]
     records = spark.read.parquet((sink / "records").table_path)
     assert rows(unreadable_exports(records), "file_id", "problem") == [(2, "invalid_utf8")]
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, messy, tmp_path):
+    responses = read_table(spark, messy, "nps_responses")
+    responses.repartition(2).write.partitionBy("score").parquet(f"{tmp_path}/nps_responses.parquet")
+    batches = []
+
+    def job(stream, sink):
+        live = jobs.keep_nps(stream, sink)
+        live.wait()
+        batches.append([batch.sources[0] for batch in live.queries[0].recentProgress])
+        return live
+
+    result = replay(spark, str(tmp_path), job, ["nps_responses"])
+    assert_matches_sql(result, streams_sql.MONTHLY_NPS, messy)
+    assert len(batches) == 2 and all(batches) and sum(map(len, batches)) >= 3
+    assert all(str(tmp_path) in batch.description for run in batches for batch in run)
+    assert sum(batch.numInputRows for run in batches for batch in run) == responses.count()
