@@ -27,7 +27,7 @@ from monthwise.sources.folders import materialize
 from monthwise.sources.tables import literal_table
 
 # Together these bound the word counts that are held in memory and sent to the tasks.
-VOCABULARY = 2_000
+VOCABULARY = 1_000
 SURVEYS_AT_ONCE = 100
 
 _NAME_WORDS = 3

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.text import distinct_words
 from monthwise.operators.ordering import first_rows
 
-SEED_TEXTS = 2_000
+SEED_TEXTS = 1_000
 _SEED_WORDS = 600
 _RESTARTS = 10
 _STEPS = 20

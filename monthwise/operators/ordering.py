@@ -121,8 +121,9 @@ def first_rows(
 ) -> DataFrame:
     """The first ``n`` rows of each group, with their place as ``row_no``.
 
-    Each group is first cut down to a few shortlists of ``n`` rows, split by ``spread_by``. Spark
-    trims a shortlist before the shuffle, so a value shared by neighbouring rows shuffles least.
+    Each group is first cut down to a few shortlists of ``n`` rows, split by ``spread_by``. Up to
+    1,000 rows, Spark trims a shortlist before the shuffle, so a value that neighbouring rows share
+    shuffles least.
     """
     shortlist = F.pmod(F.xxhash64(spread_by), F.lit(_SHORTLISTS))
     for group in ([*keys, shortlist], keys):

@@ -50,7 +50,7 @@ def reach_probabilities(
     moves: DataFrame,
     target: str,
     *,
-    moves_per_block: int = 2_000_000,
+    moves_per_block: int = 1_000_000,
     tolerance: float = 1e-10,
     max_passes: int = 1_000,
 ) -> DataFrame:

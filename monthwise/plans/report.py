@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from monthwise.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
+# A backfill computes this many months from one read of the tables; a stop loses at most that pass.
+MONTHS_PER_PASS = 6
+
 CONTENTS = "contents"
 _CONTENTS_SCHEMA = (
     "card_no int, section string, metric string, status string, row_count bigint, error_text string"
@@ -78,26 +82,13 @@ def _record_run(reports: Reports, first: Period, last: Period) -> int:
     return run_no
 
 
-def backfill(
-    reports: Reports, source: str, first: Period, last: Period, cards: Sequence[Card]
-) -> list[Period]:
-    """Publish the months of a range that do not have all the cards yet, and return those months.
-
-    A month counts as done only once all its cards are stored, so after a stop or a failure the
-    same call carries on where it was. Cards with ``by_month`` read their tables only once.
-    """
-    spark, names = reports.spark, {card.name for card in cards}
-    months = first.through(last)
-    done = {
-        key for key, held in reports.editions().items() if names <= held.notes["outputs"].keys()
-    }
-    pending = [period for period in months if period.key not in done]
-    if not pending:
-        return []
-    run_no = _record_run(reports, first, last)
+def _publish_months(
+    reports: Reports, source: str, months: Sequence[Period], cards: Sequence[Card], run_no: int
+) -> None:
+    spark = reports.spark
 
     def all_months(card: Card) -> DataFrame | None:
-        return materialize(card.by_month(spark, source, pending)) if card.by_month else None
+        return materialize(card.by_month(spark, source, months)) if card.by_month else None
 
     computed = dict(zip(cards, for_each(spark, all_months, cards)))
 
@@ -108,10 +99,30 @@ def backfill(
             rows = run_metric(spark, source, period, card.metric)
         draft.write(card.name, rows, charted=card.charted)
 
-    for period in pending:
+    for period in months:
         draft = reports.draft(period)
         for_each(spark, partial(write, draft, period), cards)
         draft.finish(run_no=run_no)
+
+
+def backfill(
+    reports: Reports, source: str, first: Period, last: Period, cards: Sequence[Card]
+) -> list[Period]:
+    """Publish the months of a range that do not have all the cards yet, and return those months.
+
+    A month counts as done only once all its cards are stored, so after a stop or a failure the
+    same call carries on where it was.
+    """
+    months, editions = first.through(last), reports.editions()
+
+    def is_done(period: Period) -> bool:
+        edition = editions.get(period.key)
+        return edition is not None and all(card.name in edition.notes["outputs"] for card in cards)
+
+    pending = [period for period in months if not is_done(period)]
+    run_no = _record_run(reports, first, last)
+    for some in batched(pending, MONTHS_PER_PASS):
+        _publish_months(reports, source, some, cards, run_no)
     reports.refresh_index()
     return pending
 

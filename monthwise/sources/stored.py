@@ -169,6 +169,8 @@ class StoredTable:
                 for name in folder.folders()
                 if name.startswith(f"{_SHARD}=")
             }
+        if lost := kept_parts.keys() & parts.keys():
+            raise ValueError(f"merged rows fall in shards that were not read: {sorted(lost)}")
         finish_version(
             folder, schema=rows.schema.jsonValue(), parts=kept_parts | parts, batch_id=batch_id
         )

@@ -1,8 +1,10 @@
 """A small source drawn from awkward values, in which one key holds a third of the rows.
 
-All of it, including the deliberately damaged JSON, is made up for the tests.
+All of it, including the deliberately damaged JSON and files, is made up for the tests.
 """
 
+import csv
+import io
 import json
 import random
 from datetime import datetime, timedelta
@@ -11,7 +13,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 
 from monthwise.sources.tables import SCHEMAS
-from tests.support import table
+from tests.support import table, zipped
 
 USERS = ["busy"] * 15 + [None, "", " u1", "U1", "ü", "😀", "\uffff"] + [f"u{n}" for n in range(23)]
 EDGES = [
@@ -167,6 +169,27 @@ def _records(seed):
         frame = pick(["{}", "{}", "Aquí:\n```\n{}\n```", "{} ver [1]", '{}, "x": []', "]{}"])
         return pick([frame.format(json.dumps(items))] * 8 + [None, "] [", json.dumps(items)[:-1]])
 
+    def export():
+        cells = {
+            "ResponseId": ["", "r1", "r1", "R1", *[f"r{n}" for n in range(9)]],
+            "StartDate": START_DATES,
+            "Status": ["Web", "Web", "", "Survey Preview"],
+            "Finished": ["True", "1", "1", ""],
+            pick(["Duration (in seconds)", "TOTAL_DURATION"]): DURATIONS,
+            **dict.fromkeys(["Q1", "Q2", "Q2_6_TEXT", "Q3"], [*ANSWERS, *"1235", " 5 ", 'a "b"']),
+        }
+        headers = draw.sample(list(cells), pick([9, 9, 8, 5]))
+        body = [
+            [*(pick(cells[header]) for header in headers), "extra"][: pick([3, 9, 9, 10])]
+            for _ in range(pick([0, 1, 15, 60]))
+        ]
+        text = io.StringIO()
+        csv.writer(text, lineterminator=pick(["\n", "\r\n"])).writerows([headers] * 3 + body)
+        content = text.getvalue().encode(pick(["utf-8"] * 6 + ["utf-8-sig"] * 3 + ["utf-16"]))
+        archive = zipped(("a.csv", content))
+        forms = [("a.csv", content), ("a.zip", archive)] * 6
+        return pick([*forms, ("a.csv", b""), ("a.zip", archive[:-9]), ("a.zip", zipped())])
+
     odd_bodies = BROKEN_BODIES + [
         '{"result": {}}',
         '{"result": {"questions": [1], "elements": {}}}',
@@ -241,6 +264,7 @@ def _records(seed):
                 "survey": pick(
                     ["ticks"] * 3 + ["unknown"] + [spec["survey"] for spec in SPECS[:-1]]
                 ),
+                "response_id": pick([None, "", f"r{n}", f"r{n}", "again"]),
                 "start_date": pick(START_DATES),
                 "status": pick(["Web"] * 6 + [None, "", "SURVEY PREVIEW", "Survey Preview "]),
                 "finished": pick(["True", "VERDADERO", "1"] * 4 + [None, "", " true"]),
@@ -258,6 +282,15 @@ def _records(seed):
             {"survey_id": chr(ord("B") + n), "body": body}
             for n, body in enumerate([None] + [definition() for _ in range(30)] + odd_bodies)
         ],
+        "survey_export_files": [
+            {
+                "file_id": n,
+                "survey": pick(["plan_offers", "unknown", *[spec["survey"] for spec in SPECS]]),
+                "exported_at": pick(EDGES),
+                **dict(zip(("file_name", "file_bytes"), export())),
+            }
+            for n in range(120)
+        ],
         "theme_replies": [
             {"reply_id": n, "survey": "ticks", "mentions_sent": 6, "reply_text": reply()}
             for n in range(200)

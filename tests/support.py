@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
+import zipfile
 from collections import Counter
 from pathlib import Path
 
@@ -28,6 +30,15 @@ def table(spark, name, records, **common):
     return literal_table(spark, values, declared_schema(name))
 
 
+def zipped(*members, method=zipfile.ZIP_DEFLATED):
+    """A ZIP archive of ``(name, content)`` members."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", method) as archive:
+        for name, content in members:
+            archive.writestr(name, content)
+    return buffer.getvalue()
+
+
 def evaluate(spark, function, values, data_type="string"):
     """A column function's results for some values, in their order."""
     inputs = literal_table(spark, list(enumerate(values)), f"place int, value {data_type}")
@@ -40,6 +51,10 @@ def rows(frame, *columns):
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def database(source):
     """An in-process DuckDB connection with a view of each table in a source."""
     connection = duckdb.connect()

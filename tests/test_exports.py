@@ -21,20 +21,12 @@ from monthwise.sources.exports import (
     read_export_folder,
 )
 from monthwise.sources.stored import StoredTable
-from tests.support import assert_matches_sql, database, rows, table
+from tests.support import assert_matches_sql, database, rows, table, zipped
 
 # Export contents here are made up for the tests, some of them deliberately damaged.
 PREAMBLE = 'ResponseId,StartDate,Q1\n"Id","Start","How easy\nwas it?"\nx,x,"{""ImportId"":1}"\n'
 
 
-def zipped(*members, method=zipfile.ZIP_DEFLATED):
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", method) as archive:
-        for name, content in members:
-            archive.writestr(name, content)
-    return buffer.getvalue()
-
-
 def export_files(spark, contents):
     records = [
         {
@@ -185,10 +177,15 @@ HEADERS = [
 CELLS = "response_id start_date status finished duration_seconds q1 q2 q2_6_text q3".split()
 
 
+@pytest.fixture(scope="module", params=["large_sample", "messy"])
+def source(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def parsed_by_hand(large_sample):
+def parsed_by_hand(source):
     """A database with ``cells`` and ``outlines``, and the tabs as ``survey_responses``."""
-    connection = database(large_sample)
+    connection = database(source)
     cells, outlines = [], []
     listing = connection.sql(
         "SELECT file_id, survey, file_name, file_bytes FROM survey_export_files"
@@ -283,11 +280,12 @@ LAYOUTS = """
 WITH files AS (
     SELECT file_id, survey, readable,
            (SELECT count(*) FROM cells WHERE cells.file_id = outlines.file_id) AS data_rows,
-           [header FOR header IN ['StartDate', upper(coalesce(effort_column, 'q1')),
+           [header FOR header IN ['StartDate', upper(effort),
                                   upper(doubts_column), upper(other_column),
                                   upper(awareness_column)]
             IF header <> '' AND NOT list_contains(headers, header)] AS absent
-    FROM outlines JOIN survey_export_files USING (file_id) LEFT JOIN survey_specs USING (survey)
+    FROM outlines JOIN survey_export_files USING (file_id)
+    LEFT JOIN (SELECT *, coalesce(effort_column, 'q1') AS effort FROM survey_specs) USING (survey)
 )
 SELECT file_id, survey,
        CASE WHEN NOT readable THEN 'unreadable' WHEN data_rows = 0 THEN 'no_rows'
@@ -320,5 +318,5 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_queries_agree_with_files_parsed_by_hand(spark, large_sample, parsed_by_hand, query):
-    assert_matches_sql(query(spark, large_sample), EXPECTED[query], parsed_by_hand)
+def test_queries_agree_with_files_parsed_by_hand(spark, source, parsed_by_hand, query):
+    assert_matches_sql(query(spark, source), EXPECTED[query], parsed_by_hand)

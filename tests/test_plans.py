@@ -5,13 +5,13 @@ import re
 import pytest
 
 from monthwise.queries import business, campaigns, clickstream, doubts, experience, service, surveys
-from monthwise.queries.catalog import all_queries
+from tests.support import physical_plan
 
 
 @pytest.fixture
 def plan(spark, sample, setting):
     setting("spark.sql.maxMetadataStringLength", "10000")
-    return lambda query: query(spark, sample)._jdf.queryExecution().executedPlan().toString()
+    return lambda query: physical_plan(query(spark, sample))
 
 
 def scans(plan_text, table):
@@ -69,9 +69,3 @@ def test_nothing_is_broadcast_when_the_size_check_fails(plan, as_if_large, setti
 
 def test_a_large_lookup_is_salted(plan, as_if_large):
     assert "_salt" in plan(experience.nps_by_ticket_reason)
-
-
-def test_no_metric_forms_all_pairs_or_calls_python_per_row(plan):
-    for name, query in all_queries().items():
-        if not name.startswith("stream_") and "output" not in query.__annotations__:
-            assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan(query)), name

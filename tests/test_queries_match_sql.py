@@ -1,5 +1,8 @@
 """Each ready-to-run query gives the rows that its plain SQL statement gives."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from monthwise.queries import (
@@ -25,7 +28,7 @@ from monthwise.queries import (
     surveys_sql,
 )
 from monthwise.queries.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, database, physical_plan
 
 QUERIES = {
     reports.period_report_run: reports_sql.REPORT_CONTENTS,
@@ -107,24 +110,62 @@ QUERIES = {
 every_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 
 
+@pytest.fixture(scope="module")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Run a check for this case's query.
+
+    These tiny queries mostly wait for their planning, so a test's first case runs the check for
+    all its selected queries at once, and each case then reports its own outcome.
+    """
+    test = request.node.originalname
+
+    def run(check, query):
+        if test not in outcomes:
+            cases = [item for item in request.session.items if item.originalname == test]
+            selected = [case.callspec.params["query"] for case in cases]
+            with ThreadPoolExecutor(5) as pool:
+                outcomes[test] = {each: pool.submit(check, each) for each in reversed(selected)}
+        outcomes[test][query].result()
+
+    return run
+
+
 @every_query
-def test_on_the_sample_tables(spark, sample, query):
-    assert_matches_sql(query(spark, sample), QUERIES[query], sample)
+def test_on_the_sample_tables(spark, sample, side_by_side, query):
+    def check(each):
+        result = each(spark, sample)
+        assert_matches_sql(result, QUERIES[each], sample)
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
+
+    side_by_side(check, query)
 
 
 @every_query
-def test_on_messy_tables_treated_as_large(spark, messy, as_if_large, setting, query):
+def test_on_messy_tables_treated_as_large(spark, messy, as_if_large, setting, side_by_side, query):
     # The clocks go forward in this zone on one of the tables' days, which must change nothing.
     setting("spark.sql.session.timeZone", "America/New_York")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    assert_matches_sql(query(spark, messy), QUERIES[query], messy)
+
+    def check(each):
+        assert database(messy).sql(QUERIES[each]).fetchall()
+        assert_matches_sql(each(spark, messy), QUERIES[each], messy)
+
+    side_by_side(check, query)
 
 
 @pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
-def test_on_empty_tables(spark, empty, query):
-    result = query(spark, empty)
-    if query in QUERIES:
-        assert_matches_sql(result, QUERIES[query], empty)
-    else:
-        assert result.count() == (4 if query is experience.detractor_drivers else 0)
+def test_on_empty_tables(spark, empty, side_by_side, query):
+    def check(each):
+        result = each(spark, empty)
+        if each in QUERIES:
+            assert_matches_sql(result, QUERIES[each], empty)
+        else:
+            assert result.count() == (4 if each is experience.detractor_drivers else 0)
+
+    side_by_side(check, query)

@@ -81,6 +81,17 @@ def test_a_merge_rewrites_only_the_shards_it_touches(spark, stored):
     assert [Path(path).name for path in stored.superseded()] == ["v00000001"]
 
 
+def test_an_empty_load_changes_nothing(spark, stored):
+    stored.merge(counts(spark), ["key"], add_up)
+    assert rows(stored.read()) == [("ant", 1), ("bee", 2)]
+
+
+def test_a_merge_that_would_hide_stored_rows_is_refused(spark, stored):
+    with pytest.raises(ValueError, match="not read"):
+        stored.merge(counts(spark, ape=3), ["key"], add_up, affects=F.lit("b"))
+    assert rows(stored.read()) == [("ant", 1), ("bee", 2)]
+
+
 def test_a_replayed_batch_changes_nothing(spark, stored):
     for _ in range(2):
         stored.merge(counts(spark, ant=10), ["key"], add_up, batch_id=1)
