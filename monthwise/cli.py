@@ -5,19 +5,22 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.period import Period
+from monthwise.period import DateRange, Period
 from monthwise.plans.custom import run_metric, sql_metric
+from monthwise.plans.exports import ResponseStore
+from monthwise.plans.messages import RecipientStates
 from monthwise.plans.publishing import Reports
 from monthwise.plans.report import backfill, publish_report
 from monthwise.queries.catalog import all_queries
 from monthwise.queries.reports import CARDS, cards_named
-from monthwise.session import build_session
-from monthwise.sources.tables import SCHEMAS, read_stream, read_tables
+from monthwise.runtime.session import build_session
+from monthwise.sources.tables import SCHEMAS, read_stream, read_table, read_tables
 from monthwise.streaming import jobs
 from monthwise.streaming.sinks import Sink
 
@@ -85,6 +88,22 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     return _deliver(run_metric(spark, args.source, args.month, metric), args.save_to)
 
 
+def _merge_recipients(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the message events loaded on some days into each recipient's stored progress."""
+    events, campaigns = read_tables(spark, args.source, "message_events", "campaigns")
+    load = events.where(DateRange(args.since, args.until).contains("loaded_at"))
+    RecipientStates(spark, args.output).merge(load, campaigns)
+    return 0
+
+
+def _merge_responses(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the survey tabs exported on some days into the stored latest responses."""
+    files = read_table(spark, args.source, "survey_export_files")
+    load = files.where(DateRange(args.since, args.until).contains("exported_at"))
+    ResponseStore(spark, args.output).merge(load)
+    return 0
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Keep a table current from the files that land in <landing>/<table>."""
     job, streamed, static = STREAMS[args.name]
@@ -113,6 +132,8 @@ def _parser() -> argparse.ArgumentParser:
         "month": {"type": _month, "metavar": "YYYY-MM"},
         "first": {"type": _month, "metavar": "YYYY-MM"},
         "last": {"type": _month, "metavar": "YYYY-MM"},
+        "since": {"type": date.fromisoformat, "help": "first day of the load, as YYYY-MM-DD"},
+        "until": {"type": date.fromisoformat, "help": "last day of the load, as YYYY-MM-DD"},
         "cards": {"nargs": "+", "choices": card_names, "default": card_names, "metavar": "CARD"},
         "tables": {"nargs": "+", "choices": SCHEMAS, "default": [], "metavar": "TABLE"},
         "save-to": {"help": "new folder for the result as Parquet, instead of showing it"},
@@ -133,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "source", "month output save-to")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     command("sql", _sql, "source month", "tables save-to").add_argument("file", type=Path)
+    command("merge-recipients", _merge_recipients, "source output since until")
+    command("merge-responses", _merge_responses, "source output since until")
     stream = command("stream", _stream, "landing output", "source every")
     stream.add_argument("name", choices=STREAMS)
     commands.add_parser("list", help="List the ready-made queries.")

@@ -25,8 +25,8 @@ from monthwise.metrics.campaigns import (
     stage_events,
 )
 from monthwise.metrics.clickstream import TARGETS, Target, target_views
-from monthwise.operators.sizing import broadcast_if_small
 from monthwise.period import DateRange, Period
+from monthwise.runtime.sizing import broadcast_if_small
 
 ATTRIBUTION_DAYS = 7
 

@@ -11,7 +11,7 @@ from monthwise.functions.dates import month_key, month_of
 from monthwise.functions.numbers import bit, percent
 from monthwise.metrics.responses import ROLES, role_column, valid_responses
 from monthwise.operators.presentation import stack
-from monthwise.operators.sizing import broadcast_if_small
+from monthwise.runtime.sizing import broadcast_if_small
 from monthwise.sources.exports import HEADERS
 
 # For each loaded table: its id, the time that places a row in a month, and its user.

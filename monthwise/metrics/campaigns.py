@@ -17,9 +17,9 @@ from monthwise.functions.dates import month_key, month_of
 from monthwise.functions.numbers import bit, percent
 from monthwise.operators.ordering import ranked
 from monthwise.operators.overlap import intersection_sizes
-from monthwise.operators.sizing import broadcast_if_small, reusable
 from monthwise.operators.sketches import distinct_sketches, estimated_union
 from monthwise.period import TREND_MONTHS, DateRange, Period, dated_within
+from monthwise.runtime.sizing import broadcast_if_small, reusable
 
 Stages = Mapping[str, Sequence[str]]
 
@@ -204,14 +204,14 @@ def campaign_reach_rollup(
         .agg(*month_masks)
     )
 
-    def counted(label: str, mask: int) -> str:
-        counts = ", ".join(f"count_if(`{stage}` & {mask} != 0) AS `{stage}`" for stage in stages)
-        return f"struct({label} AS month, {counts})"
+    def counted(month: Column, mask: int) -> Column:
+        users = [F.count_if(F.col(stage).bitwiseAND(mask) != 0).alias(stage) for stage in stages]
+        return F.struct(month.alias("month"), *users)
 
-    spans = [counted(f"'{p.key}'", 1 << n) for n, p in enumerate(periods)] + [counted("NULL", -1)]
+    spans = [counted(F.lit(month.key), 1 << n) for n, month in enumerate(periods)]
     return (
         patterns.groupBy("country", "channel")
-        .agg(F.expr(f"array({', '.join(spans)})").alias("spans"))
+        .agg(F.array(*spans, counted(total, (1 << months) - 1)).alias("spans"))
         .select("country", "channel", F.inline("spans"))
         .where(F.greatest(*stages) > 0)
         .select("month", "country", "channel", *stages, open_rate())

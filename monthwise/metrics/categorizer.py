@@ -16,7 +16,7 @@ from monthwise.functions.documents import parse_document
 from monthwise.functions.text import fold_batch
 from monthwise.metrics.doubts import BATCH_SIZE, OTHER_THEME, Themes, mention_order, nearby_rows
 from monthwise.operators.ordering import first_rows
-from monthwise.operators.sizing import reusable
+from monthwise.runtime.sizing import reusable
 
 # Takes a survey's key and its mentions, and replies with text that holds a JSON array of themes.
 Categorizer = Callable[[str, list[str]], str]

@@ -19,7 +19,7 @@ from monthwise.operators.sessions import as_spans, merge_spans, with_next
 from monthwise.operators.sketches import distinct_sketches, estimated_union
 from monthwise.operators.walks import reach_probabilities
 from monthwise.period import DateRange, Period
-from monthwise.sources.folders import materialize
+from monthwise.runtime.folders import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.text import first_match
-from monthwise.operators.sizing import broadcast_if_small, reusable
-from monthwise.sources.folders import materialize
+from monthwise.runtime.folders import materialize
+from monthwise.runtime.sizing import broadcast_if_small, reusable
 from monthwise.sources.service import LISTING_ORDER, definition_questions, listing_entries
 
 # The question ids to assume when a definition suggests nothing better.

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from monthwise.functions.columns import once
 from monthwise.functions.dates import parse_timestamp, written_in_months
 from monthwise.functions.numbers import parse_number
-from monthwise.operators.sizing import broadcast_if_small, is_small
 from monthwise.period import DateRange, Period
+from monthwise.runtime.sizing import broadcast_if_small, is_small
 
 # Lower-cased flags of a completed response and of a preview, in the languages of the exports.
 FINISHED_FLAGS = ("verdadero", "true", "1")

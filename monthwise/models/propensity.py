@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.dates import month_of
 from monthwise.metrics.campaigns import STAGES, Stages, reached, stage_events
-from monthwise.operators.sizing import broadcast_if_small
 from monthwise.period import Period
-from monthwise.sources.folders import materialize
+from monthwise.runtime.folders import materialize
+from monthwise.runtime.sizing import broadcast_if_small
 
 # Open rates are estimated from the coarsest of these groupings to the finest.
 RATE_LEVELS = (["channel"], ["channel", "flow"], ["channel", "flow", "campaign_id"])

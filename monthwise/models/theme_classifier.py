@@ -12,7 +12,7 @@ from monthwise.functions.text import distinct_words, fold_text, longer_than
 from monthwise.metrics.doubts import SHORT_TEXT
 from monthwise.metrics.responses import started_within, valid_responses
 from monthwise.period import Period
-from monthwise.sources.folders import materialize
+from monthwise.runtime.folders import materialize
 
 # Together these bound the size of the model.
 VOCABULARY = 5_000

@@ -13,17 +13,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from monthwise.functions.numbers import percent
 from monthwise.functions.text import distinct_words, fold_text
 from monthwise.metrics.categorizer import MOST_THEMES
 from monthwise.models.theme_seeds import seed_themes, unit_rows
 from monthwise.operators.ordering import first_rows
 from monthwise.operators.presentation import stack
-from monthwise.operators.sizing import broadcast_if_small
-from monthwise.sources.folders import materialize
+from monthwise.runtime.folders import materialize
+from monthwise.runtime.sizing import broadcast_if_small
 from monthwise.sources.tables import literal_table
 
 # Together these bound the word counts that are held in memory and sent to the tasks.
@@ -134,3 +135,13 @@ def discover_themes(
         for start in range(0, len(surveys), SURVEYS_AT_ONCE)
     ]
     return stack([_refine(folded.where(g), seeds.where(g), themes, passes) for g in groups])
+
+
+def theme_shares(themed: DataFrame) -> DataFrame:
+    """Each discovered theme's number of mentions, and its share of the survey's."""
+    total = F.sum("responses").over(Window.partitionBy("survey"))
+    return (
+        themed.groupBy("survey", "theme_no", "theme_name")
+        .agg(F.count("*").alias("responses"))
+        .withColumn("pct_total", percent("responses", total, half_even=True))
+    )

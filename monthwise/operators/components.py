@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.operators.joins import lookup
-from monthwise.sources.folders import materialize
+from monthwise.runtime.folders import materialize
 
 
 def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -40,7 +40,9 @@ def _elect_leaders(edges: pa.Table) -> pa.Table:
     )
 
 
-def _contract(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
+def _elect_in_chunks(
+    batches: Iterator[pa.RecordBatch], chunk_edges: int
+) -> Iterator[pa.RecordBatch]:
     chunk: list[pa.RecordBatch] = []
     for batch in batches:
         chunk.append(batch)
@@ -70,7 +72,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
             remaining.select("a", "b")
             .distinct()
             .withColumns(draws)
-            .mapInArrow(partial(_contract, chunk_edges=chunk_edges), schema)
+            .mapInArrow(partial(_elect_in_chunks, chunk_edges=chunk_edges), schema)
             .select(
                 "node",
                 "leader",

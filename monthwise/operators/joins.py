@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.operators.sizing import is_small
+from monthwise.runtime.sizing import is_small
 
 ROWS_PER_TASK = 200_000
 

@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from monthwise.operators.sizing import is_small, reusable
-from monthwise.sources.folders import materialize
+from monthwise.runtime.folders import materialize
+from monthwise.runtime.sizing import is_small, reusable
 
 # Records are numbered in blocks of 2**16 positions, which bounds what one task has to sort.
 _BLOCK_BITS = 16

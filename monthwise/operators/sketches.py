@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.session import temporary_settings
-from monthwise.sources.folders import materialize
+from monthwise.runtime.folders import materialize
+from monthwise.runtime.session import temporary_settings
 
 # Sketches of 2**14 registers, at most 16 KB each, count with a standard error of 0.8%.
 PRECISION = 14

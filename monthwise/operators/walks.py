@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.operators.joins import lookup
-from monthwise.sources.folders import materialize
+from monthwise.runtime.folders import materialize
 
 _OUTCOMES = ["reach", "leave"]
 

@@ -1,4 +1,4 @@
-"""Jobs that take in survey files and service documents, setting aside what cannot be read."""
+"""Jobs that take in survey export files, setting aside what cannot be read."""
 
 from __future__ import annotations
 
@@ -7,28 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.concurrency import for_each
-from monthwise.functions.dates import parse_timestamp
-from monthwise.functions.scores import CLASSIFIED_COUNTS, EFFORT_SCALE
+from monthwise.functions.dates import month_of, parse_timestamp
 from monthwise.functions.text import translate_codes
-from monthwise.metrics.categorizer import (
-    Categorizer,
-    ask_categorizer,
-    mention_batches,
-    parse_replies,
-)
-from monthwise.metrics.discovery import discover_surveys
-from monthwise.metrics.responses import (
-    FINISHED_FLAGS,
-    response_outcomes,
-    started_within,
-    typed_responses,
-)
+from monthwise.metrics.responses import FINISHED_FLAGS, started_within, typed_responses
 from monthwise.metrics.surveys import survey_figures
 from monthwise.operators.ordering import latest_rows
 from monthwise.period import DateRange, Period
 from monthwise.plans.publishing import Reports
-from monthwise.sources import service
+from monthwise.runtime.concurrency import for_each
+from monthwise.runtime.folders import materialize
 from monthwise.sources.exports import (
     ARCHIVE,
     CELL_COLUMNS,
@@ -39,8 +26,7 @@ from monthwise.sources.exports import (
     find_unreadable,
     parse_exports,
 )
-from monthwise.sources.folders import materialize
-from monthwise.sources.stored import StoredTable, store, store_all
+from monthwise.sources.stored import StoredTable, store_all
 
 RESPONSE_KEY = ("survey", "response_id")
 
@@ -118,7 +104,7 @@ class ResponseStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         by_survey = F.pmod(F.xxhash64("survey"), F.lit(_SURVEY_SHARDS))
         self.responses = StoredTable(spark, f"{path}/responses", shard_by=by_survey)
-        self.without_id = StoredTable(spark, f"{path}/without_id")
+        self.without_id = StoredTable(spark, f"{path}/without_id", shard_by=month_of("exported_at"))
 
     def merge(self, files: DataFrame) -> None:
         """Merge in a load of CSV tabs. Loads may come in any order, and more than once."""
@@ -155,54 +141,3 @@ def report_from_files(
     figures = survey_figures(responses, specs, period)
     reports.publish(period, {"survey_figures": figures, "skipped_files": skipped})
     return reports.read(period, "survey_figures")
-
-
-def account_for_rejects(responses: DataFrame, specs: DataFrame, output: str) -> DataFrame:
-    """Store the responses that the metrics drop, and count all responses by survey and outcome."""
-    outcomes = response_outcomes(responses, specs)
-    store(outcomes.where(F.col("outcome") != "valid"), f"{output}/rejected")
-    return outcomes.groupBy("survey", "outcome").agg(
-        F.count("*").alias("responses"), F.min("row_seq").alias("first_row_seq")
-    )
-
-
-def ingest_catalog(pages: DataFrame, output: str) -> DataFrame:
-    """Store the service's listing as one ``catalog``, and list the ``unreadable`` pages."""
-    catalog, unreadable = service.survey_catalog(pages), service.unreadable_pages(pages)
-    return store_all(output, catalog=catalog, unreadable=unreadable)["catalog"]
-
-
-def ingest_questions(definitions: DataFrame, output: str) -> DataFrame:
-    """Store the definitions' ``questions``, and list the ``unreadable`` definitions."""
-    return store_all(
-        output,
-        questions=service.survey_questions(definitions),
-        unreadable=service.unreadable_definitions(definitions),
-    )["questions"]
-
-
-def configure_surveys(
-    specs: DataFrame, pages: DataFrame, definitions: DataFrame, awareness_survey: str, output: str
-) -> DataFrame:
-    """Store each configured survey's id and question roles, together with the effort scale."""
-    scale = F.struct(
-        *[F.lit(list(EFFORT_SCALE[kind])).alias(name) for name, kind in CLASSIFIED_COUNTS.items()]
-    )
-    found = discover_surveys(specs, pages, definitions, awareness_survey)
-    return store(found.withColumn("effort_scale", scale), output)
-
-
-def categorize_mentions(mentions: DataFrame, categorizer: Categorizer, output: str) -> DataFrame:
-    """Ask a categorizer about each survey's first mentions, and return its themes.
-
-    The ``replies`` are stored before they are read, so using the result causes no further calls.
-    A survey whose call failed, or whose reply is empty or unreadable, has one row with that
-    ``status`` and is also listed under ``problems``.
-    """
-    replies = store(ask_categorizer(mention_batches(mentions), categorizer), f"{output}/replies")
-    themes = parse_replies(replies, "survey", "error").withColumn(
-        "status", F.when(F.col("error").isNotNull(), "failed").otherwise(F.col("status"))
-    )
-    problems = themes.where(F.col("status") != "ok").select("survey", "status", "error")
-    store(problems, f"{output}/problems")
-    return themes.drop("error")

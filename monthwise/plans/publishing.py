@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from monthwise.concurrency import for_each
 from monthwise.functions.dates import month_label, month_name
 from monthwise.operators.presentation import stack, write_json_lines
 from monthwise.period import MONTH_KEY, Period
-from monthwise.sources.folders import Location
+from monthwise.runtime.concurrency import for_each
+from monthwise.runtime.folders import Location
 from monthwise.sources.stored import Version, begin_version, current_version, finish_version, store
 from monthwise.sources.tables import literal_table
 

@@ -11,12 +11,12 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.concurrency import for_each
 from monthwise.operators.presentation import stack
 from monthwise.period import Period
 from monthwise.plans.custom import Metric, run_metric
 from monthwise.plans.publishing import Draft, Reports
-from monthwise.sources.folders import materialize
+from monthwise.runtime.concurrency import for_each
+from monthwise.runtime.folders import materialize
 from monthwise.sources.stored import begin_version, current_version, finish_version
 from monthwise.sources.tables import literal_table
 

@@ -105,7 +105,7 @@ def campaign_same_day_revenue(
 
 
 def open_propensity(spark: SparkSession, source: str, period: Period = REPORT_MONTH) -> DataFrame:
-    """How likely each of the month's recipients was to open, judged by earlier months."""
+    """How likely each of the month's recipients was to open, going by earlier months."""
     return propensity.open_propensity(*_messages(spark, source), period)
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from monthwise.queries.shared_sql import (
     DELIVERED,
     LISTED_EVENTS,
-    OPEN_RATE,
     OPENED,
+    OPEN_RATE,
     SENT,
     STAGE_USERS,
     VISITS,
@@ -200,3 +200,21 @@ SELECT campaign_id, user_id, min(event_date) FILTER ({SENT}) AS first_sent,
        max(event_date) FILTER ({OPENED}) AS last_opened
 FROM listed_events WHERE {SENT} OR {DELIVERED} OR {OPENED} GROUP BY ALL
 """
+
+STAGE_EVENTS = f"""
+WITH {LISTED_EVENTS}
+SELECT *, CASE WHEN {SENT} THEN 'sent' WHEN {DELIVERED} THEN 'delivered'
+               WHEN {OPENED} THEN 'opened' END AS stage
+FROM listed_events WHERE stage IS NOT NULL
+"""
+
+EXACT_REACH = f"""
+SELECT span, country, channel, stage, count(DISTINCT user_id) AS users
+FROM (SELECT *, unnest([{month("event_date")}, 'all']) AS span FROM ({STAGE_EVENTS})) GROUP BY ALL
+"""
+
+RECIPIENT_OUTCOMES = f"""
+WITH {LISTED_EVENTS}
+SELECT campaign_id, user_id, bool_or({OPENED}) AS opened
+FROM listed_events WHERE {in_march("event_date")} GROUP BY ALL HAVING bool_or({DELIVERED})
+"""

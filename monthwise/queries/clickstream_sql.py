@@ -67,3 +67,15 @@ WITH views AS (
 )
 SELECT path, next_path, count(*) AS moves FROM steps GROUP BY ALL
 """
+
+EXACT_ROLLING_VISITORS = f"""
+WITH {VISITS}
+SELECT target, day, count(DISTINCT user_id) AS visitors
+FROM (SELECT DISTINCT target, visit_date AS day FROM visits) JOIN visits USING (target)
+WHERE visit_date BETWEEN day - 29 AND day GROUP BY ALL
+"""
+
+EXACT_PATH_VIEWS = f"""
+SELECT {month("ds")} AS month, path, count(*) AS views
+FROM page_tracks WHERE ds IS NOT NULL AND path IS NOT NULL GROUP BY ALL
+"""

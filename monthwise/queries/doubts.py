@@ -5,21 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from pkgutil import resolve_name
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.functions.numbers import percent
 from monthwise.functions.text import fold_text
 from monthwise.metrics import categorizer, doubts
 from monthwise.metrics.categorizer import Categorizer
 from monthwise.models.theme_classifier import classify_comments
-from monthwise.models.theme_discovery import discover_themes
-from monthwise.operators.sizing import across_cores
+from monthwise.models.theme_discovery import discover_themes, theme_shares
 from monthwise.period import Period
-from monthwise.plans.surveys import categorize_mentions
+from monthwise.plans.responses import categorize_mentions, store_discovered_themes
 from monthwise.queries.settings import MODEL_SETTING, REPORT_MONTH, THEMES, output_folder
 from monthwise.queries.surveys import survey_tables
-from monthwise.sources.stored import store
+from monthwise.runtime.sizing import across_cores
 from monthwise.sources.tables import read_table
 
 
@@ -107,29 +105,17 @@ def doubt_themes_by_model(
     if complete or configured:
         model = categorizer.model_categorizer(complete or resolve_name(configured))
         return categorize_mentions(mentions, model, output_folder(spark, output, "theme-replies"))
-    learned = _theme_shares(discover_themes(mentions.select("survey", "mention")))
+    learned = theme_shares(discover_themes(mentions.select("survey", "mention")))
     renamed = learned.withColumnsRenamed({"theme_no": "element_no", "theme_name": "theme"})
     return renamed.withColumn("status", F.lit("no_model"))
 
 
-def _theme_shares(themed: DataFrame) -> DataFrame:
-    total = F.sum("responses").over(Window.partitionBy("survey"))
-    return (
-        themed.groupBy("survey", "theme_no", "theme_name")
-        .agg(F.count("*").alias("responses"))
-        .withColumn("pct_total", percent("responses", total, half_even=True))
-    )
-
-
 def theme_discovery(
     spark: SparkSession, source: str, period: Period = REPORT_MONTH, output: str | None = None
 ) -> DataFrame:
     """Give every mention a theme learned from the texts alone, and store the themes' shares."""
     mentions = collect_mentions(spark, source, period).drop("source")
-    folder = output_folder(spark, output, "discovered-themes")
-    themed = store(discover_themes(mentions), f"{folder}/mentions")
-    store(_theme_shares(themed), f"{folder}/themes")
-    return themed
+    return store_discovered_themes(mentions, output_folder(spark, output, "discovered-themes"))
 
 
 def theme_classifier(spark: SparkSession, source: str, period: Period = REPORT_MONTH) -> DataFrame:

@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from monthwise.queries.shared_sql import EFFORT_COUNTS, MENTIONS, folded, percent, valid_json
+from monthwise.queries.shared_sql import (
+    EFFORT_COUNTS,
+    MENTIONS,
+    VALID_RESPONSES,
+    folded,
+    percent,
+    stripped,
+    valid_json,
+)
 
 FOLDED_COMMENTS = f"""
 SELECT row_seq, survey, {folded("q3")} AS folded FROM survey_responses WHERE q3 <> ''
@@ -131,3 +139,9 @@ SELECT reply_id, survey, mentions_sent, themes, counted,
             ELSE 'ok' END AS verdict
 FROM theme_replies LEFT JOIN counts USING (reply_id)
 """
+
+MONTH_COMMENTS = f"""
+WITH {VALID_RESPONSES}
+SELECT row_seq, survey, coded_theme
+FROM valid_responses WHERE in_month AND length({stripped("q3")}) > 5
+"""

@@ -9,7 +9,7 @@ from monthwise.models.detractors import detractor_odds, exposure_counts
 from monthwise.operators.presentation import json_record, write_json_lines
 from monthwise.period import Period
 from monthwise.queries.settings import REPORT_MONTH, output_folder
-from monthwise.sources.folders import materialize
+from monthwise.runtime.folders import materialize
 from monthwise.sources.tables import read_table, read_tables
 
 PAYMENTS, TICKETS, SCORES = "payment_transactions", "support_tickets", "nps_responses"

@@ -118,3 +118,22 @@ SELECT month, reported.transactions, coalesce(once.transactions, 0) AS transacti
 FROM ({KPI_HISTORY}) reported
 LEFT JOIN ({_scorecard("paid_once", "asked_once", "scored_once")}) once USING (month)
 """
+
+DETRACTOR_EXAMPLES = """
+WITH happenings AS (
+    SELECT user_id, created_at::DATE AS day, 'ticket' AS kind FROM support_tickets
+    UNION ALL
+    SELECT user_id, created_at::DATE, 'slow' FROM support_tickets
+    WHERE isfinite(resolution_time_hours) AND resolution_time_hours > 48
+    UNION ALL
+    SELECT user_id, event_date, 'open' FROM message_events WHERE event_type = 'open'
+), examples AS (
+    SELECT score, (SELECT coalesce(list(DISTINCT kind), []) FROM happenings
+                   WHERE user_id = answer.user_id AND response_date::DATE - day BETWEEN 1 AND 30)
+                  AS recent
+    FROM nps_responses answer WHERE user_id IS NOT NULL AND response_date IS NOT NULL
+)
+SELECT true AS intercept, 'ticket' IN recent AS had_ticket, 'slow' IN recent AS slow_ticket,
+       'open' IN recent AS opened_message, coalesce(score < 7, true) AS is_detractor
+FROM examples
+"""

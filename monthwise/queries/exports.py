@@ -11,7 +11,7 @@ from monthwise.metrics import surveys
 from monthwise.metrics.audits import export_layouts
 from monthwise.metrics.responses import typed_responses
 from monthwise.period import Period
-from monthwise.plans import surveys as jobs
+from monthwise.plans import exports as jobs
 from monthwise.plans.publishing import Reports
 from monthwise.queries.settings import ANSWER_LABELS, AWARENESS_SURVEY, REPORT_MONTH, output_folder
 from monthwise.sources.exports import ARCHIVE, export_outlines, export_responses, parse_exports

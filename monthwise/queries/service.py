@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.metrics import discovery
-from monthwise.plans import surveys as jobs
+from monthwise.plans import service as jobs
 from monthwise.queries.settings import AWARENESS_SURVEY, SURVEY_NAME_KEYWORDS, output_folder
 from monthwise.sources.tables import read_table, read_tables
 

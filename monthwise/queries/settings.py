@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from monthwise.period import Period
-from monthwise.sources.folders import scratch_folder
+from monthwise.runtime.folders import scratch_folder
 
 REPORT_MONTH = Period(2026, 3)
 

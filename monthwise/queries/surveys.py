@@ -10,7 +10,7 @@ from monthwise.metrics.responses import clean_responses
 from monthwise.operators import presentation
 from monthwise.operators.ordering import ranked
 from monthwise.period import Period
-from monthwise.plans.surveys import account_for_rejects
+from monthwise.plans.responses import account_for_rejects
 from monthwise.queries.settings import AWARENESS_SURVEY, REPORT_MONTH, output_folder
 from monthwise.sources.tables import read_tables
 

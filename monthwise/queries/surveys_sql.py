@@ -121,3 +121,9 @@ SELECT 'bar_horizontal', 'response_time', row_number() OVER (ORDER BY display_or
        survey, 'mean_min', mean_min
 FROM ({RESPONSE_TIME})
 """
+
+SORTED_DURATIONS = f"""
+WITH {VALID_RESPONSES}
+SELECT survey, {month("started_at")} AS month, list(seconds ORDER BY seconds) AS durations
+FROM valid_responses WHERE seconds IS NOT NULL GROUP BY ALL
+"""

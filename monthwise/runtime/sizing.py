@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.sources.folders import materialize
+from monthwise.runtime.folders import materialize
 
 SMALL_BYTES = 8 << 20
 

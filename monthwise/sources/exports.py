@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.operators.sizing import across_cores
+from monthwise.runtime.sizing import across_cores
 
 SHEET, ARCHIVE = ".csv", ".zip"
 

@@ -9,7 +9,7 @@ from monthwise.functions.columns import once
 from monthwise.functions.documents import parse_document, string_value
 from monthwise.functions.text import strip_text
 from monthwise.operators.ordering import numbered
-from monthwise.operators.sizing import across_cores
+from monthwise.runtime.sizing import across_cores
 
 LISTING_ORDER = ("page_offset", "place")
 

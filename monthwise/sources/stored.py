@@ -15,9 +15,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from monthwise.concurrency import for_each
-from monthwise.operators.sizing import is_small, writer_count
-from monthwise.sources.folders import Location, materialize
+from monthwise.runtime.concurrency import for_each
+from monthwise.runtime.folders import Location, materialize
+from monthwise.runtime.sizing import is_small, writer_count
 from monthwise.sources.tables import literal_table
 
 MANIFEST = "_manifest.json"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from monthwise.concurrency import for_each
+from monthwise.runtime.concurrency import for_each
 
 CATALOG_PREFIX = "catalog:"
 

@@ -9,9 +9,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.concurrency import for_each
-from monthwise.operators.sizing import is_small, useful_cores
-from monthwise.sources.folders import scratch_folder
+from monthwise.runtime.concurrency import for_each
+from monthwise.runtime.folders import scratch_folder
+from monthwise.runtime.sizing import is_small, useful_cores
 from monthwise.sources.tables import CATALOG_PREFIX, read_stream, read_tables, table_path
 from monthwise.streaming.sinks import LiveTable, Sink
 

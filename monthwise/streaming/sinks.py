@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from monthwise.session import temporary_settings
+from monthwise.runtime.session import temporary_settings
 from monthwise.sources.stored import StoredTable
 
 # Rows may come any time later, so state is never expired. It has to live on disk, not in the heap.

@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from monthwise.operators import joins, sizing
-from monthwise.session import build_session
+from monthwise.operators import joins
+from monthwise.runtime import sizing
+from monthwise.runtime.session import build_session
 from tests.messy import write_messy_source, write_source
 
 # Tests run thousands of short queries, for which quick compilation beats thorough compilation.
@@ -47,7 +48,7 @@ def sample(data_dir):
 
 @pytest.fixture(scope="session")
 def large_sample(data_dir):
-    """A source with enough rows to judge sketches and models."""
+    """A source with enough rows to measure sketches and models."""
     return str(data_dir / "sf0.1")
 
 

@@ -2,7 +2,7 @@
 
 import json
 
-from monthwise.plans.surveys import categorize_mentions
+from monthwise.plans.responses import categorize_mentions
 from monthwise.queries import doubts
 from monthwise.queries.settings import MODEL_SETTING
 from monthwise.sources.stored import StoredTable

@@ -5,7 +5,7 @@ import pytest
 from monthwise import Period
 from monthwise.cli import main
 from monthwise.plans.publishing import Reports
-from monthwise.queries import experience, streams_sql
+from monthwise.queries import campaigns_sql, experience, exports, streams_sql
 from monthwise.sources.stored import StoredTable
 from tests.support import assert_matches_sql, rows
 
@@ -46,6 +46,17 @@ def test_a_statement_runs_from_a_file(spark, sample, tmp_path, capsys):
     assert "2024-02-29" in capsys.readouterr().out
 
 
+def test_loads_of_days_add_up_to_the_whole_table(spark, messy, tmp_path):
+    for since, until in (("2026-03-02", "2026-12-31"), ("2025-01-01", "2026-03-01")):
+        for name in ("recipients", "responses"):
+            load = {"source": messy, "since": since, "until": until}
+            assert run(f"merge-{name}", output=tmp_path / name, **load) == 0
+    recipients = StoredTable(spark, f"{tmp_path}/recipients").read()
+    assert_matches_sql(recipients, campaigns_sql.RECIPIENT_STATES, messy)
+    responses = StoredTable(spark, f"{tmp_path}/responses/responses").read()
+    assert rows(responses) == rows(exports.survey_export_upsert(spark, messy))
+
+
 def test_a_stream_works_through_a_landing_folder(spark, sample, tmp_path):
     (tmp_path / "nps_responses").mkdir()
     shutil.copy(f"{sample}/nps_responses.parquet", tmp_path / "nps_responses")

@@ -10,16 +10,19 @@ import pytest
 from monthwise import DateRange, Period
 from monthwise.metrics.campaigns import approx_reach, daily_reach_sketches
 from monthwise.metrics.doubts import mention_sample
-from monthwise.queries import campaigns, clickstream, doubts, doubts_sql, shared_sql, surveys
+from monthwise.queries import (
+    campaigns,
+    campaigns_sql,
+    clickstream,
+    clickstream_sql,
+    doubts,
+    doubts_sql,
+    surveys,
+    surveys_sql,
+)
 from monthwise.sources.tables import read_tables
 from tests.support import database, rows
 
-STAGED = f"""{shared_sql.LISTED_EVENTS}, staged AS (
-    SELECT *, CASE WHEN {shared_sql.SENT} THEN 'sent' WHEN {shared_sql.DELIVERED} THEN 'delivered'
-                   WHEN {shared_sql.OPENED} THEN 'opened' END AS stage
-    FROM listed_events WHERE stage IS NOT NULL
-)"""
-
 
 @pytest.fixture(params=["large_sample", "messy"])
 def source(request):
@@ -42,41 +45,26 @@ def assert_close_counts(estimates, counts):
 
 
 def test_reach_per_month_and_overall(spark, source):
-    statement = f"""
-        WITH {STAGED}
-        SELECT span, country, channel, stage, count(DISTINCT user_id)
-        FROM (SELECT *, unnest([strftime(event_date, '%Y-%m'), 'all']) AS span FROM staged)
-        GROUP BY ALL"""
-    assert_close_counts(campaigns.approx_campaign_reach(spark, source), exact(source, statement))
+    counts = exact(source, campaigns_sql.EXACT_REACH)
+    assert_close_counts(campaigns.approx_campaign_reach(spark, source), counts)
 
 
 def test_reach_of_any_range_of_days(spark, source):
     statement = f"""
-        WITH {STAGED}
-        SELECT country, channel, stage, count(DISTINCT user_id)
-        FROM staged WHERE event_date BETWEEN '2026-01-30' AND '2026-03-08' GROUP BY ALL"""
+        SELECT country, channel, stage, count(DISTINCT user_id) FROM ({campaigns_sql.STAGE_EVENTS})
+        WHERE event_date BETWEEN '2026-01-30' AND '2026-03-08' GROUP BY ALL"""
     sketches = daily_reach_sketches(*read_tables(spark, source, "message_events", "campaigns"))
     days = DateRange(date(2026, 1, 30), date(2026, 3, 8))
     assert_close_counts(approx_reach(sketches, days), exact(source, statement))
 
 
 def test_rolling_visitors(spark, source):
-    statement = f"""
-        WITH {shared_sql.VISITS}
-        SELECT target, day, count(DISTINCT user_id)
-        FROM (SELECT DISTINCT target, visit_date AS day FROM visits) JOIN visits USING (target)
-        WHERE visit_date BETWEEN day - 29 AND day GROUP BY ALL"""
-    assert_close_counts(
-        clickstream.approx_rolling_visitors(spark, source), exact(source, statement)
-    )
+    counts = exact(source, clickstream_sql.EXACT_ROLLING_VISITORS)
+    assert_close_counts(clickstream.approx_rolling_visitors(spark, source), counts)
 
 
 def assert_frequent_paths(spark, source):
-    views = exact(
-        source,
-        """SELECT strftime(ds, '%Y-%m'), path, count(*) FROM page_tracks
-           WHERE ds IS NOT NULL AND path IS NOT NULL GROUP BY ALL""",
-    )
+    views = exact(source, clickstream_sql.EXACT_PATH_VIEWS)
     totals = defaultdict(int)
     for (month, _), count in views.items():
         totals[month] += count
@@ -103,12 +91,7 @@ def test_frequent_paths_in_a_tail_longer_than_the_sketch(spark, sample, tmp_path
 
 
 def test_quantiles_hold_a_nearby_rank(spark, source):
-    durations = exact(
-        source,
-        f"""WITH {shared_sql.VALID_RESPONSES}
-            SELECT survey, strftime(started_at, '%Y-%m'), list(seconds ORDER BY seconds)
-            FROM valid_responses WHERE seconds IS NOT NULL GROUP BY ALL""",
-    )
+    durations = exact(source, surveys_sql.SORTED_DURATIONS)
     found = surveys.approx_response_time_quantiles(spark, source).collect()
     assert {row[:2] for row in found} == durations.keys()
     for survey, month, size, *estimates in found:
@@ -139,23 +122,13 @@ def test_a_sample_is_fair_and_repeatable(spark, source):
 
 
 def test_each_chance_of_reaching_is_the_mean_over_the_next_views(spark, source):
-    successors = exact(
-        source,
-        f"""WITH views AS (
-                SELECT DISTINCT usr.user_id AS user_id, tracked_at, track_id, path FROM page_tracks
-                WHERE {shared_sql.in_march("ds")} AND usr.user_id IS NOT NULL
-                  AND tracked_at IS NOT NULL AND path IS NOT NULL
-            ), moves AS (
-                SELECT path, CASE WHEN lead(tracked_at) OVER w <= tracked_at + INTERVAL 30 MINUTE
-                                  THEN lead(path) OVER w END AS next_path
-                FROM views WINDOW w AS (PARTITION BY user_id ORDER BY tracked_at, track_id, path)
-            )
-            SELECT path, list(next_path) FROM moves GROUP BY path""",
-    )
+    successors = defaultdict(list)
+    for (path, next_path), moves in exact(source, clickstream_sql.PAGE_MOVES).items():
+        successors[path] += [next_path] * moves
     found = clickstream.target_reach_probability(spark, source).collect()
     chance = {path: reach for path, _, reach in found} | {None: 0}
-    assert {(path,) for path, _, _ in found} == successors.keys()
+    assert {path for path, _, _ in found} == successors.keys()
     for path, views, reach in found:
-        expected = 1 if path == "/pricing" else statistics.fmean(map(chance.get, successors[path,]))
-        assert views == len(successors[path,])
+        expected = 1 if path == "/pricing" else statistics.fmean(map(chance.get, successors[path]))
+        assert views == len(successors[path])
         assert reach == pytest.approx(expected, rel=1e-10, abs=0)

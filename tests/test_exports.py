@@ -11,9 +11,9 @@ import pyarrow as pa
 import pytest
 
 from monthwise import DateRange, Period
-from monthwise.plans import surveys as jobs
+from monthwise.plans import exports as jobs
 from monthwise.plans.publishing import Reports
-from monthwise.queries import exports, shared_sql, streams, surveys_sql
+from monthwise.queries import exports, exports_sql, streams
 from monthwise.sources.exports import (
     export_outlines,
     export_responses,
@@ -215,105 +215,15 @@ def parsed_by_hand(source):
     return connection
 
 
-SHEETS = "SELECT * EXCLUDE (suffix) FROM cells WHERE suffix = 'csv'"
-
-ARCHIVES = f"""
-SELECT file_id, row_no, survey, nullif(response_id, '') AS response_id,
-       {shared_sql.STARTED_AT} AS started_at, {shared_sql.IS_FINISHED} AS is_finished,
-       {shared_sql.IS_PREVIEW} AS is_preview, {shared_sql.SECONDS} AS duration_seconds,
-       nullif(q1, '') AS q1, nullif(q2, '') AS q2, nullif(q2_6_text, '') AS q2_6_text,
-       nullif(q3, '') AS q3
-FROM cells WHERE suffix = 'zip'
-"""
-
-SLICE = f"""
-WITH answers AS (
-    SELECT file_id, row_no, response_id, started_at, unnest(['Q1', 'Q2']) AS question,
-           unnest([q1, q2]) AS code
-    FROM ({ARCHIVES})
-    WHERE survey = 'plan_offers' AND started_at BETWEEN '2026-03-01' AND '2026-03-31 23:59:59'
-), labels(question, code, label) AS (
-    VALUES ('Q1', '1', 'very difficult'), ('Q1', '2', 'difficult'), ('Q1', '3', 'neutral'),
-           ('Q1', '4', 'easy'), ('Q1', '5', 'very easy'),
-           ('Q2', '1', 'uses it'), ('Q2', '2', 'heard of it'), ('Q2', '3', 'new to it')
-)
-SELECT * FROM answers LEFT JOIN labels USING (question, code)
-"""
-
-LATEST = f"""
-SELECT survey, response_id, exported_at, file_id, row_no, {", ".join(CELLS[1:])}
-FROM ({SHEETS}) JOIN survey_export_files USING (file_id, survey) WHERE response_id <> ''
-QUALIFY row_number() OVER (
-    PARTITION BY survey, response_id ORDER BY exported_at DESC, file_id DESC, row_no DESC
-) = 1
-"""
-
-FIGURES = f"""
-WITH {shared_sql.MENTIONS}
-SELECT survey, responses, easy, neutral, difficult, median_min, coalesce(found, 0) AS mentions
-FROM (SELECT survey, count(row_seq) AS responses, {shared_sql.EFFORT_COUNTS}
-      FROM survey_specs LEFT JOIN (FROM valid_responses WHERE in_month) USING (survey)
-      GROUP BY survey)
-JOIN (SELECT survey, median_min FROM ({surveys_sql.RESPONSE_TIME})) USING (survey)
-LEFT JOIN (SELECT survey, count(*) AS found FROM mentions GROUP BY survey) USING (survey)
-"""
-
-
-def code_share(codes):
-    answers = f"nullif(count(*) FILTER (code IN {codes}), 0)"
-    return shared_sql.percent(answers, "count(*)", half_even=True)
-
-
-CODE = shared_sql.stripped(shared_sql.answer("coalesce(effort_column, 'q1')"))
-
-CODED_TREND = f"""
-SELECT survey, strftime(started_at, '%Y-%m') AS month, {code_share(["4", "5"])} AS pct_easy,
-       {code_share(["3"])} AS pct_neutral, {code_share(["1", "2"])} AS pct_difficult,
-       count(*) AS responses
-FROM (SELECT *, {CODE} AS code FROM ({ARCHIVES}) JOIN survey_specs USING (survey))
-WHERE is_finished IS NOT false AND is_preview IS NOT true AND code IN ('1', '2', '3', '4', '5')
-  AND started_at BETWEEN '2025-10-01' AND '2026-03-31 23:59:59'
-GROUP BY 1, 2
-"""
-
-LAYOUTS = """
-WITH files AS (
-    SELECT file_id, survey, readable,
-           (SELECT count(*) FROM cells WHERE cells.file_id = outlines.file_id) AS data_rows,
-           [header FOR header IN ['StartDate', upper(effort),
-                                  upper(doubts_column), upper(other_column),
-                                  upper(awareness_column)]
-            IF header <> '' AND NOT list_contains(headers, header)] AS absent
-    FROM outlines JOIN survey_export_files USING (file_id)
-    LEFT JOIN (SELECT *, coalesce(effort_column, 'q1') AS effort FROM survey_specs) USING (survey)
-)
-SELECT file_id, survey,
-       CASE WHEN NOT readable THEN 'unreadable' WHEN data_rows = 0 THEN 'no_rows'
-            WHEN absent <> [] THEN 'missing_headers' ELSE 'ok' END AS status,
-       data_rows,
-       CASE WHEN data_rows > 0
-            THEN coalesce(array_to_string(list_sort(list_distinct(absent)), ','), '')
-       END AS missing_headers
-FROM files
-"""
-
-FILE_TOTALS = """
-SELECT survey, count(DISTINCT file_id) AS files,
-       count(DISTINCT file_id) FILTER (NOT readable) AS unreadable_files, count(row_no) AS records,
-       count(DISTINCT nullif(response_id, '')) AS distinct_responses
-FROM outlines JOIN survey_export_files USING (file_id) LEFT JOIN cells USING (file_id, survey)
-GROUP BY survey
-"""
-
 EXPECTED = {
-    exports.survey_sheet_ingest: SHEETS,
-    exports.survey_archive_ingest: ARCHIVES,
-    exports.survey_export_slice: SLICE,
-    exports.survey_export_upsert: LATEST,
-    exports.survey_report_from_files: FIGURES,
-    exports.ces_trend_from_codes: CODED_TREND,
-    exports.survey_layout_audit: LAYOUTS,
-    streams.stream_survey_files: FILE_TOTALS,
+    exports.survey_sheet_ingest: exports_sql.SHEET_RESPONSES,
+    exports.survey_archive_ingest: exports_sql.ARCHIVE_RESPONSES,
+    exports.survey_export_slice: exports_sql.EXPORT_SLICE,
+    exports.survey_export_upsert: exports_sql.LATEST_RESPONSES,
+    exports.survey_report_from_files: exports_sql.SURVEY_FIGURES,
+    exports.ces_trend_from_codes: exports_sql.CODED_EFFORT_TREND,
+    exports.survey_layout_audit: exports_sql.EXPORT_LAYOUTS,
+    streams.stream_survey_files: exports_sql.FILE_TOTALS,
 }
 
 

@@ -12,7 +12,15 @@ from monthwise.models import theme_discovery
 from monthwise.models.detractors import TERMS, detractor_odds
 from monthwise.models.propensity import open_propensity
 from monthwise.models.theme_classifier import classify_comments
-from monthwise.queries import campaigns, doubts, doubts_sql, experience, shared_sql, surveys
+from monthwise.queries import (
+    campaigns,
+    campaigns_sql,
+    doubts,
+    doubts_sql,
+    experience,
+    experience_sql,
+    surveys,
+)
 from monthwise.sources.stored import StoredTable
 from monthwise.sources.tables import literal_table, read_tables
 from tests.support import assert_matches_sql, database, rows
@@ -39,9 +47,9 @@ def test_discovered_themes_follow_the_analysts_codes(spark, large_sample, tmp_pa
             FROM ({doubts_sql.NUMBERED_MENTIONS}) JOIN survey_responses USING (row_seq)
             WHERE source = 'text' AND coded_theme IS NOT NULL"""
     )
-    judged = themed.toPandas().merge(coded.df()).groupby("survey").filter(lambda s: len(s) >= 200)
-    assert judged["survey"].nunique() >= 2
-    for survey, mentions in judged.groupby("survey"):
+    rated = themed.toPandas().merge(coded.df()).groupby("survey").filter(lambda s: len(s) >= 200)
+    assert rated["survey"].nunique() >= 2
+    for survey, mentions in rated.groupby("survey"):
         counts = mentions.value_counts(["theme_no", "coded_theme"])
         agreeing = counts.groupby("theme_no").max().sum()
         commonest = counts.groupby("coded_theme").sum().max()
@@ -71,11 +79,8 @@ def test_discovery_copes_with_few_or_wordless_texts(spark, monkeypatch):
 def test_the_classifier_is_accurate_on_the_held_out_month(spark, request, size):
     source = request.getfixturevalue(size)
     predicted = doubts.theme_classifier(spark, source)
-    comments = f"""
-        WITH {shared_sql.VALID_RESPONSES}
-        SELECT row_seq, survey, coded_theme FROM valid_responses
-        WHERE in_month AND length({shared_sql.stripped("q3")}) > 5"""
-    assert_matches_sql(predicted.drop("predicted_theme", "confidence"), comments, source)
+    comments = predicted.drop("predicted_theme", "confidence")
+    assert_matches_sql(comments, doubts_sql.MONTH_COMMENTS, source)
     found = predicted.toPandas()
     coded = found.dropna(subset="coded_theme")
     assert found["confidence"].between(0, 1).all() and len(coded) >= 100
@@ -110,12 +115,7 @@ def test_open_propensity_ranks_openers_first_and_is_calibrated(spark, request, s
 def test_open_propensity_ignores_the_month_it_predicts(spark, messy):
     events, listed = read_tables(spark, messy, "message_events", "campaigns")
     predicted = open_propensity(events, listed, MARCH)
-    recipients = f"""
-        WITH {shared_sql.LISTED_EVENTS}
-        SELECT campaign_id, user_id, bool_or({shared_sql.OPENED}) AS opened FROM listed_events
-        WHERE {shared_sql.in_march("event_date")}
-        GROUP BY ALL HAVING bool_or({shared_sql.DELIVERED})"""
-    assert_matches_sql(predicted.drop("open_probability"), recipients, messy)
+    assert_matches_sql(predicted.drop("open_probability"), campaigns_sql.RECIPIENT_OUTCOMES, messy)
 
     blind = events.where("event_date < '2026-03-01' OR event_type <> 'open'").repartition(3)
     without_opens = open_propensity(blind, listed, MARCH)
@@ -136,18 +136,7 @@ def assert_optimal(result, design, examples, detractors):
 @pytest.mark.parametrize("size", ["sample", "messy"])
 def test_detractor_coefficients_minimise_the_penalised_loss(spark, request, size):
     source = request.getfixturevalue(size)
-    recent = "user_id = answer.user_id AND response_date::DATE - {}::DATE BETWEEN 1 AND 30"
-    tickets = f"FROM support_tickets WHERE {recent.format('created_at')}"
-    examples = database(source).sql(
-        f"""SELECT 1, EXISTS ({tickets}),
-                   EXISTS ({tickets} AND isfinite(resolution_time_hours)
-                           AND resolution_time_hours > 48),
-                   EXISTS (FROM message_events WHERE {recent.format("event_date")}
-                           AND event_type = 'open'),
-                   coalesce(score < 7, true)
-            FROM nps_responses answer WHERE user_id IS NOT NULL AND response_date IS NOT NULL"""
-    )
-    values = np.array(examples.fetchall(), int)
+    values = np.array(database(source).sql(experience_sql.DETRACTOR_EXAMPLES).fetchall(), int)
     result = experience.detractor_drivers(spark, source)
     assert_optimal(result, values[:, :4], values[:, 0], values[:, 4])
 

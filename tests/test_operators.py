@@ -19,7 +19,7 @@ from monthwise.operators.joins import lookup
 from monthwise.operators.ordering import first_rows, numbered, ranked
 from monthwise.operators.overlap import intersection_sizes
 from monthwise.operators.sessions import as_spans, merge_spans, with_next
-from monthwise.operators.sizing import is_small
+from monthwise.runtime.sizing import is_small
 from monthwise.sources.tables import literal_table
 from tests.support import rows
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from monthwise.plans.messages import load_message_events
 from monthwise.queries import business, surveys
-from monthwise.sources.folders import CHECKPOINT_SETTING, scratch_folder
+from monthwise.runtime.folders import CHECKPOINT_SETTING, scratch_folder
 from monthwise.sources.stored import StoredTable
 from monthwise.sources.tables import literal_table, read_table
 from tests.support import rows, table
