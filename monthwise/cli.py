@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from monthwise.period import DateRange, Period
 from monthwise.plans.custom import run_metric, sql_metric
 from monthwise.plans.exports import ResponseStore
-from monthwise.plans.messages import RecipientStates
+from monthwise.plans.messages import CleanLog, RecipientStates
 from monthwise.plans.publishing import Reports
 from monthwise.plans.report import backfill, publish_report
 from monthwise.queries.catalog import all_queries
@@ -88,6 +88,14 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     return _deliver(run_metric(spark, args.source, args.month, metric), args.save_to)
 
 
+def _merge_events(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the message events loaded on some days into the clean log."""
+    events = read_table(spark, args.source, "message_events")
+    load = events.where(DateRange(args.since, args.until).contains("loaded_at"))
+    CleanLog(spark, args.output).merge(load)
+    return 0
+
+
 def _merge_recipients(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge the message events loaded on some days into each recipient's stored progress."""
     events, campaigns = read_tables(spark, args.source, "message_events", "campaigns")
@@ -154,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "source", "month output save-to")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     command("sql", _sql, "source month", "tables save-to").add_argument("file", type=Path)
+    command("merge-events", _merge_events, "source output since until")
     command("merge-recipients", _merge_recipients, "source output since until")
     command("merge-responses", _merge_responses, "source output since until")
     stream = command("stream", _stream, "landing output", "source every")

@@ -101,7 +101,7 @@ def monthly_top_categories(
 
 def top_categories(payments: DataFrame, period: Period, top: int = TOP_CATEGORIES) -> DataFrame:
     """:func:`monthly_top_categories` of one month."""
-    return monthly_top_categories(payments, period.days, top).drop("month")
+    return monthly_top_categories(payments, period.days, top).drop("month").orderBy("rank_no")
 
 
 def category_rank_moves(payments: DataFrame, top: int = TOP_CATEGORIES) -> DataFrame:

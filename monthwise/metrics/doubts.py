@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.numbers import percent
 from monthwise.functions.scores import CLASSIFIED_COUNTS, effort_class, effort_counts
 from monthwise.functions.text import first_match, fold_text, strip_text
-from monthwise.metrics.responses import is_configured, valid_responses
+from monthwise.metrics.responses import DISPLAY_ORDER, is_configured, valid_responses
 from monthwise.operators.ordering import accumulate, first_rows, numbered
 from monthwise.period import Period
 
@@ -126,7 +126,7 @@ def doubt_mention_totals(responses: DataFrame, specs: DataFrame, period: Period)
         .agg(F.sum(F.size(mention_list())).alias("mentions"))
         .withColumn("total", F.col("mentions"))
     )
-    card = _doubts_card(specs, counts)
+    card = _doubts_card(specs, counts).orderBy(*DISPLAY_ORDER)
     return card.select("survey", "display_order", "responses", "pct_total", "status")
 
 
@@ -144,7 +144,8 @@ def doubt_themes(
         .withColumn("total", F.sum("mentions").over(Window.partitionBy("survey")))
         .where(F.col("theme").isNotNull() | (F.col("total") == 0))
     )
-    return _doubts_card(specs, counts).select("survey", "theme", "responses", "pct_total", "status")
+    card = _doubts_card(specs, counts).orderBy(*DISPLAY_ORDER, F.desc("responses"), "theme")
+    return card.select("survey", "theme", "responses", "pct_total", "status")
 
 
 def effort_by_theme(

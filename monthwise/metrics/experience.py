@@ -48,7 +48,7 @@ def monthly_tickets_by_reason(tickets: DataFrame, days: DateRange | None = None)
 
 def tickets_by_reason(tickets: DataFrame, period: Period) -> DataFrame:
     """:func:`monthly_tickets_by_reason` of one month."""
-    return monthly_tickets_by_reason(tickets, period.days).drop("month")
+    return monthly_tickets_by_reason(tickets, period.days).drop("month").orderBy("rank_no")
 
 
 def daily_tickets(tickets: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ FINISHED_FLAGS = ("verdadero", "true", "1")
 PREVIEW_STATUSES = ("vista previa de encuesta", "survey preview")
 
 ANSWER_COLUMNS = ("q1", "q2", "q2_6_text", "q3")
+DISPLAY_ORDER = ("display_order", "survey")
 
 # The roles that a survey's configuration gives to answer columns, with the column that a role has
 # when the configuration names none.

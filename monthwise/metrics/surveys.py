@@ -21,6 +21,7 @@ from monthwise.functions.scores import (
 from monthwise.functions.text import longer_than
 from monthwise.metrics.doubts import DOUBT_ROLES, mention_list
 from monthwise.metrics.responses import (
+    DISPLAY_ORDER,
     is_configured,
     started_within,
     valid_responses,
@@ -70,7 +71,7 @@ def ces_trend(
     )
     shares = _effort_shares(labels.withColumn("effort_class", effort_class("effort_answer")))
     label = month_name("month", short=True).alias("month_label")
-    return shares.select("survey", "month", label, *shares.columns[2:])
+    return shares.select("survey", "month", label, *shares.columns[2:]).orderBy("survey", "month")
 
 
 def ces_trend_from_codes(
@@ -157,7 +158,8 @@ def response_time(
         .when(F.col("size") == 0, "no_valid_answers")
         .otherwise("ok")
     )
-    return specs.join(figures, "survey", "left").select(
+    every_survey = specs.join(figures, "survey", "left").orderBy(*DISPLAY_ORDER)
+    return every_survey.select(
         "survey",
         "display_order",
         _minutes("total", F.col("size")).alias("mean_min"),
@@ -202,7 +204,8 @@ def awareness(responses: DataFrame, specs: DataFrame, period: Period, survey: st
         .groupBy("answer")
         .agg(F.count("*").alias("responses"))
     )
-    return ranked(answers, [], [F.desc("responses"), "answer"], totals=["responses"]).select(
+    ranks = ranked(answers, [], [F.desc("responses"), "answer"], totals=["responses"])
+    return ranks.orderBy("rank_no").select(
         "rank_no",
         "answer",
         "responses",

@@ -14,7 +14,7 @@ from monthwise.metrics.surveys import survey_figures
 from monthwise.operators.ordering import latest_rows
 from monthwise.period import DateRange, Period
 from monthwise.plans.publishing import Reports
-from monthwise.runtime.concurrency import for_each
+from monthwise.runtime.concurrency import together
 from monthwise.runtime.folders import materialize
 from monthwise.sources.exports import (
     ARCHIVE,
@@ -119,11 +119,11 @@ class ResponseStore:
         def distinct(rows: DataFrame) -> DataFrame:
             return rows.distinct()
 
-        merges = [
+        together(
+            files.sparkSession,
             lambda: self.responses.merge(load.where(has_id), RESPONSE_KEY, latest),
             lambda: self.without_id.merge(load.where(~has_id), ["file_id", "row_no"], distinct),
-        ]
-        for_each(files.sparkSession, lambda merge: merge(), merges)
+        )
 
 
 def report_from_files(

@@ -2,34 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.functions.dates import month_of
 from monthwise.metrics.campaigns import STAGES, Stages, stage_events
 from monthwise.operators.presentation import stack
-from monthwise.sources.stored import StoredTable, store
+from monthwise.runtime.concurrency import together
+from monthwise.sources.stored import StoredTable
 
 REQUIRED_COLUMNS = ("campaign_id", "user_id", "event_date", "event_type")
 RECIPIENT_KEY = ("campaign_id", "user_id")
 
 
-def load_message_events(events: DataFrame, output: str) -> DataFrame:
-    """Store the log's ``events`` by day and once each, and the ``rejected`` rows with a reason.
+def _rejection() -> Column:
+    """Why a row cannot be stored, or null if it can."""
+    return F.coalesce(*[F.when(F.col(name).isNull(), f"no_{name}") for name in REQUIRED_COLUMNS])
 
-    Returns, per event date, how many rows came in and what became of them. The stored tables are
-    replaced, so loading again adds nothing.
-    """
-    reason = F.coalesce(*[F.when(F.col(c).isNull(), f"no_{c}") for c in REQUIRED_COLUMNS])
+
+def _split(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    reason = _rejection()
+    rejected = events.withColumn("reason", reason).where(reason.isNotNull())
+    return events.where(reason.isNull()), rejected
+
+
+def _first_deliveries(events: DataFrame) -> DataFrame:
     identity = [name for name in events.columns if name != "loaded_at"]
-    first_deliveries = (
-        events.where(reason.isNull()).groupBy(*identity).agg(F.min("loaded_at").alias("loaded_at"))
-    )
-    by_day = StoredTable(events.sparkSession, f"{output}/events", shard_by=F.col("event_date"))
-    incomplete = events.withColumn("reason", reason).where(reason.isNotNull())
+    return events.groupBy(*identity).agg(F.min("loaded_at").alias("loaded_at"))
+
+
+class CleanLog:
+    """The log's ``events`` by day and once each, and the ``rejected`` rows with a reason."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.events = StoredTable(spark, f"{path}/events", shard_by=F.col("event_date"))
+        self.rejected = StoredTable(spark, f"{path}/rejected", shard_by=month_of("loaded_at"))
+
+    def replace(self, log: DataFrame) -> None:
+        """Rebuild both tables from the whole raw log."""
+        accepted, rejected = _split(log)
+        together(
+            log.sparkSession,
+            lambda: self.events.replace(_first_deliveries(accepted)),
+            lambda: self.rejected.replace(rejected),
+        )
+
+    def merge(self, load: DataFrame) -> None:
+        """Add a load, rewriting only the days that it has events for. Repeating it is harmless."""
+        accepted, rejected = _split(load)
+        together(
+            load.sparkSession,
+            lambda: self.events.merge(accepted, ["event_date", "event_id"], _first_deliveries),
+            lambda: self.rejected.merge(rejected, ["event_id"], lambda rows: rows.distinct()),
+        )
+
+
+def load_message_events(events: DataFrame, output: str) -> DataFrame:
+    """Store the whole log as a :class:`CleanLog`; return, per day, what became of its rows."""
+    log = CleanLog(events.sparkSession, output)
+    log.replace(events)
     counted = {
         "input_rows": events,
-        "rejected_rows": store(incomplete, f"{output}/rejected"),
-        "stored_rows": by_day.replace(first_deliveries),
+        "rejected_rows": log.rejected.read(),
+        "stored_rows": log.events.read(),
     }
     repeated = F.col("input_rows") - F.col("rejected_rows") - F.col("stored_rows")
     return (

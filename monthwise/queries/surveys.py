@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.metrics import surveys
-from monthwise.metrics.responses import clean_responses
+from monthwise.metrics.responses import DISPLAY_ORDER, clean_responses
 from monthwise.operators import presentation
 from monthwise.operators.ordering import ranked
 from monthwise.period import Period
@@ -83,7 +83,7 @@ def chart_series(spark: SparkSession, source: str, period: Period = REPORT_MONTH
         point_no="rank_no",
     )
     minutes = presentation.chart_series(
-        ranked(surveys.response_time(*tables, period), [], ["display_order", "survey"]),
+        ranked(surveys.response_time(*tables, period), [], DISPLAY_ORDER),
         "bar_horizontal",
         card=F.lit("response_time"),
         label="survey",

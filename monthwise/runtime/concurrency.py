@@ -23,3 +23,8 @@ def for_each(
         # Wrapping once per item gives every thread its own copy of the caller's job properties.
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run some actions side by side, and wait for them all."""
+    for_each(spark, lambda action: action(), actions)

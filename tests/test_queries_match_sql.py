@@ -169,3 +169,25 @@ def test_on_empty_tables(spark, empty, side_by_side, query):
             assert result.count() == (4 if each is experience.detractor_drivers else 0)
 
     side_by_side(check, query)
+
+
+READING_ORDER = {
+    business.top_categories: ["rank_no"],
+    business.daily_transactions: ["day"],
+    experience.tickets_by_reason: ["rank_no"],
+    campaigns.campaign_funnel: ["country", "channel", "flow"],
+    campaigns.campaign_trend: ["month", "country", "channel"],
+    surveys.ces_trend: ["survey", "month"],
+    surveys.response_time: ["display_order", "survey"],
+    surveys.awareness: ["rank_no"],
+    doubts.doubt_mention_totals: ["display_order", "survey"],
+}
+
+
+@pytest.mark.parametrize("query", READING_ORDER, ids=lambda query: query.__name__)
+def test_cards_come_in_reading_order(spark, messy, as_if_large, side_by_side, query):
+    def check(each):
+        keys = [[row[name] for name in READING_ORDER[each]] for row in each(spark, messy).collect()]
+        assert keys == sorted(keys)
+
+    side_by_side(check, query)
