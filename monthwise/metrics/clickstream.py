@@ -23,6 +23,8 @@ from monthwise.runtime.folders import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
+_SKETCH_MERGERS = 128
+
 
 @dataclass(frozen=True)
 class Target:
@@ -170,13 +172,22 @@ def approx_frequent_paths(
     # A sketch of k counters errs by at most 3.5 / k of its rows; this keeps that to half the limit.
     counters = math.ceil(7 / max_error)
     candidates = math.ceil(1 / (min_share - max_error))
+    # The tasks' sketches are merged in two steps, so that no one task gets all of a month's.
+    merger = F.spark_partition_id() % _SKETCH_MERGERS
     return (
         tracks.where(F.col("ds").isNotNull() & F.col("path").isNotNull())
-        .groupBy(month_of("ds").alias("month"))
+        .select(month_of("ds").alias("month"), merger.alias("merger"), "path")
+        .groupBy("month", "merger")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(path, {counters})").alias("sketch"),
+            F.count("*").alias("views"),
+        )
+        .groupBy("month")
         .agg(
-            F.expr(f"approx_top_k(path, {candidates}, {counters})").alias("leaders"),
-            F.count("*").alias("month_views"),
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+            F.sum("views").alias("month_views"),
         )
+        .withColumn("leaders", F.expr(f"approx_top_k_estimate(sketch, {candidates})"))
         .select("month", "month_views", F.inline("leaders").alias("path", "approx_views"))
         .where(F.col("approx_views") >= (min_share - max_error / 2) * F.col("month_views"))
         .select(month_key("month").alias("month"), "path", "approx_views", "month_views")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.text import distinct_words, fold_text, longer_than
 from monthwise.metrics.doubts import SHORT_TEXT
-from monthwise.metrics.responses import started_within, valid_responses
+from monthwise.metrics.responses import valid_responses
 from monthwise.period import Period
 from monthwise.runtime.folders import materialize
 
@@ -26,14 +26,15 @@ def classify_comments(responses: DataFrame, specs: DataFrame, period: Period) ->
     counts, so it is fitted in one pass and is the same however the rows are partitioned. Both
     columns are null if nothing has been coded yet.
     """
-    comments = (
-        valid_responses(responses.where(longer_than("q3", SHORT_TEXT).isNotNull()), specs)
-        .withColumn("words", distinct_words(fold_text("q3")))
-        .select("row_seq", "survey", "started_at", "coded_theme", "words")
+    commented = responses.where(longer_than("q3", SHORT_TEXT).isNotNull())
+    words = distinct_words(fold_text("q3")).alias("words")
+    examples = materialize(
+        valid_responses(commented.where(F.col("coded_theme").isNotNull()), specs)
+        .where(F.col("started_at") < period.start)
+        .select("coded_theme", words)
     )
-    is_example = (F.col("started_at") < period.start) & F.col("coded_theme").isNotNull()
-    examples = materialize(comments.where(is_example).select("coded_theme", "words"))
-    new = comments.where(started_within(period.days))
+    in_month = valid_responses(commented, specs, period.days)
+    new = in_month.select("row_seq", "survey", "coded_theme", words)
 
     found = examples.select("coded_theme").distinct().limit(MAX_CODES + 1).collect()
     codes = sorted(code for (code,) in found)

@@ -108,7 +108,7 @@ class Reports:
             "location",
             "modified_at",
         )
-        return store(index, (self.root / "index").path)
+        return store(index.orderBy("list_no"), (self.root / "index").path)
 
     def _rows(self, edition: Version, name: str) -> DataFrame:
         schema = StructType.fromJson(edition.notes["outputs"][name])

@@ -67,7 +67,7 @@ def publish_report(
         (card_no, card.section, card.name, *outcome)
         for card_no, (card, outcome) in enumerate(zip(cards, for_each(spark, attempt, cards)), 1)
     ]
-    draft.write(CONTENTS, literal_table(spark, contents, _CONTENTS_SCHEMA))
+    draft.write(CONTENTS, literal_table(spark, contents, _CONTENTS_SCHEMA).orderBy("card_no"))
     draft.finish()
     reports.refresh_index()
     return reports.read(period, CONTENTS).select(F.lit(period.key).alias("report_month"), "*")
