@@ -15,7 +15,8 @@ from monthwise.functions.documents import json_scalar
 from monthwise.functions.numbers import percent
 from monthwise.operators.components import connected_components
 from monthwise.operators.joins import lookup
-from monthwise.operators.sessions import as_spans, merge_spans, with_next
+from monthwise.operators.ordering import with_next
+from monthwise.operators.sessions import as_spans, merge_spans
 from monthwise.operators.sketches import distinct_sketches, estimated_union
 from monthwise.operators.walks import reach_probabilities
 from monthwise.period import DateRange, Period
@@ -242,9 +243,10 @@ def page_moves(tracks: DataFrame, period: Period, gap: timedelta = SESSION_GAP)
         .where(F.col("tracked_at").isNotNull() & F.col("path").isNotNull())
         .distinct()
     )
+    in_time = F.col("next.tracked_at") <= F.col("tracked_at") + F.lit(gap)
     return (
-        with_next(views, ["user_id"], "tracked_at", ["track_id", "path"], "path", gap)
-        .groupBy("path", "next_path")
+        with_next(views, ["user_id"], ["tracked_at", "track_id", "path"])
+        .groupBy("path", F.when(in_time, F.col("next.path")).alias("next_path"))
         .agg(F.count("*").alias("moves"))
     )
 

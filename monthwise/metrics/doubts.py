@@ -30,10 +30,10 @@ BATCH_SIZE = 300
 
 
 def _mentions_among(texts: Column, source: str, short: int) -> Column:
-    long_enough = F.filter(F.transform(texts, strip_text), lambda text: F.length(text) > short)
-    return F.transform(
-        long_enough, lambda text: F.struct(F.lit(source).alias("source"), text.alias("mention"))
-    )
+    def candidate(text: Column) -> Column:
+        return F.struct(F.lit(source).alias("source"), strip_text(text).alias("mention"))
+
+    return F.filter(F.transform(texts, candidate), lambda found: F.length(found["mention"]) > short)
 
 
 def _offers_choices() -> Column:

@@ -4,24 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import month_key, month_of, previous_month_value, time_slot
+from monthwise.functions.dates import month_key, month_of, previous_month_value
 from monthwise.functions.numbers import finite, percent, ratio, wide
 from monthwise.functions.scores import DETRACTOR, PASSIVE, PROMOTER, nps_class
 from monthwise.metrics.business import monthly_totals
 from monthwise.operators.histograms import describe_histogram
-from monthwise.operators.joins import lookup
-from monthwise.operators.ordering import latest_rows, ranked
+from monthwise.operators.ordering import accumulate, latest_rows, ranked
 from monthwise.operators.presentation import stack
+from monthwise.operators.sessions import as_spans, merge_spans
 from monthwise.period import DateRange, Period, dated_within
 from monthwise.sources.tables import literal_table
 
 RECENT_DAYS = 30
+_TIMELINES = 256
 
 # Which version of a ticket is current: the latest load, with the other columns to settle ties.
 TICKET_PRECEDENCE = ("loaded_at", "resolution_time_hours", "reason", "created_at", "user_id")
@@ -88,19 +87,11 @@ def ticket_resolution_times(tickets: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def _class_counts(copies: Column | int = 1) -> list[Column]:
-    """Aggregates for ``responses`` and its three classes, each row counting ``copies`` times."""
-    kind = nps_class("score")
-    tests = {
-        "responses": F.lit(True),
-        "promoters": kind == PROMOTER,
-        "passives": kind == PASSIVE,
-        "detractors": kind == DETRACTOR,
-    }
-    return [
-        F.coalesce(F.sum(F.when(test, copies)), F.lit(0)).alias(name)
-        for name, test in tests.items()
-    ]
+def _class_counts() -> list[Column]:
+    """Aggregates for ``responses`` and its three classes."""
+    kinds = (PROMOTER, PASSIVE, DETRACTOR)
+    classes = [F.count_if(nps_class("score") == kind).alias(f"{kind}s") for kind in kinds]
+    return [F.count("*").alias("responses"), *classes]
 
 
 def _net_promoters() -> Column:
@@ -170,49 +161,58 @@ def nps_mom(responses: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def nps_by_ticket_reason(
-    responses: DataFrame, tickets: DataFrame, period: Period, recent_days: int = RECENT_DAYS
-) -> DataFrame:
-    """The month's score by the reasons of respondents' recent tickets, and for those without any.
+def _recent_ticket_bounds(tickets: DataFrame, look_back: timedelta) -> DataFrame:
+    """The moments at which a user starts (``sign`` -1) and stops (+1) having a recent ticket.
 
-    Responses are never paired with single tickets. Time is cut into blocks as long as the
-    look-back, and only each block's first and last ticket is kept per user and reason. A look-back
-    cannot fit between those two, so it holds a ticket exactly when it overlaps such a pair.
+    They are given per reason, and with opposite signs and ``had_ticket`` false for any reason.
     """
-    look_back = timedelta(days=recent_days)
-    days = period.days.widened(before=recent_days)
-    blocks = range((days.end - days.start) // look_back + 1)
-    created, block = F.col("created_at"), time_slot("created_at", look_back, since=days.start)
-
-    # Each ticket also counts under "any reason", which tells who had no recent ticket at all.
+    keys = ["user_id", "had_ticket", "reason"]
     contacts = (
-        tickets.where(days.contains("created_at") & F.col("user_id").isNotNull())
+        tickets.where(F.col("user_id").isNotNull())
         .withColumn("had_ticket", F.explode(F.lit([True, False])))
         .withColumn("reason", F.when(F.col("had_ticket"), F.col("reason")))
-        .groupBy("user_id", "had_ticket", "reason")
-        .agg(
-            *[F.min(F.when(block == n, created)).alias(f"first_{n}") for n in blocks],
-            *[F.max(F.when(block == n, created)).alias(f"last_{n}") for n in blocks],
-        )
     )
+    sign = F.when(F.col("had_ticket"), 1).otherwise(-1)
+    expiry = F.col("session_end") + F.lit(look_back + timedelta.resolution)
+    bounds = F.array(
+        F.struct(F.col("session_start").alias("moment"), (-sign).alias("sign")),
+        F.struct(expiry.alias("moment"), sign.alias("sign")),
+    )
+    runs = merge_spans(as_spans(contacts, keys, "created_at"), keys, look_back)
+    return runs.select(*keys, F.inline(bounds))
+
+
+def nps_by_ticket_reason(
+    responses: DataFrame, tickets: DataFrame, period: Period, recent_days: int = RECENT_DAYS
+) -> DataFrame:
+    """The month's score by the reasons of respondents' recent tickets, and for those without any.
+
+    Responses are never paired with tickets, which for a busy account would multiply the two. They
+    are counted along a timeline instead: those within a stretch of having a recent ticket are the
+    running count at its end less that at its start. Those in no stretch are what is left over.
+    """
+    relevant = tickets.where(period.days.widened(before=recent_days).contains("created_at"))
     answers = (
         responses.where(period.days.contains("response_date"))
-        .groupBy("user_id", "response_date", "score")
-        .agg(F.count("*").alias("copies"))
+        .groupBy("user_id", F.col("response_date").alias("moment"))
+        .agg(*_class_counts())
+    )
+    counts = ["responses", "promoters", "detractors"]
+    timelines = (
+        stack([_recent_ticket_bounds(relevant, timedelta(days=recent_days)), answers])
+        .fillna({"had_ticket": False, "sign": 0} | dict.fromkeys(counts, 0))
+        # Users can share a timeline, one after another, since only differences of counts matter.
+        .withColumn("timeline", F.pmod(F.xxhash64("user_id"), F.lit(_TIMELINES)))
     )
-    answered = F.col("response_date")
-    overlaps = [
-        (F.col(f"first_{n}") <= answered) & (F.col(f"last_{n}") >= answered - F.lit(look_back))
-        for n in blocks
-    ]
-    is_recent = F.coalesce(reduce(or_, overlaps), F.lit(False))
+    # A bound comes before the responses of the same moment.
+    order = ["user_id", "moment", F.col("sign") == 0, "reason"]
+    totals = [F.sum(F.col(name) + F.col("sign") * wide(f"{name}_before")) for name in counts]
     return (
-        lookup(answers, contacts, ["user_id"], "left")
-        .fillna({"had_ticket": False})
-        .where(F.col("had_ticket") == is_recent)
+        accumulate(timelines, ["timeline"], order, counts)
         .groupBy("had_ticket", "reason")
-        .agg(*_class_counts(F.col("copies")))
-        .select("had_ticket", "reason", "responses", "promoters", "detractors", _nps())
+        .agg(*[total.cast("long").alias(name) for name, total in zip(counts, totals)])
+        .where(F.col("responses") > 0)
+        .select("*", _nps())
     )
 
 

@@ -1,4 +1,4 @@
-"""Row numbers, ranks and running totals that never put a large group in one task.
+"""Row numbers, ranks, running totals and successors that never put a large group in one task.
 
 A plain window sorts each group on one core. Here a group is cut into ordered slices: each slice is
 accumulated on its own, and the totals of the slices before it are added afterwards.
@@ -54,21 +54,25 @@ def _accumulate_slices(
     )
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows cut into ranges of about equal size, numbered in order by ``_range``."""
+    # Range bounds come from a sample. Storing the rows fixes them for every reader and retry.
+    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def accumulate(
     summary: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
 ) -> DataFrame:
     """For each weight, add its sum over the group's earlier rows and over the whole group.
 
     The new columns are ``<weight>_before`` and ``<weight>_total``. This is for aggregated rows,
-    which ``order`` must tell apart. They are usually few, so their size is measured first, and
-    only a large summary is cut into ranges.
+    with few ties in ``order``. They are often few, so their size is measured first, and only a
+    large summary is cut into ranges.
     """
     summary = reusable(summary)
     if is_small(summary):
         return _accumulate_whole(summary, keys, order, weights)
-    ranges = summary.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    # Range bounds come from a sample. Storing the rows fixes them for every reader and retry.
-    stored = materialize(ranges)
+    stored = _in_ranges(summary, [*keys, *order])
     # Null keys match each other inside a struct, so their rows find their offsets too.
     grouped = stored.withColumn("_group", F.struct(F.lit(0), *keys))
     sliced = _accumulate_slices(grouped, ["_group"], ["_range"], order, weights, _accumulate_whole)
@@ -116,6 +120,33 @@ def numbered(
     )
 
 
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The ``keys`` and ``order`` columns, and as ``next`` the latter of the group's next row.
+
+    A large input is sorted in ranges, however it is grouped. Each range borrows the first row of
+    the following one, so that its own last row finds its successor.
+    """
+    columns, following = [*keys, *order], F.lead(F.struct(*order))
+    rows = rows.select(*columns)
+    if is_small(rows):
+        return rows.withColumn("next", following.over(Window.partitionBy(*keys).orderBy(*order)))
+    ranges = _in_ranges(rows, columns)
+    # This window holds one row per range.
+    borrowed = (
+        ranges.groupBy("_range")
+        .agg(F.min(F.struct(*columns)).alias("first"))
+        .select("first.*", F.lag("_range").over(Window.orderBy("_range")).alias("_range"))
+    )
+    in_range = Window.partitionBy(*keys, "_range").orderBy(*order)
+    return (
+        ranges.withColumn("_own", F.lit(True))
+        .unionByName(borrowed, allowMissingColumns=True)
+        .withColumn("next", following.over(in_range))
+        .where("_own")
+        .drop("_own", "_range")
+    )
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, spread_by: Column
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sessions and successive events, for logs in which one user may hold a large part of the rows."""
+"""Sessions, for logs in which one user may hold a large part of the rows."""
 
 from __future__ import annotations
 
@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.dates import time_slot
 
-# How many gaps make the stretch of one user's time that a single task sorts.
-_GAPS_PER_STRETCH = 8
-
 
 def as_spans(views: DataFrame, keys: Sequence[str], moment: str) -> DataFrame:
     """Each view as a session of its own, ready for :func:`merge_spans`."""
@@ -45,29 +42,3 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFr
         .groupBy(*keys, "session_start")
         .agg(*extent)
     )
-
-
-def with_next(
-    events: DataFrame,
-    keys: Sequence[str],
-    moment: str,
-    ties: Sequence[str],
-    value: str,
-    gap: timedelta,
-) -> DataFrame:
-    """Add ``next_<value>``: that of the key's next event, or null if none follows within ``gap``.
-
-    Each key's timeline is sorted in stretches of a few hours. Events in the first ``gap`` of a
-    stretch are also lent to the one before, so that its last event finds its successor.
-    """
-    width = gap * _GAPS_PER_STRETCH
-    own = time_slot(moment, width)
-    borrower = time_slot(F.col(moment) - F.lit(gap), width)
-    stretch = Window.partitionBy(*keys, "_stretch").orderBy(moment, *ties)
-    in_time = F.lead(moment).over(stretch) <= F.col(moment) + F.lit(gap)
-    return (
-        events.select("*", F.posexplode(F.sequence(own, borrower)).alias("_lent", "_stretch"))
-        .withColumn(f"next_{value}", F.when(in_time, F.lead(value).over(stretch)))
-        .where(F.col("_lent") == 0)
-        .drop("_lent", "_stretch")
-    )

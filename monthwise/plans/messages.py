@@ -52,8 +52,8 @@ class CleanLog:
         accepted, rejected = _split(load)
         together(
             load.sparkSession,
-            lambda: self.events.merge(accepted, ["event_date", "event_id"], _first_deliveries),
-            lambda: self.rejected.merge(rejected, ["event_id"], lambda rows: rows.distinct()),
+            lambda: self.events.merge(accepted, _first_deliveries),
+            lambda: self.rejected.merge(rejected, lambda rows: rows.distinct()),
         )
 
 
@@ -98,6 +98,4 @@ class RecipientStates:
             ],
         )
         extremes = [extreme(name).alias(name) for name, (_, extreme) in dates.items()]
-        self.table.merge(
-            load, RECIPIENT_KEY, lambda rows: rows.groupBy(*RECIPIENT_KEY).agg(*extremes)
-        )
+        self.table.merge(load, lambda rows: rows.groupBy(*RECIPIENT_KEY).agg(*extremes))

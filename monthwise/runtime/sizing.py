@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +46,6 @@ def useful_cores(rows: DataFrame) -> int:
     return max(1, min(_cores(rows), input_bytes(rows) // _MIN_TASK_BYTES))
 
 
-def writer_count(rows: DataFrame) -> int:
-    """How many tasks should write stored rows anew: all cores, or more to keep files modest."""
-    return max(_cores(rows), math.ceil(input_bytes(rows) / _MAX_TASK_BYTES))
-
-
 def across_cores(rows: DataFrame, unique_key: str) -> DataFrame:
     """Share out rows that are costly to parse, if their scan alone may leave cores idle.
 

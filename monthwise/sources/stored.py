@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from monthwise.runtime.concurrency import for_each
 from monthwise.runtime.folders import Location, materialize
-from monthwise.runtime.sizing import is_small, writer_count
+from monthwise.runtime.sizing import is_small
 from monthwise.sources.tables import literal_table
 
 MANIFEST = "_manifest.json"
@@ -88,13 +88,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the rows in place of the whole table, and return them as stored."""
-        self._write(self._gathered(rows), kept_parts={}, batch_id=None)
+        self._write(rows, kept_parts={}, batch_id=None)
         return self.read()
 
     def merge(
         self,
         load: DataFrame,
-        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         *,
         affects: Column | None = None,
@@ -102,10 +101,9 @@ class StoredTable:
     ) -> None:
         """Fold a load into the table.
 
-        ``combine`` reduces any mix of stored and new rows to the rows to keep, and never mixes rows
-        that differ in ``keys``. ``affects`` gives the shards that a new row can change, if that is
-        more than its own. A ``batch_id`` that has been merged already is skipped, which makes a
-        stream's replay harmless.
+        ``combine`` reduces any mix of stored and new rows to the rows to keep. ``affects`` gives
+        the shards that a new row can change, if that is more than its own. A ``batch_id`` that has
+        been merged already is skipped, which makes a stream's replay harmless.
         """
         version = current_version(self.root)
         notes = version.notes if version else {}
@@ -113,21 +111,16 @@ class StoredTable:
             # The stream's own state advances only if the batch is computed.
             load.write.format("noop").mode("append").save()
             return
-        parts = notes.get("parts")
-        if not parts:
-            self._write(self._gathered(combine(load)), {}, batch_id)
-        elif self._shard_by is None:
-            self._write(combine(self._rows(version, None).unionByName(load)), {}, batch_id)
-        else:
-            changes = materialize(combine(load))
-            shards = changes.select(self._shard_by if affects is None else affects).distinct()
+        parts = notes.get("parts", {})
+        touched = set(parts)
+        if parts and self._shard_by is not None:
+            load = materialize(combine(load))
+            shards = load.select(self._shard_by if affects is None else affects).distinct()
             touched = {shard for (shard,) in shards.collect()}
-            both = self._rows(version, touched).unionByName(changes)
-            # Both sides are reduced already, so ranges of keys are even. The one shuffle serves
-            # ``combine`` and also leaves each task with few shards to write.
-            merged = combine(both.repartitionByRange(writer_count(both), *keys))
-            kept_parts = {shard: part for shard, part in parts.items() if shard not in touched}
-            self._write(merged, kept_parts, batch_id)
+        if parts:
+            load = self._rows(version, touched).unionByName(load)
+        kept_parts = {shard: part for shard, part in parts.items() if shard not in touched}
+        self._write(combine(load), kept_parts, batch_id)
 
     def superseded(self) -> list[str]:
         """Older folders that the current version does not use, for a retention job to expire."""
@@ -149,13 +142,12 @@ class StoredTable:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
+    def _sharded(self, rows: DataFrame) -> DataFrame:
         """The rows arranged so that a shard gets few files, yet a large one has many writers."""
-        if self._shard_by is None:
-            return rows
+        rows = rows.withColumn(_SHARD, self._shard_by)
         if is_small(rows):
-            return rows.repartition(writer_count(rows), self._shard_by)
-        return rows.withColumn(_SHARD, self._shard_by).hint("rebalance", _SHARD).drop(_SHARD)
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, _SHARD)
+        return rows.hint("rebalance", _SHARD)
 
     def _write(self, rows: DataFrame, kept_parts: dict[str, str], batch_id: int | None) -> None:
         folder = begin_version(self.root)
@@ -163,7 +155,7 @@ class StoredTable:
             rows.write.parquet(folder.path)
             parts = {"all": folder.name}
         else:
-            rows.withColumn(_SHARD, self._shard_by).write.partitionBy(_SHARD).parquet(folder.path)
+            self._sharded(rows).write.partitionBy(_SHARD).parquet(folder.path)
             parts = {
                 name.removeprefix(f"{_SHARD}="): f"{folder.name}/{name}"
                 for name in folder.folders()

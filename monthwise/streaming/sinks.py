@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -78,7 +78,6 @@ class Sink:
     def keep_merged(
         self,
         rows: DataFrame,
-        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         shard_by: Column,
         affects: Column | None = None,
@@ -87,7 +86,7 @@ class Sink:
         table = StoredTable(rows.sparkSession, self.table_path, shard_by)
         table.create_if_absent(rows.schema)
         writer = rows.writeStream.foreachBatch(
-            lambda batch, n: table.merge(batch, keys, combine, affects=affects, batch_id=n)
+            lambda batch, n: table.merge(batch, combine, affects=affects, batch_id=n)
         )
         return self._start(table.spark, writer, table.read)
 

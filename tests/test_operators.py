@@ -16,9 +16,9 @@ from monthwise.operators import presentation, walks
 from monthwise.operators.components import connected_components
 from monthwise.operators.histograms import describe_histogram
 from monthwise.operators.joins import lookup
-from monthwise.operators.ordering import first_rows, numbered, ranked
+from monthwise.operators.ordering import first_rows, numbered, ranked, with_next
 from monthwise.operators.overlap import intersection_sizes
-from monthwise.operators.sessions import as_spans, merge_spans, with_next
+from monthwise.operators.sessions import as_spans, merge_spans
 from monthwise.runtime.sizing import is_small
 from monthwise.sources.tables import literal_table
 from tests.support import rows
@@ -145,13 +145,14 @@ def test_sessions_equal_a_scan_even_when_merged_in_parts(spark, timelines):
     assert rows(merge_spans(parts, ["user"], GAP)) == sorted(expected)
 
 
-def test_the_next_event_is_found_across_stretches(spark, timelines):
+def test_the_next_row_is_found_across_ranges(spark, any_size, timelines):
+    timelines += [("stuck clock", datetime(2026, 3, 1), number) for number in range(400)]
     expected = [
-        (*this, after[2] if after[0] == this[0] and after[1] - this[1] <= GAP else None)
+        (*this, after[1:] if after[0] == this[0] else None)
         for this, after in pairwise([*timelines, (None,)])
     ]
     views = literal_table(spark, timelines, "user string, moment timestamp_ntz, number int")
-    assert rows(with_next(views, ["user"], "moment", ["number"], "number", GAP)) == sorted(expected)
+    assert rows(with_next(views, ["user"], ["moment", "number"])) == sorted(expected)
 
 
 def test_intersections_span_several_words(spark, draw):

@@ -68,4 +68,8 @@ def test_nothing_is_broadcast_when_the_size_check_fails(plan, as_if_large, setti
 
 
 def test_a_large_lookup_is_salted(plan, as_if_large):
-    assert "_salt" in plan(experience.nps_by_ticket_reason)
+    assert "_salt" in plan(clickstream.visitor_identity_groups)
+
+
+def test_responses_are_not_joined_to_tickets(plan):
+    assert "Join" not in plan(experience.nps_by_ticket_reason)

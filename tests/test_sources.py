@@ -67,34 +67,34 @@ def add_up(frame):
 @pytest.fixture
 def stored(spark, tmp_path):
     by_initial = StoredTable(spark, str(tmp_path), shard_by=F.substring("key", 1, 1))
-    by_initial.merge(counts(spark, ant=1, bee=2), ["key"], add_up, batch_id=0)
+    by_initial.merge(counts(spark, ant=1, bee=2), add_up, batch_id=0)
     return by_initial
 
 
 def test_a_merge_rewrites_only_the_shards_it_touches(spark, stored):
     untouched = stored.read(["b"]).inputFiles()
-    stored.merge(counts(spark, ant=10, ape=3, cat=4), ["key"], add_up)
+    stored.merge(counts(spark, ant=10, ape=3, cat=4), add_up)
     assert rows(stored.read()) == [("ant", 11), ("ape", 3), ("bee", 2), ("cat", 4)]
     assert stored.read(["b"]).inputFiles() == untouched
     assert stored.superseded() == []
-    stored.merge(counts(spark, bee=1), ["key"], add_up)
+    stored.merge(counts(spark, bee=1), add_up)
     assert [Path(path).name for path in stored.superseded()] == ["v00000001"]
 
 
 def test_an_empty_load_changes_nothing(spark, stored):
-    stored.merge(counts(spark), ["key"], add_up)
+    stored.merge(counts(spark), add_up)
     assert rows(stored.read()) == [("ant", 1), ("bee", 2)]
 
 
 def test_a_merge_that_would_hide_stored_rows_is_refused(spark, stored):
     with pytest.raises(ValueError, match="not read"):
-        stored.merge(counts(spark, ape=3), ["key"], add_up, affects=F.lit("b"))
+        stored.merge(counts(spark, ape=3), add_up, affects=F.lit("b"))
     assert rows(stored.read()) == [("ant", 1), ("bee", 2)]
 
 
 def test_a_replayed_batch_changes_nothing(spark, stored):
     for _ in range(2):
-        stored.merge(counts(spark, ant=10), ["key"], add_up, batch_id=1)
+        stored.merge(counts(spark, ant=10), add_up, batch_id=1)
     assert rows(stored.read()) == [("ant", 11), ("bee", 2)]
 
 
@@ -103,9 +103,9 @@ def test_a_failed_merge_leaves_the_previous_table(spark, stored):
         return add_up(frame).where(F.assert_true(F.col("amount") <= 10, "disk full").isNull())
 
     with pytest.raises(Exception, match="disk full"):
-        stored.merge(counts(spark, ant=10), ["key"], fail_on_large_totals, batch_id=1)
+        stored.merge(counts(spark, ant=10), fail_on_large_totals, batch_id=1)
     assert rows(stored.read()) == [("ant", 1), ("bee", 2)]
-    stored.merge(counts(spark, ant=10), ["key"], add_up, batch_id=1)
+    stored.merge(counts(spark, ant=10), add_up, batch_id=1)
     assert rows(stored.read()) == [("ant", 11), ("bee", 2)]
 
 
