@@ -18,6 +18,9 @@ _OUTCOMES = ["reach", "leave"]
 # elimination, which takes no longer for a tight loop than for a loose one.
 BUSY_STATES = 500
 
+# Other states are swept once per move of the longest likely walk. Past this, give up with an error.
+MAX_SWEEPS = 200_000
+
 
 def _solve_block(states: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
     """Both outcomes' chances for one block, given what the moves out of it are worth."""
@@ -37,11 +40,15 @@ def _solve_block(states: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
 
     for outcome in _OUTCOMES:
         direct = states[outcome].to_numpy(float) / visits
-        chance, gain = np.zeros(size), 1.0
-        while gain > 1e-15:
+        chance = np.zeros(size)
+        for _ in range(MAX_SWEEPS):
             swept = direct + np.bincount(origin, share * chance[destination], size)
             swept[:busy] = settle @ swept[:busy]
             chance, gain = swept, (swept - chance).max()
+            if gain <= 1e-15:
+                break
+        else:
+            raise RuntimeError("some walks almost never end; leave out crawlers and try again")
         states[outcome] = chance.clip(0, 1)
     return states[["state", "visits", *_OUTCOMES]]
 

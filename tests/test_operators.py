@@ -9,6 +9,7 @@ from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -211,6 +212,25 @@ def test_reach_equals_the_solved_linear_system(spark, monkeypatch, draw, moves_p
     assert (found["goal"], found["island"]) == (1, 0)
 
 
+def walk_moves(spark, *observed):
+    moves = Counter(move for walk in observed for move in pairwise([*map(str, walk), None]))
+    counted = [(*move, count) for move, count in moves.items()]
+    return literal_table(spark, counted, "state string, next_state string, moves bigint")
+
+
+def test_reach_follows_a_long_chain_to_its_end(spark):
+    moves = walk_moves(spark, [*range(2000), "goal"], range(2000))
+    chances = walks.reach_probabilities(moves, "goal").where("state != 'goal'")
+    assert rows(chances, "reach") == [(0.5,)] * 2000
+
+
+def test_reach_fails_rather_than_return_unsettled_chances(spark, monkeypatch):
+    monkeypatch.setattr(walks, "MAX_SWEEPS", 100)
+    moves = walk_moves(spark, [*range(2000), *range(2000), "goal"])
+    with pytest.raises(PythonException, match="almost never end"):
+        walks.reach_probabilities(moves, "goal").collect()
+
+
 def test_cells_are_formatted_for_display(spark):
     data = [
         (1234567, Decimal("-1234.505"), 0.125, ""),
