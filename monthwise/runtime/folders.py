@@ -9,8 +9,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthwise.runtime.session import temporary_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a step is stored, nothing reads its shuffle files again. By default they would stay on the
+# executors' disks until a garbage collection happens to notice.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Location:
     """A file or folder on HDFS, an object store or the local disk."""
@@ -79,14 +85,49 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return Location(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def _store(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    folder._file_system.deleteOnExit(folder._handle)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them in shared scratch space, and read them back.
 
     The copy survives the loss of any executor. Unlike ``checkpoint()`` it keeps column pruning and
     tells the planner its true size. The folder made here goes away when the application ends.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder.path)
-    folder._file_system.deleteOnExit(folder._handle)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Workspace:
+    """The intermediate tables of one job, which go away when its ``with`` block ends.
+
+    Whatever the job returns must not read them, so pass that through ``materialize``.
+    """
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, Location]] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*[table for table, _ in self._tables])
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, and the shuffle files behind the rows are freed at once."""
+        folder = scratch_folder(rows.sparkSession, "step")
+        with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
+            table = _store(rows, folder)
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that no later step reads. Any that ``store`` did not make are left alone."""
+        released = {id(table) for table in tables}
+        for table, folder in self._tables:
+            if id(table) in released:
+                folder._file_system.cancelDeleteOnExit(folder._handle)
+                folder._file_system.delete(folder._handle, True)
+        self._tables = [entry for entry in self._tables if id(entry[0]) not in released]
