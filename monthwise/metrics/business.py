@@ -75,10 +75,13 @@ def daily_category_figures(payments: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def _by_revenue() -> list[Column]:
+    return [F.desc_nulls_last("revenue"), F.asc_nulls_first("category")]
+
+
 def _category_ranks(payments: DataFrame) -> DataFrame:
     totals = payments.groupBy(month_of("created_at").alias("month"), "category").agg(*_totals())
-    order = [F.desc_nulls_last("revenue"), F.asc_nulls_first("category")]
-    return ranked(totals, ["month"], order, totals=["transactions"])
+    return ranked(totals, ["month"], _by_revenue(), totals=["transactions"])
 
 
 def monthly_top_categories(
@@ -100,8 +103,39 @@ def monthly_top_categories(
 
 
 def top_categories(payments: DataFrame, period: Period, top: int = TOP_CATEGORIES) -> DataFrame:
-    """:func:`monthly_top_categories` of one month."""
-    return monthly_top_categories(payments, period.days, top).drop("month").orderBy("rank_no")
+    """:func:`monthly_top_categories` of one month, as one lazy plan with one scan.
+
+    The month's total travels as one more row, ahead of the leaders, so the window sees only those.
+    """
+    order = [F.desc("is_total"), *_by_revenue()]
+    shortlist = Window.orderBy(*order)
+    return (
+        payments.where(period.days.contains("created_at"))
+        .groupBy("category")
+        .agg(*_totals())
+        .rollup("category")
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            F.max("revenue").alias("revenue"),
+            F.grouping("category").alias("is_total"),
+        )
+        .orderBy(*order)
+        .limit(top + 1)
+        .withColumns(
+            {
+                "rank_no": F.row_number().over(shortlist) - 1,
+                "total": F.first("transactions").over(shortlist),
+            }
+        )
+        .where(F.col("rank_no") > 0)
+        .select(
+            "rank_no",
+            "category",
+            "transactions",
+            "revenue",
+            percent("transactions", "total", 2).alias("pct_transactions"),
+        )
+    )
 
 
 def category_rank_moves(payments: DataFrame, top: int = TOP_CATEGORIES) -> DataFrame:

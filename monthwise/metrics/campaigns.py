@@ -19,7 +19,8 @@ from monthwise.operators.ordering import ranked
 from monthwise.operators.overlap import intersection_sizes
 from monthwise.operators.sketches import distinct_sketches, estimated_union
 from monthwise.period import TREND_MONTHS, DateRange, Period, dated_within
-from monthwise.runtime.sizing import broadcast_if_small, reusable
+from monthwise.runtime.folders import materialize
+from monthwise.runtime.sizing import broadcast_if_small
 
 Stages = Mapping[str, Sequence[str]]
 
@@ -106,7 +107,7 @@ def campaign_trend(
 
 def series_matrix(trend: DataFrame, value: str = "open_rate") -> DataFrame:
     """The trend as a full grid of its months by its series, with null in the gaps."""
-    trend, series = reusable(trend), F.struct("country", "channel")
+    trend, series = materialize(trend), F.struct("country", "channel")
     # A series has at most one cell per calendar month, which bounds both collections.
     months = trend.agg(F.sort_array(F.collect_set("month"))).scalar()
     cells = F.map_from_entries(F.collect_list(F.struct("month", F.col(value).cast("double"))))

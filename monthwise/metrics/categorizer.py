@@ -16,7 +16,7 @@ from monthwise.functions.documents import parse_document
 from monthwise.functions.text import fold_batch
 from monthwise.metrics.doubts import BATCH_SIZE, OTHER_THEME, Themes, mention_order, nearby_rows
 from monthwise.operators.ordering import first_rows
-from monthwise.runtime.sizing import reusable
+from monthwise.runtime.folders import materialize
 
 # Takes a survey's key and its mentions, and replies with text that holds a JSON array of themes.
 Categorizer = Callable[[str, list[str]], str]
@@ -47,7 +47,7 @@ def mention_batches(mentions: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 
 def prompt_batches(mentions: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Each survey's batch as a bulleted list, with how many mentions there are in all."""
-    mentions = reusable(mentions)
+    mentions = materialize(mentions)
     totals = mentions.groupBy("survey").agg(F.count("*").alias("total_mentions"))
     return totals.join(mention_batches(mentions, size), "survey").select(
         "survey",

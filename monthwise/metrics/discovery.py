@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.text import first_match
 from monthwise.runtime.folders import materialize
-from monthwise.runtime.sizing import broadcast_if_small, reusable
+from monthwise.runtime.sizing import broadcast_if_small
 from monthwise.sources.service import LISTING_ORDER, definition_questions, listing_entries
 
 # The question ids to assume when a definition suggests nothing better.
@@ -84,7 +84,7 @@ def suggest_surveys(
     specs: DataFrame, pages: DataFrame, keywords: Sequence[str], count: int = SUGGESTIONS
 ) -> DataFrame:
     """For each configured survey that is not listed, the first listed names with a keyword."""
-    entries = reusable(listing_entries(pages))
+    entries = materialize(listing_entries(pages))
     shortlist = (
         entries.where(first_match("name", {"similar": keywords}).isNotNull())
         .orderBy(*LISTING_ORDER)

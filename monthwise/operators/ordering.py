@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthwise.runtime.folders import materialize
-from monthwise.runtime.sizing import is_small, reusable
+from monthwise.runtime.sizing import is_small
 
 # Records are numbered in blocks of 2**16 positions, which bounds what one task has to sort.
 _BLOCK_BITS = 16
@@ -60,25 +60,34 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
 
-def accumulate(
-    summary: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
+def accumulate_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
 ) -> DataFrame:
     """For each weight, add its sum over the group's earlier rows and over the whole group.
 
-    The new columns are ``<weight>_before`` and ``<weight>_total``. This is for aggregated rows,
-    with few ties in ``order``. They are often few, so their size is measured first, and only a
-    large summary is cut into ranges.
+    The new columns are ``<weight>_before`` and ``<weight>_total``. The rows are sorted in ranges,
+    so ``order`` should have few ties.
     """
-    summary = reusable(summary)
-    if is_small(summary):
-        return _accumulate_whole(summary, keys, order, weights)
-    stored = _in_ranges(summary, [*keys, *order])
+    stored = _in_ranges(rows, [*keys, *order])
     # Null keys match each other inside a struct, so their rows find their offsets too.
     grouped = stored.withColumn("_group", F.struct(F.lit(0), *keys))
     sliced = _accumulate_slices(grouped, ["_group"], ["_range"], order, weights, _accumulate_whole)
     return sliced.drop("_group")
 
 
+def accumulate(
+    summary: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
+) -> DataFrame:
+    """:func:`accumulate_in_ranges` for aggregated rows, which are often few.
+
+    They are stored first, whatever the size of their input. If they then turn out to fit in one
+    task, they need no ranges.
+    """
+    stored = materialize(summary)
+    plan = _accumulate_whole if is_small(stored) else accumulate_in_ranges
+    return plan(stored, keys, order, weights)
+
+
 def ranked(
     summary: DataFrame,
     keys: Sequence[str],
@@ -109,7 +118,7 @@ def numbered(
     slices = {"_block": F.shiftright(position, _BLOCK_BITS)}
     if section is not None:
         slices = {"_section": section} | slices
-    sliced = reusable(rows).withColumns(slices | {"_one": F.lit(1)})
+    sliced = materialize(rows).withColumns(slices | {"_one": F.lit(1)})
     counted = _accumulate_slices(
         sliced, keys, list(slices), [position, place], ["_one"], accumulate
     )
@@ -123,14 +132,11 @@ def numbered(
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The ``keys`` and ``order`` columns, and as ``next`` the latter of the group's next row.
 
-    A large input is sorted in ranges, however it is grouped. Each range borrows the first row of
+    The rows are sorted in ranges, however they are grouped. Each range borrows the first row of
     the following one, so that its own last row finds its successor.
     """
     columns, following = [*keys, *order], F.lead(F.struct(*order))
-    rows = rows.select(*columns)
-    if is_small(rows):
-        return rows.withColumn("next", following.over(Window.partitionBy(*keys).orderBy(*order)))
-    ranges = _in_ranges(rows, columns)
+    ranges = _in_ranges(rows.select(*columns), columns)
     # This window holds one row per range.
     borrowed = (
         ranges.groupBy("_range")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.runtime.folders import materialize
-
 SMALL_BYTES = 8 << 20
 
 # The least and the most stored input that is worth one task.
@@ -32,11 +30,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """Rows that several steps will read: stored once, unless their input is cheap to read again."""
-    return rows if is_small(rows) else materialize(rows)
-
-
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
