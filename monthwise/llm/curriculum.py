@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.expressions import let, words
 from monthwise.llm.rows import attach_once, lookup_hot, row_key
-from monthwise.operators.ordering import accumulate, ranked
+from monthwise.operators.ordering import accumulate, accumulate_in_ranges, ranked
 from monthwise.runtime.folders import Workspace, materialize
 
 # From a table of ``source`` and ``source_size``, the same rows with a ``schedule`` array added.
@@ -183,11 +183,11 @@ def training_order(plan: DataFrame) -> DataFrame:
     """A plan's rows once per reading, with ``epoch``, ``time`` and ``position``.
 
     ``position`` is the exact number of words that training has read before. It comes from sorting
-    the readings by time, in ranges; ties go by source and id. A document that is never read keeps
-    one row, in which all three are null.
+    the readings by time, in ranges; ties go by id. A document that is never read keeps one row, in
+    which all three are null.
     """
     readings = plan.select("*", F.posexplode("times").alias("epoch", "time")).drop("times")
-    placed = accumulate(readings, [], ["time", "source", "row_key", "copy", "epoch"], ["size"])
+    placed = accumulate_in_ranges(readings, [], ["time", "row_key", "copy", "epoch"], ["size"])
     unread = plan.where(F.size("times") == 0).drop("times")
     return placed.select(*readings.columns, F.col("size_before").alias("position")).unionByName(
         unread, allowMissingColumns=True
