@@ -1,14 +1,17 @@
 """Quality filtering: plain rules, then a likelihood ratio between trusted and raw text.
 
 The ratio follows Xie et al., "Data Selection for Language Models via Importance Resampling" (2023):
-words and word pairs are hashed into buckets, and each corpus is a multinomial over the buckets.
+n-grams are hashed into buckets, and each corpus is a multinomial over the buckets. The n-grams are
+words, pairs of words, and the last characters of those pairs. The third kind is few enough to be
+learned from little trusted text, and shows how a text is punctuated in any language.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +29,8 @@ class QualityRules:
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
-    # In nats per n-gram: the average n-gram may be about a sixth less likely in trusted text.
-    min_log_ratio: float = -0.18
+    # In nats per n-gram: the average n-gram may be up to a quarter less likely in trusted text.
+    min_log_ratio: float = math.log(3 / 4)
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_documents: int = 50_000) -> DataFrame:
@@ -51,16 +54,23 @@ def _word_hashes(all_words: Column) -> Column:
     return F.transform(all_words, lambda word: F.xxhash64(word))
 
 
-def _window_hashes(hashes: Column, width: int) -> Column:
-    """A hash for every run of ``width`` words."""
-    starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - width + 1, F.lit(0)))
+def _window_hashes(items: Column, width: int) -> Column:
+    """A hash for every run of ``width`` items."""
+    starts = F.slice(items, 1, F.greatest(F.size(items) - width + 1, F.lit(0)))
     return F.transform(
-        starts, lambda first, at: F.xxhash64(first, *[hashes[at + n] for n in range(1, width)])
+        starts, lambda first, at: F.xxhash64(first, *[items[at + n] for n in range(1, width)])
     )
 
 
-def _ngrams(hashes: Column) -> Column:
-    return F.concat(hashes, _window_hashes(hashes, 2))
+def _ngrams(all_words: Column, hashes: Column) -> Column:
+    endings = F.transform(all_words, lambda word: F.substring(word, -1, 1))
+    ending_pairs = let(endings, lambda found: _window_hashes(found, 2))
+    return F.concat(hashes, _window_hashes(hashes, 2), ending_pairs)
+
+
+def _from_words(text: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body`` of the text's words and their hashes."""
+    return let(words(text), lambda found: let(_word_hashes(found), partial(body, found)))
 
 
 def _bucket(ngram: Column, buckets: int) -> Column:
@@ -69,31 +79,31 @@ def _bucket(ngram: Column, buckets: int) -> Column:
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> dict[int, int]:
     """How many n-grams fall into each bucket; at most ``buckets`` entries."""
-    ngrams = docs.select(F.explode_outer(let(_word_hashes(words("text")), _ngrams)).alias("ngram"))
+    ngrams = docs.select(F.explode_outer(_from_words(F.col("text"), _ngrams)).alias("ngram"))
     counts = ngrams.groupBy(_bucket(F.col("ngram"), buckets).alias("bucket")).count()
     return {bucket: count for bucket, count in counts.collect() if bucket is not None}
 
 
 def fit_log_ratios(
-    raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, prior: float = 5.0
+    raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, prior: float = 4.0
 ) -> list[float]:
     """Per bucket, the log of its probability in ``trusted`` text over that in all ``raw`` text.
 
-    Each raw bucket gets ``prior`` extra counts, and each trusted one the same share of its own
+    Each trusted bucket gets ``prior`` extra counts, and each raw one the same share of its own
     total, so a bucket with little evidence weighs about nothing. Without trusted or raw words, all
     ratios are 0.
     """
     in_raw, in_trusted = _bucket_counts(raw, buckets), _bucket_counts(trusted, buckets)
     if not in_raw or not in_trusted:
         return [0.0]
-    scale = sum(in_raw.values()) / sum(in_trusted.values())
+    scale = sum(in_trusted.values()) / sum(in_raw.values())
     return [
-        round(math.log((in_trusted.get(n, 0) * scale + prior) / (in_raw.get(n, 0) + prior)), 4)
+        round(math.log((in_trusted.get(n, 0) + prior) / (in_raw.get(n, 0) * scale + prior)), 4)
         for n in range(buckets)
     ]
 
 
-def _mean_log_ratio(ngrams: Column, log_ratios: Sequence[float]) -> Column:
+def _mean_log_ratio(log_ratios: Sequence[float], ngrams: Column) -> Column:
     table = array_literal(log_ratios, "double")
     total = F.aggregate(
         ngrams, F.lit(0.0), lambda so_far, ngram: so_far + table[_bucket(ngram, len(log_ratios))]
@@ -144,7 +154,7 @@ def _judgement(text: Column, log_ratios: Sequence[float], rules: QualityRules) -
             **{name: count.cast("long") for name, count in counts.items()},
             base_failed=F.lit(False),
             kept=F.lit(True),
-            log_ratio=let(_ngrams(hashes), lambda ngrams: _mean_log_ratio(ngrams, log_ratios)),
+            log_ratio=let(_ngrams(all_words, hashes), partial(_mean_log_ratio, log_ratios)),
         )
 
     def judge(measures: Column) -> Column:
@@ -154,10 +164,7 @@ def _judgement(text: Column, log_ratios: Sequence[float], rules: QualityRules) -
         kept = ~failed & (measures["log_ratio"] >= rules.min_log_ratio)
         return measures.withField("base_failed", failed).withField("kept", kept)
 
-    def from_words(all_words: Column) -> Column:
-        return let(_word_hashes(all_words), lambda hashes: measure(all_words, hashes))
-
-    return let(let(words(text), from_words), judge)
+    return let(_from_words(text, measure), judge)
 
 
 def judge_quality(
@@ -171,7 +178,7 @@ def judge_quality(
     - ``n_repeat_words``: words in a window that occurs twice or more, first occurrence included.
     - ``base_failed``: the text is too short or too repetitive.
     - ``kept``: it did not fail, and its ratio is at least the threshold.
-    - ``log_ratio``: the mean of ``log_ratios`` over its words and word pairs.
+    - ``log_ratio``: the mean of ``log_ratios`` over its n-grams.
 
     These replace any columns of the same names; others pass through. A null or empty text has no
     words and a ratio of 0, and fails. Repeated rows are each judged, and no rows give no rows. The
