@@ -65,24 +65,24 @@ def ticket_resolution_times(tickets: DataFrame, period: Period) -> DataFrame:
     """Per reason: the month's tickets, those still open, and the median minutes to resolve one.
 
     Unlike the ticket card, this counts a ticket once, in its current version, and its median is not
-    dragged up by a few very slow cases. Negative times are errors and are left out of the median.
+    dragged up by a few very slow cases. Negative and endless times are errors and are left out of
+    the median, which is exact: no time is rounded.
     """
     hours = F.col("resolution_time_hours")
-    minutes = F.when(hours >= 0, F.rint(hours * 60).try_cast("int")).alias("minutes")
     histogram = (
         current_tickets(tickets)
         .where(period.days.contains("created_at"))
-        .select("reason", hours, minutes)
-        .groupBy("reason", "minutes")
+        .select("reason", hours, F.when(hours >= 0, finite(hours)).alias("hours"))
+        .groupBy("reason", "hours")
         .agg(
-            F.count("minutes").alias("timed"),
+            F.count("hours").alias("timed"),
             F.count("*").alias("tickets"),
             F.count_if(hours.isNull()).alias("still_open"),
         )
     )
     counts = [F.sum(name).alias(name) for name in ("tickets", "still_open")]
-    median = F.col("lower_middle") / 2 + F.col("upper_middle") / 2
-    return describe_histogram(histogram, ["reason"], "minutes", "timed", *counts).select(
+    median = (F.col("lower_middle") / 2 + F.col("upper_middle") / 2) * 60
+    return describe_histogram(histogram, ["reason"], "hours", "timed", *counts).select(
         "reason", "tickets", "still_open", median.alias("median_minutes")
     )
 

@@ -16,10 +16,12 @@ def describe_histogram(
 ) -> DataFrame:
     """Per group: ``size``, ``total``, ``lowest``, ``highest`` and the two middle values.
 
-    ``histogram`` has one row per group and integer ``value``, with its ``count``, which must be 0
-    for a null value. ``lower_middle`` and ``upper_middle`` are equal for an odd size, and their
-    mean is the exact median. Spark's own ``median`` holds all of a group's different values in the
-    memory of one task; this does not. ``others`` are further aggregates to compute on the way.
+    ``histogram`` has one row per group and ``value``, with its ``count``, which must be 0 for a
+    null value. ``total`` is meant for integers.
+
+    ``lower_middle`` and ``upper_middle`` are equal for an odd size, and their mean is the exact
+    median. Spark's own ``median`` holds all of a group's different values in the memory of one
+    task; this does not. ``others`` are further aggregates to compute on the way.
     """
     passed = F.col(f"{count}_before") * 2
     reached = passed + F.col(count) * 2

@@ -102,8 +102,8 @@ QUALIFY row_number() OVER (
 
 TICKET_RESOLUTION_TIMES = f"""
 SELECT reason, count(*) AS tickets, count(*) - count(resolution_time_hours) AS still_open,
-       median(TRY_CAST(round_even(resolution_time_hours * 60, 0) AS INT))
-           FILTER (resolution_time_hours >= 0) AS median_minutes
+       60 * median(resolution_time_hours)
+           FILTER (resolution_time_hours >= 0 AND isfinite(resolution_time_hours)) AS median_minutes
 FROM ({CURRENT_TICKETS}) WHERE {in_march("created_at")} GROUP BY reason
 """
 
