@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,11 @@ def once(value: Column) -> Column:
     and not nested in another expression.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing the value once per row, inside any expression.
+
+    Otherwise Spark recomputes a value for every element of an array function that mentions it.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from monthwise.functions.columns import as_column, let
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -15,6 +17,16 @@ _STRICT = {
 _NUMBER_OR_BOOLEAN = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false"
 
 
+def _stays_inside(text: Column) -> Column:
+    """Whether the text is a single value when put in an array, rather than closing that array.
+
+    The element after it is its own hash, which no text can contain.
+    """
+    seal = F.sha2(text, 256)
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    return ~text.contains("]") | (F.get_json_object(sealed, "$[1]") == seal)
+
+
 def parse_document(text: Column | str, data_type: str) -> Column:
     """The text as ``data_type`` if it is exactly one JSON value of that shape, otherwise null.
 
@@ -22,18 +34,20 @@ def parse_document(text: Column | str, data_type: str) -> Column:
     of a damaged one. Here the text goes into an envelope, which keeps its own shape only if the
     text is a single well-formed value.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit(',null],"closed":true}')),
-        f"content array<{data_type}>, closed boolean, damage string",
-        _STRICT,
-    )
 
     def content(parsed: Column) -> Column:
         whole = parsed["closed"] & parsed["damage"].isNull() & (F.size(parsed["content"]) == 2)
         return F.when(whole, F.get(parsed["content"], 0))
 
-    # The one-element array gives the envelope a name, so that it is parsed only once.
-    return F.get(F.transform(F.array(envelope), content), 0)
+    def parse(document: Column) -> Column:
+        envelope = F.from_json(
+            F.concat(F.lit('{"content":['), document, F.lit(',null],"closed":true}')),
+            f"content array<{data_type}>, closed boolean, damage string",
+            _STRICT,
+        )
+        return F.when(_stays_inside(document), let(envelope, content))
+
+    return let(as_column(text), parse)
 
 
 def string_value(value: Column) -> Column:
@@ -46,14 +60,15 @@ def json_scalar(text: Column | str, member: str) -> Column:
 
     It is null if the JSON is malformed anywhere, or the member is absent, null or a container.
     """
-    if not re.fullmatch(r"[\w -]+", member):
+    if not re.fullmatch(r"[\w -]+", member) or max(member) > "\uffff":
         raise ValueError(f"unsupported JSON member name: {member!r}")
+    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in member)
     # Quoting keeps the spelling of a number, which parsing would normalise.
-    quoted = F.regexp_replace(text, rf'("{member}"\s*:\s*)({_NUMBER_OR_BOOLEAN})', '$1"$2"')
+    quoted = F.regexp_replace(text, rf'("{spellings}"\s*:\s*)({_NUMBER_OR_BOOLEAN})', '$1"$2"')
     value = parse_document(quoted, f"struct<`{member}`: variant>")[member]
 
     def scalar(found: Column) -> Column:
         is_container = F.substring_index(F.schema_of_variant(found), "<", 1).isin("OBJECT", "ARRAY")
         return F.when(~is_container, found.cast("string"))
 
-    return F.get(F.transform(F.array(value), scalar), 0)
+    return let(value, scalar)

@@ -13,13 +13,27 @@ from monthwise.runtime.sizing import across_cores
 
 LISTING_ORDER = ("page_offset", "place")
 
-_PAGE = "struct<result: struct<elements: array<variant>>>"
+_ELEMENT = "struct<id: variant, name: variant>"
 _QUESTION = "struct<questionText: string, questionType: struct<type: string, selector: string>>"
 
 
-def _page_elements() -> Column:
-    """The page's elements; null if the page is unreadable."""
-    return parse_document("body", _PAGE)["result"]["elements"]
+def _page_elements(element_type: str = "string") -> Column:
+    """The page's elements; null if the page is unreadable or one of them has another shape."""
+    page = f"struct<result: struct<elements: array<{element_type}>>>"
+    return parse_document("body", page)["result"]["elements"]
+
+
+def _listed_surveys() -> Column:
+    """The id and name of each element. Its other members are skipped, whatever they hold."""
+
+    def read_alone(text: Column, place: Column) -> Column:
+        # As text, an object looks the same as a string that spells one out.
+        is_object = F.call_function(
+            "get_json_object", F.col("body"), F.format_string("$.result.elements[%d].id", place)
+        ).isNotNull()
+        return F.when(is_object, F.from_json(text, _ELEMENT))
+
+    return F.coalesce(_page_elements(_ELEMENT), F.transform(_page_elements(), read_alone))
 
 
 def _definition(questions_type: str = "string") -> Column:
@@ -41,11 +55,11 @@ def listing_entries(pages: DataFrame) -> DataFrame:
     """``survey_id`` and ``name`` of every element that has both, with its page and place."""
 
     def member(name: str) -> Column:
-        return once(string_value(F.try_variant_get("element", f"$.{name}", "variant")))
+        return once(string_value(F.col("element")[name]))
 
     return (
         across_cores(pages, "page_offset")
-        .select("page_offset", F.posexplode(_page_elements()).alias("place", "element"))
+        .select("page_offset", F.posexplode(_listed_surveys()).alias("place", "element"))
         .select(*LISTING_ORDER, member("id").alias("survey_id"), member("name").alias("name"))
         .dropna(subset=["survey_id", "name"])
     )

@@ -173,6 +173,8 @@ def test_a_json_scalar_is_read_as_written_from_valid_json_only(spark):
         '{"step":"1\\u00301"}': "101",
         '{"st\\u0065p": 101}': "101",
         '{"step": 101.0}': "101.0",
+        '{"\\u0073te\\u0070": 101.0}': "101.0",
+        '{"list": [[], "]"], "step": 101}': "101",
         '{"step": 1.50E+2}': "1.50E+2",
         '{"step": -0}': "-0",
         '\n{"step" :\tfalse} ': "false",
@@ -190,6 +192,8 @@ def test_a_json_scalar_is_read_as_written_from_valid_json_only(spark):
         '{"step": 101}, "x": 1',
         '{"step": 101}], "x": [1',
         '{"step": 101}],"closed":true}',
+        '{"step":101},null],"closed":true} junk',
+        '{"step":101}],"content":[{"step":101}',
         '{"step": 101.}',
     ]
     check(spark, lambda text: json_scalar(text, "step"), scalars | dict.fromkeys(others))
