@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
 from functools import reduce
 
@@ -17,6 +18,8 @@ DISPLAY_DECIMALS = 2
 # The kinds of chart, and whether each draws all series or only the first.
 DRAWS_ALL_SERIES = {"line": True, "bar_grouped": True, "doughnut": False, "bar_horizontal": False}
 
+_MEAN_WORDS = frozenset({"mean", "avg"})
+
 
 def stack(tables: Sequence[DataFrame]) -> DataFrame:
     """All rows of all tables, with null in the columns that a table lacks."""
@@ -75,7 +78,8 @@ def chart_series(
     """A result as one row per point and series of a chart.
 
     The series are the numeric columns apart from those in ``skip``. They are chosen by type, so a
-    series that starts with a null is still drawn.
+    series that starts with a null is still drawn. A horizontal bar draws the first mean, a column
+    with "mean" or "avg" as a word of its name, if there is one.
     """
     if chart not in DRAWS_ALL_SERIES:
         raise ValueError(f"chart must be one of {', '.join(DRAWS_ALL_SERIES)}, not {chart!r}")
@@ -86,6 +90,8 @@ def chart_series(
     ]
     if not series:
         raise ValueError("the result has no numeric column to draw")
+    if chart == "bar_horizontal":
+        series.sort(key=lambda name: _MEAN_WORDS.isdisjoint(re.split(r"[\W_]+", name.lower())))
     cells = [
         F.struct(F.lit(name).alias("series"), verbatim(name).cast("double").alias("value"))
         for name in (series if DRAWS_ALL_SERIES[chart] else series[:1])

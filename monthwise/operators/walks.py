@@ -1,121 +1,183 @@
-"""The chance that a random walk reaches a target state before it ends."""
+"""The chance that a random walk reaches a target state before it ends.
+
+The chances solve a sparse linear system. States with a single way onward are first folded into the
+states that lead to them, in a logarithmic number of steps. The rest is solved by restarted GMRES,
+whose vectors are table columns and whose matrix product is a join and an aggregate.
+"""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.operators.joins import lookup
-from monthwise.runtime.folders import materialize
-
-_OUTCOMES = ["reach", "leave"]
-
-# Only much-visited states can trap a walk for long. This many are kept in one block and solved by
-# elimination, which takes no longer for a tight loop than for a loose one.
-BUSY_STATES = 500
-
-# Other states are swept once per move of the longest likely walk. Past this, give up with an error.
-MAX_SWEEPS = 200_000
-
-
-def _solve_block(states: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-    """Both outcomes' chances for one block, given what the moves out of it are worth."""
-    states = states.sort_values(["visits", "state"], ascending=[False, True], ignore_index=True)
-    size, busy = len(states), min(len(states), BUSY_STATES)
-    visits = states["visits"].to_numpy(float)
-    names = pd.Index(states["state"])
-    origin, destination = names.get_indexer(moves["state"]), names.get_indexer(moves["next_state"])
-    share = moves["moves"].to_numpy(float) / visits[origin]
-
-    among_busy = (origin < busy) & (destination < busy)
-    system = np.eye(busy)
-    system[origin[among_busy], destination[among_busy]] -= share[among_busy]
-    # The transpose needs no pivoting, which keeps impossible outcomes at exactly zero.
-    settle = np.linalg.inv(system.T).T
-    origin, destination, share = origin[~among_busy], destination[~among_busy], share[~among_busy]
-
-    for outcome in _OUTCOMES:
-        direct = states[outcome].to_numpy(float) / visits
-        chance = np.zeros(size)
-        for _ in range(MAX_SWEEPS):
-            swept = direct + np.bincount(origin, share * chance[destination], size)
-            swept[:busy] = settle @ swept[:busy]
-            chance, gain = swept, (swept - chance).max()
-            if gain <= 1e-15:
-                break
-        else:
-            raise RuntimeError("some walks almost never end; leave out crawlers and try again")
-        states[outcome] = chance.clip(0, 1)
-    return states[["state", "visits", *_OUTCOMES]]
-
-
-def reach_probabilities(
-    moves: DataFrame,
-    target: str,
-    *,
-    moves_per_block: int = 1_000_000,
-    tolerance: float = 1e-10,
-    max_passes: int = 1_000,
+from monthwise.runtime.folders import Workspace, materialize
+
+# Vectors that GMRES keeps before it restarts. This bounds a row's width, not the accuracy.
+_BASIS_SIZE = 40
+
+# A chance of staying on a passage that no longer shows in a double.
+_NEGLIGIBLE = 1e-18
+
+
+def _followed_to_the_end(passages: DataFrame, work: Workspace) -> DataFrame:
+    """Each passage's ``reach`` up to the next junction, and the ``share`` of walks that get there.
+
+    Every step doubles the stretch that a row covers. On a loop the share dwindles to nothing.
+    """
+    passages = work.store(passages.withColumn("moved", F.lit(True)))
+    while not passages.where(F.col("moved") & (F.col("share") > _NEGLIGIBLE)).isEmpty():
+        previous, passages = passages, work.store(_through(passages.drop("moved"), passages))
+        work.release(previous)
+    return passages.drop("moved")
+
+
+def _through(steps: DataFrame, passages: DataFrame) -> DataFrame:
+    """The steps, each extended by the passage that it leads into, if it does (``moved``)."""
+    ahead = F.struct("reach", "share", "next_state").alias("ahead")
+    entrances = passages.select(F.col("state").alias("next_state"), ahead)
+    moved, share = F.col("ahead").isNotNull(), F.col("share")
+    extended = {
+        "reach": F.col("reach") + share * F.coalesce("ahead.reach", F.lit(0.0)),
+        "share": share * F.coalesce("ahead.share", F.lit(1.0)),
+        "next_state": F.when(moved, F.col("ahead.next_state")).otherwise(F.col("next_state")),
+        "moved": moved,
+    }
+    return lookup(steps, entrances, ["next_state"], "left").withColumns(extended).drop("ahead")
+
+
+def _with_product(states: DataFrame, flows: DataFrame, vector: Column) -> DataFrame:
+    """Add ``product``: the mean of the vector over the states that each state's walks go on to."""
+    values = states.select(F.col("state").alias("next_state"), vector.alias("value"))
+    sums = (
+        lookup(flows, values, ["next_state"])
+        .groupBy("state")
+        .agg(F.sum(F.col("flow") * F.col("value")).alias("product"))
+    )
+    product = F.coalesce(F.col("product") / F.col("weight"), F.lit(0.0))
+    return states.join(sums, "state", "left").withColumn("product", product)
+
+
+def _mix(weights: Sequence[float]) -> Column:
+    """A weighted sum of the first vectors of the basis."""
+    terms = F.transform(F.lit([float(w) for w in weights]), lambda w, n: w * F.col("basis")[n])
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _dot_products(states: DataFrame) -> np.ndarray:
+    """Those of the basis and the product (rows) with the newest vector and the product (columns)."""
+    weighted = F.col("weight") * F.col("value")
+    sums = (
+        states.select("*", F.posexplode(F.array_append("basis", F.col("product"))))
+        .withColumnRenamed("col", "value")
+        .groupBy("pos")
+        .agg(F.sum(weighted * F.element_at("basis", -1)), F.sum(weighted * F.col("product")))
+    )
+    return np.array(sorted(sums.collect()))[:, 1:]
+
+
+def _improve(
+    states: DataFrame, flows: DataFrame, norm: float, goal: float, work: Workspace
 ) -> DataFrame:
+    """One cycle of GMRES: a better ``chance``, given its ``residual`` and the residual's norm."""
+    states = states.withColumn("basis", F.array(F.col("residual") / norm)).drop("residual")
+    gram, arnoldi = np.eye(_BASIS_SIZE), np.zeros((_BASIS_SIZE + 1, _BASIS_SIZE))
+    stored = None
+    for size in range(1, _BASIS_SIZE + 1):
+        previous = stored
+        stored = work.store(_with_product(states, flows, F.element_at("basis", -1)))
+        work.release(previous)
+        dots = _dot_products(stored)
+        # Projecting by the measured Gram matrix keeps rounding errors from piling up.
+        gram[size - 1, :size] = gram[:size, size - 1] = dots[:size, 0]
+        parts = np.linalg.lstsq(gram[:size, :size], dots[:size, 1])[0]
+        rest = np.sqrt(max(dots[size, 1] - parts @ dots[:size, 1], 0))
+        arnoldi[: size + 1, size - 1] = [*parts, rest]
+
+        system = np.eye(size + 1, size) - arnoldi[: size + 1, :size]
+        wanted = norm * np.eye(size + 1)[0]
+        step = np.linalg.lstsq(system, wanted)[0]
+        if np.linalg.norm(system @ step - wanted) <= goal or rest**2 <= 1e-12 * dots[size, 1]:
+            break
+        newest = (F.col("product") - _mix(parts)) / float(rest)
+        states = stored.withColumn("basis", F.array_append("basis", newest)).drop("product")
+    return stored.withColumn("chance", F.col("chance") + _mix(step)).drop("basis", "product")
+
+
+def _solve(junctions: DataFrame, flows: DataFrame, tolerance: float, work: Workspace) -> DataFrame:
+    """Each junction's ``chance``, such that weight * chance = reach + sum(flow * next chance).
+
+    No state is entered more often than it is visited. With states weighted by their visits the
+    system is therefore positive definite, and every cycle lowers the residual until rounding stops
+    it. States that cannot reach the target are zero in every vector, and so stay exactly zero.
+    """
+    weight, states, best = F.col("weight"), junctions.withColumn("chance", F.lit(0.0)), np.inf
+    residual = F.col("reach") / weight + F.col("product") - F.col("chance")
+
+    def with_residual(rows: DataFrame) -> DataFrame:
+        found = _with_product(rows, flows, F.col("chance")).withColumn("residual", residual)
+        return work.store(found.drop("product"))
+
+    states = with_residual(states)
+    while True:
+        totals = states.agg(F.sum(weight * F.col("residual") ** 2), F.sum(weight)).first()
+        norm, scale = (float(np.sqrt(total or 0)) for total in totals)
+        if norm <= tolerance * scale or norm >= best:
+            return states.select("state", "chance")
+        with Workspace() as cycle:
+            better = _improve(states, flows, norm, tolerance * scale / 2, cycle)
+            previous, states, best = states, with_residual(better), norm
+        work.release(previous)
+
+
+def reach_probabilities(moves: DataFrame, target: str, tolerance: float = 1e-14) -> DataFrame:
     """``state``, ``visits`` and ``reach`` from the counted ``moves`` of observed walks.
 
-    ``moves`` has one row per ``state`` and ``next_state``, which is null where a walk ended. States
-    are split into blocks of bounded size. Each pass solves every block in its own task, then hands
-    the results across block borders with a join. The chances of reaching and of leaving both grow
-    from zero, so what they lack of 1 bounds the error, and passes go on until it is in tolerance.
+    ``moves`` has one row per ``state`` and ``next_state``, which is null where a walk ended.
+    ``tolerance`` is the root mean square, over all visits, by which the equations may be off.
     """
-    moves = materialize(moves)
-    at_target = F.col("state") == target
-    arrives = at_target | F.col("next_state").eqNullSafe(target)
-    ends = ~at_target & F.col("next_state").isNull()
-    weight = F.col("moves").cast("double")
-    states = moves.groupBy("state").agg(
-        F.sum("moves").alias("visits"),
-        F.sum(F.when(arrives, weight).otherwise(0)).alias("reach"),
-        F.sum(F.when(ends, weight).otherwise(0)).alias("leave"),
-    )
-    onward = moves.where(~arrives & ~ends)
-
-    blocks = max(1, math.ceil(moves.count() / moves_per_block))
-    busiest: list[str] = []
-    if blocks > 1:
-        states = materialize(states)
-        leading = states.orderBy(F.desc("visits"), "state").limit(BUSY_STATES)
-        busiest = [row.state for row in leading.collect()]
-
-    def block(state: str) -> Column:
-        scattered = F.pmod(F.xxhash64(state), F.lit(blocks))
-        return F.when(F.col(state).isin(busiest), 0).otherwise(scattered)
-
-    def by_block(rows: DataFrame):
-        # Fresh aliases let the two sides of the cogroup stem from the same table.
-        columns = [F.col(name).alias(name) for name in rows.columns]
-        return rows.select(*columns, block("state").alias("block")).groupBy("block")
-
-    def solve(worth: DataFrame, inner: DataFrame) -> DataFrame:
-        return by_block(worth).cogroup(by_block(inner)).applyInPandas(_solve_block, states.schema)
-
-    if blocks == 1:
-        return solve(states, onward).drop("leave")
-
-    stays = block("state") == block("next_state")
-    inner, crossing = materialize(onward.where(stays)), onward.where(~stays)
-    worth = states
-    for _ in range(max_passes):
-        estimate = materialize(solve(worth, inner))
-        if estimate.where(F.col("reach") + F.col("leave") < 1 - tolerance).isEmpty():
-            return estimate.drop("leave")
-        known = estimate.select(F.col("state").alias("next_state"), *_OUTCOMES)
-        handed_over = lookup(crossing, known, ["next_state"]).select(
-            "state", *[(weight * F.col(outcome)).alias(outcome) for outcome in _OUTCOMES]
+    state, count = F.col("state"), F.col("moves").cast("double")
+    arrives = (state == target) | F.col("next_state").eqNullSafe(target)
+    stays = ~arrives & F.col("next_state").eqNullSafe(state)
+    goes_on = ~arrives & (F.col("next_state") != state)
+    with Workspace() as work:
+        moves = work.store(moves)
+        # Staying on a state only delays the walk, so such moves are left out of its weight.
+        states = work.store(
+            moves.groupBy("state").agg(
+                F.sum("moves").alias("visits"),
+                F.greatest(F.sum(F.when(~stays, count)), F.lit(1.0)).alias("weight"),
+                F.sum(F.when(arrives, count).otherwise(0)).alias("reach"),
+                F.sum(F.when(goes_on, count).otherwise(0)).alias("share"),
+                F.count_if(goes_on).alias("ways"),
+                F.min(F.when(goes_on, F.col("next_state"))).alias("next_state"),
+            )
         )
-        worth = (
-            states.unionByName(handed_over, allowMissingColumns=True)
+        shares = [(F.col(name) / F.col("weight")).alias(name) for name in ("reach", "share")]
+        passages = states.where(F.col("ways") <= 1).select("state", "next_state", *shares)
+        passages = _followed_to_the_end(passages, work)
+
+        junctions = states.where(F.col("ways") > 1).select("state", "weight", "reach")
+        steps = moves.where(goes_on).join(junctions, "state", "left_semi")
+        steps = steps.select("state", "next_state", F.lit(0.0).alias("reach"), count.alias("share"))
+        steps = work.store(_through(steps, passages))
+        returning = F.when(F.col("next_state") == state, -F.col("share")).alias("weight")
+        junctions = work.store(
+            junctions.unionByName(steps.select("state", returning, "reach"))
             .groupBy("state")
-            .agg(*[F.sum(name).alias(name) for name in ("visits", *_OUTCOMES)])
+            .agg(F.sum("weight").alias("weight"), F.sum("reach").alias("reach"))
+        )
+        flows = steps.where(F.col("next_state") != state).withColumnRenamed("share", "flow")
+        solved = _solve(junctions, flows.select("state", "next_state", "flow"), tolerance, work)
+
+        beyond = F.col("share") * F.coalesce("chance", F.lit(0.0))
+        chances = (
+            lookup(passages, solved.toDF("next_state", "chance"), ["next_state"], "left")
+            .select("state", (F.col("reach") + beyond).alias("chance"))
+            .unionByName(solved)
         )
-    raise RuntimeError(f"the chances were not within {tolerance} after {max_passes} passes")
+        reach = F.least(F.greatest("chance", F.lit(0.0)), F.lit(1.0)).alias("reach")
+        return materialize(states.join(chances, "state").select("state", "visits", reach))

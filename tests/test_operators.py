@@ -9,7 +9,6 @@ from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -196,9 +195,7 @@ def exact_reach(moves, target):
     return dict(zip(states, np.linalg.solve(system, [state == target for state in states])))
 
 
-@pytest.mark.parametrize("moves_per_block", [60, 10**6])
-def test_reach_equals_the_solved_linear_system(spark, monkeypatch, draw, moves_per_block):
-    monkeypatch.setattr(walks, "BUSY_STATES", 6)
+def test_reach_equals_the_solved_linear_system(spark, any_size, draw):
     moves = Counter({("ping", "pong"): 10**5, ("pong", "ping"): 10**5 - 1, ("pong", "a"): 1})
     moves.update([("island", "island"), ("island", None)])
     for _ in range(300):
@@ -206,7 +203,7 @@ def test_reach_equals_the_solved_linear_system(spark, monkeypatch, draw, moves_p
         moves.update(pairwise([*walk[: draw.randrange(1, 4)], None]))
     counted = [(*move, count) for move, count in moves.items()]
     frame = literal_table(spark, counted, "state string, next_state string, moves bigint")
-    result = walks.reach_probabilities(frame, "goal", moves_per_block=moves_per_block)
+    result = walks.reach_probabilities(frame, "goal")
     found = dict(rows(result, "state", "reach"))
     assert found == pytest.approx(exact_reach(moves, "goal"), abs=1e-9)
     assert (found["goal"], found["island"]) == (1, 0)
@@ -224,11 +221,16 @@ def test_reach_follows_a_long_chain_to_its_end(spark):
     assert rows(chances, "reach") == [(0.5,)] * 2000
 
 
-def test_reach_fails_rather_than_return_unsettled_chances(spark, monkeypatch):
-    monkeypatch.setattr(walks, "MAX_SWEEPS", 100)
-    moves = walk_moves(spark, [*range(2000), *range(2000), "goal"])
-    with pytest.raises(PythonException, match="almost never end"):
-        walks.reach_probabilities(moves, "goal").collect()
+@pytest.mark.parametrize("order", ["in a ring", "at random"])
+@pytest.mark.parametrize("also_leaves", [False, True])
+def test_reach_copes_with_a_crawler(spark, draw, order, also_leaves):
+    pages = [n % 1000 if order == "in a ring" else draw.randrange(1000) for n in range(30_000)]
+    observed = [pages[:14_500], [*pages[14_500:], "goal"]] if also_leaves else [[*pages, "goal"]]
+    moves = walk_moves(spark, *observed)
+    expected = exact_reach(Counter({row[:2]: row[2] for row in rows(moves)}), "goal")
+    found = dict(rows(walks.reach_probabilities(moves, "goal"), "state", "reach"))
+    assert found == pytest.approx(expected, abs=1e-9)
+    assert (min(found.values()) < 0.6) == also_leaves
 
 
 def test_cells_are_formatted_for_display(spark):
@@ -264,3 +266,11 @@ def test_a_leading_null_hides_no_series(spark):
     assert rows(points, "series", "value") == [("y", None), ("y", 1.5), ("z", 2), ("z", 3)]
     with pytest.raises(ValueError, match="chart must be"):
         presentation.chart_series(frame, "pie", card=F.lit("c"), label="x", point_no="n")
+
+
+def test_a_horizontal_bar_prefers_the_mean(spark):
+    schema = "n int, x string, responses int, mean_min double"
+    frame = literal_table(spark, [(1, "a", 9, 2.5)], schema)
+    for chart, drawn in (("bar_horizontal", "mean_min"), ("doughnut", "responses")):
+        points = presentation.chart_series(frame, chart, card=F.lit("c"), label="x", point_no="n")
+        assert rows(points, "series") == [(drawn,)]
