@@ -81,6 +81,12 @@ def written_in_months(text: Column | str, days: DateRange) -> Column:
     return year_first | day_first
 
 
+def in_utc(instant: Column | str) -> Column:
+    """A zoned timestamp as a zoneless one in UTC, whatever the session's zone."""
+    elapsed = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed
+
+
 def time_slot(moment: Column | str, width: timedelta) -> Column:
     """The number of the fixed-width stretch of time that holds a zoneless timestamp."""
     elapsed = as_column(moment) - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")

@@ -7,17 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.columns import once
+from monthwise.functions.columns import once, verbatim
 from monthwise.functions.dates import parse_timestamp, written_in_months
 from monthwise.functions.numbers import parse_number
 from monthwise.period import DateRange, Period
+from monthwise.runtime.folders import materialize
 from monthwise.runtime.sizing import broadcast_if_small, is_small
 
 # Lower-cased flags of a completed response and of a preview, in the languages of the exports.
 FINISHED_FLAGS = ("verdadero", "true", "1")
 PREVIEW_STATUSES = ("vista previa de encuesta", "survey preview")
 
-ANSWER_COLUMNS = ("q1", "q2", "q2_6_text", "q3")
+# Columns that describe a response. Any other text column holds the answers to a question.
+ABOUT_A_RESPONSE = (
+    "survey",
+    "response_id",
+    "start_date",
+    "status",
+    "finished",
+    "duration_seconds",
+    "coded_theme",
+)
 DISPLAY_ORDER = ("display_order", "survey")
 
 # The roles that a survey's configuration gives to answer columns, with the column that a role has
@@ -37,6 +47,12 @@ def is_configured() -> Column:
     return F.coalesce(F.col("sheet_tab") != "", F.lit(False))
 
 
+def answer_columns(responses: DataFrame) -> list[str]:
+    """The columns that a survey's configuration can give a role to."""
+    texts = [name for name, kind in responses.dtypes if kind == "string"]
+    return [name for name in texts if name not in ABOUT_A_RESPONSE]
+
+
 def role_column(role: str) -> Column:
     """The name of the answer column that a survey's configuration gives to the role."""
     return F.coalesce(f"{role}_column", F.lit(ROLES[role]))
@@ -60,22 +76,26 @@ def _flag_failures(responses: DataFrame) -> dict[str, Column]:
     return failures
 
 
+def columns_in_roles(
+    specs: DataFrame, roles: Sequence[str], columns: Sequence[str]
+) -> dict[str, list[str]]:
+    """For each role, those of the columns that some survey may use for it."""
+    if not roles or not is_small(specs):
+        return dict.fromkeys(roles, list(columns))
+    named = specs.select(*[role_column(role).alias(role) for role in roles]).collect()
+    return {role: sorted({row[role] for row in named}.intersection(columns)) for role in roles}
+
+
 def with_answers(responses: DataFrame, specs: DataFrame, roles: Sequence[str]) -> DataFrame:
     """Join each response to its survey's configuration and add ``<role>_answer`` for each role.
 
     ``has_<role>`` tells whether the configured column exists at all. Answer columns hold most of a
     response's bytes, so those that no survey uses for a role are left unread.
     """
-    present = [name for name in ANSWER_COLUMNS if name in responses.columns]
-    used = dict.fromkeys(roles, present)
-    if roles and is_small(specs):
-        named = specs.select(*[role_column(role).alias(role) for role in roles]).collect()
-        used = {role: sorted({row[role] for row in named}.intersection(present)) for role in roles}
-
     answers = {}
-    for role, columns in used.items():
+    for role, columns in columns_in_roles(specs, roles, answer_columns(responses)).items():
         name = role_column(role)
-        cells = [F.when(name == column, F.col(column)) for column in columns]
+        cells = [F.when(name == column, verbatim(column)) for column in columns]
         answers[f"{role}_answer"] = F.coalesce(*cells, F.lit(None).cast("string"))
         answers[f"has_{role}"] = F.coalesce(name.isin(columns), F.lit(False))
     return responses.join(broadcast_if_small(specs), "survey").withColumns(answers)
@@ -89,8 +109,12 @@ def valid_responses(
 ) -> DataFrame:
     """Completed, non-preview responses to configured surveys, with their ``started_at``.
 
-    Every survey metric starts here. It needs no shuffle, and works on streams as well.
+    Every survey metric starts here. It needs no shuffle, and works on streams as well. Rows from
+    :func:`cleaned_once` are only narrowed down.
     """
+    if "started_at" in responses.columns:
+        configured = with_answers(responses, specs.where(is_configured()), roles)
+        return configured if days is None else configured.where(started_within(days))
     failures = _flag_failures(responses).values()
     if days is not None:
         responses = responses.where(written_in_months("start_date", days))
@@ -103,6 +127,13 @@ def valid_responses(
     )
 
 
+def cleaned_once(responses: DataFrame, specs: DataFrame, days: DateRange) -> DataFrame:
+    """The valid responses of some days, stored so that several metrics can start from them."""
+    kept = [name for name in responses.columns if name not in ("start_date", "status", "finished")]
+    valid = valid_responses(responses, specs, days)
+    return materialize(valid.select(*map(verbatim, kept), "started_at"))
+
+
 def clean_responses(responses: DataFrame, specs: DataFrame, period: Period) -> DataFrame:
     """The month's valid responses, with each survey's own columns mapped to common roles."""
     roles = ("effort", "doubts", "other")
@@ -140,7 +171,7 @@ def typed_responses(responses: DataFrame) -> DataFrame:
     """Responses from export files with real types. Blank and unreadable cells become null."""
 
     def text(name: str) -> Column:
-        return F.nullif(F.col(name), F.lit("")).alias(name)
+        return F.nullif(verbatim(name), F.lit("")).alias(name)
 
     return responses.select(
         "file_id",
@@ -151,5 +182,5 @@ def typed_responses(responses: DataFrame) -> DataFrame:
         is_finished().alias("is_finished"),
         is_preview().alias("is_preview"),
         parse_number("duration_seconds").alias("duration_seconds"),
-        *[text(name) for name in ANSWER_COLUMNS if name in responses.columns],
+        *map(text, answer_columns(responses)),
     )

@@ -5,6 +5,8 @@ Shares and minutes on these cards send halves to the even digit.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from monthwise.functions.dates import month_key, month_name, month_of
 from monthwise.functions.numbers import parse_number, percent, ratio, wide
 from monthwise.functions.scores import (
     CLASSIFIED_COUNTS,
+    EFFORT_SCALE,
     UNCLASSIFIED,
     effort_class,
     effort_class_of_code,
@@ -58,11 +61,16 @@ def _effort_shares(classified: DataFrame) -> DataFrame:
 
 
 def ces_trend(
-    responses: DataFrame, specs: DataFrame, period: Period, months: int = TREND_MONTHS
+    responses: DataFrame,
+    specs: DataFrame,
+    period: Period,
+    months: int = TREND_MONTHS,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Per survey and month, the shares of easy, neutral and difficult among classified answers.
 
     A class without answers has a null share. Labels are counted first, so each is folded once.
+    The surveys named in ``order`` come first, in that order, and the others by key.
     """
     labels = (
         valid_responses(responses, specs, period.whole_months(months), ["effort"])
@@ -71,11 +79,17 @@ def ces_trend(
     )
     shares = _effort_shares(labels.withColumn("effort_class", effort_class("effort_answer")))
     label = month_name("month", short=True).alias("month_label")
-    return shares.select("survey", "month", label, *shares.columns[2:]).orderBy("survey", "month")
+    named_first = [F.col("survey") != survey for survey in order]
+    trend = shares.select("survey", "month", label, *shares.columns[2:])
+    return trend.orderBy(*named_first, "survey", "month")
 
 
 def ces_trend_from_codes(
-    typed: DataFrame, specs: DataFrame, period: Period, months: int = TREND_MONTHS
+    typed: DataFrame,
+    specs: DataFrame,
+    period: Period,
+    months: int = TREND_MONTHS,
+    scale: Mapping[str, Sequence[int]] = EFFORT_SCALE,
 ) -> DataFrame:
     """The effort trend from typed archive responses, whose answers are codes on a scale."""
     counted = typed.where(
@@ -87,7 +101,7 @@ def ces_trend_from_codes(
         with_answers(counted, specs, ["effort"]).select(
             "survey",
             month_of("started_at").alias("month"),
-            effort_class_of_code("effort_answer").alias("effort_class"),
+            effort_class_of_code("effort_answer", scale).alias("effort_class"),
             F.lit(1).alias("answers"),
         )
     )

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from monthwise.functions.columns import verbatim
 from monthwise.runtime.folders import materialize
 from monthwise.runtime.sizing import is_small
 
@@ -154,7 +155,11 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, spread_by: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    n: int,
+    spread_by: Column | str,
 ) -> DataFrame:
     """The first ``n`` rows of each group, with their place as ``row_no``.
 
@@ -174,6 +179,6 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str])
 
     As an aggregate, this reduces the versions of a busy key before they are shuffled.
     """
-    rest = [name for name in rows.columns if name not in (*keys, *precedence)]
+    rest = [verbatim(name) for name in rows.columns if name not in (*keys, *precedence)]
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*precedence, *rest)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    return winners.select(*keys, "_winner.*").select(*map(verbatim, rows.columns))

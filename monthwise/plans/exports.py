@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import month_of, parse_timestamp
+from monthwise.functions.columns import verbatim
+from monthwise.functions.dates import parse_timestamp
 from monthwise.functions.text import translate_codes
 from monthwise.metrics.responses import FINISHED_FLAGS, started_within, typed_responses
 from monthwise.metrics.surveys import survey_figures
@@ -15,16 +16,18 @@ from monthwise.operators.ordering import latest_rows
 from monthwise.period import DateRange, Period
 from monthwise.plans.publishing import Reports
 from monthwise.runtime.concurrency import together
-from monthwise.runtime.folders import materialize
+from monthwise.runtime.folders import Workspace, materialize
 from monthwise.sources.exports import (
     ARCHIVE,
-    CELL_COLUMNS,
     HEADERS,
     SHEET,
+    column_of,
+    columns_with,
     export_outlines,
     export_responses,
     find_unreadable,
     parse_exports,
+    unreadable_exports,
 )
 from monthwise.sources.stored import StoredTable, store_all
 
@@ -33,26 +36,27 @@ RESPONSE_KEY = ("survey", "response_id")
 # Which version of a response is current: the last one in the latest export.
 RESPONSE_PRECEDENCE = ("exported_at", "file_id", "row_no")
 
-_SURVEY_SHARDS = 256
 
+def ingest_sheets(files: DataFrame, output: str, questions: Sequence[str] = ()) -> DataFrame:
+    """Store the tabs' ``responses`` as one all-text table, and list the ``unreadable`` files.
 
-def ingest_sheets(files: DataFrame, output: str) -> DataFrame:
-    """Store the tabs' ``responses`` as one all-text table, and list the ``unreadable`` files."""
-    responses = export_responses(parse_exports(files, SHEET))
+    ``questions`` names the headers to read beyond the usual ones, here and in the jobs below.
+    """
+    columns = columns_with(questions)
+    responses = export_responses(parse_exports(files, SHEET, columns))
     return store_all(
         output,
-        responses=responses.select("file_id", "row_no", "survey", *CELL_COLUMNS),
+        responses=responses.select("file_id", "row_no", "survey", *map(verbatim, columns)),
         unreadable=find_unreadable(files, SHEET),
     )["responses"]
 
 
-def ingest_archives(files: DataFrame, output: str) -> DataFrame:
+def ingest_archives(files: DataFrame, output: str, questions: Sequence[str] = ()) -> DataFrame:
     """Store the archives' ``responses`` as one typed table, and list the ``unreadable`` files."""
-    return store_all(
-        output,
-        responses=typed_responses(export_responses(parse_exports(files, ARCHIVE))),
-        unreadable=find_unreadable(files, ARCHIVE),
-    )["responses"]
+    with Workspace() as work:
+        parsed = work.store(parse_exports(files, ARCHIVE, columns_with(questions)))
+        typed, unreadable = typed_responses(export_responses(parsed)), unreadable_exports(parsed)
+        return store_all(output, responses=typed, unreadable=unreadable)["responses"]
 
 
 def export_slice(
@@ -67,22 +71,22 @@ def export_slice(
 
     There is a row per response and question, with the answer's code and its label in ``labels``.
     """
-    columns = {header: column for column, header in HEADERS.items() if header in questions}
-    if not questions or set(questions) - set(columns):
-        raise ValueError(f"questions must be among the export headers, not {list(questions)}")
+    columns = {question: column_of(question) for question in questions}
+    if not columns:
+        raise ValueError("questions must name at least one of the export headers")
     wanted = list(dict.fromkeys(["response_id", "start_date", *columns.values()]))
     parsed = parse_exports(files.where(F.col("survey") == survey), ARCHIVE, wanted)
     answers = [
         F.struct(
             F.lit(question).alias("question"),
-            F.col(column).alias("code"),
-            translate_codes(column, labels.get(question, {})).alias("label"),
+            F.nullif(verbatim(column), F.lit("")).alias("code"),
+            translate_codes(verbatim(column), labels.get(question, {})).alias("label"),
         )
         for question, column in columns.items()
     ]
     rows = materialize(
         export_responses(parsed)
-        .replace("", None, wanted)
+        .replace("", None, "response_id")
         .withColumn("started_at", parse_timestamp("start_date"))
         .where(started_within(days))
         .select("file_id", "row_no", "response_id", "started_at", F.inline(F.array(*answers)))
@@ -98,43 +102,50 @@ def export_slice(
     return rows
 
 
+def _latest_responses(rows: DataFrame) -> DataFrame:
+    return latest_rows(rows, RESPONSE_KEY, RESPONSE_PRECEDENCE)
+
+
 class ResponseStore:
     """The latest version of every response, kept up to date from overlapping exports."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        by_survey = F.pmod(F.xxhash64("survey"), F.lit(_SURVEY_SHARDS))
-        self.responses = StoredTable(spark, f"{path}/responses", shard_by=by_survey)
-        self.without_id = StoredTable(spark, f"{path}/without_id", shard_by=month_of("exported_at"))
+    def __init__(self, spark: SparkSession, path: str, questions: Sequence[str] = ()) -> None:
+        self.responses = StoredTable(spark, f"{path}/responses", _latest_responses)
+        self.without_id = StoredTable(spark, f"{path}/without_id", lambda rows: rows.distinct())
+        self._columns = columns_with(questions)
 
     def merge(self, files: DataFrame) -> None:
         """Merge in a load of CSV tabs. Loads may come in any order, and more than once."""
-        others = [name for name in CELL_COLUMNS if name not in RESPONSE_KEY]
-        parsed = export_responses(parse_exports(files, SHEET))
-        load = materialize(parsed.select(*RESPONSE_KEY, *RESPONSE_PRECEDENCE, *others))
+        others = [verbatim(name) for name in self._columns if name not in RESPONSE_KEY]
+        parsed = export_responses(parse_exports(files, SHEET, self._columns))
         has_id = F.coalesce(F.col("response_id") != "", F.lit(False))
-
-        def latest(rows: DataFrame) -> DataFrame:
-            return latest_rows(rows, RESPONSE_KEY, RESPONSE_PRECEDENCE)
-
-        together(
-            files.sparkSession,
-            lambda: self.responses.merge(load.where(has_id), latest),
-            lambda: self.without_id.merge(load.where(~has_id), lambda rows: rows.distinct()),
-        )
+        with Workspace() as work:
+            load = work.store(parsed.select(*RESPONSE_KEY, *RESPONSE_PRECEDENCE, *others))
+            together(
+                files.sparkSession,
+                lambda: self.responses.merge(load.where(has_id)),
+                lambda: self.without_id.merge(load.where(~has_id)),
+            )
 
 
 def report_from_files(
-    files: DataFrame, specs: DataFrame, period: Period, reports: Reports
+    files: DataFrame,
+    specs: DataFrame,
+    period: Period,
+    reports: Reports,
+    questions: Sequence[str] = (),
 ) -> DataFrame:
     """Publish each survey's monthly figures straight from CSV tabs, with the files left out."""
-    # Only a file without a Finished column has null flags, and such a file skips that test.
-    responses = export_responses(parse_exports(files, SHEET)).fillna(FINISHED_FLAGS[0], "finished")
     undated = F.when(~F.array_contains("headers", HEADERS["start_date"]), "no_start_date")
-    skipped = (
-        export_outlines(parse_exports(files, SHEET, columns=()))
-        .select("file_id", "survey", F.coalesce("problem", undated).alias("problem"))
-        .where(F.col("problem").isNotNull())
-    )
-    figures = survey_figures(responses, specs, period)
-    reports.publish(period, {"survey_figures": figures, "skipped_files": skipped})
+    with Workspace() as work:
+        parsed = work.store(parse_exports(files, SHEET, columns_with(questions)))
+        # Only a file without a Finished column has null flags, and such a file skips that test.
+        responses = export_responses(parsed).fillna(FINISHED_FLAGS[0], "finished")
+        skipped = (
+            export_outlines(parsed)
+            .select("file_id", "survey", F.coalesce("problem", undated).alias("problem"))
+            .where(F.col("problem").isNotNull())
+        )
+        figures = survey_figures(responses, specs, period)
+        reports.publish(period, {"survey_figures": figures, "skipped_files": skipped})
     return reports.read(period, "survey_figures")

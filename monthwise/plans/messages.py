@@ -22,7 +22,14 @@ def _rejection() -> Column:
 
 def _split(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = _rejection()
-    rejected = events.withColumn("reason", reason).where(reason.isNotNull())
+    # Equal rows came in one load. Numbered, they all stay, yet merging the load twice adds none.
+    rejected = (
+        events.where(reason.isNotNull())
+        .groupBy(*events.columns, reason.alias("reason"))
+        .count()
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "count")))
+        .drop("count")
+    )
     return events.where(reason.isNull()), rejected
 
 
@@ -35,8 +42,10 @@ class CleanLog:
     """The log's ``events`` by day and once each, and the ``rejected`` rows with a reason."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.events = StoredTable(spark, f"{path}/events", shard_by=F.col("event_date"))
-        self.rejected = StoredTable(spark, f"{path}/rejected", shard_by=month_of("loaded_at"))
+        self.events = StoredTable(spark, f"{path}/events", _first_deliveries, F.col("event_date"))
+        self.rejected = StoredTable(
+            spark, f"{path}/rejected", lambda rows: rows.distinct(), month_of("loaded_at")
+        )
 
     def replace(self, log: DataFrame) -> None:
         """Rebuild both tables from the whole raw log."""
@@ -48,12 +57,12 @@ class CleanLog:
         )
 
     def merge(self, load: DataFrame) -> None:
-        """Add a load, rewriting only the days that it has events for. Repeating it is harmless."""
+        """Add a load, writing only its own rows. Repeating it is harmless."""
         accepted, rejected = _split(load)
         together(
             load.sparkSession,
-            lambda: self.events.merge(accepted, _first_deliveries),
-            lambda: self.rejected.merge(rejected, lambda rows: rows.distinct()),
+            lambda: self.events.merge(accepted),
+            lambda: self.rejected.merge(rejected),
         )
 
 
@@ -77,25 +86,23 @@ def load_message_events(events: DataFrame, output: str) -> DataFrame:
 
 
 class RecipientStates:
-    """Each user's progress through each campaign, kept up to date from loads of events.
-
-    The table is stored by campaign, so a merge leaves campaigns without new events untouched.
-    """
+    """Each user's progress through each campaign, kept up to date from loads of events."""
 
     def __init__(self, spark: SparkSession, path: str, stages: Stages = STAGES) -> None:
-        self.table = StoredTable(spark, path, shard_by=F.col("campaign_id"))
         self._stages = stages
+        self._dates = {f"first_{stage}": (stage, F.min) for stage in stages}
+        self._dates["last_opened"] = ("opened", F.max)
+        self.table = StoredTable(spark, path, self._combine)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        extremes = [extreme(name).alias(name) for name, (_, extreme) in self._dates.items()]
+        return rows.groupBy(*RECIPIENT_KEY).agg(*extremes)
 
     def merge(self, events: DataFrame, campaigns: DataFrame) -> None:
         """Merge in a load. Loads may come in any order, and more than once."""
-        dates = {f"first_{stage}": (stage, F.min) for stage in self._stages}
-        dates["last_opened"] = ("opened", F.max)
-        load = stage_events(events, campaigns, stages=self._stages).select(
-            *RECIPIENT_KEY,
-            *[
-                F.when(F.col(stage), F.col("event_date")).alias(name)
-                for name, (stage, _) in dates.items()
-            ],
-        )
-        extremes = [extreme(name).alias(name) for name, (_, extreme) in dates.items()]
-        self.table.merge(load, lambda rows: rows.groupBy(*RECIPIENT_KEY).agg(*extremes))
+        dates = [
+            F.when(F.col(stage), F.col("event_date")).alias(name)
+            for name, (stage, _) in self._dates.items()
+        ]
+        load = stage_events(events, campaigns, stages=self._stages)
+        self.table.merge(load.select(*RECIPIENT_KEY, *dates))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.scores import CLASSIFIED_COUNTS, EFFORT_SCALE
 from monthwise.metrics.discovery import discover_surveys
 from monthwise.sources import service
-from monthwise.sources.stored import store, store_all
+from monthwise.sources.stored import StoredTable, store, store_all
 
 
 def ingest_catalog(pages: DataFrame, output: str) -> DataFrame:
@@ -27,11 +29,25 @@ def ingest_questions(definitions: DataFrame, output: str) -> DataFrame:
 
 
 def configure_surveys(
-    specs: DataFrame, pages: DataFrame, definitions: DataFrame, awareness_survey: str, output: str
+    specs: DataFrame,
+    pages: DataFrame,
+    definitions: DataFrame,
+    awareness_survey: str,
+    output: str,
+    scale: Mapping[str, Sequence[int]] = EFFORT_SCALE,
 ) -> DataFrame:
     """Store each configured survey's id and question roles, together with the effort scale."""
-    scale = F.struct(
-        *[F.lit(list(EFFORT_SCALE[kind])).alias(name) for name, kind in CLASSIFIED_COUNTS.items()]
-    )
+    codes = [
+        F.lit(list(scale.get(kind, ()))).cast("array<int>").alias(name)
+        for name, kind in CLASSIFIED_COUNTS.items()
+    ]
     found = discover_surveys(specs, pages, definitions, awareness_survey)
-    return store(found.withColumn("effort_scale", scale), output)
+    return store(found.withColumn("effort_scale", F.struct(*codes)), output)
+
+
+def stored_effort_scale(spark: SparkSession, output: str) -> Mapping[str, Sequence[int]]:
+    """The scale that :func:`configure_surveys` stored, or the usual one if it had no surveys."""
+    found = StoredTable(spark, output).read().select("effort_scale.*").first()
+    if found is None:
+        return EFFORT_SCALE
+    return {kind: found[name] for name, kind in CLASSIFIED_COUNTS.items()}

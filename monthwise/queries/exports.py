@@ -1,35 +1,47 @@
-"""Queries on downloaded survey export files."""
+"""Queries on downloaded survey export files. ``questions`` names further headers to read."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.functions.scores import EFFORT_SCALE
 from monthwise.metrics import surveys
 from monthwise.metrics.audits import export_layouts
-from monthwise.metrics.responses import typed_responses
+from monthwise.metrics.responses import ABOUT_A_RESPONSE, columns_in_roles, typed_responses
 from monthwise.period import Period
 from monthwise.plans import exports as jobs
 from monthwise.plans.publishing import Reports
 from monthwise.queries.settings import ANSWER_LABELS, AWARENESS_SURVEY, REPORT_MONTH, output_folder
-from monthwise.sources.exports import ARCHIVE, export_outlines, export_responses, parse_exports
+from monthwise.sources.exports import (
+    ARCHIVE,
+    columns_with,
+    export_outlines,
+    export_responses,
+    parse_exports,
+)
 from monthwise.sources.tables import read_table, read_tables
 
 FILES, SPECS = "survey_export_files", "survey_specs"
 
 
-def survey_sheet_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def survey_sheet_ingest(
+    spark: SparkSession, source: str, output: str | None = None, questions: Sequence[str] = ()
+) -> DataFrame:
     """Read the CSV tabs, each by its own header, into one all-text response table."""
     folder = output_folder(spark, output, "sheet-responses")
-    return jobs.ingest_sheets(read_table(spark, source, FILES), folder)
+    return jobs.ingest_sheets(read_table(spark, source, FILES), folder, questions)
 
 
-def survey_archive_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def survey_archive_ingest(
+    spark: SparkSession, source: str, output: str | None = None, questions: Sequence[str] = ()
+) -> DataFrame:
     """Read the zipped exports into one typed response table, setting broken ones aside."""
     folder = output_folder(spark, output, "archive-responses")
-    return jobs.ingest_archives(read_table(spark, source, FILES), folder)
+    return jobs.ingest_archives(read_table(spark, source, FILES), folder, questions)
 
 
 def survey_export_slice(
@@ -63,20 +75,32 @@ def survey_export_upsert(
 
 
 def survey_report_from_files(
-    spark: SparkSession, source: str, period: Period = REPORT_MONTH, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    period: Period = REPORT_MONTH,
+    output: str | None = None,
+    questions: Sequence[str] = (),
 ) -> DataFrame:
     """Publish each survey's effort, duration and doubt figures straight from the CSV tabs."""
+    files, specs = read_tables(spark, source, FILES, SPECS)
     reports = Reports(spark, output_folder(spark, output, "survey-report"))
-    return jobs.report_from_files(*read_tables(spark, source, FILES, SPECS), period, reports)
+    return jobs.report_from_files(files, specs, period, reports, questions)
 
 
 def ces_trend_from_codes(
-    spark: SparkSession, source: str, period: Period = REPORT_MONTH
+    spark: SparkSession,
+    source: str,
+    period: Period = REPORT_MONTH,
+    scale: Mapping[str, Sequence[int]] = EFFORT_SCALE,
+    questions: Sequence[str] = (),
 ) -> DataFrame:
     """The effort trend from the zipped exports' numeric answers."""
     files, specs = read_tables(spark, source, FILES, SPECS)
-    typed = typed_responses(export_responses(parse_exports(files, ARCHIVE)))
-    return surveys.ces_trend_from_codes(typed, specs, period)
+    columns = columns_with(questions)
+    needed = {*ABOUT_A_RESPONSE, *columns_in_roles(specs, ["effort"], columns)["effort"]}
+    parsed = parse_exports(files, ARCHIVE, [name for name in columns if name in needed])
+    typed = typed_responses(export_responses(parsed))
+    return surveys.ces_trend_from_codes(typed, specs, period, scale=scale)
 
 
 def survey_layout_audit(spark: SparkSession, source: str) -> DataFrame:

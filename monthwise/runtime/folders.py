@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -50,6 +51,18 @@ class Location:
         entries = self._file_system.listStatus(self._handle)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def names_matching(self, pattern: str) -> list[str]:
+        """The sorted names directly inside that match, fetched together however many there are."""
+        if not self.exists():
+            return []
+        jvm, entries = self.spark._jvm, self._file_system.listStatus(self._handle)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(re.findall(rf"/({pattern})(?:,|}}$)", listing))
+
+    def stored_bytes(self) -> int:
+        return self._file_system.getContentSummary(self._handle).getLength()
+
     def modified_at(self) -> datetime:
         millis = self._file_system.getFileStatus(self._handle).getModificationTime()
         return datetime.fromtimestamp(millis / 1000, timezone.utc)
@@ -124,7 +137,7 @@ class Workspace:
         return table
 
     def release(self, *tables: DataFrame) -> None:
-        """Remove tables that no later step reads. Any that ``store`` did not make are left alone."""
+        """Remove tables that no later step reads. Those that ``store`` did not make are left."""
         released = {id(table) for table in tables}
         for table, folder in self._tables:
             if id(table) in released:

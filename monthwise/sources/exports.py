@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import io
 import lzma
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
@@ -18,7 +19,9 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from monthwise.functions.dates import in_utc
 from monthwise.runtime.sizing import across_cores
 
 SHEET, ARCHIVE = ".csv", ".zip"
@@ -26,7 +29,8 @@ SHEET, ARCHIVE = ".csv", ".zip"
 # The first record names the columns; the next two describe them.
 HEADER_RECORDS = 3
 
-# Response columns and the export headers that they come from.
+# The usual response columns and the export headers that they come from. Any other column is read
+# from the header of its own name.
 HEADERS = {
     "response_id": "ResponseId",
     "start_date": "StartDate",
@@ -55,6 +59,10 @@ _OUTLINE_TYPES = {"row_no": pa.int64(), "headers": pa.list_(pa.string()), "probl
 _BATCH_ROWS = 10_000
 _CHECK_CHARACTERS = 1 << 20
 
+# Only LF and CRLF end a record, but the CSV reader also stops at a lone CR. While it reads, that is
+# swapped for half a surrogate pair, which valid UTF-8 cannot hold.
+_LONE_CR, _STAND_IN = re.compile("\r(?!\n)"), "\ud800"
+
 
 class _Unreadable(Exception):
     """A file that gives no rows, with the reason as its message."""
@@ -70,11 +78,11 @@ def _open_text(name: str, content: bytes) -> io.TextIOWrapper:
         stream = archive.open(archive.infolist()[0])
     else:
         raise _Unreadable("unknown_suffix")
-    return io.TextIOWrapper(stream, encoding="utf-8", newline="")
+    return io.TextIOWrapper(stream, encoding="utf-8", newline="\n")
 
 
-def _checked_text(name: str, content: bytes) -> io.TextIOBase:
-    """The file's text, once it is known that all of it can be read.
+def _checked_records(name: str, content: bytes) -> Iterator[list[str]]:
+    """The file's records, once it is known that all of it can be read.
 
     A long text is read twice rather than held in memory, since an archive can expand hugely.
     """
@@ -88,15 +96,18 @@ def _checked_text(name: str, content: bytes) -> io.TextIOBase:
     except _ARCHIVE_ERRORS as error:
         raise _Unreadable("broken_archive") from error
     is_whole = len(start) < _CHECK_CHARACTERS
-    text = io.StringIO(start, newline="") if is_whole else _open_text(name, content)
+    text = io.StringIO(start, newline="\n") if is_whole else _open_text(name, content)
     if start.startswith("\N{BYTE ORDER MARK}"):
         text.read(1)
-    return text
+    if is_whole and not _LONE_CR.search(start):
+        return csv.reader(text)
+    records = csv.reader(_LONE_CR.sub(_STAND_IN, line) for line in text)
+    return ([cell.replace(_STAND_IN, "\r") for cell in cells] for cells in records)
 
 
 def _find_header(headers: list[str], column: str) -> int | None:
     """Where the column stands. The duration's header varies, so any that holds the word will do."""
-    wanted = HEADERS[column]
+    wanted = HEADERS.get(column, column)
     for place, header in enumerate(headers):
         if header == wanted or (column == "duration_seconds" and wanted in header.lower()):
             return place
@@ -107,7 +118,7 @@ def _file_rows(name: str, content: bytes, columns: Sequence[str]) -> Iterator[tu
     """``(row_no, headers, problem, *cells)`` for each response, then for the file as a whole."""
     no_cells = [None] * len(columns)
     try:
-        records = csv.reader(_checked_text(name, content))
+        records = _checked_records(name, content)
     except _Unreadable as problem:
         yield (0, [], str(problem), *no_cells)
         return
@@ -138,6 +149,16 @@ def _parse(batches: Iterator[pa.RecordBatch], columns: Sequence[str]) -> Iterato
             yield parsed
 
 
+def column_of(header: str) -> str:
+    """The response column that an export header is read into."""
+    return next((column for column, usual in HEADERS.items() if usual == header), header)
+
+
+def columns_with(questions: Sequence[str]) -> list[str]:
+    """The usual response columns, and one for each further question's header."""
+    return list(dict.fromkeys([*CELL_COLUMNS, *map(column_of, questions)]))
+
+
 def parse_exports(
     files: DataFrame, suffix: str | None = None, columns: Sequence[str] = CELL_COLUMNS
 ) -> DataFrame:
@@ -149,13 +170,12 @@ def parse_exports(
     """
     if suffix is not None:
         files = files.where(F.col("file_name").endswith(suffix))
-    schema = ", ".join(
-        [
-            "file_id bigint, survey string, exported_at timestamp_ntz",
-            "row_no bigint, headers array<string>, problem string",
-            *[f"{column} string" for column in columns],
-        ]
+    schema = StructType.fromDDL(
+        "file_id bigint, survey string, exported_at timestamp_ntz, "
+        "row_no bigint, headers array<string>, problem string"
     )
+    for column in columns:
+        schema.add(column, "string")
     contents = across_cores(files.select(*FILE_COLUMNS, "file_name", "file_bytes"), "file_id")
     return contents.mapInArrow(partial(_parse, columns=tuple(columns)), schema)
 
@@ -188,9 +208,6 @@ def find_unreadable(files: DataFrame, suffix: str | None = None) -> DataFrame:
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Loose files laid out as ``<folder>/<survey>/<file>``, as a table of export files."""
     path = F.split("path", "/")
-    utc_time = F.expr(
-        "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND"
-    )
     return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -199,7 +216,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
             F.xxhash64("path").alias("file_id"),
             F.element_at(path, -2).alias("survey"),
             F.element_at(path, -1).alias("file_name"),
-            utc_time.alias("exported_at"),
+            in_utc("modificationTime").alias("exported_at"),
             F.col("content").alias("file_bytes"),
         )
     )

@@ -7,8 +7,7 @@ in force. Nothing is overwritten or deleted. Each output expects one writer at a
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from monthwise.runtime.concurrency import for_each
-from monthwise.runtime.folders import Location, materialize
+from monthwise.runtime.folders import Location
 from monthwise.runtime.sizing import is_small
 from monthwise.sources.tables import literal_table
 
 MANIFEST = "_manifest.json"
-_VERSION_NAME = re.compile(r"v[0-9]{8}")
+_VERSION_NAME = "v[0-9]{8}"
 _SHARD = "shard"
 
 
@@ -38,7 +37,11 @@ class Version:
 
 
 def _version_names(root: Location) -> list[str]:
-    return [name for name in root.folders() if _VERSION_NAME.fullmatch(name)]
+    return root.names_matching(_VERSION_NAME)
+
+
+def _name_after(name: str) -> str:
+    return f"v{int(name[1:]) + 1:08d}"
 
 
 def current_version(root: Location) -> Version | None:
@@ -52,8 +55,7 @@ def current_version(root: Location) -> Version | None:
 
 def begin_version(root: Location) -> Location:
     """The folder for the next version. It never reuses one that a stopped job left behind."""
-    numbers = [int(name[1:]) for name in _version_names(root)]
-    return root / f"v{max(numbers, default=0) + 1:08d}"
+    return root / _name_after(max(_version_names(root), default="v0"))
 
 
 def finish_version(folder: Location, **notes) -> None:
@@ -64,83 +66,113 @@ def finish_version(folder: Location, **notes) -> None:
 class StoredTable:
     """A Parquet table that can be replaced or merged into while it is being read.
 
-    With ``shard_by``, rows lie in one folder per value of that expression, and a merge rewrites
-    only the shards that its load touches. The expression must give few, non-null values that are
-    fit for a folder name, such as dates or small numbers.
+    A merge writes only its load, as one more *run* of rows. Reading applies ``combine``, which
+    must reduce any mix of old and new rows to the rows to keep. When the newer runs together grow
+    as large as an older one, they are compacted with it. So a table has a logarithmic number of
+    runs, and a row is rewritten a logarithmic number of times.
+
+    With ``shard_by``, a run has one folder per value of that expression, which must give few,
+    non-null values that are fit for a folder name, such as dates.
     """
 
-    def __init__(self, spark: SparkSession, path: str, shard_by: Column | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        shard_by: Column | None = None,
+    ) -> None:
         self.spark = spark
         self.root = Location(spark, path)
+        self._combine = combine
         self._shard_by = None if shard_by is None else shard_by.cast("string")
+        self._written: Version | None = None
 
     def create_if_absent(self, schema: StructType) -> None:
         """Make the table readable, without rows, unless it exists."""
-        if current_version(self.root) is None:
-            finish_version(begin_version(self.root), schema=schema.jsonValue(), parts={})
+        if self._current() is None:
+            self._finish(self._next_folder(), schema, [], None)
 
     def read(self, shards: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all shards or only of some."""
-        version = current_version(self.root)
+        version = self._current()
         if version is None:
             raise FileNotFoundError(f"no table has been stored at {self.root.path}")
-        return self._rows(version, shards)
+        return self._rows(version, version.notes["runs"], shards)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the rows in place of the whole table, and return them as stored."""
-        self._write(rows, kept_parts={}, batch_id=None)
-        return self.read()
+        version = self._add_run(rows, [], None)
+        return self._rows(version, version.notes["runs"])
 
-    def merge(
-        self,
-        load: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        *,
-        affects: Column | None = None,
-        batch_id: int | None = None,
-    ) -> None:
+    def merge(self, load: DataFrame, batch_id: int | None = None) -> None:
         """Fold a load into the table.
 
-        ``combine`` reduces any mix of stored and new rows to the rows to keep. ``affects`` gives
-        the shards that a new row can change, if that is more than its own. A ``batch_id`` that has
-        been merged already is skipped, which makes a stream's replay harmless.
+        A ``batch_id`` that has just been merged is skipped, which makes a stream's replay harmless.
         """
-        version = current_version(self.root)
-        notes = version.notes if version else {}
-        if batch_id is not None and batch_id == notes.get("batch_id"):
+        version = self._current()
+        notes = version.notes if version else {"runs": [], "batch_id": None}
+        if batch_id is not None and batch_id == notes["batch_id"]:
             # The stream's own state advances only if the batch is computed.
             load.write.format("noop").mode("append").save()
             return
-        parts = notes.get("parts", {})
-        touched = set(parts)
-        if parts and self._shard_by is not None:
-            load = materialize(combine(load))
-            shards = load.select(self._shard_by if affects is None else affects).distinct()
-            touched = {shard for (shard,) in shards.collect()}
-        if parts:
-            load = self._rows(version, touched).unionByName(load)
-        kept_parts = {shard: part for shard, part in parts.items() if shard not in touched}
-        self._write(combine(load), kept_parts, batch_id)
+        version = self._add_run(self._combined(load), notes["runs"], batch_id)
+        sizes = [run["bytes"] for run in version.notes["runs"]]
+        rivalled = [n for n, size in enumerate(sizes[:-1]) if sum(sizes[n + 1 :]) >= size]
+        if rivalled:
+            self._compact(version, rivalled[0])
+
+    def compact(self) -> None:
+        """Rewrite the table as a single run, which can be read without ``combine``."""
+        version = self._current()
+        if version and len(version.notes["runs"]) > 1:
+            self._compact(version, 0)
 
     def superseded(self) -> list[str]:
         """Older folders that the current version does not use, for a retention job to expire."""
-        version = current_version(self.root)
+        version = self._current()
         if version is None:
             return []
-        in_use = {part.partition("/")[0] for part in version.notes["parts"].values()}
+        in_use = {run["name"] for run in version.notes["runs"]}
         older = [name for name in _version_names(self.root) if name < version.folder.name]
         return [(self.root / name).path for name in older if name not in in_use]
 
-    def _rows(self, version: Version, shards: Collection[str] | None) -> DataFrame:
+    def _wrote_last(self) -> bool:
+        """Whether nothing has been begun since this writer's last version. It lists no folder."""
+        written = self._written
+        return written is not None and not (self.root / _name_after(written.folder.name)).exists()
+
+    def _current(self) -> Version | None:
+        return self._written if self._wrote_last() else current_version(self.root)
+
+    def _next_folder(self) -> Location:
+        if self._wrote_last():
+            return self.root / _name_after(self._written.folder.name)
+        return begin_version(self.root)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        if self._combine is None:
+            raise ValueError(f"{self.root.path} is merged from loads; open it with their combine")
+        return self._combine(rows)
+
+    def _rows(
+        self, version: Version, runs: Sequence[dict], shards: Collection[str] | None = None
+    ) -> DataFrame:
         schema = StructType.fromJson(version.notes["schema"])
         paths = [
-            (self.root / part).path
-            for shard, part in version.notes["parts"].items()
-            if shards is None or shard in shards
+            (self.root / run["name"] / part).path
+            for run in runs
+            for part in run["parts"]
+            if shards is None or part.removeprefix(f"{_SHARD}=") in shards
         ]
         if not paths:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if len(runs) == 1 else self._combined(rows)
+
+    def _compact(self, version: Version, first: int) -> None:
+        runs = version.notes["runs"]
+        self._add_run(self._rows(version, runs[first:]), runs[:first], version.notes["batch_id"])
 
     def _sharded(self, rows: DataFrame) -> DataFrame:
         """The rows arranged so that a shard gets few files, yet a large one has many writers."""
@@ -149,23 +181,24 @@ class StoredTable:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, _SHARD)
         return rows.hint("rebalance", _SHARD)
 
-    def _write(self, rows: DataFrame, kept_parts: dict[str, str], batch_id: int | None) -> None:
-        folder = begin_version(self.root)
+    def _add_run(self, rows: DataFrame, kept: Sequence[dict], batch_id: int | None) -> Version:
+        folder = self._next_folder()
         if self._shard_by is None:
             rows.write.parquet(folder.path)
-            parts = {"all": folder.name}
+            parts = [""]
         else:
             self._sharded(rows).write.partitionBy(_SHARD).parquet(folder.path)
-            parts = {
-                name.removeprefix(f"{_SHARD}="): f"{folder.name}/{name}"
-                for name in folder.folders()
-                if name.startswith(f"{_SHARD}=")
-            }
-        if lost := kept_parts.keys() & parts.keys():
-            raise ValueError(f"merged rows fall in shards that were not read: {sorted(lost)}")
-        finish_version(
-            folder, schema=rows.schema.jsonValue(), parts=kept_parts | parts, batch_id=batch_id
-        )
+            parts = [name for name in folder.folders() if name.startswith(f"{_SHARD}=")]
+        run = {"name": folder.name, "bytes": folder.stored_bytes(), "parts": parts}
+        return self._finish(folder, rows.schema, [*kept, run], batch_id)
+
+    def _finish(
+        self, folder: Location, schema: StructType, runs: list[dict], batch_id: int | None
+    ) -> Version:
+        notes = {"schema": schema.jsonValue(), "runs": runs, "batch_id": batch_id}
+        finish_version(folder, **notes)
+        self._written = Version(folder, notes)
+        return self._written
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -11,8 +11,10 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
+from monthwise.functions.columns import verbatim
+from monthwise.functions.dates import in_utc
 from monthwise.runtime.concurrency import for_each
 
 CATALOG_PREFIX = "catalog:"
@@ -122,25 +124,46 @@ def table_path(source: str, table: str) -> str:
     return f"{source}/{table}.parquet"
 
 
+def stored_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Any table of a source, as it is stored."""
+    if source.startswith(CATALOG_PREFIX):
+        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
+    return spark.read.parquet(table_path(source, table))
+
+
+def _without_zones(stored: DataFrame, source: str, table: str) -> DataFrame:
+    """The table with its zoned timestamps in UTC, if possible so that filters reach the scan."""
+    spark, zoned = stored.sparkSession, [name for name, t in stored.dtypes if t == "timestamp"]
+    if not zoned or spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC"):
+        return stored
+    if source.startswith(CATALOG_PREFIX):
+        return stored.withColumns({name: in_utc(verbatim(name)) for name in zoned})
+    # Parquet stores an instant as its time in UTC, so it can simply be read as zoneless.
+    zoneless = {name: StructField(name, TimestampNTZType()) for name in zoned}
+    schema = StructType([zoneless.get(field.name, field) for field in stored.schema])
+    return spark.read.schema(schema).parquet(table_path(source, table))
+
+
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """One input table with its declared columns and types.
 
     The stored columns are checked first, because Parquet would read a missing one as nulls and
-    the metrics would quietly come out empty.
+    the metrics would quietly come out empty. Survey responses also keep any further text columns,
+    which hold the answers to further questions.
     """
-    if source.startswith(CATALOG_PREFIX):
-        stored = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
-    else:
-        stored = spark.read.parquet(table_path(source, table))
-    if stored.dtypes == list(SCHEMAS[table].items()):
+    stored, declared = stored_table(spark, source, table), SCHEMAS[table]
+    if stored.dtypes == list(declared.items()):
         return stored
 
     present = {name.lower() for name in stored.columns}
-    missing = [name for name in _REQUIRED_COLUMNS.get(table, SCHEMAS[table]) if name not in present]
+    missing = [name for name in _REQUIRED_COLUMNS.get(table, declared) if name not in present]
     if missing:
         raise ValueError(f"table {table} lacks the column(s) {', '.join(missing)}")
-    columns = [name for name in SCHEMAS[table] if name in present]
-    return stored.to(StructType.fromDDL(declared_schema(table, columns)))
+    schema = StructType.fromDDL(declared_schema(table, [n for n in declared if n in present]))
+    for name, kind in stored.dtypes:
+        if table == "survey_responses" and kind == "string" and name.lower() not in declared:
+            schema.add(name, kind)
+    return _without_zones(stored, source, table).to(schema)
 
 
 def read_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import month_key, month_of
@@ -19,15 +19,9 @@ from monthwise.metrics.experience import current_tickets, nps_history
 from monthwise.metrics.surveys import daily_effort_counts
 from monthwise.operators.sessions import as_spans, merge_spans
 from monthwise.sources.exports import export_outlines, export_responses, parse_exports
+from monthwise.sources.stored import StoredTable
 from monthwise.streaming.sinks import LiveTable, Sink, first_arrivals
 
-# Ticket ids rise over time, so runs of ids keep the tickets of one batch in few shards.
-_TICKET_RUN_BITS = 24
-_TICKET_SHARDS = 256
-
-# The shard of the few sessions that run from one month into another.
-_ACROSS_MONTHS = "across"
-
 
 def keep_daily_transactions(payments: DataFrame, sink: Sink) -> LiveTable:
     """Transactions and their amount per day."""
@@ -81,29 +75,27 @@ def keep_same_day_conversions(
     return sink.keep_appended(conversions.select(*GROUP, "user_id", "day", "target"))
 
 
+def ticket_table(spark: SparkSession, sink: Sink) -> StoredTable:
+    """The table that :func:`keep_current_tickets` maintains in a sink."""
+    return StoredTable(spark, sink.table_path, current_tickets)
+
+
 def keep_current_tickets(tickets: DataFrame, sink: Sink) -> LiveTable:
     """The current version of every ticket, in whatever order the versions arrive."""
-    id_run = F.pmod(F.shiftright("ticket_id", _TICKET_RUN_BITS), F.lit(_TICKET_SHARDS))
-    return sink.keep_merged(tickets, current_tickets, shard_by=id_run)
+    return sink.keep_merged(tickets, ticket_table(tickets.sparkSession, sink))
 
 
-def keep_visit_sessions(tracks: DataFrame, sink: Sink, gap: timedelta = SESSION_GAP) -> LiveTable:
-    """Every user's browsing sessions. A late view extends a session or unites two.
+def session_table(spark: SparkSession, sink: Sink, gap: timedelta = SESSION_GAP) -> StoredTable:
+    """The table that :func:`keep_visit_sessions` maintains in a sink."""
+    return StoredTable(spark, sink.table_path, lambda spans: merge_spans(spans, ["user_id"], gap))
 
-    Sessions are stored by month, and a batch rewrites only the months within a gap of its views.
-    """
+
+def keep_visit_sessions(tracks: DataFrame, sink: Sink, gap: timedelta = SESSION_GAP) -> LiveTable:
+    """Every user's browsing sessions. A late view extends a session or unites two."""
     dated = signed_in(tracks).where(F.col("tracked_at").isNotNull())
     views = first_arrivals(dated.select("track_id", "user_id", "tracked_at"))
-
-    start, end = F.col("session_start"), F.col("session_end")
-    home = F.when(month_of(start) == month_of(end), month_of(start).cast("string"))
-    near = F.sequence(month_of(start - gap), month_of(end + gap), F.expr("INTERVAL 1 MONTH"))
-    return sink.keep_merged(
-        as_spans(views, ["user_id"], "tracked_at"),
-        lambda spans: merge_spans(spans, ["user_id"], gap),
-        shard_by=home.otherwise(_ACROSS_MONTHS),
-        affects=F.explode(F.array_append(near.cast("array<string>"), _ACROSS_MONTHS)),
-    )
+    spans = as_spans(views, ["user_id"], "tracked_at")
+    return sink.keep_merged(spans, session_table(tracks.sparkSession, sink, gap))
 
 
 def _export_totals(parsed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from monthwise.runtime.session import temporary_settings
@@ -75,19 +75,10 @@ class Sink:
         writer = writer.foreachBatch(lambda rows, _: table.replace(rows))
         return self._start(table.spark, writer, table.read)
 
-    def keep_merged(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        shard_by: Column,
-        affects: Column | None = None,
-    ) -> LiveTable:
-        """Merge each batch into the shards that it touches, exactly once."""
-        table = StoredTable(rows.sparkSession, self.table_path, shard_by)
+    def keep_merged(self, rows: DataFrame, table: StoredTable) -> LiveTable:
+        """Merge each batch, exactly once, into a table that lies at ``table_path``."""
         table.create_if_absent(rows.schema)
-        writer = rows.writeStream.foreachBatch(
-            lambda batch, n: table.merge(batch, combine, affects=affects, batch_id=n)
-        )
+        writer = rows.writeStream.foreachBatch(lambda batch, number: table.merge(batch, number))
         return self._start(table.spark, writer, table.read)
 
     def keep_appended(self, rows: DataFrame) -> LiveTable:

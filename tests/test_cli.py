@@ -4,7 +4,8 @@ import pytest
 
 from monthwise import Period
 from monthwise.cli import main
-from monthwise.plans.messages import CleanLog
+from monthwise.plans.exports import ResponseStore
+from monthwise.plans.messages import CleanLog, RecipientStates
 from monthwise.plans.publishing import Reports
 from monthwise.queries import campaigns_sql, experience, exports, streams_sql
 from monthwise.sources.stored import StoredTable
@@ -53,12 +54,12 @@ def test_loads_of_days_add_up_to_the_whole_table(spark, messy, tmp_path):
         for name in ("events", "recipients", "responses"):
             load = {"source": messy, "since": since, "until": until}
             assert run(f"merge-{name}", output=tmp_path / name, **load) == 0
-    recipients = StoredTable(spark, f"{tmp_path}/recipients").read()
+    recipients = RecipientStates(spark, f"{tmp_path}/recipients").table.read()
     assert_matches_sql(recipients, campaigns_sql.RECIPIENT_STATES, messy)
     whole = CleanLog(spark, f"{tmp_path}/whole")
     whole.replace(read_table(spark, messy, "message_events"))
     assert rows(CleanLog(spark, f"{tmp_path}/events").events.read()) == rows(whole.events.read())
-    responses = StoredTable(spark, f"{tmp_path}/responses/responses").read()
+    responses = ResponseStore(spark, f"{tmp_path}/responses").responses.read()
     assert rows(responses) == rows(exports.survey_export_upsert(spark, messy))
 
 

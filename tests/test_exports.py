@@ -9,8 +9,10 @@ from datetime import date, datetime
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from monthwise import DateRange, Period
+from monthwise.metrics.doubts import mentions
 from monthwise.plans import exports as jobs
 from monthwise.plans.publishing import Reports
 from monthwise.queries import exports, exports_sql, streams
@@ -59,6 +61,47 @@ def test_each_file_is_read_by_its_own_header(spark):
     ]
 
 
+def test_a_lone_carriage_return_stays_in_its_cell(spark):
+    text = PREAMBLE + 'r1,,one\rtwo\r\nr2,,"a\rb"\n'
+    files = export_files(spark, {"short.csv": text, "long.csv": text + "r3,," + "x" * 2**20})
+    found = export_responses(parse_exports(files)).where("row_no < 3")
+    assert rows(found, "q1") == [("a\rb",)] * 2 + [("one\rtwo",)] * 2
+
+
+def test_a_caller_can_name_further_questions(spark, tmp_path):
+    text = "ResponseId,StartDate,Finished,Q4,Q5.1\n\n\nr1,2026-03-02 10:00:00,1,Frete caro,7\n"
+    files = export_files(spark, {"a.csv": text, "a.zip": zipped(("a.csv", text))})
+    spec = {"survey": "s", "sheet_tab": "tab", "doubts_column": "Q4"}
+    specs, march, further = table(spark, "survey_specs", [spec]), Period(2026, 3), ["Q4", "Q5.1"]
+    tab = jobs.ingest_sheets(files, f"{tmp_path}/tabs", further)
+    found = mentions(tab.withColumnRenamed("row_no", "row_seq"), specs, march)
+    assert rows(found, "mention") == [("Frete caro",)]
+    assert rows(jobs.ingest_archives(files, f"{tmp_path}/zips", further), "`Q5.1`") == [("7",)]
+    latest = jobs.ResponseStore(spark, f"{tmp_path}/latest", further)
+    latest.merge(files)
+    assert rows(latest.responses.read(), "Q4", "`Q5.1`") == [("Frete caro", "7")]
+    figures = jobs.report_from_files(files, specs, march, Reports(spark, f"{tmp_path}/r"), further)
+    assert rows(figures, "mentions") == [(1,)]
+    part = jobs.export_slice(files, "s", march.days, ["Q5.1"], {}, f"{tmp_path}/slice")
+    assert rows(part, "code") == [("7",)]
+
+
+def test_each_file_is_parsed_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(content):
+        reads.add(1)
+        return content
+
+    text = PREAMBLE + "r1,2026-03-02 10:00:00,4\n"
+    files = export_files(spark, {"a.csv": text, "a.zip": zipped(("a.csv", text))})
+    files = files.withColumn("file_bytes", F.udf(counted, "binary")("file_bytes"))
+    specs = table(spark, "survey_specs", [{"survey": "s", "sheet_tab": "tab"}])
+    jobs.ingest_archives(files, f"{tmp_path}/zips")
+    jobs.report_from_files(files, specs, Period(2026, 3), Reports(spark, f"{tmp_path}/reports"))
+    assert reads.value == 2
+
+
 def test_unreadable_files_are_listed_and_give_no_rows(spark, tmp_path):
     good = PREAMBLE + "r1,,a\n" * 200_000
     stored = zipped(("a.csv", good), method=zipfile.ZIP_STORED)
@@ -115,7 +158,7 @@ def test_a_slice_survives_the_trip_through_compressed_csv(spark, tmp_path):
     ]
     assert sorted(written) == [("r1", "4", "easy"), ("r2", ' "4",\n', "")]
     with pytest.raises(ValueError, match="export headers"):
-        jobs.export_slice(files, "s", days, ["Q9"], {}, str(out))
+        jobs.export_slice(files, "s", days, [], {}, str(out))
 
 
 def test_merging_exports_ignores_order_and_repeats(spark, tmp_path):

@@ -147,3 +147,20 @@ def test_question_roles_follow_the_written_order(spark):
     body = json.dumps({"result": {"questions": questions}})
     definitions = table(spark, "survey_definitions", [{"survey_id": "a", "body": body}])
     assert rows(discovery.infer_question_roles(definitions)) == [("a", 3, "QID3", "QID7", "QID2")]
+
+
+def test_the_median_resolution_time_is_exact(spark):
+    hours = {"quick": [0.01, 0.02, 0.04, -1.0, float("nan"), None], "slow": [1e12, 3e12]}
+    records = [{"reason": key, "resolution_time_hours": h} for key in hours for h in hours[key]]
+    records = [record | {"ticket_id": n} for n, record in enumerate(records)]
+    tickets = table(spark, "support_tickets", records, created_at=NOON)
+    found = rows(experience.ticket_resolution_times(tickets, MARCH))
+    assert found == [("quick", 6, 1, pytest.approx(1.2)), ("slow", 2, 0, 1.2e14)]
+
+
+def test_the_effort_card_can_put_chosen_surveys_first(spark):
+    answer = {"finished": "1", "start_date": "2026-03-02 10:00:00", "q1": "Fácil"}
+    responses = table(spark, "survey_responses", column("survey", *"abcd"), **answer)
+    specs = table(spark, "survey_specs", column("survey", *"abcd"), sheet_tab="tab")
+    trend = surveys.ces_trend(responses, specs, MARCH, order=["d", "b"])
+    assert [row.survey for row in trend.collect()] == list("dbac")

@@ -1,18 +1,19 @@
 """Reading input tables, and storing results safely."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from monthwise.plans.messages import load_message_events
-from monthwise.queries import business, surveys
-from monthwise.runtime.folders import CHECKPOINT_SETTING, scratch_folder
+from monthwise.plans.messages import CleanLog, RecipientStates, load_message_events
+from monthwise.queries import business, doubts, surveys
+from monthwise.runtime import folders
+from monthwise.runtime.folders import CHECKPOINT_SETTING, Location, Workspace, scratch_folder
 from monthwise.sources.stored import StoredTable
-from monthwise.sources.tables import literal_table, read_table
-from tests.support import rows, table
+from monthwise.sources.tables import literal_table, read_table, read_tables
+from tests.support import physical_plan, rows, table
 
 PAYMENT = {"transaction_id": 1, "created_at": datetime(2026, 3, 2), "amount": Decimal(5)}
 RESPONSE = {"row_seq": 1, "survey": "s", "start_date": "2026-03-02 10:00:00", "q1": "Fácil"}
@@ -50,6 +51,43 @@ def test_a_catalog_table_is_read_with_the_declared_types(spark):
     assert rows(business.period_sql(spark, "catalog:shop"), "revenue") == [(5,)]
 
 
+def test_zoned_timestamps_are_read_in_utc_whatever_the_session_zone(spark, tmp_path, setting):
+    moments = [(datetime(2026, month, 1, 1, tzinfo=UTC),) for month in (3, 4)]
+    others = table(spark, "payment_transactions", [PAYMENT]).drop("created_at")
+    zoned = literal_table(spark, moments, "created_at timestamp").join(others)
+    zoned.write.parquet(f"{tmp_path}/payment_transactions.parquet")
+    spark.sql("CREATE DATABASE zoned")
+    zoned.write.saveAsTable("zoned.payment_transactions")
+    for zone in ("UTC", "America/Sao_Paulo"):
+        setting("spark.sql.session.timeZone", zone)
+        setting("spark.sql.maxMetadataStringLength", "10000")
+        for source in ("catalog:zoned", str(tmp_path)):
+            daily = business.daily_transactions(spark, source)
+            assert rows(daily, "day", "transactions") == [(date(2026, 3, 1), 1)]
+        assert "GreaterThanOrEqual(created_at" in physical_plan(daily)
+
+
+def test_a_survey_can_name_any_answer_column(spark, tmp_path):
+    responses = table(spark, "survey_responses", [RESPONSE], finished="1", coded_theme="no answer")
+    responses = responses.withColumn("Q4.1", F.lit("Frete caro"))
+    responses.write.parquet(f"{tmp_path}/survey_responses.parquet")
+    for column, expected in (("Q4.1", [("Frete caro",)]), ("coded_theme", [])):
+        spec = {"survey": "s", "sheet_tab": "tab", "doubts_column": column}
+        specs = table(spark, "survey_specs", [spec])
+        specs.write.mode("overwrite").parquet(f"{tmp_path}/survey_specs.parquet")
+        assert rows(doubts.collect_mentions(spark, str(tmp_path)), "mention") == expected
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/input")
+    given = spark.read.parquet(f"{tmp_path}/input")
+    with Workspace() as work:
+        own = Location(spark, work.store(given).inputFiles()[0])
+        work.release(given)
+        assert own.exists()
+    assert not own.exists() and given.count() == 3
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -66,49 +104,89 @@ def add_up(frame):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    by_initial = StoredTable(spark, str(tmp_path), shard_by=F.substring("key", 1, 1))
-    by_initial.merge(counts(spark, ant=1, bee=2), add_up, batch_id=0)
+    by_initial = StoredTable(spark, str(tmp_path), add_up, shard_by=F.substring("key", 1, 1))
+    by_initial.merge(counts(spark, ant=1, bee=2), batch_id=0)
     return by_initial
 
 
-def test_a_merge_rewrites_only_the_shards_it_touches(spark, stored):
-    untouched = stored.read(["b"]).inputFiles()
-    stored.merge(counts(spark, ant=10, ape=3, cat=4), add_up)
-    assert rows(stored.read()) == [("ant", 11), ("ape", 3), ("bee", 2), ("cat", 4)]
-    assert stored.read(["b"]).inputFiles() == untouched
-    assert stored.superseded() == []
-    stored.merge(counts(spark, bee=1), add_up)
-    assert [Path(path).name for path in stored.superseded()] == ["v00000001"]
+def test_a_small_load_is_added_and_a_rival_one_is_compacted(spark, stored, tmp_path):
+    untouched, plain_reader = stored.read().inputFiles(), StoredTable(spark, str(tmp_path))
+    stored.merge(counts(spark, ant=10, ape=3))
+    assert rows(stored.read()) == [("ant", 11), ("ape", 3), ("bee", 2)]
+    assert rows(stored.read(["b"])) == [("bee", 2)]
+    assert set(untouched) < set(stored.read().inputFiles()) and stored.superseded() == []
+    with pytest.raises(ValueError, match="combine"):
+        plain_reader.read()
+    stored.merge(counts(spark, bee=1, cat=4))
+    assert rows(plain_reader.read()) == [("ant", 11), ("ape", 3), ("bee", 3), ("cat", 4)]
+    assert [Path(path).name[-1] for path in stored.superseded()] == ["1", "2", "3"]
 
 
-def test_an_empty_load_changes_nothing(spark, stored):
-    stored.merge(counts(spark), add_up)
-    assert rows(stored.read()) == [("ant", 1), ("bee", 2)]
+def test_a_load_of_one_percent_writes_one_percent(spark, large_sample, tmp_path):
+    events, campaigns = read_tables(spark, large_sample, "message_events", "campaigns")
+    states, is_late = RecipientStates(spark, str(tmp_path)), F.hash("user_id") % 100 == 0
+
+    def rows_written():
+        return spark.read.parquet(f"{tmp_path}/v*").count()
+
+    states.merge(events.where(~is_late), campaigns)
+    before = rows_written()
+    states.merge(events.where(is_late), campaigns)
+    assert 0.005 < rows_written() / before - 1 < 0.02
+    total = states.table.read().count()
+    states.table.compact()
+    assert StoredTable(spark, str(tmp_path)).read().count() == total > before
+
 
+def test_a_writer_lists_no_old_versions_and_keeps_few_runs(spark, tmp_path, monkeypatch):
+    totals = StoredTable(spark, str(tmp_path), add_up)
+    totals.merge(counts(spark, ant=1))
+    monkeypatch.setattr(Location, "names_matching", None)
+    monkeypatch.setattr(folders, "scratch_folder", None)
+    for batch_id in range(10):
+        totals.merge(counts(spark, ant=1), batch_id)
+    assert rows(totals.read()) == [("ant", 11)]
+    assert len({path.rpartition("/")[0] for path in totals.read().inputFiles()}) <= 4
+    assert rows(totals.replace(counts(spark, bee=1))) == [("bee", 1)]
 
-def test_a_merge_that_would_hide_stored_rows_is_refused(spark, stored):
-    with pytest.raises(ValueError, match="not read"):
-        stored.merge(counts(spark, ape=3), add_up, affects=F.lit("b"))
+
+def test_a_writer_notices_that_another_has_taken_a_turn(spark, stored, tmp_path):
+    StoredTable(spark, str(tmp_path), add_up).merge(counts(spark, ant=10))
+    stored.merge(counts(spark, ant=100))
+    assert rows(stored.read()) == [("ant", 111), ("bee", 2)]
+
+
+def test_an_empty_load_changes_nothing(spark, stored):
+    stored.merge(counts(spark))
     assert rows(stored.read()) == [("ant", 1), ("bee", 2)]
 
 
 def test_a_replayed_batch_changes_nothing(spark, stored):
     for _ in range(2):
-        stored.merge(counts(spark, ant=10), add_up, batch_id=1)
-    assert rows(stored.read()) == [("ant", 11), ("bee", 2)]
+        stored.merge(counts(spark, ant=10, bee=0, cat=0), batch_id=1)
+    assert rows(stored.read()) == [("ant", 11), ("bee", 2), ("cat", 0)]
 
 
 def test_a_failed_merge_leaves_the_previous_table(spark, stored):
-    def fail_on_large_totals(frame):
-        return add_up(frame).where(F.assert_true(F.col("amount") <= 10, "disk full").isNull())
-
+    fails = F.assert_true(F.col("amount") < 5, "disk full").isNull()
+    failing = add_up(counts(spark, ant=10)).where(fails)
     with pytest.raises(Exception, match="disk full"):
-        stored.merge(counts(spark, ant=10), fail_on_large_totals, batch_id=1)
+        stored.merge(failing, batch_id=1)
     assert rows(stored.read()) == [("ant", 1), ("bee", 2)]
-    stored.merge(counts(spark, ant=10), add_up, batch_id=1)
+    stored.merge(counts(spark, ant=10), batch_id=1)
     assert rows(stored.read()) == [("ant", 11), ("bee", 2)]
 
 
+def test_merging_and_replacing_keep_the_same_rejected_rows(spark, tmp_path):
+    events = table(spark, "message_events", [{"event_id": 1}] * 3, loaded_at=datetime(2026, 3, 3))
+    replaced, merged = CleanLog(spark, f"{tmp_path}/whole"), CleanLog(spark, f"{tmp_path}/loads")
+    replaced.replace(events)
+    for _ in range(2):
+        merged.merge(events)
+    assert rows(merged.rejected.read()) == rows(replaced.rejected.read())
+    assert merged.rejected.read().count() == 3
+
+
 def test_loading_the_message_log_twice_leaves_the_same_table(spark, tmp_path):
     day, early, late = date(2026, 3, 2), datetime(2026, 3, 3), datetime(2026, 4, 9)
     event = {
