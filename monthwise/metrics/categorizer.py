@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from monthwise.functions.columns import once
 from monthwise.functions.documents import parse_document
-from monthwise.functions.text import fold_batch
+from monthwise.functions.numbers import percent
+from monthwise.functions.text import fold_batch, strip_text
 from monthwise.metrics.doubts import BATCH_SIZE, OTHER_THEME, Themes, mention_order, nearby_rows
-from monthwise.operators.ordering import first_rows
+from monthwise.operators.ordering import first_rows, numbered, ranked
+from monthwise.operators.presentation import stack
 from monthwise.runtime.folders import materialize
 
 # Takes a survey's key and its mentions, and replies with text that holds a JSON array of themes.
@@ -31,17 +34,33 @@ _PROMPT = """\
 Below are {size} comments from the survey "{survey}". Sort them into {fewest} to {most} themes.
 Answer with nothing but a JSON array that has one object per theme, with the members
 "{name}" (a short name), "{count}" (its number of comments) and "{share}" (their percentage).
-
+{hint}
 {comments}"""
+_HINT = "Use these names wherever they fit: {names}.\n"
+
+# A retry repeats all calls of its task, so the calls are spread over several tasks per core.
+_TASKS_PER_CORE = 4
+
+
+def _in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct("row_no", "mention")))["mention"]
 
 
 def mention_batches(mentions: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Per survey, the ``batch`` of its first mentions in source order."""
-    in_order = F.sort_array(F.collect_list(F.struct("row_no", "mention")))["mention"]
     return (
         first_rows(mentions, ["survey"], mention_order(), size, nearby_rows())
         .groupBy("survey")
-        .agg(in_order.alias("batch"))
+        .agg(_in_order().alias("batch"))
+    )
+
+
+def all_batches(mentions: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Every mention, dealt out in turn to as few of its survey's batches as ``size`` allows."""
+    dealt = numbered(mentions, ["survey"], "row_seq", "place")
+    batch_no = (F.col("row_no") - 1) % F.ceil(F.col("row_count") / size)
+    return dealt.groupBy("survey", batch_no.alias("batch_no")).agg(
+        _in_order().alias("batch"), F.count("*").alias("mentions_sent")
     )
 
 
@@ -58,9 +77,12 @@ def prompt_batches(mentions: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 
 
 def model_categorizer(complete: Callable[[str], str]) -> Categorizer:
-    """A categorizer around any function that sends a prompt to a model and returns its text."""
+    """A categorizer around any function that sends a prompt to a model and returns its text.
 
-    def categorize(survey: str, batch: list[str]) -> str:
+    It can also be told the ``known`` names that the model gave to another batch of the survey.
+    """
+
+    def categorize(survey: str, batch: list[str], known: Sequence[str] = ()) -> str:
         return complete(
             _PROMPT.format(
                 size=len(batch),
@@ -70,6 +92,7 @@ def model_categorizer(complete: Callable[[str], str]) -> Categorizer:
                 name=NAME,
                 count=COUNT,
                 share=SHARE,
+                hint=_HINT.format(names=json.dumps(known, ensure_ascii=False)) if known else "",
                 comments="\n".join(_BULLET + mention for mention in batch),
             )
         )
@@ -97,24 +120,32 @@ def keyword_categorizer(themes: Themes) -> Categorizer:
 
 
 def ask_categorizer(batches: DataFrame, categorizer: Categorizer) -> DataFrame:
-    """Call the categorizer for each survey's batch: ``reply_text``, or the ``error`` it raised.
+    """Replace each ``batch`` by the categorizer's ``reply_text``, or the ``error`` that it raised.
 
-    The calls run on the executors whenever this frame is computed, so store it before using it.
+    Names in a column ``known`` are passed on. The calls run on the executors whenever this frame
+    is computed, so store it before using it.
     """
+    kept = [name for name in batches.columns if name not in ("batch", "known")]
 
-    def ask(row: dict) -> dict:
+    def ask(row: dict) -> tuple[pa.Scalar | None, str | None]:
+        hints = [row["known"]] if row.get("known") else []
         try:
-            reply = categorizer(row["survey"], row["batch"])
-            return {"survey": row["survey"], "reply_text": pa.scalar(reply, pa.string())}
+            return pa.scalar(categorizer(row["survey"], row["batch"], *hints), pa.string()), None
         except Exception as error:
-            return {"survey": row["survey"], "error": repr(error)}
+            return None, repr(error)
 
     def ask_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(dict.fromkeys(("survey", "reply_text", "error"), pa.string()))
         for chunk in chunks:
-            yield pa.RecordBatch.from_pylist([ask(row) for row in chunk.to_pylist()], schema)
-
-    return batches.mapInArrow(ask_all, "survey string, reply_text string, error string")
+            answered = chunk.select(kept)
+            for name, values in zip(("reply_text", "error"), zip(*map(ask, chunk.to_pylist()))):
+                answered = answered.append_column(name, pa.array(values, pa.string()))
+            yield answered
+
+    schema = StructType([batches.schema[name] for name in kept])
+    tasks = _TASKS_PER_CORE * batches.sparkSession.sparkContext.defaultParallelism
+    return batches.repartition(tasks, *kept).mapInArrow(
+        ask_all, schema.add("reply_text", "string").add("error", "string")
+    )
 
 
 def _with_themes(replies: DataFrame) -> DataFrame:
@@ -170,31 +201,85 @@ def parse_replies(replies: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def audit_replies(replies: DataFrame) -> DataFrame:
-    """Whether each reply has the asked number of distinct themes, whose counts add up."""
-    names = F.filter("themes.theme", lambda name: name != "")
+def _audited(replies: DataFrame, fewest: Column | int) -> DataFrame:
+    """Add ``themes``, their number and the mentions ``counted`` in them, and the ``verdict``."""
+    names = F.array_distinct(F.filter("themes.theme", lambda name: name != ""))
     exact_sum = F.aggregate(
         "themes.responses",
         F.lit(0).cast("decimal(38,0)"),
         lambda total, count: total + F.coalesce(count, F.lit(0)),
     )
+    n_themes = F.col("n_themes")
     verdict = (
-        F.when(F.col("themes").isNull(), "unreadable")
-        .when(~F.col("themes").between(FEWEST_THEMES, MOST_THEMES), "theme_count")
-        .when(F.col("names") < F.col("themes"), "theme_names")
+        F.when(n_themes.isNull(), "unreadable")
+        .when(~n_themes.between(fewest, MOST_THEMES), "theme_count")
+        .when(F.array_size(names) < n_themes, "theme_names")
         .when(~F.col("counted").eqNullSafe(F.col("mentions_sent")), "count_mismatch")
         .otherwise("ok")
     )
     return (
         _with_themes(replies)
+        .withColumns({"n_themes": F.array_size("themes"), "counted": exact_sum.try_cast("bigint")})
+        .withColumn("verdict", verdict)
+    )
+
+
+def audit_replies(replies: DataFrame) -> DataFrame:
+    """Whether each reply has the asked number of distinct themes, whose counts add up."""
+    themes = F.col("n_themes").alias("themes")
+    return _audited(replies, FEWEST_THEMES).select(
+        "reply_id", "survey", "mentions_sent", themes, "counted", "verdict"
+    )
+
+
+def judge_batches(replies: DataFrame) -> DataFrame:
+    """Each batch's ``themes`` and ``status``: ``failed``, or the verdict of the audit."""
+    negative = F.exists("themes.responses", lambda count: count < 0)
+    status = (
+        F.when(F.col("error").isNotNull(), "failed")
+        .when((F.col("verdict") == "ok") & negative, "count_mismatch")
+        .otherwise(F.col("verdict"))
+    )
+    audited = _audited(replies, F.least(F.lit(FEWEST_THEMES), "mentions_sent"))
+    return audited.select("survey", "batch_no", "mentions_sent", "themes", status.alias("status"))
+
+
+def merge_batch_themes(judged: DataFrame) -> DataFrame:
+    """Each survey's themes over all its batches, largest first. Every mention is counted once.
+
+    Themes of the same name, in any case, are added up. If there are too many, the smallest become
+    ``other``. The mentions of batches without a sound reply are counted under the reason, in a row
+    that has no theme and ``element_no`` 0.
+    """
+    is_ok, survey = F.col("status") == "ok", Window.partitionBy("survey")
+    name, responses = F.lower(strip_text("theme")), F.col("responses")
+    named = (
+        judged.where(is_ok)
+        .select("survey", F.inline("themes"))
+        .groupBy("survey", name.alias("name"))
+        .agg(F.min("theme").alias("theme"), F.sum(F.nvl(responses, F.lit(0))).alias("responses"))
+    )
+    order = [F.col("name") == OTHER_THEME, F.desc("responses"), "name"]
+    places = ranked(named.withColumn("names", F.lit(1)), ["survey"], order, totals=["names"])
+    is_rest = (F.col("names_total") > MOST_THEMES) & (F.col("rank_no") >= MOST_THEMES)
+    merged = places.select(
+        "survey",
+        F.when(is_rest, OTHER_THEME).otherwise(F.col("theme")).alias("theme"),
+        "responses",
+        F.lit("ok").alias("status"),
+    )
+    unsorted = judged.where(~is_ok).withColumn("responses", F.col("mentions_sent"))
+    place = F.row_number().over(survey.orderBy(~is_ok, F.desc("responses"), "theme"))
+    return (
+        stack([merged, unsorted.select("survey", "responses", "status")])
+        .groupBy("survey", "theme", "status")
+        .agg(F.sum("responses").alias("responses"))
         .select(
-            "reply_id",
             "survey",
-            "mentions_sent",
-            F.array_size("themes").alias("themes"),
-            exact_sum.try_cast("bigint").alias("counted"),
-            F.array_size(F.array_distinct(names)).alias("names"),
+            F.when(is_ok, place).otherwise(0).alias("element_no"),
+            "theme",
+            "responses",
+            percent("responses", F.sum(responses).over(survey), half_even=True).alias("pct_total"),
+            "status",
         )
-        .withColumn("verdict", verdict)
-        .drop("names")
     )

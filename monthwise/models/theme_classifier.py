@@ -1,67 +1,91 @@
-"""Themes for new comments, learned from those that analysts coded by hand."""
+"""Themes for new comments, learned from those that analysts coded by hand.
+
+The model is naive Bayes, held as a table of every word and theme that occur together, and joined to
+the comments' words. It has no limit on either.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.text import distinct_words, fold_text, longer_than
 from monthwise.metrics.doubts import SHORT_TEXT
 from monthwise.metrics.responses import valid_responses
+from monthwise.operators.joins import lookup
 from monthwise.period import Period
 from monthwise.runtime.folders import materialize
 
-# Together these bound the size of the model.
-VOCABULARY = 5_000
-MAX_CODES = 1_000
+# Every text is given this word, whose rows in the model describe each theme as a whole.
+_EVERY_TEXT = ""
 
 
-def classify_comments(responses: DataFrame, specs: DataFrame, period: Period) -> DataFrame:
-    """Every comment of the month with a ``predicted_theme`` and the model's ``confidence``.
+def _with_each_word(texts: DataFrame, key: str) -> DataFrame:
+    return texts.select(key, F.explode(F.array_append("words", _EVERY_TEXT)).alias("word"))
+
+
+def _exact_sum(value: Column | str) -> Column:
+    """A sum that does not depend on the order of the rows."""
+    return F.sum(F.round(value, 12).cast("decimal(24,12)")).cast("double")
+
+
+def _fit(examples: DataFrame) -> DataFrame:
+    """Per ``word`` and ``theme``, the ``gain`` in log-probability, with add-one smoothing.
+
+    A theme's own row holds its prior, and the ``cost`` of each known word in a text. One row of
+    each word is marked ``is_first``, so that a text's known words can be counted.
+    """
+    counts = materialize(_with_each_word(examples, "theme").groupBy("word", "theme").count())
+    count, is_word = F.col("count"), F.col("word") != _EVERY_TEXT
+    n_words = counts.where(is_word).select("word").distinct().count()
+    is_first = F.row_number().over(Window.partitionBy("word").orderBy("theme")) == 1
+    words = counts.where(is_word).select(
+        "word", "theme", F.log1p(count).alias("gain"), is_first.alias("is_first")
+    )
+    themes = counts.groupBy("theme").agg(
+        F.lit(_EVERY_TEXT).alias("word"),
+        F.log(F.sum(F.when(~is_word, count))).alias("gain"),
+        F.log(F.sum(F.when(is_word, count).otherwise(0)) + max(n_words, 1)).alias("cost"),
+    )
+    return words.unionByName(themes, allowMissingColumns=True)
 
-    The model is naive Bayes on the words of coded comments from earlier months. It needs only
-    counts, so it is fitted in one pass and is the same however the rows are partitioned. Both
-    columns are null if nothing has been coded yet.
+
+def predict_themes(examples: DataFrame, new: DataFrame) -> DataFrame:
+    """Replace each ``new`` row's distinct ``words`` by a ``predicted_theme`` and ``confidence``.
+
+    ``examples`` have ``words`` and a ``theme``. Equal lists of words are scored once. Ties go to
+    the first theme by name, and both columns are null if there are no examples.
     """
+    new = materialize(new.withColumn("text_id", F.unhex(F.md5(F.array_join("words", " ")))))
+    texts = new.select("text_id", "words").distinct()
+    same_text, score = Window.partitionBy("text_id"), F.col("score")
+    predictions = materialize(
+        lookup(_with_each_word(texts, "text_id"), _fit(examples), ["word"])
+        .groupBy("text_id", "theme")
+        .agg(
+            _exact_sum("gain").alias("gain"),
+            F.max("cost").alias("cost"),
+            F.count_if("is_first").alias("known"),
+        )
+        .withColumn("score", F.col("gain") - F.col("cost") * F.sum("known").over(same_text))
+        .withColumn("odds", F.exp(score - F.max(score).over(same_text)))
+        .groupBy("text_id")
+        .agg(
+            F.min(F.struct(-score, "theme"))["theme"].alias("predicted_theme"),
+            (1 / _exact_sum("odds")).alias("confidence"),
+        )
+    )
+    return lookup(new.drop("words"), predictions, ["text_id"], "left").drop("text_id")
+
+
+def classify_comments(responses: DataFrame, specs: DataFrame, period: Period) -> DataFrame:
+    """Every comment of the month with a theme, learned from coded comments of earlier months."""
     commented = responses.where(longer_than("q3", SHORT_TEXT).isNotNull())
     words = distinct_words(fold_text("q3")).alias("words")
-    examples = materialize(
+    examples = (
         valid_responses(commented.where(F.col("coded_theme").isNotNull()), specs)
         .where(F.col("started_at") < period.start)
-        .select("coded_theme", words)
+        .select(F.col("coded_theme").alias("theme"), words)
     )
     in_month = valid_responses(commented, specs, period.days)
-    new = in_month.select("row_seq", "survey", "coded_theme", words)
-
-    found = examples.select("coded_theme").distinct().limit(MAX_CODES + 1).collect()
-    codes = sorted(code for (code,) in found)
-    if len(codes) > MAX_CODES:
-        raise ValueError(f"coded_theme has over {MAX_CODES} values, so it is no coding scheme")
-    if codes:
-        new = _with_probabilities(new, examples, codes)
-        theme = F.get(F.lit(codes), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    else:
-        theme, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    return new.select(
-        "row_seq",
-        "survey",
-        "coded_theme",
-        theme.alias("predicted_theme"),
-        confidence.alias("confidence"),
-    )
-
-
-def _with_probabilities(new: DataFrame, examples: DataFrame, codes: list[str]) -> DataFrame:
-    counted = examples.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counted.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()
-    # A vectorizer needs a word even if the examples have none; the model then follows its priors.
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        [row.word for row in common] or [""], inputCol="words", outputCol="features"
-    )
-    label = F.array_position(F.lit(codes), F.col("coded_theme")) - 1
-    model = NaiveBayes().fit(vectorizer.transform(examples.withColumn("label", label)))
-    return model.transform(vectorizer.transform(new))
+    return predict_themes(examples, in_month.select("row_seq", "survey", "coded_theme", words))

@@ -1,140 +1,154 @@
 """Themes found in a survey's doubts from the text alone.
 
-This is k-means on weighted words. A theme is described by how many of its mentions use each word.
-Spark takes those counts over all mentions, and each mention then moves to the most similar theme.
-A pass shuffles only word counts, never texts.
+This is k-means on the vectors of all different texts, weighted by how often each was written, for
+all surveys at once. A survey's centres are one row of a table that is joined to its texts, and the
+passes go on until no text changes its theme.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
+from monthwise.functions.columns import let
 from monthwise.functions.numbers import percent
 from monthwise.functions.text import distinct_words, fold_text
 from monthwise.metrics.categorizer import MOST_THEMES
-from monthwise.models.theme_seeds import seed_themes, unit_rows
+from monthwise.models.text_vectors import UNIT, mean_vector, squared_distance, text_vectors
+from monthwise.operators.joins import lookup
 from monthwise.operators.ordering import first_rows
-from monthwise.operators.presentation import stack
-from monthwise.runtime.folders import materialize
-from monthwise.runtime.sizing import broadcast_if_small
-from monthwise.sources.tables import literal_table
-
-# Together these bound the word counts that are held in memory and sent to the tasks.
-VOCABULARY = 1_000
-SURVEYS_AT_ONCE = 100
+from monthwise.runtime.folders import Workspace, materialize
 
 _NAME_WORDS = 3
 
-# Every text is given this word, so its counts are the sizes of the themes.
-_EVERY_TEXT = ""
-
-
-@dataclass(frozen=True)
-class _Profile:
-    """One survey's themes: their ``sizes``, and the ``counts`` of its common ``words`` in each."""
-
-    survey: str
-    sizes: np.ndarray
-    words: list[str]
-    counts: np.ndarray
-
-    def word_scores(self) -> np.ndarray:
-        """What each word adds to a text's similarity with each theme; rare words weigh more."""
-        rarity = np.log((1 + self.sizes.sum()) / self.counts.sum(axis=0))
-        return unit_rows(self.counts * rarity) * rarity
-
-    def named_themes(self) -> Iterator[tuple[str, int, int, str]]:
-        """The themes, largest first, each named after the words it uses most beyond its share."""
-        taken = set()
-        for theme_no, theme in enumerate(np.argsort(-self.sizes, kind="stable"), start=1):
-            share = self.sizes[theme] / self.sizes.sum()
-            excess = self.counts[theme] - share * self.counts.sum(axis=0)
-            telling = np.argsort(-excess, kind="stable")[:_NAME_WORDS]
-            name = ", ".join(self.words[n] for n in telling if self.counts[theme, n])
-            if not name or name in taken:
-                name = f"{name or 'theme'} {theme_no}"
-            taken.add(name)
-            yield self.survey, int(theme), theme_no, name
-
-
-def _profiles(assigned: DataFrame, themes: int) -> list[_Profile]:
-    word = F.explode(F.array_append(distinct_words("text"), _EVERY_TEXT)).alias("word")
-    by_theme = F.array(*[F.count_if(F.col("theme") == theme) for theme in range(themes)])
-    counted = (
-        assigned.select("survey", "theme", word)
-        .groupBy("survey", "word")
-        .agg(by_theme.alias("counts"), F.count("*").alias("total"))
-    )
-    common = first_rows(counted, ["survey"], [F.desc("total"), "word"], VOCABULARY, F.col("word"))
-    profiles = []
-    for survey, rows in common.toArrow().to_pandas().sort_values("row_no").groupby("survey"):
-        counts = np.stack(rows["counts"].to_list(), axis=1)
-        profiles.append(_Profile(survey, counts[:, 0], rows["word"].to_list()[1:], counts[:, 1:]))
-    return profiles
-
-
-def _assign(folded: DataFrame, profiles: list[_Profile], anchors: DataFrame) -> DataFrame:
-    """Add the most similar ``theme``. Anchors keep theirs, so that no theme can fall empty."""
-    keys = pa.array([f"{p.survey} {word}" for p in profiles for word in p.words], pa.string())
-    # The last column scores words outside the vocabulary.
-    no_score = np.zeros((len(profiles[0].sizes), 1))
-    scores = np.hstack([*[profile.word_scores() for profile in profiles], no_score])
-
-    def most_similar(surveys: pa.Array, texts: pa.Array) -> pa.Array:
-        text_no = pc.list_parent_indices(texts)
-        words = [part.cast(pa.string()) for part in (surveys.take(text_no), texts.flatten())]
-        found = pc.index_in(pc.binary_join_element_wise(*words, " "), keys).fill_null(len(keys))
-        totals = [np.bincount(text_no, theme[found], len(texts)) for theme in scores]
-        return pa.array(np.argmax(totals, axis=0), pa.int32())
-
-    nearest = F.arrow_udf(most_similar, IntegerType())("survey", distinct_words("text"))
-    return folded.join(broadcast_if_small(anchors), ["survey", "text"], "left").withColumn(
-        "theme", F.coalesce("theme", nearest)
+# Stands for the words of a text that has none.
+_NO_WORD = ""
+
+
+def _distances() -> Column:
+    return F.transform("centres", lambda centre: squared_distance(F.col("vector"), centre))
+
+
+def _first_centres(points: DataFrame, themes: int, seed: int, work: Workspace) -> DataFrame:
+    """Per survey, the ``anchors``: texts drawn one by one, far from those before; and ``centres``."""
+    text_id, found = F.col("text_id"), None
+    for number in range(themes):
+        if found is None:
+            candidates = points.withColumns(
+                {"anchors": F.array_repeat(text_id, 0), "centres": F.array_repeat("vector", 0)}
+            )
+        else:
+            candidates = lookup(points, found, ["survey"])
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit([seed, number]), text_id), 11) + 1) / 2**53
+        distance = F.greatest(F.array_min(_distances()) / UNIT**2, F.lit(1e-6))
+        # A high power of the distance, so that the fringe of a large theme gets no second centre.
+        draw = -F.log(uniform) / F.col("mentions") / distance**4
+        taken = F.array_contains("anchors", text_id)
+        grown = [
+            F.when(taken, F.col(name)).otherwise(F.array_append(name, F.col(item))).alias(name)
+            for name, item in (("anchors", "text_id"), ("centres", "vector"))
+        ]
+        best = F.min_by(F.struct(*grown), F.struct(taken, draw, text_id)).alias("best")
+        found = work.store(candidates.groupBy("survey").agg(best).select("survey", "best.*"))
+    return found
+
+
+def _assigned(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add the nearest ``theme``. Anchors keep theirs, so that no theme can fall empty."""
+    anchored = F.array_position("anchors", F.col("text_id"))
+    nearest = let(_distances(), lambda found: F.array_position(found, F.array_min(found)))
+    return lookup(points, centres, ["survey"]).select(
+        *points.columns,
+        F.when(anchored > 0, anchored).otherwise(nearest).alias("theme"),
+        F.when(anchored > 0, F.col("text_id")).alias("anchor"),
     )
 
 
-def _refine(folded: DataFrame, seeds: DataFrame, themes: int, passes: int) -> DataFrame:
-    anchors = seeds.where("is_anchor").drop("is_anchor")
-    profiles = _profiles(seeds, themes)
-    for _ in range(passes):
-        assigned = _assign(folded, profiles, anchors)
-        profiles = _profiles(assigned, themes)
-    names = literal_table(
-        folded.sparkSession,
-        [row for profile in profiles for row in profile.named_themes()],
-        "survey string, theme int, theme_no int, theme_name string",
+def _settled(points: DataFrame, centres: DataFrame, work: Workspace) -> DataFrame:
+    """The points with their themes, once a pass gives an assignment that has been seen before."""
+    seen = set()
+    while True:
+        in_order = F.sort_array(F.collect_list(F.struct("theme", "anchor", "vector")))
+        previous = centres
+        centres = work.store(
+            _assigned(points, centres)
+            .groupBy("survey", "theme")
+            .agg(
+                mean_vector("mentions"),
+                F.max("anchor").alias("anchor"),
+                F.bit_xor(F.xxhash64("survey", "text_id", "theme")).alias("checksum"),
+            )
+            .groupBy("survey")
+            .agg(
+                in_order["anchor"].alias("anchors"),
+                in_order["vector"].alias("centres"),
+                F.bit_xor("checksum").alias("checksum"),
+            )
+        )
+        work.release(previous)
+        checksum = centres.agg(F.bit_xor("checksum")).first()[0]
+        if checksum in seen:
+            return _assigned(points, centres).select("survey", "text_id", "mentions", "theme")
+        seen.add(checksum)
+
+
+def _named(assigned: DataFrame, uses: DataFrame, work: Workspace) -> DataFrame:
+    """The themes, numbered from the largest and named after the words most beyond their share."""
+    survey, theme = Window.partitionBy("survey"), ["survey", "theme"]
+    sizes = work.store(
+        assigned.groupBy(*theme)
+        .agg(F.sum("mentions").alias("size"))
+        .select(
+            *theme,
+            (F.col("size") / F.sum("size").over(survey)).alias("share"),
+            F.row_number().over(survey.orderBy(F.desc("size"), "theme")).alias("theme_no"),
+        )
+    )
+    counts = work.store(
+        uses.where(F.col("word") != _NO_WORD)
+        .join(assigned.drop("mentions"), ["survey", "text_id"])
+        .groupBy(*theme, "word")
+        .agg(F.sum("mentions").alias("here"))
+        .withColumn("anywhere", F.sum("here").over(Window.partitionBy("survey", "word")))
+    )
+    excess = F.col("here") - F.col("share") * F.col("anywhere")
+    words = F.sort_array(F.collect_list(F.struct("row_no", "word")))["word"]
+    names = (
+        first_rows(lookup(counts, sizes, theme), theme, [-excess, "word"], _NAME_WORDS, "word")
+        .groupBy(*theme)
+        .agg(F.array_join(words, ", ").alias("name"))
     )
-    return assigned.join(broadcast_if_small(names), ["survey", "theme"]).drop("text", "theme")
+    is_new = F.row_number().over(Window.partitionBy("survey", "name").orderBy("theme_no")) == 1
+    numbered = F.concat_ws(" ", F.coalesce("name", F.lit("theme")), "theme_no")
+    name = F.coalesce(F.when(is_new, F.col("name")), numbered).alias("theme_name")
+    return work.store(sizes.join(names, theme, "left").select(*theme, "theme_no", name))
 
 
-def discover_themes(
-    mentions: DataFrame, themes: int = MOST_THEMES, passes: int = 2, seed: int = 1
-) -> DataFrame:
+def discover_themes(mentions: DataFrame, themes: int = MOST_THEMES, seed: int = 1) -> DataFrame:
     """Replace each row's ``mention`` with a ``theme_no`` and ``theme_name`` of its survey.
 
     A survey gets ``themes`` themes, numbered from the largest, or one per folded text if it has
     fewer. Equal folded texts share a theme, and the same rows and seed give the same result.
     """
-    if themes < 1 or passes < 1:
-        raise ValueError("themes and passes must be at least 1")
-    folded = materialize(mentions.withColumn("text", fold_text("mention")).drop("mention"))
-    seeds = materialize(seed_themes(folded, themes, seed))
-    surveys = sorted(survey for (survey,) in seeds.select("survey").distinct().collect())
-    if not surveys:
-        return folded.drop("text").withColumns({"theme_no": F.lit(1), "theme_name": F.lit("")})
-    groups = [
-        F.col("survey").isin(surveys[start : start + SURVEYS_AT_ONCE])
-        for start in range(0, len(surveys), SURVEYS_AT_ONCE)
-    ]
-    return stack([_refine(folded.where(g), seeds.where(g), themes, passes) for g in groups])
+    if themes < 1:
+        raise ValueError("themes must be at least 1")
+    kept = [name for name in mentions.columns if name != "mention"]
+    with Workspace() as work:
+        folded = mentions.select(*kept, fold_text("mention").alias("text"))
+        folded = work.store(folded.withColumn("text_id", F.xxhash64("text")))
+        uses = work.store(
+            folded.groupBy("survey", "text_id")
+            .agg(F.min("text").alias("text"), F.count("*").alias("mentions"))
+            .withColumn("word", F.explode_outer(distinct_words("text")))
+            .drop("text")
+            .fillna({"word": _NO_WORD})
+        )
+        points = text_vectors(uses, seed, work)
+        assigned = work.store(_settled(points, _first_centres(points, themes, seed, work), work))
+        labels = lookup(assigned, _named(assigned, uses, work), ["survey", "theme"])
+        labels = work.store(labels.drop("mentions", "theme"))
+        themed = lookup(folded.drop("text"), labels, ["survey", "text_id"])
+        return materialize(themed.select(*kept, "theme_no", "theme_name"))
 
 
 def theme_shares(themed: DataFrame) -> DataFrame:

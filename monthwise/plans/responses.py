@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.metrics.categorizer import (
     Categorizer,
+    all_batches,
     ask_categorizer,
+    judge_batches,
     mention_batches,
+    merge_batch_themes,
+    model_categorizer,
     parse_replies,
 )
 from monthwise.metrics.responses import response_outcomes
 from monthwise.models.theme_discovery import discover_themes, theme_shares
+from monthwise.operators.joins import lookup
+from monthwise.runtime.folders import Workspace
 from monthwise.sources.stored import store
 
 
@@ -41,6 +49,25 @@ def categorize_mentions(mentions: DataFrame, categorizer: Categorizer, output: s
     return themes.drop("error")
 
 
+def count_themes_by_model(
+    mentions: DataFrame, complete: Callable[[str], str], output: str
+) -> DataFrame:
+    """Have a model sort all of each survey's mentions into themes, batch by batch.
+
+    A survey's first batch is asked ahead of the others, which are told the names that it got. The
+    ``replies`` are stored before they are read, so using the result causes no further calls.
+    """
+    model, is_first = model_categorizer(complete), F.col("batch_no") == 0
+    with Workspace() as work:
+        batches = work.store(all_batches(mentions))
+        first = work.store(ask_categorizer(batches.where(is_first), model))
+        sound = judge_batches(first).where(F.col("status") == "ok")
+        names = sound.select("survey", F.col("themes.theme").alias("known"))
+        rest = ask_categorizer(lookup(batches.where(~is_first), names, ["survey"], "left"), model)
+        replies = store(first.unionByName(rest), f"{output}/replies")
+    return merge_batch_themes(judge_batches(replies))
+
+
 def store_discovered_themes(mentions: DataFrame, output: str) -> DataFrame:
     """Store the ``mentions`` with a learned theme each, and the ``themes`` with their shares."""
     themed = store(discover_themes(mentions), f"{output}/mentions")

@@ -14,7 +14,11 @@ from monthwise.metrics.categorizer import Categorizer
 from monthwise.models.theme_classifier import classify_comments
 from monthwise.models.theme_discovery import discover_themes, theme_shares
 from monthwise.period import Period
-from monthwise.plans.responses import categorize_mentions, store_discovered_themes
+from monthwise.plans.responses import (
+    categorize_mentions,
+    count_themes_by_model,
+    store_discovered_themes,
+)
 from monthwise.queries.settings import MODEL_SETTING, REPORT_MONTH, THEMES, output_folder
 from monthwise.queries.surveys import survey_tables
 from monthwise.runtime.sizing import across_cores
@@ -94,7 +98,7 @@ def doubt_themes_by_model(
     output: str | None = None,
     complete: Callable[[str], str] | None = None,
 ) -> DataFrame:
-    """Five to eight themes per survey, named by a hosted language model.
+    """Five to eight themes in all of each survey's mentions, named by a hosted language model.
 
     ``complete`` sends a prompt to the model; it can also be named in the session setting
     ``spark.monthwise.themeModel``. Without a model the themes are learned from the texts instead,
@@ -103,9 +107,9 @@ def doubt_themes_by_model(
     configured = spark.conf.get(MODEL_SETTING, None)
     mentions = doubts.mentions(*survey_tables(spark, source), period)
     if complete or configured:
-        model = categorizer.model_categorizer(complete or resolve_name(configured))
-        return categorize_mentions(mentions, model, output_folder(spark, output, "theme-replies"))
-    learned = theme_shares(discover_themes(mentions.select("survey", "mention")))
+        folder = output_folder(spark, output, "theme-replies")
+        return count_themes_by_model(mentions, complete or resolve_name(configured), folder)
+    learned = theme_shares(discover_themes(mentions.drop("source")))
     renamed = learned.withColumnsRenamed({"theme_no": "element_no", "theme_name": "theme"})
     return renamed.withColumn("status", F.lit("no_model"))
 

@@ -1,14 +1,20 @@
 """Handing mentions to a categorizer. The models and their replies are made up for the tests."""
 
 import json
+import sys
+from collections import Counter
 
-from monthwise.plans.responses import categorize_mentions
+from pyspark import TaskContext, cloudpickle
+
+from monthwise.plans.responses import categorize_mentions, count_themes_by_model
 from monthwise.queries import doubts
 from monthwise.queries.settings import MODEL_SETTING
 from monthwise.sources.stored import StoredTable
 from monthwise.sources.tables import literal_table
 from tests.support import rows
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MENTIONS = "survey string, row_seq bigint, place int, source string, mention string"
 
 
@@ -43,16 +49,48 @@ def test_each_survey_is_asked_once_and_failures_stay_local(spark, tmp_path):
     assert problems.keys() == {"chatty", "down", "wrong_type"} and "no answer" in problems["down"]
 
 
-def test_a_model_gets_each_surveys_batch_in_its_prompt(spark, sample):
-    def echo(prompt):
-        return json.dumps([{"categoria": prompt}])
+def test_surveys_are_asked_in_separate_tasks(spark, tmp_path):
+    def name_the_task(survey, batch):
+        return json.dumps([{"categoria": str(TaskContext.get().partitionId())}])
 
-    prompts = dict(
-        rows(doubts.doubt_themes_by_model(spark, sample, complete=echo), "survey", "theme")
-    )
-    batches = dict(rows(doubts.theme_prompt_batches(spark, sample), "survey", "batch_text"))
-    assert prompts.keys() == batches.keys()
-    assert all(prompts[survey].endswith(batch) for survey, batch in batches.items())
+    mentions = literal_table(spark, [(f"s{n}", n, 0, "text", "x") for n in range(20)], MENTIONS)
+    assert len(set(rows(categorize_mentions(mentions, name_the_task, str(tmp_path)), "theme"))) > 3
+
+
+def sorting_model(prompt):
+    """Puts each comment under its first word, which it shouts unless it is told the names."""
+    comments = [line[2:] for line in prompt.splitlines() if line.startswith("- ")]
+    assert len(comments) <= 300 and "crash" not in comments
+    names = Counter(comment.split()[0] for comment in comments if comment != "forget")
+    spell = str.lower if "Use these names" in prompt else str.upper
+    return json.dumps([{"categoria": spell(name), "cantidad": n} for name, n in names.items()])
+
+
+def test_a_model_sorts_every_mention_and_unsound_replies_are_set_apart(spark, tmp_path):
+    texts = {
+        "large": [f"t{n % 7} text" for n in range(1400)],
+        "varied": [f"t{n % 12} text" for n in range(360)],
+        "tiny": ["t1 text", "t2 text"],
+        "uniform": ["t1 text"] * 10,
+        "troubled": ["crash", "forget", *[f"t{n % 5} text" for n in range(2, 900)]],
+    }
+    data = [(key, n, 0, "text", text) for key in texts for n, text in enumerate(texts[key])]
+    mentions = literal_table(spark, data, MENTIONS)
+    found = count_themes_by_model(mentions, sorting_model, str(tmp_path))
+    assert rows(found) == [
+        *[("large", n + 1, f"T{n}", 200, 14.3, "ok") for n in range(7)],
+        ("tiny", 1, "T1", 1, 50.0, "ok"),
+        ("tiny", 2, "T2", 1, 50.0, "ok"),
+        ("troubled", 0, None, 300, 33.3, "count_mismatch"),
+        ("troubled", 0, None, 300, 33.3, "failed"),
+        *[("troubled", n + 1, f"T{n}", 60, 6.7, "ok") for n in range(5)],
+        ("uniform", 0, None, 10, 100.0, "theme_count"),
+        ("varied", 1, "other", 150, 41.7, "ok"),
+        *[
+            ("varied", n, name, 30, 8.3, "ok")
+            for n, name in enumerate(["T0", "T10", "T2", "T4", "t1", "t11", "t3"], start=2)
+        ],
+    ]
 
 
 def test_the_model_can_be_named_in_the_session(spark, messy, setting):

@@ -1,7 +1,10 @@
 """The learned models: held-out quality, repeatability and no use of later data."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -11,7 +14,7 @@ from monthwise import Period
 from monthwise.models import theme_discovery
 from monthwise.models.detractors import TERMS, detractor_odds
 from monthwise.models.propensity import open_propensity
-from monthwise.models.theme_classifier import classify_comments
+from monthwise.models.theme_classifier import classify_comments, predict_themes
 from monthwise.queries import (
     campaigns,
     campaigns_sql,
@@ -26,6 +29,7 @@ from monthwise.sources.tables import literal_table, read_tables
 from tests.support import assert_matches_sql, database, rows
 
 MARCH = Period(2026, 3)
+WORDS = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
 
 
 def test_discovered_themes_follow_the_analysts_codes(spark, large_sample, tmp_path):
@@ -56,8 +60,16 @@ def test_discovered_themes_follow_the_analysts_codes(spark, large_sample, tmp_pa
         assert (agreeing - commonest) / len(mentions) >= 0.15, survey
 
 
-def test_discovery_copes_with_few_or_wordless_texts(spark, monkeypatch):
-    monkeypatch.setattr(theme_discovery, "SURVEYS_AT_ONCE", 3)
+def test_discovery_separates_topics_with_thousands_of_words(spark):
+    draw = random.Random(1)
+    topics = [WORDS[topic:4800:8] for topic in range(8)]
+    data = [("s", n % 8, " ".join(draw.sample(topics[n % 8], 4))) for n in range(12_000)]
+    mentions = literal_table(spark, data, "survey string, topic int, mention string")
+    found = rows(theme_discovery.discover_themes(mentions).groupBy("theme_no", "topic").count())
+    assert [(theme_no, count) for theme_no, _, count in found] == [(n, 1500) for n in range(1, 9)]
+
+
+def test_discovery_copes_with_few_or_wordless_texts(spark):
     texts = {
         "alike": [f"pedido número {n}" for n in range(50)],
         "few": ["Frete caro", "FRETE CARO", "frete cáro", "prazo longo"] * 30,
@@ -87,6 +99,27 @@ def test_the_classifier_is_accurate_on_the_held_out_month(spark, request, size):
     assert (coded["coded_theme"] == coded["predicted_theme"]).mean() >= 0.75
 
 
+def test_the_classifier_is_naive_bayes(spark):
+    coded = [("a", ["fee", "high"]), ("a", ["fee"]), ("b", ["late"])]
+    examples = literal_table(spark, coded, "theme string, words array<string>")
+    new = literal_table(spark, [(1, ["late", "new"]), (2, [])], "id int, words array<string>")
+    a, b = 2 / 3 * 1 / 6, 1 / 3 * 2 / 4
+    assert rows(predict_themes(examples, new)) == [
+        (1, "b", pytest.approx(b / (a + b))),
+        (2, "a", pytest.approx(2 / 3)),
+    ]
+
+
+def test_the_classifier_uses_its_rarest_words_and_any_number_of_themes(spark):
+    coded = [(theme, WORDS[:6000]) for theme in "aabb"] + [("a", ["left"]), ("b", ["right"])]
+    examples = literal_table(spark, coded, "theme string, words array<string>")
+    new = literal_table(spark, [(1, ["left"]), (2, ["right"])], "id int, words array<string>")
+    assert rows(predict_themes(examples, new), "id", "predicted_theme") == [(1, "a"), (2, "b")]
+    many = literal_table(spark, [(word, [word]) for word in WORDS[:1200]], examples.schema)
+    last = many.where(F.col("theme") == WORDS[1199])
+    assert rows(predict_themes(many, last), "predicted_theme") == [(WORDS[1199],)]
+
+
 def test_the_classifier_learns_only_from_earlier_months(spark, messy):
     responses, specs = surveys.survey_tables(spark, messy)
 
