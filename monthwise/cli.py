@@ -18,7 +18,7 @@ from monthwise.plans.messages import CleanLog, RecipientStates
 from monthwise.plans.publishing import Reports
 from monthwise.plans.report import backfill, publish_report
 from monthwise.queries.catalog import all_queries
-from monthwise.queries.reports import CARDS, cards_named
+from monthwise.queries.reports import CARDS, OPTIONAL_CARDS, cards_named
 from monthwise.runtime.session import build_session
 from monthwise.sources.tables import SCHEMAS, read_stream, read_table, read_tables
 from monthwise.streaming import jobs
@@ -75,7 +75,7 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> int:
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one of the ready-made queries; see the list command."""
     query = all_queries()[args.name]
-    chosen = {"period": args.month, "output": args.output}
+    chosen = {"period": args.month, "output": args.output, "questions": args.questions}
     options = {name: value for name, value in chosen.items() if value is not None}
     if unused := options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unused))}")
@@ -108,7 +108,7 @@ def _merge_responses(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge the survey tabs exported on some days into the stored latest responses."""
     files = read_table(spark, args.source, "survey_export_files")
     load = files.where(DateRange(args.since, args.until).contains("exported_at"))
-    ResponseStore(spark, args.output).merge(load)
+    ResponseStore(spark, args.output, args.questions or ()).merge(load)
     return 0
 
 
@@ -132,7 +132,8 @@ def _month(text: str) -> Period:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="monthwise", description="Monthly metrics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    card_names = [card.name for card in CARDS]
+    usual = [card.name for card in CARDS]
+    offered = [*usual, *[card.name for card in OPTIONAL_CARDS]]
     options = {
         "source": {"help": "folder of <table>.parquet, or catalog:<namespace>"},
         "output": {"help": "folder that the job keeps its results in"},
@@ -142,8 +143,9 @@ def _parser() -> argparse.ArgumentParser:
         "last": {"type": _month, "metavar": "YYYY-MM"},
         "since": {"type": date.fromisoformat, "help": "first day of the load, as YYYY-MM-DD"},
         "until": {"type": date.fromisoformat, "help": "last day of the load, as YYYY-MM-DD"},
-        "cards": {"nargs": "+", "choices": card_names, "default": card_names, "metavar": "CARD"},
+        "cards": {"nargs": "+", "choices": offered, "default": usual, "metavar": "CARD"},
         "tables": {"nargs": "+", "choices": SCHEMAS, "default": [], "metavar": "TABLE"},
+        "questions": {"nargs": "+", "metavar": "HEADER", "help": "further export headers to read"},
         "save-to": {"help": "new folder for the result as Parquet, instead of showing it"},
         "every": {"help": "keep running, with a batch this often, such as '1 minute'"},
     }
@@ -159,12 +161,12 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report, "source output month", "cards")
     command("backfill", _backfill, "source output first last", "cards")
     command("index", _index, "output")
-    query = command("query", _query, "source", "month output save-to")
+    query = command("query", _query, "source", "month output questions save-to")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     command("sql", _sql, "source month", "tables save-to").add_argument("file", type=Path)
     command("merge-events", _merge_events, "source output since until")
     command("merge-recipients", _merge_recipients, "source output since until")
-    command("merge-responses", _merge_responses, "source output since until")
+    command("merge-responses", _merge_responses, "source output since until", "questions")
     stream = command("stream", _stream, "landing output", "source every")
     stream.add_argument("name", choices=STREAMS)
     commands.add_parser("list", help="List the ready-made queries.")

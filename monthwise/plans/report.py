@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -36,7 +37,9 @@ class Card:
     """One metric of a report.
 
     A ``charted`` card is also written as JSON records. ``by_month``, if given, computes the metric
-    for many months in one pass, with the first day of each in a ``month`` column.
+    for many months in one pass, with the first day of each in a ``month`` column. Cards with the
+    same ``shared`` function have it called once for a month, and their metrics get its result as a
+    further argument.
     """
 
     name: str
@@ -44,6 +47,25 @@ class Card:
     metric: Metric
     charted: bool = False
     by_month: Callable[[SparkSession, str, Sequence[Period]], DataFrame] | None = None
+    shared: Callable[[SparkSession, str, Period], object] | None = None
+
+
+class _Month:
+    """Computes the cards of one month side by side, preparing what they share only once."""
+
+    def __init__(self, spark: SparkSession, source: str, period: Period) -> None:
+        self._arguments = (spark, source, period)
+        self._prepared: dict[Callable, object] = {}
+        self._lock = threading.Lock()
+
+    def rows(self, card: Card) -> DataFrame:
+        if card.shared is None:
+            return run_metric(*self._arguments, card.metric)
+        with self._lock:
+            if card.shared not in self._prepared:
+                self._prepared[card.shared] = card.shared(*self._arguments)
+        prepared = self._prepared[card.shared]
+        return run_metric(*self._arguments, lambda *given: card.metric(*given, prepared))
 
 
 def publish_report(
@@ -54,10 +76,11 @@ def publish_report(
     A card that fails is listed with its error, and the others are published all the same.
     """
     spark, draft = reports.spark, reports.draft(period)
+    month = _Month(spark, source, period)
 
     def attempt(card: Card) -> tuple[str, int | None, str | None]:
         try:
-            rows = run_metric(spark, source, period, card.metric)
+            rows = month.rows(card)
             return "ok", draft.write(card.name, rows, charted=card.charted).count(), None
         except Exception as error:
             log.exception("%s failed for %s", card.name, period.key)
@@ -92,16 +115,16 @@ def _publish_months(
 
     computed = dict(zip(cards, for_each(spark, all_months, cards)))
 
-    def write(draft: Draft, period: Period, card: Card) -> None:
+    def write(draft: Draft, period: Period, month: _Month, card: Card) -> None:
         if card.by_month:
             rows = computed[card].where(F.col("month") == period.start).drop("month")
         else:
-            rows = run_metric(spark, source, period, card.metric)
+            rows = month.rows(card)
         draft.write(card.name, rows, charted=card.charted)
 
     for period in months:
         draft = reports.draft(period)
-        for_each(spark, partial(write, draft, period), cards)
+        for_each(spark, partial(write, draft, period, _Month(spark, source, period)), cards)
         draft.finish(run_no=run_no)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from monthwise.metrics.attribution import monthly_funnel
 from monthwise.metrics.business import daily_transactions, monthly_top_categories
+from monthwise.metrics.doubts import doubt_themes
 from monthwise.metrics.experience import monthly_nps, monthly_tickets_by_reason
-from monthwise.period import DateRange, Period
+from monthwise.metrics.responses import cleaned_once
+from monthwise.metrics.surveys import awareness, ces_trend, response_time, survey_coverage
+from monthwise.period import TREND_MONTHS, DateRange, Period
 from monthwise.plans.publishing import Reports
 from monthwise.plans.report import Card, publish_report
 from monthwise.queries import business, campaigns, doubts, experience, surveys
-from monthwise.queries.settings import REPORT_MONTH, output_folder
+from monthwise.queries.settings import AWARENESS_SURVEY, REPORT_MONTH, THEMES, output_folder
 from monthwise.sources.tables import read_table, read_tables
 
 
@@ -38,26 +41,50 @@ def _nps_by_month(spark: SparkSession, source: str, periods: Sequence[Period]) -
     return monthly_nps(read_table(spark, source, experience.SCORES), periods)
 
 
+def _recent_responses(spark: SparkSession, source: str, period: Period) -> list[DataFrame]:
+    """The valid responses of the trend's months, and the surveys' configuration."""
+    responses, specs = surveys.survey_tables(spark, source)
+    needed = responses.drop("response_id", "coded_theme")
+    return [cleaned_once(needed, specs, period.whole_months(TREND_MONTHS)), specs]
+
+
+def survey_card(
+    name: str, metric: Callable[..., DataFrame], charted: bool = False, **options: object
+) -> Card:
+    """A card for a metric of responses, configuration and month. All such cards share one scan."""
+
+    def rows(spark: SparkSession, source: str, period: Period, tables: list) -> DataFrame:
+        return metric(*tables, period, **options)
+
+    return Card(name, "product", rows, charted, shared=_recent_responses)
+
+
 CARDS = (
     Card("revenue_mom", "business", business.revenue_mom),
     Card("top_categories", "business", business.top_categories, by_month=_categories_by_month),
-    Card("ces_trend", "product", surveys.ces_trend, charted=True),
-    Card("response_time", "product", surveys.response_time, charted=True),
-    Card("doubt_themes", "product", doubts.doubt_themes),
-    Card("awareness", "product", surveys.awareness, charted=True),
+    survey_card("ces_trend", ces_trend, charted=True),
+    survey_card("response_time", response_time, charted=True),
+    survey_card("doubt_themes", doubt_themes, themes=THEMES),
+    survey_card("awareness", awareness, charted=True, survey=AWARENESS_SURVEY),
     Card("campaign_funnel", "product", campaigns.campaign_funnel, by_month=_funnel_by_month),
     Card("campaign_trend", "product", campaigns.campaign_trend),
     Card("tickets_by_reason", "cx", experience.tickets_by_reason, by_month=_tickets_by_month),
     Card("nps", "cx", experience.nps, by_month=_nps_by_month),
 )
 
+# Published only when asked for by name.
+OPTIONAL_CARDS = (
+    survey_card("survey_coverage", survey_coverage),
+    Card("doubt_themes_by_model", "product", doubts.doubt_themes_by_model),
+)
+
 
 def cards_named(names: Sequence[str]) -> list[Card]:
-    """Some of the report's cards, in the report's order."""
-    unknown = set(names) - {card.name for card in CARDS}
-    if unknown:
+    """Some of the usual and optional cards, in the report's order."""
+    cards = (*CARDS, *OPTIONAL_CARDS)
+    if unknown := set(names) - {card.name for card in cards}:
         raise ValueError(f"the report has no card named {', '.join(sorted(unknown))}")
-    return [card for card in CARDS if card.name in names]
+    return [card for card in cards if card.name in names]
 
 
 def period_report_run(

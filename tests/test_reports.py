@@ -5,14 +5,16 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from monthwise import Period
 from monthwise.plans.custom import run_statement, sql_metric
 from monthwise.plans.publishing import Draft, Reports
 from monthwise.plans.report import Card, backfill, publish_report, stored_totals
-from monthwise.queries import business
-from monthwise.queries.reports import CARDS, period_report_run
+from monthwise.queries import business, surveys
+from monthwise.queries.reports import CARDS, cards_named, period_report_run
 from monthwise.queries.reports_sql import CARD_ROWS
+from monthwise.queries.settings import MODEL_SETTING
 from monthwise.sources.stored import StoredTable, begin_version
 from tests.support import assert_matches_sql, rows
 
@@ -60,6 +62,35 @@ def test_a_failing_card_is_recorded_and_the_others_are_published(spark, sample,
         reports.read(MARCH, "unrunnable")
 
 
+def test_the_survey_cards_share_one_scan_of_the_responses(spark, sample, reports, monkeypatch):
+    scanned, write = [], DataFrameWriter.parquet
+
+    def noting_inputs(writer, *arguments):
+        scanned.extend(writer._df.inputFiles())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_inputs)
+    names = ["ces_trend", "response_time", "doubt_themes", "awareness", "survey_coverage"]
+    contents = publish_report(reports, sample, MARCH, cards_named(names))
+    assert rows(contents, "status") == [("ok",)] * 5
+    assert sum("survey_responses" in path for path in scanned) == 1
+    coverage = reports.read(MARCH, "survey_coverage")
+    assert rows(coverage) == rows(surveys.survey_coverage(spark, sample))
+
+
+def test_a_missing_shared_input_fails_only_its_own_cards(spark, reports, tmp_path):
+    own = Card("numbers", "cx", lambda spark, *_: spark.range(3))
+    cards = [*cards_named(["ces_trend", "awareness"]), own]
+    contents = publish_report(reports, f"{tmp_path}/nothing", MARCH, cards)
+    assert rows(contents, "card_no", "status") == [(1, "error"), (2, "error"), (3, "ok")]
+
+
+def test_a_models_themes_can_be_published_as_a_card(spark, messy, reports, setting):
+    setting(MODEL_SETTING, "string:capwords")
+    publish_report(reports, messy, MARCH, cards_named(["doubt_themes_by_model"]))
+    assert set(rows(reports.read(MARCH, "doubt_themes_by_model"), "status")) == {("unreadable",)}
+
+
 def test_a_rerun_replaces_only_its_own_month(spark, reports):
     for period in (FEBRUARY, MARCH):
         reports.publish(period, {"numbers": spark.range(2), "dropped": spark.range(1)})
