@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.columns import verbatim
 
-# Bounds what ``lookup_hot`` broadcasts. Any other key has at most a ten-thousandth of the weight.
+# A key is hot if it has more than one in this many of all the weight, so there are fewer of them.
 HOT_KEYS = 10_000
 
 
@@ -80,11 +80,12 @@ def lookup_hot(
 ) -> DataFrame:
     """Inner join to a stored table that has one narrow row, and a ``weight``, per key.
 
-    The heaviest keys are answered from a broadcast, and their rows are then spread evenly by the
-    column ``spread_by``. Only the other keys meet their table rows in the shuffle.
+    The hot keys are answered from a broadcast, and their rows are then spread evenly by the column
+    ``spread_by``. Only the other keys meet their table rows in the shuffle.
     """
     values = F.struct(*[name for name in table.columns if name not in keys])
-    hot = table.orderBy(F.desc(weight), *keys).limit(HOT_KEYS).select(*keys, values.alias("_hot"))
+    is_hot = F.col(weight) > table.agg(F.sum(weight) / HOT_KEYS).scalar()
+    hot = table.where(is_hot).select(*keys, values.alias("_hot"))
     # Not a constant, which Catalyst would take out of the join key and turn into a filter.
     usual_salt = F.hash(*keys) % 2
     cold = table.select(*keys, usual_salt.alias("_salt"), values.alias("_cold"))

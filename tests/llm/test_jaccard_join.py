@@ -48,7 +48,7 @@ def test_words_get_the_same_hash_only_if_they_are_the_same():
 
 
 def test_groups_match_all_pairs_with_odd_rows_and_ties(spark, monkeypatch):
-    monkeypatch.setattr(row_joins, "HOT_KEYS", 20)
+    monkeypatch.setattr(row_joins, "HOT_KEYS", 1000)
     on_the_threshold = ["p q r s t u v", "P q r s t u v w", "p q r s t u v x y"]
     data = [*enumerate(on_the_threshold + related_texts()), *odd_documents()]
     data += [(None, data[0][1]), (900, data[-6][1] + " and a bit more")]

@@ -50,7 +50,7 @@ def test_a_shared_line_stays_only_in_its_first_document(spark):
 
 @pytest.mark.parametrize(("min_chars", "min_documents"), [(10, 2), (3, 4)])
 def test_odd_rows_and_hot_lines_match_plain_python(spark, monkeypatch, min_chars, min_documents):
-    monkeypatch.setattr(row_joins, "HOT_KEYS", 3)
+    monkeypatch.setattr(row_joins, "HOT_KEYS", 30)
     prose = Prose()
     data = odd_documents() + [(n, "\n".join(prose.words(9))) for n in range(300)]
     found = dedup_lines(documents(spark, data), min_chars, min_documents)
