@@ -2,10 +2,15 @@
 
 Each stage is stored as Parquet before the next one reads it. A stage takes the session, the
 documents that its predecessor kept, and the source that holds ``labels`` and ``benchmark``.
+
+Run it as ``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +22,7 @@ from monthwise.llm.quality import keep_quality
 from monthwise.llm.queries import curriculum_order, fit_quality
 from monthwise.llm.tables import read_corpus
 from monthwise.runtime.folders import Workspace, materialize
+from monthwise.runtime.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,17 +77,35 @@ STAGES = [
 ]
 
 
+def _through_all_stages(spark: SparkSession, sf_dir: str, work: Workspace) -> DataFrame:
+    """The last stage's result, not yet stored. A stage's table goes once the next is stored."""
+    docs = read_corpus(spark, sf_dir)
+    *filters, (_, mix) = STAGES
+    for _, stage in filters:
+        kept = work.store(stage(spark, docs, sf_dir))
+        work.release(docs)
+        docs = kept
+    return mix(spark, docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the source's ``documents``. Further columns pass through them all.
 
-    No stage cuts a long text, and an empty table gives an empty mix. Each stage's table is removed
-    once the next is stored.
+    No stage cuts a long text, and an empty table gives an empty mix.
     """
-    docs = read_corpus(spark, sf_dir)
-    *filters, (_, mix) = STAGES
     with Workspace() as work:
-        for _, stage in filters:
-            kept = work.store(stage(spark, docs, sf_dir))
-            work.release(docs)
-            docs = kept
-        return materialize(mix(spark, docs, sf_dir))
+        return materialize(_through_all_stages(spark, sf_dir, work))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write a source's training mix to a new folder, as Parquet files in training order."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder of <table>.parquet, or catalog:<namespace>")
+    parser.add_argument("output", help="new folder for the mix")
+    args, spark = parser.parse_args(argv), build_session()
+    with Workspace() as work:
+        _through_all_stages(spark, args.source, work).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -9,13 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
 # Keeps a task's temporary arrays small, whatever size Spark's batches have.
 CHUNK_BYTES = 1 << 20
 
-_STRIPES = 64
+# An array is summed in this many stripes, first over runs of so many tasks and then over all.
+_STRIPES, _TASKS_PER_RUN = 64, 512
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -98,7 +101,9 @@ def sum_over_tasks(
     """
     schema = "stripe bigint, sums binary"
     partial_sums = rows.mapInArrow(partial(_striped, compute=compute), schema)
-    added = partial_sums.repartition("stripe").mapInArrow(_add_stripes, schema).toArrow()
+    runs = partial_sums.withColumn("run", F.floor(F.spark_partition_id() / _TASKS_PER_RUN))
+    run_sums = runs.repartition("stripe", "run").mapInArrow(_add_stripes, schema)
+    added = run_sums.repartition("stripe").mapInArrow(_add_stripes, schema).toArrow()
     total = np.zeros(shape)
     stripes = np.array_split(total.reshape(-1), _STRIPES)
     for number, sums in zip(added["stripe"].to_pylist(), added["sums"]):

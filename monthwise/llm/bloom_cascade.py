@@ -20,7 +20,7 @@ from monthwise.runtime.folders import Workspace
 _SHRINKAGE = 8
 
 # A cascade travels with every task, so its size is checked before a level is built.
-MAX_BITS = 1 << 28
+MAX_BITS = 1 << 26
 
 
 def _probes(key: Column, depth: int, hashes: int, bits: int) -> Column:

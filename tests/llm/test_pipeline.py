@@ -1,5 +1,6 @@
 """The corpus pipeline on a made-up corpus with one case for each stage."""
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -60,3 +61,11 @@ def test_columns_pass_through_and_the_mix_is_gapless(stages):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, [], [])).count() == 0
+
+
+def test_the_command_writes_files_in_training_order(spark, data_dir, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+    corpus_pipeline.main([f"{data_dir}/sf0.001", f"{tmp_path}/mix"])
+    files = sorted(tmp_path.glob("mix/part-*"))
+    positions = [n for path in files for n in pq.read_table(path)["position"].to_pylist()]
+    assert len(files) > 1 and positions == sorted(set(positions))
