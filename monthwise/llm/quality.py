@@ -1,9 +1,9 @@
 """Quality filtering: plain rules, then a likelihood ratio between trusted and raw text.
 
 The ratio follows Xie et al., "Data Selection for Language Models via Importance Resampling" (2023):
-n-grams are hashed into buckets, and each corpus is a multinomial over the buckets. The n-grams are
-words, pairs of words, and the last characters of those pairs. The third kind is few enough to be
-learned from little trusted text, and shows how a text is punctuated in any language.
+tokens and pairs of tokens are hashed into buckets, and each corpus is a multinomial over those. A
+text's tokens are its words, followed by its runs of punctuation. The latter are few enough to be
+learned from little trusted text, in any language.
 """
 
 from __future__ import annotations
@@ -16,11 +16,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.expressions import WORD, array_literal, let, lines, or_empty, record, words
+from monthwise.functions.columns import let, once
+from monthwise.llm.expressions import WORD, array_literal, lines, or_empty, record, words
 from monthwise.llm.rows import with_fields
 
 SYMBOL = r"[#*$%&|<>]"
 
+_PUNCTUATION = r"\p{Punct}+"
+
+# The low half of a number holds a window's position while its high half is sorted on.
+_POSITION_BITS = (1 << 32) - 1
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -32,6 +38,10 @@ class QualityRules:
     # In nats per n-gram: the average n-gram may be up to a quarter less likely in trusted text.
     min_log_ratio: float = math.log(3 / 4)
 
+    def __post_init__(self) -> None:
+        if self.repeat_window < 2:
+            raise ValueError("a repeat window needs two words or more")
+
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_documents: int = 50_000) -> DataFrame:
     """The texts of documents that are labelled as good and never as poor.
@@ -50,37 +60,35 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, max_documents: int = 5
     return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
 
 
-def _word_hashes(all_words: Column) -> Column:
-    return F.transform(all_words, lambda word: F.xxhash64(word))
+def _tokens(text: Column) -> Column:
+    runs = F.regexp_extract_all(or_empty(text), F.lit(_PUNCTUATION), 0)
+    return record(words=words(text), punctuation=runs)
 
 
-def _window_hashes(items: Column, width: int) -> Column:
-    """A hash for every run of ``width`` items."""
-    starts = F.slice(items, 1, F.greatest(F.size(items) - width + 1, F.lit(0)))
-    return F.transform(
-        starts, lambda first, at: F.xxhash64(first, *[items[at + n] for n in range(1, width)])
-    )
-
+def _hashes(tokens: Column) -> Column:
+    return F.transform(F.concat(tokens["words"], tokens["punctuation"]), lambda t: F.xxhash64(t))
 
-def _ngrams(all_words: Column, hashes: Column) -> Column:
-    endings = F.transform(all_words, lambda word: F.substring(word, -1, 1))
-    ending_pairs = let(endings, lambda found: _window_hashes(found, 2))
-    return F.concat(hashes, _window_hashes(hashes, 2), ending_pairs)
 
+def _pair(first: Column, second: Column) -> Column:
+    """The hash of two hashes in this order."""
+    return first.bitwiseXOR(F.shiftleft(second, 1))
 
-def _from_words(text: Column, body: Callable[[Column, Column], Column]) -> Column:
-    """``body`` of the text's words and their hashes."""
-    return let(words(text), lambda found: let(_word_hashes(found), partial(body, found)))
 
-
-def _bucket(ngram: Column, buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(buckets)).cast("int")
+def _with_next(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    count = F.greatest(F.size(items) - 1, F.lit(0))
+    return F.zip_with(F.slice(items, 1, count), F.slice(items, 2, count), combine)
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> dict[int, int]:
     """How many n-grams fall into each bucket; at most ``buckets`` entries."""
-    ngrams = docs.select(F.explode_outer(_from_words(F.col("text"), _ngrams)).alias("ngram"))
-    counts = ngrams.groupBy(_bucket(F.col("ngram"), buckets).alias("bucket")).count()
+    token = F.col("token")
+    counts = (
+        docs.select(once(let(_tokens(F.col("text")), _hashes)).alias("hashes"))
+        .select("hashes", F.posexplode_outer("hashes").alias("at", "token"))
+        .select(F.explode(F.array(token, _pair(token, F.get("hashes", F.col("at") + 1)))))
+        .groupBy(F.pmod("col", F.lit(buckets)))
+        .count()
+    )
     return {bucket: count for bucket, count in counts.collect() if bucket is not None}
 
 
@@ -106,31 +114,49 @@ def fit_log_ratios(
 def _mean_log_ratio(log_ratios: Sequence[float], ngrams: Column) -> Column:
     table = array_literal(log_ratios, "double")
     total = F.aggregate(
-        ngrams, F.lit(0.0), lambda so_far, ngram: so_far + table[_bucket(ngram, len(log_ratios))]
+        ngrams, F.lit(0.0), lambda so_far, ngram: so_far + table[F.pmod(ngram, len(log_ratios))]
     )
     return total / F.greatest(F.size(ngrams), F.lit(1))
 
 
-def _words_in_repeats(windows: Column, width: int) -> Column:
-    """How many words lie in a window that occurs more than once."""
+def _suspect_starts(pairs: Column, n_words: Column, width: int) -> Column:
+    """The windows whose first and last pair of words hash like those of another window.
+
+    All repeated windows are among them, and sorting plain numbers finds them cheaply.
+    """
+
+    def sortable(first: Column, at: Column) -> Column:
+        last = F.shiftright(pairs[at + (width - 2)], 2)
+        return F.shiftleft(first.bitwiseXOR(last), 32).bitwiseOR(at)
+
+    def twins(lower: Column, upper: Column) -> Column:
+        alike = upper <= lower.bitwiseOR(_POSITION_BITS)
+        starts = [key.bitwiseAND(_POSITION_BITS).cast("int") for key in (lower, upper)]
+        return F.when(alike, F.array(*starts)).otherwise(F.array())
+
+    firsts = F.slice(pairs, 1, F.greatest(n_words - width + 1, F.lit(0)))
+    found = let(F.sort_array(F.transform(firsts, sortable)), lambda keys: _with_next(keys, twins))
+    return F.array_distinct(F.flatten(found))
+
+
+def _words_in_repeats(all_words: Column, pairs: Column, width: int) -> Column:
+    """How many words lie in a window that occurs more than once, letter for letter."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            neighbours = [F.get(ordered, at + step)["hash"] for step in (-1, 1)]
-            return (window["hash"] == neighbours[0]) | (window["hash"] == neighbours[1])
+    def spelled(start: Column) -> Column:
+        return record(text=F.array_join(F.slice(all_words, start + 1, width), " "), start=start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def twins(one: Column, other: Column) -> Column:
+        starts = F.array(one["start"], other["start"])
+        return F.when(one["text"] == other["text"], starts).otherwise(F.array())
 
     def covered(starts: Column) -> Column:
-        new_words = F.transform(
-            starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(width))
-        )
-        return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
+        gains = _with_next(starts, lambda start, later: F.least(later - start, F.lit(width)))
+        total = F.aggregate(gains, F.lit(width), lambda so_far, gain: so_far + gain)
+        return F.when(F.size(starts) > 0, total).otherwise(0)
 
-    numbered = F.transform(windows, lambda window, at: record(hash=window, start=at))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    count = let(let(F.sort_array(numbered), repeated_starts), covered)
-    return F.when(has_repeats, count).otherwise(0)
+    suspects = F.sort_array(F.transform(_suspect_starts(pairs, F.size(all_words), width), spelled))
+    repeated = F.flatten(let(suspects, lambda windows: _with_next(windows, twins)))
+    return let(F.sort_array(repeated), covered)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -139,24 +165,27 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _judgement(text: Column, log_ratios: Sequence[float], rules: QualityRules) -> Column:
-    width = rules.repeat_window
-
-    def measure(all_words: Column, hashes: Column) -> Column:
-        repeats = let(_window_hashes(hashes, width), lambda found: _words_in_repeats(found, width))
+    def measure(tokens: Column, hashes: Column, pairs: Column) -> Column:
         counts = {
-            "n_words": F.size(all_words),
-            "word_chars": F.length(F.concat_ws("", all_words)),
-            "n_symbols": F.regexp_count(or_empty(text), F.lit(SYMBOL)),
+            "n_words": F.size(tokens["words"]),
+            "word_chars": F.length(F.array_join(tokens["words"], "")),
+            "n_symbols": F.regexp_count(F.array_join(tokens["punctuation"], ""), F.lit(SYMBOL)),
             "n_dup_lines": _duplicate_lines(text),
-            "n_repeat_words": repeats,
+            "n_repeat_words": _words_in_repeats(tokens["words"], pairs, rules.repeat_window),
         }
         return record(
             **{name: count.cast("long") for name, count in counts.items()},
             base_failed=F.lit(False),
             kept=F.lit(True),
-            log_ratio=let(_ngrams(all_words, hashes), partial(_mean_log_ratio, log_ratios)),
+            log_ratio=let(F.concat(hashes, pairs), partial(_mean_log_ratio, log_ratios)),
         )
 
+    def with_hashes(tokens: Column) -> Column:
+        def with_pairs(hashes: Column) -> Column:
+            return let(_with_next(hashes, _pair), partial(measure, tokens, hashes))
+
+        return let(_hashes(tokens), with_pairs)
+
     def judge(measures: Column) -> Column:
         n_words = measures["n_words"]
         repetitive = 100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words
@@ -164,7 +193,7 @@ def _judgement(text: Column, log_ratios: Sequence[float], rules: QualityRules) -
         kept = ~failed & (measures["log_ratio"] >= rules.min_log_ratio)
         return measures.withField("base_failed", failed).withField("kept", kept)
 
-    return let(_from_words(text, measure), judge)
+    return let(let(_tokens(text), with_hashes), judge)
 
 
 def judge_quality(

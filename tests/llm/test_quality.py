@@ -46,7 +46,7 @@ def test_the_measures_of_odd_rows_match_plain_python(spark):
 def test_the_ratio_is_a_mean_over_the_ngrams(spark):
     raw, trusted = documents(spark, [(1, "a b"), (2, "c c")]), documents(spark, [(1, "a b")])
     found = judge_quality(raw, fit_log_ratios(raw, trusted, prior=1))
-    expected = [math.log(2 / 1.5), (math.log(1 / 2) + math.log(1 / 1.5)) / 2]
+    expected = [math.log(2 / 1.5), (2 * math.log(1 / 2) + math.log(1 / 1.5)) / 3]
     assert [row[1] for row in rows(found, "doc_id", "log_ratio")] == pytest.approx(expected, 1e-3)
 
 
