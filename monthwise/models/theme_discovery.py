@@ -30,7 +30,7 @@ def _distances() -> Column:
 
 
 def _first_centres(points: DataFrame, themes: int, seed: int, work: Workspace) -> DataFrame:
-    """Per survey, the ``anchors``: texts drawn one by one, far from those before; and ``centres``."""
+    """Per survey, ``anchors`` and their ``centres``: texts drawn far from those drawn before."""
     text_id, found = F.col("text_id"), None
     for number in range(themes):
         if found is None:

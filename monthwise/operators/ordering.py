@@ -6,7 +6,7 @@ accumulated on its own, and the totals of the slices before it are added afterwa
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +20,9 @@ _BLOCK_BITS = 16
 
 _SHORTLISTS = 64
 
+# Every range reports its sums to every other, which takes rows in the square of their number.
+_MAX_RANGES = 4096
+
 
 def _sums_before(group: WindowSpec, weights: Sequence[str]) -> dict[str, Column]:
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -41,11 +44,10 @@ def _accumulate_slices(
     slices: Sequence[str],
     order: Sequence[Column | str],
     weights: Sequence[str],
-    accumulate_sums: Callable[..., DataFrame],
 ) -> DataFrame:
     """Accumulate within the ``slices`` columns, which must sort the same way as the rows."""
     sums = rows.groupBy(*keys, *slices).agg(*[F.sum(w).alias(w) for w in weights])
-    offsets = accumulate_sums(sums, keys, slices, weights).drop(*weights)
+    offsets = accumulate(sums, keys, slices, weights).drop(*weights)
     offsets = offsets.withColumnsRenamed({f"{w}_before": f"{w}_offset" for w in weights})
     return (
         rows.withColumns(_sums_before(Window.partitionBy(*keys, *slices).orderBy(*order), weights))
@@ -67,26 +69,36 @@ def accumulate_in_ranges(
     """For each weight, add its sum over the group's earlier rows and over the whole group.
 
     The new columns are ``<weight>_before`` and ``<weight>_total``. The rows are sorted in ranges,
-    so ``order`` should have few ties.
+    so ``order`` should have few ties. Only a range's first and last group can continue elsewhere;
+    one row of each visits all other ranges with that group's sums. The plan is lazy and has no
+    branches, so every step sees the same ranges.
     """
-    stored = _in_ranges(rows, [*keys, *order])
-    # Null keys match each other inside a struct, so their rows find their offsets too.
-    grouped = stored.withColumn("_group", F.struct(F.lit(0), *keys))
-    sliced = _accumulate_slices(grouped, ["_group"], ["_range"], order, weights, _accumulate_whole)
-    return sliced.drop("_group")
+    n_ranges = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_RANGES)
+    group = F.struct(F.lit(0), *keys)
+    in_range, in_slice = Window.partitionBy("_range"), Window.partitionBy("_range", *keys)
+    at_edge = (group == F.min(group).over(in_range)) | (group == F.max(group).over(in_range))
+    travels = F.col("_at_edge") & (F.row_number().over(in_slice.orderBy(*order)) == 1)
+    hosts = F.when(F.col("_travels"), F.sequence(F.lit(0), F.lit(n_ranges - 1)))
+    at_home = F.col("_host") == F.col("_range")
+    visited = (
+        rows.repartitionByRange(n_ranges, *keys, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_at_edge", at_edge)
+        .withColumns({"_travels": travels} | {f"{w}_sum": F.sum(w).over(in_slice) for w in weights})
+        .withColumn("_host", F.explode(hosts.otherwise(F.array("_range"))))
+        .withColumns({w: F.when(at_home, F.col(w)).otherwise(F.col(f"{w}_sum")) for w in weights})
+    )
+    added = [f"{w}_{kind}" for kind in ("before", "total") for w in weights]
+    summed = _accumulate_whole(visited, ["_host", *keys], ["_range", *order], weights)
+    return summed.where(at_home).select(*rows.columns, *added)
 
 
 def accumulate(
     summary: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
 ) -> DataFrame:
-    """:func:`accumulate_in_ranges` for aggregated rows, which are often few.
-
-    They are stored first, whatever the size of their input. If they then turn out to fit in one
-    task, they need no ranges.
-    """
-    stored = materialize(summary)
-    plan = _accumulate_whole if is_small(stored) else accumulate_in_ranges
-    return plan(stored, keys, order, weights)
+    """:func:`accumulate_in_ranges`, with a single range if the whole input fits in one task."""
+    plan = _accumulate_whole if is_small(summary) else accumulate_in_ranges
+    return plan(summary, keys, order, weights)
 
 
 def ranked(
@@ -120,9 +132,7 @@ def numbered(
     if section is not None:
         slices = {"_section": section} | slices
     sliced = materialize(rows).withColumns(slices | {"_one": F.lit(1)})
-    counted = _accumulate_slices(
-        sliced, keys, list(slices), [position, place], ["_one"], accumulate
-    )
+    counted = _accumulate_slices(sliced, keys, list(slices), [position, place], ["_one"])
     return counted.select(
         *rows.columns,
         (F.col("_one_before") + 1).alias("row_no"),

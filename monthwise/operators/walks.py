@@ -68,7 +68,7 @@ def _mix(weights: Sequence[float]) -> Column:
 
 
 def _dot_products(states: DataFrame) -> np.ndarray:
-    """Those of the basis and the product (rows) with the newest vector and the product (columns)."""
+    """The basis and the product (rows) times the newest vector and the product (columns)."""
     weighted = F.col("weight") * F.col("value")
     sums = (
         states.select("*", F.posexplode(F.array_append("basis", F.col("product"))))

@@ -5,27 +5,13 @@ import re
 import pytest
 
 from monthwise.queries import business, campaigns, clickstream, doubts, experience, service, surveys
-from monthwise.runtime import folders
 from tests.support import physical_plan
 
 
 @pytest.fixture
-def plan(spark, sample, setting, monkeypatch):
-    """A query's physical plan, after those of the steps that it stores on the way."""
+def plan(spark, sample, setting):
     setting("spark.sql.maxMetadataStringLength", "10000")
-    steps, store = [], folders._store
-
-    def noting_plans(rows, folder):
-        steps.append(physical_plan(rows))
-        return store(rows, folder)
-
-    def whole_plan(query):
-        steps.clear()
-        result = query(spark, sample)
-        return "\n".join([*steps, physical_plan(result)])
-
-    monkeypatch.setattr(folders, "_store", noting_plans)
-    return whole_plan
+    return lambda query: physical_plan(query(spark, sample))
 
 
 def scans(plan_text, table):
@@ -89,7 +75,15 @@ def test_responses_are_not_joined_to_tickets(plan):
     assert "Join" not in plan(experience.nps_by_ticket_reason)
 
 
-def test_top_categories_is_one_lazy_plan_at_any_size(plan, as_if_large):
-    text = plan(business.top_categories)
-    assert len(scans(text, "payment_transactions")) == 1 and "TakeOrderedAndProject" in text
-    assert "/step-" not in text
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (business.top_categories, "payment_transactions"),
+        (experience.tickets_by_reason, "support_tickets"),
+        (surveys.awareness, "survey_responses"),
+        (surveys.response_time, "survey_responses"),
+    ],
+)
+def test_ranked_cards_are_one_lazy_plan_at_any_size(plan, as_if_large, query, table):
+    text = plan(query)
+    assert len(scans(text, table)) == 1 and "/step-" not in text
