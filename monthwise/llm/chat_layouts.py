@@ -14,7 +14,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.expressions import let, or_empty, record
+from monthwise.functions.columns import let
+from monthwise.llm.expressions import or_empty, record
 from monthwise.llm.rows import with_fields
 
 

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.llm.expressions import let, or_empty, record
+from monthwise.functions.columns import let
+from monthwise.llm.expressions import or_empty, record
 from monthwise.llm.rows import per_row, row_key
 from monthwise.runtime.folders import Workspace, materialize
 

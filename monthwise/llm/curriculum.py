@@ -12,7 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.llm.expressions import let, words
+from monthwise.functions.columns import let
+from monthwise.llm.expressions import words
 from monthwise.llm.rows import attach_once, lookup_hot, row_key
 from monthwise.operators.ordering import accumulate, accumulate_in_ranges, ranked
 from monthwise.runtime.folders import Workspace, materialize
@@ -189,9 +190,8 @@ def training_order(plan: DataFrame) -> DataFrame:
     readings = plan.select("*", F.posexplode("times").alias("epoch", "time")).drop("times")
     placed = accumulate_in_ranges(readings, [], ["time", "row_key", "copy", "epoch"], ["size"])
     unread = plan.where(F.size("times") == 0).drop("times")
-    return placed.select(*readings.columns, F.col("size_before").alias("position")).unionByName(
-        unread, allowMissingColumns=True
-    )
+    read = placed.select(*readings.columns, F.col("size_before").alias("position"))
+    return materialize(read.unionByName(unread, allowMissingColumns=True))
 
 
 def mixed_documents(docs: DataFrame, order: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -38,14 +38,6 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing the value once per row.
-
-    Otherwise Spark recomputes a value for every element of an array function that mentions it.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def record(**fields: Column) -> Column:
     """A struct of these fields."""
     return F.struct(*[value.alias(name) for name, value in fields.items()])

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.expressions import WHITESPACE, let, lines, lower_ascii
+from monthwise.functions.columns import let
+from monthwise.llm.expressions import WHITESPACE, lines, lower_ascii
 from monthwise.llm.rows import attach, lookup_hot, row_key
 from monthwise.runtime.folders import Workspace, materialize
 

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.sources.tables import CATALOG_PREFIX, table_path
+from monthwise.sources.tables import stored_table
 
 
 def read_corpus(spark: SparkSession, source: str, table: str = "documents") -> DataFrame:
     """``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations``, as stored."""
-    if source.startswith(CATALOG_PREFIX):
-        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
-    return spark.read.parquet(table_path(source, table))
+    return stored_table(spark, source, table)

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.functions.columns import let
 from monthwise.llm.bloom_cascade import MAX_BITS, build_cascade
-from monthwise.llm.expressions import array_literal, let, lower_ascii, or_empty, record
+from monthwise.llm.expressions import array_literal, lower_ascii, or_empty, record
 from monthwise.llm.rows import with_fields
 
 ALLOW, BLOCK = "allow", "block"
