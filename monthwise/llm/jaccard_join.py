@@ -8,6 +8,10 @@ It adapts Wang et al., "Leveraging Set Relations in Exact Set Similarity Join" (
 - Answer-level skipping. A set that is highly similar to another joins that leader's family and is
   kept as a difference from it. Whole sets are compared only between leaders; the members' answers
   are derived from their leader's answer and their differences.
+
+Hot shingles and large groups of exact copies are counted before any shuffle and looked up through a
+bounded broadcast. A very large family is only ever joined row by row, never gathered, so Spark's
+adaptive skew join can split it.
 """
 
 from __future__ import annotations

@@ -183,6 +183,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .drop("payload")
         .join(matches, "row_no", "left")
         # Unmatched revisits get keys of their own, so that they do not all meet in one task.
+        # The many revisits of one response are split up by Spark's adaptive skew join.
         .withColumn("original", F.coalesce("original", -1 - F.col("row_no")))
         .join(responses, "original", "left")
         .withColumn("status", status)
