@@ -16,6 +16,9 @@ Batches = Iterator[pa.RecordBatch]
 # Keeps a task's temporary arrays small, whatever size Spark's batches have.
 CHUNK_BYTES = 1 << 20
 
+# For rolling hashes. It is odd, so multiplying by it loses no bits: 2**64 over the golden ratio.
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 # An array is summed in this many stripes, first over runs of so many tasks and then over all.
 _STRIPES, _TASKS_PER_RUN = 64, 512
 

@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import Batches, offsets_of, text_chunks
+from monthwise.llm.batches import ODD_MULTIPLIER, Batches, offsets_of, text_chunks
 from monthwise.llm.latent_space import (
     PASSAGE_WORDS,
     STRIDE,
@@ -55,6 +55,8 @@ class LeakRules:
     # The overlap that suffices alone, and the one that suffices if the answer is there verbatim.
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
+    # So many of an item's words in a row suffice too, as when only a part of it was quoted.
+    min_run: int = 13
     # Fewer words in common than this prove nothing, so shorter items are never found.
     min_words: int = 8
 
@@ -94,15 +96,52 @@ class Items:
 def common_subsequence(item: np.ndarray, weights: np.ndarray, text: np.ndarray) -> np.ndarray:
     """The greatest length, and the greatest weight, of a subsequence common to both."""
     best = np.zeros((2, len(text) + 1))
-    for word, weight in zip(item, weights):
-        if (matches := text == word).any():
-            extended = best[:, :-1] + np.outer((1, weight), matches)
-            best[:, 1:] = np.maximum.accumulate(np.maximum(best[:, 1:], extended), axis=1)
+    for word, gains in zip(item, np.column_stack([np.ones(len(item)), weights])[:, :, None]):
+        extended = best[:, :-1] + gains * (text == word)
+        best[:, 1:] = np.maximum.accumulate(np.maximum(best[:, 1:], extended), axis=1)
     return best[:, -1]
 
 
-def _holds_run(text: np.ndarray, run: np.ndarray) -> bool:
-    return len(run) <= len(text) and bool((sliding_window_view(text, len(run)) == run).all(1).any())
+def _runs(words: np.ndarray, length: int) -> list[int]:
+    """A hash of every run of that many words."""
+    if len(words) < length:
+        return []
+    return np.correlate(words, np.full(length, ODD_MULTIPLIER).cumprod()).tolist()
+
+
+@dataclass(frozen=True)
+class ItemCheck:
+    """The exact test for one item, with the ``shares`` of its IDF weight by place and by word."""
+
+    words: np.ndarray
+    answer: np.ndarray
+    shares: np.ndarray
+    word_shares: dict[int, float]
+    runs: frozenset[int]
+    rules: LeakRules
+
+    @classmethod
+    def of(cls, words: np.ndarray, answer: np.ndarray, idf: np.ndarray, rules: LeakRules) -> Self:
+        shares = idf[terms_of(words)] / idf[terms_of(words)].sum(dtype=float)
+        distinct, numbers = np.unique(words, return_inverse=True)
+        by_word = dict(zip(distinct.tolist(), np.bincount(numbers, shares).tolist()))
+        return cls(words, answer, shares, by_word, frozenset(_runs(words, rules.min_run)), rules)
+
+    def around(self, text: np.ndarray, start: int) -> tuple[float, bool] | None:
+        """The overlap and whether the answer is there, if the item lies around this passage."""
+        rules, last = self.rules, start + PASSAGE_WORDS + len(self.words)
+        first = max(start - len(self.words), 0)
+        nearby, least = text[first:last], min(rules.min_overlap, rules.min_overlap_with_answer)
+        quoted = not self.runs.isdisjoint(_runs(nearby, rules.min_run))
+        # No subsequence weighs more than the item's words that occur here in any order.
+        at_most = sum(map(self.word_shares.get, self.word_shares.keys() & nearby.tolist()))
+        if not quoted and at_most < least - 1e-9:
+            return None
+        length, overlap = common_subsequence(self.words, self.shares, nearby).round(6).tolist()
+        size = len(self.answer)
+        answered = _runs(self.answer, size)[0] in _runs(text[first : last + size], size)
+        enough = overlap >= (least if answered else rules.min_overlap) and length >= rules.min_words
+        return (overlap, answered) if quoted or enough else None
 
 
 @dataclass(frozen=True)
@@ -113,6 +152,7 @@ class Search:
     columns: Columns
     term_vectors: np.ndarray
     piece_vectors: np.ndarray
+    checks: list[ItemCheck]
     rules: LeakRules
 
     @classmethod
@@ -121,10 +161,12 @@ class Search:
         latent = columns.multiply(items.pieces, vectors) / norms[:, None]
         # Scaled so that a piece has cosine 1 with itself, however much of it the space keeps.
         kept = np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-12)
-        return cls(items, columns, vectors, latent / kept, rules)
+        pairs = zip(items.words, items.answers)
+        checks = [ItemCheck.of(words, answer, columns.idf, rules) for words, answer in pairs]
+        return cls(items, columns, vectors, latent / kept, checks, rules)
 
     def candidates(self, strides: np.ndarray, texts: np.ndarray) -> Iterator[tuple]:
-        """The first stride of each passage that is close to an item, the item, and the cosine."""
+        """For each passage that is close to an item: the cosine, its first stride, and the item."""
         ratio = self.items.piece_words / PASSAGE_WORDS
         needed = self.rules.min_cosine_share * np.sqrt(np.minimum(ratio, 1 / ratio), dtype="f4")
         for rows in slices(len(strides) - 1, 1 + _COSINES_AT_ONCE // max(len(needed), 256)):
@@ -134,22 +176,7 @@ class Search:
             scales = (owners[:-1] == owners[1:]) / norms
             cosines = ((halves[:-1] + halves[1:]) * scales[:, None]) @ self.piece_vectors.T
             for row, piece in zip(*np.divmod(np.flatnonzero(cosines >= needed), len(needed))):
-                yield rows.start + row, self.items.item_of_piece[piece], float(cosines[row, piece])
-
-    def check(self, item: int, words: np.ndarray, start: int) -> tuple[float, bool] | None:
-        """The overlap and whether the answer is there, if the item lies around this passage."""
-        wanted, answer = self.items.words[item], self.items.answers[item]
-        first, last = max(start - len(wanted), 0), start + PASSAGE_WORDS + len(wanted)
-        weights = self.columns.idf[terms_of(wanted)].astype(float)
-        weights /= weights.sum()
-        least = min(self.rules.min_overlap, self.rules.min_overlap_with_answer)
-        present = set(words[first:last].tolist())
-        if weights @ [word in present for word in wanted.tolist()] < least - 1e-9:
-            return None
-        length, overlap = common_subsequence(wanted, weights, words[first:last]).round(6).tolist()
-        answered = _holds_run(words[first : last + len(answer)], answer)
-        enough = overlap >= (least if answered else self.rules.min_overlap)
-        return (overlap, answered) if enough and length >= self.rules.min_words else None
+                yield float(cosines[row, piece]), rows.start + row, self.items.item_of_piece[piece]
 
 
 def _leaks_in(batches: Batches, search: Search) -> Batches:
@@ -159,11 +186,14 @@ def _leaks_in(batches: Batches, search: Search) -> Batches:
         text_of_stride = np.repeat(np.arange(len(counts)), n_strides)
         word_starts, stride_starts = offsets_of(counts), offsets_of(n_strides)
         best: dict[tuple[int, int], tuple[float, bool, float, int]] = {}
-        for stride, item, cosine in search.candidates(strides, text_of_stride):
+        candidates = search.candidates(strides, text_of_stride)
+        for cosine, stride, item in sorted(candidates, reverse=True):
             text = text_of_stride[stride]
+            if best.get((text, item), ())[:2] == (1.0, True):
+                continue
             start = int(STRIDE * (stride - stride_starts[text]))
             words = hashes[word_starts[text] : word_starts[text + 1]]
-            if verdict := search.check(item, words, start):
+            if verdict := search.checks[item].around(words, start):
                 leak = (*verdict, round(min(cosine, 1.0), 3), start)
                 best[text, item] = max(leak, best.get((text, item), leak))
         if best:

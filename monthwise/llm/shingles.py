@@ -12,7 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import Batches, hash_words, list_array, offsets_of, scramble, text_chunks
+from monthwise.llm.batches import (
+    ODD_MULTIPLIER,
+    Batches,
+    hash_words,
+    list_array,
+    offsets_of,
+    scramble,
+    text_chunks,
+)
 from monthwise.llm.expressions import WHITESPACE
 from monthwise.llm.rows import attach_once, row_key
 from monthwise.runtime.folders import Workspace
@@ -20,9 +28,6 @@ from monthwise.runtime.folders import Workspace
 # The screen asks for one in this many of the shingles that a match must share.
 _EVIDENCE = 6
 
-# An odd number, so that multiplying by it loses no bits: 2**64 over the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes, sorted. A text of fewer words is one shingle."""
@@ -32,7 +37,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     spaced[np.arange(len(hashes)) + np.repeat(width * np.arange(len(counts)), counts)] = hashes
     shingles = np.zeros(len(spaced) - width, np.uint64)
     for place in range(width):
-        shingles = shingles * _MULTIPLIER + spaced[place : place - width]
+        shingles = shingles * ODD_MULTIPLIER + spaced[place : place - width]
     shingles = scramble(shingles).view(np.int64)
     for start, count in zip(offsets_of(counts + width).tolist(), counts.tolist()):
         ordered = np.sort(shingles[start : start + max(count - width + 1, min(count, 1))])

@@ -107,6 +107,15 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert rows(found, "doc_id", "leaks.answered") == [(1, [True])]
 
 
+def test_a_long_enough_quotation_from_an_item_counts(spark):
+    item = [f"term{n}" for n in range(40)]
+    data = [(length, " ".join(item[5 : 5 + length])) for length in (12, 13)]
+    others = [(n, "words that are in no item") for n in range(100, 400)]
+    docs = documents(spark, [*data, (99, " ".join(item[18:5:-1])), *others])
+    leaks = find_leaks(docs, literal_table(spark, [(1, " ".join(item))], ITEMS))
+    assert rows(leaks, "row_key.doc_id") == [(13,)]
+
+
 def test_empty_tables(spark):
     some = [(1, Prose().text(30))]
     for data, items in (([], some), (some, [])):
