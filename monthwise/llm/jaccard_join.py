@@ -84,6 +84,7 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     """The index: each set under every shingle that could be the first it shares with a partner.
 
     ``reach`` stands for the position: the largest partner that the remaining shingles can satisfy.
+    ``previous`` is the set's shingle before this one, or this one again if it has none.
     """
     size, n_shared = F.col("size"), F.col("n_shared")
     least_overlap = F.floor((percent * size + 99) / 100)
@@ -93,6 +94,7 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
         sets.withColumn("n_shared", F.size("shingles"))
         .select("*", F.posexplode(prefix).alias("position", "shingle"))
         .withColumn("reach", F.floor((100 + percent) * remaining / percent) - size)
+        .withColumn("previous", F.get("shingles", F.greatest(F.col("position") - 1, F.lit(0))))
         .drop("shingles", "n_shared", "position")
     )
 
@@ -154,12 +156,17 @@ def _candidate_families(
     """Pairs ``leader`` and ``other_leader``, of different clans, whose members may be linked.
 
     A family has one entry per list, with its members' smallest size and farthest reach. Every
-    wanted pair has a side outside the list's largest clan, so only those entries probe.
+    wanted pair has a side outside the list's largest clan, so only those entries probe. A probe
+    skips a block that is out of reach, and one with the same previous shingle, because it has met
+    those entries in that shingle's list already.
     """
     listed = _postings(sets.join(members.select("set_id", "leader", "clan"), "set_id"), percent)
+    common_previous = F.when(F.min("previous") == F.max("previous"), F.min("previous"))
     entries = work.store(
         listed.groupBy("shingle", "clan", "leader").agg(
-            F.min("size").alias("size"), F.max("reach").alias("reach")
+            F.min("size").alias("size"),
+            F.max("reach").alias("reach"),
+            F.coalesce(common_previous, "shingle").alias("previous"),
         )
     )
     mixed_lists = work.store(
@@ -175,14 +182,15 @@ def _candidate_families(
         .drop("clans")
     )
     entries = work.store(lookup_hot(entries, mixed_lists, ["shingle"], "listed", "leader"))
-    block = ["shingle", "other_size", "other_reach"]
+    block = ["shingle", "other_size", "other_reach", "other_previous"]
     index = _prefixed(entries, "other_").withColumnRenamed("other_shingle", "shingle")
     in_reach = (F.col("size") <= F.col("other_reach")) & (F.col("other_size") <= F.col("reach"))
+    met = (F.col("previous") == F.col("other_previous")) & (F.col("previous") != F.col("shingle"))
     probes = entries.where(F.col("clan") != F.col("largest_clan"))
     both = ("leader", "other_leader")
     return (
         probes.join(index.select(*block).distinct(), "shingle")
-        .where(in_reach)
+        .where(in_reach & ~met)
         .join(index, block)
         .where(F.col("clan") != F.col("other_clan"))
         .select(F.least(*both).alias("leader"), F.greatest(*both).alias("other_leader"))
