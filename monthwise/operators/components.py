@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -64,13 +65,14 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     node_type = edges.schema["a"].dataType.simpleString()
     schema = f"node {node_type}, leader {node_type}, draw bigint"
     candidates = Window.partitionBy("node").orderBy("draw", "leader")
-    remaining = edges.where(F.col("a") != F.col("b"))
+    remaining = materialize(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
     steps: list[DataFrame] = []
-    while not steps or not remaining.isEmpty():
+    while (n_edges := remaining.count()) or not steps:
         draws = {f"{end}_draw": F.xxhash64(F.lit(len(steps)), end) for end in "ab"}
         elected = materialize(
-            remaining.select("a", "b")
-            .distinct()
+            # Spread thinly, the last few edges would seldom meet, and take many more steps.
+            (remaining.distinct() if steps else remaining)
+            .repartition(max(1, math.ceil(n_edges / chunk_edges)))
             .withColumns(draws)
             .mapInArrow(partial(_elect_in_chunks, chunk_edges=chunk_edges), schema)
             .select(
