@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import Batches, list_array, offsets_of, text_chunks
+from monthwise.llm.rows import heaviest
 from monthwise.llm.word_classes import exchange_classes, neighbour_lists
 from monthwise.runtime.folders import Workspace, materialize
 
@@ -119,11 +120,11 @@ def fit_class_model(
 
     The counts of the ``broadcast_words`` commonest words travel with the tasks, and the others are
     joined; that bound changes no score. Clustering starts with the commonest words alone in their
-    classes and all the rest in one. Ties in frequency go by spelling. Repeated rows all count.
+    classes and all the rest in one. Ties in frequency go by a hash. Repeated rows all count.
     """
     texts = training.select("text")
     vocabulary = materialize(_added_up(texts, _count_words, "word string"))
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(max(broadcast_words, own_units)).toArrow()
+    top = heaviest(vocabulary, ["word"], "n", max(broadcast_words, own_units)).toArrow()
     lexicon = Lexicon(top["word"].combine_chunks(), top["n"].to_numpy(), own_units)
 
     with Workspace() as work:

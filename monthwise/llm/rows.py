@@ -75,6 +75,31 @@ def per_row(docs: DataFrame, facts: DataFrame) -> DataFrame:
     return keys.join(facts, "row_key", "left").select("row_key.doc_id", *_added(facts))
 
 
+def _contenders(table: DataFrame, weight: str, draw: Column, limit: int) -> DataFrame:
+    """The rows above the weight at place ``limit``, and enough of those that tie with it."""
+    levels = table.groupBy(weight).count().orderBy(F.desc(weight)).limit(limit).collect()
+    free = limit
+    for level, ties in levels:
+        if ties >= free:
+            # With this margin, the chance of too few ties is below one in 10**40.
+            share = (2 * free + 200) / ties
+            last_draw = min(int(share * 2**64), 2**64 - 1) - 2**63
+            tied = (F.col(weight) == level) & (draw <= last_draw)
+            return table.where((F.col(weight) > level) | tied)
+        free -= ties
+    return table
+
+
+def heaviest(table: DataFrame, keys: Sequence[str], weight: str, limit: int) -> DataFrame:
+    """The ``limit`` heaviest rows of a stored table with one row per key; ties go by a hash.
+
+    A plain top-k sends ``limit`` rows from every partition to one task. Here a histogram of the
+    weights gives the cut first, so that task reads about twice ``limit`` rows at most in all.
+    """
+    draw = F.xxhash64(*keys)
+    return _contenders(table, weight, draw, limit).orderBy(F.desc(weight), draw, *keys).limit(limit)
+
+
 def lookup_hot(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, spread_by: str
 ) -> DataFrame:
