@@ -30,9 +30,10 @@ def longer_than(text: Column | str, length: int) -> Column:
 
 
 def fold_batch(texts: pa.Array) -> pa.Array:
-    """:func:`fold_text` for an Arrow array."""
-    plain = pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), r"[^\x00-\x7f]+", "")
-    return pc.utf8_trim(pc.ascii_lower(plain), WHITE_SPACE)
+    """:func:`fold_text` for an Arrow array. A text that repeats, as choices do, is folded once."""
+    distinct = pc.unique(texts)
+    plain = pc.replace_substring_regex(pc.utf8_normalize(distinct, "NFKD"), r"[^\x00-\x7f]+", "")
+    return pc.utf8_trim(pc.ascii_lower(plain), WHITE_SPACE).take(pc.index_in(texts, distinct))
 
 
 def fold_text(text: Column | str) -> Column:
