@@ -109,7 +109,7 @@ def lookup_hot(
     column ``spread_by``. Only the other keys meet their table rows in the shuffle.
     """
     values = F.struct(*[name for name in table.columns if name not in keys])
-    hot = table.orderBy(F.desc(weight), *keys).limit(HOT_KEYS).select(*keys, values.alias("_hot"))
+    hot = heaviest(table, keys, weight, HOT_KEYS).select(*keys, values.alias("_hot"))
     # Not a constant, which Catalyst would take out of the join key and turn into a filter.
     usual_salt = F.hash(*keys) % 2
     cold = table.select(*keys, usual_salt.alias("_salt"), values.alias("_cold"))

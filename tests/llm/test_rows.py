@@ -1,9 +1,10 @@
-"""Picking the heaviest keys, against a full sort."""
+"""Picking and looking up the heaviest keys, against a full sort and a plain join."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from monthwise.llm.rows import _contenders, heaviest
+from monthwise.llm import rows as row_joins
+from monthwise.llm.rows import _contenders, heaviest, lookup_hot
 
 
 @pytest.fixture
@@ -26,3 +27,12 @@ def test_few_rows_reach_the_final_sort_however_many_tie(weights):
 
 def test_an_empty_table_has_no_heaviest_rows(weights):
     assert heaviest(weights.where("id < 0"), ["id"], "weight", 5).collect() == []
+
+
+def test_a_lookup_equals_a_plain_join_when_the_hot_keys_end_in_a_tie(spark, weights, monkeypatch):
+    monkeypatch.setattr(row_joins, "HOT_KEYS", 30)
+    asking = spark.range(6000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 > 0 THEN id END AS id", "id AS row_no"
+    )
+    found = lookup_hot(asking, weights, ["id"], "weight", spread_by="row_no")
+    assert sorted(found.collect()) == sorted(asking.join(weights, "id").collect())
