@@ -37,17 +37,19 @@ def _prefixed(rows: DataFrame, prefix: str) -> DataFrame:
 
 
 def _distinct_sets(screened: DataFrame) -> DataFrame:
-    """One row per different set that may have a partner, with the first of its documents."""
+    """One row per different set that has copies or may have a partner, with its first document."""
+    isolated = F.bool_or("isolated").alias("isolated")
     per_key = (
         screened.where("promising")
         .groupBy("fingerprint", "row_key")
-        .agg(F.min("row_no").alias("row_no"), (F.count("*") > 1).alias("repeated"))
+        .agg(F.min("row_no").alias("row_no"), (F.count("*") > 1).alias("repeated"), isolated)
     )
     nameless = F.col("row_key.doc_id").isNull().alias("nameless")
     return per_key.groupBy("fingerprint").agg(
         F.min("row_no").alias("set_id"),
         F.min(F.struct(nameless, "row_key", "repeated")).alias("first"),
         F.count("*").alias("copies"),
+        isolated,
     )
 
 
@@ -260,7 +262,7 @@ def _prepare(
         raise ValueError("shingles need a word or more, and the threshold is 1 to 100 percent")
     screened = screen(docs, width, percent, work)
     distinct = work.store(_distinct_sets(screened))
-    wanted = distinct.select("first.row_key", "first.repeated", "set_id")
+    wanted = distinct.where(~F.col("isolated")).select("first.row_key", "first.repeated", "set_id")
     sets = _rare_first(whole_sets(docs, wanted, width), percent, work)
     return screened, distinct, sets, _families(sets, percent, work)
 

@@ -74,8 +74,9 @@ def screen(docs: DataFrame, width: int, percent: int, work: Workspace) -> DataFr
     """Each row's ``row_key``, set ``size`` and ``fingerprint``, and whether it is ``promising``.
 
     If two sets share n shingles, the k lowest of those hashes are among the size - n + k lowest of
-    either set. So only about three eighths of the hashes are counted, and a set with too many that
-    no other row shows is certain to have no partner. ``row_no`` tells all rows apart.
+    either set. So only about three eighths of the hashes are counted. A set with too many that only
+    its own copies show is certain to link to no different set, and its first row is ``isolated``.
+    A row is promising unless it is isolated and has no copy. ``row_no`` tells all rows apart.
     """
     keyed = docs.select(row_key().alias("row_key"), "text")
     schema = (
@@ -87,19 +88,23 @@ def screen(docs: DataFrame, width: int, percent: int, work: Workspace) -> DataFr
             "row_no", F.monotonically_increasing_id()
         )
     )
+    held_by = (F.count("*").alias("holders"), F.min("row_no").alias("row_no"))
+    copies = sketches.groupBy("fingerprint").agg(*held_by).drop("fingerprint")
+    # All copies of a set show the same hashes, so a hash with just as many holders has no others.
     unshared = (
         sketches.select("row_no", F.explode("lowest").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("row_no").alias("row_no"))
-        .where(F.col("holders") == 1)
-        .groupBy("row_no")
+        .agg(*held_by)
+        .groupBy("row_no", "holders")
         .agg(F.count("*").alias("unshared"))
+        .join(copies, ["row_no", "holders"])
     )
-    promising = F.coalesce("unshared", F.lit(0)) <= F.col("allowance")
+    isolated = F.coalesce("unshared", F.lit(0)) > F.col("allowance")
+    copied = F.coalesce("holders", F.lit(1)) > 1
     screened = work.store(
-        sketches.join(unshared, "row_no", "left").select(
-            "row_no", "row_key", "size", "fingerprint", promising.alias("promising")
-        )
+        sketches.join(unshared, "row_no", "left")
+        .withColumns({"isolated": isolated, "promising": copied | ~isolated})
+        .select("row_no", "row_key", "size", "fingerprint", "isolated", "promising")
     )
     work.release(sketches)
     return screened

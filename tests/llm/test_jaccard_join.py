@@ -4,11 +4,14 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from monthwise.llm import queries, queries_sql
 from monthwise.llm import rows as row_joins
 from monthwise.llm.batches import hash_words
 from monthwise.llm.jaccard_join import near_duplicate_groups, similar_pairs
+from monthwise.llm.shingles import screen
+from monthwise.runtime.folders import Workspace
 from tests.llm.corpus import Prose, database, documents, lower, odd_documents, words
 from tests.support import assert_matches_sql, assert_same_rows, rows
 
@@ -72,6 +75,25 @@ def test_derived_similarities_match_all_pairs(spark, width, percent):
     assert_same_rows([(*sorted(pair), jaccard) for *pair, jaccard in found], expected)
 
 
+def test_the_screen_isolates_a_set_that_has_only_exact_copies(spark):
+    prose = Prose()
+    single, copied, edited = (prose.text(200) for _ in range(3))
+    kinds = [(0, single), *[(1, copied)] * 4, (1, copied.replace(" ", "\n")), *[(2, edited)] * 3]
+    kinds += [*[(3, prose.edited(edited, 2))] * 3, (4, None), (4, "")]
+    with Workspace() as work:
+        screened = screen(documents(spark, kinds), 5, 75, work)
+        found = rows(screened.groupBy("row_key.doc_id").agg(F.max("isolated"), F.min("promising")))
+    assert [isolated for _, isolated, _ in found] == [True, True, False, False, True]
+    assert [promising for *_, promising in found] == [False, True, True, True, False]
+
+
+def test_copies_are_grouped_when_no_set_has_a_different_partner(spark):
+    prose = Prose()
+    texts = [prose.text(80), prose.text(3), ""] * 3
+    found = rows(near_duplicate_groups(documents(spark, enumerate(texts))))
+    assert [component for *_, component in found] == [0, 1, 2, 0, 1, 5, 0, 1, 8]
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
