@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.columns import verbatim
+from monthwise.runtime.sizing import is_small
 
 # Bounds what ``lookup_hot`` broadcasts. Any other key has at most a ten-thousandth of the weight.
 HOT_KEYS = 10_000
@@ -38,14 +39,14 @@ def _added(facts: DataFrame) -> list[str]:
     return [name for name in facts.columns if name not in ("row_key", "repeated")]
 
 
-def _joined(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+def _joined(docs: DataFrame, facts: DataFrame, how: str, hint: str = "shuffle_hash") -> DataFrame:
     """Each document as one struct, in which no name can clash, beside its facts.
 
     The narrow facts are hashed, so that texts are never sorted.
     """
     key = row_key(*facts.schema["row_key"].dataType.names[2:]).alias("row_key")
     packed = docs.select(key, F.struct(*_other_columns(docs, _added(facts))).alias("_doc"))
-    return packed.join(facts.hint("shuffle_hash"), "row_key", how)
+    return packed.join(facts.hint(hint), "row_key", how)
 
 
 def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -65,8 +66,12 @@ def attach_once(docs: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def exclude(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is not among the ``keys``."""
-    return _joined(docs, keys.select("row_key"), "left_anti").select("_doc.*")
+    """The documents whose ``row_key`` is not in the stored table of ``keys``.
+
+    If that table passes the size check it is broadcast, and no text is shuffled.
+    """
+    hint = "broadcast" if is_small(keys) else "shuffle_hash"
+    return _joined(docs, keys.select("row_key"), "left_anti", hint).select("_doc.*")
 
 
 def per_row(docs: DataFrame, facts: DataFrame) -> DataFrame:

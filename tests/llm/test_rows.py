@@ -1,10 +1,14 @@
-"""Picking and looking up the heaviest keys, against a full sort and a plain join."""
+"""Picking, looking up and excluding keys, against a full sort and a plain join."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from monthwise.llm import rows as row_joins
-from monthwise.llm.rows import _contenders, heaviest, lookup_hot
+from monthwise.llm.rows import _contenders, exclude, heaviest, lookup_hot, row_key
+from monthwise.runtime import sizing
+from monthwise.runtime.folders import materialize
+from tests.llm.corpus import documents, odd_documents
+from tests.support import assert_same_rows, physical_plan, rows
 
 
 @pytest.fixture
@@ -36,3 +40,16 @@ def test_a_lookup_equals_a_plain_join_when_the_hot_keys_end_in_a_tie(spark, weig
     )
     found = lookup_hot(asking, weights, ["id"], "weight", spread_by="row_no")
     assert sorted(found.collect()) == sorted(asking.join(weights, "id").collect())
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_texts_are_shuffled_only_to_exclude_a_large_table_of_keys(spark, monkeypatch, small):
+    if not small:
+        monkeypatch.setattr(sizing, "SMALL_BYTES", -1)
+    data = odd_documents()
+    unwanted = [(None, None), data[0], data[-2], data[-2]]
+    docs = materialize(documents(spark, data))
+    kept = exclude(docs, materialize(documents(spark, unwanted).select(row_key().alias("row_key"))))
+    assert ("hashpartitioning" in physical_plan(kept)) != small
+    assert kept.columns == docs.columns
+    assert_same_rows(rows(kept, "doc_id", "text"), [row for row in data if row not in unwanted])
