@@ -1,8 +1,8 @@
 """Finding benchmark items in a corpus, also where they were reworded.
 
-Every passage is compared with every item in a latent semantic space. Where the cosine is high, the
-surrounding words are checked against the item by their longest common subsequence, and for the
-item's answer.
+Every passage is screened for every item, by a bound that no leak can fall below. Those that remain
+are ranked by their cosine in a latent semantic space, and the surrounding words are checked against
+the item: for a quotation, by their longest common subsequence, and for the item's answer.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import ODD_MULTIPLIER, Batches, offsets_of, text_chunks
+from monthwise.llm.batches import Batches, offsets_of, text_chunks
+from monthwise.llm.clues import Clues, run_hashes
 from monthwise.llm.latent_space import (
     PASSAGE_WORDS,
     STRIDE,
@@ -50,8 +51,6 @@ _MEASURES = ("overlap", "answered", "cosine", "near_word")
 class LeakRules:
     """When a stretch of text counts as an item. Overlaps are shares of the item's IDF weight."""
 
-    # A passage is a candidate at this share of the cosine that a verbatim copy would have.
-    min_cosine_share: float = 0.35
     # The overlap that suffices alone, and the one that suffices if the answer is there verbatim.
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
@@ -103,10 +102,7 @@ def common_subsequence(item: np.ndarray, weights: np.ndarray, text: np.ndarray)
 
 
 def _runs(words: np.ndarray, length: int) -> list[int]:
-    """A hash of every run of that many words."""
-    if len(words) < length:
-        return []
-    return np.correlate(words, np.full(length, ODD_MULTIPLIER).cumprod()).tolist()
+    return run_hashes(words, length).tolist()
 
 
 @dataclass(frozen=True)
@@ -127,6 +123,19 @@ class ItemCheck:
         by_word = dict(zip(distinct.tolist(), np.bincount(numbers, shares).tolist()))
         return cls(words, answer, shares, by_word, frozenset(_runs(words, rules.min_run)), rules)
 
+    def clues(self, idf: np.ndarray) -> tuple[dict[int, float], float]:
+        """Weights of words and runs, and a sum that they reach wherever ``around`` finds the item.
+
+        The commonest words, up to half of the least overlap, are taken to be present everywhere.
+        """
+        least = min(self.rules.min_overlap, self.rules.min_overlap_with_answer, 1.0)
+        distinct = np.unique(self.words)
+        weights, needed = dict(self.word_shares), least
+        for word in distinct[np.argsort(idf[terms_of(distinct)])].tolist():
+            if needed - weights[word] >= least / 2:
+                needed -= weights.pop(word)
+        return weights | dict.fromkeys(self.runs, 1.0), needed - 1e-6
+
     def around(self, text: np.ndarray, start: int) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if the item lies around this passage."""
         rules, last = self.rules, start + PASSAGE_WORDS + len(self.words)
@@ -153,7 +162,7 @@ class Search:
     term_vectors: np.ndarray
     piece_vectors: np.ndarray
     checks: list[ItemCheck]
-    rules: LeakRules
+    clues: Clues
 
     @classmethod
     def of(cls, items: Items, columns: Columns, vectors: np.ndarray, rules: LeakRules) -> Search:
@@ -163,20 +172,18 @@ class Search:
         kept = np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-12)
         pairs = zip(items.words, items.answers)
         checks = [ItemCheck.of(words, answer, columns.idf, rules) for words, answer in pairs]
-        return cls(items, columns, vectors, latent / kept, checks, rules)
-
-    def candidates(self, strides: np.ndarray, texts: np.ndarray) -> Iterator[tuple]:
-        """For each passage that is close to an item: the cosine, its first stride, and the item."""
-        ratio = self.items.piece_words / PASSAGE_WORDS
-        needed = self.rules.min_cosine_share * np.sqrt(np.minimum(ratio, 1 / ratio), dtype="f4")
-        for rows in slices(len(strides) - 1, 1 + _COSINES_AT_ONCE // max(len(needed), 256)):
-            pairs, owners = strides[rows.start : rows.stop + 1], texts[rows.start : rows.stop + 1]
-            halves = self.columns.multiply(pairs, self.term_vectors)
-            norms = tfidf_norms(np.hstack([pairs[:-1], pairs[1:]]), self.columns.idf)
-            scales = (owners[:-1] == owners[1:]) / norms
-            cosines = ((halves[:-1] + halves[1:]) * scales[:, None]) @ self.piece_vectors.T
-            for row, piece in zip(*np.divmod(np.flatnonzero(cosines >= needed), len(needed))):
-                yield float(cosines[row, piece]), rows.start + row, self.items.item_of_piece[piece]
+        by_item = [check.clues(columns.idf) for check in checks]
+        clues = Clues.of(by_item, list(map(len, items.words)), rules.min_run)
+        return cls(items, columns, vectors, latent / kept, checks, clues)
+
+    def cosines(self, item: int, strides: np.ndarray, firsts: np.ndarray) -> Iterator[float]:
+        """How close the passages with these first strides are to the item's closest piece."""
+        first, end = np.searchsorted(self.items.item_of_piece, [item, item + 1])
+        for rows in slices(len(firsts), 1 + _COSINES_AT_ONCE // max(end - first, 256)):
+            passages = np.hstack([strides[firsts[rows]], strides[firsts[rows] + 1]])
+            latent = self.columns.multiply(passages, self.term_vectors)
+            closest = (latent @ self.piece_vectors[first:end].T).max(axis=1)
+            yield from (closest / tfidf_norms(passages, self.columns.idf)).clip(-1, 1).tolist()
 
 
 def _leaks_in(batches: Batches, search: Search) -> Batches:
@@ -186,16 +193,17 @@ def _leaks_in(batches: Batches, search: Search) -> Batches:
         text_of_stride = np.repeat(np.arange(len(counts)), n_strides)
         word_starts, stride_starts = offsets_of(counts), offsets_of(n_strides)
         best: dict[tuple[int, int], tuple[float, bool, float, int]] = {}
-        candidates = search.candidates(strides, text_of_stride)
-        for cosine, stride, item in sorted(candidates, reverse=True):
-            text = text_of_stride[stride]
-            if best.get((text, item), ())[:2] == (1.0, True):
-                continue
-            start = int(STRIDE * (stride - stride_starts[text]))
-            words = hashes[word_starts[text] : word_starts[text + 1]]
-            if verdict := search.checks[item].around(words, start):
-                leak = (*verdict, round(min(cosine, 1.0), 3), start)
-                best[text, item] = max(leak, best.get((text, item), leak))
+        for item, firsts in search.clues.passages(hashes, word_starts, stride_starts):
+            ranked = sorted(zip(search.cosines(item, strides, firsts), firsts), reverse=True)
+            for cosine, stride in ranked:
+                text = text_of_stride[stride]
+                if best.get((text, item), ())[:2] == (1.0, True):
+                    continue
+                start = int(STRIDE * (stride - stride_starts[text]))
+                words = hashes[word_starts[text] : word_starts[text + 1]]
+                if verdict := search.checks[item].around(words, start):
+                    leak = (*verdict, round(cosine, 3), start)
+                    best[text, item] = max(leak, best.get((text, item), leak))
         if best:
             texts, items = map(list, zip(*best))
             yield pa.record_batch(
@@ -225,7 +233,7 @@ def find_leaks(
     """``row_key`` and ``leaks``, best first, for each text in which some item is found.
 
     The ``benchmark`` has an ``item_id``, a ``text`` and optionally an ``answer``. A leak gives the
-    ``overlap``, whether the item is ``answered`` there, the ``cosine`` that led to it, the word at
+    ``overlap``, whether the item is ``answered`` there, the ``cosine`` of its passage, the word at
     which that passage starts as ``near_word``, and the ``item_id``; ties go by these in turn. Case
     and punctuation are ignored.
 

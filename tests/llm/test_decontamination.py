@@ -6,6 +6,8 @@ import pytest
 
 from monthwise.llm import latent_space, queries
 from monthwise.llm.decontamination import (
+    ItemCheck,
+    LeakRules,
     common_subsequence,
     drop_contaminated,
     find_leaks,
@@ -116,6 +118,36 @@ def test_a_long_enough_quotation_from_an_item_counts(spark):
     assert rows(leaks, "row_key.doc_id") == [(13,)]
 
 
+def test_the_search_finds_all_that_checking_every_passage_finds(spark):
+    prose = Prose()
+    items = [prose.words(prose.draw.randrange(32, 90)) for _ in range(20)]
+    texts, quoted = [], set()
+    for n, item in enumerate(items):
+        loose = [word if prose.draw.random() < 0.38 else "other" for word in item[:-5]] + item[-5:]
+        for planted in (item, item[9:22], loose):
+            for filler in (prose.words(70), [f"spam{len(texts)}"] * 70, item[:1] * 70):
+                quoted |= set() if planted is loose else {(len(texts), n)}
+                cut = prose.draw.randrange(71)
+                texts.append(" ".join(filler[:cut] + planted + filler[cut:]))
+    docs, items = documents(spark, enumerate(texts)), list(map(" ".join, items))
+    idf, _ = latent_space.inverse_frequencies(docs.select("text"))
+
+    def hashed(some):
+        return [latent_space.plain_words(pa.array([text]))[0] for text in some]
+
+    checks = [ItemCheck.of(item, item[-5:], idf, LeakRules()) for item in hashed(items)]
+    expected = {}
+    for doc_id, text in enumerate(hashed(texts)):
+        for n, check in enumerate(checks):
+            verdicts = [check.around(text, start) for start in range(0, len(text) - 16, 16)]
+            if any(verdicts):
+                expected[doc_id, n] = max(filter(None, verdicts))
+    leaks = find_leaks(docs, literal_table(spark, enumerate(items), ITEMS)).collect()
+    found = {(key.doc_id, leak.item_id): leak[:2] for key, some in leaks for leak in some}
+    assert len(found) == len(expected)
+    assert found == expected and quoted < found.keys()
+
+
 def test_empty_tables(spark):
     some = [(1, Prose().text(30))]
     for data, items in (([], some), (some, [])):
