@@ -4,15 +4,14 @@ A word's probability is that of its class after the previous word's class, times
 within its class. Tokens are the words, with A to Z in lower case, and one end token per text, which
 is also what the first word follows.
 
-Classes are assigned to *units*. Each of the commonest words is a unit. Every other word, seen or
-not, belongs to the unit of its ending. So the class table has a fixed size, while every word keeps
-its own exact count in a vocabulary table that stays on the cluster.
+Every training word is clustered on its own neighbours, and keeps its count and class in a
+vocabulary table that stays on the cluster. Only a word that was never seen goes by its ending.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,13 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import Batches, list_array, offsets_of, text_chunks
-from monthwise.llm.rows import heaviest
-from monthwise.llm.word_classes import exchange_classes, neighbour_lists
+from monthwise.llm.batches import Batches, list_array, offsets_of, places_within, text_chunks
+from monthwise.llm.word_classes import exchange_classes
+from monthwise.llm.word_profiles import PACKED, Layout, bigram_entries, neighbour_lists
+from monthwise.operators.ordering import accumulate
 from monthwise.runtime.folders import Workspace, materialize
 
 _ENDING_LETTERS = 3
-_ENDING_UNITS = 2048
+_ENDING_GROUPS = 2048
 
 # Text that a task counts at a time. More of it leaves fewer rows for Spark to add up.
 _COUNTED_BYTES = 8 << 20
@@ -36,36 +36,30 @@ _COUNTED_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest words in falling order, and their counts. The first are units by themselves."""
+    """The commonest words in falling order, and their counts."""
 
     words: pa.Array
     counts: np.ndarray
-    own_units: int
 
-    @property
-    def n_units(self) -> int:
-        return self.own_units + _ENDING_UNITS
-
-    def units_only(self) -> Lexicon:
-        """A smaller lexicon that gives the same units."""
-        words = pa.concat_arrays([self.words[: self.own_units]])
-        return Lexicon(words, self.counts[: self.own_units], self.own_units)
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Each word's place in the lexicon, or -1."""
+        return pc.index_in(words, self.words).fill_null(-1).to_numpy()
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in the lexicon, or -1, and its unit."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
+        """Each word's place, and its slot: that place, or else one for its ending after them."""
+        places = self.places(words)
         endings = pc.utf8_slice_codeunits(words, -_ENDING_LETTERS).dictionary_encode()
         hashes = [zlib.crc32(ending.encode()) for ending in endings.dictionary.to_pylist()]
-        shared = self.own_units + np.array(hashes, np.int64) % _ENDING_UNITS
-        is_unit = (places >= 0) & (places < self.own_units)
-        return places, np.where(is_unit, places, shared[endings.indices.to_numpy()])
+        shared = len(self.words) + np.array(hashes, np.int64) % _ENDING_GROUPS
+        return places, np.where(places >= 0, places, shared[endings.indices.to_numpy()])
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``vocabulary`` has every training ``word`` and its count ``n``.
+    """A fitted model. ``vocabulary`` has every training ``word``, its ``n`` and ``word_class``.
 
-    The end token is the empty word. ``class_words`` counts the different words of each class.
+    The end token is the empty word. ``classes`` goes by the lexicon's slots, of which those for
+    endings serve unseen words. ``class_words`` counts the different words of each class.
     """
 
     vocabulary: DataFrame
@@ -91,57 +85,94 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": tokens, "n": np.bincount(numbers)})
 
 
-def _count_bigrams(batches: Batches, lexicon: Lexicon) -> Batches:
+def _streams(batches: Batches, lexicon: Lexicon) -> Batches:
+    """Per chunk, its tokens as places in the lexicon, or as -1 minus their place in ``rare``."""
     for _, tokens, numbers, _ in _tokens(batches):
-        units = lexicon.look_up(tokens)[1][numbers]
-        pairs, counts = np.unique(np.roll(units, 1) * lexicon.n_units + units, return_counts=True)
-        yield pa.record_batch({"pair": pairs, "n": counts})
+        places = lexicon.places(tokens)
+        stream = np.where(places < 0, -np.cumsum(places < 0), places).astype(np.int32)[numbers]
+        rare = tokens.filter(places < 0)
+        yield pa.record_batch({"stream": [stream.tobytes()], "rare": list_array([len(rare)], rare)})
 
 
-def _count_unit_words(batches: Batches, lexicon: Lexicon) -> Batches:
+def _count_bigrams(batches: Batches, layout: Layout) -> Batches:
     for batch in batches:
-        units, counts = np.unique(lexicon.look_up(batch["word"])[1], return_counts=True)
-        yield pa.record_batch({"unit": units, "n": counts})
+        for n, stream in enumerate(batch["stream"]):
+            words = np.frombuffer(stream.as_buffer(), np.int32).astype(np.int64)
+            places, numbers = map(np.asarray, batch["rare"].slice(n, 1).flatten().flatten())
+            words[words < 0] = numbers[np.argsort(places)][-1 - words[words < 0]]
+            yield bigram_entries(words, layout)
 
 
-def _added_up(rows: DataFrame, count: Callable[[Batches], Batches], key: str) -> DataFrame:
-    counted = rows.mapInArrow(count, f"{key}, n bigint")
-    return counted.groupBy(counted.columns[0]).agg(F.sum("n").alias("n"))
+def _neighbours(
+    texts: DataFrame, numbered: DataFrame, lexicon: Lexicon, layout: Layout, work: Workspace
+) -> DataFrame:
+    """The stored bigrams of all words. Those outside the lexicon get their numbers by a join."""
+    schema = "stream binary, rare array<string>"
+    split = texts.mapInArrow(partial(_streams, lexicon=lexicon), schema)
+    streams = work.store(split.withColumn("chunk", F.monotonically_increasing_id()))
+    rare = (
+        streams.select("chunk", F.posexplode("rare").alias("place", "word"))
+        .join(numbered, "word")
+        .repartition("chunk")
+        .groupBy("chunk")
+        .agg(F.collect_list(F.struct("place", "number")).alias("rare"))
+    )
+    joined = streams.drop("rare").join(rare.hint("merge"), "chunk", "left")
+    entries = joined.mapInArrow(partial(_count_bigrams, layout=layout), PACKED)
+    lists = work.store(neighbour_lists(entries))
+    work.release(streams)
+    return lists
+
+
+def _words_by_ending(vocabulary: DataFrame, n_classes: int) -> np.ndarray:
+    """How many different words each class has, for each group of endings."""
+    ending = F.crc32(F.right("word", F.lit(_ENDING_LETTERS))) % _ENDING_GROUPS
+    cells = vocabulary.groupBy(ending, "word_class").count().toArrow()
+    table = np.zeros((_ENDING_GROUPS, n_classes))
+    table[cells[0].to_numpy(), cells[1].to_numpy()] = cells[2].to_numpy()
+    return table
 
 
 def fit_class_model(
     training: DataFrame,
     n_classes: int = 64,
-    own_units: int = 1 << 14,
     exchange_steps: int = 8,
     broadcast_words: int = 1 << 18,
 ) -> ClassModel:
-    """Count all tokens and bigrams of the training texts, and cluster the units into classes.
+    """Count all tokens and bigrams of the training texts, and cluster the words into classes.
 
-    The counts of the ``broadcast_words`` commonest words travel with the tasks, and the others are
-    joined; that bound changes no score. Clustering starts with the commonest words alone in their
-    classes and all the rest in one. Ties in frequency go by a hash. Repeated rows all count.
+    The ``broadcast_words`` commonest words travel with the tasks, and the others are joined; that
+    bound changes no score. Clustering starts with the commonest words alone in their classes and
+    all the rest in one. Ties in frequency go by a hash. Repeated rows all count. An unseen word
+    takes the class that has the most words in its group of endings.
     """
     texts = training.select("text")
-    vocabulary = materialize(_added_up(texts, _count_words, "word string"))
-    top = heaviest(vocabulary, ["word"], "n", max(broadcast_words, own_units)).toArrow()
-    lexicon = Lexicon(top["word"].combine_chunks(), top["n"].to_numpy(), own_units)
-
     with Workspace() as work:
-        count_pairs = partial(_count_bigrams, lexicon=lexicon.units_only())
-        bigrams = _added_up(texts, count_pairs, "pair bigint").select(
-            (F.col("pair") / lexicon.n_units).cast("int").alias("left"),
-            (F.col("pair") % lexicon.n_units).cast("int").alias("right"),
-            "n",
-        )
-        lists = work.store(neighbour_lists(work.store(bigrams)))
-        first_classes = np.minimum(np.arange(lexicon.n_units), n_classes - 1)
-        classes, transitions = exchange_classes(lists, first_classes, n_classes, exchange_steps)
-
-    count_words = partial(_count_unit_words, lexicon=lexicon.units_only())
-    sizes = _added_up(vocabulary.select("word"), count_words, "unit bigint").toArrow()
-    class_words = np.bincount(classes[sizes["unit"].to_numpy()], sizes["n"].to_numpy(), n_classes)
-    return ClassModel(vocabulary, lexicon, classes, transitions, class_words)
+        counted = texts.mapInArrow(_count_words, "word string, n bigint")
+        counts = work.store(counted.groupBy("word").agg(F.sum("n").alias("n")))
+        order = [F.desc("n"), "draw", "word"]
+        drawn = counts.withColumns({"draw": F.xxhash64("word"), "one": F.lit(1)})
+        ranks = accumulate(drawn, [], order, ["one"])
+        numbered = work.store(ranks.select("word", "n", F.col("one_before").alias("number")))
+        work.release(counts)
+        common = F.col("number") < broadcast_words
+        top = numbered.where(common).toArrow().sort_by("number")
+        lexicon = Lexicon(top["word"].combine_chunks(), top["n"].to_numpy())
+
+        n_words, n_tokens = numbered.agg(F.count("*"), F.sum("n")).first()
+        layout = Layout.of(n_classes, n_words, n_tokens or 0)
+        lists = _neighbours(texts, numbered, lexicon, layout, work)
+        members, transitions = exchange_classes(lists, layout, work, exchange_steps)
+        work.release(lists)
+        vocabulary = materialize(numbered.join(members, "number"))
+
+    by_ending = _words_by_ending(vocabulary, n_classes)
+    class_words = by_ending.sum(axis=0)
+    # The fraction settles ties, and endings that never occurred, for the class with most words.
+    unseen = (by_ending + class_words / (n_words + 1)).argmax(axis=1)
+    known = vocabulary.where(common).select("number", "word_class").toArrow().sort_by("number")
+    classes = np.concatenate([known["word_class"].to_numpy(), unseen]).astype(layout.class_type)
+    return ClassModel(vocabulary.drop("number"), lexicon, classes, transitions, class_words)
 
 
 def transition_probabilities(counts: np.ndarray, unigram_share: float) -> np.ndarray:
@@ -152,27 +183,45 @@ def transition_probabilities(counts: np.ndarray, unigram_share: float) -> np.nda
 
 
 def _local_sums(
-    batches: Batches, lexicon: Lexicon, classes: np.ndarray, steps: np.ndarray, smoothing: float
+    batches: Batches, lexicon: Lexicon, classes: np.ndarray, smoothing: float
 ) -> Batches:
-    """All of each text's sums that the lexicon can give, and the ``rare`` words that it cannot."""
+    """All of each text's sums that the lexicon can give, and the ``rare`` words that it cannot.
+
+    In the text's ``classes``, the rare words stand as if they were unseen.
+    """
     for chunk, tokens, numbers, n_tokens in _tokens(batches):
-        places, units = lexicon.look_up(tokens)
-        counts = np.append(lexicon.counts, 0)[places]
-        rare, in_class = (places < 0)[numbers], classes[units][numbers]
-        per_text = partial(np.add.reduceat, indices=offsets_of(n_tokens)[:-1])
+        places, slots = lexicon.look_up(tokens)
+        counts, starts = np.append(lexicon.counts, 0)[places], offsets_of(n_tokens)[:-1]
+        rare, in_class = (places < 0)[numbers], classes[slots][numbers]
+        per_text = partial(np.add.reduceat, indices=starts)
+        fields = [places_within(n_tokens)[rare], tokens.take(numbers[rare])]
+        listed = pa.StructArray.from_arrays(fields, ["place", "word"])
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": n_tokens.astype(np.int64),
                 "n_common": per_text(~rare, dtype=np.int64),
-                "steps": per_text(steps[np.roll(in_class, 1), in_class]),
+                "classes": [part.tobytes() for part in np.split(in_class, starts[1:])],
                 "emitted": per_text(np.log10(1 + counts / smoothing)[numbers]),
                 "added_one": per_text(np.log10(1 + counts)[numbers]),
-                "rare": list_array(per_text(rare, dtype=np.int64), tokens.take(numbers[rare])),
+                "rare": list_array(per_text(rare, dtype=np.int64), listed),
             }
         )
 
 
+def _add_steps(batches: Batches, steps: np.ndarray, class_type: np.dtype) -> Batches:
+    """Put the ``rare_classes`` in their places, and sum each text's ``steps`` between classes."""
+    for batch in filter(len, batches):
+        classes = np.frombuffer(b"".join(batch["classes"].to_pylist()), class_type).copy()
+        starts, rare = offsets_of(batch["n_tokens"].to_numpy())[:-1], batch["rare_classes"]
+        places, found = map(np.asarray, rare.flatten().flatten())
+        n_rare = pc.list_value_length(rare).fill_null(0).to_numpy()
+        classes[np.repeat(starts, n_rare) + places] = found
+        sums = np.add.reduceat(steps[np.roll(classes, 1), classes], starts)
+        kept = [name for name in batch.schema.names if name not in ("classes", "rare_classes")]
+        yield pa.record_batch({name: batch[name] for name in kept} | {"steps": sums})
+
+
 def _log_sum(extra_count: float) -> Column:
     # Decimals add up to the same total in any order.
     return F.sum(F.log10(1 + F.col("n") / extra_count).cast("decimal(18,15)")).cast("double")
@@ -197,11 +246,12 @@ def score_texts(
     # Each token is first scored as unknown in its class; its own count then raises that.
     steps = np.log10(transition_probabilities(model.transitions, unigram_share) * unknown)
     local_sums = partial(
-        _local_sums, lexicon=model.lexicon, classes=model.classes, steps=steps, smoothing=smoothing
+        _local_sums, lexicon=model.lexicon, classes=model.classes, smoothing=smoothing
     )
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, "
-        "n_common bigint, steps double, emitted double, added_one double, rare array<string>"
+        "n_common bigint, classes binary, emitted double, added_one double, "
+        "rare array<struct<place: bigint, word: string>>"
     )
     local = materialize(
         docs.select("doc_id", "text")
@@ -210,22 +260,27 @@ def score_texts(
     )
     # Hot words are all in the lexicon, so those that are joined here spread evenly.
     rare = (
-        local.select("row_no", F.explode("rare").alias("word"))
+        local.select("row_no", F.inline("rare"))
         .join(model.vocabulary, "word")
+        .repartition("row_no")
         .groupBy("row_no")
         .agg(
             F.count("*").alias("rare_known"),
             _log_sum(smoothing).alias("rare_emitted"),
             _log_sum(1.0).alias("rare_added_one"),
+            F.collect_list(F.struct("place", "word_class")).alias("rare_classes"),
         )
     )
+    joined = local.drop("rare").join(rare, "row_no", "left")
+    add_steps = partial(_add_steps, steps=steps, class_type=model.classes.dtype)
+    summed = joined.drop("classes", "rare_classes").withColumn("steps", F.lit(0.0)).schema
     train_tokens, n_words = int(class_tokens.sum()), int(model.class_words.sum())
     n_tokens, log_total = F.col("n_tokens"), float(np.log10(train_tokens + n_words + 1))
     base_score = F.col("added_one") + F.col("rare_added_one") - n_tokens * log_total
     score = F.col("steps") + F.col("emitted") + F.col("rare_emitted")
     return (
-        local.join(rare, "row_no", "left")
-        .fillna(0, rare.columns)
+        joined.mapInArrow(add_steps, summed)
+        .fillna(0, ["rare_known", "rare_emitted", "rare_added_one"])
         .select(
             "doc_id",
             n_tokens,

@@ -7,7 +7,6 @@ of their own words against the same snapshot, and the counts are then renewed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,54 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import Batches
+from monthwise.llm.batches import Batches, scramble
+from monthwise.llm.word_profiles import Layout, Profiles, class_profiles, unpacked
+from monthwise.runtime.folders import Workspace
 
+# Each word draws one of this many turns, and a step frees the words of consecutive turns.
+_TURNS = 1 << 16
 
-def neighbour_lists(bigrams: DataFrame) -> DataFrame:
-    """Per ``unit``, its ``neighbours`` and their ``counts``, from ``left``, ``right`` and ``n``.
+_WORDS_AT_ONCE = 1024
+_PAGES = "page bigint, classes binary"
 
-    A neighbour that precedes the unit is stored as -1 minus its number. A list is at most twice as
-    long as there are units, whatever the size of the corpus.
-    """
-    left, right = F.col("left"), F.col("right")
-    both_ways = F.array(
-        F.struct(left.alias("unit"), right.alias("neighbour")),
-        F.struct(right.alias("unit"), (-1 - left).alias("neighbour")),
-    )
-    return (
-        bigrams.select(F.inline(both_ways), "n")
-        .repartition("unit")
-        .groupBy("unit")
-        .agg(F.collect_list("neighbour").alias("neighbours"), F.collect_list("n").alias("counts"))
-    )
-
-
-def _lists(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        ends = batch["neighbours"].offsets.to_numpy()
-        neighbours, counts = (batch[name].values.to_numpy() for name in ("neighbours", "counts"))
-        for unit, start, end in zip(batch["unit"].to_pylist(), ends, ends[1:]):
-            yield unit, neighbours[start:end], counts[start:end]
 
-
-def _sides(classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """Indexed by a neighbour: its class, plus ``n_classes`` if it precedes."""
-    return np.concatenate([classes, classes[::-1] + n_classes])
-
-
-def _count_transitions(batches: Batches, classes: np.ndarray, n_classes: int) -> Batches:
-    sides, table = _sides(classes, n_classes), np.zeros((n_classes, 2 * n_classes))
-    for unit, neighbours, counts in _lists(batches):
-        table[classes[unit]] += np.bincount(sides[neighbours], counts, 2 * n_classes)
-    following = table[:, :n_classes].ravel()
-    cells = np.flatnonzero(following)
-    yield pa.record_batch({"cell": cells, "n": following[cells]})
-
-
-def transition_counts(lists: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+def transition_counts(profiles: DataFrame, n_classes: int) -> np.ndarray:
     """How often a word of each class is followed by one of each class."""
-    count = partial(_count_transitions, classes=classes, n_classes=n_classes)
-    cells = lists.mapInArrow(count, "cell bigint, n double").groupBy("cell").sum("n").toArrow()
+    cells = profiles.select(F.posexplode("cells")).groupBy("pos").sum("col").toArrow()
     table = np.zeros(n_classes * n_classes)
     table[cells[0].to_numpy()] = cells[1].to_numpy()
     return table.reshape(n_classes, n_classes)
@@ -72,76 +37,134 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
 def log_likelihood(table: np.ndarray) -> float:
     """The part of the corpus's log-likelihood, in nats, that depends on the classes."""
     return float(_n_log_n(table).sum() - 2 * _n_log_n(table.sum(axis=1)).sum())
 
 
-def insertion_gains(
-    table: np.ndarray, after: np.ndarray, before: np.ndarray, loops: float
-) -> np.ndarray:
-    """Up to a constant, the ``log_likelihood`` if a word that the table lacks joins each class.
-
-    ``after`` and ``before`` count the classes of its neighbours, and ``loops`` how often it follows
-    itself.
-    """
+def move_gains(table: np.ndarray, profiles: Profiles) -> np.ndarray:
+    """For each word and class, the change in ``log_likelihood`` if that word alone moves there."""
+    owners, cells, counts = profiles.owners, profiles.cells, profiles.counts
+    old, loops, n_classes = profiles.classes, profiles.loops, len(table)
+    lines, totals, own = np.vstack([table.T, table]), table.sum(axis=1), table.diagonal()
+    each, around = np.arange(len(old)), np.zeros((len(old), 2 * n_classes))
+    around[owners, cells] = counts
+    after, before = around[:, :n_classes], around[:, n_classes:]
+    sizes = after.sum(axis=1) + loops
+
+    # Rare words have the same few counts, whose terms are computed once.
+    distinct, numbers = np.unique(sizes, return_inverse=True)
+    gains = (-2 * _growth(totals, distinct[:, None]))[numbers]
+    distinct, numbers = np.unique(counts * len(lines) + cells, return_inverse=True)
+    terms = _growth(lines[distinct % len(lines)], distinct[:, None] // len(lines))
+    lengths, starts = np.bincount(owners, minlength=len(old)), np.searchsorted(owners, each)
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        gains[alike] += terms[numbers[np.arange(length)[:, None] + starts[alike]]].sum(axis=0)
+
+    # The cells between the old class and the new one, and within the new one, change twice.
+    word, new = np.nonzero(after + before + loops[:, None])
+    home, out, into = old[word], after[word, new], before[word, new]
+    gains[word, new] += (
+        _growth(table[new, home] - into, after[word, home])
+        - _growth(table[new, home], after[word, home])
+        + _growth(table[home, new] - out, before[word, home])
+        - _growth(table[home, new], before[word, home])
+        + _growth(own[new] + out, into + loops[word])
+        - _growth(own[new], into)
+    )
 
-    def growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
-        return _n_log_n(counts + added) - _n_log_n(counts)
-
-    following, preceding, own = np.flatnonzero(after), np.flatnonzero(before), table.diagonal()
-    return (
-        growth(table[:, following], after[following]).sum(axis=1)
-        + growth(table[preceding].T, before[preceding]).sum(axis=1)
-        + growth(own, after + before + loops)
-        - growth(own, after)
-        - growth(own, before)
-        - 2 * growth(table.sum(axis=1) + before, after.sum() + loops)
+    abroad = counts * (cells % n_classes != old[owners])
+    leaving = (
+        np.bincount(owners, _growth(lines[cells, old[owners]], -abroad), len(old))
+        + _growth(own[old], -(after[each, old] + before[each, old] + loops))
+        - 2 * _growth(totals[old], -sizes)
     )
+    gains += leaving[:, None]
+    gains[each, old] = 0
+    return gains
+
+
+def _first_pages(batches: Batches, layout: Layout) -> Batches:
+    for batch in batches:
+        for page in batch["id"].to_pylist():
+            words = page * layout.page_words + np.arange(layout.page_words)
+            classes = np.minimum(words, layout.n_classes - 1).astype(layout.class_type)
+            yield pa.record_batch({"page": [page], "classes": [classes.tobytes()]})
+
+
+def _moves(batches: Batches, layout: Layout, table: np.ndarray, turns: range) -> Batches:
+    """Parts of pages, in which the words of these ``turns`` have taken their best class."""
+    rounding = 1e-14 * _n_log_n(table.sum())
+    for _, keys, counts in unpacked(batches):
+        everyone, words = Profiles.of(keys, counts, len(table)), keys // (4 * len(table))
+        drawn = scramble(words.astype(np.uint64)) & np.uint64(_TURNS - 1)
+        free = np.flatnonzero((drawn >= turns.start) & (drawn < turns.stop))
+        classes = everyone.classes.astype(layout.class_type)
+        cuts = np.flatnonzero(np.diff(words[free], prepend=-1))[::_WORDS_AT_ONCE]
+        for part in np.split(free, cuts)[1:]:
+            some = Profiles.of(keys[part], counts[part], len(table))
+            gains = move_gains(table, some)
+            best = np.where(gains.max(axis=1) > rounding, gains.argmax(axis=1), some.classes)
+            classes[np.searchsorted(everyone.words, some.words)] = best
+        pages, places = np.divmod(everyone.words, layout.page_words)
+        packed = {"places": [places.astype(np.uint32).tobytes()], "classes": [classes.tobytes()]}
+        yield pa.record_batch({"page": pages[:1]} | packed)
+
+
+def _whole_pages(batches: Batches, layout: Layout) -> Batches:
+    pages: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            page = pages.setdefault(row["page"], np.zeros(layout.page_words, layout.class_type))
+            places = np.frombuffer(row["places"], np.uint32)
+            page[places] = np.frombuffer(row["classes"], layout.class_type)
+    for number, page in pages.items():
+        yield pa.record_batch({"page": [number], "classes": [page.tobytes()]})
+
 
+def _exchanged(profiles: DataFrame, layout: Layout, table: np.ndarray, turns: range) -> DataFrame:
+    propose = partial(_moves, layout=layout, table=table, turns=turns)
+    parts = profiles.drop("cells").mapInArrow(propose, "page bigint, places binary, classes binary")
+    return parts.repartition("page").mapInArrow(partial(_whole_pages, layout=layout), _PAGES)
 
-def _moves(batches: Batches, classes: np.ndarray, table: np.ndarray, free: np.ndarray) -> Batches:
-    n_classes = len(table)
-    sides, moves = _sides(classes, n_classes), {}
-    for unit, neighbours, counts in _lists(batches):
-        if not free[unit]:
-            continue
-        old, loops = classes[unit], counts[neighbours == unit].sum()
-        around = np.bincount(sides[neighbours], counts, 2 * n_classes).reshape(2, n_classes)
-        around[:, old] -= loops
-        without = table.copy()
-        without[old] -= around[0]
-        without[:, old] -= around[1]
-        without[old, old] -= loops
-        gains = insertion_gains(without, *around, loops)
-        if gains.max() > gains[old]:
-            moves[unit] = gains.argmax()
-    units, targets = (pa.array(list(part), pa.int64()) for part in (moves, moves.values()))
-    yield pa.record_batch({"unit": units, "target": targets})
+
+def _memberships(batches: Batches, n_classes: int) -> Batches:
+    for _, keys, counts in unpacked(batches):
+        found = Profiles.of(keys, counts, n_classes)
+        yield pa.record_batch({"number": found.words, "word_class": found.classes})
 
 
 def exchange_classes(
-    lists: DataFrame, classes: np.ndarray, n_classes: int, steps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Better ``classes`` for the units, and their transition counts.
+    lists: DataFrame, layout: Layout, work: Workspace, steps: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each word's ``number`` and ``word_class``, read from ``work``, and the transition counts.
 
-    In each step a random share of the units may move. Their moves can work against each other; a
+    In each step a random share of the words may move. Their moves can work against each other; a
     step that lowers the likelihood is undone, and the share is halved. The result does not depend
     on partitioning.
     """
-    table, share = transition_counts(lists, classes, n_classes), 0.5
-    draws = np.random.default_rng(0).random(len(classes))
+
+    def counted(pages: DataFrame) -> tuple[DataFrame, np.ndarray]:
+        stored = work.store(class_profiles(lists, pages, layout))
+        return stored, transition_counts(stored, layout.n_classes)
+
+    numbers = lists.sparkSession.range(layout.n_pages)
+    profiles, table = counted(numbers.mapInArrow(partial(_first_pages, layout=layout), _PAGES))
+    turn, width = 0, _TURNS // 2
     for _ in range(steps):
-        draws = (draws + share) % 1
-        propose = partial(_moves, classes=classes, table=table, free=draws < share)
-        moves = lists.mapInArrow(propose, "unit bigint, target bigint").toArrow()
-        if not len(moves):
-            continue
-        moved = classes.copy()
-        moved[moves["unit"].to_numpy()] = moves["target"].to_numpy()
-        new_table = transition_counts(lists, moved, n_classes)
-        if log_likelihood(new_table) > log_likelihood(table):
-            classes, table = moved, new_table
-        else:
-            share /= 2
-    return classes, table
+        turns = range(turn, min(turn + width, _TURNS))
+        turn = turns.stop % _TURNS
+        moved, new_table = counted(_exchanged(profiles, layout, table, turns))
+        better = log_likelihood(new_table) > log_likelihood(table)
+        work.release(profiles if better else moved)
+        if better:
+            profiles, table = moved, new_table
+        elif (new_table != table).any():
+            width = max(width // 2, 1)
+    listed = partial(_memberships, n_classes=layout.n_classes)
+    return profiles.drop("cells").mapInArrow(listed, "number bigint, word_class bigint"), table

@@ -10,9 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from monthwise.llm import queries
+from monthwise.llm import queries, word_profiles
 from monthwise.llm.class_lm import fit_class_model, score_texts, transition_probabilities
-from monthwise.llm.word_classes import insertion_gains, log_likelihood
+from monthwise.llm.word_classes import log_likelihood, move_gains
 from tests.llm.corpus import Prose, database, documents, lower, odd_documents, words
 from tests.support import rows
 
@@ -37,9 +37,11 @@ def test_a_gain_is_the_change_in_likelihood():
         return counts
 
     apart = table(4)
-    gains = insertion_gains(apart[:4, :4], apart[4, :4], apart[:4, 4], apart[4, 4])
+    counts = np.concatenate([apart[4, :4], apart[:4, 4], [apart[4, 4]]])
     exact = np.array([log_likelihood(table(target)) for target in range(4)])
-    assert gains - gains[0] == pytest.approx(exact - exact[0])
+    for old in range(4):
+        profile = word_profiles.Profiles.of(np.append(np.arange(8), 8 + old), counts, 4)
+        assert move_gains(table(old)[:4, :4], profile)[0] == pytest.approx(exact - exact[old])
 
 
 def test_exchange_finds_the_word_classes_of_a_grammar(spark):
@@ -53,16 +55,34 @@ def test_exchange_finds_the_word_classes_of_a_grammar(spark):
     assert held_out["perplexity"].max() < 17 and (held_out["score"] > held_out["base_score"]).all()
 
 
-def test_scores_of_odd_rows_match_plain_python(spark):
+def test_rare_words_with_one_ending_are_placed_by_their_own_neighbours(spark):
+    frames, rare = ("the {} runs", "we {} it"), [f"w{n}ing" for n in range(20_000)]
+    right, wrong = ([frames[(n + by) % 2].format(w) for n, w in enumerate(rare)] for by in (0, 1))
+
+    def table(texts):
+        return spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "text": texts}))
+
+    model = fit_class_model(table(right), n_classes=8)
+    scores = np.array(rows(score_texts(table(right + wrong), model), "doc_id", "score"))[:, 1]
+    assert (scores[: len(rare)] > scores[len(rare) :] + 1).sum() == len(rare)
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_scores_of_odd_rows_match_plain_python(spark, request, monkeypatch, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(word_profiles, "_PAGE_BITS", 10)
+        monkeypatch.setattr(word_profiles, "_STRIPE_TOKENS", 400)
     prose = Prose()
     training = odd_documents() + [(n, prose.text(n)) for n in range(60)]
     data = [*training, (99, "Never SEEN wörds " + prose.text(9))]
-    options = {"n_classes": 5, "own_units": 20, "exchange_steps": 2, "broadcast_words": 50}
+    options = {"n_classes": 5, "exchange_steps": 2, "broadcast_words": 50}
     model = fit_class_model(documents(spark, training), **options)
 
     counts = Counter(token for _, text in training for token in tokens(text))
     known = sorted({token for _, text in data for token in tokens(text)})
     class_of = dict(zip(known, model.classes[model.lexicon.look_up(pa.array(known))[1]]))
+    class_of |= dict(rows(model.vocabulary, "word", "word_class"))
     table, mass = np.zeros((5, 5)), np.full(5, 0.5)
     for _, text in training:
         for before, token in pairwise(["", *tokens(text)]):
