@@ -2,7 +2,7 @@
 
 Some strings are secrets wherever they stand. Others, such as a user name, a four-letter password
 or forty letters and digits, are harmless alone. Those weak candidates are reported only when the
-part that completes them is close by.
+part that completes them is in the same paragraph or section.
 """
 
 from __future__ import annotations
@@ -125,7 +125,25 @@ def _candidates(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
     )
 
 
-def _linked(candidates: DataFrame, max_gap: int) -> DataFrame:
+def _linked_in_scope(candidates: DataFrame) -> DataFrame:
+    """The candidates that have a complementary part anywhere in their scope.
+
+    Some partner lies wholly before or after a candidate exactly if the first to end or the last to
+    start does, so no pairs are formed.
+    """
+    secret, scope = F.col("role") == SECRET, ["row_key", "scope"]
+    partners = candidates.groupBy(*scope, (~secret).alias("secret")).agg(
+        F.min("end").alias("first_end"), F.max("start").alias("last_start")
+    )
+    return (
+        candidates.withColumn("secret", secret)
+        .join(partners, [*scope, "secret"])
+        .where((F.col("first_end") <= F.col("start")) | (F.col("last_start") >= F.col("end")))
+        .select(*candidates.columns)
+    )
+
+
+def _linked_within(candidates: DataFrame, max_gap: int) -> DataFrame:
     """The candidates that have a complementary part in their scope, within ``max_gap``.
 
     This interval join runs on a grid of ``max_gap`` characters. Matches of one kind do not
@@ -151,15 +169,15 @@ def _linked(candidates: DataFrame, max_gap: int) -> DataFrame:
 
 
 def scan_credentials(
-    docs: DataFrame, parts: Sequence[Part] = PARTS, max_gap: int = 200
+    docs: DataFrame, parts: Sequence[Part] = PARTS, max_gap: int | None = None
 ) -> DataFrame:
     """``doc_id`` and ``findings`` for every input row.
 
     A finding has a ``kind`` and ``role``, its ``start``, ``value_start`` and exclusive ``end`` in
     code points from 0, and whether it is ``linked``. A secret is linked by an identifier or an
-    endpoint, and those by a secret, if the two lie in one scope, do not overlap, and have at most
-    ``max_gap`` characters between them. Weak candidates are findings only when linked. Findings
-    are ordered by start, and ties by the order of ``parts``.
+    endpoint, and those by a secret, if the two lie in one scope and do not overlap, however far
+    apart. Give ``max_gap`` to allow only so many characters between them. Weak candidates are
+    findings only when linked. Findings are ordered by start, and ties by the order of ``parts``.
 
     A null or empty text has no findings. Rows with a repeated or null id are each scanned by
     themselves, whole. Other columns are ignored, and no rows give no rows. No text is shuffled.
@@ -168,10 +186,12 @@ def scan_credentials(
     sortable = F.struct("start", "kind_no", F.struct(*fields).alias("finding"))
     with Workspace() as work:
         candidates = work.store(_candidates(docs, parts))
+        whole = max_gap is None
+        linked = _linked_in_scope(candidates) if whole else _linked_within(candidates, max_gap)
         findings = materialize(
             candidates.where(~F.col("weak"))
             .withColumn("linked", F.lit(False))
-            .unionByName(_linked(candidates, max_gap).withColumn("linked", F.lit(True)))
+            .unionByName(linked.withColumn("linked", F.lit(True)))
             .groupBy(*candidates.columns)
             .agg(F.max("linked").alias("linked"))
             .groupBy("row_key")

@@ -1,9 +1,12 @@
 """The secret scan against plain Python. Every credential here is made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
+import pytest
+
 from monthwise.llm import queries
 from monthwise.llm.credentials import PARTS, scan_credentials
 from tests.llm.corpus import assert_native, database, documents, odd_documents
@@ -33,7 +36,7 @@ def by_hand(text, max_gap):
             yield part.kind, part.role, start, value_start, end, linked
 
 
-def test_weak_candidates_need_a_complementary_part_nearby(spark):
+def test_weak_candidates_need_a_complementary_part_in_their_scope(spark):
     cases = {
         f"id {ACCESS} and {KEY}": ["access", "bare_key"],
         f"only {KEY}": [],
@@ -42,7 +45,7 @@ def test_weak_candidates_need_a_complementary_part_nearby(spark):
         "user=ana\n \npassword=1234": [],
         "[one]\nuser=ana\n[two]\npassword=1234": [],
         "user=ana" + " " * 200 + "password=1234": ["account", "short_secret"],
-        "user=ana" + " " * 201 + "password=1234": [],
+        "user=ana" + " " * 201 + "password=1234": ["account", "short_secret"],
         f'TOKEN = "{HEX}"': ["assign", "hex"],
         "token=secret: abcdefghij": [],
         f"{ACCESS[:15]} {HEX[:31]} toKen=abcdefgh".replace("Ken", "\N{KELVIN SIGN}en"): [],
@@ -52,14 +55,25 @@ def test_weak_candidates_need_a_complementary_part_nearby(spark):
     assert_native(found)
 
 
-def test_odd_and_crowded_texts_match_plain_python(spark):
+def test_parts_link_across_their_whole_scope(spark):
+    settings = "region = nowhere-1\n" * 500
+    texts = [
+        f"[profile]\nid = {ACCESS}\n{settings}{between}aws_secret_access_key = {KEY}"
+        for between in ("", "[other]\n")
+    ]
+    found = scan_credentials(documents(spark, enumerate(texts)))
+    assert rows(found, "doc_id", "findings.kind") == [(0, ["access", "bare_key"]), (1, ["access"])]
+
+
+@pytest.mark.parametrize("max_gap", [30, None])
+def test_odd_and_crowded_texts_match_plain_python(spark, max_gap):
     draw = random.Random(7)
     pieces = [ACCESS, KEY, HEX, "api_key:", "'", "user=bo", "pin=0000", "ftp://a.test", "😀é"]
     pieces += [" ", " ", " " * 25, "\n", "\n\n", "\n[s]", "secret=abcd"]
     data = odd_documents() + [(n, "".join(draw.choices(pieces, k=n % 60))) for n in range(300)]
     data += [(None, f"{HEX * 3000} user=bo"), (7, f"{'é' * 100_000} {ACCESS} {KEY}")] * 2
-    found = scan_credentials(documents(spark, data), max_gap=30).collect()
-    expected = [(doc_id, *by_hand(text, 30)) for doc_id, text in data]
+    found = scan_credentials(documents(spark, data), max_gap=max_gap).collect()
+    expected = [(doc_id, *by_hand(text, max_gap or math.inf)) for doc_id, text in data]
     assert_same_rows([(doc_id, *map(tuple, findings)) for doc_id, findings in found], expected)
 
 
