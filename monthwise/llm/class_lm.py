@@ -136,8 +136,9 @@ def _words_by_ending(vocabulary: DataFrame, n_classes: int) -> np.ndarray:
 def fit_class_model(
     training: DataFrame,
     n_classes: int = 64,
-    exchange_steps: int = 8,
+    exchange_steps: int | None = None,
     broadcast_words: int = 1 << 18,
+    tolerance: float = 0.005,
 ) -> ClassModel:
     """Count all tokens and bigrams of the training texts, and cluster the words into classes.
 
@@ -145,6 +146,9 @@ def fit_class_model(
     bound changes no score. Clustering starts with the commonest words alone in their classes and
     all the rest in one. Ties in frequency go by a hash. Repeated rows all count. An unseen word
     takes the class that has the most words in its group of endings.
+
+    Clustering ends when a sweep over all words gains at most ``tolerance`` nats per token, which
+    is about that share of the training perplexity. Give ``exchange_steps`` to stop it sooner.
     """
     texts = training.select("text")
     with Workspace() as work:
@@ -162,7 +166,7 @@ def fit_class_model(
         n_words, n_tokens = numbered.agg(F.count("*"), F.sum("n")).first()
         layout = Layout.of(n_classes, n_words, n_tokens or 0)
         lists = _neighbours(texts, numbered, lexicon, layout, work)
-        members, transitions = exchange_classes(lists, layout, work, exchange_steps)
+        members, transitions = exchange_classes(lists, layout, work, tolerance, exchange_steps)
         work.release(lists)
         vocabulary = materialize(numbered.join(members, "number"))
 

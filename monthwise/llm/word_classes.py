@@ -7,6 +7,7 @@ of their own words against the same snapshot, and the counts are then renewed.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 import numpy as np
@@ -18,6 +19,8 @@ from monthwise.llm.batches import Batches, scramble
 from monthwise.llm.word_profiles import Layout, Profiles, class_profiles, unpacked
 from monthwise.runtime.folders import Workspace
 
+log = logging.getLogger(__name__)
+
 # Each word draws one of this many turns, and a step frees the words of consecutive turns.
 _TURNS = 1 << 16
 
@@ -140,13 +143,14 @@ def _memberships(batches: Batches, n_classes: int) -> Batches:
 
 
 def exchange_classes(
-    lists: DataFrame, layout: Layout, work: Workspace, steps: int
+    lists: DataFrame, layout: Layout, work: Workspace, tolerance: float, steps: int | None
 ) -> tuple[DataFrame, np.ndarray]:
     """Each word's ``number`` and ``word_class``, read from ``work``, and the transition counts.
 
-    In each step a random share of the words may move. Their moves can work against each other; a
-    step that lowers the likelihood is undone, and the share is halved. The result does not depend
-    on partitioning.
+    Sweeps over all words repeat until one gains at most ``tolerance`` nats per token, or for so
+    many ``steps`` if given. In each step up to half of the words may move. Their moves can work
+    against each other; such a step is undone and tried again with half as many words. The result
+    does not depend on partitioning.
     """
 
     def counted(pages: DataFrame) -> tuple[DataFrame, np.ndarray]:
@@ -155,16 +159,24 @@ def exchange_classes(
 
     numbers = lists.sparkSession.range(layout.n_pages)
     profiles, table = counted(numbers.mapInArrow(partial(_first_pages, layout=layout), _PAGES))
-    turn, width = 0, _TURNS // 2
-    for _ in range(steps):
+    turn, width, taken, undone, at_start = 0, _TURNS // 2, 0, 0, log_likelihood(table)
+    while steps is None or taken < steps:
         turns = range(turn, min(turn + width, _TURNS))
-        turn = turns.stop % _TURNS
         moved, new_table = counted(_exchanged(profiles, layout, table, turns))
         better = log_likelihood(new_table) > log_likelihood(table)
         work.release(profiles if better else moved)
+        taken += 1
         if better:
             profiles, table = moved, new_table
-        elif (new_table != table).any():
-            width = max(width // 2, 1)
+        elif (new_table != table).any() and len(turns) > 1:
+            width, undone = len(turns) // 2, undone + 1
+            continue
+        turn, width = turns.stop % _TURNS, min(2 * width, _TURNS // 2)
+        if turn == 0:
+            gain = (log_likelihood(table) - at_start) / max(table.sum(), 1)
+            log.info("sweep gained %.5f nats per token; %d steps, %d undone", gain, taken, undone)
+            if gain <= tolerance:
+                break
+            at_start = log_likelihood(table)
     listed = partial(_memberships, n_classes=layout.n_classes)
     return profiles.drop("cells").mapInArrow(listed, "number bigint, word_class bigint"), table

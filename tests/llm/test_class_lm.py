@@ -55,6 +55,26 @@ def test_exchange_finds_the_word_classes_of_a_grammar(spark):
     assert held_out["perplexity"].max() < 17 and (held_out["score"] > held_out["base_score"]).all()
 
 
+def test_exchange_goes_on_until_the_classes_are_settled(spark):
+    draw = random.Random(5)
+    texts = [" ".join(f"p{at}w{draw.randrange(2 + at)}" for at in range(40)) for _ in range(300)]
+    model = fit_class_model(documents(spark, enumerate(texts)), n_classes=16)
+    class_of = dict(rows(model.vocabulary, "word", "word_class"))
+    known, stream = np.unique([t for text in texts for t in tokens(text)], return_inverse=True)
+    classes = np.array([class_of[word] for word in known])[stream]
+
+    def likelihood(found):
+        pairs = np.bincount(np.roll(found, 1) * 16 + found, minlength=256)
+        return log_likelihood(pairs.reshape(16, 16)) / len(stream)
+
+    best = [
+        max(likelihood(np.where(stream == word, target, classes)) for target in range(16))
+        for word in range(len(known))
+    ]
+    still_to_gain = sum(best) - len(best) * likelihood(classes)
+    assert still_to_gain < 0.005
+
+
 def test_rare_words_with_one_ending_are_placed_by_their_own_neighbours(spark):
     frames, rare = ("the {} runs", "we {} it"), [f"w{n}ing" for n in range(20_000)]
     right, wrong = ([frames[(n + by) % 2].format(w) for n, w in enumerate(rare)] for by in (0, 1))
