@@ -7,6 +7,7 @@ the item: for a quotation, by their longest common subsequence, and for the item
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -32,6 +33,7 @@ from monthwise.llm.latent_space import (
     tfidf_norms,
 )
 from monthwise.llm.rows import exclude, per_row, row_key
+from monthwise.llm.verbatim import VerbatimSearch
 from monthwise.runtime.folders import Workspace, materialize
 from monthwise.sources.tables import literal_table
 
@@ -56,7 +58,7 @@ class LeakRules:
     min_overlap_with_answer: float = 0.4
     # So many of an item's words in a row suffice too, as when only a part of it was quoted.
     min_run: int = 13
-    # Fewer words in common than this prove nothing, so shorter items are never found.
+    # Fewer words in common than this prove nothing, so shorter items count only verbatim.
     min_words: int = 8
 
 
@@ -69,7 +71,7 @@ class Items:
     answers: list[np.ndarray]
     pieces: np.ndarray
     item_of_piece: np.ndarray
-    piece_words: np.ndarray
+    verbatim: VerbatimSearch
 
     @classmethod
     def of(cls, block: pa.Table, min_words: int) -> Items:
@@ -78,17 +80,18 @@ class Items:
             return np.split(hashes, offsets_of(counts)[1:])[:-1]
 
         texts, answers = split("text"), split("answer")
-        usable = [n for n, words in enumerate(texts) if len(words) >= max(min_words, 1)]
+        usable = [n for n, words in enumerate(texts) if len(words)]
+        kept = block.take(pa.array(usable, pa.int64()))
         words = [texts[n] for n in usable]
         pieces = [np.array_split(item, -(-len(item) // _QUERY_WORDS)) for item in words]
         sizes = np.array([len(piece) for item in pieces for piece in item], np.int64)
         return cls(
-            block["item_id"].combine_chunks().take(pa.array(usable, pa.int64())),
+            kept["item_id"].combine_chunks(),
             words,
             [answers[n] if len(answers[n]) else texts[n][-_CLOSING_WORDS:] for n in usable],
             in_rows(np.concatenate([np.zeros(0, np.uint64), *words]), sizes, _QUERY_WORDS)[0],
             np.repeat(np.arange(len(words)), [len(item) for item in pieces]),
-            sizes,
+            VerbatimSearch.of(*(kept[n].combine_chunks() for n in ("text", "answer")), min_words),
         )
 
 
@@ -129,6 +132,8 @@ class ItemCheck:
         The commonest words, up to half of the least overlap, are taken to be present everywhere.
         """
         least = min(self.rules.min_overlap, self.rules.min_overlap_with_answer, 1.0)
+        if len(self.words) < self.rules.min_words:
+            return dict.fromkeys(self.runs, 1.0), least
         distinct = np.unique(self.words)
         weights, needed = dict(self.word_shares), least
         for word in distinct[np.argsort(idf[terms_of(distinct)])].tolist():
@@ -204,6 +209,11 @@ def _leaks_in(batches: Batches, search: Search) -> Batches:
                 if verdict := search.checks[item].around(words, start):
                     leak = (*verdict, round(cosine, 3), start)
                     best[text, item] = max(leak, best.get((text, item), leak))
+        for text, item, answered, word in search.items.verbatim.copies(chunk["text"]):
+            stride = min(word // STRIDE, n_strides[text] - 2)
+            (cosine,) = search.cosines(item, strides, stride_starts[[text]] + stride)
+            leak = (1.0, answered, round(cosine, 3), int(STRIDE * stride))
+            best[text, item] = max(leak, best.get((text, item), leak))
         if best:
             texts, items = map(list, zip(*best))
             yield pa.record_batch(
@@ -237,6 +247,9 @@ def find_leaks(
     which that passage starts as ``near_word``, and the ``item_id``; ties go by these in turn. Case
     and punctuation are ignored.
 
+    An item shorter than the rules' ``min_words`` counts only where all of it stands verbatim. Items
+    without a letter or digit cannot be found; a warning gives their number.
+
     The corpus is read once for its IDF, and twice for each block of ``block_chars`` of benchmark:
     for the SVD of that ``rank``, and for the search. It is never shuffled.
     """
@@ -248,6 +261,7 @@ def find_leaks(
     )
     idf, n_passages = inverse_frequencies(texts)
     found = [literal_table(docs.sparkSession, [], schema)]
+    unsearchable = 0
     with Workspace() as work:
         for block in _blocks(benchmark, block_chars):
             if (items := Items.of(block, rules.min_words)).words:
@@ -255,6 +269,10 @@ def find_leaks(
                 vectors = singular_vectors(texts, n_passages, items.pieces, columns, rank)
                 search = partial(_leaks_in, search=Search.of(items, columns, vectors, rules))
                 found.append(work.store(keyed.mapInArrow(search, schema)))
+            unsearchable += len(block) - block["text"].null_count - len(items.words)
+        if unsearchable:
+            message = f"items without a letter or digit cannot be searched for: {unsearchable}"
+            warnings.warn(message, stacklevel=2)
         leaks = F.sort_array(F.collect_set(F.struct(*_MEASURES, "item_id")), asc=False)
         by_text = reduce(lambda some, more: some.union(more), found).groupBy("row_key")
         return materialize(by_text.agg(leaks.alias("leaks")))

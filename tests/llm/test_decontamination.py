@@ -148,6 +148,31 @@ def test_the_search_finds_all_that_checking_every_passage_finds(spark):
     assert found == expected and quoted < found.keys()
 
 
+def test_short_and_unspaced_items_are_found_verbatim(spark):
+    clauses = "，".join(f"第{n}个问题" for n in "一二三四五六七八")
+    items = ["Who wrote the Zorblat saga?", "世界上最高的山是哪一座", clauses, "?!"]
+    data = [
+        (0, f"{Prose().text(40)} WHO wrote the\nzorblat saga"),
+        (1, "请问世界上最高的山是哪一座呢？"),
+        (2, f"请看{clauses}吧"),
+        (3, "who wrote the zorblat sagas"),
+        (4, "世界上最高的山是哪里 who wrote"),
+        (5, "the zorblat saga"),
+    ]
+    docs = documents(spark, data).coalesce(1)
+    with pytest.warns(UserWarning, match="cannot be searched for: 1$"):
+        leaks = find_leaks(docs, literal_table(spark, enumerate(items), ITEMS))
+        found = rows(leaks, "row_key.doc_id", "leaks.item_id", "leaks.overlap", "leaks.near_word")
+        assert found == [(0, [0], [1.0], [16]), (1, [1], [1.0], [0]), (2, [2], [1.0], [0])]
+
+
+def test_a_benchmark_of_only_short_items_is_searched_with_its_answers(spark):
+    docs = documents(spark, [(1, "Zorblat's capital? Quux."), (2, "zorblat s capital"), (3, None)])
+    items = literal_table(spark, [(1, "Zorblat's capital", "quux")], f"{ITEMS}, answer string")
+    found = rows(find_leaks(docs, items), "row_key.doc_id", "leaks.answered")
+    assert found == [(1, [True]), (2, [False])]
+
+
 def test_empty_tables(spark):
     some = [(1, Prose().text(30))]
     for data, items in (([], some), (some, [])):
