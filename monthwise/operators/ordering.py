@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthwise.functions.columns import verbatim
+from monthwise.operators import joins
 from monthwise.runtime.folders import materialize
-from monthwise.runtime.sizing import is_small
+from monthwise.runtime.sizing import broadcast_if_small, is_small
 
 # Records are numbered in blocks of 2**16 positions, which bounds what one task has to sort.
 _BLOCK_BITS = 16
@@ -101,6 +102,30 @@ def accumulate(
     return plan(summary, keys, order, weights)
 
 
+def accumulate_by_size(
+    table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
+) -> DataFrame:
+    """:func:`accumulate_in_ranges` for a stored table of very many groups, most of them small.
+
+    The groups are counted first. Those that suit one task need only one shuffle.
+    """
+    if is_small(table):
+        return _accumulate_whole(table, keys, order, weights)
+    keyed = table.withColumn("_group", F.xxhash64(*keys))
+    sizes = keyed.groupBy("_group").count()
+    large = materialize(sizes.where(F.col("count") > joins.ROWS_PER_TASK).select("_group"))
+    if large.isEmpty():
+        return _accumulate_whole(table, keys, order, weights)
+    usual, rest = (keyed.join(broadcast_if_small(large), "_group", how) for how in ("anti", "semi"))
+    # Rows that tie would all fall into one range, so they are told apart first.
+    rest = materialize(rest.withColumn("_row", F.monotonically_increasing_id()))
+    return (
+        _accumulate_whole(usual, keys, order, weights)
+        .unionByName(accumulate_in_ranges(rest, keys, [*order, "_row"], weights).drop("_row"))
+        .drop("_group")
+    )
+
+
 def ranked(
     summary: DataFrame,
     keys: Sequence[str],

@@ -16,7 +16,7 @@ from monthwise.operators import presentation, walks
 from monthwise.operators.components import connected_components
 from monthwise.operators.histograms import describe_histogram
 from monthwise.operators.joins import lookup
-from monthwise.operators.ordering import first_rows, numbered, ranked, with_next
+from monthwise.operators.ordering import accumulate_by_size, first_rows, numbered, ranked, with_next
 from monthwise.operators.overlap import intersection_sizes
 from monthwise.operators.sessions import as_spans, merge_spans
 from monthwise.runtime.sizing import is_small
@@ -274,3 +274,12 @@ def test_a_horizontal_bar_prefers_the_mean(spark):
     for chart, drawn in (("bar_horizontal", "mean_min"), ("doughnut", "responses")):
         points = presentation.chart_series(frame, chart, card=F.lit("c"), label="x", point_no="n")
         assert rows(points, "series") == [(drawn,)]
+
+
+def test_large_groups_among_small_ones_are_accumulated_in_ranges(spark, as_if_large):
+    data = [(key, 1) for key in [None] * 30 + [7] * 40 + [*range(20), *range(5)]]
+    table = literal_table(spark, data, "key int, weight int")
+    found = accumulate_by_size(table, ["key"], ["weight"], ["weight"])
+    sizes = Counter(key for key, _ in data)
+    expected = [(key, 1, place, size) for key, size in sizes.items() for place in range(size)]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
