@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm import curriculum, quality
+from monthwise.llm import curriculum, quality, quality_ranker
 from monthwise.llm.chat_layouts import canonical_turns
 from monthwise.llm.chat_template import Template, format_chats
 from monthwise.llm.class_lm import fit_class_model, score_texts
@@ -13,9 +13,13 @@ from monthwise.llm.credentials import PARTS, scan_credentials
 from monthwise.llm.decontamination import find_leaks, flag_contaminated
 from monthwise.llm.expressions import or_empty
 from monthwise.llm.jaccard_join import near_duplicate_groups
+from monthwise.llm.lexical_index import build_index
+from monthwise.llm.lexical_search import search
 from monthwise.llm.line_dedup import dedup_lines
+from monthwise.llm.prefix_trie import NODE, PrefixTrie, build_trie, ending_digests
 from monthwise.llm.tables import read_corpus
 from monthwise.llm.url_filter import ALLOW, BLOCK, filter_urls
+from monthwise.runtime.folders import Workspace
 
 # Action, host and path.
 URL_RULES = (
@@ -30,14 +34,18 @@ URL_RULES = (
 SOURCE_SCHEDULES = ((2, 5, 8), (2, 2, 2), (2, 1, 0))
 MIX_BUDGET_SHARE, MIX_MAX_EPOCHS = 1.5, 2
 
-# One fold in seven is kept from the language model, to measure it on.
-FOLDS, HELD_OUT_FOLD = 7, 2
+# One of so many folds is kept from each model, to measure it on.
+LANGUAGE_MODEL_FOLDS, RANKER_FOLDS, HELD_OUT_FOLD = 7, 4, 2
 
 
 def _sha256(text: Column | str) -> Column:
     return F.sha2(or_empty(text), 256)
 
 
+def _held_out(folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(HELD_OUT_FOLD)
+
+
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Per document, the lines it had and lost to earlier documents, and a digest of the rest."""
     kept = dedup_lines(read_corpus(spark, source).select("doc_id", "text"))
@@ -84,8 +92,7 @@ def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's probability under a class bigram model of all but one fold of them."""
-    docs = read_corpus(spark, source)
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    docs, held_out = read_corpus(spark, source), _held_out(LANGUAGE_MODEL_FOLDS)
     scores = score_texts(docs, fit_class_model(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
@@ -156,3 +163,41 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
             "first_position",
         )
     )
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's quality by a pairwise ranker, and whether it is above the corpus's cut.
+
+    The labels of one fold are used neither for the pairs nor for the share that is cut off.
+    """
+    docs, held_out = read_corpus(spark, source), _held_out(RANKER_FOLDS)
+    labels = read_corpus(spark, source, "labels").where(~held_out)
+    ranker = quality_ranker.fit_ranker(docs, quality_ranker.preference_pairs(labels))
+    rated = quality_ranker.rate_documents(docs, ranker)
+    cut = quality_ranker.strength_cut(rated, labels=labels)
+    score = quality_ranker.pass_score(F.col("strength"), cut)
+    return rated.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        score.alias("score"),
+        (score >= quality_ranker.PASS_MARK).cast("int").alias("predicted"),
+        "strength",
+    )
+
+
+def benchmark_search(spark: SparkSession, source: str) -> DataFrame:
+    """Index all documents, and find the ten that best match each benchmark item by BM25."""
+    with Workspace() as work:
+        index = work.store(build_index(read_corpus(spark, source)))
+        return search(index, read_corpus(spark, source, "benchmark"))
+
+
+def trie_summary(trie: PrefixTrie) -> DataFrame:
+    """Each node's figures, with a digest of the conversations that end there."""
+    digested = trie.nodes.drop("turn_ref").join(ending_digests(trie), list(NODE), "left")
+    return digested.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
+def conversation_trie(spark: SparkSession, source: str) -> DataFrame:
+    """Which beginnings the conversations share, and how much text storing them once saves."""
+    return trie_summary(build_trie(read_corpus(spark, source, "conversations")))
