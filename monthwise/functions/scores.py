@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from monthwise.functions.columns import as_column
-from monthwise.functions.text import first_match, fold_text, strip_text, translate_codes
+from monthwise.functions.text import first_folded_match, one_digit, strip_text, translate_codes
 
 PROMOTER, PASSIVE, DETRACTOR = "promoter", "passive", "detractor"
 LOWEST_PROMOTER_SCORE = 9
@@ -44,7 +44,7 @@ def effort_class(
     label: Column | str, keywords: Mapping[str, Sequence[str]] = EFFORT_KEYWORDS
 ) -> Column:
     """The effort class of an answer label, whatever its case, accents and emoji."""
-    return F.coalesce(first_match(fold_text(label), keywords), F.lit(UNCLASSIFIED))
+    return F.coalesce(first_folded_match(label, keywords), F.lit(UNCLASSIFIED))
 
 
 def effort_class_of_code(
@@ -55,6 +55,15 @@ def effort_class_of_code(
     return F.coalesce(translate_codes(strip_text(code), classes), F.lit(UNCLASSIFIED))
 
 
+def effort_class_on_scale(answer: Column | str, scale: Column) -> Column:
+    """The class of a one-digit answer, or null if the row's own ``scale`` does not list it.
+
+    A scale is a struct with the arrays of codes ``easy``, ``neutral`` and ``difficult``.
+    """
+    code, kinds = one_digit(answer), CLASSIFIED_COUNTS.items()
+    return F.coalesce(*[F.when(F.array_contains(scale[name], code), kind) for name, kind in kinds])
+
+
 def effort_counts(effort: Column | str, copies: Column | int = 1) -> list[Column]:
     """Aggregates for ``easy``, ``neutral``, ``difficult`` and ``unclassified``.
 

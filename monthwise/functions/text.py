@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+import unicodedata
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cache, reduce
+from itertools import groupby
 from operator import or_
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from monthwise.functions.columns import as_column
+from monthwise.functions.columns import as_column, let
 
 # Unicode has no white space above the ideographic space, U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# No character beyond Unicode's first two planes decomposes into ASCII.
+_FOLDABLE = range(0x80, 0x20000)
+
 
 def strip_text(text: Column | str) -> Column:
     """The text without Unicode white space at either end. ``trim`` removes only spaces."""
@@ -36,12 +40,51 @@ def fold_batch(texts: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.ascii_lower(plain), WHITE_SPACE).take(pc.index_in(texts, distinct))
 
 
+@cache
+def _ascii_forms() -> tuple[dict[str, str], dict[str, str]]:
+    """The characters whose decomposition holds one ASCII character, and those with several."""
+    forms = {
+        char: unicodedata.normalize("NFKD", char).encode("ascii", "ignore").decode()
+        for char in filter(unicodedata.decomposition, map(chr, _FOLDABLE))
+    }
+    single = {char: form for char, form in forms.items() if len(form) == 1}
+    return single, {char: form for char, form in forms.items() if len(form) > 1}
+
+
+def _any_of(characters: Iterable[str]) -> str:
+    """A pattern for one of these ascending, non-ASCII characters, which passes ASCII quickly."""
+    runs = groupby(enumerate(characters), lambda pair: ord(pair[1]) - pair[0])
+    ranges = ([char for _, char in run] for _, run in runs)
+    return r"[\P{ASCII}&&[" + "".join(f"{run[0]}-{run[-1]}" for run in ranges) + "]]"
+
+
 def fold_text(text: Column | str) -> Column:
     """Stripped lower-case ASCII: accents and emoji vanish, ligatures become their letters.
 
-    Spark has no Unicode normalisation, so this runs Arrow's kernels on whole batches.
+    This keeps the ASCII of the text's NFKD form. Spark has no Unicode normalisation, but what a
+    character leaves does not depend on its neighbours, so a table of characters does the same.
     """
-    return F.arrow_udf(fold_batch, StringType())(text)
+    text, (single, several) = as_column(text), _ascii_forms()
+    entries = "\n".join(f"{char}\t{form}" for char, form in several.items())
+    spellings = F.str_to_map(F.lit(entries), F.lit("\n"), F.lit("\t"))
+    present = F.array_distinct(F.regexp_extract_all(text, F.lit(_any_of(several)), 0))
+    spelled = F.aggregate(present, text, lambda done, char: F.replace(done, char, spellings[char]))
+    translated = F.translate(spelled, "".join(single), "".join(single.values()))
+    plain = F.when(F.octet_length(text) == F.length(text), text).otherwise(
+        F.regexp_replace(translated, r"\P{ASCII}+", "")
+    )
+    return strip_text(F.lower(plain))
+
+
+def first_folded_match(text: Column | str, keywords: Mapping[str, Sequence[str]]) -> Column:
+    """:func:`first_match` in the folded text, which is folded once however many keywords follow."""
+    return let(fold_text(text), lambda folded: first_match(folded, keywords))
+
+
+def one_digit(text: Column | str) -> Column:
+    """The number in a text that, once stripped, is a single ASCII digit; otherwise null."""
+    stripped = strip_text(text)
+    return F.when(stripped.rlike(r"\A[0-9]\z"), stripped).cast("int")
 
 
 def first_match(text: Column | str, keywords: Mapping[str, Sequence[str]]) -> Column:

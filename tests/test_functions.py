@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from monthwise.functions.dates import month_label, month_name, parse_timestamp
 from monthwise.functions.documents import json_scalar
@@ -108,7 +109,7 @@ def test_lengths_count_code_points_after_stripping(spark):
     check(spark, lambda text: longer_than(text, 5), cases)
 
 
-def test_folding_follows_unicode_for_every_assigned_character():
+def test_folding_follows_unicode_for_every_assigned_character(spark):
     assigned = (
         c
         for c in map(chr, range(sys.maxunicode + 1))
@@ -120,6 +121,8 @@ def test_folding_follows_unicode_for_every_assigned_character():
         for text in texts
     ]
     assert fold_batch(pa.array(texts)).to_pylist() == expected
+    cases = spark.createDataFrame(pa.table({"text": texts, "plain": expected})).repartition(8)
+    assert cases.agg(F.count_if(fold_text("text") == F.col("plain"))).first()[0] == len(texts)
 
 
 def test_folding_keeps_whole_texts(spark):
