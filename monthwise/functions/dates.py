@@ -8,7 +8,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from monthwise.functions.columns import as_column
-from monthwise.period import DateRange, Period
+from monthwise.period import DateRange
 
 # Spanish month names, as the report prints them.
 MONTH_NAMES = (
@@ -75,7 +75,7 @@ def parse_timestamp(text: Column | str) -> Column:
 
 def written_in_months(text: Column | str, days: DateRange) -> Column:
     """A cheap test that every text passes which :func:`parse_timestamp` puts on one of the days."""
-    months = Period.of(days.start).through(Period.of(days.end))
+    months = days.months
     year_first = F.substring(text, 1, 7).isin([month.key for month in months])
     day_first = F.substring(text, 4, 7).isin([f"{m.month:02d}/{m.year:04d}" for m in months])
     return year_first | day_first

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.numbers import percent
 from monthwise.functions.scores import CLASSIFIED_COUNTS, effort_class, effort_counts
-from monthwise.functions.text import first_match, fold_text, strip_text
-from monthwise.metrics.responses import DISPLAY_ORDER, is_configured, valid_responses
+from monthwise.functions.text import first_folded_match, strip_text
+from monthwise.metrics.responses import DISPLAY_ORDER, Responses, is_configured, valid_responses
 from monthwise.operators.ordering import accumulate, first_rows, numbered
 from monthwise.period import Period
 
@@ -63,7 +63,7 @@ def nearby_rows() -> Column:
     return F.shiftright("row_seq", 16)
 
 
-def mentions(responses: DataFrame, specs: DataFrame, period: Period) -> DataFrame:
+def mentions(responses: Responses, specs: DataFrame, period: Period) -> DataFrame:
     """The month's mentions, each with its ``place`` in its response. This needs no shuffle."""
     return (
         valid_responses(responses, specs, period.days, DOUBT_ROLES)
@@ -72,7 +72,7 @@ def mentions(responses: DataFrame, specs: DataFrame, period: Period) -> DataFram
     )
 
 
-def numbered_mentions(responses: DataFrame, specs: DataFrame, period: Period) -> DataFrame:
+def numbered_mentions(responses: Responses, specs: DataFrame, period: Period) -> DataFrame:
     """The month's mentions, numbered per survey in source order, with the survey's total."""
     is_other = mention_order()[0]
     found = mentions(responses, specs, period)
@@ -87,7 +87,7 @@ def numbered_mentions(responses: DataFrame, specs: DataFrame, period: Period) ->
 
 
 def mention_sample(
-    responses: DataFrame, specs: DataFrame, period: Period, size: int = BATCH_SIZE, seed: int = 1
+    responses: Responses, specs: DataFrame, period: Period, size: int = BATCH_SIZE, seed: int = 1
 ) -> DataFrame:
     """A uniform sample of each survey's mentions, the same for the same rows and seed."""
     draw = F.xxhash64(F.lit(seed), "survey", "mention_no")
@@ -98,7 +98,7 @@ def mention_sample(
 
 def theme_of(mention: Column | str, themes: Themes) -> Column:
     """The first theme with a keyword in the folded mention, or ``other``."""
-    return F.coalesce(first_match(fold_text(mention), themes), F.lit(OTHER_THEME))
+    return F.coalesce(first_folded_match(mention, themes), F.lit(OTHER_THEME))
 
 
 def _doubts_card(specs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def _doubts_card(specs: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def doubt_mention_totals(responses: DataFrame, specs: DataFrame, period: Period) -> DataFrame:
+def doubt_mention_totals(responses: Responses, specs: DataFrame, period: Period) -> DataFrame:
     """Each survey's number of mentions, or why it has none."""
     counts = (
         valid_responses(responses, specs, period.days, DOUBT_ROLES)
@@ -131,7 +131,7 @@ def doubt_mention_totals(responses: DataFrame, specs: DataFrame, period: Period)
 
 
 def doubt_themes(
-    responses: DataFrame, specs: DataFrame, period: Period, themes: Themes
+    responses: Responses, specs: DataFrame, period: Period, themes: Themes
 ) -> DataFrame:
     """Each survey's mentions per theme with their share, or one row saying why it has none."""
     # A response without mentions keeps one row, which tells "no text" from "no responses".
@@ -149,7 +149,7 @@ def doubt_themes(
 
 
 def effort_by_theme(
-    responses: DataFrame, specs: DataFrame, period: Period, themes: Themes
+    responses: Responses, specs: DataFrame, period: Period, themes: Themes
 ) -> DataFrame:
     """Per survey and theme, how hard the respondents who mentioned it found the experience."""
     classified = sum(map(F.col, CLASSIFIED_COUNTS))
@@ -169,7 +169,7 @@ def effort_by_theme(
     )
 
 
-def choice_distribution(responses: DataFrame, specs: DataFrame, period: Period) -> DataFrame:
+def choice_distribution(responses: Responses, specs: DataFrame, period: Period) -> DataFrame:
     """How often each option was ticked, as a share of all ticks and of the responses with any."""
     valid = valid_responses(responses, specs.where(_offers_choices()), period.days, ["doubts"])
     # Responses are counted where they lie, by their first tick, so no shuffle carries their ids.

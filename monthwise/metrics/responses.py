@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,23 @@ DISPLAY_ORDER = ("display_order", "survey")
 # when the configuration names none.
 ROLES = {"effort": "q1", "doubts": None, "other": None, "awareness": "q2"}
 
+# Within the metrics, answer columns carry this prefix, so that no question's name can clash.
+ANSWER_PREFIX = "answer_to_"
+
+
+@dataclass(frozen=True)
+class Cleaned:
+    """Responses whose flags and start have been checked, to give a metric in place of the source.
+
+    ``during`` returns at least those that started on some days, or all for None. The rows are as
+    from :func:`with_prefixed_answers`, with a ``started_at``.
+    """
+
+    during: Callable[[DateRange | None], DataFrame]
+
+
+Responses = DataFrame | Cleaned
+
 
 def is_finished() -> Column:
     return F.lower("finished").isin(*FINISHED_FLAGS)
@@ -86,63 +104,87 @@ def columns_in_roles(
     return {role: sorted({row[role] for row in named}.intersection(columns)) for role in roles}
 
 
-def with_answers(responses: DataFrame, specs: DataFrame, roles: Sequence[str]) -> DataFrame:
+def with_prefixed_answers(responses: DataFrame, *kept: str) -> DataFrame:
+    """The columns that describe a response, any others ``kept``, and the prefixed answers."""
+    about = [name for name in responses.columns if name in ("row_seq", *ABOUT_A_RESPONSE, *kept)]
+    answers = [verbatim(name).alias(ANSWER_PREFIX + name) for name in answer_columns(responses)]
+    return responses.select(*about, *answers)
+
+
+def answer_to(question: str) -> Column:
+    """A valid response's cell in the answer column of this name."""
+    return verbatim(ANSWER_PREFIX + question)
+
+
+def with_answers(prefixed: DataFrame, specs: DataFrame, roles: Sequence[str]) -> DataFrame:
     """Join each response to its survey's configuration and add ``<role>_answer`` for each role.
 
     ``has_<role>`` tells whether the configured column exists at all. Answer columns hold most of a
     response's bytes, so those that no survey uses for a role are left unread.
     """
-    answers = {}
-    for role, columns in columns_in_roles(specs, roles, answer_columns(responses)).items():
+    names = [name for name in prefixed.columns if name.startswith(ANSWER_PREFIX)]
+    questions, answers = [name.removeprefix(ANSWER_PREFIX) for name in names], {}
+    for role, columns in columns_in_roles(specs, roles, questions).items():
         name = role_column(role)
-        cells = [F.when(name == column, verbatim(column)) for column in columns]
+        cells = [F.when(name == column, answer_to(column)) for column in columns]
         answers[f"{role}_answer"] = F.coalesce(*cells, F.lit(None).cast("string"))
         answers[f"has_{role}"] = F.coalesce(name.isin(columns), F.lit(False))
-    return responses.join(broadcast_if_small(specs), "survey").withColumns(answers)
+    return prefixed.join(broadcast_if_small(specs), "survey").withColumns(answers)
+
+
+def checked_responses(responses: DataFrame, days: DateRange | None = None) -> DataFrame:
+    """The rows of :class:`Cleaned`: completed, no previews, and with a real start."""
+    for failed in _flag_failures(responses).values():
+        responses = responses.where(~failed)
+    if days is not None:
+        responses = responses.where(written_in_months("start_date", days))
+    return (
+        with_prefixed_answers(responses)
+        .withColumn("started_at", once(parse_timestamp("start_date")))
+        .where(F.col("started_at").isNotNull())
+        .drop("start_date", "status", "finished")
+    )
 
 
 def valid_responses(
-    responses: DataFrame,
+    responses: Responses,
     specs: DataFrame,
     days: DateRange | None = None,
     roles: Sequence[str] = (),
 ) -> DataFrame:
     """Completed, non-preview responses to configured surveys, with their ``started_at``.
 
-    Every survey metric starts here. It needs no shuffle, and works on streams as well. Rows from
-    :func:`cleaned_once` are only narrowed down.
+    Every survey metric starts here. It needs no shuffle, and works on streams as well. Further
+    columns of the source, however they are named, matter only as answers that a survey may name.
     """
-    if "started_at" in responses.columns:
-        configured = with_answers(responses, specs.where(is_configured()), roles)
-        return configured if days is None else configured.where(started_within(days))
-    failures = _flag_failures(responses).values()
+    is_cleaned = isinstance(responses, Cleaned)
+    checked = responses.during(days) if is_cleaned else checked_responses(responses, days)
     if days is not None:
-        responses = responses.where(written_in_months("start_date", days))
-    for failed in failures:
-        responses = responses.where(~failed)
-    return (
-        with_answers(responses, specs.where(is_configured()), roles)
-        .withColumn("started_at", once(parse_timestamp("start_date")))
-        .where(F.col("started_at").isNotNull() if days is None else started_within(days))
-    )
+        checked = checked.where(started_within(days))
+    return with_answers(checked, specs.where(is_configured()), roles)
+
+
+def cleaned_once(responses: DataFrame, days: DateRange) -> Cleaned:
+    """The checked responses of some days, stored so that several metrics can start from them."""
+    stored = materialize(checked_responses(responses, days))
 
+    def during(wanted: DateRange | None) -> DataFrame:
+        is_covered = wanted is not None and days.start <= wanted.start and wanted.end <= days.end
+        return stored if is_covered else checked_responses(responses, wanted)
 
-def cleaned_once(responses: DataFrame, specs: DataFrame, days: DateRange) -> DataFrame:
-    """The valid responses of some days, stored so that several metrics can start from them."""
-    kept = [name for name in responses.columns if name not in ("start_date", "status", "finished")]
-    valid = valid_responses(responses, specs, days)
-    return materialize(valid.select(*map(verbatim, kept), "started_at"))
+    return Cleaned(during)
 
 
-def clean_responses(responses: DataFrame, specs: DataFrame, period: Period) -> DataFrame:
+def clean_responses(responses: Responses, specs: DataFrame, period: Period) -> DataFrame:
     """The month's valid responses, with each survey's own columns mapped to common roles."""
     roles = ("effort", "doubts", "other")
-    return valid_responses(with_duration(responses), specs, period.days, roles).select(
+    valid = valid_responses(responses, specs, period.days, roles)
+    return valid.select(
         "row_seq",
         "survey",
-        _optional(responses, "response_id"),
+        _optional(valid, "response_id"),
         "started_at",
-        "duration_seconds",
+        _optional(valid, "duration_seconds"),
         *[f"{role}_answer" for role in roles],
     )
 
@@ -158,12 +200,16 @@ def with_duration(responses: DataFrame) -> DataFrame:
 
 def response_outcomes(responses: DataFrame, specs: DataFrame) -> DataFrame:
     """Every response, unchanged, with ``valid`` or the first reason why the metrics drop it."""
-    outcome = F.when(~is_configured(), "not_configured")
+    # A name longer than any of theirs cannot clash with the responses' own columns.
+    listed = "x" * (1 + max(map(len, responses.columns)))
+    configured = specs.where(is_configured()).select("survey", F.lit(True).alias(listed))
+    outcome = F.when(F.col(listed).isNull(), "not_configured")
     for reason, failed in _flag_failures(responses).items():
         outcome = outcome.when(failed, reason)
     outcome = outcome.when(parse_timestamp("start_date").isNull(), "bad_start_date")
-    return responses.join(broadcast_if_small(specs), "survey", "left").select(
-        *responses.columns, outcome.otherwise("valid").alias("outcome")
+    own = [verbatim(name) for name in responses.columns if name.lower() != "outcome"]
+    return responses.join(broadcast_if_small(configured), "survey", "left").select(
+        *own, outcome.otherwise("valid").alias("outcome")
     )
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.columns import once
@@ -19,21 +19,25 @@ from monthwise.functions.scores import (
     UNCLASSIFIED,
     effort_class,
     effort_class_of_code,
+    effort_class_on_scale,
     effort_counts,
 )
 from monthwise.functions.text import longer_than
 from monthwise.metrics.doubts import DOUBT_ROLES, mention_list
 from monthwise.metrics.responses import (
     DISPLAY_ORDER,
+    Responses,
     is_configured,
     started_within,
     valid_responses,
     with_answers,
     with_duration,
+    with_prefixed_answers,
 )
 from monthwise.operators.histograms import describe_histogram
 from monthwise.operators.ordering import ranked
-from monthwise.period import TREND_MONTHS, Period
+from monthwise.period import TREND_MONTHS, DateRange, Period
+from monthwise.runtime.sizing import broadcast_if_small
 
 # Completion times outside these bounds, in seconds, are outliers.
 DURATION_BOUNDS = (20, 3600)
@@ -45,7 +49,7 @@ SHORT_ANSWER = 1
 _TICKS_PER_SECOND = 10**9
 
 
-def _effort_shares(classified: DataFrame) -> DataFrame:
+def _effort_shares(classified: DataFrame, keep_empty: bool = False) -> DataFrame:
     """From counted ``answers`` per survey, month and class, to each class's share of the month."""
     shares = [
         percent(F.nullif(F.col(name), F.lit(0)), "responses", half_even=True).alias(f"pct_{name}")
@@ -55,13 +59,24 @@ def _effort_shares(classified: DataFrame) -> DataFrame:
         classified.groupBy("survey", "month")
         .agg(*effort_counts("effort_class", F.col("answers")))
         .withColumn("responses", sum(map(F.col, CLASSIFIED_COUNTS)))
-        .where(F.col("responses") > 0)
+        .where((F.col("responses") > 0) | keep_empty)
         .select("survey", month_key("month").alias("month"), *shares, "responses")
     )
 
 
+def effort_labels(responses: Responses, specs: DataFrame, days: DateRange) -> DataFrame:
+    """The ``answers`` per survey, month and ``effort_answer``, with its ``effort_class``."""
+    return (
+        valid_responses(responses, specs, days, ["effort"])
+        .where("has_effort")
+        .groupBy("survey", month_of("started_at").alias("month"), "effort_answer")
+        .agg(F.count("*").alias("answers"))
+        .withColumn("effort_class", once(effort_class("effort_answer")))
+    )
+
+
 def ces_trend(
-    responses: DataFrame,
+    responses: Responses,
     specs: DataFrame,
     period: Period,
     months: int = TREND_MONTHS,
@@ -72,18 +87,59 @@ def ces_trend(
     A class without answers has a null share. Labels are counted first, so each is folded once.
     The surveys named in ``order`` come first, in that order, and the others by key.
     """
-    labels = (
-        valid_responses(responses, specs, period.whole_months(months), ["effort"])
-        .groupBy("survey", month_of("started_at").alias("month"), "effort_answer")
-        .agg(F.count("*").alias("answers"))
-    )
-    shares = _effort_shares(labels.withColumn("effort_class", effort_class("effort_answer")))
+    shares = _effort_shares(effort_labels(responses, specs, period.whole_months(months)))
     label = month_name("month", short=True).alias("month_label")
     named_first = [F.col("survey") != survey for survey in order]
     trend = shares.select("survey", "month", label, *shares.columns[2:])
     return trend.orderBy(*named_first, "survey", "month")
 
 
+def effort_cards(
+    responses: Responses,
+    specs: DataFrame,
+    period: Period,
+    scales: DataFrame,
+    order: Sequence[str] = (),
+    months: int = TREND_MONTHS,
+) -> DataFrame:
+    """The effort trend as one numbered card per survey, or a notice why a survey has none.
+
+    ``scales`` gives some surveys an ``effort_scale``, by which their one-digit answers are read;
+    all other answers are read as labels. The surveys named in ``order`` come first, in that order,
+    and the others in display order.
+    """
+    coded = effort_class_on_scale("effort_answer", F.col("effort_scale"))
+    classified = (
+        effort_labels(responses, specs, period.whole_months(months))
+        .join(broadcast_if_small(scales.select("survey", "effort_scale")), "survey", "left")
+        .withColumn("effort_class", F.coalesce(coded, "effort_class"))
+    )
+    # A survey's best month stays even without figures, which tells that it had responses.
+    has_figures = F.col("responses") > 0
+    place = F.row_number().over(Window.partitionBy("survey").orderBy(F.desc("responses")))
+    shares = _effort_shares(classified, keep_empty=True).withColumn("place", place)
+    named_first = [F.col("survey") != survey for survey in order]
+    cards = ranked(specs, [], [*named_first, *DISPLAY_ORDER]).join(
+        shares.where(has_figures | (F.col("place") == 1)), "survey", "left"
+    )
+    status = (
+        F.when(has_figures, "ok")
+        .when(~is_configured(), "not_configured")
+        .when(F.col("place").isNull(), "no_responses")
+        .otherwise("no_valid_answers")
+    )
+    month = F.when(has_figures, F.col("month"))
+    return cards.select(
+        F.col("rank_no").alias("card_no"),
+        "survey",
+        month.alias("month"),
+        month_name(month, short=True).alias("month_label"),
+        *[f"pct_{name}" for name in CLASSIFIED_COUNTS],
+        F.coalesce("responses", F.lit(0)).alias("responses"),
+        status.alias("status"),
+    ).orderBy("card_no", "month")
+
+
 def ces_trend_from_codes(
     typed: DataFrame,
     specs: DataFrame,
@@ -98,7 +154,7 @@ def ces_trend_from_codes(
         & started_within(period.whole_months(months))
     )
     return _effort_shares(
-        with_answers(counted, specs, ["effort"]).select(
+        with_answers(with_prefixed_answers(counted, "started_at"), specs, ["effort"]).select(
             "survey",
             month_of("started_at").alias("month"),
             effort_class_of_code("effort_answer", scale).alias("effort_class"),
@@ -107,7 +163,7 @@ def ces_trend_from_codes(
     )
 
 
-def effort_label_classes(responses: DataFrame, specs: DataFrame) -> DataFrame:
+def effort_label_classes(responses: Responses, specs: DataFrame) -> DataFrame:
     """Every effort label in use, with the class it gets and how often it was given."""
     return (
         valid_responses(responses, specs, roles=["effort"])
@@ -117,7 +173,7 @@ def effort_label_classes(responses: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
-def daily_effort_counts(responses: DataFrame, specs: DataFrame) -> DataFrame:
+def daily_effort_counts(responses: Responses, specs: DataFrame) -> DataFrame:
     """Responses per effort class, by survey and day. Works on streams as well."""
     return (
         valid_responses(responses, specs, roles=["effort"])
@@ -134,17 +190,20 @@ def _with_kept_seconds(valid: DataFrame, bounds: tuple[float, float]) -> DataFra
 
 
 def _describe_durations(
-    valid: DataFrame, bounds: tuple[float, float], counts: list[Column]
+    valid: DataFrame,
+    bounds: tuple[float, float],
+    counts: list[Column],
+    keys: Sequence[str] = ("survey",),
 ) -> DataFrame:
-    """Per survey: the statistics of its kept durations, in ticks, and some further ``counts``."""
+    """Per group: the statistics of its kept durations, in ticks, and some further ``counts``."""
     ticks = F.rint(F.col("seconds") * _TICKS_PER_SECOND).cast("long").alias("ticks")
     histogram = (
         _with_kept_seconds(valid, bounds)
-        .groupBy("survey", ticks)
+        .groupBy(*keys, ticks)
         .agg(F.count("seconds").alias("kept"), *counts)
     )
-    sums = [F.sum(name).alias(name) for name in histogram.columns[3:]]
-    return describe_histogram(histogram, ["survey"], "ticks", "kept", *sums)
+    sums = [F.sum(name).alias(name) for name in histogram.columns[len(keys) + 2 :]]
+    return describe_histogram(histogram, keys, "ticks", "kept", *sums)
 
 
 def _minutes(ticks: Column | str, durations: Column | int = 1) -> Column:
@@ -157,7 +216,7 @@ def _median_minutes() -> Column:
 
 
 def response_time(
-    responses: DataFrame,
+    responses: Responses,
     specs: DataFrame,
     period: Period,
     bounds: tuple[float, float] = DURATION_BOUNDS,
@@ -186,7 +245,7 @@ def response_time(
 
 
 def approx_response_time_quantiles(
-    responses: DataFrame,
+    responses: Responses,
     specs: DataFrame,
     percentiles: tuple[int, ...] = (50, 90, 99),
     accuracy: int = 1_000,
@@ -208,7 +267,7 @@ def approx_response_time_quantiles(
     )
 
 
-def awareness(responses: DataFrame, specs: DataFrame, period: Period, survey: str) -> DataFrame:
+def awareness(responses: Responses, specs: DataFrame, period: Period, survey: str) -> DataFrame:
     """One survey's answers to its awareness question, ranked by how often they were given."""
     this_survey = specs.where(F.col("survey") == survey)
     answers = (
@@ -228,7 +287,7 @@ def awareness(responses: DataFrame, specs: DataFrame, period: Period, survey: st
 
 
 def survey_coverage(
-    responses: DataFrame,
+    responses: Responses,
     specs: DataFrame,
     period: Period,
     months: int = TREND_MONTHS,
@@ -276,23 +335,44 @@ def survey_coverage(
     return specs.join(figures, "survey", "left").fillna(0).select("survey", F.inline(cards))
 
 
+def _figures(valid: DataFrame, keys: Sequence[str], bounds: tuple[float, float]) -> DataFrame:
+    """Per group: responses, effort counts, median minutes and mentions.
+
+    The last two are as on a month's own cards, which end at 23:59:59 sharp.
+    """
+    last_second = F.last_day("started_at").cast("timestamp_ntz") + F.expr("INTERVAL 86399 SECONDS")
+    on_card = F.col("started_at") <= last_second
+    counts = [
+        F.count("*").alias("responses"),
+        *effort_counts("effort_class"),
+        F.sum(F.when(on_card, F.size(mention_list())).otherwise(0)).alias("mentions"),
+    ]
+    classified = (
+        with_duration(valid)
+        .withColumn("duration_seconds", F.when(on_card, F.col("duration_seconds")))
+        .withColumn("effort_class", once(effort_class("effort_answer")))
+    )
+    return _describe_durations(classified, bounds, counts, keys).select(
+        *keys, "responses", *CLASSIFIED_COUNTS, _median_minutes(), "mentions"
+    )
+
+
+def monthly_survey_figures(
+    responses: Responses, specs: DataFrame, bounds: tuple[float, float] = DURATION_BOUNDS
+) -> DataFrame:
+    """:func:`survey_figures` of every survey and month that has responses, from one pass."""
+    valid = valid_responses(responses, specs, roles=["effort", *DOUBT_ROLES])
+    by_month = valid.withColumn("month", month_of("started_at"))
+    return _figures(by_month, ["survey", "month"], bounds).withColumn("month", month_key("month"))
+
+
 def survey_figures(
-    responses: DataFrame,
+    responses: Responses,
     specs: DataFrame,
     period: Period,
     bounds: tuple[float, float] = DURATION_BOUNDS,
 ) -> DataFrame:
     """Each survey's responses, effort counts, median minutes and mentions, from one pass."""
     valid = valid_responses(responses, specs, period.days, ["effort", *DOUBT_ROLES])
-    counts = [
-        F.count("*").alias("responses"),
-        *effort_counts("effort_class"),
-        F.sum(F.size(mention_list())).alias("mentions"),
-    ]
-    classified = valid.withColumn("effort_class", effort_class("effort_answer"))
-    figures = _describe_durations(classified, bounds, counts)
-    return (
-        specs.join(figures, "survey", "left")
-        .select("survey", "responses", *CLASSIFIED_COUNTS, _median_minutes(), "mentions")
-        .fillna(0, ["responses", *CLASSIFIED_COUNTS, "mentions"])
-    )
+    figures = specs.select("survey").join(_figures(valid, ["survey"], bounds), "survey", "left")
+    return figures.fillna(0, ["responses", *CLASSIFIED_COUNTS, "mentions"])

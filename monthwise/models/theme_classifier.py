@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.text import distinct_words, fold_text, longer_than
 from monthwise.metrics.doubts import SHORT_TEXT
-from monthwise.metrics.responses import valid_responses
+from monthwise.metrics.responses import answer_to, valid_responses
 from monthwise.operators.joins import lookup
 from monthwise.period import Period
 from monthwise.runtime.folders import materialize
@@ -81,7 +81,7 @@ def predict_themes(examples: DataFrame, new: DataFrame) -> DataFrame:
 def classify_comments(responses: DataFrame, specs: DataFrame, period: Period) -> DataFrame:
     """Every comment of the month with a theme, learned from coded comments of earlier months."""
     commented = responses.where(longer_than("q3", SHORT_TEXT).isNotNull())
-    words = distinct_words(fold_text("q3")).alias("words")
+    words = distinct_words(fold_text(answer_to("q3"))).alias("words")
     examples = (
         valid_responses(commented.where(F.col("coded_theme").isNotNull()), specs)
         .where(F.col("started_at") < period.start)

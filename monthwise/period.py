@@ -7,6 +7,8 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +42,11 @@ class DateRange:
         """
         return (F.col(column) >= self.start) & (F.col(column) < self.end + timedelta(days=1))
 
+    @property
+    def months(self) -> list[Period]:
+        """Every month that has one of the days."""
+        return Period.of(self.start).through(Period.of(self.end))
+
     def widened(self, before: int = 0, after: int = 0) -> DateRange:
         """The range with extra days at either end."""
         return DateRange(self.start - timedelta(days=before), self.end + timedelta(days=after))
@@ -50,6 +57,11 @@ def dated_within(column: str, days: DateRange | None) -> Column:
     return F.col(column).isNotNull() if days is None else days.contains(column)
 
 
+def within_any(column: str, ranges: Collection[DateRange]) -> Column:
+    """Whether the column falls in one of several ranges of days. The test reaches the scan."""
+    return reduce(or_, [days.contains(column) for days in ranges], F.lit(False))
+
+
 @dataclass(frozen=True, order=True)
 class Period:
     """One calendar month."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.operators.presentation import stack_blocks
 from monthwise.period import Period
-from monthwise.sources.tables import CATALOG_PREFIX, read_table
+from monthwise.sources.tables import CATALOG_PREFIX, Source, read_table
 
 # Takes the session, the source and the month. Returns one result, or several with their titles.
 Metric = Callable[[SparkSession, str, Period], DataFrame | Sequence[tuple[str, DataFrame]]]
@@ -20,9 +20,9 @@ def run_metric(spark: SparkSession, source: str, period: Period, metric: Metric)
     return result if isinstance(result, DataFrame) else stack_blocks(result)
 
 
-def source_namespace(spark: SparkSession, source: str, tables: Sequence[str]) -> str:
+def source_namespace(spark: SparkSession, source: Source, tables: Sequence[str]) -> str:
     """The namespace in which SQL finds a source's tables. A folder's tables become views."""
-    if source.startswith(CATALOG_PREFIX):
+    if isinstance(source, str) and source.startswith(CATALOG_PREFIX):
         return source.removeprefix(CATALOG_PREFIX)
     for table in tables:
         read_table(spark, source, table).createOrReplaceGlobalTempView(table)

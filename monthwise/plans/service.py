@@ -11,6 +11,7 @@ from monthwise.functions.scores import CLASSIFIED_COUNTS, EFFORT_SCALE
 from monthwise.metrics.discovery import discover_surveys
 from monthwise.sources import service
 from monthwise.sources.stored import StoredTable, store, store_all
+from monthwise.sources.tables import literal_table
 
 
 def ingest_catalog(pages: DataFrame, output: str) -> DataFrame:
@@ -51,3 +52,16 @@ def stored_effort_scale(spark: SparkSession, output: str) -> Mapping[str, Sequen
     if found is None:
         return EFFORT_SCALE
     return {kind: found[name] for name, kind in CLASSIFIED_COUNTS.items()}
+
+
+def store_effort_scales(
+    spark: SparkSession, scales: Mapping[str, Mapping[str, Sequence[int]]], output: str
+) -> DataFrame:
+    """Store an ``effort_scale`` for each of some surveys, shaped as in the configuration above."""
+    fields = ", ".join(f"{name}: array<int>" for name in CLASSIFIED_COUNTS)
+    listed = [
+        (survey, {name: list(scale.get(kind, ())) for name, kind in CLASSIFIED_COUNTS.items()})
+        for survey, scale in scales.items()
+    ]
+    schema = f"survey string, effort_scale struct<{fields}>"
+    return store(literal_table(spark, listed, schema), output)

@@ -44,13 +44,16 @@ def _name_after(name: str) -> str:
     return f"v{int(name[1:]) + 1:08d}"
 
 
+def finished_version(folder: Location) -> Version | None:
+    """The version in a folder, if its writer finished it."""
+    manifest = folder / MANIFEST
+    return Version(folder, json.loads(manifest.read_text())) if manifest.exists() else None
+
+
 def current_version(root: Location) -> Version | None:
     """The newest finished version under ``root``, if there is one."""
-    for name in reversed(_version_names(root)):
-        manifest = root / name / MANIFEST
-        if manifest.exists():
-            return Version(root / name, json.loads(manifest.read_text()))
-    return None
+    versions = (finished_version(root / name) for name in reversed(_version_names(root)))
+    return next(filter(None, versions), None)
 
 
 def begin_version(root: Location) -> Location:
@@ -122,6 +125,15 @@ class StoredTable:
         if rivalled:
             self._compact(version, rivalled[0])
 
+    def append(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Add rows in one step, in place of the shards named. No other shard is rewritten."""
+        version, gone = self._current(), {f"{_SHARD}={shard}" for shard in replacing}
+        runs = [
+            run | {"parts": [part for part in run["parts"] if part not in gone]}
+            for run in (version.notes["runs"] if version else [])
+        ]
+        self._add_run(rows, [run for run in runs if run["parts"]], None)
+
     def compact(self) -> None:
         """Rewrite the table as a single run, which can be read without ``combine``."""
         version = self._current()
@@ -201,6 +213,11 @@ class StoredTable:
         return self._written
 
 
+def sharded_table(spark: SparkSession, path: str, shard_by: Column) -> StoredTable:
+    """A table to ``append`` to, whose rows are read back as they were written."""
+    return StoredTable(spark, path, lambda rows: rows, shard_by)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with the rows, and return them as stored."""
     return StoredTable(rows.sparkSession, path).replace(rows)

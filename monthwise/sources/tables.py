@@ -1,12 +1,12 @@
 """The input tables and their declared schemas.
 
 A *source* is a folder that holds one ``<table>.parquet`` per table, or ``catalog:<namespace>``
-for tables registered in Spark's catalog.
+for tables registered in Spark's catalog. From Python it can also map table names to DataFrames.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ from monthwise.runtime.concurrency import for_each
 
 CATALOG_PREFIX = "catalog:"
 
+Source = str | Mapping[str, DataFrame]
+
 SCHEMAS = {
     "message_events": {
         "event_id": "bigint",
@@ -124,19 +126,21 @@ def table_path(source: str, table: str) -> str:
     return f"{source}/{table}.parquet"
 
 
-def stored_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+def stored_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """Any table of a source, as it is stored."""
+    if isinstance(source, Mapping):
+        return source[table]
     if source.startswith(CATALOG_PREFIX):
         return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
     return spark.read.parquet(table_path(source, table))
 
 
-def _without_zones(stored: DataFrame, source: str, table: str) -> DataFrame:
+def _without_zones(stored: DataFrame, source: Source, table: str) -> DataFrame:
     """The table with its zoned timestamps in UTC, if possible so that filters reach the scan."""
     spark, zoned = stored.sparkSession, [name for name, t in stored.dtypes if t == "timestamp"]
     if not zoned or spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC"):
         return stored
-    if source.startswith(CATALOG_PREFIX):
+    if isinstance(source, Mapping) or source.startswith(CATALOG_PREFIX):
         return stored.withColumns({name: in_utc(verbatim(name)) for name in zoned})
     # Parquet stores an instant as its time in UTC, so it can simply be read as zoneless.
     zoneless = {name: StructField(name, TimestampNTZType()) for name in zoned}
@@ -144,7 +148,7 @@ def _without_zones(stored: DataFrame, source: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(source, table))
 
 
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One input table with its declared columns and types.
 
     The stored columns are checked first, because Parquet would read a missing one as nulls and
@@ -166,11 +170,17 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return _without_zones(stored, source, table).to(schema)
 
 
-def read_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataFrame]:
     """Several input tables, in the order named. Their files are listed side by side."""
     return for_each(spark, lambda table: read_table(spark, source, table), tables)
 
 
+def tables_by_name(spark: SparkSession, source: Source, *tables: str) -> dict[str, DataFrame]:
+    """Several input tables, each once, by name."""
+    names = list(dict.fromkeys(tables))
+    return dict(zip(names, read_tables(spark, source, *names)))
+
+
 def read_stream(
     spark: SparkSession, landing: str, table: str, files_per_batch: int = 10_000, names: str = "*"
 ) -> DataFrame:
