@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,15 +35,19 @@ def monthly_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def revenue_mom(payments: DataFrame, period: Period) -> DataFrame:
-    """Transactions, revenue and average ticket of the month and the one before: always two rows."""
-    months = literal_table(
-        payments.sparkSession,
-        [(CURRENT_LABEL, period.start), (PREVIOUS_LABEL, period.previous.start)],
-        "period string, month date",
-    )
-    totals = monthly_totals(payments.where(period.whole_months(2).contains("created_at")))
+def monthly_revenue_mom(payments: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """The two rows of :func:`revenue_mom` for each ``report_month``, from one pass."""
+    compared = [
+        (period.start, label, month.start)
+        for period in periods
+        for label, month in ((CURRENT_LABEL, period), (PREVIOUS_LABEL, period.previous))
+    ]
+    schema = "report_month date, period string, month date"
+    days = DateRange(min(periods).previous.start, max(periods).end)
+    totals = monthly_totals(payments.where(days.contains("created_at")))
+    months = literal_table(payments.sparkSession, compared, schema)
     return months.join(totals, "month", "left").select(
+        "report_month",
         "period",
         F.col("month").cast("string").alias("start_date"),
         F.last_day("month").cast("string").alias("end_date"),
@@ -51,6 +57,64 @@ def revenue_mom(payments: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def revenue_mom(payments: DataFrame, period: Period) -> DataFrame:
+    """Transactions, revenue and average ticket of the month and the one before: always two rows."""
+    return monthly_revenue_mom(payments, [period]).drop("report_month")
+
+
+def revenue_bridge(payments: DataFrame) -> DataFrame:
+    """Each month's change in revenue, split by what its paying users did.
+
+    A user who paid in the month or the one before is ``new``, ``returned``, ``lost``, or else
+    ``grew``, ``shrank`` or stayed ``flat``. Payments without a user are ``anonymous``, so the
+    movements add up to the whole change. Months without any payment have no rows.
+
+    Payments are first added up per user and month, before the shuffle. After that neither a busy
+    account nor the missing user has more than one row a month.
+    """
+    history, month, zero = Window.partitionBy("user_id").orderBy("month"), F.col("month"), F.lit(0)
+    revenue, before = F.col("revenue"), F.col("prev_revenue")
+    movement = (
+        F.when(F.col("is_first"), "new")
+        .when(before.isNull(), "returned")
+        .when(revenue > before, "grew")
+        .when(revenue < before, "shrank")
+        .otherwise("flat")
+    )
+
+    def state(*values: Column) -> Column:
+        names = ("month", "movement", "revenue", "prev_revenue")
+        return F.struct(*[value.alias(name) for value, name in zip(values, names)])
+
+    active = state(month, movement, revenue, F.coalesce(before, zero))
+    absent = state(F.add_months(month, 1), F.lit("lost"), zero, revenue)
+    states = F.when(F.col("stays"), F.array(active)).otherwise(F.array(active, absent))
+    named = F.when(F.col("user_id").isNull(), "anonymous").otherwise(F.col("movement"))
+    money = {"revenue": revenue, "prev_revenue": before, "revenue_change": revenue - before}
+    return (
+        payments.where(F.col("created_at").isNotNull())
+        .groupBy("user_id", month_of("created_at").alias("month"))
+        .agg(F.coalesce(F.sum("amount"), zero).alias("revenue"))
+        .select(
+            "*",
+            previous_month_value("revenue", history).alias("prev_revenue"),
+            F.lag(month).over(history).isNull().alias("is_first"),
+            (F.lead(month).over(history) == F.add_months(month, 1)).alias("stays"),
+        )
+        .select("user_id", F.inline(states))
+        .withColumn("is_active", F.col("movement") != "lost")
+        .groupBy(month, named.alias("movement"))
+        .agg(
+            F.count("user_id").alias("users"),
+            *[F.sum(value).cast("decimal(38,2)").alias(name) for name, value in money.items()],
+            F.bool_or("is_active").alias("is_active"),
+        )
+        .withColumn("has_payments", F.bool_or("is_active").over(Window.partitionBy(month)))
+        .where("has_payments")
+        .select(month_key(month).alias("month"), "movement", "users", *money)
+    )
+
+
 def daily_totals(payments: DataFrame) -> DataFrame:
     """Transactions and their amount for every day that has any. Works on streams as well."""
     return (

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import month_key, month_of
 from monthwise.functions.documents import json_scalar
 from monthwise.functions.numbers import percent
+from monthwise.operators.chains import shortest_chains
 from monthwise.operators.components import connected_components
+from monthwise.operators.histograms import describe_histogram
 from monthwise.operators.joins import lookup
 from monthwise.operators.ordering import with_next
 from monthwise.operators.sessions import as_spans, merge_spans
@@ -21,6 +23,7 @@ from monthwise.operators.sketches import distinct_sketches, estimated_union
 from monthwise.operators.walks import reach_probabilities
 from monthwise.period import DateRange, Period
 from monthwise.runtime.folders import materialize
+from monthwise.sources.tables import literal_table
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -91,6 +94,34 @@ def step_counts(tracks: DataFrame, period: Period, flow: Target = PRICING) -> Da
     )
 
 
+def ordered_funnel(
+    tracks: DataFrame, days: DateRange, paths: Sequence[str], allowance: timedelta
+) -> DataFrame:
+    """How many users view these exact paths in this order, step by step, and how fast.
+
+    A user reaches a step if they viewed it and all before it at rising times, the last at most
+    ``allowance`` after the first. Other views may lie between, any view of the first page may start
+    the chain, and a path may occur several times. ``median_seconds`` is the exact median of the
+    users' shortest chains. Every step has a row, even if nobody reaches it.
+    """
+    views = signed_in(tracks, days).where(F.col("path").isin(*paths))
+    chains = shortest_chains(views, ["user_id"], "tracked_at", [F.col("path") == p for p in paths])
+    in_time = chains.where(F.col("micros") <= allowance // timedelta.resolution)
+    histogram = in_time.groupBy("step_no", "micros").count()
+    figures = describe_histogram(histogram, ["step_no"], "micros", "count")
+    steps = literal_table(tracks.sparkSession, enumerate(paths, 1), "step_no int, path string")
+    users = F.coalesce("size", F.lit(0))
+    # The window holds one row per step.
+    starters = F.first(users).over(Window.orderBy("step_no"))
+    return steps.join(figures, "step_no", "left").select(
+        "step_no",
+        "path",
+        users.alias("users"),
+        F.try_divide(100 * users, starters).alias("pct_of_first"),
+        ((F.col("lower_middle") + F.col("upper_middle")) / 2e6).alias("median_seconds"),
+    )
+
+
 def section_behaviour(tracks: DataFrame, period: Period, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Users, views, sessions, mean session time and bounce rate per first path segment.
 
