@@ -18,9 +18,10 @@ from monthwise.functions.numbers import bit, percent
 from monthwise.operators.ordering import ranked
 from monthwise.operators.overlap import intersection_sizes
 from monthwise.operators.sketches import distinct_sketches, estimated_union
-from monthwise.period import TREND_MONTHS, DateRange, Period, dated_within
+from monthwise.period import TREND_MONTHS, DateRange, Period, dated_within, within_any
 from monthwise.runtime.folders import materialize
 from monthwise.runtime.sizing import broadcast_if_small
+from monthwise.sources.tables import literal_table
 
 Stages = Mapping[str, Sequence[str]]
 
@@ -105,6 +106,32 @@ def campaign_trend(
     )
 
 
+def monthly_campaign_trends(
+    events: DataFrame, campaigns: DataFrame, periods: Sequence[Period], months: int = TREND_MONTHS
+) -> DataFrame:
+    """The trailing trend of each ``report_month``. A month in several trends is counted once.
+
+    Only the last days of each trend's oldest month are counted separately.
+    """
+    starts = [period.trailing_months(months).start for period in periods]
+    last_days = [DateRange(start, Period.of(start).end) for start in starts]
+    span = DateRange(min(starts), max(periods).end)
+    oldest = events.where(within_any("event_date", last_days))
+    whole, partial = (campaign_trend(rows, campaigns, span) for rows in (events, oldest))
+    shown = [
+        (period.start, period.shifted(-back).key, back == months - 1)
+        for period in periods
+        for back in range(months)
+    ]
+    schema = "report_month date, month string, is_oldest boolean"
+    return (
+        whole.withColumn("is_oldest", F.lit(False))
+        .unionByName(partial.withColumn("is_oldest", F.lit(True)))
+        .join(literal_table(events.sparkSession, shown, schema), ["month", "is_oldest"])
+        .drop("is_oldest")
+    )
+
+
 def series_matrix(trend: DataFrame, value: str = "open_rate") -> DataFrame:
     """The trend as a full grid of its months by its series, with null in the gaps."""
     trend, series = materialize(trend), F.struct("country", "channel")

@@ -5,7 +5,8 @@
     <root>/index/
 
 A month is published as a whole. Publishing it again adds a new edition and switches to it at the
-end, so readers never see a half-written month or leftovers of an earlier run.
+end, so readers never see a half-written month or leftovers of an earlier run. A *revised* edition
+writes only some outputs, and refers to the folders of earlier editions for the others.
 """
 
 from __future__ import annotations
@@ -21,16 +22,33 @@ from monthwise.operators.presentation import stack, write_json_lines
 from monthwise.period import MONTH_KEY, Period
 from monthwise.runtime.concurrency import for_each
 from monthwise.runtime.folders import Location
-from monthwise.sources.stored import Version, begin_version, current_version, finish_version, store
+from monthwise.sources.stored import (
+    Version,
+    begin_version,
+    current_version,
+    finish_version,
+    finished_version,
+    store,
+)
 from monthwise.sources.tables import literal_table
 
 
+def written_in(edition: Version, name: str) -> str:
+    """The name of the edition whose folder holds one of this edition's outputs."""
+    return edition.notes.get("kept", {}).get(name, edition.folder.name)
+
+
 class Draft:
     """An edition of one month that is still being written, and so is not visible yet."""
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, revised: Version | None = None) -> None:
         self.folder = folder
-        self._schemas: dict[str, dict] = {}
+        self.notes = dict(revised.notes) if revised else {}
+        self._schemas: dict[str, dict] = dict(self.notes.get("outputs", {}))
+        self._kept = {name: written_in(revised, name) for name in self._schemas}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._schemas
 
     def write(self, name: str, rows: DataFrame, *, charted: bool = False) -> DataFrame:
         """Store one output, and return it as stored."""
@@ -40,11 +58,13 @@ class Draft:
         if charted:
             write_json_lines(stored, (self.folder / "charts" / name).path)
         self._schemas[name] = rows.schema.jsonValue()
+        self._kept.pop(name, None)
         return stored
 
     def finish(self, **notes) -> None:
         """Make this edition the month's current one."""
-        finish_version(self.folder, outputs=self._schemas, **notes)
+        notes |= {"outputs": self._schemas, "kept": self._kept}
+        finish_version(self.folder, **self.notes | notes)
 
 
 class Reports:
@@ -57,6 +77,10 @@ class Reports:
     def draft(self, period: Period) -> Draft:
         return Draft(begin_version(self.root / period.key))
 
+    def revise(self, period: Period) -> Draft:
+        """A draft that keeps all of the month's outputs that it does not write anew."""
+        return Draft(begin_version(self.root / period.key), current_version(self.root / period.key))
+
     def publish(self, period: Period, outputs: Mapping[str, DataFrame]) -> None:
         """Make these outputs the month's whole report. Other months stay as they are."""
         draft = self.draft(period)
@@ -71,17 +95,18 @@ class Reports:
             month: found for month, found in current.items() if found and found.notes["outputs"]
         }
 
-    def read(self, period: Period, name: str) -> DataFrame:
-        """One output of one month."""
-        edition = current_version(self.root / period.key)
+    def read(self, period: Period, name: str, as_in: str | None = None) -> DataFrame:
+        """One output of one month, as it is now or as it was in the edition of some name."""
+        folder = self.root / period.key
+        edition = finished_version(folder / as_in) if as_in else current_version(folder)
         if edition is None or name not in edition.notes["outputs"]:
             raise FileNotFoundError(f"{name} has not been published for {period.key}")
-        return self._rows(edition, name)
+        return self._rows(period.key, edition, name)
 
     def history(self, name: str) -> DataFrame:
         """One output of all months that have it, with their ``report_month``."""
         months = [
-            self._rows(edition, name).select(F.lit(month).alias("report_month"), "*")
+            self._rows(month, edition, name).select(F.lit(month).alias("report_month"), "*")
             for month, edition in self.editions().items()
             if name in edition.notes["outputs"]
         ]
@@ -110,6 +135,7 @@ class Reports:
         )
         return store(index.orderBy("list_no"), (self.root / "index").path)
 
-    def _rows(self, edition: Version, name: str) -> DataFrame:
+    def _rows(self, month: str, edition: Version, name: str) -> DataFrame:
         schema = StructType.fromJson(edition.notes["outputs"][name])
-        return self.spark.read.schema(schema).parquet((edition.folder / name).path)
+        folder = self.root / month / written_in(edition, name) / name
+        return self.spark.read.schema(schema).parquet(folder.path)

@@ -19,7 +19,7 @@ from monthwise.plans.publishing import Draft, Reports
 from monthwise.runtime.concurrency import for_each
 from monthwise.runtime.folders import materialize
 from monthwise.sources.stored import begin_version, current_version, finish_version
-from monthwise.sources.tables import literal_table
+from monthwise.sources.tables import Source, literal_table
 
 log = logging.getLogger(__name__)
 
@@ -69,11 +69,12 @@ class _Month:
 
 
 def publish_report(
-    reports: Reports, source: str, period: Period, cards: Sequence[Card]
+    reports: Reports, source: Source, period: Period, cards: Sequence[Card], **appendices: DataFrame
 ) -> DataFrame:
     """Compute and publish a month's cards, refresh the index, and return the table of contents.
 
-    A card that fails is listed with its error, and the others are published all the same.
+    A card that fails is listed with its error, and the others are published all the same. Any
+    ``appendices`` are stored with the cards, but not listed.
     """
     spark, draft = reports.spark, reports.draft(period)
     month = _Month(spark, source, period)
@@ -90,12 +91,37 @@ def publish_report(
         (card_no, card.section, card.name, *outcome)
         for card_no, (card, outcome) in enumerate(zip(cards, for_each(spark, attempt, cards)), 1)
     ]
+    for name, rows in appendices.items():
+        draft.write(name, rows)
     draft.write(CONTENTS, literal_table(spark, contents, _CONTENTS_SCHEMA).orderBy("card_no"))
     draft.finish()
     reports.refresh_index()
     return reports.read(period, CONTENTS).select(F.lit(period.key).alias("report_month"), "*")
 
 
+def enter_in_contents(
+    reports: Reports, period: Period, draft: Draft, cards: Sequence[tuple[str, str, int]]
+) -> None:
+    """List cards, each as its section, name and rows, in the contents of a revised edition."""
+    earlier = reports.read(period, CONTENTS).collect() if CONTENTS in draft else []
+    listed = {row.metric: row[1:] for row in sorted(earlier, key=lambda row: row.card_no)}
+    listed |= {name: (section, name, "ok", n_rows, None) for section, name, n_rows in cards}
+    contents = [(card_no, *entry) for card_no, entry in enumerate(listed.values(), start=1)]
+    draft.write(CONTENTS, literal_table(reports.spark, contents, _CONTENTS_SCHEMA).coalesce(1))
+
+
+def add_card(
+    reports: Reports, period: Period, section: str, name: str, rows: DataFrame
+) -> DataFrame:
+    """Add one card to a month's report, or replace it there, and return it as stored."""
+    draft = reports.revise(period)
+    stored = draft.write(name, rows)
+    enter_in_contents(reports, period, draft, [(section, name, stored.count())])
+    draft.finish()
+    reports.refresh_index()
+    return stored
+
+
 def _record_run(reports: Reports, first: Period, last: Period) -> int:
     """Note that a backfill has started, and return its number."""
     runs = reports.root / "backfills"
