@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.columns import verbatim
 from monthwise.functions.dates import parse_timestamp
 from monthwise.functions.text import translate_codes
+from monthwise.metrics.answers import codebook, long_answers
 from monthwise.metrics.responses import FINISHED_FLAGS, started_within, typed_responses
 from monthwise.metrics.surveys import survey_figures
 from monthwise.operators.ordering import latest_rows
@@ -24,6 +25,7 @@ from monthwise.sources.exports import (
     column_of,
     columns_with,
     export_outlines,
+    export_records,
     export_responses,
     find_unreadable,
     parse_exports,
@@ -59,6 +61,25 @@ def ingest_archives(files: DataFrame, output: str, questions: Sequence[str] = ()
         return store_all(output, responses=typed, unreadable=unreadable)["responses"]
 
 
+def ingest_answers(files: DataFrame, specs: DataFrame, output: str) -> DataFrame:
+    """Store the ``answers`` to every question of every export, and list the ``unreadable`` files.
+
+    ``metrics.answers.card_inputs`` makes survey cards from the stored table.
+    """
+    with Workspace() as work:
+        records = work.store(export_records(files))
+        answers, unreadable = long_answers(records, specs), unreadable_exports(records)
+        return store_all(output, answers=answers, unreadable=unreadable)["answers"]
+
+
+def store_codebook(files: DataFrame, output: str) -> DataFrame:
+    """Store the ``codebook`` of all exported questions, and list the ``unreadable`` files."""
+    with Workspace() as work:
+        records = work.store(export_records(files))
+        book, unreadable = codebook(records), unreadable_exports(records)
+        return store_all(output, codebook=book, unreadable=unreadable)["codebook"]
+
+
 def export_slice(
     files: DataFrame,
     survey: str,

@@ -12,13 +12,14 @@ import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from monthwise.functions.dates import in_utc
@@ -43,6 +44,7 @@ HEADERS = {
     "q3": "Q3",
 }
 CELL_COLUMNS = tuple(HEADERS)
+ABOUT_COLUMNS = ("response_id", "start_date", "status", "finished", "duration_seconds")
 FILE_COLUMNS = ("file_id", "survey", "exported_at")
 
 _ARCHIVE_ERRORS = (
@@ -55,7 +57,6 @@ _ARCHIVE_ERRORS = (
     RuntimeError,
     ValueError,
 )
-_OUTLINE_TYPES = {"row_no": pa.int64(), "headers": pa.list_(pa.string()), "problem": pa.string()}
 _BATCH_ROWS = 10_000
 _CHECK_CHARACTERS = 1 << 20
 
@@ -132,23 +133,60 @@ def _file_rows(name: str, content: bytes, columns: Sequence[str]) -> Iterator[tu
     yield (row_no, headers, None, *no_cells)
 
 
-def _parse(batches: Iterator[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _whole_records(name: str, content: bytes) -> Iterator[tuple]:
+    """The rows of :func:`export_records` for one file, from ``file_format`` on."""
+    file_format, no_cells = name.rpartition(".")[2], [None] * len(ABOUT_COLUMNS)
+    try:
+        records = _checked_records(name, content)
+    except _Unreadable as problem:
+        yield (file_format, 0, None, None, None, 0, str(problem), *no_cells)
+        return
+    headers = next(records, [])
+    fitted = ((cells + [""] * len(headers))[: len(headers)] for cells in records)
+    wording, metadata = next(fitted, None), next(fitted, None)
+    places = [_find_header(headers, column) for column in ABOUT_COLUMNS]
+    first_places = {header: place for place, header in reversed(list(enumerate(headers)))}
+    questions = [
+        header if header and place == first_places[header] and place not in places else None
+        for place, header in enumerate(headers)
+    ]
+    row_no = 0
+    for row_no, cells in enumerate(fitted, start=1):
+        about = [None if place is None else cells[place] for place in places]
+        yield (file_format, row_no, questions, cells, None, None, None, *about)
+    yield (file_format, 0, questions, wording, metadata, row_no, None, *no_cells)
+
+
+def _parse(
+    batches: Iterator[pa.RecordBatch], file_rows: Callable, fields: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(2**31 - 1)
-    types = _OUTLINE_TYPES | dict.fromkeys(columns, pa.string())
     for batch in batches:
         rows = (
             (index, *row)
             for index, (name, content) in enumerate(zip(batch["file_name"], batch["file_bytes"]))
-            for row in _file_rows(name.as_py(), content.as_py(), columns)
+            for row in file_rows(name.as_py(), content.as_py())
         )
         while chunk := list(islice(rows, _BATCH_ROWS)):
             indices, *values = zip(*chunk)
             parsed = batch.select(FILE_COLUMNS).take(pa.array(indices))
-            for (name, data_type), column in zip(types.items(), values):
-                parsed = parsed.append_column(name, pa.array(column, data_type))
+            for field, column in zip(fields, values):
+                parsed = parsed.append_column(field.name, pa.array(column, field.type))
             yield parsed
 
 
+def _parsed_files(
+    files: DataFrame, suffix: str | None, file_rows: Callable, fields: StructType
+) -> DataFrame:
+    """The file columns, and the ``fields`` that ``file_rows`` reads from a name and a content."""
+    if suffix is not None:
+        files = files.where(F.col("file_name").endswith(suffix))
+    own = StructType.fromDDL("file_id bigint, survey string, exported_at timestamp_ntz")
+    contents = across_cores(files.select(*FILE_COLUMNS, "file_name", "file_bytes"), "file_id")
+    parse = partial(_parse, file_rows=file_rows, fields=to_arrow_schema(fields))
+    return contents.mapInArrow(parse, StructType([*own, *fields]))
+
+
 def column_of(header: str) -> str:
     """The response column that an export header is read into."""
     return next((column for column, usual in HEADERS.items() if usual == header), header)
@@ -168,16 +206,27 @@ def parse_exports(
     :func:`export_responses` and :func:`export_outlines`. Without columns it holds the outlines
     alone. It works on streams as well.
     """
-    if suffix is not None:
-        files = files.where(F.col("file_name").endswith(suffix))
-    schema = StructType.fromDDL(
-        "file_id bigint, survey string, exported_at timestamp_ntz, "
-        "row_no bigint, headers array<string>, problem string"
-    )
+    fields = StructType.fromDDL("row_no bigint, headers array<string>, problem string")
     for column in columns:
-        schema.add(column, "string")
-    contents = across_cores(files.select(*FILE_COLUMNS, "file_name", "file_bytes"), "file_id")
-    return contents.mapInArrow(partial(_parse, columns=tuple(columns)), schema)
+        fields.add(column, "string")
+    return _parsed_files(files, suffix, partial(_file_rows, columns=tuple(columns)), fields)
+
+
+def export_records(files: DataFrame, suffix: str | None = None) -> DataFrame:
+    """Parse files without knowing their questions: every response with all its ``cells``.
+
+    ``questions`` has each cell's header, or null where that is blank, repeats an earlier one or
+    belongs to one of ``ABOUT_COLUMNS``, which are also given by name. Each file has one more row,
+    with ``row_no`` 0: its second record as ``cells``, its third as ``metadata``, its number of
+    ``data_rows`` and, if it cannot be read, the ``problem``.
+    """
+    fields = StructType.fromDDL(
+        "file_format string, row_no bigint, questions array<string>, cells array<string>, "
+        "metadata array<string>, data_rows bigint, problem string"
+    )
+    for column in ABOUT_COLUMNS:
+        fields.add(column, "string")
+    return _parsed_files(files, suffix, _whole_records, fields)
 
 
 def export_responses(parsed: DataFrame) -> DataFrame:
@@ -193,9 +242,8 @@ def export_outlines(parsed: DataFrame) -> DataFrame:
 
 
 def unreadable_exports(parsed: DataFrame) -> DataFrame:
-    """The files that could not be read, with the reason as ``problem``."""
-    outlines = export_outlines(parsed)
-    return outlines.where(F.col("problem").isNotNull()).select(*FILE_COLUMNS, "problem")
+    """The files that either parser could not read, with the reason as ``problem``."""
+    return parsed.where(F.col("problem").isNotNull()).select(*FILE_COLUMNS, "problem")
 
 
 def find_unreadable(files: DataFrame, suffix: str | None = None) -> DataFrame:
