@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
@@ -22,6 +23,8 @@ from monthwise.operators.presentation import stack
 from monthwise.runtime.folders import materialize
 
 # Takes a survey's key and its mentions, and replies with text that holds a JSON array of themes.
+# If it has parameters named as in _CONTEXT, it also gets the theme names that it gave to an earlier
+# batch of the survey, and the number of this batch.
 Categorizer = Callable[[str, list[str]], str]
 
 # The members of a theme in a reply: its name, its count and its share.
@@ -29,6 +32,7 @@ NAME, COUNT, SHARE = "categoria", "cantidad", "porcentaje"
 FEWEST_THEMES, MOST_THEMES = 5, 8
 
 _REPLY = f"array<struct<{NAME}: variant, {COUNT}: variant, {SHARE}: variant>>"
+_CONTEXT = ("known", "batch_no")
 _BULLET = "- "
 _PROMPT = """\
 Below are {size} comments from the survey "{survey}". Sort them into {fewest} to {most} themes.
@@ -64,6 +68,16 @@ def all_batches(mentions: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     )
 
 
+def consecutive_batches(numbered_mentions: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Each survey's mentions by ``mention_no``, cut into batches that are numbered from 1."""
+    batch_no = F.call_function("div", F.col("row_no") - 1, F.lit(size)) + 1
+    return (
+        numbered_mentions.withColumnRenamed("mention_no", "row_no")
+        .groupBy("survey", batch_no.alias("batch_no"))
+        .agg(_in_order().alias("batch"), F.count("*").alias("mentions_sent"))
+    )
+
+
 def prompt_batches(mentions: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Each survey's batch as a bulleted list, with how many mentions there are in all."""
     mentions = materialize(mentions)
@@ -122,15 +136,15 @@ def keyword_categorizer(themes: Themes) -> Categorizer:
 def ask_categorizer(batches: DataFrame, categorizer: Categorizer) -> DataFrame:
     """Replace each ``batch`` by the categorizer's ``reply_text``, or the ``error`` that it raised.
 
-    Names in a column ``known`` are passed on. The calls run on the executors whenever this frame
-    is computed, so store it before using it.
+    The calls run on the executors whenever this frame is computed, so store it before using it.
     """
     kept = [name for name in batches.columns if name not in ("batch", "known")]
+    wanted = [name for name in _CONTEXT if name in inspect.signature(categorizer).parameters]
 
     def ask(row: dict) -> tuple[pa.Scalar | None, str | None]:
-        hints = [row["known"]] if row.get("known") else []
+        hints = {name: row[name] for name in wanted if row.get(name) is not None}
         try:
-            return pa.scalar(categorizer(row["survey"], row["batch"], *hints), pa.string()), None
+            return pa.scalar(categorizer(row["survey"], row["batch"], **hints), pa.string()), None
         except Exception as error:
             return None, repr(error)
 
@@ -232,6 +246,36 @@ def audit_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def with_verdicts(replies: DataFrame) -> DataFrame:
+    """The replies with their parsed ``themes`` and the audit's ``verdict``, or else ``failed``."""
+    verdict = F.when(F.col("error").isNotNull(), "failed").otherwise(F.col("verdict"))
+    audited = _audited(replies, FEWEST_THEMES)
+    return audited.select(*replies.columns, "themes", verdict.alias("verdict"))
+
+
+def accepted_themes(batches: DataFrame) -> DataFrame:
+    """Per survey, each theme's mentions over the batches whose ``verdict`` is ``ok``.
+
+    The mentions of all other batches are one ``rejected`` row, so the rows add up to all mentions.
+    """
+    is_ok, count = F.col("verdict") == "ok", F.coalesce("responses", F.lit(0))
+    accepted = batches.where(is_ok).select("survey", F.inline("themes")).drop("pct_total")
+    rejected = batches.where(~is_ok).select("survey", F.col("mentions_sent").alias("responses"))
+    themes = (
+        stack([accepted, rejected])
+        .groupBy("survey", "theme")
+        .agg(F.sum(count).alias("responses"), F.count("*").alias("batches"))
+    )
+    return ranked(themes, ["survey"], [F.desc("responses"), "theme"], ["responses"]).select(
+        "survey",
+        "theme",
+        "responses",
+        percent("responses", "responses_total", half_even=True).alias("pct_total"),
+        "batches",
+        F.when(F.col("theme").isNull(), "rejected").otherwise("ok").alias("status"),
+    )
+
+
 def judge_batches(replies: DataFrame) -> DataFrame:
     """Each batch's ``themes`` and ``status``: ``failed``, or the verdict of the audit."""
     negative = F.exists("themes.responses", lambda count: count < 0)

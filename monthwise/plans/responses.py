@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 
 from monthwise.metrics.categorizer import (
     Categorizer,
+    accepted_themes,
     all_batches,
     ask_categorizer,
+    consecutive_batches,
     judge_batches,
     mention_batches,
     merge_batch_themes,
     model_categorizer,
     parse_replies,
+    with_verdicts,
 )
-from monthwise.metrics.responses import response_outcomes
+from monthwise.metrics.doubts import BATCH_SIZE, doubt_mention_totals, numbered_mentions
+from monthwise.metrics.responses import Responses, response_outcomes
 from monthwise.models.theme_discovery import discover_themes, theme_shares
 from monthwise.operators.joins import lookup
+from monthwise.operators.presentation import stack
+from monthwise.period import Period
 from monthwise.runtime.folders import Workspace
 from monthwise.sources.stored import store
 
@@ -68,6 +74,33 @@ def count_themes_by_model(
     return merge_batch_themes(judge_batches(replies))
 
 
+def categorize_all_batches(
+    responses: Responses,
+    specs: DataFrame,
+    period: Period,
+    categorizer: Categorizer,
+    output: str,
+    size: int = BATCH_SIZE,
+) -> DataFrame:
+    """The doubts card from a categorizer that is sent all of the month's mentions, in order.
+
+    The table at ``output`` keeps every batch's ``mentions``, its raw ``reply_text`` or ``error``,
+    and the ``verdict``. The card is made from that table, so using it causes no further calls. A
+    bad reply or failed call costs only its own batch. A survey's first batch is asked ahead of the
+    others, and a categorizer with a parameter ``known`` is then told the names accepted there.
+    """
+    is_first = F.col("batch_no") == 1
+    with Workspace() as work:
+        cut = work.store(consecutive_batches(numbered_mentions(responses, specs, period), size))
+        batches = cut.withColumn("mentions", F.col("batch"))
+        first = work.store(with_verdicts(ask_categorizer(batches.where(is_first), categorizer)))
+        names = first.where("verdict = 'ok'").select("survey", F.col("themes.theme").alias("known"))
+        later = lookup(batches.where(~is_first), names, ["survey"], "left")
+        asked = store(first.unionByName(with_verdicts(ask_categorizer(later, categorizer))), output)
+    silent = doubt_mention_totals(responses, specs, period).where(F.col("status") != "ok")
+    return stack([accepted_themes(asked), silent.drop("display_order")]).fillna(0, "batches")
+
+
 def store_discovered_themes(mentions: DataFrame, output: str) -> DataFrame:
     """Store the ``mentions`` with a learned theme each, and the ``themes`` with their shares."""
     themed = store(discover_themes(mentions), f"{output}/mentions")
