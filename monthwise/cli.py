@@ -12,15 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.period import DateRange, Period
+from monthwise.plans.clean_store import CleanStore
 from monthwise.plans.custom import run_metric, sql_metric
 from monthwise.plans.exports import ResponseStore
 from monthwise.plans.messages import CleanLog, RecipientStates
 from monthwise.plans.publishing import Reports
+from monthwise.plans.refresh import refresh_reports
 from monthwise.plans.report import backfill, publish_report
 from monthwise.queries.catalog import all_queries
-from monthwise.queries.reports import CARDS, OPTIONAL_CARDS, cards_named
+from monthwise.queries.reports import (
+    CARDS,
+    OPTIONAL_CARDS,
+    TRACKED_CARDS,
+    cards_named,
+    from_clean_store,
+)
 from monthwise.runtime.session import build_session
-from monthwise.sources.tables import SCHEMAS, read_stream, read_table, read_tables
+from monthwise.sources.tables import SCHEMAS, read_stream, read_table, read_tables, tables_by_name
 from monthwise.streaming import jobs
 from monthwise.streaming.sinks import Sink
 
@@ -53,8 +61,10 @@ def _deliver(result: DataFrame, save_to: str | None) -> int:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish one month's report. The exit code is 1 if a card failed."""
-    reports = Reports(spark, args.output)
-    contents = publish_report(reports, args.source, args.month, cards_named(args.cards))
+    reports, cards = Reports(spark, args.output), cards_named(args.cards)
+    if args.clean_store:
+        cards = from_clean_store(cards, args.clean_store)
+    contents = publish_report(reports, args.source, args.month, cards)
     _deliver(contents.orderBy("card_no"), None)
     return 0 if contents.where(F.col("status") != "ok").isEmpty() else 1
 
@@ -67,6 +77,14 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Republish the cards, of any month, that rows loaded since the last refresh fall into."""
+    tables = tables_by_name(spark, args.source, *[t for card in TRACKED_CARDS for t in card.tables])
+    written = refresh_reports(Reports(spark, args.output), tables, TRACKED_CARDS)
+    print("republished:", ", ".join(f"{month.key} {name}" for month, name in written) or "nothing")
+    return 0
+
+
 def _index(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild the index of published months."""
     return _deliver(Reports(spark, args.output).refresh_index().orderBy("list_no"), None)
@@ -75,7 +93,8 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> int:
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one of the ready-made queries; see the list command."""
     query = all_queries()[args.name]
-    chosen = {"period": args.month, "output": args.output, "questions": args.questions}
+    passed_on = ("output", "questions", "paths", "day", "shares")
+    chosen = {"period": args.month} | {name: getattr(args, name) for name in passed_on}
     options = {name: value for name, value in chosen.items() if value is not None}
     if unused := options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unused))}")
@@ -112,6 +131,15 @@ def _merge_responses(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _clean_responses(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Add the valid survey responses, or those after some row, to the store kept by month."""
+    responses, specs = read_tables(spark, args.source, "survey_responses", "survey_specs")
+    if args.after_row is not None:
+        responses = responses.where(F.col("row_seq") > args.after_row)
+    CleanStore(spark, args.output).load(responses, specs)
+    return 0
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Keep a table current from the files that land in <landing>/<table>."""
     job, streamed, static = STREAMS[args.name]
@@ -146,6 +174,11 @@ def _parser() -> argparse.ArgumentParser:
         "cards": {"nargs": "+", "choices": offered, "default": usual, "metavar": "CARD"},
         "tables": {"nargs": "+", "choices": SCHEMAS, "default": [], "metavar": "TABLE"},
         "questions": {"nargs": "+", "metavar": "HEADER", "help": "further export headers to read"},
+        "paths": {"nargs": "+", "metavar": "PATH", "help": "the pages of a funnel, in order"},
+        "day": {"type": date.fromisoformat, "help": "day of the decision, as YYYY-MM-DD"},
+        "shares": {"nargs": 2, "type": float, "help": "of its rows, to publish and to be final"},
+        "clean-store": {"help": "output of clean-responses, to read the survey cards from"},
+        "after-row": {"type": int, "help": "a row_seq up to which all has been loaded"},
         "save-to": {"help": "new folder for the result as Parquet, instead of showing it"},
         "every": {"help": "keep running, with a batch this often, such as '1 minute'"},
     }
@@ -158,15 +191,17 @@ def _parser() -> argparse.ArgumentParser:
                 subparser.add_argument(f"--{option}", required=is_required, **options[option])
         return subparser
 
-    command("report", _report, "source output month", "cards")
+    command("report", _report, "source output month", "cards clean-store")
     command("backfill", _backfill, "source output first last", "cards")
+    command("refresh", _refresh, "source output")
     command("index", _index, "output")
-    query = command("query", _query, "source", "month output questions save-to")
+    query = command("query", _query, "source", "month output questions paths day shares save-to")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     command("sql", _sql, "source month", "tables save-to").add_argument("file", type=Path)
     command("merge-events", _merge_events, "source output since until")
     command("merge-recipients", _merge_recipients, "source output since until")
     command("merge-responses", _merge_responses, "source output since until", "questions")
+    command("clean-responses", _clean_responses, "source output", "after-row")
     stream = command("stream", _stream, "landing output", "source every")
     stream.add_argument("name", choices=STREAMS)
     commands.add_parser("list", help="List the ready-made queries.")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.metrics import audits
+from monthwise.metrics import audits, loads
+from monthwise.period import TREND_MONTHS, Period
+from monthwise.queries.settings import DECISION_DAY, REPORT_MONTH, output_folder
 from monthwise.queries.surveys import survey_tables
-from monthwise.sources.tables import read_tables
+from monthwise.sources.stored import store
+from monthwise.sources.tables import read_tables, tables_by_name
 
 
 def _loaded_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    return dict(zip(audits.AUDITED_COLUMNS, read_tables(spark, source, *audits.AUDITED_COLUMNS)))
+    return tables_by_name(spark, source, *audits.AUDITED_COLUMNS)
 
 
 def source_quality_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -23,6 +28,28 @@ def load_completeness(spark: SparkSession, source: str) -> DataFrame:
     return audits.load_completeness(_loaded_tables(spark, source))
 
 
+def period_publish_gate(
+    spark: SparkSession,
+    source: str,
+    day: date = DECISION_DAY,
+    shares: tuple[float, float] = (loads.FIRST_SHARE, loads.FINAL_SHARE),
+    output: str | None = None,
+) -> DataFrame:
+    """Store how long each table takes to load, and which months can be published or are final.
+
+    ``shares`` are those of its rows that a month must be expected to have for either decision.
+    """
+    decisions = loads.publish_gate(_loaded_tables(spark, source), day, *shares)
+    return store(decisions, output_folder(spark, output, "publish-gate"))
+
+
+def daily_volume_alerts(
+    spark: SparkSession, source: str, period: Period = REPORT_MONTH
+) -> DataFrame:
+    """Six months of each table's rows per day, with alerts where they are odd for the weekday."""
+    return loads.volume_alerts(_loaded_tables(spark, source), period.whole_months(TREND_MONTHS))
+
+
 def survey_repeat_audit(spark: SparkSession, source: str) -> DataFrame:
     """How many responses were pasted twice, and so weigh double on the survey cards."""
     return audits.repeated_responses(*survey_tables(spark, source))

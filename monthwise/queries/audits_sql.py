@@ -63,3 +63,47 @@ FROM (SELECT survey, month, count(*) AS responses, count(*) FILTER (id = '') AS
              count(*) FILTER (id <> '' AND copy_no > 1) AS repeats
       FROM copies GROUP BY ALL)
 """
+
+PUBLISH_GATE = f"""
+WITH {_LOADED}, delays AS (
+    SELECT source, {month("moment")} AS month, loaded_at::DATE - last_day(moment) AS delay,
+           DATE '2026-04-18' - last_day(moment) AS age
+    FROM loaded WHERE moment IS NOT NULL AND loaded_at < '2026-04-19'
+), reached AS (
+    SELECT source, days, count(*) FILTER (age >= 45 AND delay <= days) AS had,
+           nullif(count(*) FILTER (age >= 45), 0) AS pooled
+    FROM (SELECT *, unnest(range(46)) AS days FROM delays) GROUP BY ALL
+), waits AS (
+    SELECT source, coalesce(min(days) FILTER (100 * had >= 99 * pooled), 45)::INT AS first_wait,
+           coalesce(min(days) FILTER (1000 * had >= 999 * pooled), 45)::INT AS rerun_wait
+    FROM reached GROUP BY source
+)
+SELECT source, month, count(*) AS row_count, count(*) FILTER (delay <= first_wait) AS rows_in_time,
+       first_wait, rerun_wait,
+       CASE WHEN age >= (SELECT max(rerun_wait) FROM waits) THEN 'final'
+            WHEN age >= (SELECT max(first_wait) FROM waits) THEN 'publish'
+            ELSE 'wait' END AS decision
+FROM delays JOIN waits USING (source) GROUP BY source, month, age, first_wait, rerun_wait
+"""
+
+VOLUME_ALERTS = f"""
+WITH {_LOADED}, counts AS (
+    SELECT source, moment::DATE AS day, count(*) AS n FROM loaded GROUP BY ALL
+), weeks AS (
+    SELECT sources.source, days.day::DATE AS day, list(coalesce(n, 0) ORDER BY back) AS counted
+    FROM unnest(['message_events', 'page_tracks', 'payment_transactions', 'support_tickets',
+                 'nps_responses']) sources(source)
+    CROSS JOIN range(DATE '2025-10-01', DATE '2026-04-01', INTERVAL 1 DAY) days(day)
+    CROSS JOIN range(0, 57, 7) backs(back)
+    LEFT JOIN counts ON counts.source = sources.source AND counts.day = days.day::DATE - back::INT
+    GROUP BY 1, 2
+)
+SELECT source, day, row_count, expected,
+       greatest(1, expected / 8, sqrt(expected),
+                1.4826 * list_median([abs(past - expected) for past in history])) AS spread,
+       (row_count - expected) / spread AS score,
+       CASE WHEN row_count = 0 AND list_min(history) > 0 THEN 'missing'
+            WHEN score < -4 THEN 'low' WHEN score > 4 THEN 'high' ELSE 'ok' END AS alert
+FROM (SELECT *, counted[1] AS row_count, counted[2:] AS history, list_median(history) AS expected
+      FROM weeks)
+"""

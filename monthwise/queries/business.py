@@ -36,6 +36,11 @@ def revenue_mom(spark: SparkSession, source: str, period: Period = REPORT_MONTH)
     return business.revenue_mom(read_table(spark, source, PAYMENTS), period)
 
 
+def revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Each month's change in revenue from new, returning, growing, shrinking and lost users."""
+    return business.revenue_bridge(read_table(spark, source, PAYMENTS))
+
+
 def top_categories(spark: SparkSession, source: str, period: Period = REPORT_MONTH) -> DataFrame:
     """The month's ten categories with the most revenue."""
     return business.top_categories(read_table(spark, source, PAYMENTS), period)

@@ -97,3 +97,24 @@ SELECT 2, 'unresolved', reason, count(*), NULL, min(created_at)::DATE
 FROM support_tickets WHERE {in_march("created_at")} AND resolution_time_hours IS NULL
 GROUP BY reason
 """
+
+REVENUE_BRIDGE = f"""
+WITH paid AS (
+    SELECT user_id, date_trunc('month', created_at) AS first_day,
+           coalesce(sum(amount), 0) AS revenue
+    FROM payment_transactions WHERE created_at IS NOT NULL GROUP BY ALL
+), compared AS (
+    SELECT months.first_day, user_id, min(paid.first_day) AS since,
+           max(revenue) FILTER (paid.first_day = months.first_day) AS now,
+           max(revenue) FILTER (paid.first_day = months.first_day - INTERVAL 1 MONTH) AS before
+    FROM (SELECT DISTINCT first_day FROM paid) months, paid GROUP BY 1, 2
+)
+SELECT {month("first_day")} AS month,
+       CASE WHEN user_id IS NULL THEN 'anonymous' WHEN now IS NULL THEN 'lost'
+            WHEN since = first_day THEN 'new' WHEN before IS NULL THEN 'returned'
+            WHEN now > before THEN 'grew' WHEN now < before THEN 'shrank' ELSE 'flat'
+       END AS movement,
+       count(user_id) AS users, sum(coalesce(now, 0)) AS revenue,
+       sum(coalesce(before, 0)) AS prev_revenue, revenue - prev_revenue AS revenue_change
+FROM compared WHERE coalesce(now, before) IS NOT NULL GROUP BY 1, 2
+"""

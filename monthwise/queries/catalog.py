@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from monthwise.queries import (
+    analysis,
     audits,
     business,
     campaigns,
@@ -31,6 +32,7 @@ _MODULES = (
     doubts,
     exports,
     service,
+    analysis,
     audits,
     streams,
 )

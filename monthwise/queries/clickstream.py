@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.metrics import clickstream
 from monthwise.period import Period
-from monthwise.queries.settings import REPORT_MONTH
+from monthwise.queries.settings import FUNNEL_ALLOWANCE, PLAN_FUNNEL, REPORT_MONTH
 from monthwise.sources.tables import read_table
 
 TRACKS = "page_tracks"
@@ -24,6 +27,18 @@ def pricing_step_counts(
     return clickstream.step_counts(read_table(spark, source, TRACKS), period)
 
 
+def ordered_page_funnel(
+    spark: SparkSession,
+    source: str,
+    period: Period = REPORT_MONTH,
+    paths: Sequence[str] = PLAN_FUNNEL,
+    allowance: timedelta = FUNNEL_ALLOWANCE,
+) -> DataFrame:
+    """How many users go through some pages in order and in time, and how fast."""
+    tracks = read_table(spark, source, TRACKS)
+    return clickstream.ordered_funnel(tracks, period.days, paths, allowance)
+
+
 def section_behaviour(spark: SparkSession, source: str, period: Period = REPORT_MONTH) -> DataFrame:
     """Users, sessions, mean time and bounce rate per site section."""
     return clickstream.section_behaviour(read_table(spark, source, TRACKS), period)

@@ -79,3 +79,25 @@ EXACT_PATH_VIEWS = f"""
 SELECT {month("ds")} AS month, path, count(*) AS views
 FROM page_tracks WHERE ds IS NOT NULL AND path IS NOT NULL GROUP BY ALL
 """
+
+ORDERED_FUNNEL = f"""
+WITH RECURSIVE steps(step_no, path) AS (
+    VALUES (1, '/simulator'), (2, '/simulator/result'), (3, '/pricing'), (4, '/pricing/confirm')
+), views AS (
+    SELECT usr.user_id AS user_id, step_no, tracked_at FROM page_tracks JOIN steps USING (path)
+    WHERE {in_march("ds")} AND usr.user_id IS NOT NULL AND tracked_at IS NOT NULL
+), chains(user_id, step_no, began, ended) AS (
+    SELECT user_id, 1, tracked_at, tracked_at FROM views WHERE step_no = 1
+    UNION
+    SELECT user_id, views.step_no, began, tracked_at FROM chains JOIN views USING (user_id)
+    WHERE views.step_no = chains.step_no + 1
+      AND tracked_at > ended AND tracked_at <= began + INTERVAL 24 HOUR
+), shortest AS (
+    SELECT user_id, step_no, min(epoch_us(ended) - epoch_us(began)) AS micros
+    FROM chains GROUP BY ALL
+)
+SELECT step_no, path, count(user_id) AS users,
+       100 * users / nullif(max(users) OVER (), 0) AS pct_of_first,
+       median(micros) / 1e6 AS median_seconds
+FROM steps LEFT JOIN shortest USING (step_no) GROUP BY step_no, path
+"""

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from monthwise.functions.text import fold_text
 from monthwise.metrics import categorizer, doubts
 from monthwise.metrics.categorizer import Categorizer
+from monthwise.metrics.responses import cleaned_once
 from monthwise.models.theme_classifier import classify_comments
 from monthwise.models.theme_discovery import discover_themes, theme_shares
 from monthwise.period import Period
+from monthwise.plans.publishing import Reports
+from monthwise.plans.report import add_card
 from monthwise.plans.responses import (
+    categorize_all_batches,
     categorize_mentions,
     count_themes_by_model,
     store_discovered_themes,
@@ -114,6 +118,31 @@ def doubt_themes_by_model(
     return renamed.withColumn("status", F.lit("no_model"))
 
 
+def model_themes_card(
+    spark: SparkSession,
+    source: str,
+    period: Period = REPORT_MONTH,
+    output: str | None = None,
+    categorize: Categorizer | None = None,
+) -> DataFrame:
+    """Add a categorizer's themes of all mentions to the month's report, and keep each exchange.
+
+    The batches, replies and verdicts are stored under ``theme_batches`` beside the reports. Unless
+    another categorizer is given, keyword rules stand in for a language model.
+    """
+    reports = Reports(spark, output_folder(spark, output, "reports"))
+    responses, specs = survey_tables(spark, source)
+    card = categorize_all_batches(
+        cleaned_once(responses, period.days),
+        specs,
+        period,
+        categorize or categorizer.keyword_categorizer(THEMES),
+        (reports.root / "theme_batches" / period.key).path,
+    )
+    in_order = card.orderBy("survey", "status", F.desc("responses"), "theme")
+    return add_card(reports, period, "product", "model_themes_card", in_order)
+
+
 def theme_discovery(
     spark: SparkSession, source: str, period: Period = REPORT_MONTH, output: str | None = None
 ) -> DataFrame:

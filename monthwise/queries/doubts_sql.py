@@ -145,3 +145,24 @@ WITH {VALID_RESPONSES}
 SELECT row_seq, survey, coded_theme
 FROM valid_responses WHERE in_month AND length({stripped("q3")}) > 5
 """
+
+
+def keyword_themes_card(is_readable: str = "true") -> str:
+    """The card from keyword replies, of which those are readable that meet a condition."""
+    return f"""
+WITH {_THEMED}, {_STATUSES}, judged AS (
+    SELECT survey, batch_no,
+           CASE WHEN {is_readable}
+                 AND count(DISTINCT theme) OVER (PARTITION BY survey, batch_no) BETWEEN 5 AND 8
+                THEN theme END AS theme
+    FROM (SELECT *, (mention_no + 299) // 300 AS batch_no FROM themed)
+)
+SELECT survey, theme, CASE WHEN status <> 'not_configured' THEN count(batch_no) END AS responses,
+       {percent("count(batch_no)", "total", half_even=True)} AS pct_total,
+       count(DISTINCT batch_no) AS batches,
+       CASE WHEN total > 0 AND theme IS NULL THEN 'rejected' ELSE status END AS status
+FROM statuses LEFT JOIN judged USING (survey) GROUP BY survey, theme, total, statuses.status
+"""
+
+
+KEYWORD_THEMES_CARD = keyword_themes_card()

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.metrics import experience
+from monthwise.metrics import backlog, experience
 from monthwise.models.detractors import detractor_odds, exposure_counts
 from monthwise.operators.presentation import json_record, write_json_lines
-from monthwise.period import Period
+from monthwise.period import TREND_MONTHS, Period
 from monthwise.queries.settings import REPORT_MONTH, output_folder
 from monthwise.runtime.folders import materialize
 from monthwise.sources.tables import read_table, read_tables
@@ -27,6 +27,12 @@ def ticket_resolution_times(
     return experience.ticket_resolution_times(read_table(spark, source, TICKETS), period)
 
 
+def ticket_backlog(spark: SparkSession, source: str, period: Period = REPORT_MONTH) -> DataFrame:
+    """Six months of tickets opened, resolved and still waiting, per day and reason."""
+    days = period.whole_months(TREND_MONTHS)
+    return backlog.ticket_backlog(read_table(spark, source, TICKETS), days)
+
+
 def nps(spark: SparkSession, source: str, period: Period = REPORT_MONTH) -> DataFrame:
     """The month's Net Promoter Score and the shares behind it."""
     return experience.nps(read_table(spark, source, SCORES), period)

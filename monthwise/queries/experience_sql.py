@@ -137,3 +137,19 @@ SELECT true AS intercept, 'ticket' IN recent AS had_ticket, 'slow' IN recent AS
        'open' IN recent AS opened_message, coalesce(score < 7, true) AS is_detractor
 FROM examples
 """
+
+TICKET_BACKLOG = f"""
+WITH spans AS (
+    SELECT reason, created_at::DATE AS created,
+           CASE WHEN isfinite(resolution_time_hours)
+                THEN created_at + to_seconds(round(greatest(resolution_time_hours, 0) * 3600))
+           END::DATE AS closed
+    FROM ({CURRENT_TICKETS})
+)
+SELECT day, reason, count(*) FILTER (created = day) AS opened,
+       count(*) FILTER (closed = day) AS resolved,
+       count(*) FILTER (closed IS DISTINCT FROM day) AS backlog,
+       avg(day - created) FILTER (closed IS DISTINCT FROM day) AS mean_age_days
+FROM (SELECT range::DATE AS day FROM range(DATE '2025-10-01', DATE '2026-04-01', INTERVAL 1 DAY))
+JOIN spans ON day >= created AND coalesce(closed >= day, true) GROUP BY day, reason
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.scores import EFFORT_SCALE
 from monthwise.metrics import surveys
+from monthwise.metrics.answers import FLAGS
 from monthwise.metrics.audits import export_layouts
 from monthwise.metrics.responses import ABOUT_A_RESPONSE, columns_in_roles, typed_responses
 from monthwise.period import Period
@@ -44,6 +45,19 @@ def survey_archive_ingest(
     return jobs.ingest_archives(read_table(spark, source, FILES), folder, questions)
 
 
+def survey_answers_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load every question of every export, whatever its header, into one table of answers."""
+    folder = output_folder(spark, output, "survey-answers")
+    answers = jobs.ingest_answers(*read_tables(spark, source, FILES, SPECS), folder)
+    return answers.drop("question_no", *FLAGS)
+
+
+def survey_codebook(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """List every exported question with its wording, kind of answers and the codes in use."""
+    folder = output_folder(spark, output, "survey-codebook")
+    return jobs.store_codebook(read_table(spark, source, FILES), folder)
+
+
 def survey_export_slice(
     spark: SparkSession, source: str, period: Period = REPORT_MONTH, output: str | None = None
 ) -> DataFrame:

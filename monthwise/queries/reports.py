@@ -3,23 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.metrics.attribution import monthly_funnel
-from monthwise.metrics.business import daily_transactions, monthly_top_categories
+from monthwise.metrics.business import (
+    daily_transactions,
+    monthly_revenue_mom,
+    monthly_top_categories,
+)
+from monthwise.metrics.campaigns import GROUP, monthly_campaign_trends
 from monthwise.metrics.doubts import doubt_themes
 from monthwise.metrics.experience import monthly_nps, monthly_tickets_by_reason
-from monthwise.metrics.responses import cleaned_once
+from monthwise.metrics.loads import DATED_BY
+from monthwise.metrics.responses import Cleaned, cleaned_once
 from monthwise.metrics.surveys import awareness, ces_trend, response_time, survey_coverage
+from monthwise.operators.presentation import stack
 from monthwise.period import TREND_MONTHS, DateRange, Period
+from monthwise.plans.clean_store import CleanStore
+from monthwise.plans.custom import sql_metric
+from monthwise.plans.deduplicated import deduplicated_reports, publish_deduplicated
+from monthwise.plans.layout import Definition, publish_cards
 from monthwise.plans.publishing import Reports
+from monthwise.plans.refresh import TrackedCard, refresh_reports, restatement_summary
 from monthwise.plans.report import Card, publish_report
 from monthwise.queries import business, campaigns, doubts, experience, surveys
 from monthwise.queries.settings import AWARENESS_SURVEY, REPORT_MONTH, THEMES, output_folder
-from monthwise.sources.tables import read_table, read_tables
+from monthwise.sources.tables import read_table, read_tables, tables_by_name
 
 
 def _categories_by_month(spark: SparkSession, source: str, periods: Sequence[Period]) -> DataFrame:
@@ -41,11 +55,13 @@ def _nps_by_month(spark: SparkSession, source: str, periods: Sequence[Period]) -
     return monthly_nps(read_table(spark, source, experience.SCORES), periods)
 
 
-def _recent_responses(spark: SparkSession, source: str, period: Period) -> list[DataFrame]:
+def _recent_responses(
+    spark: SparkSession, source: str, period: Period
+) -> tuple[Cleaned, DataFrame]:
     """The valid responses of the trend's months, and the surveys' configuration."""
     responses, specs = surveys.survey_tables(spark, source)
     needed = responses.drop("response_id", "coded_theme")
-    return [cleaned_once(needed, specs, period.whole_months(TREND_MONTHS)), specs]
+    return cleaned_once(needed, period.whole_months(TREND_MONTHS)), specs
 
 
 def survey_card(
@@ -53,7 +69,7 @@ def survey_card(
 ) -> Card:
     """A card for a metric of responses, configuration and month. All such cards share one scan."""
 
-    def rows(spark: SparkSession, source: str, period: Period, tables: list) -> DataFrame:
+    def rows(spark: SparkSession, source: str, period: Period, tables: tuple) -> DataFrame:
         return metric(*tables, period, **options)
 
     return Card(name, "product", rows, charted, shared=_recent_responses)
@@ -79,6 +95,127 @@ OPTIONAL_CARDS = (
 )
 
 
+def _over_months(metric: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A metric of some days, with a ``month`` column, in the form that a tracked card needs."""
+
+    def by_month(*arguments: object) -> DataFrame:
+        *tables, periods = arguments
+        rows = metric(*tables, DateRange.covering(periods))
+        return rows.withColumnRenamed("month", "report_month")
+
+    return by_month
+
+
+# The cards that a refresh keeps up to date. Survey responses do not say when they were loaded.
+TRACKED_CARDS = (
+    TrackedCard(
+        "revenue_mom",
+        "business",
+        (business.PAYMENTS,),
+        monthly_revenue_mom,
+        total="transactions",
+        order=("period",),
+        window=methodcaller("whole_months", 2),
+    ),
+    TrackedCard(
+        "top_categories",
+        "business",
+        (business.PAYMENTS,),
+        _over_months(monthly_top_categories),
+        total="transactions",
+        order=("rank_no",),
+    ),
+    TrackedCard(
+        "campaign_funnel",
+        "product",
+        ("message_events", "campaigns", "page_tracks"),
+        _over_months(monthly_funnel),
+        total="sent",
+        order=GROUP,
+    ),
+    TrackedCard(
+        "campaign_trend",
+        "product",
+        ("message_events", "campaigns"),
+        monthly_campaign_trends,
+        total="sent",
+        order=("month", "country", "channel"),
+        window=methodcaller("trailing_months", TREND_MONTHS),
+    ),
+    TrackedCard(
+        "tickets_by_reason",
+        "cx",
+        (experience.TICKETS,),
+        _over_months(monthly_tickets_by_reason),
+        total="tickets",
+        order=("rank_no",),
+    ),
+    TrackedCard(
+        "nps",
+        "cx",
+        (experience.SCORES,),
+        _over_months(lambda scores, days: monthly_nps(scores, days.months)),
+        total="responses",
+        order=("responses",),
+    ),
+)
+
+# Those whose total covers all of a month's rows, and not only the leading ones.
+HEADLINE_CARDS = tuple(card for card in TRACKED_CARDS if card.name != "top_categories")
+
+# For the cards that the deduplicated report sums up: their label, count and value.
+_HEADLINES = {
+    "revenue_mom": ("period", "transactions", "revenue"),
+    "top_categories": ("category", "transactions", "revenue"),
+    "tickets_by_reason": ("reason", "tickets", "avg_resolution_hours"),
+    "nps": (None, "responses", "nps"),
+    "response_time": ("survey", "responses", "mean_min"),
+    "awareness": ("answer", "responses", "pct_total"),
+}
+
+# An analyst's statement: it names no date, so it serves every month.
+DAYS_OF_THE_MONTH = """
+SELECT date(created_at) AS day, count(*) AS transactions,
+       CAST(sum(amount) AS DECIMAL(38, 2)) AS amount
+FROM IDENTIFIER(:namespace || '.payment_transactions')
+WHERE date(created_at) >= :start_date AND date(created_at) <= :end_date
+GROUP BY day ORDER BY day
+"""
+
+
+def _effort_blocks(spark: SparkSession, source: str, period: Period) -> list[tuple[str, DataFrame]]:
+    """One block for each configured survey."""
+    cards = surveys.effort_cards(spark, source, period)
+    titles = sorted(cards.select("card_no", "survey").distinct().collect())
+    in_order = cards.orderBy("month")
+    return [
+        (survey, in_order.where(F.col("card_no") == card_no).drop("card_no", "survey", "month"))
+        for card_no, survey in titles
+    ]
+
+
+def _mean_minutes(spark: SparkSession, source: str, period: Period) -> DataFrame:
+    return surveys.response_time(spark, source, period).select("survey", "responses", "mean_min")
+
+
+# The product team's own selection.
+TEAM_REPORT = (
+    Definition("Themes", "product", doubts.model_themes_card, order=3),
+    Definition("Effort", "product", _effort_blocks, order=1, chart="line"),
+    Definition("Minutes", "product", _mean_minutes, order=3, chart="bar_horizontal"),
+    Definition("Days", "business", sql_metric(DAYS_OF_THE_MONTH, [business.PAYMENTS])),
+)
+
+
+def from_clean_store(cards: Sequence[Card], path: str) -> list[Card]:
+    """The cards, with the survey cards reading their months from the clean store at ``path``."""
+
+    def stored(spark: SparkSession, source: str, _: Period) -> tuple[Cleaned, DataFrame]:
+        return CleanStore(spark, path).responses, read_table(spark, source, "survey_specs")
+
+    return [replace(c, shared=stored) if c.shared is _recent_responses else c for c in cards]
+
+
 def cards_named(names: Sequence[str]) -> list[Card]:
     """Some of the usual and optional cards, in the report's order."""
     cards = (*CARDS, *OPTIONAL_CARDS)
@@ -110,3 +247,51 @@ def period_report_rerun(
         figures = daily_transactions(rows, month).withColumnRenamed("amount", "revenue")
         reports.publish(month, {"daily_figures": figures})
     return reports.history("daily_figures")
+
+
+def period_report_refresh(
+    spark: SparkSession, source: str, period: Period = REPORT_MONTH, output: str | None = None
+) -> DataFrame:
+    """Publish six months as they stood at month end, then republish the cards that late rows hit.
+
+    The result says for each card how far the late rows restated it.
+    """
+    reports = Reports(spark, output_folder(spark, output, "reports"))
+    tables = tables_by_name(spark, source, *DATED_BY, "campaigns")
+    in_time = F.col("loaded_at") < period.end + timedelta(days=1)
+    at_month_end = tables | {name: tables[name].where(in_time) for name in DATED_BY}
+    refresh_reports(reports, at_month_end, HEADLINE_CARDS, period.whole_months(TREND_MONTHS).months)
+    refresh_reports(reports, tables, HEADLINE_CARDS)
+    return restatement_summary(reports, HEADLINE_CARDS)
+
+
+def period_report_deduplicated(
+    spark: SparkSession, source: str, period: Period = REPORT_MONTH, output: str | None = None
+) -> DataFrame:
+    """Publish the month's cards with redelivered rows counted once, and list their main figures."""
+    ordinary = Reports(spark, output_folder(spark, output, "reports"))
+    names = *DATED_BY, "campaigns", "survey_responses", "survey_specs"
+    publish_deduplicated(ordinary, tables_by_name(spark, source, *names), period, CARDS)
+
+    def headlines(metric: str, label: str | None, count: str, value: str) -> DataFrame:
+        card = deduplicated_reports(ordinary).read(period, metric)
+        return card.select(
+            F.lit(metric).alias("metric"),
+            (F.col(label) if label else F.lit(None)).alias("label"),
+            F.col(count).alias("item_count"),
+            F.col(value).cast("double").alias("value"),
+        )
+
+    return stack([headlines(metric, *columns) for metric, columns in _HEADLINES.items()])
+
+
+def period_report_from_cards(
+    spark: SparkSession,
+    source: str,
+    period: Period = REPORT_MONTH,
+    output: str | None = None,
+    definitions: Sequence[Definition] = TEAM_REPORT,
+) -> DataFrame:
+    """Publish a team's own list of statements, metrics and charts as the month's report."""
+    reports = Reports(spark, output_folder(spark, output, "team-report"))
+    return publish_cards(reports, source, period, definitions).drop("chart", "error_text")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+
 from monthwise.queries import business_sql, campaigns_sql, doubts_sql, experience_sql, surveys_sql
 from monthwise.queries.shared_sql import month
 
@@ -34,3 +37,129 @@ FROM payment_transactions
 WHERE report_month = '2026-03' OR (report_month = '2026-02' AND loaded_at < '2026-03-03')
 GROUP BY 1, 2
 """
+
+
+def _reading(statement: str, tables: Mapping[str, str]) -> str:
+    """The statement over other rows: those of a query on ``{}`` in place of each table."""
+    originals = ", ".join(f"whole_{name} AS (FROM {name})" for name in tables)
+    changed = ", ".join(f"{n} AS ({rows.format(f'whole_{n}')})" for n, rows in tables.items())
+    return f"WITH {originals} FROM (WITH {changed} FROM ({statement}))"
+
+
+# Each month's key, first and last day, the same of the month before, and where its trend starts.
+_MONTHS = [
+    ("2025-10", "2025-10-01", "2025-10-31", "2025-09-01", "2025-09-30", "2025-05-31"),
+    ("2025-11", "2025-11-01", "2025-11-30", "2025-10-01", "2025-10-31", "2025-06-30"),
+    ("2025-12", "2025-12-01", "2025-12-31", "2025-11-01", "2025-11-30", "2025-07-31"),
+    ("2026-01", "2026-01-01", "2026-01-31", "2025-12-01", "2025-12-31", "2025-08-31"),
+    ("2026-02", "2026-02-01", "2026-02-28", "2026-01-01", "2026-01-31", "2025-09-28"),
+    ("2026-03", "2026-03-01", "2026-03-31", "2026-02-01", "2026-02-28", "2025-10-31"),
+]
+
+_EVENTS = {"message_events": "event_date"}
+
+# Per card: its statement, its totalled column, where its window starts, and what dates its tables.
+_REFRESHED = {
+    "revenue_mom": (
+        business_sql.REVENUE_MOM,
+        "transactions",
+        "2026-02-01",
+        {"payment_transactions": "created_at"},
+    ),
+    "tickets_by_reason": (
+        experience_sql.TICKETS_BY_REASON,
+        "tickets",
+        "2026-03-01",
+        {"support_tickets": "created_at"},
+    ),
+    "nps": (
+        experience_sql.NPS_OF_MONTH,
+        "responses",
+        "2026-03-01",
+        {"nps_responses": "response_date"},
+    ),
+    "campaign_funnel": (
+        campaigns_sql.CAMPAIGN_FUNNEL,
+        "sent",
+        "2026-03-01",
+        _EVENTS | {"page_tracks": "ds"},
+    ),
+    "campaign_trend": (campaigns_sql.CAMPAIGN_TREND, "sent", "2025-10-31", _EVENTS),
+}
+
+
+def _restated(metric: str, dates: tuple[str, ...]) -> str:
+    """One card's row. It is written for March, whose dates are then exchanged for ``dates``."""
+    card, total, start, dated_by = _REFRESHED[metric]
+    early = _reading(card, dict.fromkeys(dated_by, "FROM {} WHERE loaded_at < '2026-04-01'"))
+    late_rows = " + ".join(
+        f"""(SELECT count(*) FROM {table} WHERE loaded_at >= '2026-04-01'
+             AND {moment}::DATE BETWEEN '{start}' AND '2026-03-31')"""
+        for table, moment in dated_by.items()
+    )
+    march = f"""(
+WITH first_version AS MATERIALIZED ({early}), last_version AS MATERIALIZED ({card})
+SELECT '2026-03' AS report_month, '{metric}' AS metric, new_rows, 1 + (new_rows > 0)::INT AS run_no,
+       (SELECT count(*) FROM (FROM last_version EXCEPT FROM first_version)) AS changed_rows,
+       (SELECT coalesce(sum({total}), 0)::BIGINT FROM first_version) AS total_before,
+       (SELECT coalesce(sum({total}), 0)::BIGINT FROM last_version) AS total_after
+FROM (SELECT {late_rows} AS new_rows))"""
+    moved = dict(zip(_MONTHS[-1], dates))
+    return re.sub(r"20\d\d-\d\d(-\d\d)?", lambda found: moved.get(found[0], found[0]), march)
+
+
+RESTATED_CARDS = " UNION ALL ".join(
+    _restated(metric, dates) for metric in _REFRESHED for dates in _MONTHS
+)
+
+_COUNTED_ONCE = dict.fromkeys(
+    ("payment_transactions", "nps_responses"), "SELECT DISTINCT * EXCLUDE (loaded_at) FROM {}"
+) | {
+    "support_tickets": experience_sql.CURRENT_TICKETS.replace("support_tickets", "{}"),
+    "survey_responses": """FROM {} QUALIFY coalesce(response_id, '') = ''
+        OR row_seq = max(row_seq) OVER (PARTITION BY survey, response_id)""",
+}
+
+DEDUPLICATED_HEADLINES = _reading(
+    f"""
+SELECT 'revenue_mom' AS metric, period AS label, transactions AS item_count,
+       revenue::DOUBLE AS value
+FROM ({business_sql.REVENUE_MOM})
+UNION ALL
+SELECT 'top_categories', category, transactions, revenue FROM ({business_sql.TOP_CATEGORIES})
+UNION ALL
+SELECT 'tickets_by_reason', reason, tickets, avg_resolution_hours
+FROM ({experience_sql.TICKETS_BY_REASON})
+UNION ALL
+SELECT 'nps', NULL, responses, nps FROM ({experience_sql.NPS_OF_MONTH})
+UNION ALL
+SELECT 'response_time', survey, responses, mean_min FROM ({surveys_sql.RESPONSE_TIME})
+UNION ALL
+SELECT 'awareness', answer, responses, pct_total FROM ({surveys_sql.AWARENESS})
+""",
+    _COUNTED_ONCE,
+)
+
+
+def team_report_cards(themes: str = doubts_sql.KEYWORD_THEMES_CARD) -> str:
+    """The list of cards of the team's report, given the statement of its themes."""
+    return f"""
+WITH cards(place, section, title, row_count, series, series_sum) AS (
+    SELECT [1], 'business', 'Days', count(*), NULL, NULL FROM ({business_sql.DAILY_TRANSACTIONS})
+    UNION ALL
+    SELECT [2, card_no], 'product', survey, count(*), 'pct_easy,pct_neutral,pct_difficult',
+           sum(list_sum([pct_easy, pct_neutral, pct_difficult]))
+    FROM ({surveys_sql.EFFORT_CARDS}) GROUP BY card_no, survey
+    UNION ALL
+    SELECT [3], 'product', 'Minutes', count(*), 'mean_min', sum(mean_min)
+    FROM ({surveys_sql.RESPONSE_TIME})
+    UNION ALL
+    SELECT [4], 'product', 'Themes', count(*), NULL, NULL FROM ({themes})
+)
+SELECT row_number() OVER (ORDER BY place)::INT AS card_no, section, title, 'ok' AS status,
+       row_count, series, series_sum
+FROM cards
+"""
+
+
+TEAM_REPORT_CARDS = team_report_cards()

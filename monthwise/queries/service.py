@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.metrics import discovery
+from monthwise.period import Period
 from monthwise.plans import service as jobs
-from monthwise.queries.settings import AWARENESS_SURVEY, SURVEY_NAME_KEYWORDS, output_folder
+from monthwise.plans.publishing import Reports
+from monthwise.plans.service_report import report_from_service
+from monthwise.queries.settings import (
+    AWARENESS_SURVEY,
+    REPORT_MONTH,
+    SURVEY_NAME_KEYWORDS,
+    output_folder,
+)
 from monthwise.sources.tables import read_table, read_tables
 
 SPECS, PAGES, DEFINITIONS = "survey_specs", "survey_catalog_pages", "survey_definitions"
@@ -40,3 +48,23 @@ def survey_discovery(spark: SparkSession, source: str, output: str | None = None
     tables = read_tables(spark, source, SPECS, PAGES, DEFINITIONS)
     folder = output_folder(spark, output, "survey-configuration")
     return jobs.configure_surveys(*tables, AWARENESS_SURVEY, folder).drop("effort_scale")
+
+
+def survey_report_from_service(
+    spark: SparkSession,
+    source: str,
+    period: Period = REPORT_MONTH,
+    output: str | None = None,
+    configuration: DataFrame | None = None,
+) -> DataFrame:
+    """Publish survey cards from the zipped exports, finding answers by discovered question ids.
+
+    A ``configuration`` that was corrected by hand takes the place of the discovered one.
+    """
+    reports = Reports(spark, output_folder(spark, output, "service-report"))
+    if configuration is None:
+        tables = read_tables(spark, source, SPECS, PAGES, DEFINITIONS)
+        folder = (reports.root / "configuration").path
+        configuration = jobs.configure_surveys(*tables, AWARENESS_SURVEY, folder)
+    files = read_table(spark, source, "survey_export_files")
+    return report_from_service(files, configuration, AWARENESS_SURVEY, period, reports)

@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import SparkSession
 
+from monthwise.functions.scores import DIFFICULT, EASY, EFFORT_SCALE, NEUTRAL
 from monthwise.period import Period
 from monthwise.runtime.folders import scratch_folder
 
 REPORT_MONTH = Period(2026, 3)
 
+# The day at whose end it is decided which months can be published.
+DECISION_DAY = date(2026, 4, 18)
+
+# The pages from the simulator to a confirmed plan, and the time that a user has for them all.
+PLAN_FUNNEL = ("/simulator", "/simulator/result", "/pricing", "/pricing/confirm")
+FUNNEL_ALLOWANCE = timedelta(hours=24)
+
+# The surveys whose effort answers may be codes, and what those codes mean.
+EFFORT_SCALES = {
+    "checkout_codes": EFFORT_SCALE,
+    "plan_offers": {EASY: (5, 6, 7), NEUTRAL: (4,), DIFFICULT: (1, 2, 3)},
+}
+
 # The survey that asks whether respondents already knew the offer.
 AWARENESS_SURVEY = "plan_offers"
 

@@ -129,10 +129,13 @@ EFFORT_COUNTS = """
     count(*) FILTER (effort_class = 'Dificil') AS difficult,
     count(*) FILTER (effort_class = 'Sin clasificar') AS unclassified"""
 
-MENTIONS = f"""{VALID_RESPONSES}, asked AS (
+
+def mentions_where(condition: str) -> str:
+    """The mentions of the valid responses that meet a condition."""
+    return f"""{VALID_RESPONSES}, asked AS (
     SELECT *, coalesce(doubts_type, 'text') = 'text' AS is_text,
            string_split(doubts_answer, ',') AS parts
-    FROM valid_responses WHERE in_month AND doubts_column IN ('q1', 'q2', 'q2_6_text', 'q3')
+    FROM valid_responses WHERE {condition} AND doubts_column IN ('q1', 'q2', 'q2_6_text', 'q3')
 ), pieces AS (
     SELECT survey, row_seq, 'text' AS source, 1 AS place, doubts_answer AS piece
     FROM asked WHERE is_text
@@ -151,6 +154,9 @@ MENTIONS = f"""{VALID_RESPONSES}, asked AS (
 )"""
 
 
+MENTIONS = mentions_where("in_month")
+
+
 def sessions(keys: str) -> str:
     """Sessions of the table ``views`` per value of the keys."""
     return f"""marked AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,13 @@ from monthwise.metrics.responses import DISPLAY_ORDER, clean_responses
 from monthwise.operators import presentation
 from monthwise.operators.ordering import ranked
 from monthwise.period import Period
+from monthwise.plans.clean_store import CleanStore
+from monthwise.plans.publishing import Reports
+from monthwise.plans.report import add_card
 from monthwise.plans.responses import account_for_rejects
-from monthwise.queries.settings import AWARENESS_SURVEY, REPORT_MONTH, output_folder
+from monthwise.plans.service import store_effort_scales
+from monthwise.queries.settings import AWARENESS_SURVEY, EFFORT_SCALES, REPORT_MONTH, output_folder
+from monthwise.sources.stored import StoredTable, current_version
 from monthwise.sources.tables import read_tables
 
 
@@ -33,11 +40,47 @@ def survey_rejects(spark: SparkSession, source: str, output: str | None = None)
     return account_for_rejects(*survey_tables(spark, source), folder)
 
 
+def survey_response_store(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Keep the valid responses stored by month, and sum up each survey's months from the store.
+
+    The source is taken in three loads, and the second comes again, as after a retry.
+    """
+    responses, specs = survey_tables(spark, source)
+    stored = CleanStore(spark, output_folder(spark, output, "clean-responses"))
+    row_seq = F.col("row_seq")
+    first, last = (bound or 0 for bound in responses.agg(F.min(row_seq), F.max(row_seq)).first())
+    low, high = (first + (last - first) * third // 3 for third in (1, 2))
+    second = row_seq.between(low, high)
+    for load in (row_seq < low, second, row_seq > high, second):
+        stored.load(responses.where(load), specs)
+    return surveys.monthly_survey_figures(stored.responses, specs)
+
+
 def ces_trend(spark: SparkSession, source: str, period: Period = REPORT_MONTH) -> DataFrame:
     """Six months of each survey's Customer Effort Score."""
     return surveys.ces_trend(*survey_tables(spark, source), period)
 
 
+def effort_cards(
+    spark: SparkSession,
+    source: str,
+    period: Period = REPORT_MONTH,
+    output: str | None = None,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Add one effort card per survey to the month's report, reading codes by the survey's scale.
+
+    The scales are the table ``effort_scales`` beside the reports, which starts with the usual ones.
+    """
+    reports = Reports(spark, output_folder(spark, output, "reports"))
+    folder = reports.root / "effort_scales"
+    if current_version(folder) is None:
+        store_effort_scales(spark, EFFORT_SCALES, folder.path)
+    scales = StoredTable(spark, folder.path).read()
+    cards = surveys.effort_cards(*survey_tables(spark, source), period, scales, order)
+    return add_card(reports, period, "product", "effort_cards", cards)
+
+
 def effort_label_classes(spark: SparkSession, source: str) -> DataFrame:
     """Every effort label in use and its class, to spot unclassified or misread ones."""
     return surveys.effort_label_classes(*survey_tables(spark, source))

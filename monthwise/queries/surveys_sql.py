@@ -9,6 +9,7 @@ from monthwise.queries.shared_sql import (
     MENTIONS,
     STARTED_AT,
     VALID_RESPONSES,
+    mentions_where,
     month,
     percent,
     stripped,
@@ -33,18 +34,42 @@ SELECT survey,
 FROM survey_responses LEFT JOIN survey_specs USING (survey) GROUP BY 1, 2
 """
 
+_EFFORT_SHARES = f"""
+    ['ene', 'feb', 'mar', 'abr', 'may', 'jun', 'jul', 'ago', 'sep', 'oct', 'nov', 'dic']
+        [month[6:]::INT] AS month_label,
+    {percent("nullif(easy, 0)", "responses", half_even=True)} AS pct_easy,
+    {percent("nullif(neutral, 0)", "responses", half_even=True)} AS pct_neutral,
+    {percent("nullif(difficult, 0)", "responses", half_even=True)} AS pct_difficult"""
+
 CES_TREND = f"""
 WITH {VALID_RESPONSES}, counts AS (
     SELECT survey, {month("started_at")} AS month, {EFFORT_COUNTS}, count(*) AS responses
     FROM valid_responses WHERE in_trend AND effort_class <> 'Sin clasificar' GROUP BY 1, 2
 )
-SELECT survey, month,
-       ['ene', 'feb', 'mar', 'abr', 'may', 'jun', 'jul', 'ago', 'sep', 'oct', 'nov', 'dic']
-           [month[6:]::INT] AS month_label,
-       {percent("nullif(easy, 0)", "responses", half_even=True)} AS pct_easy,
-       {percent("nullif(neutral, 0)", "responses", half_even=True)} AS pct_neutral,
-       {percent("nullif(difficult, 0)", "responses", half_even=True)} AS pct_difficult, responses
-FROM counts
+SELECT survey, month, {_EFFORT_SHARES}, responses FROM counts
+"""
+
+EFFORT_CARDS = f"""
+WITH {VALID_RESPONSES}, scales(survey, classes) AS (
+    VALUES ('checkout_codes', ['Dificil', 'Dificil', 'Neutro', 'Facil', 'Facil']),
+           ('plan_offers', ['Dificil', 'Dificil', 'Dificil', 'Neutro', 'Facil', 'Facil', 'Facil'])
+), classified AS (
+    SELECT survey, {month("started_at")} AS month,
+           TRY_CAST(regexp_extract({stripped("effort_answer")}, '^[1-9]$') AS INT) AS code,
+           coalesce(classes[code], effort_class) AS effort_class
+    FROM valid_responses LEFT JOIN scales USING (survey)
+    WHERE in_trend AND coalesce(effort_column, 'q1') IN ('q1', 'q2', 'q2_6_text', 'q3')
+), counts AS (
+    SELECT survey, month, {EFFORT_COUNTS}, count(*) AS responses
+    FROM classified WHERE effort_class <> 'Sin clasificar' GROUP BY 1, 2
+)
+SELECT dense_rank() OVER (ORDER BY display_order, survey)::INT AS card_no, survey, month,
+       {_EFFORT_SHARES}, coalesce(responses, 0) AS responses,
+       CASE WHEN month IS NOT NULL THEN 'ok'
+            WHEN coalesce(sheet_tab, '') = '' THEN 'not_configured'
+            WHEN survey NOT IN (SELECT survey FROM classified) THEN 'no_responses'
+            ELSE 'no_valid_answers' END AS status
+FROM survey_specs LEFT JOIN counts USING (survey)
 """
 
 EFFORT_LABEL_CLASSES = f"""
@@ -127,3 +152,17 @@ WITH {VALID_RESPONSES}
 SELECT survey, {month("started_at")} AS month, list(seconds ORDER BY seconds) AS durations
 FROM valid_responses WHERE seconds IS NOT NULL GROUP BY ALL
 """
+
+_ON_ITS_CARDS = "started_at <= last_day(started_at) + INTERVAL 86399 SECOND"
+_MEDIAN_MICROS = f"median((seconds * 1e6)::BIGINT) FILTER ({_ON_ITS_CARDS})"
+
+MONTHLY_SURVEY_FIGURES = f"""
+WITH {mentions_where(_ON_ITS_CARDS)}
+SELECT * EXCLUDE (unclassified) FROM (
+    SELECT survey, {month("started_at")} AS month, count(*) AS responses, {EFFORT_COUNTS},
+           {_minutes(f"{_MEDIAN_MICROS} * 2", "2")} AS median_min,
+           coalesce(sum(raised), 0)::BIGINT AS mentions
+    FROM valid_responses
+    LEFT JOIN (SELECT row_seq, count(*) AS raised FROM mentions GROUP BY 1) USING (row_seq)
+    GROUP BY 1, 2)
+"""

@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from monthwise.queries import (
+    analysis,
+    analysis_sql,
     audits,
     audits_sql,
     business,
@@ -33,7 +35,11 @@ from tests.support import assert_matches_sql, database, physical_plan
 QUERIES = {
     reports.period_report_run: reports_sql.REPORT_CONTENTS,
     reports.period_report_rerun: reports_sql.DAILY_FIGURES_AFTER_RERUN,
+    reports.period_report_refresh: reports_sql.RESTATED_CARDS,
+    reports.period_report_deduplicated: reports_sql.DEDUPLICATED_HEADLINES,
+    reports.period_report_from_cards: reports_sql.TEAM_REPORT_CARDS,
     business.revenue_mom: business_sql.REVENUE_MOM,
+    business.revenue_bridge: business_sql.REVENUE_BRIDGE,
     business.top_categories: business_sql.TOP_CATEGORIES,
     business.daily_transactions: business_sql.DAILY_TRANSACTIONS,
     business.category_rank_moves: business_sql.CATEGORY_RANK_MOVES,
@@ -43,6 +49,7 @@ QUERIES = {
     business.custom_metric: business_sql.OPEN_ITEMS,
     experience.tickets_by_reason: experience_sql.TICKETS_BY_REASON,
     experience.ticket_resolution_times: experience_sql.TICKET_RESOLUTION_TIMES,
+    experience.ticket_backlog: experience_sql.TICKET_BACKLOG,
     experience.nps: experience_sql.NPS_OF_MONTH,
     experience.nps_mom: experience_sql.NPS_MOM,
     experience.nps_by_ticket_reason: experience_sql.NPS_BY_TICKET_REASON,
@@ -67,13 +74,16 @@ QUERIES = {
     campaigns.recipient_state_merge: campaigns_sql.RECIPIENT_STATES,
     clickstream.page_visits: clickstream_sql.PAGE_VISITS,
     clickstream.pricing_step_counts: clickstream_sql.PRICING_STEP_COUNTS,
+    clickstream.ordered_page_funnel: clickstream_sql.ORDERED_FUNNEL,
     clickstream.section_behaviour: clickstream_sql.SECTION_BEHAVIOUR,
     clickstream.visitor_retention: clickstream_sql.VISITOR_RETENTION,
     clickstream.visitor_identity_groups: clickstream_sql.VISITOR_IDENTITY_GROUPS,
     clickstream.page_moves: clickstream_sql.PAGE_MOVES,
     surveys.survey_clean_responses: surveys_sql.CLEAN_RESPONSES,
     surveys.survey_rejects: surveys_sql.RESPONSE_OUTCOMES,
+    surveys.survey_response_store: surveys_sql.MONTHLY_SURVEY_FIGURES,
     surveys.ces_trend: surveys_sql.CES_TREND,
+    surveys.effort_cards: surveys_sql.EFFORT_CARDS,
     surveys.effort_label_classes: surveys_sql.EFFORT_LABEL_CLASSES,
     surveys.response_time: surveys_sql.RESPONSE_TIME,
     surveys.awareness: surveys_sql.AWARENESS,
@@ -87,6 +97,7 @@ QUERIES = {
     doubts.choice_distribution: doubts_sql.CHOICE_DISTRIBUTION,
     doubts.theme_prompt_batches: doubts_sql.PROMPT_BATCHES,
     doubts.summarize_themes: doubts_sql.BATCH_THEMES,
+    doubts.model_themes_card: doubts_sql.KEYWORD_THEMES_CARD,
     doubts.parse_theme_replies: doubts_sql.REPLY_THEMES,
     doubts.theme_reply_audit: doubts_sql.REPLY_AUDIT,
     service.survey_catalog: service_sql.SURVEY_CATALOG,
@@ -94,8 +105,12 @@ QUERIES = {
     service.infer_question_roles: service_sql.QUESTION_ROLES,
     service.suggest_surveys: service_sql.SUGGESTED_SURVEYS,
     service.survey_discovery: service_sql.DISCOVERED_SURVEYS,
+    analysis.user_month_facts: analysis_sql.USER_MONTH_FACTS,
+    analysis.rate_change_significance: analysis_sql.RATE_CHANGES,
     audits.source_quality_audit: audits_sql.SOURCE_QUALITY,
     audits.load_completeness: audits_sql.LOAD_COMPLETENESS,
+    audits.period_publish_gate: audits_sql.PUBLISH_GATE,
+    audits.daily_volume_alerts: audits_sql.VOLUME_ALERTS,
     audits.survey_repeat_audit: audits_sql.REPEATED_RESPONSES,
     audits.user_key_match_audit: audits_sql.USER_KEY_MATCH,
     streams.stream_daily_transactions: streams_sql.DAILY_TRANSACTIONS,
