@@ -22,16 +22,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import Batches, list_array, offsets_of, places_within, text_chunks
-from monthwise.llm.word_classes import exchange_classes
-from monthwise.llm.word_profiles import PACKED, Layout, bigram_entries, neighbour_lists
+from monthwise.llm.word_classes import Clustering, exchange_classes, first_clustering
+from monthwise.llm.word_profiles import PACKED, Layout, bigram_entries
 from monthwise.operators.ordering import accumulate
 from monthwise.runtime.folders import Workspace, materialize
+from monthwise.runtime.session import temporary_settings
+from monthwise.runtime.sizing import broadcast_if_small
 
 _ENDING_LETTERS = 3
 _ENDING_GROUPS = 2048
 
 # Text that a task counts at a time. More of it leaves fewer rows for Spark to add up.
 _COUNTED_BYTES = 8 << 20
+_BOUNDED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_COUNTED_BYTES)}
+
+# Spark's row ids hold the row's place in so many low bits, and its partition above them.
+_PLACE_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -103,10 +109,24 @@ def _count_bigrams(batches: Batches, layout: Layout) -> Batches:
             yield bigram_entries(words, layout)
 
 
-def _neighbours(
+def _numbered_words(texts: DataFrame, work: Workspace) -> DataFrame:
+    """Every ``word`` with its count ``n`` and its ``number`` by falling count, from one sort."""
+    counted = texts.mapInArrow(_count_words, "word string, n bigint")
+    counts = work.store(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    in_order = counts.orderBy(F.desc("n"), F.xxhash64("word"), "word")
+    placed = work.store(in_order.withColumn("id", F.monotonically_increasing_id()))
+    work.release(counts)
+    parted = placed.withColumn("part", F.shiftright("id", _PLACE_BITS))
+    starts = accumulate(work.store(parted.groupBy("part").count()), [], ["part"], ["count"])
+    number = F.col("count_before") + F.col("id") % (1 << _PLACE_BITS)
+    joined = parted.join(broadcast_if_small(work.store(starts)), "part")
+    return joined.select("word", "n", number.alias("number"))
+
+
+def _unclustered(
     texts: DataFrame, numbered: DataFrame, lexicon: Lexicon, layout: Layout, work: Workspace
-) -> DataFrame:
-    """The stored bigrams of all words. Those outside the lexicon get their numbers by a join."""
+) -> Clustering:
+    """Store the bigrams of all words. Those outside the lexicon get their numbers by a join."""
     schema = "stream binary, rare array<string>"
     split = texts.mapInArrow(partial(_streams, lexicon=lexicon), schema)
     streams = work.store(split.withColumn("chunk", F.monotonically_increasing_id()))
@@ -117,11 +137,12 @@ def _neighbours(
         .groupBy("chunk")
         .agg(F.collect_list(F.struct("place", "number")).alias("rare"))
     )
-    joined = streams.drop("rare").join(rare.hint("merge"), "chunk", "left")
-    entries = joined.mapInArrow(partial(_count_bigrams, layout=layout), PACKED)
-    lists = work.store(neighbour_lists(entries))
+    joined = work.store(streams.drop("rare").join(rare.hint("merge"), "chunk", "left"))
     work.release(streams)
-    return lists
+    entries = joined.mapInArrow(partial(_count_bigrams, layout=layout), PACKED)
+    start = first_clustering(entries, layout, work)
+    work.release(joined)
+    return start
 
 
 def _words_by_ending(vocabulary: DataFrame, n_classes: int) -> np.ndarray:
@@ -151,24 +172,17 @@ def fit_class_model(
     is about that share of the training perplexity. Give ``exchange_steps`` to stop it sooner.
     """
     texts = training.select("text")
-    with Workspace() as work:
-        counted = texts.mapInArrow(_count_words, "word string, n bigint")
-        counts = work.store(counted.groupBy("word").agg(F.sum("n").alias("n")))
-        order = [F.desc("n"), "draw", "word"]
-        drawn = counts.withColumns({"draw": F.xxhash64("word"), "one": F.lit(1)})
-        ranks = accumulate(drawn, [], order, ["one"])
-        numbered = work.store(ranks.select("word", "n", F.col("one_before").alias("number")))
-        work.release(counts)
+    with Workspace() as work, temporary_settings(texts.sparkSession, _BOUNDED_BATCHES):
+        numbered = _numbered_words(texts, work)
         common = F.col("number") < broadcast_words
         top = numbered.where(common).toArrow().sort_by("number")
         lexicon = Lexicon(top["word"].combine_chunks(), top["n"].to_numpy())
 
         n_words, n_tokens = numbered.agg(F.count("*"), F.sum("n")).first()
         layout = Layout.of(n_classes, n_words, n_tokens or 0)
-        lists = _neighbours(texts, numbered, lexicon, layout, work)
-        members, transitions = exchange_classes(lists, layout, work, tolerance, exchange_steps)
-        work.release(lists)
-        vocabulary = materialize(numbered.join(members, "number"))
+        start = _unclustered(texts, numbered, lexicon, layout, work)
+        found = exchange_classes(start, tolerance, exchange_steps)
+        vocabulary = materialize(numbered.join(found.members(), "number"))
 
     by_ending = _words_by_ending(vocabulary, n_classes)
     class_words = by_ending.sum(axis=0)
@@ -176,7 +190,7 @@ def fit_class_model(
     unseen = (by_ending + class_words / (n_words + 1)).argmax(axis=1)
     known = vocabulary.where(common).select("number", "word_class").toArrow().sort_by("number")
     classes = np.concatenate([known["word_class"].to_numpy(), unseen]).astype(layout.class_type)
-    return ClassModel(vocabulary.drop("number"), lexicon, classes, transitions, class_words)
+    return ClassModel(vocabulary.drop("number"), lexicon, classes, found.table, class_words)
 
 
 def transition_probabilities(counts: np.ndarray, unigram_share: float) -> np.ndarray:
@@ -257,11 +271,9 @@ def score_texts(
         "n_common bigint, classes binary, emitted double, added_one double, "
         "rare array<struct<place: bigint, word: string>>"
     )
-    local = materialize(
-        docs.select("doc_id", "text")
-        .mapInArrow(local_sums, schema)
-        .withColumn("row_no", F.monotonically_increasing_id())
-    )
+    with temporary_settings(docs.sparkSession, _BOUNDED_BATCHES):
+        sums = docs.select("doc_id", "text").mapInArrow(local_sums, schema)
+        local = materialize(sums.withColumn("row_no", F.monotonically_increasing_id()))
     # Hot words are all in the lexicon, so those that are joined here spread evenly.
     rare = (
         local.select("row_no", F.inline("rare"))

@@ -12,20 +12,35 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import Batches, scramble
-from monthwise.llm.word_profiles import Layout, Profiles, class_profiles, unpacked
+from monthwise.llm.batches import Batches
+from monthwise.llm.word_contexts import (
+    BOTH_WAYS,
+    FORWARD,
+    count_transitions,
+    profile_blocks,
+    read_contexts,
+    word_contexts,
+)
+from monthwise.llm.word_profiles import (
+    TURNS,
+    Layout,
+    Profiles,
+    class_profiles,
+    neighbour_lists,
+    turns_of,
+    unpacked,
+)
 from monthwise.runtime.folders import Workspace
 
 log = logging.getLogger(__name__)
 
-# Each word draws one of this many turns, and a step frees the words of consecutive turns.
-_TURNS = 1 << 16
-
 _WORDS_AT_ONCE = 1024
 _PAGES = "page bigint, classes binary"
+_MEMBERS = "number bigint, word_class bigint"
 
 
 def transition_counts(profiles: DataFrame, n_classes: int) -> np.ndarray:
@@ -92,28 +107,85 @@ def move_gains(table: np.ndarray, profiles: Profiles) -> np.ndarray:
     return gains
 
 
+def _best_classes(table: np.ndarray, profiles: Profiles) -> np.ndarray:
+    """Each word's best class; its own, unless another gains more than rounding errors could."""
+    gains, rounding = move_gains(table, profiles), 1e-14 * _n_log_n(table.sum())
+    return np.where(gains.max(axis=1) > rounding, gains.argmax(axis=1), profiles.classes)
+
+
+def _first_classes(words: np.ndarray, layout: Layout) -> np.ndarray:
+    return np.minimum(words, layout.n_classes - 1).astype(layout.class_type)
+
+
+def _local_transitions(batches: Batches, page: Broadcast, n_classes: int) -> Batches:
+    counted = (count_transitions(some, page.value, n_classes) for some in read_contexts(batches))
+    yield pa.record_batch({"cells": [sum(counted, np.zeros(n_classes**2, np.int64))]})
+
+
+def _local_moves(batches: Batches, page: Broadcast, table: np.ndarray, turns: range) -> Batches:
+    """The words of these ``turns`` that are better off in another class, and those classes."""
+    for context in read_contexts(batches):
+        blocks = profile_blocks(context, page.value, len(table), _WORDS_AT_ONCE)
+        best = np.concatenate([_best_classes(table, some) for some in blocks])
+        words = context["words"].astype(np.int32)
+        drawn = turns_of(words)
+        moving = (best != page.value[words]) & (drawn >= turns.start) & (drawn < turns.stop)
+        yield pa.record_batch({"words": [words[moving]], "classes": [np.int32(best[moving])]})
+
+
+def _local_members(batches: Batches, page: Broadcast) -> Batches:
+    for context in read_contexts(batches):
+        words = context["words"].astype(np.int64)
+        yield pa.record_batch({"number": words, "word_class": np.int64(page.value[words])})
+
+
+class _OnePage:
+    """The classes of all words as one broadcast page. A step brings back only the moves."""
+
+    def __init__(self, contexts: DataFrame, n_classes: int, classes: np.ndarray) -> None:
+        self._contexts, self._classes = contexts, classes
+        self._page = contexts.sparkSession.sparkContext.broadcast(classes)
+        count = partial(_local_transitions, page=self._page, n_classes=n_classes)
+        counted = contexts.select(*FORWARD).mapInArrow(count, "cells array<bigint>")
+        self.table = transition_counts(counted, n_classes)
+
+    def exchanged(self, turns: range) -> _OnePage:
+        in_turn = (F.col("last_turn") >= turns.start) & (F.col("first_turn") < turns.stop)
+        propose = partial(_local_moves, page=self._page, table=self.table, turns=turns)
+        free = self._contexts.where(in_turn).select(*BOTH_WAYS)
+        moves = free.mapInArrow(propose, "words array<int>, classes array<int>").toArrow()
+        words, chosen = (column.combine_chunks().flatten().to_numpy() for column in moves.columns)
+        classes = self._classes.copy()
+        classes[words] = chosen
+        return _OnePage(self._contexts, len(self.table), classes)
+
+    def members(self) -> DataFrame:
+        listed = partial(_local_members, page=self._page)
+        return self._contexts.select("words").mapInArrow(listed, _MEMBERS)
+
+    def release(self) -> None:
+        self._page.destroy()
+
+
 def _first_pages(batches: Batches, layout: Layout) -> Batches:
     for batch in batches:
         for page in batch["id"].to_pylist():
             words = page * layout.page_words + np.arange(layout.page_words)
-            classes = np.minimum(words, layout.n_classes - 1).astype(layout.class_type)
+            classes = _first_classes(words, layout)
             yield pa.record_batch({"page": [page], "classes": [classes.tobytes()]})
 
 
 def _moves(batches: Batches, layout: Layout, table: np.ndarray, turns: range) -> Batches:
     """Parts of pages, in which the words of these ``turns`` have taken their best class."""
-    rounding = 1e-14 * _n_log_n(table.sum())
     for _, keys, counts in unpacked(batches):
         everyone, words = Profiles.of(keys, counts, len(table)), keys // (4 * len(table))
-        drawn = scramble(words.astype(np.uint64)) & np.uint64(_TURNS - 1)
+        drawn = turns_of(words)
         free = np.flatnonzero((drawn >= turns.start) & (drawn < turns.stop))
         classes = everyone.classes.astype(layout.class_type)
         cuts = np.flatnonzero(np.diff(words[free], prepend=-1))[::_WORDS_AT_ONCE]
         for part in np.split(free, cuts)[1:]:
             some = Profiles.of(keys[part], counts[part], len(table))
-            gains = move_gains(table, some)
-            best = np.where(gains.max(axis=1) > rounding, gains.argmax(axis=1), some.classes)
-            classes[np.searchsorted(everyone.words, some.words)] = best
+            classes[np.searchsorted(everyone.words, some.words)] = _best_classes(table, some)
         pages, places = np.divmod(everyone.words, layout.page_words)
         packed = {"places": [places.astype(np.uint32).tobytes()], "classes": [classes.tobytes()]}
         yield pa.record_batch({"page": pages[:1]} | packed)
@@ -130,53 +202,73 @@ def _whole_pages(batches: Batches, layout: Layout) -> Batches:
         yield pa.record_batch({"page": [number], "classes": [page.tobytes()]})
 
 
-def _exchanged(profiles: DataFrame, layout: Layout, table: np.ndarray, turns: range) -> DataFrame:
-    propose = partial(_moves, layout=layout, table=table, turns=turns)
-    parts = profiles.drop("cells").mapInArrow(propose, "page bigint, places binary, classes binary")
-    return parts.repartition("page").mapInArrow(partial(_whole_pages, layout=layout), _PAGES)
-
-
 def _memberships(batches: Batches, n_classes: int) -> Batches:
     for _, keys, counts in unpacked(batches):
         found = Profiles.of(keys, counts, n_classes)
         yield pa.record_batch({"number": found.words, "word_class": found.classes})
 
 
-def exchange_classes(
-    lists: DataFrame, layout: Layout, work: Workspace, tolerance: float, steps: int | None
-) -> tuple[DataFrame, np.ndarray]:
-    """Each word's ``number`` and ``word_class``, read from ``work``, and the transition counts.
+class _ManyPages:
+    """The classes of any number of words as a table. A step joins it and stores all profiles."""
+
+    def __init__(self, lists: DataFrame, layout: Layout, work: Workspace, pages: DataFrame) -> None:
+        self._lists, self._layout, self._work = lists, layout, work
+        self._profiles = work.store(class_profiles(lists, pages, layout))
+        self.table = transition_counts(self._profiles, layout.n_classes)
+
+    def exchanged(self, turns: range) -> _ManyPages:
+        layout, schema = self._layout, "page bigint, places binary, classes binary"
+        propose = partial(_moves, layout=layout, table=self.table, turns=turns)
+        parts = self._profiles.drop("cells").mapInArrow(propose, schema)
+        pages = parts.repartition("page").mapInArrow(partial(_whole_pages, layout=layout), _PAGES)
+        return _ManyPages(self._lists, layout, self._work, pages)
+
+    def members(self) -> DataFrame:
+        listed = partial(_memberships, n_classes=self._layout.n_classes)
+        return self._profiles.drop("cells").mapInArrow(listed, _MEMBERS)
+
+    def release(self) -> None:
+        self._work.release(self._profiles)
+
+
+Clustering = _OnePage | _ManyPages
+
+
+def first_clustering(entries: DataFrame, layout: Layout, work: Workspace) -> Clustering:
+    """From ``bigram_entries``: the commonest words alone in their classes, and the rest in one."""
+    if layout.n_pages <= 1:
+        classes = _first_classes(np.arange(layout.n_words), layout)
+        return _OnePage(work.store(word_contexts(entries, layout)), layout.n_classes, classes)
+    numbers = entries.sparkSession.range(layout.n_pages)
+    pages = numbers.mapInArrow(partial(_first_pages, layout=layout), _PAGES)
+    return _ManyPages(work.store(neighbour_lists(entries)), layout, work, pages)
+
+
+def exchange_classes(current: Clustering, tolerance: float, steps: int | None) -> Clustering:
+    """The clustering improved, with its transition counts as ``table`` and its ``members()``.
 
     Sweeps over all words repeat until one gains at most ``tolerance`` nats per token, or for so
     many ``steps`` if given. In each step up to half of the words may move. Their moves can work
     against each other; such a step is undone and tried again with half as many words. The result
-    does not depend on partitioning.
+    depends neither on partitioning nor on the number of pages.
     """
-
-    def counted(pages: DataFrame) -> tuple[DataFrame, np.ndarray]:
-        stored = work.store(class_profiles(lists, pages, layout))
-        return stored, transition_counts(stored, layout.n_classes)
-
-    numbers = lists.sparkSession.range(layout.n_pages)
-    profiles, table = counted(numbers.mapInArrow(partial(_first_pages, layout=layout), _PAGES))
-    turn, width, taken, undone, at_start = 0, _TURNS // 2, 0, 0, log_likelihood(table)
+    turn, width, taken, undone, at_start = 0, TURNS // 2, 0, 0, log_likelihood(current.table)
     while steps is None or taken < steps:
-        turns = range(turn, min(turn + width, _TURNS))
-        moved, new_table = counted(_exchanged(profiles, layout, table, turns))
-        better = log_likelihood(new_table) > log_likelihood(table)
-        work.release(profiles if better else moved)
+        turns, table = range(turn, min(turn + width, TURNS)), current.table
+        moved = current.exchanged(turns)
+        better = log_likelihood(moved.table) > log_likelihood(table)
+        (current if better else moved).release()
         taken += 1
         if better:
-            profiles, table = moved, new_table
-        elif (new_table != table).any() and len(turns) > 1:
+            current = moved
+        elif (moved.table != table).any() and len(turns) > 1:
             width, undone = len(turns) // 2, undone + 1
             continue
-        turn, width = turns.stop % _TURNS, min(2 * width, _TURNS // 2)
+        turn, width = turns.stop % TURNS, min(2 * width, TURNS // 2)
         if turn == 0:
-            gain = (log_likelihood(table) - at_start) / max(table.sum(), 1)
+            gain = (log_likelihood(current.table) - at_start) / max(table.sum(), 1)
             log.info("sweep gained %.5f nats per token; %d steps, %d undone", gain, taken, undone)
             if gain <= tolerance:
                 break
-            at_start = log_likelihood(table)
-    listed = partial(_memberships, n_classes=layout.n_classes)
-    return profiles.drop("cells").mapInArrow(listed, "number bigint, word_class bigint"), table
+            at_start = log_likelihood(current.table)
+    return current

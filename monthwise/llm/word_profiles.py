@@ -25,8 +25,11 @@ PACKED = "shelf bigint, keys binary, counts binary"
 # Where a neighbour stands. Every word is its own neighbour, as often as it follows itself.
 AFTER, BEFORE, ITSELF = range(3)
 
+# Each word has one of this many turns, and a step frees the words of consecutive turns.
+TURNS = 1 << 16
+
 _PAGE_BITS = 20
-_MIN_STRIPES, _STRIPE_TOKENS = 32, 1 << 22
+_MIN_STRIPES, _STRIPE_TOKENS = 32, 1 << 20
 _ROW_ENTRIES, _ENTRIES_AT_ONCE = 1 << 18, 1 << 21
 
 Entries = tuple[np.ndarray, np.ndarray]
@@ -34,7 +37,10 @@ Entries = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Layout:
-    """How words are dealt over pages, and each page's entries over stripes, to make shelves."""
+    """How words are dealt over pages, and each page's entries over stripes, to make shelves.
+
+    If the classes of all words pass the size check for a broadcast, they make one page.
+    """
 
     n_classes: int
     n_words: int
@@ -44,7 +50,8 @@ class Layout:
     @classmethod
     def of(cls, n_classes: int, n_words: int, n_tokens: int) -> Layout:
         stripes = max(1 << (n_tokens // _STRIPE_TOKENS).bit_length(), _MIN_STRIPES)
-        return cls(n_classes, n_words, min(_PAGE_BITS, n_words.bit_length()), stripes)
+        is_small = n_words * np.min_scalar_type(n_classes - 1).itemsize <= sizing.SMALL_BYTES
+        return cls(n_classes, n_words, n_words.bit_length() if is_small else _PAGE_BITS, stripes)
 
     @property
     def page_words(self) -> int:
@@ -64,6 +71,12 @@ class Layout:
         return pages * self.stripes + (words & (np.array(stripes) - 1)[pages])
 
 
+def turns_of(words: np.ndarray) -> np.ndarray:
+    """The words' lowest bits in reverse, so that the words of a stripe have consecutive turns."""
+    bits = TURNS.bit_length() - 1
+    return sum((words >> place & 1) << (bits - 1 - place) for place in range(bits))
+
+
 def _summed(parts: list[Entries]) -> Entries:
     keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys)
@@ -74,7 +87,9 @@ def _summed(parts: list[Entries]) -> Entries:
 
 def _row(shelf: int, keys: np.ndarray, counts: np.ndarray) -> dict:
     narrow = counts.astype(np.min_scalar_type(counts.max()))
-    return {"shelf": int(shelf), "keys": keys.tobytes(), "counts": narrow.tobytes()}
+    # All first bytes, then all second ones, and so on: sorted keys compress far better that way.
+    planes = keys.view(np.uint8).reshape(-1, 8).T
+    return {"shelf": int(shelf), "keys": planes.copy().tobytes(), "counts": narrow.tobytes()}
 
 
 def unpacked(batches: Batches) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
@@ -82,7 +97,8 @@ def unpacked(batches: Batches) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
     for batch in batches:
         for n in range(len(batch)):
             (row,) = batch.slice(n, 1).to_pylist()
-            keys = np.frombuffer(row["keys"], np.int64)
+            planes = np.frombuffer(row["keys"], np.uint8).reshape(8, -1)
+            keys = np.column_stack(planes).view(np.int64).ravel()
             yield row, keys, np.frombuffer(row["counts"], f"u{len(row['counts']) // len(keys)}")
 
 
@@ -106,7 +122,15 @@ def _merged(batches: Batches, whole: bool) -> Iterator[tuple[int, np.ndarray, np
         yield shelf, *_summed(parts)
 
 
-def _by_shelf(entries: DataFrame) -> DataFrame:
+def whole_words(batches: Batches, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each shelf's entries added up, in parts that divide no word, which has ``width`` keys."""
+    for shelf, keys, counts in _merged(batches, whole=True):
+        cuts = np.unique(np.searchsorted(keys, keys[::_ROW_ENTRIES] // width * width))
+        for start, end in pairwise([*cuts, len(keys)]):
+            yield shelf, keys[start:end], counts[start:end]
+
+
+def by_shelf(entries: DataFrame) -> DataFrame:
     return entries.repartition("shelf").sortWithinPartitions("shelf")
 
 
@@ -142,7 +166,7 @@ def _compact(batches: Batches) -> Batches:
 
 def neighbour_lists(entries: DataFrame) -> DataFrame:
     """The rows of ``bigram_entries``, merged into fewer and fuller ones."""
-    return _by_shelf(entries).mapInArrow(_compact, PACKED)
+    return by_shelf(entries).mapInArrow(_compact, PACKED)
 
 
 def _count_classes(batches: Batches, layout: Layout) -> Batches:
@@ -154,13 +178,9 @@ def _count_classes(batches: Batches, layout: Layout) -> Batches:
 
 
 def _profiles(batches: Batches, n_classes: int) -> Batches:
-    width = 4 * n_classes
-    for shelf, keys, counts in _merged(batches, whole=True):
-        cuts = np.unique(np.searchsorted(keys, keys[::_ROW_ENTRIES] // width * width))
-        for start, end in pairwise([*cuts, len(keys)]):
-            part = keys[start:end], counts[start:end]
-            cells = Profiles.of(*part, n_classes).transitions(n_classes).ravel()
-            yield pa.RecordBatch.from_pylist([_row(shelf, *part) | {"cells": cells}])
+    for shelf, *part in whole_words(batches, 4 * n_classes):
+        cells = Profiles.of(*part, n_classes).transitions(n_classes).ravel()
+        yield pa.RecordBatch.from_pylist([_row(shelf, *part) | {"cells": cells}])
 
 
 def class_profiles(lists: DataFrame, pages: DataFrame, layout: Layout) -> DataFrame:
@@ -169,15 +189,12 @@ def class_profiles(lists: DataFrame, pages: DataFrame, layout: Layout) -> DataFr
     A row's ``cells`` are its part of the transition counts.
     """
     page = F.expr(f"shelf div {layout.stripes}")
-    if layout.n_words * layout.class_type.itemsize <= sizing.SMALL_BYTES:
-        joined = lists.withColumn("page", page).join(F.broadcast(pages), "page")
-    else:
-        shelves = lists.select("shelf").distinct().withColumn("page", page)
-        copies = pages.join(shelves.hint("shuffle_hash"), "page")
-        joined = lists.join(copies.hint("merge"), "shelf")
+    shelves = lists.select("shelf").distinct().withColumn("page", page)
+    copies = pages.join(shelves.hint("shuffle_hash"), "page")
+    joined = lists.join(copies.hint("merge"), "shelf")
     counted = joined.mapInArrow(partial(_count_classes, layout=layout), PACKED)
     merge = partial(_profiles, n_classes=layout.n_classes)
-    return _by_shelf(counted).mapInArrow(merge, f"{PACKED}, cells array<bigint>")
+    return by_shelf(counted).mapInArrow(merge, f"{PACKED}, cells array<bigint>")
 
 
 @dataclass(frozen=True)

@@ -123,6 +123,15 @@ def test_scores_of_odd_rows_match_plain_python(spark, request, monkeypatch, larg
     assert not found
 
 
+def test_classes_are_the_same_on_one_page_and_on_many(spark, request, monkeypatch):
+    prose = Prose()
+    docs = documents(spark, [(n, prose.text(100)) for n in range(50)])
+    on_one = rows(fit_class_model(docs, n_classes=6, exchange_steps=3).vocabulary)
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(word_profiles, "_PAGE_BITS", 9)
+    assert rows(fit_class_model(docs, n_classes=6, exchange_steps=3).vocabulary) == on_one
+
+
 def test_empty_tables(spark):
     model = fit_class_model(documents(spark, []), exchange_steps=1)
     assert score_texts(documents(spark, []), model).count() == 0
