@@ -33,7 +33,7 @@ _ENDING_LETTERS = 3
 _ENDING_GROUPS = 2048
 
 # Text that a task counts at a time. More of it leaves fewer rows for Spark to add up.
-_COUNTED_BYTES = 8 << 20
+_COUNTED_BYTES = 4 << 20
 _BOUNDED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_COUNTED_BYTES)}
 
 # Spark's row ids hold the row's place in so many low bits, and its partition above them.
@@ -84,6 +84,8 @@ def _tokens(batches: Batches) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.nda
         pieces = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
         encoded, counts = pieces.flatten().dictionary_encode(), pc.list_value_length(pieces)
         yield chunk, encoded.dictionary, encoded.indices.to_numpy(), counts.to_numpy()
+    # The worker lives on, and its next task may need this memory for numpy instead.
+    pa.default_memory_pool().release_unused()
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -106,7 +108,7 @@ def _count_bigrams(batches: Batches, layout: Layout) -> Batches:
             words = np.frombuffer(stream.as_buffer(), np.int32).astype(np.int64)
             places, numbers = map(np.asarray, batch["rare"].slice(n, 1).flatten().flatten())
             words[words < 0] = numbers[np.argsort(places)][-1 - words[words < 0]]
-            yield bigram_entries(words, layout)
+            yield from bigram_entries(words, layout)
 
 
 def _numbered_words(texts: DataFrame, work: Workspace) -> DataFrame:

@@ -30,7 +30,7 @@ TURNS = 1 << 16
 
 _PAGE_BITS = 20
 _MIN_STRIPES, _STRIPE_TOKENS = 32, 1 << 20
-_ROW_ENTRIES, _ENTRIES_AT_ONCE = 1 << 18, 1 << 21
+_ROW_ENTRIES, _ENTRIES_AT_ONCE = 1 << 18, 1 << 19
 
 Entries = tuple[np.ndarray, np.ndarray]
 
@@ -113,7 +113,7 @@ def _merged(batches: Batches, whole: bool) -> Iterator[tuple[int, np.ndarray, np
     for shelf, rows in groupby(unpacked(batches), lambda found: found[0]["shelf"]):
         parts, waiting = [], 0
         for _, keys, counts in rows:
-            if waiting >= _ENTRIES_AT_ONCE:
+            if waiting >= _ENTRIES_AT_ONCE and waiting >= len(parts[0][0]):
                 parts, waiting = [_summed(parts)], 0
                 if not whole:
                     yield shelf, *parts.pop()
@@ -134,27 +134,23 @@ def by_shelf(entries: DataFrame) -> DataFrame:
     return entries.repartition("shelf").sortWithinPartitions("shelf")
 
 
-def bigram_entries(words: np.ndarray, layout: Layout) -> pa.RecordBatch:
-    """The bigrams of a stream of word numbers, from both sides. The first follows the last."""
-    previous = np.roll(words, 1)
-    loops = previous == words
-    left, right = previous[~loops], words[~loops]
-
-    def key(word: np.ndarray, side: int, neighbour: np.ndarray) -> np.ndarray:
-        return (word << 2 | side) << layout.page_bits | neighbour & (layout.page_words - 1)
-
-    # The neighbour's page leads the key while equal entries are added up.
-    shift = layout.n_words.bit_length() + 2 + layout.page_bits
-    if layout.n_pages << shift >= 1 << 63:
+def bigram_entries(words: np.ndarray, layout: Layout) -> Batches:
+    """The bigrams of a stream of word numbers, one side at a time. The first follows the last."""
+    bits = layout.n_words.bit_length()
+    if 2 * bits > 62:
         raise ValueError(f"{layout.n_words} different words do not fit in 64-bit bigram keys")
-    sides = [(left, AFTER, right), (right, BEFORE, left)]
-    paged = [side[2] >> layout.page_bits << shift | key(*side) for side in sides]
-    keys, counts = np.unique(np.concatenate(paged), return_counts=True)
-    distinct, repeats = _summed([(words, loops)])
-    pages = np.concatenate([keys >> shift, distinct >> layout.page_bits])
-    keys = np.concatenate([keys & ((1 << shift) - 1), key(distinct, ITSELF, distinct)])
-    shelves = layout.shelves(pages, keys >> (layout.page_bits + 2))
-    return _shelved(shelves, keys, np.concatenate([counts, repeats]))
+
+    def filed(word: np.ndarray, side: int, neighbour: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        keys = (word << 2 | side) << layout.page_bits | neighbour & (layout.page_words - 1)
+        return _shelved(layout.shelves(neighbour >> layout.page_bits, word), keys, n)
+
+    for side, step in ((AFTER, -1), (BEFORE, 1)):
+        pairs, counts = np.unique(words << bits | np.roll(words, step), return_counts=True)
+        owners, others = np.divmod(pairs, 1 << bits)
+        if (apart := owners != others).any():
+            yield filed(owners[apart], side, others[apart], counts[apart])
+    starts = np.flatnonzero(np.diff(owners, prepend=-1))
+    yield filed(owners[starts], ITSELF, owners[starts], np.add.reduceat(counts * ~apart, starts))
 
 
 def _compact(batches: Batches) -> Batches:
