@@ -1,6 +1,6 @@
 """Turning chat data in many layouts into one list of turns.
 
-Each JSON record's nested field paths are hashed into a fingerprint, and the fingerprint selects
+Each record's nested field paths are hashed into a fingerprint, and the fingerprint selects
 the declaration that says where its roles and texts are.
 """
 
@@ -13,19 +13,44 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from monthwise.functions.columns import let
 from monthwise.llm.expressions import or_empty, record
 from monthwise.llm.rows import with_fields
 
+# Spark's quick JSON parser gives up on a string of more than 20 million UTF-16 units.
+_QUICKLY_PARSED_BYTES = 20_000_000
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false"}
+
+# The most that one of Spark's variant values can hold.
+MAX_RECORD_BYTES = 128 << 20
+
 
 def turn(role: Column, text: Column) -> Column:
     """A canonical turn. A null role or text is empty."""
     return record(role=or_empty(role), text=or_empty(text))
 
 
+def _scalar(value: Column) -> Column:
+    """A variant as text, or null for a container, whose JSON is nothing that anyone said."""
+    is_container = F.substring_index(F.schema_of_variant(value), "<", 1).isin("OBJECT", "ARRAY")
+    return F.when(~is_container, value.cast("string"))
+
+
 def _string_at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, f"$.{path}", "string")
+    return _scalar(F.try_variant_get(value, f"$.{path}", "variant"))
+
+
+def _content_at(message: Column, path: str) -> Column:
+    """A message's text: a string, an object with a ``text``, or a list of such parts in order."""
+
+    def said(part: Column) -> Column:
+        return F.coalesce(_scalar(part), _string_at(part, "text"))
+
+    parts = F.transform(F.try_variant_get(message, f"$.{path}", "array<variant>"), said)
+    content = F.try_variant_get(message, f"$.{path}", "variant")
+    return F.coalesce(said(content), F.array_join(parts, ""))
 
 
 def _entry(names: Mapping[str, str], name: Column) -> Column:
@@ -78,7 +103,7 @@ class Messages:
         def convert(message: Column) -> Column:
             role = _string_at(message, self.role)
             canonical = F.coalesce(_entry(self.role_names, role), role)
-            return turn(canonical, _string_at(message, self.text))
+            return turn(canonical, _content_at(message, self.text))
 
         return F.transform(F.try_variant_get(document, f"$.{self.path}", "array<variant>"), convert)
 
@@ -149,22 +174,41 @@ def _layout_names(layouts: Sequence[Layout]) -> dict[str, str]:
     return names
 
 
+def _as_variant(records: DataFrame) -> tuple[Column, Column]:
+    """Each ``record`` as a variant, and the reason if that is null."""
+    if not isinstance(records.schema["record"].dataType, StringType):
+        return F.to_variant_object("record"), F.lit("not_json")
+    size, wrapped = F.octet_length("record"), F.concat(F.lit('{"it":'), "record", F.lit("}"))
+    parsed = F.when(size <= _QUICKLY_PARSED_BYTES, F.try_parse_json("record")).when(
+        size <= MAX_RECORD_BYTES, F.from_json(wrapped, "it variant", _ANY_LENGTH)["it"]
+    )
+    return parsed, F.when(size > MAX_RECORD_BYTES, "too_long").otherwise("not_json")
+
+
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Every row, with the conversation in its JSON ``record`` as ``turns`` of role and text.
+    """Every row, with the conversation in its ``record`` as ``turns`` of role and text.
 
+    The record is JSON text, or a nested column of structs, maps and arrays.
     ``field_paths`` lists the record's paths, as deep as any layout reads. ``fingerprint`` hashes
     those that some layout reads, so ids and other metadata do not matter, nor does field order.
     ``layout`` names the declaration that it selects. Nothing is shuffled.
 
-    A record that is null, is not JSON, repeats a key, has an empty list of messages, or mixes the
-    fields of several layouts keeps its row, with a null layout and null turns. Group those by
-    ``field_paths`` to see which declarations are missing. A null role or text is empty, and texts
-    are never cut. Repeated rows are each converted, and no rows give no rows. The new columns
-    replace those of the same names.
+    A record that cannot be converted keeps its row, with null turns and a ``problem``:
+
+    - ``not_json``: it is null, malformed, or repeats a key.
+    - ``too_long``: it exceeds ``MAX_RECORD_BYTES``. A nested record of that size raises an error.
+      ``gather_turns`` has no such limit.
+    - ``unknown_layout``: no declaration fits, as with an empty list of messages or the fields of
+      several layouts. Group those by ``field_paths`` to see which declarations are missing.
+
+    A null role or text is empty, parts of a message that hold no text add nothing, and texts are
+    never cut. Repeated rows are each converted, and no rows give no rows. The new columns replace
+    those of the same names.
     """
     names = _layout_names(layouts)
     known = sorted({path for layout in layouts for path in layout.paths()})
     depth = max(1 + path.count(".") + path.count("[]") for path in known)
+    parsed, why_not = _as_variant(records)
 
     def convert(document: Column, paths: Column) -> Column:
         def select(fingerprint: Column) -> Column:
@@ -172,7 +216,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
             for layout in layouts:
                 mapped = F.concat(*[source.turns(document) for source in layout.sources])
                 turns = F.when(name == layout.name, mapped).otherwise(turns)
-            return record(field_paths=paths, fingerprint=fingerprint, layout=name, turns=turns)
+            problem = F.when(document.isNull(), why_not).when(name.isNull(), "unknown_layout")
+            found = {"field_paths": paths, "fingerprint": fingerprint, "layout": name}
+            return record(**found, turns=turns, problem=problem)
 
         return let(F.sha2(F.array_join(F.array_intersect(paths, F.lit(known)), "\n"), 256), select)
 
@@ -180,7 +226,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         paths = F.sort_array(_paths_below(document, F.lit(None).cast("string"), depth))
         return let(paths, lambda found: convert(document, found))
 
-    return with_fields(records, let(F.try_parse_json("record"), describe))
+    return with_fields(records, let(parsed, describe))
 
 
 def gather_turns(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,20 @@ from monthwise.llm.rows import with_fields
 
 _ESCAPE = "\\"
 
+# In this encoding every code point has as many bytes, so a span is found without a scan.
+_FIXED_WIDTH, _WIDTH = "UTF-32", 4
+
+
+def _running_sums(values: Column) -> Column:
+    """Each value plus all before it. Every pass doubles the stretch that has been added up."""
+
+    def widen(sums: Column, power: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, at: own + F.nvl(F.get(sums, at - back), F.lit(0)))
+
+    last_power = F.log2(F.greatest(F.size(values), F.lit(1))).cast("int")
+    return F.aggregate(F.sequence(F.lit(0), last_power), values, widen)
+
 
 @dataclass(frozen=True)
 class Template:
@@ -64,20 +78,19 @@ class Template:
                 trained=one["role"].isin(*self.trained_roles),
             )
 
-        def advance(state: Column, one: Column) -> Column:
-            start = state["at"] + F.length(one["head"])
-            end = start + F.length(one["body"])
-            longer = F.array_append(state["spans"], record(start=start, end=end))
-            spans = F.when(one["trained"], longer).otherwise(state["spans"])
-            return record(at=end + len(self.end), spans=spans)
+        def length(one: Column) -> Column:
+            return F.length(one["head"]) + F.length(one["body"]) + len(self.end)
+
+        def span(one: Column, so_far: Column) -> Column:
+            end = so_far + (len(self.start) - len(self.end))
+            return F.when(one["trained"], record(start=end - F.length(one["body"]), end=end))
 
         def assemble(pieces: Column) -> Column:
             texts = F.transform(pieces, lambda p: F.concat(p["head"], p["body"], F.lit(self.end)))
-            no_spans = F.array().cast("array<struct<start:int,end:int>>")
-            first = record(at=F.lit(len(self.start)), spans=no_spans)
+            spans = F.zip_with(pieces, let(F.transform(pieces, length), _running_sums), span)
             return record(
                 formatted=F.concat(F.lit(self.start), F.array_join(texts, "")),
-                loss_spans=F.aggregate(pieces, first, advance)["spans"],
+                loss_spans=F.filter(spans, lambda one: one.isNotNull()),
             )
 
         return let(F.transform(turns, lambda one: piece(turn(one["role"], one["text"]))), assemble)
@@ -95,10 +108,16 @@ class Template:
     def masked_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """The original texts under the loss mask, in order."""
 
-        def read(span: Column) -> Column:
-            return self.unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"]))
+        def read(encoded: Column, span: Column) -> Column:
+            # With one character of the marker, lest a leading U+FEFF pass for a byte order mark.
+            first, size = span["start"] - 1, span["end"] - span["start"] + 1
+            marked = F.decode(encoded.substr(_WIDTH * first + 1, _WIDTH * size), _FIXED_WIDTH)
+            return self.unescape(F.substr(marked, F.lit(2)))
+
+        def read_all(encoded: Column) -> Column:
+            return F.transform(loss_spans, lambda span: read(encoded, span))
 
-        return F.transform(loss_spans, read)
+        return let(F.encode(formatted, _FIXED_WIDTH), read_all)
 
 
 def format_chats(conversations: DataFrame, template: Template = Template()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm import curriculum, quality, quality_ranker
-from monthwise.llm.chat_layouts import canonical_turns
+from monthwise.llm.chat_layouts import gather_turns
 from monthwise.llm.chat_template import Template, format_chats
 from monthwise.llm.class_lm import fit_class_model, score_texts
 from monthwise.llm.credentials import PARTS, scan_credentials
@@ -17,8 +17,10 @@ from monthwise.llm.lexical_index import build_index
 from monthwise.llm.lexical_search import search
 from monthwise.llm.line_dedup import dedup_lines
 from monthwise.llm.prefix_trie import NODE, PrefixTrie, build_trie, ending_digests
+from monthwise.llm.revisits import resolve_revisits
 from monthwise.llm.tables import read_corpus
 from monthwise.llm.url_filter import ALLOW, BLOCK, filter_urls
+from monthwise.llm.warc import read_warc
 from monthwise.runtime.folders import Workspace
 
 # Action, host and path.
@@ -52,12 +54,15 @@ def line_dedup(spark: SparkSession, source: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))
 
 
-def chat_digests(records: DataFrame, template: Template = Template()) -> DataFrame:
-    """Format JSON chat records, then read the result back and digest its turns and masked text."""
+def chat_digests(chats: DataFrame, *kept: str, template: Template = Template()) -> DataFrame:
+    """Format each row's ``turns``, then read the result back and digest its turns and masked text.
+
+    Null turns give null digests. The ``kept`` columns follow.
+    """
     formatted = F.col("formatted")
-    read_back = format_chats(canonical_turns(records), template).select(
+    read_back = format_chats(chats, template).select(
         "conv_id",
-        "layout",
+        *kept,
         F.length(formatted).cast("long").alias("formatted_chars"),
         template.parse(formatted).alias("turns"),
         F.array_join(template.masked_texts(formatted, F.col("loss_spans")), "").alias("masked"),
@@ -67,14 +72,24 @@ def chat_digests(records: DataFrame, template: Template = Template()) -> DataFra
     return read_back.select(
         "conv_id",
         F.array_size("turns").cast("long").alias("n_turns"),
-        _sha256(F.array_join(listed, "")).alias("turns_sha256"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
         F.length("masked").cast("long").alias("loss_chars"),
-        _sha256("masked").alias("loss_sha256"),
+        F.sha2("masked", 256).alias("loss_sha256"),
         "formatted_chars",
-        "layout",
+        *kept,
     )
 
 
+def conversation_digests(spark: SparkSession, source: str) -> DataFrame:
+    """Every stored conversation as training text, summed up by what can be read back from it."""
+    return chat_digests(gather_turns(read_corpus(spark, source, "conversations")))
+
+
+def resolved_revisits(spark: SparkSession, source: str) -> DataFrame:
+    """Every not-modified revisit in the source's folder ``warc``, with the content it refers to."""
+    return resolve_revisits(read_warc(spark, f"{source}/warc"))
+
+
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     """Per document, whether it holds benchmark items, how many, and the one it has most of."""
     docs, benchmark = read_corpus(spark, source), read_corpus(spark, source, "benchmark")

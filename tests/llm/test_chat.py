@@ -1,14 +1,16 @@
 """Chat layouts and the template. All conversations here are made up for the tests."""
 
+import hashlib
 import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from monthwise.llm import chat_layouts, queries
 from monthwise.llm.chat_layouts import Field, Layout, canonical_turns, gather_turns
 from monthwise.llm.chat_template import Template, format_chats
-from tests.llm.corpus import assert_native, documents
+from tests.llm.corpus import assert_native, database, documents
 from tests.support import physical_plan, rows
 
 RECORDS = "conv_id bigint, record string, turns string"
@@ -100,6 +102,7 @@ def test_the_rendered_text_and_its_mask(spark):
 def test_hostile_texts_make_an_exact_round_trip(spark):
     template, draw = Template(), random.Random(2)
     pieces = [*template.controls, "\\", "<", "/s>", "<\\", "|", "[", "\n", "\r", "$1", "😀", "ok"]
+    pieces.append("\N{BYTE ORDER MARK}")
 
     def hostile():
         return "".join(draw.choices(pieces, k=draw.randrange(7)))
@@ -126,3 +129,42 @@ def test_a_template_whose_markers_could_overlap_is_refused():
 
 def test_no_rows_give_no_rows(spark):
     assert format_chats(canonical_turns(documents(spark, [], RECORDS))).count() == 0
+
+
+def digests(turns):
+    listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+    masked = "".join(text for role, text in turns if role == "assistant")
+    hashed = [hashlib.sha256(text.encode()).hexdigest() for text in (listed, masked)]
+    return len(turns), hashed[0], len(masked), hashed[1]
+
+
+def test_parts_give_their_text_and_problems_are_named(spark, monkeypatch):
+    monkeypatch.setattr(chat_layouts, "_QUICKLY_PARSED_BYTES", 300)
+    monkeypatch.setattr(chat_layouts, "MAX_RECORD_BYTES", 400)
+    parts = [{"type": "text", "text": "Y"}, {"type": "image", "source": {"id": 1}}, "o"]
+    said = [{"role": "user", "content": {"text": "Hi"}}, {"role": "assistant", "content": parts}]
+    records = [{"messages": said}, {"prompt": "Hi", "completion": {"a": 1}}, "{" * 350, {"x": 1}]
+    found = convert(spark, [*records, {"prompt": "x" * 400, "completion": "Yo"}])
+    assert [(row.turns, row.problem) for row in found] == [
+        (EXCHANGE, None),
+        ([("user", "Hi"), ("assistant", "")], None),
+        *[(None, problem) for problem in ("not_json", "unknown_layout", "too_long")],
+    ]
+
+
+@pytest.mark.parametrize("encoding", ["{}", "to_json({})"])
+def test_a_huge_turn_and_very_many_turns_stay_whole(spark, encoding):
+    messages = """transform(sequence(1, if(id = 0, 1, 50000)), n -> named_struct(
+        'role', 'assistant', 'content', repeat('long é', if(id = 0, 4200000, 3))))"""
+    record = F.expr(encoding.format(f"named_struct('messages', {messages})"))
+    table = spark.range(2).select(F.col("id").alias("conv_id"), record.alias("record"))
+    found = rows(queries.chat_digests(canonical_turns(table)))
+    chats = [[("assistant", "long é" * 4_200_000)], [("assistant", "long é" * 3)] * 50_000]
+    assert [row[1:5] for row in found] == list(map(digests, chats))
+
+
+def test_the_query_digests_every_stored_conversation(spark, sample):
+    listing = "SELECT conv_id, list((role, text) ORDER BY turn) FROM conversations GROUP BY 1"
+    expected = [(key, *digests(turns)) for key, turns in database(sample).sql(listing).fetchall()]
+    found = rows(queries.conversation_digests(spark, sample))
+    assert [row[:5] for row in found] == sorted(expected)

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from monthwise.llm import queries
 from monthwise.llm.revisits import canonical_url, resolve_revisits
 from monthwise.llm.warc import parse_warc, read_warc, split_records
 from tests.llm.corpus import documents
@@ -146,3 +147,11 @@ def test_a_busy_url_is_followed_across_ranges_and_ties_are_stable(spark, setting
 
 def test_no_files_give_no_rows(spark):
     assert resolve(spark).count() == 0
+
+
+def test_the_query_resolves_revisits_across_a_sources_files(spark, tmp_path):
+    (tmp_path / "warc").mkdir()
+    (tmp_path / "warc/first.warc").write_bytes(response("old", "http://a.test/", 1, 'ETag: "x"'))
+    (tmp_path / "warc/later.warc").write_bytes(revisit("new", "http://A.test", 2, 'ETag: "x"'))
+    found = queries.resolved_revisits(spark, str(tmp_path))
+    assert rows(found, "record_id", "original_id", "payload") == [("new", "old", b"page")]
