@@ -26,7 +26,8 @@ class Part:
     """A kind of credential part. Matches are leftmost and do not overlap within a kind.
 
     The pattern's first group is the value and must end the match. A match whose value has fewer
-    than ``min_chars`` characters is dropped. No match may span a line break.
+    than ``min_chars`` characters is dropped. No match may span a line break. A pattern that needs
+    to see what surrounds its match gives ``lead``: the number of characters before the value.
     """
 
     kind: str
@@ -34,17 +35,23 @@ class Part:
     pattern: str
     min_chars: int = 1
     weak: bool = False
+    lead: int | None = None
 
 
 _ASSIGNED = r"""["']? *[:=] *["']?"""
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
-_ACCOUNT_NAMES = "user|user_?name|login|account|client_?id|app_?id|key_?id"
-_HOST_NAMES = "host|hostname|server|endpoint"
+_ACCOUNT_NAMES = "user|user[ _]?(?:name|id)|uid|login|account|client_?id|app_?id|key_?id"
+_HOST_NAMES = "host|hostname|server|data source|endpoint"
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _KEY = "[A-Za-z0-9+/]"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]{1,252}[A-Za-z0-9](?::[0-9]{1,5})?"
 _NAME = "(?i)(?<![a-z])"
 
+# A password that a person chose may hold any symbol but those that end a setting.
+_TYPED = r"""[^\s"';]"""
+_URL_USER, _URL_PASSWORD = r"[^\s:/@]{0,64}", r"[^\s/@]{1,256}"
+_URL_LOGIN = f"{_URL_USER}:{_URL_PASSWORD}@"
+
 PARTS = (
     Part("assign", SECRET, f"(?i)(?:{_SECRET_NAMES}){_ASSIGNED}({_VALUE}+)", min_chars=8),
     Part("access", IDENTIFIER, "(AKIA[A-Z0-9]{12,})"),
@@ -53,10 +60,10 @@ PARTS = (
     Part(
         "short_secret",
         SECRET,
-        f"{_NAME}(?:{_SECRET_NAMES}){_ASSIGNED}({_VALUE}{{4,7}})(?!{_VALUE})",
+        f"{_NAME}(?:{_SECRET_NAMES}){_ASSIGNED}(?!{_VALUE}{{8}})({_TYPED}{{4,}})",
         weak=True,
     ),
-    Part("passcode", SECRET, f"{_NAME}(?:pwd|pass|pin){_ASSIGNED}({_VALUE}{{4,}})", weak=True),
+    Part("passcode", SECRET, f"{_NAME}(?:pwd|pass|pin){_ASSIGNED}({_TYPED}{{4,}})", weak=True),
     Part(
         "account",
         IDENTIFIER,
@@ -66,9 +73,13 @@ PARTS = (
     Part(
         "endpoint",
         ENDPOINT,
-        f"{_NAME}(?:[a-z][a-z0-9+]{{1,15}}+://|(?:{_HOST_NAMES}){_ASSIGNED})({_HOST})",
+        f"{_NAME}(?:[a-z][a-z0-9+]{{1,15}}+://(?!{_URL_LOGIN})|(?:{_HOST_NAMES}){_ASSIGNED})"
+        f"({_HOST})",
         weak=True,
     ),
+    Part("url_account", IDENTIFIER, f"://({_URL_USER})(?=:{_URL_PASSWORD}@)", weak=True, lead=3),
+    Part("url_secret", SECRET, f":(?<=://{_URL_USER}:)({_URL_PASSWORD})(?=@)", weak=True, lead=1),
+    Part("url_host", ENDPOINT, f"@(?<=://{_URL_LOGIN})({_HOST})", weak=True, lead=1),
 )
 
 # A blank line or a section header, as in a configuration file, starts a new scope.
@@ -78,6 +89,11 @@ SCOPE_BREAK = r"\n[ \t\r]*+(?=[\n\[])"
 def _matches(text: Column, part: Part, kind_no: int) -> Column:
     """Each match's length, and the length and scope breaks of the gap before it."""
 
+    def value_chars(match: Column) -> Column:
+        if part.lead is None:
+            return F.length(F.regexp_extract(match, part.pattern, 1))
+        return F.length(match) - part.lead
+
     def measure(pair: Column, match_no: Column) -> Column:
         return record(
             kind_no=F.lit(kind_no),
@@ -85,7 +101,7 @@ def _matches(text: Column, part: Part, kind_no: int) -> Column:
             gap_chars=F.length(pair["gap"]),
             breaks=F.regexp_count(pair["gap"], F.lit(SCOPE_BREAK)),
             chars=F.length(pair["match"]),
-            value_chars=F.length(F.regexp_extract(pair["match"], part.pattern, 1)),
+            value_chars=value_chars(pair["match"]),
         )
 
     def describe(found: Column) -> Column:

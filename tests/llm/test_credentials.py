@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+import regex
 
 from monthwise.llm import queries
 from monthwise.llm.credentials import PARTS, scan_credentials
@@ -13,13 +14,15 @@ from tests.llm.corpus import assert_native, database, documents, odd_documents
 from tests.support import assert_same_rows, rows
 
 ACCESS, KEY, HEX = "AKIA" + "MADEUP00" * 2, "madeUp+Key" * 4, "0123abcd" * 4
+URL_PARTS = ["url_account", "url_secret", "url_host"]
+SETTINGS = ["endpoint", "account", "short_secret"]
 
 
 def by_hand(text, max_gap):
     candidates = [
         (match.start(), kind_no, match.start(1), match.end(), part)
         for kind_no, part in enumerate(PARTS)
-        for match in re.finditer(part.pattern, text or "", re.ASCII)
+        for match in regex.finditer(part.pattern, text or "", regex.ASCII)
         if len(match[1]) >= part.min_chars
     ]
 
@@ -48,6 +51,11 @@ def test_weak_candidates_need_a_complementary_part_in_their_scope(spark):
         "user=ana" + " " * 201 + "password=1234": ["account", "short_secret"],
         f'TOKEN = "{HEX}"': ["assign", "hex"],
         "token=secret: abcdefghij": [],
+        "postgres://admin:hunter2pass@db.example.test:5432/app": URL_PARTS,
+        "redis://:s3cr3t@cache.example.test": URL_PARTS[1:],
+        "see https://example.test:8080/a, or mailto:ana@example.test": [],
+        "Server=db.example.test;User Id=sa;Password=Ab1!x9zz;": SETTINGS,
+        "host=db.example.test user=ana password=p@ss!w0rd#1": SETTINGS,
         f"{ACCESS[:15]} {HEX[:31]} toKen=abcdefgh".replace("Ken", "\N{KELVIN SIGN}en"): [],
     }
     found = scan_credentials(documents(spark, enumerate(cases)))
@@ -69,7 +77,7 @@ def test_parts_link_across_their_whole_scope(spark):
 def test_odd_and_crowded_texts_match_plain_python(spark, max_gap):
     draw = random.Random(7)
     pieces = [ACCESS, KEY, HEX, "api_key:", "'", "user=bo", "pin=0000", "ftp://a.test", "😀é"]
-    pieces += [" ", " ", " " * 25, "\n", "\n\n", "\n[s]", "secret=abcd"]
+    pieces += [" ", " ", " " * 25, "\n", "\n\n", "\n[s]", "secret=abcd", "db://bo:p!n", "@a.test"]
     data = odd_documents() + [(n, "".join(draw.choices(pieces, k=n % 60))) for n in range(300)]
     data += [(None, f"{HEX * 3000} user=bo"), (7, f"{'é' * 100_000} {ACCESS} {KEY}")] * 2
     found = scan_credentials(documents(spark, data), max_gap=max_gap).collect()
