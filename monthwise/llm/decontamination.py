@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, also where they were reworded.
 
-Every passage is screened for every item, by a bound that no leak can fall below. Those that remain
-are ranked by their cosine in a latent semantic space, and the surrounding words are checked against
-the item: for a quotation, by their longest common subsequence, and for the item's answer.
+Every passage is projected into a latent semantic space, and becomes a candidate for the items that
+it is close to by cosine. The words around a candidate are then checked against the item: for a
+quotation, by their longest common subsequence, and for the item's answer. A space of few dimensions
+misses some faint leaks, so by default a lossless screen on shared words adds its candidates too.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import Batches, offsets_of, text_chunks
@@ -26,11 +27,11 @@ from monthwise.llm.latent_space import (
     Columns,
     in_rows,
     inverse_frequencies,
+    once_each,
     plain_words,
     singular_vectors,
     slices,
     terms_of,
-    tfidf_norms,
 )
 from monthwise.llm.rows import exclude, per_row, row_key
 from monthwise.llm.verbatim import VerbatimSearch
@@ -60,6 +61,12 @@ class LeakRules:
     min_run: int = 13
     # Fewer words in common than this prove nothing, so shorter items count only verbatim.
     min_words: int = 8
+    # Items with fewer letters and digits than this occur by chance, and are not searched for.
+    min_chars: int = 10
+    # A passage is a candidate for the items that it has this cosine with.
+    min_cosine: float = 0.3
+    # Whether the screen on shared words adds the candidates that the cosine search has missed.
+    exhaustive: bool = True
 
 
 @dataclass(frozen=True)
@@ -158,6 +165,13 @@ class ItemCheck:
         return (overlap, answered) if quoted or enough else None
 
 
+def _projected(passages: np.ndarray, columns: Columns, vectors: np.ndarray) -> np.ndarray:
+    """The latent images of the passages' unit vectors, in which each term counts once."""
+    distinct = once_each(passages)
+    squares = np.square(columns.idf.take(distinct)).sum(axis=1, keepdims=True)
+    return columns.multiply(distinct, vectors) / np.sqrt(np.maximum(squares, 1))
+
+
 @dataclass(frozen=True)
 class Search:
     """What a task needs to search its texts for one block of items."""
@@ -171,8 +185,7 @@ class Search:
 
     @classmethod
     def of(cls, items: Items, columns: Columns, vectors: np.ndarray, rules: LeakRules) -> Search:
-        norms = tfidf_norms(items.pieces, columns.idf)
-        latent = columns.multiply(items.pieces, vectors) / norms[:, None]
+        latent = _projected(items.pieces, columns, vectors)
         # Scaled so that a piece has cosine 1 with itself, however much of it the space keeps.
         kept = np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-12)
         pairs = zip(items.words, items.answers)
@@ -181,26 +194,48 @@ class Search:
         clues = Clues.of(by_item, list(map(len, items.words)), rules.min_run)
         return cls(items, columns, vectors, latent / kept, checks, clues)
 
+    def _latent(self, strides: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        passages = np.hstack([strides[firsts], strides[firsts + 1]])
+        return _projected(passages, self.columns, self.term_vectors)
+
+    def close_passages(
+        self, strides: np.ndarray, firsts: np.ndarray, min_cosine: float
+    ) -> dict[int, dict[int, float]]:
+        """By item, those of the passages that are close to one of its pieces, and their cosines."""
+        found: dict[int, dict[int, float]] = {}
+        for rows in slices(len(firsts), 1 + _COSINES_AT_ONCE // max(len(self.piece_vectors), 256)):
+            cosines = self._latent(strides, firsts[rows]) @ self.piece_vectors.T
+            near, pieces = np.divmod(np.flatnonzero(cosines >= min_cosine), cosines.shape[1])
+            hits = self.items.item_of_piece[pieces], firsts[rows][near], cosines[near, pieces]
+            for item, first, cosine in zip(*(column.tolist() for column in hits)):
+                close = found.setdefault(item, {})
+                close[first] = min(max(cosine, close.get(first, cosine)), 1.0)
+        return found
+
     def cosines(self, item: int, strides: np.ndarray, firsts: np.ndarray) -> Iterator[float]:
         """How close the passages with these first strides are to the item's closest piece."""
         first, end = np.searchsorted(self.items.item_of_piece, [item, item + 1])
         for rows in slices(len(firsts), 1 + _COSINES_AT_ONCE // max(end - first, 256)):
-            passages = np.hstack([strides[firsts[rows]], strides[firsts[rows] + 1]])
-            latent = self.columns.multiply(passages, self.term_vectors)
-            closest = (latent @ self.piece_vectors[first:end].T).max(axis=1)
-            yield from (closest / tfidf_norms(passages, self.columns.idf)).clip(-1, 1).tolist()
+            cosines = self._latent(strides, firsts[rows]) @ self.piece_vectors[first:end].T
+            yield from cosines.max(axis=1).clip(-1, 1).tolist()
 
 
-def _leaks_in(batches: Batches, search: Search) -> Batches:
+def _leaks_in(batches: Batches, search: Search, rules: LeakRules) -> Batches:
     for chunk in text_chunks(batches):
         hashes, counts = plain_words(chunk["text"])
         strides, n_strides = in_rows(hashes, counts, STRIDE, least=2)
         text_of_stride = np.repeat(np.arange(len(counts)), n_strides)
         word_starts, stride_starts = offsets_of(counts), offsets_of(n_strides)
         best: dict[tuple[int, int], tuple[float, bool, float, int]] = {}
-        for item, firsts in search.clues.passages(hashes, word_starts, stride_starts):
-            ranked = sorted(zip(search.cosines(item, strides, firsts), firsts), reverse=True)
-            for cosine, stride in ranked:
+        passages = np.flatnonzero(text_of_stride[:-1] == text_of_stride[1:])
+        candidates = search.close_passages(strides, passages, rules.min_cosine)
+        if rules.exhaustive:
+            for item, firsts in search.clues.passages(hashes, word_starts, stride_starts):
+                close = candidates.setdefault(item, {})
+                missed = firsts[[first not in close for first in firsts.tolist()]]
+                close.update(zip(missed.tolist(), search.cosines(item, strides, missed)))
+        for item, close in candidates.items():
+            for cosine, stride in sorted(zip(close.values(), close), reverse=True):
                 text = text_of_stride[stride]
                 if best.get((text, item), ())[:2] == (1.0, True):
                     continue
@@ -222,6 +257,15 @@ def _leaks_in(batches: Batches, search: Search) -> Batches:
             )
 
 
+def _is_searchable(rules: LeakRules) -> Column:
+    return F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]")) >= max(rules.min_chars, 1)
+
+
+def unsearchable_items(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """``item_id`` and ``text`` of the items that are too short for ``find_leaks`` to look for."""
+    return benchmark.where(~_is_searchable(rules)).select("item_id", "text").distinct()
+
+
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
     """The benchmark in blocks of about ``block_chars``, so that what tasks receive is bounded."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -247,8 +291,8 @@ def find_leaks(
     which that passage starts as ``near_word``, and the ``item_id``; ties go by these in turn. Case
     and punctuation are ignored.
 
-    An item shorter than the rules' ``min_words`` counts only where all of it stands verbatim. Items
-    without a letter or digit cannot be found; a warning gives their number.
+    An item shorter than the rules' ``min_words`` counts only where all of it stands verbatim. One
+    below ``min_chars`` flags nothing; a warning counts those, and ``unsearchable_items`` has them.
 
     The corpus is read once for its IDF, and twice for each block of ``block_chars`` of benchmark:
     for the SVD of that ``rank``, and for the search. It is never shuffled.
@@ -261,18 +305,17 @@ def find_leaks(
     )
     idf, n_passages = inverse_frequencies(texts)
     found = [literal_table(docs.sparkSession, [], schema)]
-    unsearchable = 0
+    if too_short := unsearchable_items(benchmark, rules).count():
+        message = f"items of under {rules.min_chars} letters and digits cannot be searched for"
+        warnings.warn(f"{message}: {too_short}", stacklevel=2)
     with Workspace() as work:
-        for block in _blocks(benchmark, block_chars):
+        for block in _blocks(benchmark.where(_is_searchable(rules)), block_chars):
             if (items := Items.of(block, rules.min_words)).words:
                 columns = Columns.used_by(items.pieces, idf)
                 vectors = singular_vectors(texts, n_passages, items.pieces, columns, rank)
-                search = partial(_leaks_in, search=Search.of(items, columns, vectors, rules))
-                found.append(work.store(keyed.mapInArrow(search, schema)))
-            unsearchable += len(block) - block["text"].null_count - len(items.words)
-        if unsearchable:
-            message = f"items without a letter or digit cannot be searched for: {unsearchable}"
-            warnings.warn(message, stacklevel=2)
+                search = Search.of(items, columns, vectors, rules)
+                leaks_in = partial(_leaks_in, search=search, rules=rules)
+                found.append(work.store(keyed.mapInArrow(leaks_in, schema)))
         leaks = F.sort_array(F.collect_set(F.struct(*_MEASURES, "item_id")), asc=False)
         by_text = reduce(lambda some, more: some.union(more), found).groupBy("row_key")
         return materialize(by_text.agg(leaks.alias("leaks")))

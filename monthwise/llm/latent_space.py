@@ -84,6 +84,13 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return idf.astype(np.float32), int(holders[PADDING])
 
 
+def once_each(passages: np.ndarray) -> np.ndarray:
+    """The rows with every term counted once, so that a repeated word cannot drown the others."""
+    ordered = np.sort(passages, axis=1)
+    ordered[:, 1:][ordered[:, 1:] == ordered[:, :-1]] = PADDING
+    return ordered
+
+
 def tfidf_norms(passages: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """The length of each row's TF-IDF vector; 1 for an empty row."""
     ordered = np.sort(passages, axis=1)

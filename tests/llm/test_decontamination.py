@@ -1,10 +1,14 @@
 """Decontamination against planted leaks, brute force and a dense SVD. The items are made up."""
 
+import math
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from monthwise.llm import latent_space, queries
+from monthwise.llm import decontamination, latent_space, queries
 from monthwise.llm.decontamination import (
     ItemCheck,
     LeakRules,
@@ -12,6 +16,7 @@ from monthwise.llm.decontamination import (
     drop_contaminated,
     find_leaks,
     flag_contaminated,
+    unsearchable_items,
 )
 from monthwise.sources.tables import literal_table
 from tests.llm.corpus import Prose, database, documents, odd_documents
@@ -148,6 +153,44 @@ def test_the_search_finds_all_that_checking_every_passage_finds(spark):
     assert found == expected and quoted < found.keys()
 
 
+def test_the_cosine_search_alone_recalls_what_brute_force_finds(spark, monkeypatch):
+    prose = Prose(vocabulary=30_000)
+    items = [prose.words(prose.draw.randrange(20, 60)) for _ in range(200)]
+    texts = [prose.words(60) for _ in range(300)]
+    for item in items:
+        reworded = [word if prose.draw.random() < 0.75 else prose.text(1) for word in item]
+        texts.append(prose.words(prose.draw.randrange(40)) + reworded + prose.words(20))
+    passages = [set(text[at : at + 32]) for text in texts for at in range(0, len(text), 32)]
+    holders = Counter(word for passage in passages for word in passage)
+
+    def holds(text, item):
+        if len(set(item) & set(text)) < 10:
+            return False
+        weights = [1 + math.log((1 + len(passages)) / (1 + holders[word])) for word in item]
+        return plain_subsequence(item, weights, text) >= 0.6 * sum(weights)
+
+    def found():
+        docs = documents(spark, enumerate(map(" ".join, texts)))
+        listed = literal_table(spark, enumerate(map(" ".join, items)), ITEMS)
+        leaks = find_leaks(docs, listed, LeakRules(exhaustive=False)).collect()
+        return {(key.doc_id, leak.item_id) for key, some in leaks for leak in some}
+
+    pairs = product(range(len(texts)), range(len(items)))
+    expected = {(doc_id, n) for doc_id, n in pairs if holds(texts[doc_id], items[n])}
+    assert len(expected) > 150 and len(found() & expected) >= 0.95 * len(expected)
+    fit = decontamination.singular_vectors
+    monkeypatch.setattr(decontamination, "singular_vectors", lambda *given: 0 * fit(*given))
+    assert not found()
+
+
+def test_an_item_that_any_text_may_hold_is_reported_and_flags_nothing(spark):
+    items = literal_table(spark, [(1, "A"), (2, "a long enough item")], ITEMS)
+    with pytest.warns(UserWarning, match="cannot be searched for: 1$"):
+        leaks = find_leaks(documents(spark, [(1, "a text"), (2, "A long enough item.")]), items)
+    assert rows(leaks, "row_key.doc_id", "leaks.item_id") == [(2, [2])]
+    assert rows(unsearchable_items(items)) == [(1, "A")]
+
+
 def test_short_and_unspaced_items_are_found_verbatim(spark):
     clauses = "，".join(f"第{n}个问题" for n in "一二三四五六七八")
     items = ["Who wrote the Zorblat saga?", "世界上最高的山是哪一座", clauses, "?!"]
