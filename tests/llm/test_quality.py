@@ -2,14 +2,18 @@
 
 import math
 import random
+import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
+import xxhash
 
+from monthwise.llm import queries
 from monthwise.llm.quality import fit_log_ratios, judge_quality, keep_quality, trusted_documents
 from monthwise.llm.tables import read_corpus
 from monthwise.sources.tables import literal_table
-from tests.llm.corpus import assert_native, documents, odd_documents, words
+from tests.llm.corpus import assert_native, database, documents, odd_documents, words
 from tests.support import assert_same_rows, physical_plan, rows
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -70,3 +74,24 @@ def test_empty_tables(spark):
     nothing, some = documents(spark, []), documents(spark, [(1, " ".join("abcdefghij")), (2, "a")])
     assert judge_quality(nothing, fit_log_ratios(nothing, nothing)).count() == 0
     assert rows(keep_quality(some, fit_log_ratios(some, nothing))) == rows(some)[:1]
+
+
+def test_the_whole_query_matches_plain_python(spark, sample):
+    def ngrams(text):
+        tokens = words(text) + re.findall(r"[!-/:-@\[-`{-~]+", text)
+        hashes = [xxhash.xxh64_intdigest(token.encode(), seed=42) for token in tokens]
+        return [code % 2**16 for code in hashes + [a ^ b << 1 for a, b in pairwise(hashes)]]
+
+    listing = "SELECT doc_id, text, quality FROM documents LEFT JOIN labels USING (doc_id)"
+    data = [(*row, ngrams(row[1])) for row in sorted(database(sample).sql(listing).fetchall())]
+    raw = Counter(code for *_, codes in data for code in codes)
+    trusted = Counter(code for *_, quality, codes in data if quality for code in codes)
+    scale = trusted.total() / raw.total()
+    weights = {code: math.log((trusted[code] + 4) / (n * scale + 4)) for code, n in raw.items()}
+
+    def verdict(doc_id, text, _, codes):
+        measures, ratio = by_hand(text), sum(map(weights.get, codes)) / max(len(codes), 1)
+        kept = not measures[-1] and ratio >= math.log(3 / 4)
+        return doc_id, *measures, kept, pytest.approx(ratio, abs=1e-4)
+
+    assert rows(queries.quality_verdicts(spark, sample)) == [verdict(*row) for row in data]
