@@ -1,8 +1,9 @@
 """The chance that a random walk reaches a target state before it ends.
 
 The chances solve a sparse linear system. States with a single way onward are first folded into the
-states that lead to them, in a logarithmic number of steps. The rest is solved by restarted GMRES,
-whose vectors are table columns and whose matrix product is a join and an aggregate.
+states that lead to them, in a logarithmic number of steps. Corridors that are walked both ways are
+shortened likewise. The rest is solved by restarted GMRES, whose vectors are table columns and whose
+matrix product is a join and an aggregate.
 """
 
 from __future__ import annotations
@@ -14,11 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.operators.joins import lookup
+from monthwise.operators.presentation import stack
 from monthwise.runtime.folders import Workspace, materialize
 
 # Vectors that GMRES keeps before it restarts. This bounds a row's width, not the accuracy.
 _BASIS_SIZE = 40
 
+# So many corridor states are left to GMRES, which needs about one iteration for each.
+_FEW_CORRIDOR_STATES = 16
+
 # A chance of staying on a passage that no longer shows in a double.
 _NEGLIGIBLE = 1e-18
 
@@ -133,6 +138,72 @@ def _solve(junctions: DataFrame, flows: DataFrame, tolerance: float, work: Works
         work.release(previous)
 
 
+def _absorbing(junctions: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The junctions with their steps' ``reach`` and without those that return, and the flows."""
+    returns = F.col("next_state") == F.col("state")
+    changes = steps.select("state", F.when(returns, -F.col("flow")).alias("weight"), "reach")
+    sums = [F.sum(name).alias(name) for name in ("weight", "reach")]
+    flows = steps.where(~returns).select("state", "next_state", "flow")
+    return junctions.unionByName(changes).groupBy("state").agg(*sums), flows
+
+
+def _corridor_states(junctions: DataFrame, flows: DataFrame, seed: int) -> DataFrame:
+    """The junctions with two neighbours at most. Of two neighbours, never both are ``chosen``."""
+    sides = flows.select("state", "next_state").union(flows.select("next_state", "state"))
+    own_draw, draw = (F.xxhash64(F.lit(seed), name) for name in sides.columns)
+    return (
+        sides.distinct()
+        .groupBy("state")
+        .agg(F.count("*").alias("neighbours"), (own_draw < F.min(draw)).alias("chosen"))
+        .where(F.col("neighbours") <= 2)
+        .join(junctions, "state")
+    )
+
+
+def _bypassing(flows: DataFrame, exits: DataFrame) -> DataFrame:
+    """The flows, with those into a removed state passed on along its ``exits``."""
+    onward = exits.withColumnsRenamed({"next_state": "beyond", "state": "next_state"})
+    end = F.when(F.col("gain").isNull(), F.col("next_state")).otherwise(F.col("beyond"))
+    return (
+        lookup(flows.join(exits, "state", "left_anti"), onward, ["next_state"], "left")
+        .groupBy("state", end.alias("next_state"))
+        .agg(
+            F.sum(F.col("flow") * F.col("gain")).alias("reach"),
+            F.sum(F.col("flow") * F.coalesce("share", F.lit(1.0))).alias("flow"),
+        )
+    )
+
+
+def _solve_shortened(
+    junctions: DataFrame, flows: DataFrame, tolerance: float, work: Workspace
+) -> DataFrame:
+    """:func:`_solve`, after removing a third of the corridor states again and again.
+
+    A removed state's chance is a ``gain`` plus shares of its neighbours' chances. Putting that in
+    its place is exact, and adds no flows.
+    """
+    removed: list[DataFrame] = []
+    while True:
+        narrow = work.store(_corridor_states(junctions, flows, len(removed)))
+        if narrow.count() <= _FEW_CORRIDOR_STATES:
+            break
+        chosen = narrow.where("chosen").withColumn("gain", F.col("reach") / F.col("weight"))
+        share, no_gain = (F.col("flow") / F.col("weight")).alias("share"), F.lit(0.0).alias("gain")
+        ways = flows.join(chosen, "state").select("state", "next_state", share, no_gain)
+        removed.append(work.store(stack([ways, chosen.select("state", "gain")])))
+        steps = work.store(_bypassing(flows, removed[-1]))
+        junctions, flows = _absorbing(junctions.join(chosen, "state", "left_anti"), steps)
+        junctions = work.store(junctions)
+
+    solved = _solve(junctions, flows, tolerance, work)
+    chance = F.sum(F.col("gain") + F.coalesce(F.col("share") * F.col("chance"), F.lit(0.0)))
+    for exits in reversed(removed):
+        ahead = lookup(exits, solved.toDF("next_state", "chance"), ["next_state"], "left")
+        previous, solved = solved, work.store(solved.union(ahead.groupBy("state").agg(chance)))
+        work.release(previous)
+    return solved
+
+
 def reach_probabilities(moves: DataFrame, target: str, tolerance: float = 1e-14) -> DataFrame:
     """``state``, ``visits`` and ``reach`` from the counted ``moves`` of observed walks.
 
@@ -163,15 +234,9 @@ def reach_probabilities(moves: DataFrame, target: str, tolerance: float = 1e-14)
         junctions = states.where(F.col("ways") > 1).select("state", "weight", "reach")
         steps = moves.where(goes_on).join(junctions, "state", "left_semi")
         steps = steps.select("state", "next_state", F.lit(0.0).alias("reach"), count.alias("share"))
-        steps = work.store(_through(steps, passages))
-        returning = F.when(F.col("next_state") == state, -F.col("share")).alias("weight")
-        junctions = work.store(
-            junctions.unionByName(steps.select("state", returning, "reach"))
-            .groupBy("state")
-            .agg(F.sum("weight").alias("weight"), F.sum("reach").alias("reach"))
-        )
-        flows = steps.where(F.col("next_state") != state).withColumnRenamed("share", "flow")
-        solved = _solve(junctions, flows.select("state", "next_state", "flow"), tolerance, work)
+        steps = work.store(_through(steps, passages)).withColumnRenamed("share", "flow")
+        junctions, flows = _absorbing(junctions, steps)
+        solved = _solve_shortened(work.store(junctions), flows, tolerance, work)
 
         beyond = F.col("share") * F.coalesce("chance", F.lit(0.0))
         chances = (

@@ -19,6 +19,7 @@ from monthwise.operators.joins import lookup
 from monthwise.operators.ordering import accumulate_by_size, first_rows, numbered, ranked, with_next
 from monthwise.operators.overlap import intersection_sizes
 from monthwise.operators.sessions import as_spans, merge_spans
+from monthwise.runtime.folders import Workspace
 from monthwise.runtime.sizing import is_small
 from monthwise.sources.tables import literal_table
 from tests.support import rows
@@ -233,6 +234,17 @@ def test_reach_copes_with_a_crawler(spark, draw, order, also_leaves):
     assert (min(found.values()) < 0.6) == also_leaves
 
 
+@pytest.mark.parametrize("also_leaves", [False, True])
+def test_reach_along_pages_walked_both_ways_takes_few_steps(spark, monkeypatch, also_leaves):
+    stored, store = [], Workspace.store
+    monkeypatch.setattr(Workspace, "store", lambda *given: stored.append(1) or store(*given))
+    paging = [*[*range(199), *range(199, 0, -1)] * 50, *range(200), "goal"]
+    moves = walk_moves(spark, paging, *[[1, 0]] * also_leaves)
+    expected = exact_reach(Counter({row[:2]: row[2] for row in rows(moves)}), "goal")
+    found = dict(rows(walks.reach_probabilities(moves, "goal"), "state", "reach"))
+    assert found == pytest.approx(expected, abs=1e-9) and len(stored) < 100
+
+
 def test_cells_are_formatted_for_display(spark):
     data = [
         (1234567, Decimal("-1234.505"), 0.125, ""),
