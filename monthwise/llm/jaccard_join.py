@@ -23,6 +23,7 @@ from monthwise.llm.rows import attach_once, lookup_hot
 from monthwise.llm.shingles import screen, whole_sets
 from monthwise.operators.components import connected_components
 from monthwise.runtime.folders import Workspace, materialize
+from monthwise.runtime.sizing import broadcast_if_small
 
 # How many leaders a set tries before it stands alone. This affects the work, never the result.
 _LEADERS_TRIED = 3
@@ -339,10 +340,24 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+def _later_copies(docs: DataFrame, originals: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ids of the documents whose originals are all near copies of a lower id's original."""
+    ids = broadcast_if_small(materialize(docs.select("doc_id")))
+    own = originals.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    is_later = F.bool_and(F.col("component_id") < F.col("doc_id")).alias("is_later")
+    by_id = near_duplicate_groups(own, width, percent).groupBy("doc_id").agg(is_later)
+    return by_id.where("is_later").select("doc_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 75, originals: DataFrame | None = None
+) -> DataFrame:
     """One input row, unchanged, from each of ``near_duplicate_groups``: that with the least id.
 
     Ties go by a hash of the row, and rows with the same id and text are reduced to one.
+
+    Removing shared lines takes from a copy just what made it one. If the texts have been edited so,
+    give the table of their ``originals``: a row then stays only if it also came first before.
     """
     keepers = (
         _grouped_rows(docs, width, percent)
@@ -350,4 +365,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
         .groupBy("row_key")
         .agg((F.count("*") > 1).alias("repeated"))
     )
+    if originals is not None:
+        later = _later_copies(docs, originals, width, percent)
+        keepers = keepers.join(later, F.col("row_key.doc_id") == F.col("doc_id"), "left_anti")
     return attach_once(docs, materialize(keepers))

@@ -90,3 +90,14 @@ def strip_repeated_lines(docs: DataFrame, min_chars: int = 10, min_documents: in
     unused = "x" * (1 + max(map(len, docs.columns)))
     positions = repeated_lines(docs, min_chars, min_documents).toDF("row_key", unused)
     return attach(docs, positions).withColumn("text", _text_without(F.col(unused))).drop(unused)
+
+
+def remnants(docs: DataFrame, originals: DataFrame, min_words: int) -> DataFrame:
+    """The stored ``row_key`` of each text that editing has left with fewer than ``min_words``.
+
+    Texts that were as short in ``originals``, or have no id there, are not among them.
+    """
+    is_long = F.col("text").rlike(rf"\A(?:\s*+\S++){{{min_words}}}")
+    short = materialize(docs.where(~is_long).select("doc_id", row_key().alias("row_key")))
+    was_long = originals.where(is_long).select("doc_id")
+    return materialize(short.join(was_long, "doc_id", "left_semi").select("row_key"))

@@ -12,6 +12,7 @@ from tests.support import rows
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 FOOTER = "All rights reserved by nobody at all"
 JUNK, COPY, NEAR_COPY, LEAK, TWICE = range(100, 120), 200, 201, 202, 203
+ONE_LINE_EDITED, REMNANT = 204, 205
 
 
 def write_source(spark, folder, data, items):
@@ -30,10 +31,14 @@ def write_source(spark, folder, data, items):
 def stages(spark, tmp_path_factory):
     prose = Prose()
     item, texts = prose.text(40), [prose.text(size) for size in [20_000] + [200] * 59]
+    lines = [prose.text(20) for _ in range(10)]
+    texts[3] = "\n".join(lines)
     data = [(n, f"{text}\n{FOOTER}") for n, text in enumerate(texts)]
     data += [(n, " | ".join(prose.words(200))) for n in JUNK]
     data += [(COPY, texts[1]), (NEAR_COPY, prose.edited(texts[2], 2))]
     data += [(LEAK, f"{prose.text(90)} {item}"), *[(TWICE, prose.text(90))] * 2, *odd_documents()]
+    data += [(ONE_LINE_EDITED, "\n".join([prose.edited(lines[0], 1), *lines[1:]]))]
+    data += [(REMNANT, f"{lines[5]}\n{prose.text(9)}")]
     source = write_source(spark, tmp_path_factory.mktemp("corpus"), data, [item])
     tables = [spark.read.parquet(f"{source}/documents.parquet")]
     for _, stage in corpus_pipeline.STAGES:
@@ -44,8 +49,9 @@ def stages(spark, tmp_path_factory):
 def test_each_stage_removes_its_own_cases_and_nothing_clean(stages):
     ids = [[n for (n,) in rows(t.where("doc_id BETWEEN 0 AND 999"), "doc_id")] for t in stages]
     clean = list(range(60))
-    assert ids[1] == ids[2] == [*clean, COPY, NEAR_COPY, LEAK, TWICE, TWICE]
-    assert ids[3] == [*clean, COPY, LEAK, TWICE] and ids[4] == [*clean, COPY, TWICE]
+    cases = [COPY, NEAR_COPY, LEAK, TWICE, TWICE, ONE_LINE_EDITED, REMNANT]
+    assert ids[1] == ids[2] == [*clean, *cases]
+    assert ids[3] == [*clean, LEAK, TWICE] and ids[4] == [*clean, TWICE]
     assert rows(stages[2].where(f"contains(text, '{FOOTER}')"), "doc_id") == [(0,)]
     assert rows(stages[2].where(f"doc_id = {COPY}"), "text", "n_chars") == [("", 0)]
     assert rows(stages[4].where("doc_id = 0")) == rows(stages[0].where("doc_id = 0"))
