@@ -1,7 +1,7 @@
 """From raw documents to an ordered training mix, in five stages.
 
 Each stage is stored as Parquet before the next one reads it. A stage takes the session, the
-documents that its predecessor kept, and the source that holds ``labels`` and ``benchmark``.
+documents that its predecessor kept, and the source, which also has ``labels`` and ``benchmark``.
 
 Run it as ``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
 """
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from monthwise.llm.curriculum import mixed_documents
 from monthwise.llm.decontamination import drop_contaminated, find_leaks
 from monthwise.llm.jaccard_join import drop_near_duplicates
-from monthwise.llm.line_dedup import strip_repeated_lines
-from monthwise.llm.quality import keep_quality
+from monthwise.llm.line_dedup import remnants, strip_repeated_lines
+from monthwise.llm.quality import QualityRules, keep_quality
 from monthwise.llm.queries import curriculum_order, fit_quality
+from monthwise.llm.rows import exclude
 from monthwise.llm.tables import read_corpus
 from monthwise.runtime.folders import Workspace, materialize
 from monthwise.runtime.session import build_session
@@ -36,7 +37,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each shared line only in the first document that has it, and renew ``n_chars``.
 
-    Every row stays, even if no text is left in it; a null text stays null.
+    Every row stays, even if no text is left in it; a null text stays null. Rows that tie for the
+    first id all keep the line.
     """
     stripped = strip_repeated_lines(docs)
     if "n_chars" not in docs.columns:
@@ -47,9 +49,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id from each group of exact and near copies.
 
-    Texts without words are copies of nothing and stay. Of repeated rows, one stays.
+    The stage before has stripped what copies share, so texts are compared both as they are now and
+    as the source has them. A text that this stripping left too short for the quality rules goes
+    too. Other texts without words are copies of nothing and stay. Of repeated rows one stays, and
+    ties between rows with one id go by a hash.
     """
-    return drop_near_duplicates(docs)
+    originals = read_corpus(spark, sf_dir)
+    too_short = remnants(docs, originals, QualityRules().min_words)
+    return exclude(drop_near_duplicates(docs, originals=originals), too_short)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +71,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in training order, once per reading, with size, epoch, time and position.
 
     Texts without words are never read. Null is a source, and repeated rows are separate documents.
+    Ties in time go by id. The four new columns replace any of the same names.
     """
     return mixed_documents(docs, curriculum_order(docs))
 
@@ -89,9 +97,10 @@ def _through_all_stages(spark: SparkSession, sf_dir: str, work: Workspace) -> Da
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the source's ``documents``. Further columns pass through them all.
+    """Apply all stages to the source's ``documents``.
 
-    No stage cuts a long text, and an empty table gives an empty mix.
+    Further columns pass through, but the mix overwrites ``size``, ``epoch``, ``time`` and
+    ``position``. No stage cuts a long text, and an empty table gives an empty mix.
     """
     with Workspace() as work:
         return materialize(_through_all_stages(spark, sf_dir, work))
