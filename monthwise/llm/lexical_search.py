@@ -8,8 +8,6 @@ that they find let all the others stop early.
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -118,9 +116,8 @@ def _shard_winners(lists: DataFrame, asked: DataFrame, k: int, work: Workspace)
         f"item_id {asked.schema['item_id'].dataType.simpleString()}, "
         "shard bigint, doc_no int, score bigint"
     )
-    search_shard = partial(_search_shard, k=k)
     by_task = lookup(lists, requests, ["term"]).groupBy("shard", "block")
-    return work.store(by_task.applyInArrow(lambda group: search_shard(group), schema))
+    return work.store(by_task.applyInArrow(lambda group: _search_shard(group, k), schema))
 
 
 def search(

@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,8 +61,7 @@ class Ranker:
 
     def strength(self, text: Column | str) -> Column:
         """The strength of a whole text, which depends on nothing else. Null is the empty text."""
-        strengths = partial(_strengths, weights=self.weights)
-        return F.arrow_udf(lambda texts: strengths(texts), "double")(text)
+        return F.arrow_udf(lambda texts: _strengths(texts, self.weights), "double")(text)
 
 
 def _verdicts(labels: DataFrame) -> DataFrame:
@@ -184,9 +182,9 @@ def rate_documents(docs: DataFrame, ranker: Ranker) -> DataFrame:
 
 
 def pass_score(strength: Column, cut: float) -> Column:
-    """From 0 to 1: the chance of beating a text to which the cut is preferred at ``PASS_MARK``.
+    """From 0 to 1: the chance of being preferred to a text somewhat weaker than the cut.
 
-    It reaches the pass mark exactly for the strengths from the cut upwards.
+    It reaches ``PASS_MARK`` exactly for the strengths from the cut upwards.
     """
     lead = strength - (cut - 10**-_DECIMALS / 2) + math.log(PASS_MARK / (1 - PASS_MARK))
     return 1 / (1 + F.exp(-lead))
