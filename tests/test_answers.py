@@ -5,8 +5,6 @@ import json
 import zipfile
 from collections import Counter, defaultdict
 
-import pytest
-
 from monthwise import Period
 from monthwise.metrics.answers import card_inputs
 from monthwise.metrics.doubts import doubt_themes

@@ -7,12 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from monthwise import Period
+from monthwise.metrics.audits import AUDITED_COLUMNS
 from monthwise.plans.messages import CleanLog, RecipientStates, load_message_events
+from monthwise.plans.users import UserFacts
 from monthwise.queries import business, doubts, surveys
 from monthwise.runtime import folders
 from monthwise.runtime.folders import CHECKPOINT_SETTING, Location, Workspace, scratch_folder
 from monthwise.sources.stored import StoredTable
-from monthwise.sources.tables import literal_table, read_table, read_tables
+from monthwise.sources.tables import literal_table, read_table, read_tables, tables_by_name
 from tests.support import physical_plan, rows, table
 
 PAYMENT = {"transaction_id": 1, "created_at": datetime(2026, 3, 2), "amount": Decimal(5)}
@@ -204,3 +207,16 @@ def test_loading_the_message_log_twice_leaves_the_same_table(spark, tmp_path):
     assert rows(clean, "event_type", "loaded_at") == [("OPEN", late), ("open", early)]
     assert all("=2026-03-02/" in path for path in clean.inputFiles())
     assert rows(StoredTable(spark, f"{tmp_path}/rejected").read(), "reason") == [("no_user_id",)]
+
+
+def test_user_facts_are_rebuilt_by_month_and_account_for_every_row(spark, messy, tmp_path):
+    tables = tables_by_name(spark, messy, *AUDITED_COLUMNS, "campaigns")
+    stored, in_march = UserFacts(spark, str(tmp_path)), "month = '2026-03'"
+    stored.build(tables)
+    accounts = stored.accounts.read().groupBy("source").agg(F.expr("sum(used_rows + ignored_rows)"))
+    assert dict(rows(accounts)) == {name: tables[name].count() for name in AUDITED_COLUMNS}
+
+    other_files = {path for path in stored.facts.read().inputFiles() if "=2026-03" not in path}
+    stored.build(tables | {"support_tickets": tables["support_tickets"].limit(0)}, Period(2026, 3))
+    assert other_files < set(stored.facts.read().inputFiles())
+    assert set(rows(stored.facts.read().where(in_march), "tickets")) == {(0,)}

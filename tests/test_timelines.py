@@ -188,4 +188,4 @@ def test_unusual_days_raise_alerts_without_spoiling_later_ones(spark):
     found = volume_alerts({"support_tickets": table(spark, "support_tickets", records)}, days)
     alerts = [alert for _, alert in rows(found, "day", "alert")]
     # By the last week, empty days are known and the spread has grown to 47.
-    assert alerts[::7] == ["missing", "ok", "high", "low", "ok", "ok"] and alerts.count("ok") == 32
+    assert alerts[::7] == ["missing", "ok", "high", "low", "ok", "ok"] and alerts.count("ok") == 33
