@@ -75,11 +75,13 @@ def _verdicts(labels: DataFrame) -> DataFrame:
     )
 
 
-def preference_pairs(labels: DataFrame, max_per_label: int = 10_000, rounds: int = 2) -> DataFrame:
+def preference_pairs(
+    labels: DataFrame, max_per_label: int = 10_000, opponents: int = 2
+) -> DataFrame:
     """Pairs of a ``winner`` with ``quality`` 1 and a ``loser`` with ``quality`` 0.
 
-    At most ``max_per_label`` documents of each label are drawn, by a hash of their id. In each of
-    the ``rounds``, every document of the larger side meets one of the other, so the pairs grow with
+    At most ``max_per_label`` documents of each label are drawn, by a hash of their id. Every
+    document of the larger side meets so many ``opponents`` of the other, so the pairs grow with
     the documents and not with their square. Null ids, other labels and documents with conflicting
     labels are left out, and repeated rows count once. Without both labels there are no pairs.
     """
@@ -93,7 +95,7 @@ def preference_pairs(labels: DataFrame, max_per_label: int = 10_000, rounds: int
     def side(good: bool) -> DataFrame:
         return seated.where(F.col("good") == good).withColumnRenamed("doc_id", names[good])
 
-    seats = [(F.col("seat") + shift) % sizes[not many] for shift in range(rounds)]
+    seats = [(F.col("seat") + shift) % sizes[not many] for shift in range(opponents)]
     visits = side(many).select(names[many], F.explode(F.array(*seats)).alias("seat"))
     return visits.join(side(not many), "seat").select("winner", "loser")
 
