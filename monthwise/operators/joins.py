@@ -1,4 +1,4 @@
-"""A join that copes with one key holding a large part of the rows."""
+"""Joins that cope with one key holding a large part of the rows."""
 
 from __future__ import annotations
 
@@ -16,18 +16,21 @@ ROWS_PER_TASK = 200_000
 _MAX_HOT_KEYS = 10_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join of ``rows``, whose keys may be skewed, to a table with few rows per key.
-
-    A small table is broadcast. Otherwise the rows of each hot key, the null key included, are
-    spread over as many tasks as they need, and only those keys' table rows are copied. Rows are
-    spread by their content, so count exact copies beforehand.
-    """
+def _require_one_sided(how: str) -> None:
     if how not in ("inner", "left"):
         raise ValueError(f"lookup is an inner or left join, not {how!r}")
-    if is_small(table):
-        return rows.join(F.broadcast(table), list(keys), how)
 
+
+def spread_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner or left shuffle join of ``rows``, whose keys may be skewed, to a few rows per key.
+
+    The rows of each hot key, the null key included, are spread over as many tasks as they need, and
+    only those keys' table rows are copied. Rows are spread by their content, so count exact copies
+    beforehand. The table is never broadcast, so it may be far larger in memory than on disk.
+    """
+    _require_one_sided(how)
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     hot_keys = (
         rows.groupBy(key_hash.alias("_key"))
@@ -48,3 +51,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         *table.columns, F.explode(F.sequence(F.lit(0), tasks - 1)).alias("_salt")
     )
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``spread_join``, but a table that passes the size check is broadcast instead."""
+    _require_one_sided(how)
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return spread_join(rows, table, keys, how)
