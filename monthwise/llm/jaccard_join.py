@@ -9,25 +9,33 @@ It adapts Wang et al., "Leveraging Set Relations in Exact Set Similarity Join" (
   kept as a difference from it. Whole sets are compared only between leaders; the members' answers
   are derived from their leader's answer and their differences.
 
-Hot shingles and large groups of exact copies are counted before any shuffle and looked up through a
-bounded broadcast. A very large family is only ever joined row by row, never gathered, so Spark's
-adaptive skew join can split it.
+Groups need no link between sets that are connected already, so clans are merged first wherever a
+few comparisons can do it. Hot shingles and large groups of exact copies are counted before any
+shuffle and looked up through a bounded broadcast. A large family is cut into parts, and the rows
+that ask for one leader or one part are spread over tasks.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthwise.llm.clans import contested, merge_clans
 from monthwise.llm.rows import attach_once, lookup_hot
 from monthwise.llm.shingles import screen, whole_sets
 from monthwise.operators.components import connected_components
+from monthwise.operators.joins import spread_join
 from monthwise.runtime.folders import Workspace, materialize
 from monthwise.runtime.sizing import broadcast_if_small
 
 # How many leaders a set tries before it stands alone. This affects the work, never the result.
 _LEADERS_TRIED = 3
 
+# About how many members of a family share a join key.
+_PART_SIZE = 100
+
 
 def _similar(overlap: Column, size_a: Column, size_b: Column, percent: int) -> Column:
     return 100 * overlap >= percent * (size_a + size_b - overlap)
@@ -102,13 +110,8 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _families(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """Each set's ``leader``, the shingles it has ``gained`` and ``lost`` against it, and ``clan``.
-
-    The most ordinary set of each list heads it, and a set follows the most ordinary of its heads
-    that it is similar to; failing that, itself. A clan is named after the leader's own leader, so
-    its sets are all connected by links.
-    """
+def _leader_trials(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """For each ``set_id``, as ``leader_set_id``, the few sets that head the most of its lists."""
     postings = _postings(sets, percent)
     heads = work.store(
         postings.groupBy("shingle")
@@ -116,7 +119,7 @@ def _families(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
         .where(F.col("listed") > 1)
     )
     by_votes = Window.partitionBy("set_id").orderBy(F.desc("count"), "head")
-    tried = (
+    tried = work.store(
         lookup_hot(postings.select("shingle", "set_id"), heads, ["shingle"], "listed", "set_id")
         .where(F.col("head.set_id") != F.col("set_id"))
         .groupBy("set_id", "head")
@@ -125,11 +128,23 @@ def _families(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
         .where(F.col("place") <= _LEADERS_TRIED)
         .select("set_id", F.col("head.set_id").alias("leader_set_id"))
     )
+    work.release(heads)
+    return tried
+
+
+def _families(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Each set's ``leader``, the shingles it has ``gained`` and ``lost`` against it, and ``clan``.
+
+    The most ordinary set of each list heads it, and a set follows the most ordinary of its heads
+    that it is similar to; failing that, itself. A clan is named after the leader's own leader, so
+    its sets are all connected by links.
+    """
+    tried = _leader_trials(sets, percent, work)
     followed = F.struct("leader_rarity", F.col("leader_set_id").alias("leader"), "gained", "lost")
     overlap = (F.size("shingles") - F.size("gained")).cast("long")
     followers = work.store(
-        tried.join(sets, "set_id")
-        .join(_prefixed(sets, "leader_"), "leader_set_id")
+        spread_join(tried, _prefixed(sets, "leader_"), ["leader_set_id"])
+        .join(sets, "set_id")
         .withColumn("gained", F.array_except("shingles", "leader_shingles"))
         .where(_similar(overlap, F.col("size"), F.col("leader_size"), percent))
         .withColumn("lost", F.array_except("leader_shingles", "shingles"))
@@ -139,52 +154,51 @@ def _families(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
     )
     nothing = F.array().cast("array<bigint>")
     above = followers.select(F.col("set_id").alias("leader"), F.col("leader").alias("clan"))
-    return work.store(
-        sets.join(followers, "set_id", "left")
-        .select(
+    members = work.store(
+        sets.join(spread_join(followers, above, ["leader"], "left"), "set_id", "left").select(
             "set_id",
             "size",
             F.coalesce("leader", "set_id").alias("leader"),
             F.coalesce("gained", nothing).alias("gained"),
             F.coalesce("lost", nothing).alias("lost"),
+            F.coalesce("clan", "leader", "set_id").alias("clan"),
         )
-        .join(above, "leader", "left")
-        .withColumn("clan", F.coalesce("clan", "leader"))
     )
+    work.release(tried, followers)
+    return members
 
 
-def _candidate_families(
-    sets: DataFrame, members: DataFrame, percent: int, work: Workspace
-) -> DataFrame:
+def _member_postings(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    placed = sets.drop("rarity").join(members.select("set_id", "leader", "clan"), "set_id")
+    return _postings(placed, percent)
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs of ``set_id`` and ``other_set_id`` that link, comparing the sets in full."""
+    overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
+    return (
+        pairs.join(sets, "set_id")
+        .join(_prefixed(sets, "other_"), "other_set_id")
+        .where(_similar(overlap, F.col("size"), F.col("other_size"), percent))
+    )
+
+
+def _candidate_families(postings: DataFrame, work: Workspace) -> DataFrame:
     """Pairs ``leader`` and ``other_leader``, of different clans, whose members may be linked.
 
-    A family has one entry per list, with its members' smallest size and farthest reach. Every
-    wanted pair has a side outside the list's largest clan, so only those entries probe. A probe
-    skips a block that is out of reach, and one with the same previous shingle, because it has met
-    those entries in that shingle's list already.
+    A family has one entry per contested list, with its members' smallest size and farthest reach.
+    Every wanted pair has a side outside the list's largest clan, so only those entries probe. A
+    probe skips a block that is out of reach, and one with the same previous shingle, because it has
+    met those entries in that shingle's list already.
     """
-    listed = _postings(sets.join(members.select("set_id", "leader", "clan"), "set_id"), percent)
     common_previous = F.when(F.min("previous") == F.max("previous"), F.min("previous"))
     entries = work.store(
-        listed.groupBy("shingle", "clan", "leader").agg(
+        postings.groupBy("shingle", "largest_clan", "clan", "leader").agg(
             F.min("size").alias("size"),
             F.max("reach").alias("reach"),
             F.coalesce(common_previous, "shingle").alias("previous"),
         )
     )
-    mixed_lists = work.store(
-        entries.groupBy("shingle", "clan")
-        .count()
-        .groupBy("shingle")
-        .agg(
-            F.max_by("clan", "count").alias("largest_clan"),
-            F.sum("count").alias("listed"),
-            F.count("*").alias("clans"),
-        )
-        .where(F.col("clans") > 1)
-        .drop("clans")
-    )
-    entries = work.store(lookup_hot(entries, mixed_lists, ["shingle"], "listed", "leader"))
     block = ["shingle", "other_size", "other_reach", "other_previous"]
     index = _prefixed(entries, "other_").withColumnRenamed("other_shingle", "shingle")
     in_reach = (F.col("size") <= F.col("other_reach")) & (F.col("other_size") <= F.col("reach"))
@@ -192,7 +206,7 @@ def _candidate_families(
     probes = entries.where(F.col("clan") != F.col("largest_clan"))
     both = ("leader", "other_leader")
     return (
-        probes.join(index.select(*block).distinct(), "shingle")
+        spread_join(probes, index.select(*block).distinct(), ["shingle"])
         .where(in_reach & ~met)
         .join(index, block)
         .where(F.col("clan") != F.col("other_clan"))
@@ -201,56 +215,92 @@ def _candidate_families(
     )
 
 
-def _derived_links(
+def _leader_answers(
+    families: DataFrame, sets: DataFrame, limits: DataFrame, percent: int, work: Workspace
+) -> DataFrame:
+    """Each pair of families with what its first leader has gained and lost against the other.
+
+    A pair goes no further if even the most that its members have gained could not make a link.
+    """
+    leaders = sets.select(F.col("set_id").alias("leader"), "shingles").join(limits, "leader")
+    families, leaders = work.store(families), work.store(leaders)
+    both = spread_join(
+        spread_join(families, leaders, ["leader"]), _prefixed(leaders, "other_"), ["other_leader"]
+    )
+    base_size = F.size("other_shingles").cast("long")
+    lost = F.array_except("other_shingles", "shingles")
+    best_case = base_size - F.size(lost) + F.col("most_gained") + F.col("other_most_gained")
+    in_reach = _similar(best_case, F.col("least_size"), F.col("other_least_size"), percent)
+    answers = work.store(
+        both.where(in_reach).select(
+            "leader",
+            "parts",
+            *[f"other_{name}" for name in ("leader", "parts", "least_size", "most_gained")],
+            base_size.alias("base_size"),
+            F.array_except("shingles", "other_shingles").alias("leader_gained"),
+            lost.alias("leader_lost"),
+        )
+    )
+    work.release(families, leaders)
+    return answers
+
+
+def _with_members(rows: DataFrame, members: DataFrame, side: str = "") -> DataFrame:
+    """Each row beside every member of one side's family, which it meets part by part."""
+    part = F.explode(F.sequence(F.lit(0), F.col(f"{side}parts") - 1)).alias(f"{side}part")
+    keys = [f"{side}leader", f"{side}part"]
+    return spread_join(rows.select("*", part), _prefixed(members, side), keys)
+
+
+def _member_pairs(
     families: DataFrame, sets: DataFrame, members: DataFrame, percent: int, work: Workspace
 ) -> DataFrame:
-    """Every linked pair of members of these pairs of families, with its ``overlap``.
+    """The pairs of members of these pairs of families that may link, each with its ``overlap``.
 
     Only the two leaders are compared in full. Each member's difference from its own leader turns
     that into its difference from the other leader, and two differences from the same set give an
     overlap. A member that even the other family's best case cannot satisfy goes no further.
     """
-    limits = members.groupBy(F.col("leader").alias("set_id")).agg(
-        F.min("size").alias("least_size"), F.max(F.size("gained")).alias("most_gained")
-    )
-    bases = sets.join(limits, "set_id").select(
-        F.col("set_id").alias("other_leader"),
-        F.col("shingles").alias("base"),
-        "least_size",
-        "most_gained",
-    )
-    answers = work.store(
-        families.join(sets.select(F.col("set_id").alias("leader"), "shingles"), "leader")
-        .join(work.store(bases), "other_leader")
-        .select(
-            "leader",
-            "other_leader",
-            "least_size",
-            "most_gained",
-            F.size("base").cast("long").alias("base_size"),
-            F.array_except("shingles", "base").alias("leader_gained"),
-            F.array_except("base", "shingles").alias("leader_lost"),
+    limits = work.store(
+        members.groupBy("leader").agg(
+            F.min("size").alias("least_size"),
+            F.max(F.size("gained")).alias("most_gained"),
+            F.ceil(F.count("*") / _PART_SIZE).alias("parts"),
         )
     )
+    answers = _leader_answers(families, sets, limits, percent, work)
+    counted = spread_join(members, limits.select("leader", "parts"), ["leader"])
+    part = F.pmod(F.xxhash64("set_id"), F.col("parts"))
+    members = work.store(counted.withColumn("part", part).drop("parts"))
 
     def rebased(kind: str, opposite: str) -> Column:
         inherited = F.array_except(f"leader_{kind}", opposite)
         return F.concat(inherited, F.array_except(kind, f"leader_{opposite}"))
 
-    size, base_size = F.col("size"), F.col("base_size")
-    best_case = base_size - F.size("lost") + F.least(F.size("gained"), "most_gained")
+    base_size = F.col("base_size")
+    best_case = base_size - F.size("lost") + F.least(F.size("gained"), "other_most_gained")
+    hopeful = work.store(
+        _with_members(answers, members)
+        .withColumns({"gained": rebased("gained", "lost"), "lost": rebased("lost", "gained")})
+        .where(_similar(best_case, F.col("size"), F.col("other_least_size"), percent))
+        .drop("leader_gained", "leader_lost", "other_least_size", "other_most_gained")
+    )
+    work.release(limits, answers)
     overlap = (
         base_size
         - F.size(F.array_union("lost", "other_lost"))
         + F.size(F.array_intersect("gained", "other_gained"))
     )
+    return _with_members(hopeful, members, "other_").withColumn("overlap", overlap)
+
+
+def _derived_links(
+    families: DataFrame, sets: DataFrame, members: DataFrame, percent: int, work: Workspace
+) -> DataFrame:
+    """Every linked pair of members of these pairs of families, with its ``overlap``."""
     return (
-        answers.join(members, "leader")
-        .withColumns({"gained": rebased("gained", "lost"), "lost": rebased("lost", "gained")})
-        .where(_similar(best_case, size, F.col("least_size"), percent))
-        .join(_prefixed(members, "other_"), "other_leader")
-        .withColumn("overlap", overlap)
-        .where(_similar(F.col("overlap"), size, F.col("other_size"), percent))
+        _member_pairs(families, sets, members, percent, work)
+        .where(_similar(F.col("overlap"), F.col("size"), F.col("other_size"), percent))
         .select("set_id", "other_set_id", "clan", "other_clan", "size", "other_size", "overlap")
     )
 
@@ -279,7 +329,8 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
         _, distinct, sets, members = _prepare(docs, width, percent, work)
         members = members.withColumn("clan", F.col("leader"))
         own = members.select("leader", F.col("leader").alias("other_leader")).distinct()
-        families = _candidate_families(sets, members, percent, work).union(own)
+        postings = contested(_member_postings(sets, members, percent), work).postings
+        families = _candidate_families(postings, work).union(own)
         names = distinct.select("set_id", "first.row_key.doc_id")
         union = F.col("size") + F.col("other_size") - F.col("overlap")
         return materialize(
@@ -295,7 +346,11 @@ def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Each row's ``row_key`` and ``size``, and the key of the ``first`` row of its group."""
     with Workspace() as work:
         screened, distinct, sets, members = _prepare(docs, width, percent, work)
-        families = _candidate_families(sets, members, percent, work)
+        linked = partial(_linked, sets=sets, percent=percent)
+        postings = _member_postings(sets, members, percent)
+        members, postings = merge_clans(members, postings, linked, work)
+        families = _candidate_families(postings, work)
+        work.release(postings)
         links = _derived_links(families, sets, members, percent, work)
         merged = connected_components(links.select("clan", "other_clan").toDF("a", "b"))
         placed = work.store(
@@ -326,8 +381,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     A text's set holds its distinct runs of ``width`` words, with A to Z in lower case; a shorter
     text is one shingle. Two texts link when they share at least ``percent`` of their union, so a
     tie with the threshold links. ``component_id`` is the smallest id that links lead to, the
-    row's own included. No link is missed. Only those inside a clan, which is connected already, are
-    never worked out, so a huge group of copies costs in proportion to its size.
+    row's own included. No link is missed. Only those between sets that are connected already are
+    never worked out, so a huge group of copies costs in proportion to its size. Many texts that all
+    just fail to link must still be compared pair by pair.
 
     Texts are read whole. A null or wordless text has an empty set and links to nothing. Rows that
     share an id are separate documents. A null id never names a group, unless it has no other.

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from monthwise.llm import queries, queries_sql
+from monthwise.llm import clans, jaccard_join, queries, queries_sql
 from monthwise.llm import rows as row_joins
 from monthwise.llm.batches import hash_words
 from monthwise.llm.jaccard_join import near_duplicate_groups, similar_pairs
@@ -50,22 +50,67 @@ def test_words_get_the_same_hash_only_if_they_are_the_same():
     assert len(set(zip(spelled, hashes))) == len(set(spelled)) == len(set(hashes))
 
 
+def groups_by_all_pairs(data):
+    sets = [shingles(text, 5) for _, text in data]
+    groups = [{n} for n in range(len(data))]
+    for one, other, _ in links(enumerate(sets), 75):
+        if other not in groups[one]:
+            for n in (united := groups[one] | groups[other]):
+                groups[n] = united
+    ids = [{data[n][0] for n in group} - {None} for group in groups]
+    return [(row[0], len(a), min(b, default=None)) for row, a, b in zip(data, sets, ids)]
+
+
+def overlapping_windows(count):
+    """Different runs of 100 words from one text of 300, so that each links to very many others."""
+    prose = Prose()
+    text = words(prose.text(300))
+    starts = [prose.draw.randrange(201) for _ in range(count)]
+    return [" ".join([*text[start : start + 100], f"end{n}"]) for n, start in enumerate(starts)]
+
+
 def test_groups_match_all_pairs_with_odd_rows_and_ties(spark, monkeypatch):
     monkeypatch.setattr(row_joins, "HOT_KEYS", 20)
     on_the_threshold = ["p q r s t u v", "P q r s t u v w", "p q r s t u v x y"]
     data = [*enumerate(on_the_threshold + related_texts()), *odd_documents()]
     data += [(None, data[0][1]), (900, data[-6][1] + " and a bit more")]
-    sets = [shingles(text, 5) for _, text in data]
-    groups = [{n} for n in range(len(data))]
-    for one, other, _ in links(enumerate(sets), 75):
-        for n in (united := groups[one] | groups[other]):
-            groups[n] = united
-    ids = [{data[n][0] for n in group} - {None} for group in groups]
-    expected = [(row[0], len(a), min(b, default=None)) for row, a, b in zip(data, sets, ids)]
+    expected = groups_by_all_pairs(data)
     assert [row[2] for row in expected[:3]] == [0, 0, 2]
     assert_same_rows(rows(near_duplicate_groups(documents(spark, data))), expected)
 
 
+def test_groups_match_all_pairs_when_lists_and_families_are_split(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(jaccard_join, "_PART_SIZE", 3)
+    for name, value in {"_STRETCH": 4, "_EASY_PAIRS": 0, "_NEIGHBOURS_TRIED": 1}.items():
+        monkeypatch.setattr(clans, name, value)
+    data = list(enumerate(related_texts() + overlapping_windows(30)))
+    assert_same_rows(rows(near_duplicate_groups(documents(spark, data))), groups_by_all_pairs(data))
+
+
+def test_comparisons_grow_in_proportion_to_a_dense_group(spark, monkeypatch):
+    compared = []
+
+    def count_rows_of(module, name):
+        pairs_of = getattr(module, name)
+
+        def counting(*args):
+            pairs = pairs_of(*args)
+            compared[-1] += pairs.count()
+            return pairs
+
+        monkeypatch.setattr(module, name, counting)
+
+    count_rows_of(jaccard_join, "_leader_trials")
+    count_rows_of(clans, "neighbours")
+    count_rows_of(jaccard_join, "_candidate_families")
+    count_rows_of(jaccard_join, "_member_pairs")
+    for count in (500, 2000):
+        compared.append(0)
+        found = near_duplicate_groups(documents(spark, enumerate(overlapping_windows(count))))
+        assert rows(found.groupBy("component_id").count()) == [(0, count)]
+    assert compared[1] <= min(5 * compared[0], 4 * 2000)
+
+
 @pytest.mark.parametrize(("width", "percent"), [(5, 75), (2, 60)])
 def test_derived_similarities_match_all_pairs(spark, width, percent):
     data = list(enumerate(related_texts()))
