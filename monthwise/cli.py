@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -17,8 +17,9 @@ from monthwise.plans.custom import run_metric, sql_metric
 from monthwise.plans.exports import ResponseStore
 from monthwise.plans.messages import CleanLog, RecipientStates
 from monthwise.plans.publishing import Reports
-from monthwise.plans.refresh import refresh_reports
+from monthwise.plans.refresh import TrackedCard, refresh_reports, stale_cards
 from monthwise.plans.report import backfill, publish_report
+from monthwise.plans.schedule import publish_due
 from monthwise.queries.catalog import all_queries
 from monthwise.queries.reports import (
     CARDS,
@@ -77,14 +78,43 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _tracked(
+    spark: SparkSession, source: str, names: Collection[str]
+) -> tuple[dict[str, DataFrame], list[TrackedCard]]:
+    """The tables that the tracked cards of these names read, and those cards."""
+    cards = [card for card in TRACKED_CARDS if card.name in names]
+    return tables_by_name(spark, source, *{table for card in cards for table in card.tables}), cards
+
+
+def _published_names(reports: Reports) -> set[str]:
+    return {name for edition in reports.editions().values() for name in edition.notes["outputs"]}
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Republish the cards, of any month, that rows loaded since the last refresh fall into."""
-    tables = tables_by_name(spark, args.source, *[t for card in TRACKED_CARDS for t in card.tables])
-    written = refresh_reports(Reports(spark, args.output), tables, TRACKED_CARDS)
+    """Republish the cards, of any month, that new rows or edited lists have made out of date."""
+    reports = Reports(spark, args.output)
+    written = refresh_reports(reports, *_tracked(spark, args.source, _published_names(reports)))
     print("republished:", ", ".join(f"{month.key} {name}" for month, name in written) or "nothing")
     return 0
 
 
+def _stale(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List what a refresh would republish, and why. The exit code is 1 if there is anything."""
+    reports = Reports(spark, args.output)
+    found = stale_cards(reports, *_tracked(spark, args.source, _published_names(reports)))
+    for one in found:
+        reasons = [f"{one.new_rows} new rows", *[f"{table} edited" for table in one.edited]]
+        print(f"{one.period.key} {one.card.name}: {', '.join(reasons)}")
+    return 1 if found else 0
+
+
+def _publish_due(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Publish every month that is loaded far enough on a day, and refresh the published ones."""
+    reports, inputs = Reports(spark, args.output), _tracked(spark, args.source, args.cards)
+    options = {"shares": args.shares} if args.shares else {}
+    return _deliver(publish_due(reports, *inputs, args.first, args.day, **options), None)
+
+
 def _index(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild the index of published months."""
     return _deliver(Reports(spark, args.output).refresh_index().orderBy("list_no"), None)
@@ -194,6 +224,9 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report, "source output month", "cards clean-store")
     command("backfill", _backfill, "source output first last", "cards")
     command("refresh", _refresh, "source output")
+    command("stale", _stale, "source output")
+    due = command("publish-due", _publish_due, "source output first day", "shares")
+    due.add_argument("--cards", **options["cards"] | {"choices": usual})
     command("index", _index, "output")
     query = command("query", _query, "source", "month output questions paths day shares save-to")
     query.add_argument("name", choices=all_queries(), metavar="NAME")

@@ -35,6 +35,11 @@ class DateRange:
         """From the start of the earliest month to the end of the latest."""
         return cls(min(periods).start, max(periods).end)
 
+    @classmethod
+    def covering_all(cls, ranges: Collection[DateRange]) -> DateRange:
+        """From the earliest day of any of the ranges to the latest."""
+        return cls(min(days.start for days in ranges), max(days.end for days in ranges))
+
     def contains(self, column: str) -> Column:
         """Whether a date or timestamp column falls on one of the days.
 

@@ -1,26 +1,29 @@
 """Keeping published cards up to date with late loads, without publishing everything again.
 
-A report root remembers, for each card and table, the latest ``loaded_at`` that it has taken in: its
-*mark*. A refresh reads only rows beyond the marks to learn which days they fall on. It then
-republishes the cards whose window holds such a day, and logs what that changed.
+A report root remembers a mark for each card and table, which says how much of the table the card
+has taken in. A refresh reads only rows beyond the marks to learn which days they fall on. It then
+republishes the cards whose window holds such a day, and logs what that changed. An edit to a
+hand-kept list, such as the campaigns, puts every month of the cards that use it out of date.
 
 The marks move only once every month is done, so after a stop the next refresh repeats the work and
-misses nothing. Loads must become visible whole, and in the order of their ``loaded_at``.
+misses nothing. Loads must become visible whole, and in the order of their ``loaded_at``; survey
+responses in that of their ``row_seq``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from functools import partial
 from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.metrics.loads import DATED_BY
 from monthwise.operators.presentation import json_record, stack
-from monthwise.period import DateRange, Period, within_any
+from monthwise.period import DateRange, Period
+from monthwise.plans.arrivals import FEEDS, Arrivals, arrivals_in
 from monthwise.plans.publishing import Reports, written_in
 from monthwise.plans.report import enter_in_contents
 from monthwise.runtime.concurrency import for_each
@@ -34,55 +37,58 @@ _LOG_SCHEMA = (
     "is_changed boolean"
 )
 
+CardByMonth = Callable[[Period], DataFrame]
+
 
 @dataclass(frozen=True)
 class TrackedCard:
     """A card that knows what it depends on: the rows of its ``tables`` within its ``window``.
 
-    ``by_month`` takes those tables and some months, and gives the card's rows for them all, with
-    each month's first day as ``report_month``. They are stored sorted by ``order``. ``total`` names
-    the column whose sum shows how far the card was restated.
+    ``prepare`` takes those tables and some months, and gives a function from each of the months to
+    its rows; see ``in_one_pass`` and ``month_by_month``. Cards with the same ``shared`` function
+    have it called once, with their tables and the days they need, and get its result as their
+    tables. ``total`` names the column whose sum shows how far the card was restated. A ``charted``
+    card is also written as JSON records.
     """
 
     name: str
     section: str
     tables: tuple[str, ...]
-    by_month: Callable[..., DataFrame]
+    prepare: Callable[..., CardByMonth]
     total: str
-    order: tuple[str, ...]
     window: Callable[[Period], DateRange] = attrgetter("days")
+    charted: bool = False
+    shared: Callable[..., tuple] | None = None
 
-    @property
-    def loaded_tables(self) -> list[str]:
-        """Its tables that arrive in loads. Changes to a hand-kept list are not noticed."""
-        return [table for table in self.tables if table in DATED_BY]
 
+def in_one_pass(by_month: Callable[..., DataFrame], *order: str) -> Callable[..., CardByMonth]:
+    """Prepare a card from a metric of many months, each with its first day as ``report_month``."""
 
-@dataclass(frozen=True)
-class _Arrivals:
-    """A table's new mark, and how many rows beyond the old one fall on each day."""
+    def prepare(*arguments: object) -> CardByMonth:
+        rows, month = materialize(by_month(*arguments)), F.col("report_month")
+        return lambda period: rows.where(month == period.start).drop(month).orderBy(*order)
 
-    mark: str | None
-    by_day: Mapping[date, int]
+    return prepare
 
-    def within(self, days: DateRange) -> int:
-        return sum(count for day, count in self.by_day.items() if days.start <= day <= days.end)
 
+def month_by_month(metric: Callable[..., DataFrame]) -> Callable[..., CardByMonth]:
+    """Prepare a card from a metric of its tables and one month."""
 
-def _loaded_by(mark: str | None) -> Column:
-    return F.col("loaded_at") <= F.lit(mark).cast("timestamp_ntz") if mark else F.lit(False)
+    def prepare(*arguments: object) -> CardByMonth:
+        *tables, _ = arguments
+        return partial(metric, *tables)
 
+    return prepare
 
-def _arrivals(rows: DataFrame, moment: str, mark: str | None, span: DateRange) -> _Arrivals:
-    """One scan of the new rows. At most one row for each day of ``span`` comes back."""
-    days = (
-        rows.where(~_loaded_by(mark))
-        .groupBy(F.when(span.contains(moment), F.to_date(moment)))
-        .agg(F.count("*"), F.max("loaded_at").cast("string"))
-        .collect()
-    )
-    latest = max((loaded_at for *_, loaded_at in days), default=mark)
-    return _Arrivals(latest, {day: count for day, count, _ in days if day})
+
+@dataclass(frozen=True)
+class StaleCard:
+    """One month of a card, with the ``new_rows`` in its window and its ``edited`` lists."""
+
+    period: Period
+    card: TrackedCard
+    new_rows: int
+    edited: tuple[str, ...]
 
 
 def _published(reports: Reports) -> dict[Period, Version]:
@@ -90,6 +96,13 @@ def _published(reports: Reports) -> dict[Period, Version]:
     return {Period.parse(key): found for key, found in editions if "01" <= key[5:] <= "12"}
 
 
+def _grouped(stale: Sequence[StaleCard], key: Callable) -> dict[Hashable, list[StaleCard]]:
+    groups: dict[Hashable, list[StaleCard]] = {}
+    for one in stale:
+        groups.setdefault(key(one), []).append(one)
+    return groups
+
+
 def _records(rows: DataFrame, *further: Column, **labels: object) -> DataFrame:
     constants = [F.lit(value).alias(name) for name, value in labels.items()]
     return rows.select(*constants, json_record(rows).alias("record"), *further)
@@ -116,46 +129,72 @@ class _Refresh:
     def is_published(self, period: Period, card: TrackedCard) -> bool:
         return period in self.editions and card.name in self.editions[period].notes["outputs"]
 
-    def count_new_rows(self, wanted: Sequence[tuple[Period, TrackedCard]]) -> list[int]:
-        """The new rows in the window of each card, which also gives the new marks."""
+    def find_stale(
+        self, cards: Sequence[TrackedCard], add_months: Sequence[Period]
+    ) -> list[StaleCard]:
+        """The cards to write, from one scan of each table's new rows, which also gives marks."""
+        wanted = [
+            (period, card)
+            for period in sorted({*self.editions, *add_months})
+            for card in cards
+            if period in add_months or self.is_published(period, card)
+        ]
+        if not wanted:
+            return []
 
         def inputs(card: TrackedCard) -> list[tuple[str, str | None]]:
             marks = self.old_marks.get(card.name, {})
-            return [(table, marks.get(table)) for table in card.loaded_tables]
+            return [(table, marks.get(table)) for table in card.tables]
 
-        def scan(since: tuple[str, str | None]) -> _Arrivals:
+        def scan(since: tuple[str, str | None]) -> Arrivals:
             table, mark = since
-            return _arrivals(self.tables[table], DATED_BY[table], mark, span)
+            return arrivals_in(table, self.tables[table], mark, span)
 
-        windows = [card.window(period) for period, card in wanted]
-        span = DateRange(min(days.start for days in windows), max(days.end for days in windows))
-        scans = list({since for _, card in wanted for since in inputs(card)})
+        span = DateRange.covering_all([card.window(period) for period, card in wanted])
+        scans, stale = list({since for _, card in wanted for since in inputs(card)}), []
         arrived = dict(zip(scans, for_each(self.reports.spark, scan, scans)))
-        for _, card in wanted:
-            self.marks[card.name] = {since[0]: arrived[since].mark for since in inputs(card)}
-        return [
-            sum(arrived[since].within(days) for since in inputs(card))
-            for (_, card), days in zip(wanted, windows)
-        ]
-
-    def compute(self, card: TrackedCard, periods: Sequence[Period]) -> DataFrame:
-        """A card of several months, from one pass over their windows and only up to the marks."""
-        windows = [card.window(period) for period in periods]
-        tables = {name: self.tables[name] for name in card.tables}
-        for name, mark in self.marks[card.name].items():
-            needed = _loaded_by(mark) & within_any(DATED_BY[name], windows)
-            tables[name] = tables[name].where(needed)
-        return materialize(card.by_month(*tables.values(), periods))
-
-    def republish(
-        self, period: Period, new_rows: Mapping[TrackedCard, int], computed: Mapping[str, DataFrame]
-    ) -> None:
-        """Revise one month. Its new cards and their log become visible together."""
+        for period, card in wanted:
+            marks = {table: arrived[table, mark].mark for table, mark in inputs(card)}
+            new_rows = sum(arrived[since].within(card.window(period)) for since in inputs(card))
+            edited = [it for it, old in inputs(card) if it not in FEEDS and marks[it] != old]
+            self.marks[card.name] = marks
+            if new_rows or edited or not self.is_published(period, card):
+                stale.append(StaleCard(period, card, new_rows, tuple(edited)))
+        return stale
+
+    def _prepare_together(self, stale: Sequence[StaleCard]) -> dict[str, CardByMonth]:
+        """Cards with the same input, from one pass over their windows and only up to the marks."""
+        first, windows = stale[0].card, [one.card.window(one.period) for one in stale]
+
+        def needed(name: str) -> DataFrame:
+            rows, feed, mark = self.tables[name], FEEDS.get(name), self.marks[first.name][name]
+            return rows.where(feed.up_to(mark) & feed.near(windows)) if feed else rows
+
+        tables = [needed(name) for name in first.tables]
+        if first.shared:
+            tables = first.shared(*tables, DateRange.covering_all(windows))
+        return {
+            card.name: card.prepare(*tables, [one.period for one in months])
+            for card, months in _grouped(stale, attrgetter("card")).items()
+        }
+
+    def prepare(self, stale: Sequence[StaleCard]) -> Mapping[str, CardByMonth]:
+        """The new rows of these cards by name. Cards that share nothing go side by side."""
+
+        def common_input(one: StaleCard) -> Hashable:
+            return one.card.shared or one.card.name, *self.marks[one.card.name].items()
+
+        groups = _grouped(stale, common_input).values()
+        return ChainMap(*for_each(self.reports.spark, self._prepare_together, groups))
+
+    def republish(self, stale: Sequence[StaleCard], prepared: Mapping[str, CardByMonth]) -> None:
+        """Revise some cards of one month. They and their log become visible together."""
+        period = stale[0].period
         draft, versions, entries = self.reports.revise(period), [], []
         tracked = dict(draft.notes.get("tracked", {}))
-        for card, count in new_rows.items():
-            own = computed[card.name].where(F.col("report_month") == period.start)
-            stored = draft.write(card.name, own.drop("report_month").orderBy(*card.order))
+        for one in stale:
+            card = one.card
+            stored = draft.write(card.name, prepared[card.name](period), charted=card.charted)
             entries.append((card.section, card.name, stored.count()))
             first = draft.folder.name
             if self.is_published(period, card):
@@ -163,7 +202,7 @@ class _Refresh:
                 both = {"old": self.reports.read(period, card.name), "new": stored}
                 labels = {"metric": card.name, "run_no": self.run_no}
                 versions += [_records(rows, **labels, version=age) for age, rows in both.items()]
-            now = {"run_no": self.run_no, "new_rows": count}
+            now = {"run_no": self.run_no, "new_rows": one.new_rows}
             tracked[card.name] = {"first": first} | tracked.get(card.name, {}) | now
         if versions:
             draft.write(_LOG + draft.folder.name, _changed_cards(stack(versions)))
@@ -171,40 +210,34 @@ class _Refresh:
         draft.finish(tracked=tracked)
 
 
+def stale_cards(
+    reports: Reports, tables: Mapping[str, DataFrame], cards: Sequence[TrackedCard]
+) -> list[StaleCard]:
+    """What a refresh would republish now, and why, oldest month first. Nothing is written."""
+    return _Refresh(reports, tables).find_stale(cards, ())
+
+
 def refresh_reports(
     reports: Reports,
     tables: Mapping[str, DataFrame],
     cards: Sequence[TrackedCard],
     add_months: Sequence[Period] = (),
 ) -> list[tuple[Period, str]]:
-    """Republish those of the cards, in any month, that new rows have made out of date.
+    """Republish those of the cards, in any month, that new rows or edits have made out of date.
 
     Cards that ``add_months`` lack are published for the first time. All other outputs keep their
-    files. Without marks, as on a root's first refresh, every row counts as new. Returns the month
-    and name of each card written.
+    files. Without marks, as on a root's first refresh, every row counts as new and every list as
+    edited. Returns the month and name of each card written.
     """
-    run, spark = _Refresh(reports, tables), reports.spark
-    wanted = [
-        (period, card)
-        for period in sorted({*run.editions, *add_months})
-        for card in cards
-        if period in add_months or run.is_published(period, card)
-    ]
-    stale: dict[Period, dict[TrackedCard, int]] = {}
-    for (period, card), count in zip(wanted, run.count_new_rows(wanted) if wanted else []):
-        if count or not run.is_published(period, card):
-            stale.setdefault(period, {})[card] = count
-
-    def compute(card: TrackedCard) -> tuple[str, DataFrame]:
-        return card.name, run.compute(card, [period for period in stale if card in stale[period]])
-
-    computed = dict(for_each(spark, compute, {card for some in stale.values() for card in some}))
-    for_each(spark, lambda period: run.republish(period, stale[period], computed), stale)
+    run = _Refresh(reports, tables)
+    stale = run.find_stale(cards, add_months)
+    republish = partial(run.republish, prepared=run.prepare(stale))
+    for_each(reports.spark, republish, _grouped(stale, attrgetter("period")).values())
     if stale:
         reports.refresh_index()
     if stale or run.marks != run.old_marks:
         finish_version(begin_version(reports.root / _RUNS), run_no=run.run_no, marks=run.marks)
-    return [(period, card.name) for period, some in stale.items() for card in some]
+    return [(one.period, one.card.name) for one in stale]
 
 
 def restatements(reports: Reports) -> DataFrame:

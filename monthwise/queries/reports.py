@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,13 @@ from monthwise.plans.custom import sql_metric
 from monthwise.plans.deduplicated import deduplicated_reports, publish_deduplicated
 from monthwise.plans.layout import Definition, publish_cards
 from monthwise.plans.publishing import Reports
-from monthwise.plans.refresh import TrackedCard, refresh_reports, restatement_summary
+from monthwise.plans.refresh import (
+    TrackedCard,
+    in_one_pass,
+    month_by_month,
+    refresh_reports,
+    restatement_summary,
+)
 from monthwise.plans.report import Card, publish_report
 from monthwise.queries import business, campaigns, doubts, experience, surveys
 from monthwise.queries.settings import AWARENESS_SURVEY, REPORT_MONTH, THEMES, output_folder
@@ -55,13 +62,15 @@ def _nps_by_month(spark: SparkSession, source: str, periods: Sequence[Period]) -
     return monthly_nps(read_table(spark, source, experience.SCORES), periods)
 
 
+def _cleaned(responses: DataFrame, specs: DataFrame, days: DateRange) -> tuple[Cleaned, DataFrame]:
+    return cleaned_once(responses.drop("response_id", "coded_theme"), days), specs
+
+
 def _recent_responses(
     spark: SparkSession, source: str, period: Period
 ) -> tuple[Cleaned, DataFrame]:
     """The valid responses of the trend's months, and the surveys' configuration."""
-    responses, specs = surveys.survey_tables(spark, source)
-    needed = responses.drop("response_id", "coded_theme")
-    return cleaned_once(needed, period.whole_months(TREND_MONTHS)), specs
+    return _cleaned(*surveys.survey_tables(spark, source), period.whole_months(TREND_MONTHS))
 
 
 def survey_card(
@@ -106,62 +115,82 @@ def _over_months(metric: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return by_month
 
 
-# The cards that a refresh keeps up to date. Survey responses do not say when they were loaded.
+def tracked_survey_card(
+    name: str,
+    metric: Callable[..., DataFrame],
+    months: int = 1,
+    charted: bool = False,
+    **options: object,
+) -> TrackedCard:
+    """Like ``survey_card``, for a refresh. The metric reads so many ``months`` up to its own."""
+    return TrackedCard(
+        name,
+        "product",
+        ("survey_responses", "survey_specs"),
+        month_by_month(partial(metric, **options)),
+        total="responses",
+        window=methodcaller("whole_months", months),
+        charted=charted,
+        shared=_cleaned,
+    )
+
+
+# The report's cards as a refresh keeps them up to date.
 TRACKED_CARDS = (
     TrackedCard(
         "revenue_mom",
         "business",
         (business.PAYMENTS,),
-        monthly_revenue_mom,
+        in_one_pass(monthly_revenue_mom, "period"),
         total="transactions",
-        order=("period",),
         window=methodcaller("whole_months", 2),
     ),
     TrackedCard(
         "top_categories",
         "business",
         (business.PAYMENTS,),
-        _over_months(monthly_top_categories),
+        in_one_pass(_over_months(monthly_top_categories), "rank_no"),
         total="transactions",
-        order=("rank_no",),
     ),
+    tracked_survey_card("ces_trend", ces_trend, TREND_MONTHS, charted=True),
+    tracked_survey_card("response_time", response_time, charted=True),
+    tracked_survey_card("doubt_themes", doubt_themes, themes=THEMES),
+    tracked_survey_card("awareness", awareness, charted=True, survey=AWARENESS_SURVEY),
     TrackedCard(
         "campaign_funnel",
         "product",
         ("message_events", "campaigns", "page_tracks"),
-        _over_months(monthly_funnel),
+        in_one_pass(_over_months(monthly_funnel), *GROUP),
         total="sent",
-        order=GROUP,
     ),
     TrackedCard(
         "campaign_trend",
         "product",
         ("message_events", "campaigns"),
-        monthly_campaign_trends,
+        in_one_pass(monthly_campaign_trends, "month", "country", "channel"),
         total="sent",
-        order=("month", "country", "channel"),
         window=methodcaller("trailing_months", TREND_MONTHS),
     ),
     TrackedCard(
         "tickets_by_reason",
         "cx",
         (experience.TICKETS,),
-        _over_months(monthly_tickets_by_reason),
+        in_one_pass(_over_months(monthly_tickets_by_reason), "rank_no"),
         total="tickets",
-        order=("rank_no",),
     ),
     TrackedCard(
         "nps",
         "cx",
         (experience.SCORES,),
-        _over_months(lambda scores, days: monthly_nps(scores, days.months)),
+        in_one_pass(_over_months(lambda rows, days: monthly_nps(rows, days.months)), "responses"),
         total="responses",
-        order=("responses",),
     ),
 )
 
-# Those whose total covers all of a month's rows, and not only the leading ones.
-HEADLINE_CARDS = tuple(card for card in TRACKED_CARDS if card.name != "top_categories")
+# Those whose rows have load times, and whose total covers all of them and not only leading ones.
+HEADLINE_CARDS = tuple(
+    card for card in TRACKED_CARDS if card.tables[0] in DATED_BY and card.name != "top_categories"
+)
 
 # For the cards that the deduplicated report sums up: their label, count and value.
 _HEADLINES = {

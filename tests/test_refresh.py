@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from monthwise import Period
 from monthwise.cli import main
+from monthwise.plans.arrivals import content_mark
 from monthwise.plans.deduplicated import DROPPED_ROWS, deduplicated_reports, publish_deduplicated
 from monthwise.plans.layout import Definition, publish_cards
 from monthwise.plans.publishing import Draft, Reports
-from monthwise.plans.refresh import refresh_reports, restatement_summary, restatements
+from monthwise.plans.refresh import refresh_reports, restatement_summary, restatements, stale_cards
 from monthwise.plans.report import add_card, publish_report
+from monthwise.plans.schedule import publish_due
+from monthwise.queries import reports as report_queries
 from monthwise.queries.reports import TRACKED_CARDS, cards_named
 from monthwise.queries.reports_sql import CARD_ROWS
 from monthwise.sources.tables import literal_table, tables_by_name
@@ -115,6 +118,81 @@ def test_the_command_brings_an_ordinary_report_up_to_date(spark, empty, messy, r
     assert [entry[1:] for entry in listed] == stored
 
 
+def test_survey_cards_follow_pasted_responses_and_their_configuration(
+    spark, reports, tmp_path, monkeypatch
+):
+    def source(starts, column="q2"):
+        survey = {"survey": report_queries.AWARENESS_SURVEY}
+        pasted = [{"row_seq": row_seq, "start_date": start} for row_seq, start in starts.items()]
+        cells = {"finished": "true", "duration_seconds": "120", "q2": "knew it", "q3": "did not"}
+        spec = {"sheet_tab": "tab", "display_order": 1, "awareness_column": column}
+        return {
+            "survey_responses": table(spark, "survey_responses", pasted, **survey, **cells),
+            "survey_specs": table(spark, "survey_specs", [spec], **survey),
+        }
+
+    def reasons(tables):
+        found = stale_cards(reports, tables, cards)
+        return [(one.period, one.card.name, one.new_rows, one.edited) for one in found]
+
+    scans, clean = [], report_queries.cleaned_once
+    monkeypatch.setattr(report_queries, "cleaned_once", lambda *it: scans.append(it) or clean(*it))
+    cards = tracked("response_time", "awareness")
+    # As text, the mark 9 would come after 10.
+    starts = {9: "2026-02-01 00:00:00", 10: "2026-03-31 23:59:59"}
+    assert len(refresh_reports(reports, source(starts), cards, [FEBRUARY, MARCH])) == 4
+    assert len(scans) == 1 and reasons(source(starts)) == []
+
+    cards = tracked("awareness")
+    starts |= {11: "28/02/2026 08:00:00", 12: "2026-02-30 08:00:00", 13: None}
+    assert reasons(source(starts)) == [(FEBRUARY, "awareness", 1, ())]
+    assert refresh_reports(reports, source(starts), cards) == [(FEBRUARY, "awareness")]
+    charts = sorted(tmp_path.glob("2026-02/*/charts/awareness/part-*"))
+    assert [json.loads(chart.read_text())["responses"] for chart in charts] == [1, 2]
+
+    edited = source(starts, "q3")
+    assert reasons(edited) == [(month, "awareness", 0, ("survey_specs",)) for month in MONTHS[1:]]
+    refresh_reports(reports, edited, cards)
+    answers = rows(reports.history("awareness"), "report_month", "answer", "responses")
+    assert answers == [("2026-02", "did not", 2), ("2026-03", "did not", 1)]
+    assert reasons(edited) == []
+
+
+def test_a_list_is_marked_by_its_cells_and_not_their_order(spark):
+    lists = [[("a", None), ("b", "c")], [("b", "c"), ("a", None)], [(None, "a"), ("b", "c")]]
+    lists += [lists[0] * 2, []]
+    marks = [content_mark(literal_table(spark, some, "x string, y string")) for some in lists]
+    assert marks[0] == marks[1] and len(set(marks)) == 4
+
+
+def test_a_month_is_published_on_the_day_that_its_wait_ends(spark, reports):
+    # January's only score took three days to load, so later months wait three days.
+    scores = [
+        {"response_date": datetime(2026, 1, 9), "loaded_at": datetime(2026, 2, 3)},
+        {"response_date": datetime(2026, 2, 9), "loaded_at": datetime(2026, 2, 9)},
+        {"response_date": datetime(2026, 3, 9), "loaded_at": datetime(2026, 3, 9)},
+    ]
+    tables = {"nps_responses": table(spark, "nps_responses", scores, score=9)}
+
+    def run(day):
+        return rows(publish_due(reports, tables, tracked("nps"), FEBRUARY, date(2026, 4, day)))
+
+    assert run(2) == [("2026-02", "final", 1, 1), ("2026-03", "wait", 0, 0)]
+    assert run(3) == [("2026-02", "final", 1, 0), ("2026-03", "final", 1, 1)]
+    published = rows(reports.history("nps"), "report_month", "responses")
+    assert published == [("2026-02", 1), ("2026-03", 1)]
+
+
+def test_the_commands_publish_what_is_due_and_list_what_is_stale(messy, empty, reports, capsys):
+    folders = [f"--source={messy}", f"--output={reports.root.path}"]
+    publish_report(reports, empty, MARCH, cards_named(["nps"]))
+    assert main(["stale", *folders]) == 1
+    assert "2026-03 nps: " in capsys.readouterr().out
+    options = ["--first=2026-02", "--day=2026-06-01", "--cards=nps"]
+    assert main(["publish-due", *folders, *options]) == 0
+    assert "2026-02" in reports.editions() and main(["stale", *folders]) == 0
+
+
 def test_a_deduplicated_month_lies_beside_the_ordinary_one(spark, reports):
     scores = [{"nps_id": 1, "loaded_at": EARLY}, {"nps_id": 1, "loaded_at": LATE}]
     scores += [{"nps_id": 1, "score": 10, "loaded_at": LATE}]
