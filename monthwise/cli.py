@@ -93,7 +93,8 @@ def _published_names(reports: Reports) -> set[str]:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Republish the cards, of any month, that new rows or edited lists have made out of date."""
     reports = Reports(spark, args.output)
-    written = refresh_reports(reports, *_tracked(spark, args.source, _published_names(reports)))
+    inputs = _tracked(spark, args.source, _published_names(reports))
+    written = refresh_reports(reports, *inputs, verify=args.verify)
     print("republished:", ", ".join(f"{month.key} {name}" for month, name in written) or "nothing")
     return 0
 
@@ -101,9 +102,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 def _stale(spark: SparkSession, args: argparse.Namespace) -> int:
     """List what a refresh would republish, and why. The exit code is 1 if there is anything."""
     reports = Reports(spark, args.output)
-    found = stale_cards(reports, *_tracked(spark, args.source, _published_names(reports)))
+    inputs = _tracked(spark, args.source, _published_names(reports))
+    found = stale_cards(reports, *inputs, verify=args.verify)
     for one in found:
         reasons = [f"{one.new_rows} new rows", *[f"{table} edited" for table in one.edited]]
+        reasons += [f"{table} unconfirmed" for table in one.unconfirmed]
         print(f"{one.period.key} {one.card.name}: {', '.join(reasons)}")
     return 1 if found else 0
 
@@ -207,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
         "paths": {"nargs": "+", "metavar": "PATH", "help": "the pages of a funnel, in order"},
         "day": {"type": date.fromisoformat, "help": "day of the decision, as YYYY-MM-DD"},
         "shares": {"nargs": 2, "type": float, "help": "of its rows, to publish and to be final"},
+        "verify": {"action": "store_true", "help": "also look for altered and removed rows"},
         "clean-store": {"help": "output of clean-responses, to read the survey cards from"},
         "after-row": {"type": int, "help": "a row_seq up to which all has been loaded"},
         "save-to": {"help": "new folder for the result as Parquet, instead of showing it"},
@@ -223,8 +227,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("report", _report, "source output month", "cards clean-store")
     command("backfill", _backfill, "source output first last", "cards")
-    command("refresh", _refresh, "source output")
-    command("stale", _stale, "source output")
+    command("refresh", _refresh, "source output", "verify")
+    command("stale", _stale, "source output", "verify")
     due = command("publish-due", _publish_due, "source output first day", "shares")
     due.add_argument("--cards", **options["cards"] | {"choices": usual})
     command("index", _index, "output")

@@ -30,6 +30,22 @@ class Arrivals:
         return sum(count for day, count in self.by_day.items() if days.start <= day <= days.end)
 
 
+@dataclass(frozen=True)
+class Contents:
+    """For each day, a table's number of rows and the sum of their hashes."""
+
+    by_day: Mapping[date, tuple[int, int]]
+
+    def digest(self, days: DateRange) -> str:
+        """A text that changes when a row of these days is added, altered or removed."""
+        sums = [found for day, found in self.by_day.items() if days.start <= day <= days.end]
+        return f"{sum(n_rows for n_rows, _ in sums)}:{sum(total for _, total in sums)}"
+
+
+def _content_sums(rows: DataFrame) -> tuple[Column, Column]:
+    return F.count("*"), F.sum(F.xxhash64(json_record(rows)).cast("decimal(38,0)"))
+
+
 @dataclass(frozen=True)
 class Feed:
     """A table whose rows are ``dated_by`` one column and arrive in the ``sequence`` of another."""
@@ -63,6 +79,12 @@ class Feed:
         _, new_mark = max((row.latest for row in days), default=(None, mark))
         return Arrivals(new_mark, {row.day: row.n for row in days if row.day})
 
+    def contents(self, rows: DataFrame, mark: str | None, span: DateRange) -> Contents:
+        """One scan of the span's rows up to the mark. One row for each day comes back."""
+        wanted = self.up_to(mark) & self.near([span]) & self.day().between(span.start, span.end)
+        days = rows.where(wanted).groupBy(self.day()).agg(*_content_sums(rows)).collect()
+        return Contents({day: (n_rows, int(total)) for day, n_rows, total in days})
+
 
 class SheetFeed(Feed):
     """A feed whose dates are text."""
@@ -82,8 +104,7 @@ FEEDS = {table: Feed(moment) for table, moment in DATED_BY.items()} | {
 
 def content_mark(rows: DataFrame) -> str:
     """A digest that changes with any cell, but not with the order of the rows."""
-    digest = F.xxhash64(json_record(rows)).cast("decimal(38,0)")
-    n_rows, total = rows.agg(F.count("*"), F.sum(digest)).first()
+    n_rows, total = rows.agg(*_content_sums(rows)).first()
     return f"{n_rows}:{total or 0}"
 
 

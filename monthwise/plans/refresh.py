@@ -8,6 +8,10 @@ hand-kept list, such as the campaigns, puts every month of the cards that use it
 The marks move only once every month is done, so after a stop the next refresh repeats the work and
 misses nothing. Loads must become visible whole, and in the order of their ``loaded_at``; survey
 responses in that of their ``row_seq``.
+
+Marks cannot show rows that were corrected, erased or loaded out of order. A refresh that *verifies*
+also reads the published windows whole, and compares a digest of each with the one that was stored
+with its card.
 """
 
 from __future__ import annotations
@@ -83,12 +87,18 @@ def month_by_month(metric: Callable[..., DataFrame]) -> Callable[..., CardByMont
 
 @dataclass(frozen=True)
 class StaleCard:
-    """One month of a card, with the ``new_rows`` in its window and its ``edited`` lists."""
+    """One month of a card, with the ``new_rows`` in its window and its ``edited`` lists.
+
+    Verifying adds the ``digests`` of its window by table, and the tables that are ``unconfirmed``:
+    their rows there have changed since the card was written, or no digest was stored with it.
+    """
 
     period: Period
     card: TrackedCard
     new_rows: int
     edited: tuple[str, ...]
+    digests: Mapping[str, str]
+    unconfirmed: tuple[str, ...]
 
 
 def _published(reports: Reports) -> dict[Period, Version]:
@@ -129,8 +139,35 @@ class _Refresh:
     def is_published(self, period: Period, card: TrackedCard) -> bool:
         return period in self.editions and card.name in self.editions[period].notes["outputs"]
 
+    def _stored_digests(self, period: Period, card: TrackedCard) -> Mapping[str, str]:
+        """Those that the card was written from. Any other job that rewrites it voids them."""
+        if not self.is_published(period, card):
+            return {}
+        edition = self.editions[period]
+        by_folder = edition.notes.get("tracked", {}).get(card.name, {}).get("digests", {})
+        return by_folder.get(written_in(edition, card.name), {})
+
+    def _digests(
+        self, wanted: Sequence[tuple[Period, TrackedCard]], span: DateRange
+    ) -> list[dict[str, str]]:
+        """Of each card's window up to the new marks, from one scan of each table that grows."""
+
+        def inputs(card: TrackedCard) -> list[tuple[str, str | None]]:
+            return [until for until in self.marks[card.name].items() if until[0] in FEEDS]
+
+        def scan(until: tuple[str, str | None]) -> Contents:
+            table, mark = until
+            return FEEDS[table].contents(self.tables[table], mark, span)
+
+        scans = list({until for _, card in wanted for until in inputs(card)})
+        found = dict(zip(scans, for_each(self.reports.spark, scan, scans)))
+        return [
+            {table: found[table, mark].digest(card.window(period)) for table, mark in inputs(card)}
+            for period, card in wanted
+        ]
+
     def find_stale(
-        self, cards: Sequence[TrackedCard], add_months: Sequence[Period]
+        self, cards: Sequence[TrackedCard], add_months: Sequence[Period], verify: bool
     ) -> list[StaleCard]:
         """The cards to write, from one scan of each table's new rows, which also gives marks."""
         wanted = [
@@ -153,13 +190,16 @@ class _Refresh:
         span = DateRange.covering_all([card.window(period) for period, card in wanted])
         scans, stale = list({since for _, card in wanted for since in inputs(card)}), []
         arrived = dict(zip(scans, for_each(self.reports.spark, scan, scans)))
-        for period, card in wanted:
-            marks = {table: arrived[table, mark].mark for table, mark in inputs(card)}
+        for _, card in wanted:
+            self.marks[card.name] = {table: arrived[table, old].mark for table, old in inputs(card)}
+        all_digests = self._digests(wanted, span) if verify else [{}] * len(wanted)
+        for (period, card), digests in zip(wanted, all_digests):
+            marks, stored = self.marks[card.name], self._stored_digests(period, card)
             new_rows = sum(arrived[since].within(card.window(period)) for since in inputs(card))
             edited = [it for it, old in inputs(card) if it not in FEEDS and marks[it] != old]
-            self.marks[card.name] = marks
-            if new_rows or edited or not self.is_published(period, card):
-                stale.append(StaleCard(period, card, new_rows, tuple(edited)))
+            unconfirmed = tuple(table for table in digests if digests[table] != stored.get(table))
+            if new_rows or edited or unconfirmed or not self.is_published(period, card):
+                stale.append(StaleCard(period, card, new_rows, tuple(edited), digests, unconfirmed))
         return stale
 
     def _prepare_together(self, stale: Sequence[StaleCard]) -> dict[str, CardByMonth]:
@@ -202,7 +242,8 @@ class _Refresh:
                 both = {"old": self.reports.read(period, card.name), "new": stored}
                 labels = {"metric": card.name, "run_no": self.run_no}
                 versions += [_records(rows, **labels, version=age) for age, rows in both.items()]
-            now = {"run_no": self.run_no, "new_rows": one.new_rows}
+            digests = {draft.folder.name: one.digests}
+            now = {"run_no": self.run_no, "new_rows": one.new_rows, "digests": digests}
             tracked[card.name] = {"first": first} | tracked.get(card.name, {}) | now
         if versions:
             draft.write(_LOG + draft.folder.name, _changed_cards(stack(versions)))
@@ -211,10 +252,14 @@ class _Refresh:
 
 
 def stale_cards(
-    reports: Reports, tables: Mapping[str, DataFrame], cards: Sequence[TrackedCard]
+    reports: Reports,
+    tables: Mapping[str, DataFrame],
+    cards: Sequence[TrackedCard],
+    *,
+    verify: bool = False,
 ) -> list[StaleCard]:
     """What a refresh would republish now, and why, oldest month first. Nothing is written."""
-    return _Refresh(reports, tables).find_stale(cards, ())
+    return _Refresh(reports, tables).find_stale(cards, (), verify)
 
 
 def refresh_reports(
@@ -222,15 +267,20 @@ def refresh_reports(
     tables: Mapping[str, DataFrame],
     cards: Sequence[TrackedCard],
     add_months: Sequence[Period] = (),
+    *,
+    verify: bool = False,
 ) -> list[tuple[Period, str]]:
     """Republish those of the cards, in any month, that new rows or edits have made out of date.
 
     Cards that ``add_months`` lack are published for the first time. All other outputs keep their
     files. Without marks, as on a root's first refresh, every row counts as new and every list as
     edited. Returns the month and name of each card written.
+
+    With ``verify``, cards whose earlier rows were altered or removed are republished too. So is,
+    once, every card that was last written without it, because its rows of that time are unknown.
     """
     run = _Refresh(reports, tables)
-    stale = run.find_stale(cards, add_months)
+    stale = run.find_stale(cards, add_months, verify)
     republish = partial(run.republish, prepared=run.prepare(stale))
     for_each(reports.spark, republish, _grouped(stale, attrgetter("period")).values())
     if stale:

@@ -158,6 +158,52 @@ def test_survey_cards_follow_pasted_responses_and_their_configuration(
     assert reasons(edited) == []
 
 
+def scored(spark, *answers):
+    """Scores from their month, value and load time."""
+    records = [
+        {"response_date": datetime(2026, month, 9), "score": score, "loaded_at": loaded_at}
+        for month, score, loaded_at in answers
+    ]
+    return {"nps_responses": table(spark, "nps_responses", records)}
+
+
+def test_verifying_finds_what_happened_behind_the_marks(spark, reports):
+    def stale(*answers, verify=True):
+        found = stale_cards(reports, scored(spark, *answers), cards, verify=verify)
+        return [one.period.month for one in found]
+
+    cards, (first, second, third) = tracked("nps"), [(month, 9, LATE) for month in (1, 2, 3)]
+    refresh_reports(reports, scored(spark, first, second, third), cards, MONTHS, verify=True)
+    assert stale(third, first, second, (5, 0, EARLY)) == []
+    assert stale(first, third) == [2]
+    assert stale(first, second, third, (1, 9, EARLY)) == [1]
+    assert stale(first, second, third, third, third) == [3]
+    assert stale(first, first, third) == [1, 2]
+    assert stale() == [1, 2, 3] and stale(verify=False) == []
+
+    corrected = scored(spark, first, (2, None, LATE), third)
+    assert refresh_reports(reports, corrected, cards, verify=True) == [(FEBRUARY, "nps")]
+    assert rows(reports.read(FEBRUARY, "nps"), "nps") == [(-100,)]
+    assert rows(restatements(reports), "report_month") == [("2026-02",)] * 2
+    assert refresh_reports(reports, corrected, cards, verify=True) == []
+
+
+def test_a_card_written_without_verifying_is_not_trusted(spark, empty, reports, capsys):
+    cards, tables = tracked("nps"), scored(spark, (3, 9, EARLY))
+    refresh_reports(reports, tables, cards, [MARCH], verify=True)
+    # This row comes and goes between two verifying runs, which therefore see equal tables.
+    refresh_reports(reports, scored(spark, (3, 9, EARLY), (3, 0, LATE)), cards)
+    assert refresh_reports(reports, tables, cards, verify=True) == [(MARCH, "nps")]
+    assert rows(reports.read(MARCH, "nps"), "responses") == [(1,)]
+
+    add_card(reports, MARCH, "cx", "nps", spark.range(1))
+    (found,) = stale_cards(reports, tables, cards, verify=True)
+    assert found.unconfirmed == ("nps_responses",)
+    folders = [f"--source={empty}", f"--output={reports.root.path}"]
+    assert main(["stale", *folders]) == 0 and main(["stale", *folders, "--verify"]) == 1
+    assert "nps_responses unconfirmed" in capsys.readouterr().out
+
+
 def test_a_list_is_marked_by_its_cells_and_not_their_order(spark):
     lists = [[("a", None), ("b", "c")], [("b", "c"), ("a", None)], [(None, "a"), ("b", "c")]]
     lists += [lists[0] * 2, []]
