@@ -3,7 +3,8 @@
 The chances solve a sparse linear system. States with a single way onward are first folded into the
 states that lead to them, in a logarithmic number of steps. Corridors that are walked both ways are
 shortened likewise. The rest is solved by restarted GMRES, whose vectors are table columns and whose
-matrix product is a join and an aggregate.
+matrix product is a join and an aggregate. If that makes little headway, as on a long list of pages
+where users skip ahead and back, wider corridors are shortened too.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ _BASIS_SIZE = 40
 # So many corridor states are left to GMRES, which needs about one iteration for each.
 _FEW_CORRIDOR_STATES = 16
 
+# The most neighbours of a state in a narrow corridor, and in a wide one.
+_NARROW, _WIDE = 2, 16
+
+# The factor by which a cycle of GMRES must lower the residual for wide corridors to be left alone.
+_GOOD_HEADWAY = 100
+
 # A chance of staying on a passage that no longer shows in a double.
 _NEGLIGIBLE = 1e-18
 
@@ -112,12 +119,16 @@ def _improve(
     return stored.withColumn("chance", F.col("chance") + _mix(step)).drop("basis", "product")
 
 
-def _solve(junctions: DataFrame, flows: DataFrame, tolerance: float, work: Workspace) -> DataFrame:
+def _solve(
+    junctions: DataFrame, flows: DataFrame, tolerance: float, headway: float, work: Workspace
+) -> DataFrame | None:
     """Each junction's ``chance``, such that weight * chance = reach + sum(flow * next chance).
 
     No state is entered more often than it is visited. With states weighted by their visits the
     system is therefore positive definite, and every cycle lowers the residual until rounding stops
     it. States that cannot reach the target are zero in every vector, and so stay exactly zero.
+
+    It gives up, with None, once a cycle lowers the residual by less than the factor ``headway``.
     """
     weight, states, best = F.col("weight"), junctions.withColumn("chance", F.lit(0.0)), np.inf
     residual = F.col("reach") / weight + F.col("product") - F.col("chance")
@@ -132,6 +143,8 @@ def _solve(junctions: DataFrame, flows: DataFrame, tolerance: float, work: Works
         norm, scale = (float(np.sqrt(total or 0)) for total in totals)
         if norm <= tolerance * scale or norm >= best:
             return states.select("state", "chance")
+        if norm * headway > best:
+            return None
         with Workspace() as cycle:
             better = _improve(states, flows, norm, tolerance * scale / 2, cycle)
             previous, states, best = states, with_residual(better), norm
@@ -147,15 +160,15 @@ def _absorbing(junctions: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataF
     return junctions.unionByName(changes).groupBy("state").agg(*sums), flows
 
 
-def _corridor_states(junctions: DataFrame, flows: DataFrame, seed: int) -> DataFrame:
-    """The junctions with two neighbours at most. Of two neighbours, never both are ``chosen``."""
+def _corridor_states(junctions: DataFrame, flows: DataFrame, width: int, seed: int) -> DataFrame:
+    """The junctions with ``width`` neighbours at most. No two neighbours are both ``chosen``."""
     sides = flows.select("state", "next_state").union(flows.select("next_state", "state"))
     own_draw, draw = (F.xxhash64(F.lit(seed), name) for name in sides.columns)
     return (
         sides.distinct()
         .groupBy("state")
         .agg(F.count("*").alias("neighbours"), (own_draw < F.min(draw)).alias("chosen"))
-        .where(F.col("neighbours") <= 2)
+        .where(F.col("neighbours") <= width)
         .join(junctions, "state")
     )
 
@@ -174,19 +187,19 @@ def _bypassing(flows: DataFrame, exits: DataFrame) -> DataFrame:
     )
 
 
-def _solve_shortened(
-    junctions: DataFrame, flows: DataFrame, tolerance: float, work: Workspace
-) -> DataFrame:
-    """:func:`_solve`, after removing a third of the corridor states again and again.
+def _shortened(
+    junctions: DataFrame, flows: DataFrame, width: int, work: Workspace
+) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """What is left after removing a part of the corridor states again and again, and those parts.
 
     A removed state's chance is a ``gain`` plus shares of its neighbours' chances. Putting that in
-    its place is exact, and adds no flows.
+    its place is exact, and adds flows only between those few neighbours.
     """
     removed: list[DataFrame] = []
     while True:
-        narrow = work.store(_corridor_states(junctions, flows, len(removed)))
+        narrow = work.store(_corridor_states(junctions, flows, width, len(removed)))
         if narrow.count() <= _FEW_CORRIDOR_STATES:
-            break
+            return junctions, flows, removed
         chosen = narrow.where("chosen").withColumn("gain", F.col("reach") / F.col("weight"))
         share, no_gain = (F.col("flow") / F.col("weight")).alias("share"), F.lit(0.0).alias("gain")
         ways = flows.join(chosen, "state").select("state", "next_state", share, no_gain)
@@ -195,7 +208,17 @@ def _solve_shortened(
         junctions, flows = _absorbing(junctions.join(chosen, "state", "left_anti"), steps)
         junctions = work.store(junctions)
 
-    solved = _solve(junctions, flows, tolerance, work)
+
+def _solve_shortened(
+    junctions: DataFrame, flows: DataFrame, tolerance: float, work: Workspace
+) -> DataFrame:
+    """:func:`_solve` without the corridor states, whose chances are then filled in backwards."""
+    junctions, flows, removed = _shortened(junctions, flows, _NARROW, work)
+    solved = _solve(junctions, flows, tolerance, _GOOD_HEADWAY, work)
+    if solved is None:
+        junctions, flows, wide = _shortened(junctions, flows, _WIDE, work)
+        solved, removed = _solve(junctions, flows, tolerance, 1, work), removed + wide
+
     chance = F.sum(F.col("gain") + F.coalesce(F.col("share") * F.col("chance"), F.lit(0.0)))
     for exits in reversed(removed):
         ahead = lookup(exits, solved.toDF("next_state", "chance"), ["next_state"], "left")

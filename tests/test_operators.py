@@ -245,6 +245,17 @@ def test_reach_along_pages_walked_both_ways_takes_few_steps(spark, monkeypatch,
     assert found == pytest.approx(expected, abs=1e-9) and len(stored) < 100
 
 
+def test_reach_along_pages_that_can_be_skipped_takes_few_steps(spark, monkeypatch):
+    stored, store = [], Workspace.store
+    monkeypatch.setattr(Workspace, "store", lambda *given: stored.append(1) or store(*given))
+    one_by_one = [*range(199), *range(199, 0, -1)]
+    skipping = [*range(0, 200, 2), *range(199, 0, -2)]
+    moves = walk_moves(spark, [*(one_by_one + skipping) * 50, *range(200), "goal"], [1, 0])
+    expected = exact_reach(Counter({row[:2]: row[2] for row in rows(moves)}), "goal")
+    found = dict(rows(walks.reach_probabilities(moves, "goal"), "state", "reach"))
+    assert found == pytest.approx(expected, abs=1e-9) and len(stored) < 200
+
+
 def test_cells_are_formatted_for_display(spark):
     data = [
         (1234567, Decimal("-1234.505"), 0.125, ""),
