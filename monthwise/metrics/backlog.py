@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import time_slot
@@ -12,6 +14,9 @@ from monthwise.functions.numbers import finite
 from monthwise.metrics.experience import current_tickets
 from monthwise.period import DateRange
 
+# The ages, in days, at which a waiting ticket moves up into the next band.
+AGE_BORDERS = (1, 3, 7, 30)
+
 _DAY_SECONDS = 24 * 3600
 
 # Longer than the whole calendar, yet far from overflowing when counted in seconds.
@@ -27,6 +32,29 @@ def _days_to_resolve() -> Column:
     return F.call_function("div", seconds, F.lit(_DAY_SECONDS))
 
 
+def _dated(tickets: DataFrame, days: DateRange) -> DataFrame:
+    """The current tickets, with the number of the day on which each was ``created``."""
+    created = F.datediff("created_at", F.lit(days.start)).cast("long")
+    return current_tickets(tickets).withColumn("created", created)
+
+
+def _by_day(changes: DataFrame, keys: Sequence[str], days: DateRange) -> GroupedData:
+    day_no = F.greatest("day_no", F.lit(-1)).cast("int").alias("day_no")
+    return changes.where(F.col("day_no") <= (days.end - days.start).days).groupBy(*keys, day_no)
+
+
+def _carried_on(balances: DataFrame, timeline: WindowSpec, days: DateRange) -> DataFrame:
+    """Each row ``shown`` on its own ``day`` and, if it leaves a ``backlog``, until the next row."""
+    next_change = F.lead("day_no", 1, (days.end - days.start).days + 1).over(timeline)
+    last = F.when(F.col("backlog") > 0, next_change - 1).otherwise(F.col("day_no"))
+    return (
+        balances.withColumn("last", last)
+        .withColumn("shown", F.explode(F.sequence("day_no", "last")))
+        .where(F.col("shown") >= 0)
+        .withColumn("day", F.date_add(F.lit(days.start), F.col("shown")))
+    )
+
+
 def _daily_changes(tickets: DataFrame, days: DateRange) -> DataFrame:
     """Per reason and ``day_no`` from 0, the tickets ``opened`` and ``resolved``.
 
@@ -38,17 +66,11 @@ def _daily_changes(tickets: DataFrame, days: DateRange) -> DataFrame:
         F.struct(created.alias("day_no"), F.lit(1).alias("sign")),
         F.struct((created + _days_to_resolve()).alias("day_no"), F.lit(-1).alias("sign")),
     )
-    return (
-        current_tickets(tickets)
-        .withColumn("created", F.datediff("created_at", F.lit(days.start)).cast("long"))
-        .select("reason", created, F.inline(changes))
-        .where(F.col("day_no") <= (days.end - days.start).days)
-        .groupBy("reason", F.greatest("day_no", F.lit(-1)).cast("int").alias("day_no"))
-        .agg(
-            F.count_if(sign > 0).alias("opened"),
-            F.count_if(sign < 0).alias("resolved"),
-            F.sum(sign * created).alias("born"),
-        )
+    dated = _dated(tickets, days).select("reason", created, F.inline(changes))
+    return _by_day(dated, ["reason"], days).agg(
+        F.count_if(sign > 0).alias("opened"),
+        F.count_if(sign < 0).alias("resolved"),
+        F.sum(sign * created).alias("born"),
     )
 
 
@@ -65,29 +87,65 @@ def ticket_backlog(tickets: DataFrame, days: DateRange) -> DataFrame:
     """
     timeline = Window.partitionBy("reason").orderBy("day_no")
     day_no, shown, backlog = F.col("day_no"), F.col("shown"), F.col("backlog")
-    next_change = F.lead(day_no, 1, (days.end - days.start).days + 1).over(timeline)
+    balances = _daily_changes(tickets, days).withColumns(
+        {
+            "backlog": F.sum(F.col("opened") - F.col("resolved")).over(timeline),
+            "born": F.sum("born").over(timeline),
+        }
+    )
 
     def on_its_day(name: str) -> Column:
         return F.when(shown == day_no, F.col(name)).otherwise(0).alias(name)
 
-    return (
-        _daily_changes(tickets, days)
-        .withColumns(
-            {
-                "backlog": F.sum(F.col("opened") - F.col("resolved")).over(timeline),
-                "born": F.sum("born").over(timeline),
-                "unchanged_until": next_change - 1,
-            }
-        )
-        .withColumn("last", F.when(backlog > 0, F.col("unchanged_until")).otherwise(day_no))
-        .withColumn("shown", F.explode(F.sequence(day_no, "last")))
-        .where(shown >= 0)
-        .select(
-            F.date_add(F.lit(days.start), shown).alias("day"),
-            "reason",
-            on_its_day("opened"),
-            on_its_day("resolved"),
-            backlog,
-            F.try_divide(shown * backlog - F.col("born"), backlog).alias("mean_age_days"),
-        )
+    return _carried_on(balances, timeline, days).select(
+        "day",
+        "reason",
+        on_its_day("opened"),
+        on_its_day("resolved"),
+        backlog,
+        F.try_divide(shown * backlog - F.col("born"), backlog).alias("mean_age_days"),
+    )
+
+
+def backlog_ages(
+    tickets: DataFrame, days: DateRange, borders: Sequence[int] = AGE_BORDERS
+) -> DataFrame:
+    """The backlog of :func:`ticket_backlog` by age, since a mean hides a few very old tickets.
+
+    A ticket's age is the number of midnights since it was created. A band runs from
+    ``min_age_days`` to ``max_age_days``, which is null for the oldest. Empty bands have no row.
+
+    A ticket enters and leaves each band that it lives to see, and the bands are running sums of
+    those changes. The work depends on the number of bands, not on how long tickets wait.
+    """
+    if any(low >= high for low, high in pairwise([0, *borders])):
+        raise ValueError(f"borders must be positive and rising, not {list(borders)}")
+    bands = [
+        F.struct(F.lit(low).alias("low"), F.lit(high).cast("int").alias("high"))
+        for low, high in pairwise([0, *borders, None])
+    ]
+    created, lifetime, backlog = F.col("created"), F.col("lifetime"), F.col("backlog")
+    changes = F.array(
+        F.struct((created + F.col("low")).alias("day_no"), F.lit(1).alias("sign")),
+        F.struct((created + F.least("high", lifetime)).alias("day_no"), F.lit(-1).alias("sign")),
+    )
+    keys = ["reason", "low", "high"]
+    moves = (
+        _dated(tickets, days)
+        .select("reason", created, _days_to_resolve().alias("lifetime"))
+        .select("*", F.inline(F.array(*bands)))
+        .where(lifetime.isNull() | (lifetime > F.col("low")))
+        .select(*keys, F.inline(changes))
+    )
+    timeline = Window.partitionBy(*keys).orderBy("day_no")
+    net = _by_day(moves, keys, days).agg(F.sum("sign").alias("net"))
+    balances = net.withColumn("backlog", F.sum("net").over(timeline))
+    whole = F.sum(backlog).over(Window.partitionBy("day", "reason"))
+    return _carried_on(balances, timeline, days).where(backlog > 0).select(
+        "day",
+        "reason",
+        F.col("low").alias("min_age_days"),
+        (F.col("high") - 1).alias("max_age_days"),
+        backlog,
+        (100 * backlog / whole).alias("pct_of_backlog"),
     )

@@ -7,10 +7,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthwise.metrics import clickstream
-from monthwise.period import Period
-from monthwise.queries.settings import FUNNEL_ALLOWANCE, PLAN_FUNNEL, REPORT_MONTH
-from monthwise.sources.tables import read_table
+from monthwise.metrics import clickstream, journeys
+from monthwise.period import TREND_MONTHS, Period
+from monthwise.queries.settings import (
+    FUNNEL_ALLOWANCE,
+    JOURNEY_ALLOWANCE,
+    PAYMENT_JOURNEY,
+    PLAN_FUNNEL,
+    REPORT_MONTH,
+)
+from monthwise.sources.tables import read_table, tables_by_name
 
 TRACKS = "page_tracks"
 
@@ -39,6 +45,18 @@ def ordered_page_funnel(
     return clickstream.ordered_funnel(tracks, period.days, paths, allowance)
 
 
+def journey_funnel_trend(
+    spark: SparkSession,
+    source: str,
+    period: Period = REPORT_MONTH,
+    steps: Sequence[journeys.Step] = PAYMENT_JOURNEY,
+    allowance: timedelta = JOURNEY_ALLOWANCE,
+) -> DataFrame:
+    """For each of six months, how many users who set out then went through some pages and paid."""
+    tables = tables_by_name(spark, source, *[step.table for step in steps])
+    return journeys.journey_funnel(tables, steps, period.whole_months(TREND_MONTHS), allowance)
+
+
 def section_behaviour(spark: SparkSession, source: str, period: Period = REPORT_MONTH) -> DataFrame:
     """Users, sessions, mean time and bounce rate per site section."""
     return clickstream.section_behaviour(read_table(spark, source, TRACKS), period)

@@ -101,3 +101,33 @@ SELECT step_no, path, count(user_id) AS users,
        median(micros) / 1e6 AS median_seconds
 FROM steps LEFT JOIN shortest USING (step_no) GROUP BY step_no, path
 """
+
+JOURNEY_FUNNEL_TREND = f"""
+WITH RECURSIVE deeds(user_id, step_no, moment) AS (
+    SELECT usr.user_id, 1, tracked_at FROM page_tracks WHERE path = '/simulator'
+    UNION ALL
+    SELECT usr.user_id, 2, tracked_at FROM page_tracks WHERE path = '/pricing'
+    UNION ALL
+    SELECT user_id, 3, created_at FROM payment_transactions WHERE amount > 0
+), chains(user_id, step_no, began, ended) AS (
+    SELECT user_id, 1, moment, moment FROM deeds WHERE step_no = 1 AND user_id IS NOT NULL
+    UNION
+    SELECT user_id, deeds.step_no, began, moment FROM chains JOIN deeds USING (user_id)
+    WHERE deeds.step_no = chains.step_no + 1
+      AND moment > ended AND moment <= began + INTERVAL 14 DAY
+), shortest AS (
+    SELECT {month("began")} AS start_month, user_id, step_no,
+           min(epoch_us(ended) - epoch_us(began)) AS micros
+    FROM chains GROUP BY ALL
+), grid AS (
+    SELECT {month("range")} AS start_month, step_no, step
+    FROM range(DATE '2025-10-01', DATE '2026-04-01', INTERVAL 1 MONTH),
+         (VALUES (1, 'simulated'), (2, 'saw prices'), (3, 'paid')) steps(step_no, step)
+)
+SELECT start_month, step_no, step, count(user_id) AS users,
+       100 * users / nullif(first(users) OVER funnel, 0) AS pct_of_first,
+       100 * users / nullif(lag(users) OVER funnel, 0) AS pct_of_previous,
+       median(micros) / 1e6 AS median_seconds
+FROM grid LEFT JOIN shortest USING (start_month, step_no) GROUP BY start_month, step_no, step
+WINDOW funnel AS (PARTITION BY start_month ORDER BY step_no)
+"""

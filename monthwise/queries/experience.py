@@ -33,6 +33,14 @@ def ticket_backlog(spark: SparkSession, source: str, period: Period = REPORT_MON
     return backlog.ticket_backlog(read_table(spark, source, TICKETS), days)
 
 
+def ticket_backlog_ages(
+    spark: SparkSession, source: str, period: Period = REPORT_MONTH
+) -> DataFrame:
+    """Six months of waiting tickets per day, reason and age band, to see which queues go stale."""
+    days = period.whole_months(TREND_MONTHS)
+    return backlog.backlog_ages(read_table(spark, source, TICKETS), days)
+
+
 def nps(spark: SparkSession, source: str, period: Period = REPORT_MONTH) -> DataFrame:
     """The month's Net Promoter Score and the shares behind it."""
     return experience.nps(read_table(spark, source, SCORES), period)

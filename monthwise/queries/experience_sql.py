@@ -138,14 +138,16 @@ SELECT true AS intercept, 'ticket' IN recent AS had_ticket, 'slow' IN recent AS
 FROM examples
 """
 
-TICKET_BACKLOG = f"""
-WITH spans AS (
+_TICKET_SPANS = f"""spans AS (
     SELECT reason, created_at::DATE AS created,
            CASE WHEN isfinite(resolution_time_hours)
                 THEN created_at + to_seconds(round(greatest(resolution_time_hours, 0) * 3600))
            END::DATE AS closed
     FROM ({CURRENT_TICKETS})
-)
+)"""
+
+TICKET_BACKLOG = f"""
+WITH {_TICKET_SPANS}
 SELECT day, reason, count(*) FILTER (created = day) AS opened,
        count(*) FILTER (closed = day) AS resolved,
        count(*) FILTER (closed IS DISTINCT FROM day) AS backlog,
@@ -153,3 +155,15 @@ SELECT day, reason, count(*) FILTER (created = day) AS opened,
 FROM (SELECT range::DATE AS day FROM range(DATE '2025-10-01', DATE '2026-04-01', INTERVAL 1 DAY))
 JOIN spans ON day >= created AND coalesce(closed >= day, true) GROUP BY day, reason
 """
+
+TICKET_BACKLOG_AGES = f"""
+WITH {_TICKET_SPANS}, bands(min_age_days, max_age_days) AS (
+    VALUES (0, 0), (1, 2), (3, 6), (7, 29), (30, NULL)
+)
+SELECT day, reason, min_age_days, max_age_days, count(*) AS backlog,
+       100 * backlog / sum(backlog) OVER (PARTITION BY day, reason) AS pct_of_backlog
+FROM (SELECT range::DATE AS day FROM range(DATE '2025-10-01', DATE '2026-04-01', INTERVAL 1 DAY))
+JOIN spans ON day >= created AND coalesce(closed > day, true)
+JOIN bands ON day - created >= min_age_days AND coalesce(day - created <= max_age_days, true)
+GROUP BY day, reason, min_age_days, max_age_days
+"""

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import SparkSession
 
 from monthwise.functions.scores import DIFFICULT, EASY, EFFORT_SCALE, NEUTRAL
+from monthwise.metrics.journeys import Step
 from monthwise.period import Period
 from monthwise.runtime.folders import scratch_folder
 
@@ -19,6 +20,14 @@ DECISION_DAY = date(2026, 4, 18)
 PLAN_FUNNEL = ("/simulator", "/simulator/result", "/pricing", "/pricing/confirm")
 FUNNEL_ALLOWANCE = timedelta(hours=24)
 
+# The way from trying the simulator to paying, and the time that a user has for it.
+PAYMENT_JOURNEY = (
+    Step("simulated", "page_tracks", "path = '/simulator'"),
+    Step("saw prices", "page_tracks", "path = '/pricing'"),
+    Step("paid", "payment_transactions", "amount > 0"),
+)
+JOURNEY_ALLOWANCE = timedelta(days=14)
+
 # The surveys whose effort answers may be codes, and what those codes mean.
 EFFORT_SCALES = {
     "checkout_codes": EFFORT_SCALE,

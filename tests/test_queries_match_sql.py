@@ -50,6 +50,7 @@ QUERIES = {
     experience.tickets_by_reason: experience_sql.TICKETS_BY_REASON,
     experience.ticket_resolution_times: experience_sql.TICKET_RESOLUTION_TIMES,
     experience.ticket_backlog: experience_sql.TICKET_BACKLOG,
+    experience.ticket_backlog_ages: experience_sql.TICKET_BACKLOG_AGES,
     experience.nps: experience_sql.NPS_OF_MONTH,
     experience.nps_mom: experience_sql.NPS_MOM,
     experience.nps_by_ticket_reason: experience_sql.NPS_BY_TICKET_REASON,
@@ -75,6 +76,7 @@ QUERIES = {
     clickstream.page_visits: clickstream_sql.PAGE_VISITS,
     clickstream.pricing_step_counts: clickstream_sql.PRICING_STEP_COUNTS,
     clickstream.ordered_page_funnel: clickstream_sql.ORDERED_FUNNEL,
+    clickstream.journey_funnel_trend: clickstream_sql.JOURNEY_FUNNEL_TREND,
     clickstream.section_behaviour: clickstream_sql.SECTION_BEHAVIOUR,
     clickstream.visitor_retention: clickstream_sql.VISITOR_RETENTION,
     clickstream.visitor_identity_groups: clickstream_sql.VISITOR_IDENTITY_GROUPS,

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthwise import DateRange, Period
-from monthwise.metrics.backlog import ticket_backlog
+from monthwise.metrics.backlog import backlog_ages, ticket_backlog
 from monthwise.metrics.business import revenue_bridge
 from monthwise.metrics.clickstream import ordered_funnel
+from monthwise.metrics.journeys import Step, journey_funnel, journey_times
 from monthwise.metrics.loads import publish_gate, volume_alerts
 from monthwise.operators.chains import shortest_chains
 from monthwise.sources.tables import literal_table, read_table
@@ -73,6 +74,87 @@ def test_a_funnel_allows_exactly_its_time_and_no_equal_moments(spark):
     ]
 
 
+JOURNEY = (
+    Step("a", "page_tracks", "path = 'a'"),
+    Step("p", "payment_transactions", "amount > 0"),
+    Step("a", "page_tracks", "path = 'a'"),
+)
+
+
+def journey_tables(spark, deeds):
+    """Payments from the deeds ``p``, refunds from ``r``, and page views from all others."""
+    amounts, views, payments = {"p": Decimal(1), "r": Decimal(-1)}, [], []
+    for user, at, deed in deeds:
+        if deed in amounts:
+            payments.append({"user_id": user, "created_at": at, "amount": amounts[deed]})
+        else:
+            views.append({"usr": {"user_id": user}, "tracked_at": at, "path": deed})
+    records = {"page_tracks": views, "payment_transactions": payments}
+    return {name: table(spark, name, some) for name, some in records.items()}
+
+
+@pytest.mark.parametrize("allowance", [6 * DAY, 70 * DAY])
+def test_journeys_belong_to_the_month_in_which_they_start(spark, allowance):
+    draw, days = random.Random(8), DateRange(date(2026, 1, 10), date(2026, 3, 20))
+    users = ["busy"] * 15 + [None, *map(str, range(25))]
+    deeds = [
+        (draw.choice(users), NOON + draw.randrange(-70, 60) * DAY, deed)
+        for deed in draw.choices([*"aaappr", "x", None], k=700)
+    ]
+    deeds += [*deeds[:40], ("1", None, "a")]
+    expected = {}
+    for user, start, deed in deeds:
+        if user and start and deed == "a" and days.start <= start.date() <= days.end:
+            later = [(at, what) for who, at, what in deeds if who == user and at and at > start]
+            chains = plain_chains([(user, start, "s"), *[(user, *one) for one in later]], "spa")
+            for (_, step_no), micros in chains.items():
+                key = start.date().replace(day=1), user, step_no
+                if micros <= allowance // TICK:
+                    expected[key] = min(micros, expected.get(key, micros))
+    found = journey_times(journey_tables(spark, deeds), JOURNEY, days, allowance)
+    assert "Join" not in physical_plan(found)
+    assert rows(found) == sorted((*key, micros) for key, micros in expected.items())
+
+
+def test_a_journey_may_end_after_the_last_month(spark):
+    last = datetime(2026, 4, 1) - TICK
+    deeds = [("in time", last, "a"), ("in time", last + DAY, "p"), ("april", last + TICK, "a")]
+    deeds += [("too late", last, "a"), ("too late", last + DAY + TICK, "p")]
+    found = journey_funnel(journey_tables(spark, deeds), JOURNEY, MARCH.whole_months(2), DAY)
+    assert rows(found) == [
+        *[("2026-02", n, step.name, 0, None, None, None) for n, step in enumerate(JOURNEY, 1)],
+        ("2026-03", 1, "a", 2, 100.0, None, 0.0),
+        ("2026-03", 2, "p", 1, 50.0, 50.0, 86_400.0),
+        ("2026-03", 3, "a", 0, 0.0, 0.0, None),
+    ]
+    with pytest.raises(ValueError, match="message_events"):
+        Step("opened", "message_events")
+
+
+@pytest.mark.parametrize("borders", [(), (1, 2, 10)])
+def test_age_bands_hold_every_waiting_ticket_once(spark, borders):
+    days = DateRange(date(2026, 3, 1), date(2026, 3, 20))
+    lifetimes = {None: math.inf, math.nan: math.inf, -3.0: 0, 11.0: 0, 12.0: 1, 36.0: 2, 300.0: 13}
+    moments = [datetime(1999, 1, 1), *[NOON + n * DAY for n in (-20, -9, -8, -7, 0, 0, 12, 13)]]
+    tickets = [
+        {"reason": reason, "created_at": created_at, "resolution_time_hours": hours}
+        for reason in (None, "fees")
+        for created_at in [None, *moments]
+        for hours in lifetimes
+    ]
+    loaded = [row | {"ticket_id": n, "loaded_at": NOON} for n, row in enumerate(tickets)]
+    expected = Counter()
+    for day in (days.start + n * DAY for n in range(20)):
+        for reason, created_at, hours in (ticket.values() for ticket in tickets):
+            if created_at and 0 <= (age := (day - created_at.date()).days) < lifetimes[hours]:
+                expected[day, reason, max(low for low in (0, *borders) if low <= age)] += 1
+    source = table(spark, "support_tickets", loaded * 2)
+    found = rows(backlog_ages(source, days, borders), "day", "reason", "min_age_days", "backlog")
+    assert_same_rows(found, [(*key, count) for key, count in expected.items()])
+    with pytest.raises(ValueError, match="rising"):
+        backlog_ages(source, days, (0, 3))
+
+
 def test_the_backlog_balances_from_day_to_day(spark):
     draw, days = random.Random(7), DateRange(date(2026, 3, 1), date(2026, 3, 20))
     spans = [None, math.nan, math.inf, -math.inf, -3.0, 0.0, 12.0, 60.0, 1e300, 300.0]
