@@ -2,8 +2,8 @@
 
 This is the algorithm NRA of Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware"
 (2001), carried on until the winners' scores are exact. Spark brings each shard's lists together
-with a block of queries, and merges the shards' winners. A few shards are searched first; the scores
-that they find let all the others stop early.
+with a block of queries, and merges the shards' winners. Shards are searched in ever larger *waves*.
+The scores found so far let each wave stop early, and keep it from reporting hopeless documents.
 """
 
 from __future__ import annotations
@@ -11,21 +11,22 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import offsets_of, places_within
 from monthwise.llm.lexical_index import term_weight, terms
 from monthwise.operators.joins import lookup
 from monthwise.operators.ordering import first_rows
+from monthwise.operators.presentation import stack
 from monthwise.runtime.folders import Workspace, materialize
 from monthwise.runtime.sizing import broadcast_if_small
 
 # The postings read from each list at first, and the factor by which each further read grows.
 _FIRST_READ, _READ_GROWTH = 16, 4
 
-# One shard in this many is searched ahead of the others.
-_SCOUTING = 16
+# The factor by which each wave multiplies the shards searched, and the fewest worth a further wave.
+_SCOUTING, _FEW_SHARDS = 16, 4
 
 
 def _contenders(docs: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int) -> np.ndarray:
@@ -120,6 +121,29 @@ def _shard_winners(lists: DataFrame, asked: DataFrame, k: int, work: Workspace)
     return work.store(by_task.applyInArrow(lambda group: _search_shard(group, k), schema))
 
 
+def _waves(n_shards: int) -> tuple[int, Column]:
+    """The number of waves, and the one that a shard is drawn into, from 0."""
+    strides = [_SCOUTING]
+    while strides[-1] * _SCOUTING * _FEW_SHARDS <= n_shards:
+        strides.append(strides[-1] * _SCOUTING)
+    draw = F.xxhash64("shard")
+    return len(strides) + 1, sum((draw % stride != 0).cast("int") for stride in strides)
+
+
+def _with_floors(asked: DataFrame, found: list[DataFrame], k: int) -> DataFrame:
+    """Add each query's ``floor``: the ``k``-th score of the waves so far, or else 1."""
+    if not found:
+        return asked.withColumn("floor", F.lit(1))
+    # A struct, so that a null id joins too.
+    query = F.struct("item_id").alias("query")
+    floors = (
+        first_rows(stack(found), ["item_id"], [F.desc("score")], k, "shard")
+        .where(F.col("row_no") == k)
+        .select(query, F.col("score").alias("floor"))
+    )
+    return asked.select("*", query).join(floors, "query", "left").fillna(1, "floor")
+
+
 def search(
     index: DataFrame, queries: DataFrame, k: int = 10, block_terms: int = 100_000
 ) -> DataFrame:
@@ -129,6 +153,7 @@ def search(
     ``text``. A score adds up weight times impact over the query's different terms, and must be
     above 0. Equal scores rank by ascending ``doc_id``, null last. Every list is searched exactly,
     however common its term. A task holds one shard's lists and queries of about ``block_terms``.
+    Ties aside, the winners to merge grow with the logarithm of the number of shards.
 
     Rows that share an ``item_id``, null included, are one query with all their terms. A query
     without known terms has no rows, nor has any query of an empty index. Other columns are ignored.
@@ -136,31 +161,25 @@ def search(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     rosters = index.where(F.col("term").isNull()).select("shard", "doc_ids")
-    n_documents = rosters.agg(F.sum(F.size("doc_ids"))).first()[0] or 0
+    n_shards, n_documents = rosters.agg(F.count("*"), F.sum(F.size("doc_ids"))).first()
+    n_waves, wave = _waves(n_shards)
     with Workspace() as work:
         listed = queries.select("item_id", terms("text").alias("terms"))
         wanted = work.store(listed.select("item_id", F.explode("terms").alias("term")).distinct())
         needed = broadcast_if_small(wanted.select("term").distinct())
-        lists = work.store(index.drop("doc_ids").join(needed, "term", "left_semi"))
-        weight = term_weight(F.sum(F.size("docs")), n_documents).alias("weight")
+        lists = index.drop("doc_ids").join(needed, "term", "left_semi")
+        lists = work.store(lists.withColumn("wave", wave))
+        weight = term_weight(F.sum(F.size("docs")), n_documents or 0).alias("weight")
         weights = lists.groupBy("term").agg(weight).where(F.col("weight") > 0)
         block = F.pmod(F.xxhash64("item_id"), F.lit(wanted.count() // block_terms + 1))
         asked = work.store(lookup(wanted, work.store(weights), ["term"]).withColumn("block", block))
 
-        is_scout = F.pmod(F.xxhash64("shard"), F.lit(_SCOUTING)) == 0
-        unbounded = asked.withColumn("floor", F.lit(1))
-        scouted = _shard_winners(lists.where(is_scout), unbounded, k, work)
-        # A struct, so that a null id joins too.
-        query = F.struct("item_id").alias("query")
-        floors = (
-            first_rows(scouted, ["item_id"], [F.desc("score")], k, "shard")
-            .where(F.col("row_no") == k)
-            .select(query, F.col("score").alias("floor"))
-        )
-        bounded = asked.select("*", query).join(floors, "query", "left").fillna(1, "floor")
-        found = scouted.union(_shard_winners(lists.where(~is_scout), bounded, k, work))
-
-        named = found.join(rosters, "shard").withColumn("doc_id", F.get("doc_ids", "doc_no"))
+        found: list[DataFrame] = []
+        for number in range(n_waves):
+            bounded = _with_floors(asked, found, k)
+            found.append(_shard_winners(lists.where(F.col("wave") == number), bounded, k, work))
+
+        named = stack(found).join(rosters, "shard").withColumn("doc_id", F.get("doc_ids", "doc_no"))
         order = [F.desc("score"), F.asc_nulls_last("doc_id")]
         best = first_rows(named.drop("doc_ids"), ["item_id"], order, k, "shard")
         return materialize(best.select("item_id", F.col("row_no").alias("rank"), "doc_id", "score"))

@@ -94,6 +94,26 @@ def test_odd_rows_rank_as_by_brute_force(spark, request, monkeypatch, large):
     assert_same_rows(found.collect(), expected)
 
 
+def test_later_waves_report_few_hopeless_documents(spark, monkeypatch):
+    reported, winners = [], lexical_search._shard_winners
+
+    def counted(*given):
+        found = winners(*given)
+        reported.append(found.count())
+        return found
+
+    monkeypatch.setattr(lexical_search, "_shard_winners", counted)
+    monkeypatch.setattr(lexical_search, "_SCOUTING", 4)
+    prose = Prose(vocabulary=200)
+    data = [(n, prose.text(30 + n % 40)) for n in range(1200)]
+    items = [(n, prose.text(15)) for n in range(5)]
+    index = materialize(build_index(documents(spark, data), shard_bytes=1200))
+    found = search(index, documents(spark, items, ITEMS), k=2)
+    assert_same_rows(found.collect(), brute_force(data, items, 2, 8, 90))
+    from_every_shard = 2 * len(items) * index.where("term IS NULL").count()
+    assert len(reported) > 3 and sum(reported) < from_every_shard / 10
+
+
 def test_empty_tables(spark):
     for data, items in (([], [(1, "a")]), ([(1, None), (2, "...")], [(1, "a")]), ([(1, "a")], [])):
         index = materialize(build_index(documents(spark, data)))
