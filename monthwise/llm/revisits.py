@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.columns import let
 from monthwise.llm.expressions import or_empty, record
 from monthwise.llm.warc import header_value
+from monthwise.operators.joins import spread_join
 from monthwise.runtime.folders import Workspace, materialize
 
 RESOLVED = "resolved"
@@ -152,6 +153,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Among responses of the same instant, a hash of the record decides. A repeated revisit gives a
     row each time. Other records and columns are ignored, and no records give no rows. Payloads,
     empty or long, are stored once and shuffled once; the search itself sorts only URLs and dates.
+    The revisits of a much-revisited response are spread over tasks, and so are those without any.
     """
     kind = F.col("warc_type")
     intact = F.col("truncated").isNull() & F.col("problem").isNull()
@@ -178,14 +180,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     stored, update = F.col("stored.http_head"), F.col("http_head")
     status = F.when(F.col("stored").isNull(), "no_original").otherwise(_validation(stored, update))
     resolved = F.col("status") == RESOLVED
+    revisits = captures.where("is_revisit").drop("payload").join(matches, "row_no", "left")
     return (
-        captures.where("is_revisit")
-        .drop("payload")
-        .join(matches, "row_no", "left")
-        # Unmatched revisits get keys of their own, so that they do not all meet in one task.
-        # The many revisits of one response are split up by Spark's adaptive skew join.
-        .withColumn("original", F.coalesce("original", -1 - F.col("row_no")))
-        .join(responses, "original", "left")
+        spread_join(revisits, responses, ["original"], "left")
         .withColumn("status", status)
         .select(
             "record_id",

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -145,6 +146,17 @@ def test_a_busy_url_is_followed_across_ranges_and_ties_are_stable(spark, setting
     assert dict(rows(resolve(spark, *reversed(files)), "record_id", "original_id")) == found
 
 
+def test_the_revisits_of_one_response_are_spread_over_tasks(spark, as_if_large, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    crawl = [revisit(n, f"http://{n % 2}.test/", 2 + n) for n in range(400)]
+    found = resolve(spark, response("hot", "http://0.test/", 1), b"".join(crawl))
+    placed = found.select("status", "payload", F.spark_partition_id().alias("task")).collect()
+    for outcome in (("resolved", b"page"), ("no_original", None)):
+        tasks = Counter(row.task for row in placed if row[:2] == outcome)
+        assert tasks.total() == 200 and max(tasks.values()) < 100
+
+
 def test_no_files_give_no_rows(spark):
     assert resolve(spark).count() == 0
 
