@@ -8,6 +8,7 @@ by a quantile of the strengths of the whole corpus.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import list_array, text_chunks
@@ -24,7 +25,7 @@ from monthwise.llm.text_features import N_FEATURES, text_features
 from monthwise.operators.joins import lookup
 from monthwise.operators.ordering import accumulate, ranked
 from monthwise.operators.presentation import stack
-from monthwise.runtime.folders import Workspace, materialize
+from monthwise.runtime.folders import Location, Workspace, materialize
 from monthwise.runtime.sizing import broadcast_if_small
 
 # The score of a text that is just strong enough to be kept.
@@ -64,6 +65,19 @@ class Ranker:
         return F.arrow_udf(lambda texts: _strengths(texts, self.weights), "double")(text)
 
 
+def save_ranker(spark: SparkSession, ranker: Ranker, path: str) -> None:
+    """Write the model to a new JSON file, on any file system that Spark can reach."""
+    Location(spark, path).create_text(json.dumps({"weights": ranker.weights.tolist()}))
+
+
+def load_ranker(spark: SparkSession, path: str) -> Ranker:
+    """A saved model, which gives exactly the strengths that it gave before."""
+    weights = np.array(json.loads(Location(spark, path).read_text())["weights"])
+    if len(weights) != N_FEATURES:
+        raise ValueError(f"{path} was fitted on {len(weights)} features, not {N_FEATURES}")
+    return Ranker(weights)
+
+
 def _verdicts(labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``good`` for the documents whose labels of 0 or 1 all agree."""
     return (
