@@ -53,7 +53,10 @@ def text_vectors(uses: DataFrame, seed: int, work: Workspace) -> DataFrame:
     random = let(F.xxhash64(F.lit(seed), "word"), signs)
     texts = uses.withColumn("vector", random).groupBy(*text).agg(mean_vector())
     for _ in range(_STEPS):
-        words = uses.join(texts, list(text)).groupBy("survey", "word").agg(mean_vector("mentions"))
+        # Both sides grow with the texts. Stored, ``uses`` takes a few bytes a row, so without the
+        # hint Spark would think it small and send it through the driver at every step.
+        in_texts = uses.join(texts.hint("merge"), list(text))
+        words = in_texts.groupBy("survey", "word").agg(mean_vector("mentions"))
         placed = lookup(uses, work.store(words), ["survey", "word"])
         texts = placed.groupBy(*text).agg(mean_vector())
     texts = work.store(texts)

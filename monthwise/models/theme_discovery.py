@@ -106,7 +106,7 @@ def _named(assigned: DataFrame, uses: DataFrame, work: Workspace) -> DataFrame:
     )
     counts = work.store(
         uses.where(F.col("word") != _NO_WORD)
-        .join(assigned.drop("mentions"), ["survey", "text_id"])
+        .join(assigned.drop("mentions").hint("merge"), ["survey", "text_id"])
         .groupBy(*theme, "word")
         .agg(F.sum("mentions").alias("here"))
         .withColumn("anywhere", F.sum("here").over(Window.partitionBy("survey", "word")))

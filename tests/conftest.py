@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 
 from monthwise.operators import joins
-from monthwise.runtime import sizing
+from monthwise.runtime import folders, sizing
 from monthwise.runtime.session import build_session
 from tests.messy import write_messy_source, write_source
+from tests.support import physical_plan
 
 # Tests run thousands of short queries, for which quick compilation beats thorough compilation.
 JVM_OPTIONS = (
@@ -73,6 +74,19 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
 
 
+@pytest.fixture
+def step_plans(monkeypatch):
+    """The physical plans of the intermediate tables that a test's jobs store, in order."""
+    plans, store = [], folders._store
+
+    def recorded(rows, folder):
+        plans.append(physical_plan(rows))
+        return store(rows, folder)
+
+    monkeypatch.setattr(folders, "_store", recorded)
+    return plans
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import product
 from string import ascii_lowercase
@@ -87,6 +88,14 @@ def test_discovery_copes_with_few_or_wordless_texts(spark):
     assert rows(theme_discovery.discover_themes(mentions.repartition(5))) == found
 
 
+def test_discovery_learns_without_broadcasting_texts_or_their_words(spark, step_plans):
+    data = [("s", " ".join(WORDS[n : n + 4])) for n in range(40)]
+    theme_discovery.discover_themes(literal_table(spark, data, "survey string, mention string"), 2)
+    # The last step looks up the finished labels, which have a size check of their own.
+    learning = "\n".join(step_plans[:-1])
+    assert set(re.findall(r"(\w+Join) \[[^\]]*text_id", learning)) == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("size", ["sample", "large_sample"])
 def test_the_classifier_is_accurate_on_the_held_out_month(spark, request, size):
     source = request.getfixturevalue(size)
