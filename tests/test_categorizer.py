@@ -100,3 +100,11 @@ def test_the_model_can_be_named_in_the_session(spark, messy, setting):
     assert without.dtypes == with_model.dtypes
     assert set(rows(without, "status")) == {("no_model",)}
     assert set(rows(with_model, "status")) == {("unreadable",)}
+
+
+def test_themes_without_a_model_do_not_broadcast_the_words_of_texts(spark, messy, step_plans):
+    assert set(rows(doubts.doubt_themes_by_model(spark, messy), "status")) == {("no_model",)}
+    # The last step looks up the finished labels, which have a size check of their own.
+    lines = "\n".join(step_plans[:-1]).splitlines()
+    by_text = [line for line in lines if "Join [" in line and "text_id" in line]
+    assert by_text and all("SortMergeJoin" in line for line in by_text)
