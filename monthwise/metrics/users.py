@@ -84,7 +84,9 @@ def user_month_facts(activity: DataFrame) -> DataFrame:
         both = F.max("open_days").bitwiseAND(F.max(f"{target}_days"))
         return F.coalesce(both != 0, F.lit(False)).alias(f"conv_{target}")
 
-    by_user = activity.where(_is_used()).groupBy(*_KEYS)
+    # A key has one row per source, so reducing before the shuffle would save next to nothing and
+    # keep every row that a task scans in memory.
+    by_user = activity.where(_is_used()).repartition(*_KEYS).groupBy(*_KEYS)
     return by_user.agg(
         rows_of("payment_transactions").alias("transactions"),
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),

@@ -7,10 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.metrics.audits import AUDITED_COLUMNS
 from monthwise.metrics.users import row_accounts, user_activity, user_month_facts
 from monthwise.period import Period
 from monthwise.runtime.concurrency import for_each
 from monthwise.runtime.folders import Workspace
+from monthwise.runtime.tasks import small_tasks
 from monthwise.sources.stored import StoredTable, sharded_table
 
 
@@ -24,7 +26,7 @@ class UserFacts:
 
     def build(self, tables: Mapping[str, DataFrame], period: Period | None = None) -> None:
         """Build all months anew, or just one, which reads and replaces no other."""
-        with Workspace() as work:
+        with Workspace() as work, small_tasks([tables[name] for name in AUDITED_COLUMNS]):
             activity = work.store(user_activity(tables, period.days if period else None))
             built = {self.facts: user_month_facts(activity), self.accounts: row_accounts(activity)}
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from monthwise import Period
 from monthwise.metrics.audits import AUDITED_COLUMNS
+from monthwise.metrics.users import user_activity, user_month_facts
 from monthwise.plans.messages import CleanLog, RecipientStates, load_message_events
 from monthwise.plans.users import UserFacts
 from monthwise.queries import business, doubts, surveys
-from monthwise.runtime import folders
+from monthwise.runtime import folders, sizing, tasks
 from monthwise.runtime.folders import CHECKPOINT_SETTING, Location, Workspace, scratch_folder
 from monthwise.sources.stored import StoredTable
 from monthwise.sources.tables import literal_table, read_table, read_tables, tables_by_name
@@ -220,3 +221,38 @@ def test_user_facts_are_rebuilt_by_month_and_account_for_every_row(spark, messy,
     stored.build(tables | {"support_tickets": tables["support_tickets"].limit(0)}, Period(2026, 3))
     assert other_files < set(stored.facts.read().inputFiles())
     assert set(rows(stored.facts.read().where(in_march), "tickets")) == {(0,)}
+
+
+def test_user_activity_is_shuffled_before_any_task_groups_it(spark, messy):
+    tables = tables_by_name(spark, messy, *AUDITED_COLUMNS, "campaigns")
+    facts = user_month_facts(folders.materialize(user_activity(tables)))
+    after_shuffle, before_shuffle = physical_plan(facts).split("Exchange")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_more_users_get_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch, setting):
+    monkeypatch.setattr(sizing, "SMALL_BYTES", -1)
+    monkeypatch.setattr(tasks, "_HELD_TASK_BYTES", 32 << 10)
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "2k")
+    setting("spark.sql.shuffle.partitions", "2")
+    tables = {name: table(spark, name, []) for name in (*AUDITED_COLUMNS, "campaigns")}
+    payment = table(spark, "payment_transactions", [PAYMENT]).drop("user_id")
+    for n_users in (4_000, 16_000):
+        users = spark.range(n_users).select(F.md5(F.col("id").cast("string")).alias("user_id"))
+        payments = folders.materialize(users.crossJoin(payment))
+        stored = UserFacts(spark, f"{tmp_path}/{n_users}")
+        stored.build(tables | {"payment_transactions": payments})
+        by_writer = stored.facts.read().withColumn("file", F.input_file_name()).groupBy("file")
+        written = [count for _, count in rows(by_writer.count())]
+        assert sum(written) == n_users and max(written) <= 2_000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_small_tasks_keep_finer_settings_and_allow_inputs_of_unknown_size(spark, setting):
+    split, partitions = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
+    setting(split, "1m")
+    setting(partitions, "50")
+    with tasks.small_tasks([spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long")]):
+        assert (spark.conf.get(split), spark.conf.get(partitions)) == (str(1 << 20), "50")
+    with tasks.small_tasks([spark.range(1 << 30)]):
+        assert spark.conf.get(partitions) == "512"
