@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.columns import let
-from monthwise.operators.joins import lookup
+from monthwise.operators.joins import block_join, lookup
 from monthwise.runtime.folders import Workspace
 
 DIMENSIONS = 24
@@ -57,7 +57,7 @@ def text_vectors(uses: DataFrame, seed: int, work: Workspace) -> DataFrame:
         # hint Spark would think it small and send it through the driver at every step.
         in_texts = uses.join(texts.hint("merge"), list(text))
         words = in_texts.groupBy("survey", "word").agg(mean_vector("mentions"))
-        placed = lookup(uses, work.store(words), ["survey", "word"])
+        placed = block_join(uses, work.store(words), ["word", "survey"], "text_id")
         texts = placed.groupBy(*text).agg(mean_vector())
     texts = work.store(texts)
     origins = texts.groupBy("survey").agg(mean_vector("mentions")).toDF("survey", "origin")

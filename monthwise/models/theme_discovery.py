@@ -15,7 +15,7 @@ from monthwise.functions.numbers import percent
 from monthwise.functions.text import distinct_words, fold_text
 from monthwise.metrics.categorizer import MOST_THEMES
 from monthwise.models.text_vectors import UNIT, mean_vector, squared_distance, text_vectors
-from monthwise.operators.joins import lookup
+from monthwise.operators.joins import block_join, lookup
 from monthwise.operators.ordering import first_rows
 from monthwise.runtime.folders import Workspace, materialize
 
@@ -135,7 +135,8 @@ def discover_themes(mentions: DataFrame, themes: int = MOST_THEMES, seed: int =
     kept = [name for name in mentions.columns if name != "mention"]
     with Workspace() as work:
         folded = mentions.select(*kept, fold_text("mention").alias("text"))
-        folded = work.store(folded.withColumn("text_id", F.xxhash64("text")))
+        ids = {"text_id": F.xxhash64("text"), "_row": F.monotonically_increasing_id()}
+        folded = work.store(folded.withColumns(ids))
         uses = work.store(
             folded.groupBy("survey", "text_id")
             .agg(F.min("text").alias("text"), F.count("*").alias("mentions"))
@@ -147,7 +148,7 @@ def discover_themes(mentions: DataFrame, themes: int = MOST_THEMES, seed: int =
         assigned = work.store(_settled(points, _first_centres(points, themes, seed, work), work))
         labels = lookup(assigned, _named(assigned, uses, work), ["survey", "theme"])
         labels = work.store(labels.drop("mentions", "theme"))
-        themed = lookup(folded.drop("text"), labels, ["survey", "text_id"])
+        themed = block_join(folded.drop("text"), labels, ["text_id", "survey"], "_row")
         return materialize(themed.select(*kept, "theme_no", "theme_name"))
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.runtime.sizing import is_small
+from monthwise.runtime.sizing import is_small, useful_cores
 
 ROWS_PER_TASK = 200_000
 
@@ -59,3 +59,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return spread_join(rows, table, keys, how)
+
+
+def block_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], block_by: str) -> DataFrame:
+    """Inner join of stored ``rows`` to a table of one row per key, without any broadcast.
+
+    The rows are dealt into blocks by their ``block_by`` column, and each block is sent one copy of
+    the table rows that it needs. So a hot key is shared by all tasks, and a later aggregate per
+    ``block_by`` finds its rows together instead of shuffling a table row with each of them.
+    """
+    blocks = max(useful_cores(rows), rows.count() // ROWS_PER_TASK)
+    dealt = rows.withColumn("_block", F.pmod(F.xxhash64(block_by), F.lit(blocks)).cast("int"))
+    values = F.struct(*[name for name in table.columns if name not in keys]).alias("_sent")
+    needed = dealt.select(*keys, "_block").distinct()
+    sent = needed.join(table.select(*keys, values).hint("merge"), list(keys))
+    found = F.first("_sent", ignorenulls=True).over(Window.partitionBy(*keys, "_block"))
+    return (
+        dealt.unionByName(sent, allowMissingColumns=True)
+        .repartitionById(blocks, "_block")
+        .withColumn("_found", found)
+        .where(F.col("_sent").isNull() & F.col("_found").isNotNull())
+        .select(*rows.columns, "_found.*")
+    )

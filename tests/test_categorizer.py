@@ -1,6 +1,7 @@
 """Handing mentions to a categorizer. The models and their replies are made up for the tests."""
 
 import json
+import re
 import sys
 from collections import Counter
 
@@ -108,3 +109,9 @@ def test_themes_without_a_model_do_not_broadcast_the_words_of_texts(spark, messy
     lines = "\n".join(step_plans[:-1]).splitlines()
     by_text = [line for line in lines if "Join [" in line and "text_id" in line]
     assert by_text and all("SortMergeJoin" in line for line in by_text)
+
+
+def test_themes_without_a_model_broadcast_only_rows_per_survey_or_theme(spark, messy, step_plans):
+    doubts.doubt_themes_by_model(spark, messy)
+    joined_on = re.findall(r"BroadcastHashJoin \[([^\]]*)\]", "\n".join(step_plans))
+    assert set(re.findall(r"(\w+)#", " ".join(joined_on))) == {"survey", "theme"}

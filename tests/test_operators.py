@@ -12,17 +12,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from monthwise.operators import presentation, walks
+from monthwise.operators import joins, presentation, walks
 from monthwise.operators.components import connected_components
 from monthwise.operators.histograms import describe_histogram
-from monthwise.operators.joins import lookup
+from monthwise.operators.joins import block_join, lookup
 from monthwise.operators.ordering import accumulate_by_size, first_rows, numbered, ranked, with_next
 from monthwise.operators.overlap import intersection_sizes
 from monthwise.operators.sessions import as_spans, merge_spans
 from monthwise.runtime.folders import Workspace
 from monthwise.runtime.sizing import is_small
 from monthwise.sources.tables import literal_table
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 GAP = timedelta(minutes=30)
 
@@ -67,6 +67,31 @@ def test_lookup_spreads_a_hot_key(spark, as_if_large, setting):
     assert sum(sizes.values()) == 4000 and max(sizes.values()) < 4000 / 6
 
 
+def test_block_join_equals_a_join(spark, any_size, draw):
+    data = [
+        (draw.choice([None, n // 3]), draw.choice([0, 0, None, draw.randrange(40)]), "ab"[n % 2])
+        for n in range(100)
+    ]
+    left = literal_table(spark, data * 2, "owner int, key bigint, kind string")
+    values = [(n, kind, n % 3 or None) for n in range(30) for kind in "ab"] + [(None, "a", 0)]
+    right, keys = literal_table(spark, values, "key int, kind string, value int"), ["key", "kind"]
+    plain = left.join(right, keys).select(*left.columns, "value")
+    assert rows(block_join(left, right, keys, "owner")) == rows(plain)
+    assert rows(block_join(left.limit(0), right, keys, "owner")) == []
+
+
+def test_block_join_spreads_a_hot_key_and_keeps_related_rows_together(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 200)
+    left = spark.range(4000).selectExpr("id div 4 AS owner", "if(id % 2 = 0, 0, id) AS key")
+    right = spark.range(4000).selectExpr("id AS key", "-id AS value")
+    joined = block_join(left, right, ["key"], "owner")
+    assert "Broadcast" not in physical_plan(joined)
+    placed = rows(joined.select("owner", F.spark_partition_id()))
+    sizes = Counter(task for _, task in placed)
+    assert len(placed) == 4000 and len(set(placed)) == 1000
+    assert len(sizes) == 20 and max(sizes.values()) < 400
+
+
 def test_ranked_equals_a_window(spark, any_size, draw):
     data = [
         (draw.choice(["a", "a", None]), f"n{n}" if n else None, draw.choice([None, 1, 1, n]))
